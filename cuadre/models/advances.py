@@ -1,0 +1,151 @@
+"""Cash advances: how much to expect, and which ones look out of character."""
+
+from datetime import date, timedelta
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from cuadre.functions.aggregates import total
+from cuadre.functions.dates import in_span
+from cuadre.functions.rules import first_match
+from cuadre.models.fitting import fit_expected_count, shrunk_mean
+from cuadre.operators.joins import aggregate_lookup, lookup
+from cuadre.plans.cards.transactions import (
+    all_advances,
+    card_holders,
+    with_holder,
+    without_copies,
+)
+from cuadre.sources.schemas import TRANSACTION_KEY
+from cuadre.sources.scratch import materialize
+from cuadre.sources.tables import Source, Tables
+
+# Older days say little about today's seasons, and a mistyped year would bend the trend.
+_HISTORY = timedelta(days=5 * 365)
+_DAYS_PER_YEAR = 365.25
+# What all customers do counts as this many advances in each customer's habits.
+_HABIT_PRIOR = 5
+_NIGHT_ENDS_AT = 6
+
+
+def advance_volume_forecast(
+    spark: SparkSession,
+    source: Source,
+    *,
+    first_day: date = date(2026, 10, 1),
+    last_day: date = date(2026, 12, 31),
+) -> DataFrame:
+    """Forecast each day's advance volume from the days before ``first_day``, beside the actual one.
+
+    The number of advances follows a trend, the month and the weekday. It is priced at the median of
+    the days' mean amounts, so that a single absurd amount cannot move the forecast.
+    """
+    day, start = F.col("forecast_day"), first_day - _HISTORY
+    advances = all_advances(Tables.open(spark, source)).where(
+        in_span("fecha_transaccion", start, last_day + timedelta(days=1))
+    )
+    calendar = F.explode(F.sequence(F.lit(start), F.lit(last_day))).alias("forecast_day")
+    days = materialize(
+        aggregate_lookup(
+            spark.range(1).select(calendar),
+            without_copies(advances).withColumn("forecast_day", F.to_date("fecha_transaccion")),
+            ["forecast_day"],
+            advances=F.count("*"),
+            actual=total("monto_total_transaccion"),
+        )
+    )
+    past = days.where(day < F.lit(first_day))
+    opening_day, usual_amount = (
+        past.where("advances > 0").agg(F.min(day), F.median(F.col("actual") / F.col("advances")))
+    ).first()
+    features = [
+        F.datediff(day, F.lit(first_day)) / _DAYS_PER_YEAR,
+        *(F.month(day) == month for month in range(1, 13)),
+        *(F.weekday(day) == weekday for weekday in range(7)),
+    ]
+    count = fit_expected_count(past.where(day >= F.lit(opening_day)), "advances", features)
+    forecast = count * max(usual_amount or 0.0, 0.0)
+    return days.where(day >= F.lit(first_day)).select(day, "actual", forecast.alias("forecast"))
+
+
+def unusual_advance_scores(
+    spark: SparkSession, source: Source, *, review_from: float = 7.0
+) -> DataFrame:
+    """Score how surprising each advance is, given its customer's other advances.
+
+    The score, in nats, adds the surprise of the amount (against the customer's level and spread,
+    relative to the type), of the type, and of the time being by night or by day. Habits lean on
+    those of all customers while a customer has few advances. ``main_reason`` is the largest part.
+    """
+    tables, kind = Tables.open(spark, source), "cod_tptran_tarjeta"
+    amount = F.col("monto_total_transaccion")
+    advances = materialize(
+        with_holder(all_advances(tables), card_holders(tables)).select(
+            *TRANSACTION_KEY,
+            "numrun",
+            "fecha_transaccion",
+            kind,
+            amount,
+            F.asinh(amount).alias("size"),
+            (F.hour("fecha_transaccion") < _NIGHT_ENDS_AT).cast("int").alias("at_night"),
+        )
+    )
+    everyone, nights = advances.agg(F.count("*"), total("at_night")).first()
+    types = materialize(
+        advances.groupBy(kind).agg(
+            (F.count("*") / max(everyone, 1)).alias("type_share"),
+            F.avg("size").alias("type_size"),
+            F.greatest(F.var_pop("size"), F.lit(0.01)).alias("type_variance"),
+        )
+    )
+    excess = F.col("excess")
+    relative = advances.join(types, kind).withColumn("excess", F.col("size") - F.col("type_size"))
+    scored = lookup(relative, _habits(relative, kind), ["numrun", kind], TRANSACTION_KEY)
+
+    others, others_excess = F.col("priced") - 1, F.col("excess_sum") - excess
+    level = shrunk_mean(others_excess, others, 0.0, _HABIT_PRIOR)
+    scatter = F.col("excess_squares") - excess**2 - 2 * level * others_excess + others * level**2
+    variance = shrunk_mean(scatter, others, F.col("type_variance"), _HABIT_PRIOR)
+    type_chance = shrunk_mean(
+        F.col("of_type") - 1, F.col("advances") - 1, F.col("type_share"), _HABIT_PRIOR
+    )
+    night_chance = shrunk_mean(
+        F.col("nights") - F.col("at_night"),
+        F.col("advances") - 1,
+        (nights + 1) / (everyone + 2),
+        _HABIT_PRIOR,
+    )
+    surprises = {
+        "amount": F.zeroifnull((excess - level) ** 2 / (2 * variance)),
+        "type": -F.log(type_chance),
+        "time": F.zeroifnull(-F.log(F.abs(1 - F.col("at_night") - night_chance))),
+    }
+    largest = F.greatest(*surprises)
+    score = F.round(sum(map(F.col, surprises)), 6)
+    return scored.withColumns(surprises).select(
+        *TRANSACTION_KEY,
+        "numrun",
+        "fecha_transaccion",
+        amount,
+        score.alias("score"),
+        first_match((F.col(part) == largest, part) for part in surprises).alias("main_reason"),
+        (score >= review_from).alias("needs_review"),
+    )
+
+
+def _habits(advances: DataFrame, kind: str) -> DataFrame:
+    """Per customer and type, its advances ``of_type`` and the customer's sums over all types."""
+    excess, customer = F.col("excess"), Window.partitionBy("numrun")
+    sums = {
+        "advances": F.count("*"),
+        "priced": F.count(excess),
+        "excess_sum": F.sum(excess),
+        "excess_squares": F.sum(excess**2),
+        "nights": F.sum("at_night"),
+    }
+    return materialize(
+        advances.groupBy("numrun", kind).agg(
+            F.count("*").alias("of_type"),
+            *(F.sum(figure).over(customer).alias(name) for name, figure in sums.items()),
+        )
+    )
