@@ -6,6 +6,8 @@ with its own copy of the dimension row. A sample only chooses the keys to salt,
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +18,7 @@ from cuadre.functions.periods import month_index
 _PIECES_PER_TASK = 4
 _SAMPLE_BYTES_PER_PIECE = 16 * 1024
 _SMALLEST_SAMPLE = 1e-4
+_SALT = "_salt"
 
 
 def lookup(
@@ -30,13 +33,12 @@ def lookup(
     ``row_key`` names columns that tell the facts apart. The salt is their hash, so a task that is
     run again deals its rows the same way.
     """
+    keys = list(on)
     if fits_broadcast(dimension):
-        return facts.join(F.broadcast(dimension), list(on), how)
-    hot = hot_keys(facts, on)
-    if hot is None:
-        return facts.join(dimension, list(on), how)
-    salted = _salt(facts, hot, on, row_key)
-    return salted.join(_replicate(dimension, hot, on), [*on, "_salt"], how).drop("_salt")
+        return facts.join(F.broadcast(dimension), keys, how)
+    if hot := HotKeys.find(facts, on, row_key):
+        facts, dimension, keys = hot.salt(facts), hot.replicate(dimension), [*on, _SALT]
+    return facts.join(dimension, keys, how).drop(_SALT)
 
 
 def lookup_once(
@@ -50,18 +52,16 @@ def lookup_once(
 
     Copies share their key and their salt, so one shuffle both removes them and feeds the join.
     """
-    if fits_broadcast(dimension):
-        return facts.dropDuplicates(list(row_key)).join(F.broadcast(dimension), list(on), how)
     keys = list(on)
-    hot = hot_keys(facts, on)
-    if hot is not None:
-        if hot_keys(facts, row_key) is not None:
+    if fits_broadcast(dimension):
+        return facts.dropDuplicates(list(row_key)).join(F.broadcast(dimension), keys, how)
+    if hot := HotKeys.find(facts, on, row_key):
+        if hot.has_hot_row:
             # No salt splits a flood of copies of one row; they collapse before the shuffle instead.
             facts = facts.dropDuplicates(list(row_key))
-        facts, dimension = _salt(facts, hot, on, row_key), _replicate(dimension, hot, on)
-        keys.append("_salt")
+        facts, dimension, keys = hot.salt(facts), hot.replicate(dimension), [*on, _SALT]
     distinct = facts.repartition(*keys).dropDuplicates([*keys, *row_key])
-    return distinct.join(dimension, keys, how).drop("_salt")
+    return distinct.join(dimension, keys, how).drop(_SALT)
 
 
 def aggregate_lookup(
@@ -104,47 +104,68 @@ def fits_broadcast(frame: DataFrame) -> bool:
     return _source_bytes(frame) <= settings.autoBroadcastJoinThreshold()
 
 
-def hot_keys(frame: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """The keys too frequent for one task, with the ``_pieces`` to cut each into; else ``None``.
+@dataclass(frozen=True)
+class HotKeys:
+    """The join keys too frequent for one task, each with the number of ``_pieces`` to cut it into.
 
-    There are at most four per shuffle partition, however large the frame is.
+    There are at most four per shuffle partition however many facts there are, so they can always be
+    broadcast. ``has_hot_row`` says that the copies of a single row are too many for one task.
     """
-    spark = frame.sparkSession
-    pieces = _PIECES_PER_TASK * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    wanted = pieces * _SAMPLE_BYTES_PER_PIECE / max(_source_bytes(frame), 1)
-    sample = frame.select(*keys).sample(min(1.0, max(wanted, _SMALLEST_SAMPLE)), seed=1)
-    counts = sample.groupBy(*keys).agg(F.count("*").alias("_rows"))
-    share = F.col("_rows") / counts.agg(F.sum("_rows")).scalar()
-    hot = (
-        counts.where(F.col("_rows") > 1)
-        .select(*keys, F.ceil(share * pieces).alias("_pieces"))
-        .where(F.col("_pieces") > 1)
-        .toArrow()
-    )
-    return spark.createDataFrame(hot) if hot.num_rows else None
+
+    pieces: DataFrame
+    on: Sequence[str]
+    row_key: Sequence[str]
+    has_hot_row: bool
+
+    @classmethod
+    def find(cls, facts: DataFrame, on: Sequence[str], row_key: Sequence[str]) -> Self | None:
+        """The hot keys according to a sample of the facts, or ``None`` if there are none."""
+        spark = facts.sparkSession
+        pieces = _PIECES_PER_TASK * int(spark.conf.get("spark.sql.shuffle.partitions"))
+        wanted = pieces * _SAMPLE_BYTES_PER_PIECE / max(_source_bytes(facts), 1)
+        counts = (
+            facts.select(*dict.fromkeys([*on, *row_key]))
+            .sample(min(1.0, max(wanted, _SMALLEST_SAMPLE)), seed=1)
+            .groupBy(*on, F.xxhash64(*row_key))
+            .agg(F.count("*").alias("_copies"))
+            .groupBy(*on)
+            .agg(F.sum("_copies").alias("_rows"), F.max("_copies").alias("_copies"))
+        )
+        piece = F.greatest(counts.agg(F.sum("_rows")).scalar() / pieces, F.lit(1))
+        hot = (
+            counts.where(F.col("_rows") > piece)
+            .select(
+                *on,
+                F.ceil(F.col("_rows") / piece).alias("_pieces"),
+                (F.col("_copies") > piece).alias("_hot_row"),
+            )
+            .toArrow()
+        )
+        if not hot.num_rows:
+            return None
+        has_hot_row = any(hot["_hot_row"].to_pylist())
+        return cls(spark.createDataFrame(hot.drop_columns("_hot_row")), on, row_key, has_hot_row)
+
+    def salt(self, facts: DataFrame) -> DataFrame:
+        """Deal the facts of each hot key over its pieces; all others get salt 0."""
+        return self._with_salt(facts, F.pmod(F.xxhash64(*self.row_key), "_pieces"))
+
+    def replicate(self, dimension: DataFrame) -> DataFrame:
+        """Repeat the row of each hot key once for each of its pieces."""
+        salts = F.sequence(F.lit(0).cast("bigint"), F.col("_pieces") - 1)
+        return self._with_salt(dimension, F.explode(salts))
+
+    def _with_salt(self, frame: DataFrame, salt: Column) -> DataFrame:
+        # The null key can be hot too, and an outer join has to carry its rows.
+        aliases = {key: f"_hot_{key}" for key in self.on}
+        same_key = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
+        return (
+            frame.join(F.broadcast(self.pieces.withColumnsRenamed(aliases)), same_key, "left")
+            .fillna({"_pieces": 1})
+            .select(*frame.columns, salt.alias(_SALT))
+        )
 
 
 def _source_bytes(frame: DataFrame) -> int:
     sources = frame._jdf.queryExecution().analyzed().collectLeaves()
     return sum(int(sources.apply(n).stats().sizeInBytes()) for n in range(sources.size()))
-
-
-def _salt(facts: DataFrame, hot: DataFrame, on: Sequence[str], row_key: Sequence[str]) -> DataFrame:
-    salt = F.pmod(F.xxhash64(*row_key), "_pieces")
-    return _with_pieces(facts, hot, on).withColumn("_salt", salt).drop("_pieces")
-
-
-def _replicate(dimension: DataFrame, hot: DataFrame, on: Sequence[str]) -> DataFrame:
-    salts = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_pieces") - 1))
-    return _with_pieces(dimension, hot, on).withColumn("_salt", salts).drop("_pieces")
-
-
-def _with_pieces(frame: DataFrame, hot: DataFrame, on: Sequence[str]) -> DataFrame:
-    # The null key can be hot too, and an outer join has to carry its rows.
-    aliases = {key: f"_hot_{key}" for key in on}
-    same_key = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
-    return (
-        frame.join(F.broadcast(hot.withColumnsRenamed(aliases)), same_key, "left")
-        .drop(*aliases.values())
-        .withColumn("_pieces", F.coalesce("_pieces", F.lit(1)))
-    )

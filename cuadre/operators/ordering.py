@@ -6,11 +6,14 @@ many ranges. Each range is scanned alone, and a summary per range carries the fi
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from cuadre.functions.aggregates import total
 from cuadre.sources.scratch import checkpoint, materialize
 
+_RANGE = "_range"
+
 
 def in_report_order(frame: DataFrame, *keys: Column | str) -> DataFrame:
     """Sort ascending with nulls last, as all reports do."""
@@ -21,21 +24,26 @@ def numbered_report(frame: DataFrame, *keys: Column | str) -> DataFrame:
     """The rows in report order, led by a ``line_no`` that counts from 1 without gaps."""
     ordered = checkpoint(
         in_report_order(frame, *keys).withColumns(
-            {"_range": F.spark_partition_id(), "_position": F.monotonically_increasing_id()}
+            {_RANGE: F.spark_partition_id(), "_position": F.monotonically_increasing_id()}
         )
     )
-    ranges = ordered.groupBy("_range").agg(F.min("_position"), F.count("*")).collect()
+    ranges = ordered.groupBy(_RANGE).agg(F.min("_position"), F.count("*")).collect()
     shifts, next_line = {}, 1
     for number, first_position, rows in sorted(ranges):
         shifts[number] = next_line - first_position
         next_line += rows
     by_range = F.lit([shifts.get(number, 0) for number in range(max(shifts, default=0) + 1)])
-    line_no = F.col("_position") + by_range[F.col("_range")]
+    line_no = F.col("_position") + by_range[F.col(_RANGE)]
     return ordered.select(line_no.alias("line_no"), *frame.columns)
 
 
+def in_ranges(frame: DataFrame, *order: str) -> DataFrame:
+    """Cut rows into ranges along a sort order, for :func:`with_preceding` and its sibling."""
+    return materialize(frame.repartitionByRange(*order).withColumn(_RANGE, F.spark_partition_id()))
+
+
 def with_preceding(
-    frame: DataFrame,
+    ranged: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
     *,
@@ -44,17 +52,12 @@ def with_preceding(
 ) -> DataFrame:
     """Add sums and maxima over the earlier rows of each row's group.
 
-    ``keys`` must not be null, and ``order`` must tell the rows of a group apart. On a group's
-    first row a sum is 0 and a maximum is null. Without keys the whole frame is one group.
+    The rows must be :func:`in_ranges` of ``keys``, which are not null, and then ``order``, which
+    tells a group's rows apart. On a group's first row a sum is 0 and a maximum is null.
     """
     figures = [(name, value, F.sum, _add) for name, value in (sums or {}).items()]
     figures += [(name, value, F.max, F.greatest) for name, value in (maxima or {}).items()]
-    piece = [*keys, "_range"]
-    ranged = materialize(
-        frame.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id())
-    )
-
-    earlier_ranges = _earlier(keys, ["_range"])
+    piece, earlier_ranges = [*keys, _RANGE], _earlier(keys, [_RANGE])
     carried = (
         ranged.groupBy(*piece)
         .agg(*(reduce(value).alias(name) for name, value, reduce, _ in figures))
@@ -69,10 +72,9 @@ def with_preceding(
         # At most one group continues into each range, so one row per range is left.
         .where(F.col("_earlier_ranges") > 0)
     )
-
     earlier_rows = _earlier(piece, order)
     return ranged.join(F.broadcast(carried), piece, "left").select(
-        *frame.columns,
+        *ranged.columns,
         *(
             combine(reduce(value).over(earlier_rows), F.col(f"_carried_{name}")).alias(name)
             for name, value, reduce, combine in figures
@@ -80,6 +82,24 @@ def with_preceding(
     )
 
 
+def with_group_total(ranged: DataFrame, keys: Sequence[str], name: str, value: Column) -> DataFrame:
+    """Put the whole group's sum on each of its rows.
+
+    The rows must be :func:`in_ranges` of an order that keeps each group together.
+    """
+    piece, group = [*keys, _RANGE], Window.partitionBy(*keys)
+    elsewhere = (
+        ranged.groupBy(*piece)
+        .agg(total(value).alias("_here"))
+        .select(*piece, (F.sum("_here").over(group) - F.col("_here")).alias("_elsewhere"))
+        # Only a range's first and last group reach beyond it, so two rows per range are left.
+        .where(F.col("_elsewhere") != 0)
+    )
+    whole = _add(F.sum(value).over(Window.partitionBy(*piece)), F.col("_elsewhere"))
+    joined = ranged.join(F.broadcast(elsewhere), piece, "left")
+    return joined.select(*ranged.columns, whole.alias(name))
+
+
 def top_per_group(
     frame: DataFrame, keys: Sequence[str], order: Sequence[Column | str], limit: int
 ) -> DataFrame:
@@ -91,7 +111,7 @@ def top_per_group(
     return frame.withColumn("place", place).where(F.col("place") <= limit)
 
 
-def _earlier(keys: Sequence[str], order: Sequence[str]):
+def _earlier(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 
 

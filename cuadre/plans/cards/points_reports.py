@@ -11,7 +11,7 @@ from cuadre.functions.aggregates import total
 from cuadre.functions.dates import in_span
 from cuadre.functions.rules import first_match, tier_number
 from cuadre.operators.joins import aggregate_lookup, lookup
-from cuadre.operators.ordering import top_per_group, with_preceding
+from cuadre.operators.ordering import in_ranges, top_per_group, with_group_total, with_preceding
 from cuadre.operators.summaries import for_each
 from cuadre.plans.cards.levy import with_levy
 from cuadre.plans.cards.points import PointsRules, programme_members
@@ -27,7 +27,6 @@ from cuadre.plans.cards.transactions import (
 from cuadre.plans.loans.loyalty import LoyaltyRules, with_reward
 from cuadre.sources.catalog import code_list
 from cuadre.sources.schemas import TRANSACTION_KEY
-from cuadre.sources.scratch import materialize
 from cuadre.sources.tables import Source, Tables
 
 
@@ -36,17 +35,13 @@ def points_running_balance(
 ) -> DataFrame:
     """Each transaction with its customer's balance of base points and spending in that year."""
     tables = Tables.open(spark, source)
-    earned = with_holder(dated(tables[TRANSACTIONS]), card_holders(tables)).select(
-        *TRANSACTION_KEY, "numrun", "fecha_transaccion", "monto_transaccion"
-    )
+    order, amount = ["fecha_transaccion", *TRANSACTION_KEY], F.col("monto_transaccion")
+    owned = with_holder(dated(tables[TRANSACTIONS]), card_holders(tables))
+    rows = in_ranges(owned.select("numrun", *order, amount), "numrun", *order)
     base_points = rules.blocks() * rules.base_rate
-    balanced = with_preceding(
-        earned, ["numrun"], ["fecha_transaccion", *TRANSACTION_KEY], sums={"opening": base_points}
-    ).withColumn("year", F.year("fecha_transaccion"))
-    spending = materialize(
-        balanced.groupBy("numrun", "year").agg(total("monto_transaccion").alias("year_total"))
-    )
-    return lookup(balanced, spending, ["numrun", "year"], TRANSACTION_KEY).select(
+    rows = with_preceding(rows, ["numrun"], order, sums={"opening": base_points})
+    rows = rows.withColumn("year", F.year("fecha_transaccion"))
+    return with_group_total(rows, ["numrun", "year"], "year_total", amount).select(
         *TRANSACTION_KEY,
         "numrun",
         base_points.alias("base_points"),

@@ -16,7 +16,7 @@ from cuadre.functions.money import RATE_TYPE, compounded, surcharged
 from cuadre.functions.rules import first_match, name_contains
 from cuadre.operators.changes import keyed_update
 from cuadre.operators.joins import lookup, lookup_once
-from cuadre.operators.ordering import with_preceding
+from cuadre.operators.ordering import in_ranges, with_preceding
 from cuadre.operators.summaries import last_row_per_group
 from cuadre.sources.catalog import code_list
 from cuadre.sources.schemas import INSTALMENT_KEY
@@ -149,7 +149,7 @@ def chain_deferrals(deferrals: DataFrame) -> DataFrame:
     """
     months, surcharges = F.col("months_before"), F.col("surcharges_before")
     steps = with_preceding(
-        deferrals,
+        in_ranges(deferrals, LOAN, "id_solicitud"),
         [LOAN],
         ["id_solicitud"],
         sums={

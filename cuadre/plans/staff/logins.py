@@ -22,7 +22,7 @@ from cuadre.functions.text import (
     trimmed_parts_name,
 )
 from cuadre.operators.joins import lookup
-from cuadre.operators.ordering import with_preceding
+from cuadre.operators.ordering import in_ranges, with_preceding
 from cuadre.plans.runs import RunResult, report
 from cuadre.sources.catalog import code_list
 from cuadre.sources.schemas import EMPLOYEE_NAMES
@@ -136,7 +136,7 @@ def employee_id_gaps(
     served = F.when(F.col("has_status"), slot)
     start, stop = F.coalesce(F.col("served_before") + 1, F.lit(0)), F.col("next_served")
     return (
-        with_preceding(series, [], ["slot"], maxima={"served_before": served})
+        with_preceding(in_ranges(series, "slot"), [], ["slot"], maxima={"served_before": served})
         .groupBy("served_before")
         .agg(F.max(served).alias("next_served"), F.count_if(served.isNull()).alias("without_status"))
         .where(start < stop)
@@ -157,7 +157,7 @@ def login_collisions(spark: SparkSession, source: Source, *, run_date: date = RU
         .withColumn("folded", F.upper("nombre_usuario"))
     )
     shared = names.groupBy("folded").agg(F.count("*").alias("holders")).where("holders > 1")
-    colliding = lookup(names, shared, ["folded"], ["id_emp"])
+    colliding = in_ranges(lookup(names, shared, ["folded"], ["id_emp"]), "folded", "id_emp")
     ranked = with_preceding(colliding, ["folded"], ["id_emp"], sums={"earlier": F.lit(1)})
     holder_rank = (F.col("earlier") + 1).alias("holder_rank")
     return ranked.select("id_emp", "nombre_usuario", "holders", holder_rank)

@@ -18,6 +18,7 @@ import json
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
+from datetime import date
 from os import PathLike
 from typing import Any
 
@@ -28,7 +29,7 @@ from cuadre.sources.folders import Folder, OwnFolder
 from cuadre.sources.scratch import literal_frame, scratch_folder
 
 Output = str | PathLike | None
-Partition = int | str
+Partition = int | str | date
 
 _WHOLE = "all"
 _PARTITION_COLUMN = "part"
@@ -193,6 +194,11 @@ class Release:
         return self._written[-1], self._contents.folders.setdefault(table, {})
 
 
+def partitions_of(rows: DataFrame, by: Column) -> list[Partition]:
+    """The partitions that some rows fall in; ``by`` must have few values, as the calendar has."""
+    return [partition for (partition,) in rows.select(by).distinct().collect()]
+
+
 def _file(number: int) -> str:
     return f"{number:010d}.json"
 

@@ -18,13 +18,13 @@ from cuadre.plans.cards.transactions import (
     dated,
     of_types,
     transaction_month,
-    without_copies,
 )
 from cuadre.sources.schemas import TRANSACTION_KEY
 from cuadre.sources.scratch import materialize
 from cuadre.sources.tables import Tables
-from cuadre.sources.warehouse import Release, Warehouse
-from cuadre.streaming.feeds import Feed, partitions_of, start_stream
+from cuadre.sources.warehouse import Release, Warehouse, partitions_of
+from cuadre.streaming.feeds import Feed
+from cuadre.streaming.ingest import start_card_stream
 
 LEVIED = "advances_levied"
 QUARANTINE = "advances_set_aside"
@@ -69,7 +69,7 @@ def start_advance_levy(tables: Tables, feed: Feed, warehouse: Warehouse) -> Stre
         summary = monthly_levy(warehouse).union(arrived).groupBy("mes_anno", "tipo_transaccion")
         release.replace(MONTHLY_LEVY, summary.agg(*(F.sum(name).alias(name) for name in figures)))
 
-    return start_stream("advance_levy", _advances(tables, feed), store, feed, warehouse)
+    return start_card_stream("advance_levy", _advances(tables, feed), store, feed, warehouse)
 
 
 def monthly_levy(warehouse: Warehouse) -> DataFrame:
@@ -101,7 +101,7 @@ def start_advance_bursts(tables: Tables, feed: Feed, warehouse: Warehouse) -> St
         spells = warehouse.read_or_empty(SPELLS, SPELLS_SCHEMA, months).unionByName(cells)
         release.replace_partitions(SPELLS, _joined(spells, card_month), F.col("year_month"))
 
-    return start_stream("advance_bursts", _advances(tables, feed), store, feed, warehouse)
+    return start_card_stream("advance_bursts", _advances(tables, feed), store, feed, warehouse)
 
 
 def advance_bursts(warehouse: Warehouse) -> DataFrame:
@@ -113,8 +113,7 @@ def advance_bursts(warehouse: Warehouse) -> DataFrame:
 
 
 def _advances(tables: Tables, feed: Feed) -> DataFrame:
-    transactions = dated(feed.read(tables.spark, TRANSACTIONS))
-    return without_copies(of_types(transactions, advance_types(tables)))
+    return of_types(dated(feed.read(tables.spark, TRANSACTIONS)), advance_types(tables))
 
 
 def _joined(spells: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -4,12 +4,12 @@ from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from cuadre.sources.schemas import TABLES
 from cuadre.sources.scratch import materialize, scratch_scope
-from cuadre.sources.warehouse import Partition, Release, Warehouse
+from cuadre.sources.warehouse import Release, Warehouse
 
 # State that is never evicted has to spill to disk. These apply unless the session says otherwise.
 STATE_STORE = {
@@ -48,12 +48,15 @@ def start_stream(
     store: Callable[[DataFrame, Release], object],
     feed: Feed,
     warehouse: Warehouse,
-    output_mode: str = "append",
+    *,
+    stateful: bool = False,
 ) -> StreamingQuery:
     """Start, or resume, a stream whose batches ``store`` writes into one release each.
 
     The release also records the batch's number. If Spark replays a batch after a stop, the record
     shows whether it was published, so it is neither lost nor stored twice.
+
+    Say ``stateful`` if the rows are deduplicated or aggregated; a batch is then the changed rows.
     """
     spark, checkpoints = warehouse.spark, warehouse.root / "_streams"
     if warehouse.mark(name) is not None and not checkpoints.contains(name):
@@ -61,28 +64,25 @@ def start_stream(
 
     def publish(batch: DataFrame, number: int) -> None:
         with scratch_scope(spark):
-            # Even a replayed batch is computed, since that is what brings the state up to date.
-            computed = materialize(batch, reader=spark)
+            if stateful:
+                # Computing a batch updates the state, so do it exactly once, even for a replay.
+                batch = materialize(batch, reader=spark)
             published = warehouse.mark(name)
             if published is None or number > published:
                 with warehouse.release() as release:
-                    store(computed, release)
+                    store(batch, release)
                     release.mark(name, number)
 
     settings = {key: value for key, value in STATE_STORE.items() if not spark.conf.get(key, None)}
     if feed.state_partitions:
         settings["spark.sql.shuffle.partitions"] = str(feed.state_partitions)
     trigger = {"processingTime": feed.interval} if feed.interval else {"availableNow": True}
-    writer = rows.writeStream.outputMode(output_mode).foreachBatch(publish).trigger(**trigger)
+    mode = "update" if stateful else "append"
+    writer = rows.writeStream.outputMode(mode).foreachBatch(publish).trigger(**trigger)
     with _temporary_settings(spark, settings):
         return writer.start(checkpointLocation=(checkpoints / name).path)
 
 
-def partitions_of(rows: DataFrame, by: Column) -> list[Partition]:
-    """The partitions that some rows fall in. ``by`` must have few values, such as years or months."""
-    return [partition for (partition,) in rows.select(by).distinct().collect()]
-
-
 @contextmanager
 def _temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """A starting stream takes a copy of the session's settings; the session gets its own back."""

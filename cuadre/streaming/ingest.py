@@ -1,4 +1,6 @@
-"""The card feed, split into a clean table and a quarantine."""
+"""The card feed: rid of redelivered rows, and split into a clean table and a quarantine."""
+
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,7 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 from cuadre.functions.aggregates import total
 from cuadre.functions.rules import first_match
 from cuadre.operators.joins import lookup
-from cuadre.plans.cards.transactions import TRANSACTIONS, card_holders, with_type, without_copies
+from cuadre.plans.cards.ledger import append_unseen
+from cuadre.plans.cards.transactions import TRANSACTIONS, card_holders, with_type
 from cuadre.sources.schemas import TRANSACTION_KEY
 from cuadre.sources.scratch import materialize
 from cuadre.sources.tables import Tables
@@ -18,6 +21,25 @@ CLEAN = "transactions_clean"
 QUARANTINE = "transactions_set_aside"
 
 
+def start_card_stream(
+    name: str,
+    transactions: DataFrame,
+    store: Callable[[DataFrame, Release], None],
+    feed: Feed,
+    warehouse: Warehouse,
+) -> StreamingQuery:
+    """Start a stream that hands every transaction to ``store`` once, however late a copy comes.
+
+    The card feed is too large to keep all its keys in the state store. The stream keeps a ledger
+    table instead, and checks each batch against only the part of it with the same load days.
+    """
+
+    def store_unseen(batch: DataFrame, release: Release) -> None:
+        store(append_unseen(release, f"{name}_ledger", batch), release)
+
+    return start_stream(name, transactions, store_unseen, feed, warehouse)
+
+
 def start_transaction_ingest(tables: Tables, feed: Feed, warehouse: Warehouse) -> StreamingQuery:
     """Store each transaction once: with its customer if the jobs can use it, else with its fault."""
     holders = materialize(card_holders(tables).select("nro_tarjeta", "numrun"))
@@ -34,8 +56,8 @@ def start_transaction_ingest(tables: Tables, feed: Feed, warehouse: Warehouse) -
         release.append(CLEAN, judged.where(is_clean).select(*batch.columns, "numrun"))
         release.append(QUARANTINE, judged.where(~is_clean).select(*batch.columns, "status"))
 
-    transactions = without_copies(feed.read(tables.spark, TRANSACTIONS))
-    return start_stream("transaction_ingest", transactions, store, feed, warehouse)
+    transactions = feed.read(tables.spark, TRANSACTIONS)
+    return start_card_stream("transaction_ingest", transactions, store, feed, warehouse)
 
 
 def ingest_totals(warehouse: Warehouse) -> DataFrame:

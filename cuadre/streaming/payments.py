@@ -15,8 +15,8 @@ from cuadre.plans.buildings.bills import BILLS, PAYMENTS, PERIOD
 from cuadre.plans.clinic.visits import VISITS, of_listed_specialty, payment_delay, without_copies
 from cuadre.sources.schemas import BILL_KEY
 from cuadre.sources.tables import Tables
-from cuadre.sources.warehouse import Release, Warehouse
-from cuadre.streaming.feeds import Feed, partitions_of, start_stream
+from cuadre.sources.warehouse import Release, Warehouse, partitions_of
+from cuadre.streaming.feeds import Feed, start_stream
 
 LATE_BILLS = "late_bill_spans"
 LATE_BILLS_SCHEMA = (
@@ -47,7 +47,7 @@ def start_late_bill_monitor(tables: Tables, feed: Feed, warehouse: Warehouse) ->
         .withColumn("span_start", F.col("span_start.start").cast("date"))
     )
     store = partial(_upsert_batch, LATE_BILLS, ["span_start", "esp_id"], F.year("span_start"))
-    return start_stream("late_bill_monitor", spans, store, feed, warehouse, output_mode="update")
+    return start_stream("late_bill_monitor", spans, store, feed, warehouse, stateful=True)
 
 
 def late_bill_spans(warehouse: Warehouse) -> DataFrame:
@@ -83,7 +83,7 @@ def start_fee_payment_match(tables: Tables, feed: Feed, warehouse: Warehouse) ->
         .select(*BILL_KEY, "payments", "paid_amount", "last_paid_on", status.alias("status"))
     )
     store = partial(_upsert_batch, BILL_STATUS, BILL_KEY, period_partition(F.col(PERIOD)))
-    return start_stream("fee_payment_match", matched, store, feed, warehouse, output_mode="update")
+    return start_stream("fee_payment_match", matched, store, feed, warehouse, stateful=True)
 
 
 def bill_payment_status(warehouse: Warehouse) -> DataFrame:

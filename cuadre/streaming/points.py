@@ -6,21 +6,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cuadre.functions.aggregates import total
 from cuadre.operators.joins import lookup
-from cuadre.operators.ordering import top_per_group, with_preceding
+from cuadre.operators.ordering import in_ranges, top_per_group, with_preceding
 from cuadre.operators.summaries import for_each
 from cuadre.plans.cards.points import PointsRules, programme_members
-from cuadre.plans.cards.transactions import (
-    TRANSACTIONS,
-    card_holders,
-    dated,
-    with_type,
-    without_copies,
-)
+from cuadre.plans.cards.transactions import TRANSACTIONS, card_holders, dated, with_type
 from cuadre.sources.schemas import TRANSACTION_KEY
 from cuadre.sources.scratch import materialize
 from cuadre.sources.tables import Tables
-from cuadre.sources.warehouse import Release, Warehouse
-from cuadre.streaming.feeds import Feed, partitions_of, start_stream
+from cuadre.sources.warehouse import Release, Warehouse, partitions_of
+from cuadre.streaming.feeds import Feed
+from cuadre.streaming.ingest import start_card_stream
 
 YEAR_POINTS = "customer_year_points"
 YEAR_POINTS_SCHEMA = (
@@ -72,8 +67,8 @@ def start_card_points(
         )
         release.replace_partitions(YEAR_POINTS, current, F.col("points_year"))
 
-    transactions = without_copies(dated(feed.read(tables.spark, TRANSACTIONS)))
-    return start_stream("card_points", transactions, store, feed, warehouse)
+    transactions = dated(feed.read(tables.spark, TRANSACTIONS))
+    return start_card_stream("card_points", transactions, store, feed, warehouse)
 
 
 def customer_year_points(warehouse: Warehouse) -> DataFrame:
@@ -84,7 +79,8 @@ def customer_year_points(warehouse: Warehouse) -> DataFrame:
 def first_crossings(spending: DataFrame, thresholds: list[int]) -> DataFrame:
     """Per customer and year, the transaction with which the total first reaches each threshold."""
     amount, order = F.zeroifnull("monto_transaccion"), ["fecha_transaccion", *TRANSACTION_KEY]
-    running = with_preceding(spending, _CUSTOMER_YEAR, order, sums={"before": amount})
+    ranged = in_ranges(spending, *_CUSTOMER_YEAR, *order)
+    running = with_preceding(ranged, _CUSTOMER_YEAR, order, sums={"before": amount})
     before, threshold = F.col("before"), F.col("threshold")
     rising = for_each(running, "threshold", thresholds).where(before + amount >= threshold)
     return top_per_group(rising, [*_CUSTOMER_YEAR, "threshold"], order, 1).select(
@@ -131,9 +127,9 @@ def start_tier_crossings(
         release.replace_partitions(CROSSINGS, current, year, clearing=years)
 
     transactions = dated(feed.read(tables.spark, TRANSACTIONS)).select(
-        *TRANSACTION_KEY, "fecha_transaccion", "monto_transaccion"
+        *TRANSACTION_KEY, "fecha_transaccion", "monto_transaccion", "fecha_carga"
     )
-    return start_stream("tier_crossings", without_copies(transactions), store, feed, warehouse)
+    return start_card_stream("tier_crossings", transactions, store, feed, warehouse)
 
 
 def tier_crossings(warehouse: Warehouse) -> DataFrame:

@@ -14,8 +14,8 @@ from cuadre.plans.loans.deferral_rules import DeferralRules
 from cuadre.plans.loans.loyalty import REWARD_REQUEST, resolve_requests
 from cuadre.sources.scratch import materialize
 from cuadre.sources.tables import Tables
-from cuadre.sources.warehouse import Release, Warehouse
-from cuadre.streaming.feeds import Feed, partitions_of, start_stream
+from cuadre.sources.warehouse import Release, Warehouse, partitions_of
+from cuadre.streaming.feeds import Feed, start_stream
 
 ENROLMENTS = "loyalty_enrolments"
 ENROLMENTS_SCHEMA = (
@@ -54,7 +54,7 @@ def start_loyalty_enrolment(tables: Tables, feed: Feed, warehouse: Warehouse) ->
 
     requests = feed.read(tables.spark, "solicitud").where(F.col("tipo") == REWARD_REQUEST)
     distinct = requests.dropDuplicates(["id_solicitud"])
-    return start_stream("loyalty_enrolment", distinct, store, feed, warehouse)
+    return start_stream("loyalty_enrolment", distinct, store, feed, warehouse, stateful=True)
 
 
 def loyalty_enrolments(warehouse: Warehouse) -> DataFrame:
