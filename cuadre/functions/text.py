@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # U+FFFD, which a failed decoding leaves in place of an accented letter.
-DAMAGE_MARK = "�"
+DAMAGE_MARK = "\ufffd"
 
 # Accented capitals and the plain letters that replace them.
 ACCENT_FOLDS = {

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cuadre.functions.aggregates import total
 from cuadre.functions.dates import in_span
+from cuadre.functions.periods import period_of
 from cuadre.functions.rules import first_match
 from cuadre.models.fitting import fit_expected_count, shrunk_mean
 from cuadre.operators.joins import aggregate_lookup, lookup
@@ -38,7 +39,7 @@ def advance_volume_forecast(
     """Forecast each day's advance volume from the days before ``first_day``, beside the actual one.
 
     The number of advances follows a trend, the month and the weekday. It is priced at the median of
-    the days' mean amounts, so that a single absurd amount cannot move the forecast.
+    the months' mean amounts, so that a single absurd amount cannot move the forecast.
     """
     day, start = F.col("forecast_day"), first_day - _HISTORY
     advances = all_advances(Tables.open(spark, source)).where(
@@ -56,8 +57,12 @@ def advance_volume_forecast(
     )
     past = days.where(day < F.lit(first_day))
     opening_day, usual_amount = (
-        past.where("advances > 0").agg(F.min(day), F.median(F.col("actual") / F.col("advances")))
-    ).first()
+        past.where("advances > 0")
+        .groupBy(period_of(day))
+        .agg(F.min(day).alias("opens"), (F.sum("actual") / F.sum("advances")).alias("mean_amount"))
+        .agg(F.min("opens"), F.median("mean_amount"))
+        .first()
+    )
     features = [
         F.datediff(day, F.lit(first_day)) / _DAYS_PER_YEAR,
         *(F.month(day) == month for month in range(1, 13)),

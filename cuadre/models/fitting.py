@@ -49,5 +49,5 @@ def fit_expected_count(training: DataFrame, label: str, features: Sequence[Colum
 
 
 def _linear(intercept: float, weights: Sequence[float], features: Sequence[Column]) -> Column:
-    terms = zip([intercept, *weights], [F.lit(1), *features])
-    return sum(round(float(weight), _COEFFICIENT_DECIMALS) * f.cast("double") for weight, f in terms)
+    constant, *slopes = (round(float(w), _COEFFICIENT_DECIMALS) for w in [intercept, *weights])
+    return constant + sum(slope * f.cast("double") for slope, f in zip(slopes, features))

@@ -4,7 +4,6 @@ Each model learns from the rows before a split and scores those after it. No fea
 depends on its own outcome or on a later one.
 """
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -27,9 +26,14 @@ _OBSERVED_INSTALMENTS = 3
 _JUDGED_INSTALMENTS = 6
 _LONGEST_DELAY_DAYS = 90
 _OLDEST_AGE = 100
+# The overall share counts as this many rows in the record of a category and of one person.
+_CATEGORY_PRIOR_ROWS = 50
+_PERSON_PRIOR_ROWS = 4
 
 
-def late_payment_model(spark: SparkSession, source: Source, *, year: int = RUN_DATE.year) -> DataFrame:
+def late_payment_model(
+    spark: SparkSession, source: Source, *, year: int = RUN_DATE.year
+) -> DataFrame:
     """The chance that each clinic bill due in a year is paid late or never.
 
     It follows the record of the specialty and of the patient, the price, the term and the age.
@@ -49,7 +53,8 @@ def late_payment_model(spark: SparkSession, source: Source, *, year: int = RUN_D
             (due < F.lit(date(year, 1, 1))).alias("is_training"),
         )
     )
-    bills = _with_records(bills, "is_late", "ate_id", small_groups=["pac_run"], groups=["esp_id"])
+    records = _Records(bills, label="is_late", row_key="ate_id")
+    bills = records.add(records.add(bills, "esp_id"), "pac_run", few_rows_each=True)
     features = [F.col("pac_run_record"), F.col("esp_id_record")]
     features += _with_missing_flags("log_price", "log_term", "age")
     return _score(bills, ["ate_id"], "is_late", features)
@@ -68,9 +73,9 @@ def loan_default_model(
     """
     tables, number = Tables.open(spark, source), F.col("nro_cuota")
     observed = number <= _OBSERVED_INSTALMENTS
-    delay = F.when(F.col("fecha_pago_cuota").isNull(), _LONGEST_DELAY_DAYS).otherwise(
-        F.zeroifnull(_within(days_late("fecha_venc_cuota", "fecha_pago_cuota"), 0, _LONGEST_DELAY_DAYS))
-    )
+    paid_after = _within(days_late("fecha_venc_cuota", "fecha_pago_cuota"), 0, _LONGEST_DELAY_DAYS)
+    is_unpaid = F.col("fecha_pago_cuota").isNull()
+    delay = F.when(is_unpaid, _LONGEST_DELAY_DAYS).otherwise(F.zeroifnull(paid_after))
     has_matured = (number == _JUDGED_INSTALMENTS) & (F.col("fecha_venc_cuota") < F.lit(cut_off))
     conduct = {
         "missed": F.count_if(observed & is_missed()),
@@ -93,9 +98,10 @@ def loan_default_model(
     )
     customers = tables["cliente"].select("nro_cliente", "cod_tipo_cliente")
     loans = materialize(lookup(matured, customers, ["nro_cliente"], [LOAN], "left"))
-    groups = ["cod_credito", "cod_tipo_cliente"]
-    features = [*map(F.col, conduct), *(F.col(f"{group}_record") for group in groups)]
-    return _score(_with_records(loans, "goes_bad", LOAN, groups=groups), [LOAN], "goes_bad", features)
+    records = _Records(loans, label="goes_bad", row_key=LOAN)
+    loans = records.add(records.add(loans, "cod_credito"), "cod_tipo_cliente")
+    features = [*conduct, "cod_credito_record", "cod_tipo_cliente_record"]
+    return _score(loans, [LOAN], "goes_bad", list(map(F.col, features)))
 
 
 def fee_nonpayment_model(
@@ -105,7 +111,7 @@ def fee_nonpayment_model(
     training: tuple[int, int] = (202501, 202512),
     scored: tuple[int, int] = (202601, 202606),
 ) -> DataFrame:
-    """The chance that each building bill of the scored periods goes unpaid, from the flat's past."""
+    """The chance that each building bill of the scored periods goes unpaid, by its flat's past."""
     tables, period = Tables.open(spark, source), F.col(PERIOD)
     history = Window.partitionBy(*FLAT_KEY).orderBy(period)
     earlier = history.rowsBetween(Window.unboundedPreceding, -1)
@@ -133,26 +139,29 @@ def _score(rows: DataFrame, key: list[str], label: str, features: list[Column])
     return rows.where(~F.col("is_training")).select(*key, label, probability.alias("probability"))
 
 
-def _with_records(
-    rows: DataFrame, label: str, row_key: str, groups: list[str], small_groups: Sequence[str] = ()
-) -> DataFrame:
-    """Add ``<group>_record``: the log-odds of the label among the group's training rows.
-
-    In small groups a training row would dominate its own record, so there it is left out of it.
-    """
-    training = rows.where("is_training")
-    count, positives = training.agg(F.count("*"), F.count_if(label)).first()
-    overall = (positives + 1) / (count + 2)
-    for group in [*groups, *small_groups]:
-        own = (F.col("is_training") & F.lit(group in small_groups)).cast("int")
-        weight = 4 if group in small_groups else 50
-        seen = training.groupBy(group).agg(F.count("*").alias("seen"), F.count_if(label).alias("hits"))
-        share = shrunk_mean(
-            F.col("hits") - own * F.col(label).cast("int"), F.col("seen") - own, overall, weight
-        )
-        rows = lookup(rows, seen, [group], [row_key], "left")
-        rows = rows.withColumn(f"{group}_record", _log_odds(share)).drop("seen", "hits")
-    return rows
+class _Records:
+    """Turns a category into a number: the log-odds of the label among its training rows."""
+
+    def __init__(self, rows: DataFrame, label: str, row_key: str) -> None:
+        self._training, self._label, self._row_key = rows.where("is_training"), label, row_key
+        self._tally = [F.count("*").alias("seen"), F.count_if(label).alias("hits")]
+        seen, hits = self._training.agg(*self._tally).first()
+        self._overall = (hits + 1) / (seen + 2)
+
+    def add(self, rows: DataFrame, category: str, *, few_rows_each: bool = False) -> DataFrame:
+        """Add ``<category>_record``, pulled toward the overall share where it rests on little.
+
+        With ``few_rows_each`` a training row would give its own label away, so it is left out.
+        """
+        seen, hits, weight = F.col("seen"), F.col("hits"), _CATEGORY_PRIOR_ROWS
+        if few_rows_each:
+            is_own = F.col("is_training")
+            seen, hits = seen - is_own.cast("int"), hits - (is_own & F.col(self._label)).cast("int")
+            weight = _PERSON_PRIOR_ROWS
+        tallies = self._training.groupBy(category).agg(*self._tally)
+        record = _log_odds(shrunk_mean(hits, seen, self._overall, weight))
+        joined = lookup(rows, tallies, [category], [self._row_key], "left")
+        return joined.select(*rows.columns, record.alias(f"{category}_record"))
 
 
 def _with_missing_flags(*names: str) -> list[Column]:

@@ -18,7 +18,7 @@ FEATURES = ("log_count", "log_mean_amount", "advance_share")
 
 
 def card_habits(tables: Tables) -> DataFrame:
-    """Per customer: log10 of the number and of the mean amount of spends, and the advances' share."""
+    """Per customer: log10 of their spends' number and mean amount, and the share of advances."""
     spends = tables[TRANSACTIONS].where(F.col("monto_transaccion") > 0)
     return (
         customer_transactions(spends, transaction_types(tables), card_holders(tables))

@@ -24,8 +24,8 @@ def keyed_update(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> D
     """
     columns = [name for name in changes.columns if name not in key]
     packed = changes.select(*key, F.struct(*columns).alias("_change"))
-    change = F.col("_change")
-    updates = {name: F.when(change.isNull(), F.col(name)).otherwise(change[name]) for name in columns}
+    new = F.col("_change")
+    updates = {name: F.when(new.isNull(), F.col(name)).otherwise(new[name]) for name in columns}
     return stored.join(packed, list(key), "left").withColumns(updates).select(stored.columns)
 
 

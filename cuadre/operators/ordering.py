@@ -4,7 +4,7 @@ Rows are cut into ranges of about equal size along the sort order, so a large gr
 many ranges. Each range is scanned alone, and a summary per range carries the figure across.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -38,35 +38,25 @@ def numbered_report(frame: DataFrame, *keys: Column | str) -> DataFrame:
 
 
 def in_ranges(frame: DataFrame, *order: str) -> DataFrame:
-    """Cut rows into ranges along a sort order, for :func:`with_preceding` and its sibling."""
+    """Cut rows into ranges along a sort order, for the running and group sums below."""
     return materialize(frame.repartitionByRange(*order).withColumn(_RANGE, F.spark_partition_id()))
 
 
-def with_preceding(
-    ranged: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    *,
-    sums: Mapping[str, Column] | None = None,
-    maxima: Mapping[str, Column] | None = None,
+def with_earlier_sums(
+    ranged: DataFrame, keys: Sequence[str], order: Sequence[str], **sums: Column
 ) -> DataFrame:
-    """Add sums and maxima over the earlier rows of each row's group.
+    """Add sums over the earlier rows of each row's group, which are 0 on its first row.
 
     The rows must be :func:`in_ranges` of ``keys``, which are not null, and then ``order``, which
-    tells a group's rows apart. On a group's first row a sum is 0 and a maximum is null.
+    tells a group's rows apart.
     """
-    figures = [(name, value, F.sum, _add) for name, value in (sums or {}).items()]
-    figures += [(name, value, F.max, F.greatest) for name, value in (maxima or {}).items()]
     piece, earlier_ranges = [*keys, _RANGE], _earlier(keys, [_RANGE])
     carried = (
         ranged.groupBy(*piece)
-        .agg(*(reduce(value).alias(name) for name, value, reduce, _ in figures))
+        .agg(*(F.sum(value).alias(name) for name, value in sums.items()))
         .select(
             *piece,
-            *(
-                reduce(name).over(earlier_ranges).alias(f"_carried_{name}")
-                for name, _, reduce, _ in figures
-            ),
+            *(F.sum(name).over(earlier_ranges).alias(f"_carried_{name}") for name in sums),
             F.count("*").over(earlier_ranges).alias("_earlier_ranges"),
         )
         # At most one group continues into each range, so one row per range is left.
@@ -76,8 +66,8 @@ def with_preceding(
     return ranged.join(F.broadcast(carried), piece, "left").select(
         *ranged.columns,
         *(
-            combine(reduce(value).over(earlier_rows), F.col(f"_carried_{name}")).alias(name)
-            for name, value, reduce, combine in figures
+            _add(F.sum(value).over(earlier_rows), F.col(f"_carried_{name}")).alias(name)
+            for name, value in sums.items()
         ),
     )
 

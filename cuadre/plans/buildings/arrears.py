@@ -141,7 +141,7 @@ def building_collection_rates(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def fee_payment_allocation(spark: SparkSession, source: Source) -> DataFrame:
-    """Apply each flat's payments to its oldest bills first: what is open, and when each was settled.
+    """Apply each flat's payments to its oldest bills first; show what is open and what is settled.
 
     Bills and payment days are not paired. Both are placed on one scale, the flat's running total,
     where a bill is settled by the earliest payment day at or above its own level.

@@ -7,7 +7,7 @@ period can be run again without rewriting any other.
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cuadre.defaults import FEE_PERIOD, UF_VALUE
@@ -20,12 +20,12 @@ from cuadre.functions.text import compact_name, concat_present
 from cuadre.operators.changes import keyed_update, upsert
 from cuadre.operators.joins import lookup
 from cuadre.operators.ordering import in_report_order
-from cuadre.plans.buildings.bills import BILLS, PAYMENTS, PERIOD, valid_bills, with_arrears
+from cuadre.plans.buildings.bills import BILLS, PAYMENTS, PERIOD, with_arrears
 from cuadre.plans.runs import RunResult, report
 from cuadre.sources.schemas import BILL_KEY, FLAT_KEY, PERSON_NAMES
 from cuadre.sources.scratch import materialize
 from cuadre.sources.tables import Source, Tables
-from cuadre.sources.warehouse import Output, Release, Warehouse
+from cuadre.sources.warehouse import Output, Release, Warehouse, partitions_of
 
 NOTICES = "gasto_comun_pago_cero"
 INVALID_BILLS = "bills_set_aside"
@@ -45,11 +45,11 @@ def notice_rows(tables: Tables, uf_value: int, periods: Sequence[int] | None = N
     for period in periods or ():
         require_period(period)
     if not isinstance(uf_value, int) or uf_value <= 0:
-        raise ValueError(f"the value of the UF must be a positive number of pesos, not {uf_value!r}")
+        raise ValueError(f"the UF must be worth a positive number of pesos, not {uf_value!r}")
 
     unpaid = F.col("unpaid_periods")
     bills = with_arrears(tables, periods).where(unpaid > 0)
-    for role, run in [("administrator", "numrun_adm"), ("payer", "numrun_rpgc")]:
+    for run, role in {"numrun_adm": "administrator", "numrun_rpgc": "payer"}.items():
         people = tables["persona"].select(
             F.col("numrun").alias(run), F.struct("dv_run", *PERSON_NAMES).alias(role)
         )
@@ -60,10 +60,10 @@ def notice_rows(tables: Tables, uf_value: int, periods: Sequence[int] | None = N
         "id_edif",
         "nombre_edif",
         run_grouped("numrun_adm", "administrator.dv_run").alias("run_administrador"),
-        compact_name(*(f"administrator.{part}" for part in PERSON_NAMES)).alias("nombre_admnistrador"),
+        _name_of("administrator").alias("nombre_admnistrador"),
         "nro_depto",
         run_grouped("numrun_rpgc", "payer.dv_run").alias("run_responsable_pago_gc"),
-        compact_name(*(f"payer.{part}" for part in PERSON_NAMES)).alias("nombre_responsable_pago_gc"),
+        _name_of("payer").alias("nombre_responsable_pago_gc"),
         (unpaid.cast("bigint") * uf_value).alias(FINE),
         concat_present(F.lit(WARNING), cut_off).alias("observacion"),
     )
@@ -93,7 +93,8 @@ def run_fee_notice_merge(
     incoming = materialize(notice_rows(tables, uf_value, periods))
     with warehouse.release() as release:
         stored = warehouse.read_or_empty(NOTICES, incoming.schema, periods)
-        merged = release.replace_partitions(NOTICES, upsert(stored, incoming, BILL_KEY), F.col(PERIOD))
+        rows = upsert(stored, incoming, BILL_KEY)
+        merged = release.replace_partitions(NOTICES, rows, F.col(PERIOD))
     action = first_match(
         [(F.col("is_incoming").isNull(), "kept"), (F.col("previous_fine").isNull(), "inserted")],
         "updated",
@@ -104,7 +105,8 @@ def run_fee_notice_merge(
         .join(incoming.select(*key, F.lit(True).alias("is_incoming")), key, "left")
         .select(*key, action.alias("merge_action"), FINE, "previous_fine")
     )
-    return report("fee notice merge", release, {NOTICES: merged, MERGE_LOG: log}, notices=merged.count())
+    written = {NOTICES: merged, MERGE_LOG: log}
+    return report("fee notice merge", release, written, notices=merged.count())
 
 
 def run_fee_notice_backfill(
@@ -115,12 +117,12 @@ def run_fee_notice_backfill(
     All periods are computed in one pass and published at once, so a stopped run is simply rerun.
     """
     rows = notice_rows(tables, uf_value)
+    misdated = tables[BILLS].where(~is_valid_period(F.col(PERIOD)))
     stored = [int(name) for name in warehouse.partitions(NOTICES)]
-    rebilled = valid_bills(tables).select(PERIOD).where(F.col(PERIOD).isin(stored)).distinct()
-    clearing = [period for (period,) in rebilled.collect()]
+    reissued = partitions_of(tables[BILLS].where(F.col(PERIOD).isin(stored)), F.col(PERIOD))
     with warehouse.release() as release:
-        notices = release.replace_partitions(NOTICES, rows, F.col(PERIOD), clearing)
-        invalid = release.replace(INVALID_BILLS, tables[BILLS].where(~is_valid_period(F.col(PERIOD))))
+        notices = release.replace_partitions(NOTICES, rows, F.col(PERIOD), clearing=reissued)
+        invalid = release.replace(INVALID_BILLS, misdated)
     return report(
         "fee notice backfill",
         release,
@@ -131,19 +133,30 @@ def run_fee_notice_backfill(
 
 
 def unpaid_fee_notices(
-    spark: SparkSession, source: Source, output: Output = None, **options
+    spark: SparkSession,
+    source: Source,
+    output: Output = None,
+    *,
+    period: int = FEE_PERIOD,
+    uf_value: int = UF_VALUE,
 ) -> DataFrame:
     """Issue a period's notices with :func:`run_fee_period`; list them by building name and flat."""
     tables, warehouse = Tables.open(spark, source), Warehouse(spark, output)
-    result = run_fee_period(tables, warehouse, charge=False, **options)
+    result = run_fee_period(tables, warehouse, charge=False, period=period, uf_value=uf_value)
     return in_report_order(result.tables[NOTICES], "nombre_edif", "nro_depto")
 
 
 def unpaid_fee_fines(
-    spark: SparkSession, source: Source, output: Output = None, **options
+    spark: SparkSession,
+    source: Source,
+    output: Output = None,
+    *,
+    period: int = FEE_PERIOD,
+    uf_value: int = UF_VALUE,
 ) -> DataFrame:
     """Run :func:`run_fee_period` and list the period's bills that carry any fine."""
-    result = run_fee_period(Tables.open(spark, source), Warehouse(spark, output), **options)
+    tables, warehouse = Tables.open(spark, source), Warehouse(spark, output)
+    result = run_fee_period(tables, warehouse, period=period, uf_value=uf_value)
     fined = result.tables[BILLS].where(F.col("multa_gc") > 0)
     lines = fined.select(*BILL_KEY, "fecha_desde_gc", "fecha_hasta_gc", "multa_gc")
     return in_report_order(lines, *FLAT_KEY)
@@ -206,6 +219,10 @@ def fee_notice_backfill(
     return notices.select(*BILL_KEY, unpaid, FINE)
 
 
+def _name_of(role: str) -> Column:
+    return compact_name(*(f"{role}.{part}" for part in PERSON_NAMES))
+
+
 def _charge_bills(bills: DataFrame, notices: DataFrame, period: int, release: Release) -> DataFrame:
     """Store a period's bills with their fines, and take over the periods that are not stored yet.
 

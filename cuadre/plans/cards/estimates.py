@@ -29,7 +29,8 @@ def approx_active_customers(spark: SparkSession, source: Source) -> DataFrame:
     """Distinct customers who used a card, and who took an advance, per month and year (month 0)."""
     tables = Tables.open(spark, source)
     # Copies cannot change a distinct count, so they need no shuffle to remove them.
-    used = lookup(dated(tables[TRANSACTIONS]), card_holders(tables), ["nro_tarjeta"], TRANSACTION_KEY)
+    delivered = dated(tables[TRANSACTIONS])
+    used = lookup(delivered, card_holders(tables), ["nro_tarjeta"], TRANSACTION_KEY)
     return (
         with_type(used, tables)
         .groupBy(

@@ -1,6 +1,7 @@
 -- How late each month's transactions were loaded.
 WITH delays AS (
-    SELECT DISTINCT *, (year(fecha_transaccion) * 100 + month(fecha_transaccion))::INT AS year_month,
+    SELECT DISTINCT *,
+           (year(fecha_transaccion) * 100 + month(fecha_transaccion))::INT AS year_month,
            (fecha_carga::DATE - fecha_transaccion::DATE)::INT AS delay,
            fecha_carga::DATE > last_day(fecha_transaccion) AS is_late
     FROM transaccion_tarjeta_cliente

@@ -53,12 +53,10 @@ def with_levy(advances: DataFrame, tables: Tables) -> DataFrame:
     return banded.withColumn("aporte_sbif", percent_of(amount, F.col("first_percent")))
 
 
-def levied_advances(
-    tables: Tables, transactions: DataFrame, holders: DataFrame | None = None
-) -> DataFrame:
+def levied_advances(tables: Tables, transactions: DataFrame) -> DataFrame:
     """The customers' advances among some transactions, each once, with its levy."""
-    holders = card_holders(tables) if holders is None else holders
-    return with_levy(customer_transactions(transactions, advance_types(tables), holders), tables)
+    advances = customer_transactions(transactions, advance_types(tables), card_holders(tables))
+    return with_levy(advances, tables)
 
 
 def as_levy_detail(advances: DataFrame, name_width: int | None = TYPE_NAME_WIDTH) -> DataFrame:
@@ -82,8 +80,8 @@ def levy_detail(tables: Tables, year: int) -> DataFrame:
 
 
 def levy_category() -> Column:
-    """The summary label of a detail row."""
-    is_super = name_matches("tipo_transaccion", SUPER_PATTERN)
+    """The summary label of a type name, judged on the part of it that the detail stores."""
+    is_super = name_matches(cut("tipo_transaccion", TYPE_NAME_WIDTH), SUPER_PATTERN)
     return F.when(is_super, SUPER_LABEL).otherwise(PLAIN_LABEL)
 
 
@@ -134,18 +132,20 @@ def run_advance_levy(
 
 
 def advance_levy_detail(
-    spark: SparkSession, source: Source, output: Output = None, **options
+    spark: SparkSession, source: Source, output: Output = None, *, run_date: date = LEVY_RUN_DATE
 ) -> DataFrame:
     """Run :func:`run_advance_levy` and return the levy per advance, published or not."""
-    result = run_advance_levy(Tables.open(spark, source), Warehouse(spark, output), **options)
+    tables, warehouse = Tables.open(spark, source), Warehouse(spark, output)
+    result = run_advance_levy(tables, warehouse, run_date=run_date)
     return result.tables[LEVY_DETAIL]
 
 
 def advance_levy_summary(
-    spark: SparkSession, source: Source, output: Output = None, **options
+    spark: SparkSession, source: Source, output: Output = None, *, run_date: date = LEVY_RUN_DATE
 ) -> DataFrame:
     """Run :func:`run_advance_levy` and list the levy by month and category, published or not."""
-    result = run_advance_levy(Tables.open(spark, source), Warehouse(spark, output), **options)
+    tables, warehouse = Tables.open(spark, source), Warehouse(spark, output)
+    result = run_advance_levy(tables, warehouse, run_date=run_date)
     return in_month_order(result.tables[LEVY_SUMMARY], "tipo_transaccion")
 
 

@@ -5,22 +5,20 @@ from pyspark.sql import functions as F
 
 from cuadre.functions.aggregates import total
 from cuadre.functions.periods import period_year
-from cuadre.functions.rules import first_match, name_contains
+from cuadre.functions.rules import first_match
 from cuadre.operators.bands import band_matches, band_status, with_bands
 from cuadre.operators.joins import aggregate_lookup
 from cuadre.operators.ordering import numbered_report, top_per_group
 from cuadre.operators.summaries import labelled_by_month
-from cuadre.plans.cards.levy import levied_advances, levy_bands, with_levy
-from cuadre.plans.cards.strict_levy import strict_outcome
+from cuadre.plans.cards.levy import levied_advances, levy_bands, levy_category
+from cuadre.plans.cards.points import PointsRules
+from cuadre.plans.cards.strict_levy import strict_category, strict_outcome
 from cuadre.plans.cards.transactions import (
-    PURCHASE_WORD,
     TRANSACTIONS,
-    advance_types,
     all_advances,
-    card_holders,
-    customer_transactions,
     dated,
     transaction_month,
+    transaction_types,
     without_copies,
 )
 from cuadre.sources.schemas import TRANSACTION_KEY
@@ -32,7 +30,9 @@ def levy_band_violations(spark: SparkSession, source: Source) -> DataFrame:
     tables = Tables.open(spark, source)
     amount, bands = F.col("monto_total_transaccion"), F.col("band_count")
     violations = with_bands(all_advances(tables), amount, levy_bands(tables)).where(bands != 1)
-    problem = first_match([(amount.isNull(), "null_amount"), (bands == 0, "no_band")], "several_bands")
+    problem = first_match(
+        [(amount.isNull(), "null_amount"), (bands == 0, "no_band")], "several_bands"
+    )
     return without_copies(violations).select(
         *TRANSACTION_KEY, amount, problem.alias("problem"), "band_count", "first_band"
     )
@@ -77,10 +77,7 @@ def levy_history_report(spark: SparkSession, source: Source) -> DataFrame:
 def levy_rule_comparison(spark: SparkSession, source: Source) -> DataFrame:
     """Split each month's first-match levy into what the strict rules exempt, refuse and keep."""
     tables = Tables.open(spark, source)
-    types = advance_types(tables).withColumn(
-        "is_purchase", name_contains("tipo_transaccion", PURCHASE_WORD)
-    )
-    advances = customer_transactions(dated(tables[TRANSACTIONS]), types, card_holders(tables))
+    advances = levied_advances(tables, dated(tables[TRANSACTIONS]))
     is_purchase, is_processed = F.col("is_purchase"), strict_outcome() == "processed"
     groups = {
         "first_match": F.lit(True),
@@ -92,7 +89,31 @@ def levy_rule_comparison(spark: SparkSession, source: Source) -> DataFrame:
     for name, belongs in groups.items():
         figures.append(F.count_if(belongs).alias(f"{name}_rows"))
         figures.append(total("aporte_sbif", where=belongs).alias(f"{name}_levy"))
-    return with_levy(advances, tables).groupBy(transaction_month()).agg(*figures)
+    return advances.groupBy(transaction_month()).agg(*figures)
+
+
+def transaction_type_usage(
+    spark: SparkSession, source: Source, *, rules: PointsRules = PointsRules()
+) -> DataFrame:
+    """Where each of the three summaries files each transaction type, and how much is at stake.
+
+    All three go by words in the name, and disagree: a supermarket earns super-advance points.
+    """
+    tables, is_advance = Tables.open(spark, source), F.col("is_advance")
+    types = transaction_types(tables).select(
+        "cod_tptran_tarjeta",
+        "tipo_transaccion",
+        rules.category().alias("points_category"),
+        F.when(is_advance, levy_category()).alias("levy_category"),
+        F.when(is_advance & ~F.col("is_purchase"), strict_category()).alias("strict_category"),
+    )
+    return aggregate_lookup(
+        types,
+        without_copies(tables[TRANSACTIONS]),
+        ["cod_tptran_tarjeta"],
+        transactions=F.count("*"),
+        amount=F.sum("monto_transaccion"),
+    )
 
 
 def levy_audit_sample(

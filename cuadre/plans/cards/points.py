@@ -67,6 +67,12 @@ class PointsRules:
         bonus = F.when(F.col("earns_bonus"), tier_value(year_total, self.tiers)).otherwise(0)
         return (bonus + self.base_rate).cast("bigint")
 
+    def category(self) -> Column:
+        """The summary category of a transaction's type name."""
+        name = match_key("tipo_transaccion") if self.fold_accents else F.upper("tipo_transaccion")
+        tests = ((name.contains(word), category) for word, category in CATEGORY_WORDS.items())
+        return first_match(tests, "compras")
+
 
 def programme_members(tables: Tables, rules: PointsRules) -> DataFrame:
     """The customers of a listed type, with its name ``tipo_cliente`` and ``earns_bonus``."""
@@ -110,12 +116,8 @@ def points_summary(detail: DataFrame, months: DataFrame, rules: PointsRules) ->
     by_type = detail.groupBy(transaction_month(), "tipo_transaccion").agg(
         F.sum("monto_transaccion").alias("amount"), F.sum("puntos_allthebest").alias("points")
     )
-    name = match_key("tipo_transaccion") if rules.fold_accents else F.upper("tipo_transaccion")
-    category = first_match(
-        ((name.contains(word), category) for word, category in CATEGORY_WORDS.items()), "compras"
-    )
     measures = {"monto_total": "amount", "total_puntos": "points"}
-    return monthly_pivot(months, by_type, category, CATEGORIES, measures)
+    return monthly_pivot(months, by_type, rules.category(), CATEGORIES, measures)
 
 
 def run_card_points(
@@ -143,19 +145,31 @@ def run_card_points(
 
 
 def card_points_detail(
-    spark: SparkSession, source: Source, output: Output = None, **options
+    spark: SparkSession,
+    source: Source,
+    output: Output = None,
+    *,
+    run_date: date = RUN_DATE,
+    rules: PointsRules = PointsRules(),
 ) -> DataFrame:
     """Run :func:`run_card_points` and list the points by date, customer and transaction."""
-    result = run_card_points(Tables.open(spark, source), Warehouse(spark, output), **options)
+    tables, warehouse = Tables.open(spark, source), Warehouse(spark, output)
+    result = run_card_points(tables, warehouse, run_date=run_date, rules=rules)
     detail = result.tables[POINTS_DETAIL]
     return in_report_order(detail, "fecha_transaccion", "numrun", "nro_transaccion")
 
 
 def card_points_summary(
-    spark: SparkSession, source: Source, output: Output = None, **options
+    spark: SparkSession,
+    source: Source,
+    output: Output = None,
+    *,
+    run_date: date = RUN_DATE,
+    rules: PointsRules = PointsRules(),
 ) -> DataFrame:
     """Run :func:`run_card_points` and list amounts and points month by month."""
-    result = run_card_points(Tables.open(spark, source), Warehouse(spark, output), **options)
+    tables, warehouse = Tables.open(spark, source), Warehouse(spark, output)
+    result = run_card_points(tables, warehouse, run_date=run_date, rules=rules)
     return in_month_order(result.tables[POINTS_SUMMARY])
 
 

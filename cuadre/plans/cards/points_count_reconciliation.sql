@@ -1,6 +1,6 @@
 -- Where each month's delivered transactions are lost before the points detail.
 WITH traced AS (
-    SELECT coalesce((year(fecha_transaccion) * 100 + month(fecha_transaccion))::INT, 0) AS year_month,
+    SELECT coalesce(strftime(fecha_transaccion, '%Y%m')::INT, 0) AS year_month,
            times, monto_transaccion,
            CASE WHEN card.nro_tarjeta IS NULL THEN 1 WHEN c.numrun IS NULL THEN 2
                 WHEN k.codigo IS NULL THEN 3 WHEN ck.codigo IS NULL THEN 4 ELSE 5 END AS step

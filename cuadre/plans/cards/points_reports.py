@@ -11,7 +11,7 @@ from cuadre.functions.aggregates import total
 from cuadre.functions.dates import in_span
 from cuadre.functions.rules import first_match, tier_number
 from cuadre.operators.joins import aggregate_lookup, lookup
-from cuadre.operators.ordering import in_ranges, top_per_group, with_group_total, with_preceding
+from cuadre.operators.ordering import in_ranges, top_per_group, with_earlier_sums, with_group_total
 from cuadre.operators.summaries import for_each
 from cuadre.plans.cards.levy import with_levy
 from cuadre.plans.cards.points import PointsRules, programme_members
@@ -39,7 +39,7 @@ def points_running_balance(
     owned = with_holder(dated(tables[TRANSACTIONS]), card_holders(tables))
     rows = in_ranges(owned.select("numrun", *order, amount), "numrun", *order)
     base_points = rules.blocks() * rules.base_rate
-    rows = with_preceding(rows, ["numrun"], order, sums={"opening": base_points})
+    rows = with_earlier_sums(rows, ["numrun"], order, opening=base_points)
     rows = rows.withColumn("year", F.year("fecha_transaccion"))
     return with_group_total(rows, ["numrun", "year"], "year_total", amount).select(
         *TRANSACTION_KEY,
@@ -99,7 +99,7 @@ def points_tier_migration(
 def points_top_earners(
     spark: SparkSession, source: Source, *, places: int = 10, rules: PointsRules = PointsRules()
 ) -> DataFrame:
-    """The customers of each type who earned most base points in each month; ties to the lower RUN."""
+    """The customers of each type with most base points in each month; ties go to the lower RUN."""
     tables = Tables.open(spark, source)
     holders = card_holders(tables, programme_members(tables, rules))
     earners = (

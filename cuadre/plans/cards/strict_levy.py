@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cuadre.defaults import LEVY_RUN_DATE
 from cuadre.functions.aggregates import total
-from cuadre.functions.rules import first_match, name_contains
+from cuadre.functions.rules import first_match
 from cuadre.operators.ordering import in_report_order
 from cuadre.operators.summaries import in_month_order, monthly_sparse
 from cuadre.plans.cards.levy import (
@@ -24,7 +24,6 @@ from cuadre.plans.cards.levy import (
     with_levy,
 )
 from cuadre.plans.cards.transactions import (
-    PURCHASE_WORD,
     TRANSACTIONS,
     advance_types,
     card_holders,
@@ -60,15 +59,19 @@ def strict_outcome() -> Column:
     )
 
 
+def strict_category() -> Column:
+    """The summary label of a detail row."""
+    is_super = F.upper("tipo_transaccion").like(SUPER_PATTERN)
+    return F.when(is_super, SUPER_LABEL).otherwise(PLAIN_LABEL)
+
+
 def strict_summary(detail: DataFrame) -> DataFrame:
     """Amounts and levies per month and category, where the amount is positive.
 
     One unknown levy makes its total unknown, rather than too low.
     """
-    is_super = F.upper("tipo_transaccion").like(SUPER_PATTERN)
-    category = F.when(is_super, SUPER_LABEL).otherwise(PLAIN_LABEL)
     return monthly_sparse(
-        totals_by_type(detail).withColumn("tipo_transaccion", category),
+        totals_by_type(detail).withColumn("tipo_transaccion", strict_category()),
         "tipo_transaccion",
         positive="monto_total_transacciones",
         monto_total_transacciones=F.sum("amount"),
@@ -81,7 +84,7 @@ def run_strict_levy(
 ) -> RunResult:
     """Rebuild the levy detail and summary for the run date's year, if the counts reconcile."""
     transactions = of_year(tables[TRANSACTIONS], run_date.year)
-    types = advance_types(tables).where(~name_contains("tipo_transaccion", PURCHASE_WORD))
+    types = advance_types(tables).where(~F.col("is_purchase"))
     # Counted apart from the lookups, so that a row which they lose or double shows.
     expected = without_copies(of_types(transactions, types)).count()
 
@@ -107,18 +110,20 @@ def run_strict_levy(
 
 
 def strict_levy_detail(
-    spark: SparkSession, source: Source, output: Output = None, **options
+    spark: SparkSession, source: Source, output: Output = None, *, run_date: date = LEVY_RUN_DATE
 ) -> DataFrame:
     """Run :func:`run_strict_levy` and list the processed advances by date, published or not."""
-    result = run_strict_levy(Tables.open(spark, source), Warehouse(spark, output), **options)
+    tables, warehouse = Tables.open(spark, source), Warehouse(spark, output)
+    result = run_strict_levy(tables, warehouse, run_date=run_date)
     return in_report_order(result.tables[LEVY_DETAIL], "fecha_transaccion", "numrun")
 
 
 def strict_levy_summary(
-    spark: SparkSession, source: Source, output: Output = None, **options
+    spark: SparkSession, source: Source, output: Output = None, *, run_date: date = LEVY_RUN_DATE
 ) -> DataFrame:
     """Run :func:`run_strict_levy` and list the levy by month and category, published or not."""
-    result = run_strict_levy(Tables.open(spark, source), Warehouse(spark, output), **options)
+    tables, warehouse = Tables.open(spark, source), Warehouse(spark, output)
+    result = run_strict_levy(tables, warehouse, run_date=run_date)
     return in_month_order(result.tables[LEVY_SUMMARY], "tipo_transaccion")
 
 

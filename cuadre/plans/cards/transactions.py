@@ -40,9 +40,14 @@ def transaction_month() -> Column:
 
 
 def transaction_types(tables: Tables) -> DataFrame:
-    """The listed types: their code, their name ``tipo_transaccion`` and ``is_advance``."""
+    """The listed types: code, name ``tipo_transaccion``, ``is_advance`` and ``is_purchase``."""
     types = code_list(tables, "tipo_transaccion_tarjeta", "cod_tptran_tarjeta", "tipo_transaccion")
-    return types.withColumn("is_advance", name_contains("tipo_transaccion", ADVANCE_WORD))
+    return types.withColumns(
+        {
+            "is_advance": name_contains("tipo_transaccion", ADVANCE_WORD),
+            "is_purchase": name_contains("tipo_transaccion", PURCHASE_WORD),
+        }
+    )
 
 
 def advance_types(tables: Tables) -> DataFrame:
@@ -82,4 +87,5 @@ def customer_transactions(
     transactions: DataFrame, types: DataFrame, holders: DataFrame, how: str = "inner"
 ) -> DataFrame:
     """Each transaction of some types once, with its type and the holder of its card."""
-    return with_holder(of_types(transactions, types), holders, how).join(types, "cod_tptran_tarjeta")
+    owned = with_holder(of_types(transactions, types), holders, how)
+    return owned.join(types, "cod_tptran_tarjeta")

@@ -41,17 +41,13 @@ def run_card_year_close(
     levy = run_stages(warehouse, "card year close", arguments, stages)["levy"]
 
     all_points = sum(F.col(f"total_puntos_{category}") for category in CATEGORIES)
-    rows = [
-        control_row(name, points_year, warehouse.read(name), total(points)).withColumn(
-            "published", F.lit(True)
-        )
-        for name, points in [(POINTS_DETAIL, "puntos_allthebest"), (POINTS_SUMMARY, all_points)]
-    ] + [
-        control_row(name, levy_year, levy.tables[name], total(levies)).withColumn(
-            "published", F.lit(levy.published)
-        )
-        for name, levies in [(LEVY_DETAIL, "aporte_sbif"), (LEVY_SUMMARY, "aporte_total_abif")]
-    ]
+    rows = []
+    for name, points in {POINTS_DETAIL: "puntos_allthebest", POINTS_SUMMARY: all_points}.items():
+        row = control_row(name, points_year, warehouse.read(name), total(points))
+        rows.append(row.withColumn("published", F.lit(True)))
+    for name, levies in {LEVY_DETAIL: "aporte_sbif", LEVY_SUMMARY: "aporte_total_abif"}.items():
+        row = control_row(name, levy_year, levy.tables[name], total(levies))
+        rows.append(row.withColumn("published", F.lit(levy.published)))
     return RunResult(
         "card year close",
         {"points_year": points_year, "levy_year": levy_year},
@@ -61,12 +57,20 @@ def run_card_year_close(
 
 
 def card_year_close_run(
-    spark: SparkSession, source: Source, output: Output = None, **options
+    spark: SparkSession,
+    source: Source,
+    output: Output = None,
+    *,
+    points_date: date = RUN_DATE,
+    levy_date: date = LEVY_RUN_DATE,
+    rules: PointsRules = PointsRules(),
 ) -> DataFrame:
     """Run the year-end as a restart drill, and return the control totals of its four tables.
 
     The stop falls between the levy's detail and its summary, where it could do most harm.
     """
-    close = partial(run_card_year_close, Tables.open(spark, source), **options)
-    result = restart_drill(close, Warehouse(spark, output), stop_before=LEVY_SUMMARY)
-    return result.tables[CONTROL_TOTALS]
+    tables, warehouse = Tables.open(spark, source), Warehouse(spark, output)
+    close = partial(
+        run_card_year_close, tables, points_date=points_date, levy_date=levy_date, rules=rules
+    )
+    return restart_drill(close, warehouse, stop_before=LEVY_SUMMARY).tables[CONTROL_TOTALS]

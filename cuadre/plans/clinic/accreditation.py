@@ -1,4 +1,4 @@
-"""The clinic's yearly run: repair text, then rebuild fines and postings from the repaired tables."""
+"""The clinic's yearly run: repair text, then rebuild fines and postings from the result."""
 
 from datetime import date
 from functools import partial, reduce
@@ -47,12 +47,16 @@ def run_accreditation(
 
 
 def clinic_accreditation_run(
-    spark: SparkSession, source: Source, output: Output = None, **options
+    spark: SparkSession,
+    source: Source,
+    output: Output = None,
+    *,
+    accreditation_year: int = RUN_DATE.year,
 ) -> DataFrame:
     """Run the accreditation as a restart drill, and return the control totals of its outputs.
 
     The stop falls after the fines are published and before the postings are.
     """
-    accredit = partial(run_accreditation, Tables.open(spark, source), **options)
-    result = restart_drill(accredit, Warehouse(spark, output), stop_before=POSTINGS)
-    return result.tables[CONTROL_TOTALS]
+    tables, warehouse = Tables.open(spark, source), Warehouse(spark, output)
+    accredit = partial(run_accreditation, tables, accreditation_year=accreditation_year)
+    return restart_drill(accredit, warehouse, stop_before=POSTINGS).tables[CONTROL_TOTALS]

@@ -42,7 +42,7 @@ LARGEST_STORED_COUNT = 99
 
 @dataclass(frozen=True)
 class Posting:
-    """Doctors of these units (by match key) go to ``service``, if they had at most so many visits."""
+    """Doctors of these units (by match key) with at most so many visits go to ``service``."""
 
     service: str
     units: tuple[str, ...]
@@ -89,7 +89,7 @@ def posting_rows(tables: Tables, year: int, rules: ServiceRules) -> tuple[DataFr
         rules.elsewhere,
     )
     posted = doctors.join(workloads, "med_run", "left").where(count < highest)
-    return posted.select(
+    rows = posted.select(
         "med_run",
         cut("nombre", TEXT_WIDTH).alias("unidad"),
         run_padded("med_run", "dvrun_emp").alias("run_medico"),
@@ -97,7 +97,8 @@ def posting_rows(tables: Tables, year: int, rules: ServiceRules) -> tuple[DataFr
         _mail_address(rules.mail_domain).alias("correo_institucional"),
         F.least(count, F.lit(LARGEST_STORED_COUNT)).alias("total_aten_medicas"),
         service.alias("destinacion"),
-    ), highest
+    )
+    return rows, highest
 
 
 def run_community_service(
@@ -117,10 +118,16 @@ def run_community_service(
 
 
 def community_service_postings(
-    spark: SparkSession, source: Source, output: Output = None, **options
+    spark: SparkSession,
+    source: Source,
+    output: Output = None,
+    *,
+    run_date: date = RUN_DATE,
+    rules: ServiceRules = ServiceRules(),
 ) -> DataFrame:
     """Run :func:`run_community_service` and return where each doctor is posted."""
-    result = run_community_service(Tables.open(spark, source), Warehouse(spark, output), **options)
+    tables, warehouse = Tables.open(spark, source), Warehouse(spark, output)
+    result = run_community_service(tables, warehouse, run_date=run_date, rules=rules)
     return result.tables[POSTINGS].select("med_run", "unidad", "total_aten_medicas", "destinacion")
 
 
@@ -151,7 +158,7 @@ def community_service_report(
         .where(F.col("uni_id").isNotNull())
         .select("numrun_emp", empty_as_null("appaterno_emp").alias("apaterno"))
     )
-    found = postings.withColumn("numrun_emp", padded_run_number("run_medico")).join(doctors, "numrun_emp")
+    found = postings.join(doctors, padded_run_number("run_medico") == F.col("numrun_emp"))
     lines = found.select("med_run", "run_medico", "unidad", "apaterno")
     return numbered_report(lines, "unidad", "apaterno", "med_run")
 

@@ -50,20 +50,26 @@ def age_bands(tables: Tables) -> DataFrame:
     return band_list(tables, "porc_descto_3ra_edad")
 
 
-def fine_rows(tables: Tables, year: int, daily_rates: Mapping[str, int]) -> DataFrame:
-    """A fine for each bill due in the year and paid on a later day. Unpaid bills get none.
-
-    The best discount for the patient's age on 31 December applies, as a whole percentage.
-    """
+def late_bills(tables: Tables, year: int, daily_rates: Mapping[str, int], how: str) -> DataFrame:
+    """Each bill due in the year and paid on a later day, joined to its patient and daily rate."""
     late = tables[VISITS].where(in_year("fecha_venc_pago", year) & (payment_delay() > 0))
-    patients = tables["persona"].withColumnRenamed("numrun", "pac_run")
+    patients = tables["persona"].withColumn("pac_run", F.col("numrun"))
     rate = first_match(((F.col("key") == name, pesos) for name, pesos in daily_rates.items()), 0)
     specialties = (
         corrected_list(tables, "especialidad", "esp_id")
         .withColumn("key", match_key("nombre"))
         .withColumn("daily_rate", rate)
     )
-    bills = lookup_once(late, patients, ["pac_run"], ["ate_id"]).join(specialties, "esp_id")
+    bills = lookup_once(late, patients, ["pac_run"], ["ate_id"], how)
+    return bills.join(specialties, "esp_id", how)
+
+
+def fine_rows(tables: Tables, year: int, daily_rates: Mapping[str, int]) -> DataFrame:
+    """A fine for each bill due in the year and paid on a later day. Unpaid bills get none.
+
+    The best discount for the patient's age on 31 December applies, as a whole percentage.
+    """
+    bills = late_bills(tables, year, daily_rates, "inner")
     days = payment_delay().cast("bigint")
     discount = F.greatest(F.round("max_percent"), F.lit(0))
     return with_bands(bills, year - F.year("fecha_nacimiento"), age_bands(tables)).select(
@@ -94,8 +100,37 @@ def run_late_payment_fines(
 
 
 def late_payment_fines(
-    spark: SparkSession, source: Source, output: Output = None, **options
+    spark: SparkSession,
+    source: Source,
+    output: Output = None,
+    *,
+    accreditation_year: int = RUN_DATE.year,
+    daily_rates: Mapping[str, int] = DAILY_RATES,
 ) -> DataFrame:
     """Run :func:`run_late_payment_fines` and list the fines by due date and name."""
-    result = run_late_payment_fines(Tables.open(spark, source), Warehouse(spark, output), **options)
+    tables, warehouse = Tables.open(spark, source), Warehouse(spark, output)
+    result = run_late_payment_fines(
+        tables, warehouse, accreditation_year=accreditation_year, daily_rates=daily_rates
+    )
     return in_report_order(result.tables[FINES], "fecha_venc_pago", "pac_nombre")
+
+
+def unfined_late_bills(
+    spark: SparkSession,
+    source: Source,
+    *,
+    accreditation_year: int = RUN_DATE.year,
+    daily_rates: Mapping[str, int] = DAILY_RATES,
+) -> DataFrame:
+    """The bills that were paid late but get no fine or a fine of 0, with the first reason why."""
+    bills = late_bills(Tables.open(spark, source), accreditation_year - 1, daily_rates, "left")
+    reason = first_match(
+        [
+            (F.col("numrun").isNull(), "unknown_patient"),
+            (F.col("daily_rate").isNull(), "unlisted_specialty"),
+            (F.col("daily_rate") == 0, "no_daily_rate"),
+        ]
+    )
+    days = payment_delay().alias("days_late")
+    lines = bills.select("ate_id", "pac_run", "esp_id", days, reason.alias("reason"))
+    return lines.where(F.col("reason").isNotNull())

@@ -37,7 +37,7 @@ def patient_age_discounts(
 
 
 def busiest_doctors(spark: SparkSession, source: Source) -> DataFrame:
-    """Each unit's busiest doctors per year, with ties, beside the unit's and the clinic's figures."""
+    """Each unit's busiest doctors per year, with ties, beside the unit's and clinic's figures."""
     tables = Tables.open(spark, source)
     workloads = materialize(
         without_copies(tables[VISITS].where(F.col("fecha_atencion").isNotNull()))
@@ -49,6 +49,7 @@ def busiest_doctors(spark: SparkSession, source: Source) -> DataFrame:
         .join(code_list(tables, "unidad", "uni_id"), "uni_id", "semi")
         .select("uni_id", F.col("numrun_emp").alias("med_run"))
     )
+    years = workloads.groupBy("visit_year").agg(F.max("visits").alias("clinic_max"))
     active = workloads.join(doctors, "med_run")
     units = (
         active.groupBy("visit_year", "uni_id")
@@ -58,7 +59,7 @@ def busiest_doctors(spark: SparkSession, source: Source) -> DataFrame:
             F.sum("visits").alias("unit_visits"),
         )
         .join(doctors.groupBy("uni_id").agg(F.count("*").alias("unit_doctors")), "uni_id")
-        .join(workloads.groupBy("visit_year").agg(F.max("visits").alias("clinic_max")), "visit_year")
+        .join(years, "visit_year")
     )
     return active.join(units, ["visit_year", "uni_id", "visits"]).select(
         "visit_year",

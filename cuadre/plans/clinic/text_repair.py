@@ -43,7 +43,8 @@ NAME_CORRECTIONS: NameCorrections = MappingProxyType(
 
 def renaming_orders(catalog: DataFrame) -> DataFrame:
     """The new ``nombre`` ordered for a ``codigo`` of the list ``tabla``."""
-    orders = catalog.where(F.col("tabla").isin([CORRECTION_PREFIX + name for name in REPAIRED_LISTS]))
+    lists = [CORRECTION_PREFIX + name for name in REPAIRED_LISTS]
+    orders = catalog.where(F.col("tabla").isin(lists))
     target = F.substr("tabla", F.lit(len(CORRECTION_PREFIX) + 1))
     return orders.select(target.alias("tabla"), "codigo", "nombre")
 
@@ -62,8 +63,8 @@ def corrected_list(tables: Tables, list_name: str, code: str) -> DataFrame:
 def repaired_values(corrections: NameCorrections) -> dict[str, Column]:
     """The new value of each corrected column. Only a cell that equals a damaged value changes."""
     return {
-        column: first_match(((F.col(column) == old, new) for old, new in words.items()), F.col(column))
-        for column, words in corrections.items()
+        name: first_match(((F.col(name) == old, new) for old, new in words.items()), F.col(name))
+        for name, words in corrections.items()
     }
 
 
@@ -94,10 +95,15 @@ def run_text_repair(
 
 
 def clinic_text_repair(
-    spark: SparkSession, source: Source, output: Output = None, **options
+    spark: SparkSession,
+    source: Source,
+    output: Output = None,
+    *,
+    corrections: NameCorrections = NAME_CORRECTIONS,
 ) -> DataFrame:
     """Run :func:`run_text_repair` and return its log of changes."""
-    result = run_text_repair(Tables.open(spark, source), Warehouse(spark, output), **options)
+    tables, warehouse = Tables.open(spark, source), Warehouse(spark, output)
+    result = run_text_repair(tables, warehouse, corrections=corrections)
     return result.tables[TEXT_CHANGES]
 
 
@@ -116,7 +122,8 @@ def damaged_text_suggestions(spark: SparkSession, source: Source) -> DataFrame:
         .agg(F.count("*").alias("occurrences"))
         .withColumn("shape", F.regexp_replace(value, r"\P{ASCII}", DAMAGE_MARK))
     )
-    damaged, sound = names.where(value.contains(DAMAGE_MARK)), names.where(~value.contains(DAMAGE_MARK))
+    damaged = names.where(value.contains(DAMAGE_MARK))
+    sound = names.where(~value.contains(DAMAGE_MARK))
     mask = F.regexp_replace(value, f"[^{DAMAGE_MARK}]", "-").alias("mask")
     masked = F.zip_with(
         F.split(value, ""),

@@ -28,13 +28,18 @@ from cuadre.plans.loans.deferral_rules import (
     with_waiver,
 )
 from cuadre.plans.runs import RunResult, report
+from cuadre.sources.schemas import INSTALMENT_KEY
 from cuadre.sources.scratch import materialize
 from cuadre.sources.tables import Source, Tables
 from cuadre.sources.warehouse import Output, Warehouse
 
 REJECTS = "deferral_rejects"
+APPLIED = "deferrals_applied"
 REQUEST_COLUMNS = ("id_solicitud", "nro_cliente", LOAN, "cuotas_postergar", "outcome")
 
+# The tail of a schedule is the instalments at most this many numbers below its highest.
+TAIL_NUMBERS = 2
+
 
 def judged_requests(tables: Tables, rules: DeferralRules) -> DataFrame:
     """All deferral requests, judged against the source schedule."""
@@ -44,8 +49,8 @@ def judged_requests(tables: Tables, rules: DeferralRules) -> DataFrame:
 
 def one_per_loan(judged: DataFrame) -> DataFrame:
     """Keep each loan's earliest accepted request accepted, and call the others ``superseded``."""
-    earliest = judged.where(is_accepted()).groupBy(LOAN).agg(F.min("id_solicitud").alias("id_solicitud"))
-    flags = earliest.select("id_solicitud", F.lit(True).alias("is_earliest"))
+    earliest = judged.where(is_accepted()).groupBy(LOAN).agg(F.min("id_solicitud").alias("id"))
+    flags = earliest.select(F.col("id").alias("id_solicitud"), F.lit(True).alias("is_earliest"))
     superseded = is_accepted() & F.col("is_earliest").isNull()
     outcome = F.when(superseded, "superseded").otherwise(F.col("outcome"))
     flagged = judged.join(flags, "id_solicitud", "left")
@@ -70,6 +75,8 @@ def run_deferral_batch(
     rules: DeferralRules = DeferralRules(),
 ) -> RunResult:
     """Publish the source schedule with one deferral per loan applied, and the other requests."""
+    if warehouse.has(APPLIED):
+        raise ValueError(f"{warehouse.root.path} holds a deferral book, which a batch would erase")
     deferrals, unapplied = deferral_batch(tables, run_date, rules)
     with warehouse.release() as release:
         schedule = release.replace(SCHEDULE, apply_deferrals(tables[SCHEDULE], deferrals))
@@ -84,10 +91,16 @@ def run_deferral_batch(
 
 
 def instalment_deferral(
-    spark: SparkSession, source: Source, output: Output = None, **options
+    spark: SparkSession,
+    source: Source,
+    output: Output = None,
+    *,
+    run_date: date = RUN_DATE,
+    rules: DeferralRules = DeferralRules(),
 ) -> DataFrame:
     """Run :func:`run_deferral_batch` and return the whole new schedule."""
-    result = run_deferral_batch(Tables.open(spark, source), Warehouse(spark, output), **options)
+    tables, warehouse = Tables.open(spark, source), Warehouse(spark, output)
+    result = run_deferral_batch(tables, warehouse, run_date=run_date, rules=rules)
     return result.tables[SCHEDULE]
 
 
@@ -111,7 +124,7 @@ def schedule_tail_report(
     source: Source,
     *,
     run_date: date = RUN_DATE,
-    within: int = 2,
+    within: int = TAIL_NUMBERS,
     rules: DeferralRules = DeferralRules(),
 ) -> DataFrame:
     """List how each loan that the batch defers now ends: the numbers ``within`` of its highest."""
@@ -123,6 +136,29 @@ def schedule_tail_report(
     return numbered_report(tails, LOAN, "fecha_venc_cuota", "nro_cuota")
 
 
+def waiver_overwrites(
+    spark: SparkSession,
+    source: Source,
+    *,
+    run_date: date = RUN_DATE,
+    rules: DeferralRules = DeferralRules(),
+) -> DataFrame:
+    """Each instalment that the batch waives: the amount ``forgiven``, and the payment it erases.
+
+    A waiver overwrites the payment columns, so this is the only trace of a real payment on them.
+    """
+    tables = Tables.open(spark, source)
+    deferrals, _ = deferral_batch(tables, run_date, rules)
+    waivers = deferrals.where("waived").withColumnRenamed("last_number", "nro_cuota")
+    return waivers.join(tables[SCHEDULE], list(INSTALMENT_KEY)).select(
+        *INSTALMENT_KEY,
+        "id_solicitud",
+        (F.col("valor_cuota") - F.zeroifnull("monto_pagado")).alias("forgiven"),
+        F.col("fecha_pago_cuota").alias("erased_payment_day"),
+        F.col("monto_pagado").alias("erased_payment"),
+    )
+
+
 def repeated_deferrals(
     spark: SparkSession, source: Source, *, rules: DeferralRules = DeferralRules()
 ) -> DataFrame:

@@ -3,7 +3,7 @@
 A deferral extends its loan again whenever it is repeated, so the book logs each request in the same
 release that applies it, and skips logged requests.
 
-A deferral only touches a loan's last instalment. The schedule is therefore stored as two partitions:
+A deferral only touches a loan's last instalment, so the schedule is stored as two partitions:
 ``last``, with one row per loan, is rewritten; ``earlier``, the bulk, is only appended to.
 """
 
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cuadre.defaults import RUN_DATE
-from cuadre.plans.loans.deferral import REQUEST_COLUMNS
+from cuadre.plans.loans.deferral import APPLIED, REQUEST_COLUMNS
 from cuadre.plans.loans.deferral_rules import (
     LOAN,
     SCHEDULE,
@@ -33,7 +33,6 @@ from cuadre.sources.scratch import materialize
 from cuadre.sources.tables import Source, Tables
 from cuadre.sources.warehouse import Output, Release, Warehouse
 
-APPLIED = "deferrals_applied"
 QUARANTINE = "deferrals_refused"
 
 _LAST = "last"
@@ -60,8 +59,11 @@ def book_requests(
     new_last = release.replace_partition(SCHEDULE, last_instalments(ends), _LAST)
     release.append(SCHEDULE, ends.join(new_last, list(INSTALMENT_KEY), "anti"), _EARLIER)
 
-    entries = {APPLIED: accepted, QUARANTINE: judged.where(~is_accepted())}
-    return {log: release.append(log, rows.select(*REQUEST_COLUMNS)) for log, rows in entries.items()}
+    refused = judged.where(~is_accepted())
+    return {
+        APPLIED: release.append(APPLIED, accepted.select(*REQUEST_COLUMNS)),
+        QUARANTINE: release.append(QUARANTINE, refused.select(*REQUEST_COLUMNS)),
+    }
 
 
 def deferred_loans(warehouse: Warehouse) -> DataFrame:

@@ -16,7 +16,7 @@ from cuadre.functions.money import RATE_TYPE, compounded, surcharged
 from cuadre.functions.rules import first_match, name_contains
 from cuadre.operators.changes import keyed_update
 from cuadre.operators.joins import lookup, lookup_once
-from cuadre.operators.ordering import in_ranges, with_preceding
+from cuadre.operators.ordering import in_ranges, with_earlier_sums
 from cuadre.operators.summaries import last_row_per_group
 from cuadre.sources.catalog import code_list
 from cuadre.sources.schemas import INSTALMENT_KEY
@@ -148,14 +148,12 @@ def chain_deferrals(deferrals: DataFrame) -> DataFrame:
     path is that a due date which once lands on a month-end stays on month-ends.
     """
     months, surcharges = F.col("months_before"), F.col("surcharges_before")
-    steps = with_preceding(
+    steps = with_earlier_sums(
         in_ranges(deferrals, LOAN, "id_solicitud"),
         [LOAN],
         ["id_solicitud"],
-        sums={
-            "months_before": F.col("cuotas_postergar"),
-            "surcharges_before": (F.col("tasa") > 0).cast("bigint"),
-        },
+        months_before=F.col("cuotas_postergar"),
+        surcharges_before=(F.col("tasa") > 0).cast("bigint"),
     )
     due = F.add_months("last_due", months.cast("int"))
     landings = steps.where(is_month_end(due)).groupBy(LOAN).agg(F.min(months).alias("landed_at"))

@@ -60,13 +60,17 @@ def listed_customers(tables: Tables) -> DataFrame:
     return tables["cliente"].join(types, "cod_tipo_cliente")
 
 
-def with_reward(customers: DataFrame, loans: DataFrame, year: int, rules: LoyaltyRules) -> DataFrame:
+def with_reward(
+    customers: DataFrame, loans: DataFrame, year: int, rules: LoyaltyRules
+) -> DataFrame:
     """Add what each customer ``borrowed`` in a year, possibly nothing, and the ``reward`` on it."""
     granted = loans.where(in_year("fecha_otorga_cred", year))
     borrowed = F.col("borrowed")
     earns_bonus = name_contains("tipo_cliente", rules.bonus_word)
     rate = rules.base_rate + F.when(earns_bonus, tier_value(borrowed, rules.tiers)).otherwise(0)
-    totals = aggregate_lookup(customers, granted, ["nro_cliente"], borrowed=F.sum("monto_solicitado"))
+    totals = aggregate_lookup(
+        customers, granted, ["nro_cliente"], borrowed=F.sum("monto_solicitado")
+    )
     return totals.withColumn("reward", truncated_blocks(borrowed, rules.block) * rate)
 
 
@@ -140,10 +144,10 @@ def run_loyalty_requests(
             .join(warehouse.read_or_empty(REWARDS, rewards.schema), "nro_cliente", "anti")
         )
         added = release.append(REWARDS, rewards.join(newcomers, "nro_cliente", "semi"))
-        granted = newcomers.join(added, "nro_cliente").select("id_solicitud", "monto_pesos_todosuma")
+        paid = newcomers.join(added, "nro_cliente").select("id_solicitud", "monto_pesos_todosuma")
         inserted = F.col("monto_pesos_todosuma").isNotNull()
         outcome = F.coalesce("refusal", F.when(inserted, "inserted").otherwise("already_present"))
-        outcomes = requests.join(granted, "id_solicitud", "left").withColumn("outcome", outcome)
+        outcomes = requests.join(paid, "id_solicitud", "left").withColumn("outcome", outcome)
         logged = release.append(REWARD_REQUESTS, outcomes.select(judged.columns))
     return report(
         "loyalty requests",
@@ -155,17 +159,28 @@ def run_loyalty_requests(
 
 
 def loan_loyalty_rewards(
-    spark: SparkSession, source: Source, output: Output = None, **options
+    spark: SparkSession,
+    source: Source,
+    output: Output = None,
+    *,
+    run_date: date = RUN_DATE,
+    rules: LoyaltyRules = LoyaltyRules(),
 ) -> DataFrame:
     """Run :func:`run_loyalty_rewards` and list the rewards, highest customer number first."""
-    result = run_loyalty_rewards(Tables.open(spark, source), Warehouse(spark, output), **options)
+    tables, warehouse = Tables.open(spark, source), Warehouse(spark, output)
+    result = run_loyalty_rewards(tables, warehouse, run_date=run_date, rules=rules)
     return result.tables[REWARDS].orderBy(F.desc("nro_cliente"))
 
 
 def loan_loyalty_requests(
-    spark: SparkSession, source: Source, output: Output = None, **options
+    spark: SparkSession,
+    source: Source,
+    output: Output = None,
+    *,
+    run_date: date = RUN_DATE,
+    rules: LoyaltyRules = LoyaltyRules(),
 ) -> DataFrame:
     """Run :func:`run_loyalty_requests` and return the outcome of every request judged so far."""
     warehouse = Warehouse(spark, output)
-    run_loyalty_requests(Tables.open(spark, source), warehouse, **options)
+    run_loyalty_requests(Tables.open(spark, source), warehouse, run_date=run_date, rules=rules)
     return warehouse.read(REWARD_REQUESTS).drop("run_ingresado")

@@ -49,7 +49,8 @@ def loan_arrears_ageing(
         )
     )
     days = F.zeroifnull("days")
-    bucket = first_match(((days <= most, name) for name, most in AGEING_BUCKETS.items()), LAST_BUCKET)
+    tests = ((days <= most, name) for name, most in AGEING_BUCKETS.items())
+    bucket = first_match(tests, LAST_BUCKET)
     loans = tables["credito_cliente"].where(F.col("fecha_otorga_cred") < day)
     products = code_list(tables, "credito", "cod_credito").select("cod_credito")
     return aggregate_lookup(
@@ -115,7 +116,8 @@ def schedule_calendar_audit(spark: SparkSession, source: Source) -> DataFrame:
         )
     )
     in_stretch = Window.partitionBy(*stretch).orderBy(number)
-    previous = F.coalesce(F.lag(number).over(in_stretch), "number_before", F.least(number - 1, F.lit(0)))
+    before_first = F.least(number - 1, F.lit(0))
+    previous = F.coalesce(F.lag(number).over(in_stretch), "number_before", before_first)
     move = F.try_subtract(number, F.col("anchor_number"))
     in_reach = move.between(-_LONGEST_MOVE_MONTHS, _LONGEST_MOVE_MONTHS)
     audited = schedule.join(context, stretch).select(

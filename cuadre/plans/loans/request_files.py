@@ -1,6 +1,6 @@
 """Loading reward and deferral requests from delivered text files."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cuadre.operators.changes import new_rows
@@ -30,9 +30,9 @@ def sort_requests(records: DataFrame) -> DataFrame:
     )
 
 
-def load_request_files(spark: SparkSession, delivery: str, warehouse: Warehouse) -> RunResult:
+def run_request_load(warehouse: Warehouse, *, delivery: str) -> RunResult:
     """Store a delivery's complete requests and quarantine the others. Reloading adds nothing."""
-    records = read_delimited(spark, delivery, REQUESTS)
+    records = read_delimited(warehouse.spark, delivery, REQUESTS)
     receipt = materialize(sort_requests(records))
     written = {}
     with warehouse.release() as release:

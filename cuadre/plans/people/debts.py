@@ -3,7 +3,7 @@
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cuadre.defaults import ARREARS_CUT_OFF
@@ -20,22 +20,14 @@ def person_debt_exposure(
 ) -> DataFrame:
     """Per RUN, the debts of each kind that fell due before a day and are still unpaid."""
     tables, day = Tables.open(spark, source), F.lit(cut_off)
-
-    instalments = tables[SCHEDULE].where(F.col("fecha_venc_cuota") < day)
-    unpaid = instalments.where(F.col("fecha_pago_cuota").isNull())
-    loans = _owed(unpaid, LOAN, "valor_cuota", "fecha_venc_cuota").join(tables["credito_cliente"], LOAN)
-    customers = tables["cliente"].select("nro_cliente", "numrun")
-    visits = tables[VISITS].where((F.col("fecha_venc_pago") < day) & F.col("fecha_pago").isNull())
-    bills = with_unpaid_flag(tables[BILLS].where(F.col("fecha_pago_gc") < day), tables[PAYMENTS])
     kinds = {
-        "loan_debt": lookup(loans, customers, ["nro_cliente"], [LOAN]).select(
-            "numrun", "amount", "debts", "oldest_due"
-        ),
-        "clinic_debt": _owed(without_copies(visits), "pac_run", "costo", "fecha_venc_pago"),
-        "fee_debt": _owed(bills.where("is_unpaid"), "numrun_rpgc", "monto_total_gc", "fecha_pago_gc"),
+        "loan_debt": _loan_debts(tables, day),
+        "clinic_debt": _clinic_debts(tables, day),
+        "fee_debt": _fee_debts(tables, day),
     }
+    labelled = (owed.withColumn("kind", F.lit(kind)) for kind, owed in kinds.items())
     return (
-        reduce(DataFrame.union, (owed.withColumn("kind", F.lit(kind)) for kind, owed in kinds.items()))
+        reduce(DataFrame.unionByName, labelled)
         .where(F.col("numrun").isNotNull())
         .groupBy("numrun")
         .agg(
@@ -47,7 +39,28 @@ def person_debt_exposure(
     )
 
 
-def _owed(debts: DataFrame, debtor: str, amount: str, due: str) -> DataFrame:
+def _loan_debts(tables: Tables, day: Column) -> DataFrame:
+    due = tables[SCHEDULE].where(F.col("fecha_venc_cuota") < day)
+    unpaid = due.where(F.col("fecha_pago_cuota").isNull())
+    per_loan = _owed(unpaid, F.col(LOAN), "valor_cuota", "fecha_venc_cuota")
+    loans = per_loan.join(tables["credito_cliente"], LOAN)
+    owned = lookup(loans, tables["cliente"], ["nro_cliente"], [LOAN])
+    return owned.select("numrun", "amount", "debts", "oldest_due")
+
+
+def _clinic_debts(tables: Tables, day: Column) -> DataFrame:
+    due = tables[VISITS].where(F.col("fecha_venc_pago") < day)
+    unpaid = without_copies(due.where(F.col("fecha_pago").isNull()))
+    return _owed(unpaid, F.col("pac_run").alias("numrun"), "costo", "fecha_venc_pago")
+
+
+def _fee_debts(tables: Tables, day: Column) -> DataFrame:
+    due = tables[BILLS].where(F.col("fecha_pago_gc") < day)
+    unpaid = with_unpaid_flag(due, tables[PAYMENTS]).where("is_unpaid")
+    return _owed(unpaid, F.col("numrun_rpgc").alias("numrun"), "monto_total_gc", "fecha_pago_gc")
+
+
+def _owed(debts: DataFrame, debtor: Column, amount: str, due: str) -> DataFrame:
     return debts.groupBy(debtor).agg(
         F.sum(amount).alias("amount"),
         F.count("*").alias("debts"),

@@ -1,6 +1,7 @@
-"""Column profiles and broken links of the source tables."""
+"""Column profiles, broken keys and broken links of the source tables."""
 
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +32,8 @@ FOREIGN_KEYS = {
     },
     "gasto_comun": {"numrun_adm": "persona.numrun", "numrun_rpgc": "persona.numrun"},
 }
+# Columns besides the keys that the jobs take to name one row.
+SECOND_KEYS = {"cliente": ("numrun",), "empleado": ("numrun_emp",)}
 
 
 def source_tables_check(spark: SparkSession, source: Source) -> DataFrame:
@@ -45,6 +48,18 @@ def source_tables_check(spark: SparkSession, source: Source) -> DataFrame:
     return reduce(DataFrame.unionByName, profiles)
 
 
+def source_key_check(spark: SparkSession, source: Source) -> DataFrame:
+    """Test what every job takes for granted: keys are filled, and equal keys mean equal rows.
+
+    ``copies`` counts surplus identical rows, and ``conflicting_keys`` keys with different rows. A
+    key is not ``sound`` if it has conflicts or nulls, or copies in a table that should have none.
+    """
+    tables = Tables.open(spark, source)
+    keys = [(name, spec.key) for name, spec in TABLES.items() if spec.key]
+    checked = (_key_check(tables, name, key) for name, key in [*keys, *SECOND_KEYS.items()])
+    return reduce(DataFrame.unionByName, checked)
+
+
 def orphan_references(spark: SparkSession, source: Source) -> DataFrame:
     """Per foreign key, the rows that an inner join would drop because it is null or unknown.
 
@@ -72,19 +87,37 @@ def orphan_references(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _profile(field: StructField) -> Column:
-    value = F.col(field.name)
-    of_text = {
-        "blank_count": F.count_if(F.trim(value) == ""),
-        "damaged_count": F.count_if(value.contains(DAMAGE_MARK)),
-        "max_length": F.zeroifnull(F.max(F.length(value))),
+    text = field.name if field.dataType == StringType() else None
+    figures = {
+        "row_count": "count(*)",
+        "null_count": f"count_if({field.name} IS NULL)",
+        "blank_count": text and f"count_if(trim({text}) = '')",
+        "damaged_count": text and f"count_if(contains({text}, '{DAMAGE_MARK}'))",
+        "max_length": text and f"coalesce(max(length({text})), 0)",
     }
-    if field.dataType != StringType():
-        of_text = dict.fromkeys(of_text, F.lit(None))
-    return F.struct(
-        F.lit(field.name).alias("column_name"),
-        F.count("*").alias("row_count"),
-        F.count_if(value.isNull()).alias("null_count"),
-        *(figure.cast("bigint").alias(name) for name, figure in of_text.items()),
+    columns = ", ".join(f"bigint({figure or 'NULL'}) AS {name}" for name, figure in figures.items())
+    return F.expr(f"struct('{field.name}' AS column_name, {columns})")
+
+
+def _key_check(tables: Tables, name: str, key: tuple[str, ...]) -> DataFrame:
+    rows, versions = F.col("rows"), F.col("versions")
+    has_null = reduce(or_, (F.col(column).isNull() for column in key))
+    copies_allowed = (F.col("copies") == 0) | F.lit(TABLES[name].redelivered)
+    return (
+        tables[name]
+        .groupBy(*tables[name].columns)
+        .count()
+        .groupBy(*key)
+        .agg(F.sum("count").alias("rows"), F.count("*").alias("versions"))
+        .agg(
+            F.lit(name).alias("table_name"),
+            F.lit(", ".join(key)).alias("key_columns"),
+            total(rows).alias("row_count"),
+            total(rows, where=has_null).alias("null_keys"),
+            total(rows - versions).alias("copies"),
+            F.count_if(versions > 1).alias("conflicting_keys"),
+        )
+        .withColumn("sound", F.expr("null_keys = 0 AND conflicting_keys = 0") & copies_allowed)
     )
 
 

@@ -32,7 +32,9 @@ class RunResult:
         return not self.refusals
 
 
-def report(job: str, release: Release, tables: Mapping[str, DataFrame], **figures: int) -> RunResult:
+def report(
+    job: str, release: Release, tables: Mapping[str, DataFrame], **figures: int
+) -> RunResult:
     """Log how a finished release went, and return that as the job's result."""
     summary = ", ".join(f"{name}={value}" for name, value in figures.items())
     if release.refusals:
@@ -74,8 +76,8 @@ def run_stages(
     return results
 
 
-class Stopped(BaseException):
-    """Ends a drill's first attempt. Like a kill, it gives the job no chance to tidy up."""
+class Stopped(Exception):
+    """Ends a drill's first attempt."""
 
 
 class StoppingWarehouse(Warehouse):
@@ -90,6 +92,9 @@ class StoppingWarehouse(Warehouse):
             raise Stopped(f"stopped before writing {table}")
         return super().new_folder(table)
 
+    def _discard(self, release: Release) -> None:
+        """Like a killed job, a stopped one leaves its files behind."""
+
 
 def restart_drill(
     job: Callable[[Warehouse], RunResult], warehouse: Warehouse, stop_before: str

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from cuadre.defaults import RUN_DATE
 from cuadre.functions.dates import completed_years
-from cuadre.functions.money import truncated_blocks
 from cuadre.functions.rules import first_match
 from cuadre.functions.text import (
     concat_present,
@@ -21,8 +20,6 @@ from cuadre.functions.text import (
     match_key,
     trimmed_parts_name,
 )
-from cuadre.operators.joins import lookup
-from cuadre.operators.ordering import in_ranges, with_preceding
 from cuadre.plans.runs import RunResult, report
 from cuadre.sources.catalog import code_list
 from cuadre.sources.schemas import EMPLOYEE_NAMES
@@ -112,57 +109,19 @@ def run_employee_logins(
 
 
 def employee_logins(
-    spark: SparkSession, source: Source, output: Output = None, **options
+    spark: SparkSession,
+    source: Source,
+    output: Output = None,
+    *,
+    run_date: date = RUN_DATE,
+    required_ids: range = REQUIRED_IDS,
 ) -> DataFrame:
     """Run :func:`run_employee_logins` and list the logins by id, published or not."""
-    result = run_employee_logins(Tables.open(spark, source), Warehouse(spark, output), **options)
+    tables, warehouse = Tables.open(spark, source), Warehouse(spark, output)
+    result = run_employee_logins(tables, warehouse, run_date=run_date, required_ids=required_ids)
     return result.tables[LOGINS].orderBy("id_emp")
 
 
-def employee_id_gaps(
-    spark: SparkSession, source: Source, *, first_id: int = FIRST_ID, step: int = ID_STEP
-) -> DataFrame:
-    """The stretches of the id series, up to the highest id in use, that would get no login.
-
-    Gaps are read off the ids that exist, so one mistyped huge id does not generate the series.
-    """
-    employees = employees_with_status(Tables.open(spark, source), "left")
-    offset, slot = F.col("id_emp") - first_id, F.col("slot")
-    reached = employees.where(offset >= 0).withColumn("slot", truncated_blocks(offset, step))
-    # One served slot past the highest id closes a gap at the end of the series.
-    end = reached.agg((F.max(slot) + 1).alias("slot"), F.lit(True).alias("has_status")).dropna()
-    series = reached.where(offset % step == 0).select("slot", "has_status").unionByName(end)
-
-    served = F.when(F.col("has_status"), slot)
-    start, stop = F.coalesce(F.col("served_before") + 1, F.lit(0)), F.col("next_served")
-    return (
-        with_preceding(in_ranges(series, "slot"), [], ["slot"], maxima={"served_before": served})
-        .groupBy("served_before")
-        .agg(F.max(served).alias("next_served"), F.count_if(served.isNull()).alias("without_status"))
-        .where(start < stop)
-        .select(
-            (first_id + start * step).alias("first_id"),
-            (first_id + (stop - 1) * step).alias("last_id"),
-            (stop - start).alias("missing_ids"),
-            "without_status",
-        )
-    )
-
-
-def login_collisions(spark: SparkSession, source: Source, *, run_date: date = RUN_DATE) -> DataFrame:
-    """The employees whose user names are equal but for case, ranked by id within each name."""
-    names = (
-        login_rows(Tables.open(spark, source), run_date)
-        .select("id_emp", "nombre_usuario")
-        .withColumn("folded", F.upper("nombre_usuario"))
-    )
-    shared = names.groupBy("folded").agg(F.count("*").alias("holders")).where("holders > 1")
-    colliding = in_ranges(lookup(names, shared, ["folded"], ["id_emp"]), "folded", "id_emp")
-    ranked = with_preceding(colliding, ["folded"], ["id_emp"], sums={"earlier": F.lit(1)})
-    holder_rank = (F.col("earlier") + 1).alias("holder_rank")
-    return ranked.select("id_emp", "nombre_usuario", "holders", holder_rank)
-
-
 def _surname_letters(surname: str) -> Column:
     """The two letters of a surname that the marital status picks."""
     says = F.col("status_key").contains

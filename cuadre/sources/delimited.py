@@ -1,7 +1,7 @@
 """Semicolon-separated UTF-8 files with a header, in which any text survives a round trip.
 
-Quoting follows RFC 4180. An empty field is null. Text may hold line breaks, so one task reads each
-file whole: deliver a large table as many files.
+Quoting follows RFC 4180, lines may end in LF or CRLF, and an empty field is null. Text may hold
+line breaks, so one task reads each file whole: deliver a large table as many files.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +14,6 @@ _DIALECT = {
     "encoding": "UTF-8",
     "quote": '"',
     "escape": '"',
-    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
@@ -29,4 +28,4 @@ def read_delimited(spark: SparkSession, path: str, table: str) -> DataFrame:
 
 def write_delimited(frame: DataFrame, path: str) -> None:
     """Write a frame into a new folder, one file per partition, in the frame's order."""
-    frame.write.options(**_DIALECT).csv(str(path))
+    frame.write.options(**_DIALECT).csv(str(path), lineSep="\n")

@@ -22,7 +22,10 @@ _PERCENT = DecimalType(7, 4)
 
 @dataclass(frozen=True)
 class TableSpec:
-    """Rows with equal ``key`` are copies of one row; only ``redelivered`` tables hold copies."""
+    """A table's columns, and the ``key`` that names a row, if it has one.
+
+    Rows with equal keys are copies of one row. Only ``redelivered`` tables hold copies.
+    """
 
     schema: StructType
     key: tuple[str, ...]
@@ -183,7 +186,7 @@ TABLES = {
             monto_cancelado=_NUMBER,
             fecha_carga=_MOMENT,
         ),
-        key=(*BILL_KEY, "fecha_cancelacion", "monto_cancelado", "fecha_carga"),
+        key=(),
         redelivered=True,
     ),
 }

@@ -101,7 +101,7 @@ class Warehouse:
         try:
             yield release
         except Exception:
-            release.discard()
+            self._discard(release)
             raise
         if not release.refusals:
             contents.number += 1
@@ -114,6 +114,10 @@ class Warehouse:
         """A place for new files of a table, which no reader looks at before they are released."""
         return OwnFolder(self.root / table)
 
+    def _discard(self, release: Release) -> None:
+        for folder in release.written:
+            folder.remove()
+
     def _latest(self) -> _Contents:
         if self._known is None:
             self._known = _Contents()
@@ -134,8 +138,8 @@ class Release:
     def __init__(self, warehouse: Warehouse, contents: _Contents) -> None:
         self.warehouse = warehouse
         self.refusals: list[str] = []
+        self.written: list[OwnFolder] = []
         self._contents = contents
-        self._written: list[OwnFolder] = []
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Replace the whole table."""
@@ -180,18 +184,13 @@ class Release:
         """Keep the published tables. What was written stays readable for inspection."""
         self.refusals.append(reason)
 
-    def discard(self) -> None:
-        """Remove the files that this release wrote."""
-        for folder in self._written:
-            folder.remove()
-
     def _open(self, table: str, rows: DataFrame) -> tuple[OwnFolder, dict[str, list[str]]]:
         schema = self._contents.schemas.setdefault(table, rows.schema.toNullable().jsonValue())
         expected, offered = StructType.fromJson(schema).simpleString(), rows.schema.simpleString()
         if offered != expected:
             raise ValueError(f"table {table} holds {expected}, but was offered {offered}")
-        self._written.append(self.warehouse.new_folder(table))
-        return self._written[-1], self._contents.folders.setdefault(table, {})
+        self.written.append(self.warehouse.new_folder(table))
+        return self.written[-1], self._contents.folders.setdefault(table, {})
 
 
 def partitions_of(rows: DataFrame, by: Column) -> list[Partition]:

@@ -81,8 +81,8 @@ def start_advance_bursts(tables: Tables, feed: Feed, warehouse: Warehouse) -> St
     """Keep each card's spells of advances in quick succession; a late advance can join two.
 
     Advances within one cell of a grid as wide as the gap always share a spell, so they are summed
-    before any shuffle. Spells are stored cut at the ends of months. Together this bounds what a task
-    sees of one card by the cells in a month, and a batch rewrites only the months that it touches.
+    before any shuffle. Spells are stored cut at the ends of months. So a task sees no more of one
+    card than a month has cells, and a batch rewrites only the months that it touches.
     """
     cell = F.window("first_at", f"{BURST_GAP.total_seconds():.0f} seconds")
     card_month = ["nro_tarjeta", "year_month"]

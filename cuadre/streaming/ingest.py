@@ -41,7 +41,7 @@ def start_card_stream(
 
 
 def start_transaction_ingest(tables: Tables, feed: Feed, warehouse: Warehouse) -> StreamingQuery:
-    """Store each transaction once: with its customer if the jobs can use it, else with its fault."""
+    """Store each transaction once: with its customer if it is usable, else with its fault."""
     holders = materialize(card_holders(tables).select("nro_tarjeta", "numrun"))
     faults = [
         (F.col("fecha_transaccion").isNull(), "no_date"),

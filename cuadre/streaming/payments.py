@@ -36,9 +36,10 @@ def start_late_bill_monitor(tables: Tables, feed: Feed, warehouse: Warehouse) ->
     """Keep each specialty's payments, late ones and days late for the 28 days from every Monday."""
     delay = payment_delay()
     paid = of_listed_specialty(feed.read(tables.spark, VISITS), tables).where(delay.isNotNull())
+    span = F.window("fecha_pago", "28 days", "7 days", _TO_MONDAY)
     spans = (
         without_copies(paid)
-        .groupBy(F.window("fecha_pago", "28 days", "7 days", _TO_MONDAY).alias("span_start"), "esp_id")
+        .groupBy(span.alias("span_start"), "esp_id")
         .agg(
             F.count("*").alias("payments"),
             F.count_if(delay > 0).alias("late_payments"),

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cuadre.functions.aggregates import total
 from cuadre.operators.joins import lookup
-from cuadre.operators.ordering import in_ranges, top_per_group, with_preceding
+from cuadre.operators.ordering import in_ranges, top_per_group, with_earlier_sums
 from cuadre.operators.summaries import for_each
 from cuadre.plans.cards.points import PointsRules, programme_members
 from cuadre.plans.cards.transactions import TRANSACTIONS, card_holders, dated, with_type
@@ -53,7 +53,8 @@ def start_card_points(
             F.when(F.col("type_listed"), rules.blocks()).alias("blocks"),
             "earns_bonus",
         )
-        stored = warehouse.read_or_empty(YEAR_POINTS, YEAR_POINTS_SCHEMA, partitions_of(batch, year))
+        years = partitions_of(batch, year)
+        stored = warehouse.read_or_empty(YEAR_POINTS, YEAR_POINTS_SCHEMA, years)
         current = (
             arrived.unionByName(stored.select(arrived.columns))
             .groupBy(*_CUSTOMER_YEAR)
@@ -80,7 +81,7 @@ def first_crossings(spending: DataFrame, thresholds: list[int]) -> DataFrame:
     """Per customer and year, the transaction with which the total first reaches each threshold."""
     amount, order = F.zeroifnull("monto_transaccion"), ["fecha_transaccion", *TRANSACTION_KEY]
     ranged = in_ranges(spending, *_CUSTOMER_YEAR, *order)
-    running = with_preceding(ranged, _CUSTOMER_YEAR, order, sums={"before": amount})
+    running = with_earlier_sums(ranged, _CUSTOMER_YEAR, order, before=amount)
     before, threshold = F.col("before"), F.col("threshold")
     rising = for_each(running, "threshold", thresholds).where(before + amount >= threshold)
     return top_per_group(rising, [*_CUSTOMER_YEAR, "threshold"], order, 1).select(

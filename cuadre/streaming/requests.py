@@ -32,9 +32,10 @@ def start_loyalty_enrolment(tables: Tables, feed: Feed, warehouse: Warehouse) ->
     """Keep one row per customer who asked for the reward, dated by their earliest request."""
     partition = F.pmod(truncated_blocks(F.col("nro_cliente"), _CUSTOMERS_PER_BLOCK), _PARTITIONS)
     earliest = F.min(F.struct("enrolled_at", "first_request"))
+    is_refused = F.col("refusal").isNotNull()
 
     def store(batch: DataFrame, release: Release) -> None:
-        resolved, is_refused = materialize(resolve_requests(batch, tables)), F.col("refusal").isNotNull()
+        resolved = materialize(resolve_requests(batch, tables))
         release.append(QUARANTINE, resolved.where(is_refused).drop("nro_cliente"))
         arrived = resolved.where(~is_refused).select(
             "nro_cliente", "id_solicitud", "fecha_solicitud", F.lit(1)

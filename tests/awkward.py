@@ -12,9 +12,9 @@ from decimal import Decimal
 from cuadre.sources.schemas import CUSTOMER_NAMES, EMPLOYEE_NAMES, PERSON_NAMES, TABLES
 
 NAMES = (
-    *("Ana", "ana ", "ÁNA", "Li", "L", "", " ", "Muñoz", "Mu�oz", "Muüoz", "Munoz"),
-    *("Pe�a", " Pe�a", "Orme�o", "Acu�a", "Núñez", "N�ñez", "Nùñez"),
-    *("N��ez", "José", "\tSoto ", "𝒜da", "�da", "De la Fuente " * 5),
+    *("Ana", "ana ", "ÁNA", "Li", "L", "", " ", "Muñoz", "Mu\ufffdoz", "Muüoz", "Munoz"),
+    *("Pe\ufffda", " Pe\ufffda", "Orme\ufffdo", "Acu\ufffda", "Núñez", "N\ufffdñez", "Nùñez"),
+    *("N\ufffd\ufffdez", "Jose\u0301", "\tSoto\u00a0", "𝒜da", "\ufffdda", "De la Fuente " * 5),
 )
 CHECKS = ("1", "k", "K", "0", "")
 AMOUNTS = (-100_001, -50, 0, 50, 99_999, 100_000, 150_025, 200_001, 500_000, 700_001, 9_999_999_999)
@@ -38,9 +38,9 @@ CODE_LISTS = {
         *("Avance con un nombre tan largo que corta súper", None),
     ),
     "estado_civil": ("casada", "Acuerdo de unión", "Soltero", "VIUDA", " Separado", "Otro", None),
-    "especialidad": ("Dermatolog�a", " medicina general", "Fisiatría", "Geriatría " * 4, None),
+    "especialidad": ("Dermatolog\ufffda", " medicina general", "Fisiatría", "Geriatría " * 4, None),
     "correccion_especialidad": ("Dermatología", " medicina general", None),
-    "unidad": ("Cirug�a", "Atención adulto ", "Oncológica", "Área " * 12, "x", None),
+    "unidad": ("Cirug\ufffda", "Atención adulto ", "Oncológica", "Área " * 12, "x", None),
     "correccion_unidad": ("Cirugía",),
     "cargo": (None,),
     "correccion_cargo": ("Médico", "Sin destino"),
@@ -88,8 +88,8 @@ class _Maker:
                 yield {"tabla": tabla, "codigo": codigo, "nombre": nombre}
         for tabla, bands in BAND_LISTS.items():
             for codigo, (desde, hasta, percent) in enumerate(bands, start=1):
-                bounds = {"desde": desde, "hasta": hasta}
-                yield {"tabla": tabla, "codigo": codigo, "porcentaje": percent and Decimal(percent)} | bounds
+                band = {"desde": desde, "hasta": hasta, "porcentaje": percent and Decimal(percent)}
+                yield {"tabla": tabla, "codigo": codigo} | band
 
     def cliente(self):
         yield {"nro_cliente": 0, "numrun": self.runs[0], "dvrun": "k", "cod_tipo_cliente": 2}
@@ -137,7 +137,7 @@ class _Maker:
             typed = (
                 *(f"{run}-k", f"{run}K", f" {run:,} - 1".replace(",", "."), f"00{run}0"),
                 *(f"{run}\n", f"{run}-1\n", f"\t{run}-1", "１２-3", "", "-", "7"),
-                *(' a;"b"\\\r\n#c\\', '""', "\r", "\\N", "﻿x"),
+                *(' a;"b"\\\r\n#c\\', '""', "\r", "\\N", "\ufeffx"),
             )
             kind = self.pick(("PREMIO", "POSTERGACION", "POSTERGACION", "premio"))
             yield self.row(

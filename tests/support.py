@@ -3,6 +3,7 @@
 import math
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from decimal import Decimal
 from pathlib import Path
 
 import duckdb
@@ -20,6 +21,7 @@ Rows = Sequence[Mapping[str, object]]
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "4",
 }
 
 
@@ -29,14 +31,32 @@ def arrow_table(name: str, rows: Rows) -> pa.Table:
 
 
 def make_tables(spark: SparkSession, **rows: Rows) -> Tables:
-    """Source tables in memory; those not given are empty."""
+    """Some source tables, in memory."""
     frames = {
-        name: spark.createDataFrame(arrow_table(name, rows.get(name, [])), spec.schema)
-        for name, spec in TABLES.items()
+        name: spark.createDataFrame(arrow_table(name, table), TABLES[name].schema)
+        for name, table in rows.items()
     }
     return Tables(spark, **frames)
 
 
+def records(columns: str, *rows: Sequence[object]) -> list[dict]:
+    """Rows given as tuples under space-separated column names."""
+    return [dict(zip(columns.split(), row, strict=True)) for row in rows]
+
+
+def codes(list_name: str, *names: str | None) -> list[dict]:
+    """Catalog rows of a code list, numbered from 1."""
+    return records("tabla codigo nombre", *((list_name, *row) for row in enumerate(names, 1)))
+
+
+def bands(list_name: str, *rows: tuple[int, int, str]) -> list[dict]:
+    """Catalog rows of a band list, numbered from 1."""
+    return records(
+        "tabla codigo desde hasta porcentaje",
+        *((list_name, n, low, high, Decimal(rate)) for n, (low, high, rate) in enumerate(rows, 1)),
+    )
+
+
 def write_tables(folder: Path, rows: Mapping[str, Rows]) -> Path:
     """Source tables as Parquet files; those not given are empty."""
     for name in TABLES:
