@@ -21,6 +21,7 @@ from cuadre.options import parse_option
 from cuadre.plans.runs import RunResult
 from cuadre.session import build_session
 from cuadre.sources.delimited import write_delimited
+from cuadre.sources.scratch import scratch_scope
 from cuadre.sources.tables import Tables
 from cuadre.sources.warehouse import Warehouse
 from cuadre.streaming.feeds import Feed
@@ -79,14 +80,15 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("cuadre").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session()
-    if parsed.kind == "table":
-        _deliver(Warehouse(spark, parsed.output).read(parsed.name), parsed)
-    elif parsed.kind == "query":
-        _deliver(_call(spark, parsed), parsed)
-    elif parsed.kind == "stream":
-        _call(spark, parsed).awaitTermination()
-    else:
-        return _announce(_call(spark, parsed), parsed.show)
+    with scratch_scope(spark):
+        if parsed.kind == "run":
+            return _announce(_call(spark, parsed), parsed.show)
+        if parsed.kind == "stream":
+            _call(spark, parsed).awaitTermination()
+        elif parsed.kind == "query":
+            _deliver(_call(spark, parsed), parsed)
+        else:
+            _deliver(Warehouse(spark, parsed.output).read(parsed.name), parsed)
     return 0
 
 

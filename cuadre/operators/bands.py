@@ -7,6 +7,7 @@ band with a null or inverted bound contains nothing. No nested-loop join is used
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from cuadre.functions.money import RATE_TYPE
 from cuadre.functions.rules import first_match
 from cuadre.operators.joins import lookup
 
@@ -23,19 +24,10 @@ def with_bands(frame: DataFrame, value: Column, bands: DataFrame) -> DataFrame:
     A first-match rule uses ``first_percent``, and a strict rule also demands a count of one.
     """
     sound = _sound(bands)
-    listed = sound.orderBy("desde", "codigo").take(MAX_INLINE_BANDS + 1)
+    listed = sound.take(MAX_INLINE_BANDS + 1)
     if len(listed) > MAX_INLINE_BANDS:
         return _join_bands(frame, value, sound)
-    columns = _band_cases(value, listed)
-    percent = bands.schema["porcentaje"].dataType
-    return frame.withColumns(
-        {
-            "band_count": columns["band_count"].cast("bigint"),
-            "first_band": columns["first_band"].cast("bigint"),
-            "first_percent": columns["first_percent"].cast(percent),
-            "max_percent": columns["max_percent"].cast(percent),
-        }
-    )
+    return frame.withColumns(_band_cases(value, listed))
 
 
 def band_matches(frame: DataFrame, value: Column, bands: DataFrame) -> DataFrame:
@@ -75,13 +67,17 @@ def band_status(bands: DataFrame) -> DataFrame:
 
 
 def _band_cases(value: Column, bands: list[Row]) -> dict[str, Column]:
-    tests = [(value.between(band.desde, band.hasta), band) for band in bands]
-    priced = [(inside, band.porcentaje) for inside, band in tests if band.porcentaje is not None]
+    in_order = sorted(bands, key=lambda band: (band.desde, band.codigo))
+    tests = [(value.between(band.desde, band.hasta), band) for band in in_order]
+    codes = [(inside, band.codigo) for inside, band in tests]
+    percents = [(inside, band.porcentaje) for inside, band in tests]
+    highest_first = sorted((p for p in percents if p[1] is not None), key=lambda p: -p[1])
+    count = F.zeroifnull(sum((inside.cast("int") for inside, _ in tests), F.lit(0)))
     return {
-        "band_count": F.zeroifnull(sum((inside.cast("int") for inside, _ in tests), F.lit(0))),
-        "first_band": first_match((inside, band.codigo) for inside, band in tests),
-        "first_percent": first_match((inside, band.porcentaje) for inside, band in tests),
-        "max_percent": first_match(sorted(priced, key=lambda rule: rule[1], reverse=True)),
+        "band_count": count.cast("bigint"),
+        "first_band": first_match(codes).cast("bigint"),
+        "first_percent": first_match(percents).cast(RATE_TYPE),
+        "max_percent": first_match(highest_first).cast(RATE_TYPE),
     }
 
 

@@ -1,8 +1,10 @@
 """Joins of facts to a dimension that stay balanced when one key holds much of the data.
 
-A dimension whose files are within ``spark.sql.autoBroadcastJoinThreshold`` is broadcast. Beyond
-that both sides are shuffled and hot keys are salted: their facts are dealt over several tasks, each
-with its own copy of the dimension row. A sample only chooses the keys to salt, never the result.
+A dimension whose files are within ``spark.sql.autoBroadcastJoinThreshold`` is broadcast. If only
+the facts are that small, as in a stream's batch, their keys pick the rows to shuffle out of the
+dimension. Otherwise both sides are shuffled and hot keys are salted: their facts are dealt over
+several tasks, each with its own copy of the dimension row. A sample only chooses the keys to salt,
+never the result.
 """
 
 from collections.abc import Sequence
@@ -36,7 +38,9 @@ def lookup(
     keys = list(on)
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), keys, how)
-    if hot := HotKeys.find(facts, on, row_key):
+    if fits_broadcast(facts):
+        dimension = _only_needed(dimension, facts, keys)
+    elif hot := HotKeys.find(facts, on, row_key):
         facts, dimension, keys = hot.salt(facts), hot.replicate(dimension), [*on, _SALT]
     return facts.join(dimension, keys, how).drop(_SALT)
 
@@ -55,7 +59,9 @@ def lookup_once(
     keys = list(on)
     if fits_broadcast(dimension):
         return facts.dropDuplicates(list(row_key)).join(F.broadcast(dimension), keys, how)
-    if hot := HotKeys.find(facts, on, row_key):
+    if fits_broadcast(facts):
+        dimension = _only_needed(dimension, facts, keys)
+    elif hot := HotKeys.find(facts, on, row_key):
         if hot.has_hot_row:
             # No salt splits a flood of copies of one row; they collapse before the shuffle instead.
             facts = facts.dropDuplicates(list(row_key))
@@ -166,6 +172,10 @@ class HotKeys:
         )
 
 
+def _only_needed(dimension: DataFrame, few_facts: DataFrame, keys: list[str]) -> DataFrame:
+    return dimension.join(F.broadcast(few_facts.select(keys)), keys, "semi")
+
+
 def _source_bytes(frame: DataFrame) -> int:
     sources = frame._jdf.queryExecution().analyzed().collectLeaves()
     return sum(int(sources.apply(n).stats().sizeInBytes()) for n in range(sources.size()))

@@ -18,7 +18,7 @@ from cuadre.functions.periods import is_valid_period, period_partition, require_
 from cuadre.functions.rules import first_match
 from cuadre.functions.text import compact_name, concat_present
 from cuadre.operators.changes import keyed_update, upsert
-from cuadre.operators.joins import lookup
+from cuadre.operators.joins import fits_broadcast, lookup
 from cuadre.operators.ordering import in_report_order
 from cuadre.plans.buildings.bills import BILLS, PAYMENTS, PERIOD, with_arrears
 from cuadre.plans.runs import RunResult, report
@@ -49,6 +49,9 @@ def notice_rows(tables: Tables, uf_value: int, periods: Sequence[int] | None = N
 
     unpaid = F.col("unpaid_periods")
     bills = with_arrears(tables, periods).where(unpaid > 0)
+    if not fits_broadcast(tables["persona"]):
+        # Both lookups will sample these bills, which should not join the payments each time.
+        bills = materialize(bills)
     for run, role in {"numrun_adm": "administrator", "numrun_rpgc": "payer"}.items():
         people = tables["persona"].select(
             F.col("numrun").alias(run), F.struct("dv_run", *PERSON_NAMES).alias(role)
@@ -143,7 +146,7 @@ def unpaid_fee_notices(
     """Issue a period's notices with :func:`run_fee_period`; list them by building name and flat."""
     tables, warehouse = Tables.open(spark, source), Warehouse(spark, output)
     result = run_fee_period(tables, warehouse, charge=False, period=period, uf_value=uf_value)
-    return in_report_order(result.tables[NOTICES], "nombre_edif", "nro_depto")
+    return in_report_order(result.tables[NOTICES], "nombre_edif", "nro_depto", "id_edif")
 
 
 def unpaid_fee_fines(

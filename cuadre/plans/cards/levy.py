@@ -18,6 +18,7 @@ from cuadre.operators.bands import with_bands
 from cuadre.operators.ordering import numbered_report
 from cuadre.operators.summaries import active_months, in_month_order, monthly_dense
 from cuadre.plans.cards.transactions import (
+    DETAIL_ORDER,
     TRANSACTIONS,
     advance_types,
     all_advances,
@@ -117,7 +118,7 @@ def run_advance_levy(
         detail = release.replace(LEVY_DETAIL, rows)
         summary = release.replace(LEVY_SUMMARY, levy_summary(detail, months))
         written, levied = detail.agg(F.count("*"), F.count("aporte_sbif")).first()
-        if not levied and levy_bands(tables).isEmpty():
+        if levy_bands(tables).isEmpty():
             release.refuse("the list of levy bands is empty")
         if levied < written:
             release.refuse(f"{written - levied} advances have no band or no percentage")
@@ -155,7 +156,7 @@ def advance_levy_report(
     """The year's levy detail as numbered lines in time order, with days shown as DD/MM/YYYY."""
     detail = levy_detail(Tables.open(spark, source), run_date.year)
     return (
-        numbered_report(detail, "fecha_transaccion", "numrun", "nro_transaccion", "nro_tarjeta")
+        numbered_report(detail, *DETAIL_ORDER)
         .withColumn("fecha_transaccion", day_label("fecha_transaccion"))
         .withColumnRenamed("monto_transaccion", "monto_total_transaccion")
     )

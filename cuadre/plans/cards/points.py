@@ -14,6 +14,7 @@ from cuadre.functions.text import match_key
 from cuadre.operators.ordering import in_report_order
 from cuadre.operators.summaries import active_months, in_month_order, monthly_pivot
 from cuadre.plans.cards.transactions import (
+    DETAIL_ORDER,
     TRANSACTIONS,
     card_holders,
     customer_transactions,
@@ -155,8 +156,7 @@ def card_points_detail(
     """Run :func:`run_card_points` and list the points by date, customer and transaction."""
     tables, warehouse = Tables.open(spark, source), Warehouse(spark, output)
     result = run_card_points(tables, warehouse, run_date=run_date, rules=rules)
-    detail = result.tables[POINTS_DETAIL]
-    return in_report_order(detail, "fecha_transaccion", "numrun", "nro_transaccion")
+    return in_report_order(result.tables[POINTS_DETAIL], *DETAIL_ORDER)
 
 
 def card_points_summary(

@@ -24,6 +24,7 @@ from cuadre.plans.cards.levy import (
     with_levy,
 )
 from cuadre.plans.cards.transactions import (
+    DETAIL_ORDER,
     TRANSACTIONS,
     advance_types,
     card_holders,
@@ -33,7 +34,7 @@ from cuadre.plans.cards.transactions import (
     without_copies,
 )
 from cuadre.plans.runs import RunResult, report
-from cuadre.sources.scratch import literal_frame, materialize
+from cuadre.sources.scratch import literal_frame
 from cuadre.sources.tables import Source, Tables
 from cuadre.sources.warehouse import Output, Warehouse
 
@@ -43,7 +44,6 @@ SUPER_LABEL = "Súper Avance en Efectivo"
 SUPER_PATTERN = "S%PER%"
 
 FAULTS = ("no_customer", "no_band", "several_bands")
-OUTCOMES = (*FAULTS, "processed")
 
 
 def strict_outcome() -> Column:
@@ -89,23 +89,27 @@ def run_strict_levy(
     expected = without_copies(of_types(transactions, types)).count()
 
     advances = customer_transactions(transactions, types, card_holders(tables), "left")
-    assessed = materialize(with_levy(advances, tables).withColumn("outcome", strict_outcome()))
-    counts = dict.fromkeys(OUTCOMES, 0) | dict(assessed.groupBy("outcome").count().collect())
-    processed = assessed.where(F.col("outcome") == "processed")
+    assessed = with_levy(advances, tables).withColumn("outcome", strict_outcome())
+    is_processed = F.col("outcome") == "processed"
+    faults = dict.fromkeys(FAULTS, 0)
 
     with warehouse.release() as release:
-        detail = release.replace(LEVY_DETAIL, as_levy_detail(processed, name_width=None))
+        rows = as_levy_detail(assessed.where(is_processed), name_width=None)
+        detail = release.replace(LEVY_DETAIL, rows)
         summary = release.replace(LEVY_SUMMARY, strict_summary(detail))
-        if counts["processed"] != expected:
-            faults = ", ".join(f"{fault}: {counts[fault]}" for fault in FAULTS)
-            release.refuse(f"processed {counts['processed']} of {expected} advances ({faults})")
+        processed = detail.count()
+        if processed != expected:
+            faults.update(assessed.where(~is_processed).groupBy("outcome").count().collect())
+            reasons = ", ".join(f"{fault}: {count}" for fault, count in faults.items())
+            release.refuse(f"processed {processed} of {expected} advances ({reasons})")
     return report(
         "strict levy",
         release,
         {LEVY_DETAIL: detail, LEVY_SUMMARY: summary},
         year=run_date.year,
         expected=expected,
-        **counts,
+        **faults,
+        processed=processed,
     )
 
 
@@ -115,7 +119,7 @@ def strict_levy_detail(
     """Run :func:`run_strict_levy` and list the processed advances by date, published or not."""
     tables, warehouse = Tables.open(spark, source), Warehouse(spark, output)
     result = run_strict_levy(tables, warehouse, run_date=run_date)
-    return in_report_order(result.tables[LEVY_DETAIL], "fecha_transaccion", "numrun")
+    return in_report_order(result.tables[LEVY_DETAIL], *DETAIL_ORDER)
 
 
 def strict_levy_summary(
@@ -139,7 +143,7 @@ def strict_levy_checked_publish(
     A refused year leaves the tables of the last published one, and does not stop later years.
     """
     tables, warehouse = Tables.open(spark, source), Warehouse(spark, output)
-    counted = ("expected", *OUTCOMES)
+    counted = ("expected", *FAULTS, "processed")
     rows = []
     for year in years:
         result = run_strict_levy(tables, warehouse, run_date=date(year, 12, 31))

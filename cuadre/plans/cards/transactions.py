@@ -13,6 +13,8 @@ from cuadre.sources.tables import Tables
 
 TRANSACTIONS = "transaccion_tarjeta_cliente"
 CARD_TABLES = (TRANSACTIONS, "tarjeta_cliente", "cliente", "catalogo")
+# The order of the reports that list single transactions.
+DETAIL_ORDER = ("fecha_transaccion", "numrun", "nro_transaccion", "nro_tarjeta")
 
 # Words in a transaction type's name that mark a cash advance and a purchase.
 ADVANCE_WORD = "AVANCE"

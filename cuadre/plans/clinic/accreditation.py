@@ -20,7 +20,7 @@ from cuadre.sources.warehouse import Output, Warehouse
 def run_accreditation(
     tables: Tables, warehouse: Warehouse, *, accreditation_year: int = RUN_DATE.year
 ) -> RunResult:
-    """Run the three stages, resuming a stopped run, and total the stored outputs."""
+    """Repair text, rebuild fines and postings, and total them; a stopped run is resumed."""
     run_date, year = date(accreditation_year, 1, 1), accreditation_year - 1
     tables.require("catalogo", "persona", VISITS, "empleado")
 

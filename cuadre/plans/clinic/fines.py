@@ -112,7 +112,7 @@ def late_payment_fines(
     result = run_late_payment_fines(
         tables, warehouse, accreditation_year=accreditation_year, daily_rates=daily_rates
     )
-    return in_report_order(result.tables[FINES], "fecha_venc_pago", "pac_nombre")
+    return in_report_order(result.tables[FINES], "fecha_venc_pago", "pac_nombre", "ate_id")
 
 
 def unfined_late_bills(

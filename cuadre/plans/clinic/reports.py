@@ -10,6 +10,7 @@ from cuadre.functions.dates import completed_years
 from cuadre.functions.money import RATE_TYPE
 from cuadre.functions.periods import index_period, month_index, period_of
 from cuadre.operators.bands import with_bands
+from cuadre.operators.joins import lookup
 from cuadre.operators.summaries import for_each
 from cuadre.plans.clinic.fines import age_bands
 from cuadre.plans.clinic.visits import VISITS, of_listed_specialty, payment_delay, without_copies
@@ -61,7 +62,7 @@ def busiest_doctors(spark: SparkSession, source: Source) -> DataFrame:
         .join(doctors.groupBy("uni_id").agg(F.count("*").alias("unit_doctors")), "uni_id")
         .join(years, "visit_year")
     )
-    return active.join(units, ["visit_year", "uni_id", "visits"]).select(
+    return lookup(active, units, ["visit_year", "uni_id", "visits"], ["med_run"]).select(
         "visit_year",
         "med_run",
         "uni_id",

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cuadre.defaults import RUN_DATE
+from cuadre.operators.changes import upsert
 from cuadre.plans.loans.deferral import APPLIED, REQUEST_COLUMNS
 from cuadre.plans.loans.deferral_rules import (
     LOAN,
@@ -54,9 +55,10 @@ def book_requests(
 
     accepted = judged.where(is_accepted())
     waivable = with_waiver(accepted, "id_solicitud", tables, run_date.year - 1, rules)
-    deferrals = materialize(chain_deferrals(waivable))
-    ends = apply_deferrals(last, deferrals)
-    new_last = release.replace_partition(SCHEDULE, last_instalments(ends), _LAST)
+    followed = last.join(accepted.select(LOAN).distinct(), LOAN, "semi")
+    ends = materialize(apply_deferrals(followed, chain_deferrals(waivable)))
+    new_last = last_instalments(ends)
+    release.replace_partition(SCHEDULE, upsert(last, new_last, [LOAN]), _LAST)
     release.append(SCHEDULE, ends.join(new_last, list(INSTALMENT_KEY), "anti"), _EARLIER)
 
     refused = judged.where(~is_accepted())

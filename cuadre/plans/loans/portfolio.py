@@ -14,7 +14,7 @@ from cuadre.functions.rules import first_match
 from cuadre.operators.joins import aggregate_lookup
 from cuadre.operators.summaries import for_each
 from cuadre.plans.loans.deferral_rules import LOAN, SCHEDULE
-from cuadre.sources.catalog import code_list
+from cuadre.sources.catalog import list_rows
 from cuadre.sources.tables import Source, Tables
 
 # The most days overdue that each ageing bucket holds; longer arrears fall in the last bucket.
@@ -52,7 +52,7 @@ def loan_arrears_ageing(
     tests = ((days <= most, name) for name, most in AGEING_BUCKETS.items())
     bucket = first_match(tests, LAST_BUCKET)
     loans = tables["credito_cliente"].where(F.col("fecha_otorga_cred") < day)
-    products = code_list(tables, "credito", "cod_credito").select("cod_credito")
+    products = list_rows(tables, "credito").select(F.col("codigo").alias("cod_credito"))
     return aggregate_lookup(
         for_each(products, "bucket", [*AGEING_BUCKETS, LAST_BUCKET]),
         loans.join(arrears, LOAN, "left").withColumn("bucket", bucket),

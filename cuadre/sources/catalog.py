@@ -1,8 +1,4 @@
-"""The code lists and band lists that share the table ``catalogo``.
-
-Jobs join these without a hint. Spark broadcasts them because it sees how small the table is, and
-would shuffle instead if that ever changed.
-"""
+"""The code lists and band lists that share the table ``catalogo``."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,15 +6,22 @@ from pyspark.sql import functions as F
 from cuadre.sources.tables import Tables
 
 
+def list_rows(tables: Tables, list_name: str) -> DataFrame:
+    """The catalog's rows of one list."""
+    catalog = tables["catalogo"] if tables.small_catalog is None else tables.small_catalog
+    return catalog.where(F.col("tabla") == list_name)
+
+
 def code_list(tables: Tables, list_name: str, code: str, name: str = "nombre") -> DataFrame:
-    """One code list, with its two columns called ``code`` and ``name``. A name may be null."""
-    return _rows(tables, list_name).select(F.col("codigo").alias(code), F.col("nombre").alias(name))
+    """One code list to look codes up in, with its columns called ``code`` and ``name``.
+
+    Facts have few distinct codes and would shuffle badly on them. So the list is broadcast whenever
+    the catalog was counted and found small, whatever the session's threshold. A name may be null.
+    """
+    codes = list_rows(tables, list_name).select("codigo", "nombre").toDF(code, name)
+    return codes if tables.small_catalog is None else F.broadcast(codes)
 
 
 def band_list(tables: Tables, list_name: str) -> DataFrame:
     """One band list: ``codigo``, the inclusive bounds ``desde`` and ``hasta``, ``porcentaje``."""
-    return _rows(tables, list_name).select("codigo", "desde", "hasta", "porcentaje")
-
-
-def _rows(tables: Tables, list_name: str) -> DataFrame:
-    return tables["catalogo"].where(F.col("tabla") == list_name)
+    return list_rows(tables, list_name).select("codigo", "desde", "hasta", "porcentaje")

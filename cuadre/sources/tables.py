@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import cached_property
 from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, IntegralType, LongType
 
 from cuadre.sources.schemas import TABLES
+from cuadre.sources.scratch import literal_frame
+
+# The catalog has about a hundred rows. Up to this many, it is fetched once and sent to every task.
+MAX_SMALL_CATALOG_ROWS = 10_000
 
 
 class SchemaError(ValueError):
@@ -49,6 +54,14 @@ class Tables:
             stored = self.spark.read.parquet(f"{self._folder}/{name}.parquet")
             self._frames[name] = conform(stored, name)
 
+    @cached_property
+    def small_catalog(self) -> DataFrame | None:
+        """The table ``catalogo`` held in memory, or ``None`` if it has too many rows for that."""
+        rows = self["catalogo"].take(MAX_SMALL_CATALOG_ROWS + 1)
+        if len(rows) > MAX_SMALL_CATALOG_ROWS:
+            return None
+        return literal_frame(self.spark, rows, TABLES["catalogo"].schema)
+
     def replacing(self, **frames: DataFrame) -> Tables:
         """These tables, with other contents for some of them."""
         replaced = Tables(self.spark, self._folder, **frames)

@@ -60,9 +60,9 @@ class Warehouse:
         """Whether the table was ever published."""
         return table in self._latest().schemas
 
-    def partitions(self, table: str) -> list[str]:
-        """The names of the table's partitions."""
-        return sorted(self._latest().folders.get(table, {}))
+    def partitions(self, table: str) -> dict[str, int]:
+        """The names of the table's partitions, each with its number of folders."""
+        return {name: len(held) for name, held in self._latest().folders.get(table, {}).items()}
 
     def read(self, table: str, partitions: Iterable[Partition] | None = None) -> DataFrame:
         """The table, or some partitions of it, as published now. Later releases don't alter it."""

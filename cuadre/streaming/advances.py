@@ -108,8 +108,9 @@ def advance_bursts(warehouse: Warehouse) -> DataFrame:
     """The bursts so far, open ones included, with spells joined across the ends of months."""
     is_burst, gap = F.col("advances") >= BURST_ADVANCES, F.lit(BURST_GAP)
     may_continue = period_of(F.col("first_at") - gap) != period_of(F.col("last_at") + gap)
-    spells = warehouse.read_or_empty(SPELLS, SPELLS_SCHEMA).where(is_burst | may_continue)
-    return _joined(spells, ["nro_tarjeta"]).where(is_burst)
+    spells = warehouse.read_or_empty(SPELLS, SPELLS_SCHEMA).drop("year_month")
+    at_month_ends = _joined(spells.where(may_continue), ["nro_tarjeta"])
+    return spells.where(~may_continue).unionByName(at_month_ends).where(is_burst)
 
 
 def _advances(tables: Tables, feed: Feed) -> DataFrame:

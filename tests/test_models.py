@@ -7,7 +7,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from cuadre.models.advances import advance_volume_forecast, unusual_advance_scores
+from cuadre.models.anomalies import unusual_advance_scores
+from cuadre.models.forecast import advance_volume_forecast
 from cuadre.models.payment_risk import fee_nonpayment_model, late_payment_model, loan_default_model
 from cuadre.models.segments import card_customer_segments
 from cuadre.plans.cards.transactions import TRANSACTIONS

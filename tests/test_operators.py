@@ -61,6 +61,16 @@ def test_a_flood_of_copies_is_noticed_and_counts_once(spark, as_if_large):
     assert rows_of(joined) == rows_of(facts.join(dimension(spark), "key"))
 
 
+@pytest.mark.parametrize("join", [lookup, lookup_once])
+def test_a_few_facts_pick_their_rows_out_of_a_large_dimension(spark, capsys, join):
+    facts = skewed_facts(spark, None)
+    large = spark.range(3, 2_000_000).select(F.col("id").alias("key"), F.lit("x").alias("value"))
+    joined = join(facts, large, ["key"], ["id"], "left")
+    joined.explain()
+    assert "LeftSemi, BuildRight" in capsys.readouterr().out
+    assert rows_of(joined) == rows_of(facts.join(large, "key", "left"))
+
+
 def test_only_a_dimension_from_small_tables_is_broadcast(spark):
     small = dimension(spark)
     assert fits_broadcast(small.join(small, "key").join(small, "key"))

@@ -10,12 +10,14 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from cuadre.plans.cards.transactions import TRANSACTIONS, of_year
+from cuadre.plans.maintenance import run_compaction
 from cuadre.plans.runs import Stopped, StoppingWarehouse
+from cuadre.sources.catalog import code_list
 from cuadre.sources.delimited import read_delimited, write_delimited
 from cuadre.sources.scratch import materialize, scratch_scope, shared_folder
-from cuadre.sources.tables import SchemaError, Tables
+from cuadre.sources.tables import MAX_SMALL_CATALOG_ROWS, SchemaError, Tables
 from cuadre.sources.warehouse import ConcurrentReleaseError, Warehouse
-from tests.support import make_tables, records, rows_of
+from tests.support import codes, make_tables, records, rows_of
 
 
 def ids(frame) -> list[int]:
@@ -42,6 +44,15 @@ def test_year_filter_and_projection_reach_the_scan(spark, awkward, capsys):
     assert "ReadSchema: struct<nro_tarjeta:bigint,fecha_transaccion:timestamp_ntz>" in plan
 
 
+@pytest.mark.parametrize("rows", [MAX_SMALL_CATALOG_ROWS, MAX_SMALL_CATALOG_ROWS + 1])
+def test_code_lists_are_broadcast_only_from_a_small_catalog(spark, as_if_large, capsys, rows):
+    tables = make_tables(spark, catalogo=codes("unidad", *["x"] * rows))
+    listed = spark.range(20_000).join(code_list(tables, "unidad", "id"), "id")
+    listed.explain()
+    assert ("BroadcastHashJoin" in capsys.readouterr().out) == (rows == MAX_SMALL_CATALOG_ROWS)
+    assert listed.count() == rows
+
+
 def test_any_text_survives_delimited_files(spark, tmp_path):
     # Made-up text, chosen to break careless quoting.
     texts = [" a ", "\t", '"', '""', 'a";"b', "\\", '\\"', "x\ny", "x\r\ny", "\r", "#", "ñ𝒜", None]
@@ -122,6 +133,15 @@ def test_partitions_are_replaced_alone_and_even_by_nothing(spark, warehouse):
     assert ids(before) == list(range(0, 40, 5))
 
 
+def test_compaction_gathers_scattered_partitions_and_keeps_their_rows(spark, warehouse):
+    with warehouse.release() as release:
+        for number in range(5):
+            release.append("a", spark.range(number, number + 1), partition=number % 2)
+    assert run_compaction(warehouse, table="a", max_appends=2).figures == {"partitions": 1}
+    assert warehouse.partitions("a") == {"0": 1, "1": 2}
+    assert (ids(warehouse.read("a", [0])), ids(warehouse.read("a", [1]))) == ([0, 2, 4], [1, 3])
+
+
 def test_rows_with_other_columns_cannot_be_appended(spark, warehouse):
     with pytest.raises(ValueError, match="was offered"), warehouse.release() as release:
         release.append("a", spark.range(1))
