@@ -27,7 +27,10 @@ def append_unseen(release: Release, ledger: str, transactions: DataFrame) -> Dat
     load day, so only the appends that can hold a copy are read, however long the ledger grows.
     """
     load_day = F.to_date("fecha_carga")
-    days = sorted(map(str, partitions_of(transactions, load_day)))
+    found = partitions_of(transactions, load_day)
+    if None in found:
+        raise ValueError(f"a transaction without fecha_carga cannot be filed in {ledger}")
+    days = sorted(map(str, found))
     overlapping = []
     for span in release.warehouse.partitions(ledger):
         first, _, last = span.partition("..")

@@ -2,7 +2,6 @@
 
 import logging
 from collections.abc import Callable, Mapping
-from contextlib import suppress
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -100,6 +99,10 @@ def restart_drill(
     job: Callable[[Warehouse], RunResult], warehouse: Warehouse, stop_before: str
 ) -> RunResult:
     """Rehearse recovery: stop a job just before it writes a table, then start it again."""
-    with suppress(Stopped):
+    try:
         job(StoppingWarehouse(warehouse, stop_before))
+    except Stopped as stop:
+        logger.info("drill: %s; starting again", stop)
+    else:
+        raise RuntimeError(f"the drill was void, because the job never wrote {stop_before}")
     return job(warehouse)

@@ -124,6 +124,11 @@ def test_a_stopped_year_close_shows_no_half_levy_and_resumes(spark, warehouse):
     ]
 
 
+def test_the_ledger_turns_away_a_transaction_without_a_load_time(spark, warehouse):
+    with pytest.raises(ValueError, match="fecha_carga"):
+        run_ledger_load(pensioner(spark, (CARD, None, PURCHASE, 1)), warehouse)
+
+
 def test_the_ledger_only_ever_gains_unseen_transactions(spark, warehouse):
     extract = [(CARD, day, PURCHASE, 1) for day in (MAY_2024, MAY_2026, MAY_2025)]
     run_ledger_load(pensioner(spark), warehouse)
