@@ -46,6 +46,7 @@ def notice_rows(tables: Tables, uf_value: int, periods: Sequence[int] | None = N
         require_period(period)
     if not isinstance(uf_value, int) or uf_value <= 0:
         raise ValueError(f"the UF must be worth a positive number of pesos, not {uf_value!r}")
+    tables.require(BILLS, PAYMENTS, "persona")
 
     unpaid = F.col("unpaid_periods")
     bills = with_arrears(tables, periods).where(unpaid > 0)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cuadre.functions.aggregates import distinct_estimate, distinct_sketch
-from cuadre.operators.joins import lookup
+from cuadre.operators.joins import fits_broadcast
 from cuadre.plans.cards.transactions import (
     TRANSACTIONS,
     all_advances,
@@ -16,7 +16,6 @@ from cuadre.plans.cards.transactions import (
     transaction_month,
     with_type,
 )
-from cuadre.sources.schemas import TRANSACTION_KEY
 from cuadre.sources.tables import Source, Tables
 
 # The rank of a percentile is off by at most one part in this many.
@@ -28,17 +27,23 @@ _TRACKED_PER_HEAVY_CARD = 20
 def approx_active_customers(spark: SparkSession, source: Source) -> DataFrame:
     """Distinct customers who used a card, and who took an advance, per month and year (month 0)."""
     tables = Tables.open(spark, source)
-    # Copies cannot change a distinct count, so they need no shuffle to remove them.
-    delivered = dated(tables[TRANSACTIONS])
-    used = lookup(delivered, card_holders(tables), ["nro_tarjeta"], TRANSACTION_KEY)
+    holders = card_holders(tables)
+    uses = with_type(dated(tables[TRANSACTIONS]), tables).select(
+        "nro_tarjeta",
+        F.year("fecha_transaccion").alias("activity_year"),
+        F.month("fecha_transaccion").alias("month"),
+        "is_advance",
+    )
+    if fits_broadcast(holders):
+        uses, holders = uses.withColumn("count", F.lit(1)), F.broadcast(holders)
+    else:
+        # However busy a card is, it brings only a few rows per month into the join.
+        uses = uses.groupBy(*uses.columns).count()
     return (
-        with_type(used, tables)
-        .groupBy(
-            F.year("fecha_transaccion").alias("activity_year"),
-            F.month("fecha_transaccion").alias("month"),
-        )
+        uses.join(holders, "nro_tarjeta")
+        .groupBy("activity_year", "month")
         .agg(
-            F.count("*").alias("rows"),
+            F.sum("count").alias("rows"),
             distinct_sketch("numrun").alias("users"),
             distinct_sketch(F.when(F.col("is_advance"), F.col("numrun"))).alias("borrowers"),
         )

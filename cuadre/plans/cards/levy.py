@@ -18,6 +18,7 @@ from cuadre.operators.bands import with_bands
 from cuadre.operators.ordering import numbered_report
 from cuadre.operators.summaries import active_months, in_month_order, monthly_dense
 from cuadre.plans.cards.transactions import (
+    CARD_TABLES,
     DETAIL_ORDER,
     TRANSACTIONS,
     advance_types,
@@ -111,6 +112,7 @@ def run_advance_levy(
     tables: Tables, warehouse: Warehouse, *, run_date: date = LEVY_RUN_DATE
 ) -> RunResult:
     """Rebuild the levy detail and summary for the run date's year, if every advance has a levy."""
+    tables.require(*CARD_TABLES)
     year = run_date.year
     rows = levy_detail(tables, year)
     months = active_months(of_year(all_advances(tables), year), "fecha_transaccion")

@@ -14,6 +14,7 @@ from cuadre.functions.text import match_key
 from cuadre.operators.ordering import in_report_order
 from cuadre.operators.summaries import active_months, in_month_order, monthly_pivot
 from cuadre.plans.cards.transactions import (
+    CARD_TABLES,
     DETAIL_ORDER,
     TRANSACTIONS,
     card_holders,
@@ -129,6 +130,7 @@ def run_card_points(
     rules: PointsRules = PointsRules(),
 ) -> RunResult:
     """Rebuild the points detail and summary, together, for the year before the run date."""
+    tables.require(*CARD_TABLES)
     year = run_date.year - 1
     rows = points_detail(tables, year, rules)
     months = active_months(of_year(tables[TRANSACTIONS], year), "fecha_transaccion")

@@ -24,6 +24,7 @@ from cuadre.plans.cards.levy import (
     with_levy,
 )
 from cuadre.plans.cards.transactions import (
+    CARD_TABLES,
     DETAIL_ORDER,
     TRANSACTIONS,
     advance_types,
@@ -83,6 +84,7 @@ def run_strict_levy(
     tables: Tables, warehouse: Warehouse, *, run_date: date = LEVY_RUN_DATE
 ) -> RunResult:
     """Rebuild the levy detail and summary for the run date's year, if the counts reconcile."""
+    tables.require(*CARD_TABLES)
     transactions = of_year(tables[TRANSACTIONS], run_date.year)
     types = advance_types(tables).where(~F.col("is_purchase"))
     # Counted apart from the lookups, so that a row which they lose or double shows.

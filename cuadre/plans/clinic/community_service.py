@@ -77,6 +77,7 @@ def posting_rows(tables: Tables, year: int, rules: ServiceRules) -> tuple[DataFr
 
     The highest count may belong to an unknown doctor, or to the visits that name none.
     """
+    tables.require(VISITS, "empleado", "catalogo")
     visits = without_copies(tables[VISITS].where(in_year("fecha_atencion", year)))
     workloads = materialize(visits.groupBy("med_run").agg(F.count("*").alias("visits")))
     highest = workloads.agg(F.max("visits")).first()[0] or 0

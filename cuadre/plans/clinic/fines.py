@@ -52,6 +52,7 @@ def age_bands(tables: Tables) -> DataFrame:
 
 def late_bills(tables: Tables, year: int, daily_rates: Mapping[str, int], how: str) -> DataFrame:
     """Each bill due in the year and paid on a later day, joined to its patient and daily rate."""
+    tables.require(VISITS, "persona", "catalogo")
     late = tables[VISITS].where(in_year("fecha_venc_pago", year) & (payment_delay() > 0))
     patients = tables["persona"].withColumn("pac_run", F.col("numrun"))
     rate = first_match(((F.col("key") == name, pesos) for name, pesos in daily_rates.items()), 0)

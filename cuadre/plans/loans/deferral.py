@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cuadre.defaults import RUN_DATE
 from cuadre.functions.dates import shift_due_date
 from cuadre.functions.money import surcharged
-from cuadre.operators.ordering import numbered_report
+from cuadre.operators.ordering import numbered_report, top_per_group
 from cuadre.operators.summaries import near_group_max
 from cuadre.plans.loans.deferral_rules import (
     LOAN,
@@ -43,28 +43,17 @@ TAIL_NUMBERS = 2
 
 def judged_requests(tables: Tables, rules: DeferralRules) -> DataFrame:
     """All deferral requests, judged against the source schedule."""
+    tables.require("solicitud", "credito_cliente", SCHEDULE, "catalogo")
     terms = loan_terms(tables, last_instalments(tables[SCHEDULE]), rules)
     return judge_requests(tables["solicitud"], terms)
 
 
-def one_per_loan(judged: DataFrame) -> DataFrame:
-    """Keep each loan's earliest accepted request accepted, and call the others ``superseded``."""
-    earliest = judged.where(is_accepted()).groupBy(LOAN).agg(F.min("id_solicitud").alias("id"))
-    flags = earliest.select(F.col("id").alias("id_solicitud"), F.lit(True).alias("is_earliest"))
-    superseded = is_accepted() & F.col("is_earliest").isNull()
-    outcome = F.when(superseded, "superseded").otherwise(F.col("outcome"))
-    flagged = judged.join(flags, "id_solicitud", "left")
-    return flagged.withColumn("outcome", outcome).drop("is_earliest")
-
-
-def deferral_batch(
-    tables: Tables, run_date: date, rules: DeferralRules
-) -> tuple[DataFrame, DataFrame]:
-    """The deferrals of one batch, at most one per loan, and the requests that it does not apply."""
-    requests = one_per_loan(materialize(judged_requests(tables, rules)))
-    accepted = requests.where(is_accepted())
-    deferrals = with_waiver(accepted, "id_solicitud", tables, run_date.year - 1, rules)
-    return materialize(deferrals), requests.where(~is_accepted()).select(*REQUEST_COLUMNS)
+def first_deferrals(
+    judged: DataFrame, tables: Tables, run_date: date, rules: DeferralRules
+) -> DataFrame:
+    """The deferrals of one batch: each loan's earliest accepted request."""
+    earliest = top_per_group(judged.where(is_accepted()), [LOAN], ["id_solicitud"], 1)
+    return materialize(with_waiver(earliest, "id_solicitud", tables, run_date.year - 1, rules))
 
 
 def run_deferral_batch(
@@ -77,7 +66,13 @@ def run_deferral_batch(
     """Publish the source schedule with one deferral per loan applied, and the other requests."""
     if warehouse.has(APPLIED):
         raise ValueError(f"{warehouse.root.path} holds a deferral book, which a batch would erase")
-    deferrals, unapplied = deferral_batch(tables, run_date, rules)
+    judged = materialize(judged_requests(tables, rules))
+    deferrals = first_deferrals(judged, tables, run_date, rules)
+    unapplied = (
+        judged.join(deferrals, "id_solicitud", "anti")
+        .select(*REQUEST_COLUMNS)
+        .replace("accepted", "superseded", subset="outcome")
+    )
     with warehouse.release() as release:
         schedule = release.replace(SCHEDULE, apply_deferrals(tables[SCHEDULE], deferrals))
         rejects = release.replace(REJECTS, unapplied)
@@ -129,7 +124,7 @@ def schedule_tail_report(
 ) -> DataFrame:
     """List how each loan that the batch defers now ends: the numbers ``within`` of its highest."""
     tables = Tables.open(spark, source)
-    deferrals, _ = deferral_batch(tables, run_date, rules)
+    deferrals = first_deferrals(judged_requests(tables, rules), tables, run_date, rules)
     highest = (F.col("last_number") + F.col("cuotas_postergar")).alias("nro_cuota")
     schedule = apply_deferrals(tables[SCHEDULE], deferrals)
     tails = near_group_max(schedule, deferrals.select(LOAN, highest), "nro_cuota", within)
@@ -148,7 +143,7 @@ def waiver_overwrites(
     A waiver overwrites the payment columns, so this is the only trace of a real payment on them.
     """
     tables = Tables.open(spark, source)
-    deferrals, _ = deferral_batch(tables, run_date, rules)
+    deferrals = first_deferrals(judged_requests(tables, rules), tables, run_date, rules)
     waivers = deferrals.where("waived").withColumnRenamed("last_number", "nro_cuota")
     return waivers.join(tables[SCHEDULE], list(INSTALMENT_KEY)).select(
         *INSTALMENT_KEY,

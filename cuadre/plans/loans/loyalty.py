@@ -76,6 +76,7 @@ def with_reward(
 
 def reward_rows(tables: Tables, year: int, rules: LoyaltyRules) -> DataFrame:
     """The row of the reward table for every customer of a listed type."""
+    tables.require("cliente", "credito_cliente", "catalogo")
     return with_reward(listed_customers(tables), tables["credito_cliente"], year, rules).select(
         "nro_cliente",
         run_by_length("numrun", "dvrun").alias("run_cliente"),

@@ -39,6 +39,7 @@ SECOND_KEYS = {"cliente": ("numrun",), "empleado": ("numrun_emp",)}
 def source_tables_check(spark: SparkSession, source: Source) -> DataFrame:
     """Check every table's schema, then count nulls, blanks and damaged text in one scan of each."""
     tables = Tables.open(spark, source)
+    tables.require(*TABLES)
     profiles = (
         tables[name]
         .agg(F.array(*map(_profile, spec.schema)).alias("columns"))
@@ -55,6 +56,7 @@ def source_key_check(spark: SparkSession, source: Source) -> DataFrame:
     key is not ``sound`` if it has conflicts or nulls, or copies in a table that should have none.
     """
     tables = Tables.open(spark, source)
+    tables.require(*TABLES)
     keys = [(name, spec.key) for name, spec in TABLES.items() if spec.key]
     checked = (_key_check(tables, name, key) for name, key in [*keys, *SECOND_KEYS.items()])
     return reduce(DataFrame.unionByName, checked)
@@ -66,6 +68,7 @@ def orphan_references(spark: SparkSession, source: Source) -> DataFrame:
     All keys are counted by value before one join checks them, so no value is hot in it.
     """
     tables = Tables.open(spark, source)
+    tables.require(*FOREIGN_KEYS, "persona", "catalogo")
     place = ["table_name", "column_name"]
     used = (
         reduce(DataFrame.unionByName, (_foreign_values(tables, name) for name in FOREIGN_KEYS))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from functools import cached_property
 from os import PathLike
@@ -41,18 +42,15 @@ class Tables:
         return source if isinstance(source, cls) else cls(spark, source)
 
     def __getitem__(self, name: str) -> DataFrame:
-        self.require(name)
+        if name not in self._frames:
+            self._frames[name] = self._read(name)
         return self._frames[name]
 
     def require(self, *names: str) -> None:
         """Open and check tables now, so that a long run cannot fail on them halfway."""
-        for name in names:
-            if name in self._frames:
-                continue
-            if self._folder is None:
-                raise KeyError(f"neither a frame nor a folder was given for table {name}")
-            stored = self.spark.read.parquet(f"{self._folder}/{name}.parquet")
-            self._frames[name] = conform(stored, name)
+        # Opening a table is mostly waiting for its list of files, so they are opened side by side.
+        with ThreadPoolExecutor() as pool:
+            list(pool.map(self.__getitem__, names))
 
     @cached_property
     def small_catalog(self) -> DataFrame | None:
@@ -72,6 +70,11 @@ class Tables:
         """These tables, with one of them as it stood when ``day`` began."""
         return self.replacing(**{name: self[name].where(F.col("fecha_carga") < F.lit(day))})
 
+    def _read(self, name: str) -> DataFrame:
+        if self._folder is None:
+            raise KeyError(f"neither a frame nor a folder was given for table {name}")
+        return conform(self.spark.read.parquet(f"{self._folder}/{name}.parquet"), name)
+
 
 Source = str | PathLike | Tables
 

@@ -10,7 +10,7 @@ from cuadre.plans.cards.levy_reports import levy_audit_sample
 from cuadre.plans.cards.transactions import TRANSACTIONS
 from cuadre.plans.clinic.reports import approx_rolling_patients
 from cuadre.sources.tables import Tables
-from tests.support import rows_of, sql_rows
+from tests.support import AS_IF_LARGE, rows_of, settings, sql_rows
 
 DATED = """
     WITH dated AS (
@@ -36,13 +36,15 @@ def assert_distinct_counts(actual, exact, exact_columns):
             assert (estimate == 0) == (count == 0)
 
 
-def test_active_customers(spark, folder):
+@pytest.mark.parametrize("size", [{}, AS_IF_LARGE], ids=["small", "large"])
+def test_active_customers(spark, folder, size):
     exact = f"""{DATED}
         SELECT y, coalesce(m, 0), count(*), count(DISTINCT numrun),
                count(DISTINCT numrun) FILTER (is_advance)
         FROM dated JOIN tarjeta_cliente USING (nro_tarjeta) JOIN cliente USING (numrun)
         GROUP BY y, ROLLUP (m)"""
-    actual = rows_of(estimates.approx_active_customers(spark, folder))
+    with settings(spark, size):
+        actual = rows_of(estimates.approx_active_customers(spark, folder))
     assert_distinct_counts(actual, sql_rows(exact, folder), exact_columns=3)
 
 
