@@ -12,6 +12,7 @@ from argparse import SUPPRESS, ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from functools import partial
 from importlib import import_module
+from itertools import chain
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +29,7 @@ from cuadre.streaming.feeds import Feed
 
 REFUSED = 3
 
+_PACKAGES = ("cuadre.plans", "cuadre.models", "cuadre.streaming")
 _PURPOSES = {
     "run": "run a job that publishes tables",
     "query": "compute a report",
@@ -38,7 +40,9 @@ _PURPOSES = {
 def find_commands() -> dict[str, dict[str, Callable]]:
     """The library's jobs, queries and streams, by kind and name."""
     commands = {kind: {} for kind in _PURPOSES}
-    for module in pkgutil.walk_packages(cuadre.__path__, "cuadre."):
+    packages = map(import_module, _PACKAGES)
+    walks = (pkgutil.walk_packages(one.__path__, f"{one.__name__}.") for one in packages)
+    for module in chain.from_iterable(walks):
         for name, function in inspect.getmembers(import_module(module.name), inspect.isfunction):
             signature = inspect.signature(function)
             leading = list(signature.parameters)[:2]
