@@ -57,12 +57,13 @@ class ByteModel:
             rows = keys.astype(np.uint16)
             keys >>= ROW_BITS
             windows, repeats = runs(keys)
-            costs = np.concatenate([self._costs(some) for some in _in_slices(windows)])
+            costs = np.concatenate([self.window_costs(some) for some in _in_slices(windows)])
             lengths += np.bincount(rows, minlength=len(texts))
             bits += np.bincount(rows, np.repeat(costs, repeats), len(texts))
         return lengths, bits
 
-    def _costs(self, windows: np.ndarray) -> np.ndarray:
+    def window_costs(self, windows: np.ndarray) -> np.ndarray:
+        """The bits that the last byte of each window takes; a window is a little-endian number."""
         bits = _Bits(windows, len(self.counts))
         log_odds = _Prediction(self.parameters, bits, *bits.look_up(self.counts)).refined
         against = log_odds * (1 - 2 * bits.value)
@@ -90,7 +91,7 @@ def fit_byte_model(documents: DataFrame, table_bits: int) -> ByteModel:
     learned = windows.mapInArrow(partial(_learn, counts), "place bigint, value float, use double")
     mean = F.sum(F.col("value") * F.col("use")) / F.sum("use")
     averaged = learned.groupBy("place").agg(mean.alias("value")).toArrow()
-    parameters = _first_parameters()
+    parameters = first_parameters()
     parameters[averaged["place"].to_numpy()] = averaged["value"].to_numpy()
     return ByteModel(counts, parameters)
 
@@ -157,7 +158,8 @@ class _Prediction:
         return places, np.vstack([mixer_error * self.inputs, *slopes])
 
 
-def _first_parameters() -> np.ndarray:
+def first_parameters() -> np.ndarray:
+    """Where learning starts: equal weights, and a map that changes nothing."""
     parameters = np.zeros(_PARAMETERS, np.float32)
     parameters[:_MIXER_SIZE] = _FIRST_WEIGHT
     return parameters
@@ -230,7 +232,7 @@ def _learn(counts: np.ndarray, batches: Iterable[pa.RecordBatch]) -> Iterator[pa
     A bit is taken out of the counts that predict it. Otherwise the longest context would always
     seem right, and the mixer would trust it on new text too.
     """
-    parameters, use, squares = _first_parameters(), np.zeros(_PARAMETERS), np.ones(_PARAMETERS)
+    parameters, use, squares = first_parameters(), np.zeros(_PARAMETERS), np.ones(_PARAMETERS)
     for bits, count in _weighted_bits(batches, len(counts), _WINDOWS_PER_STEP):
         zeros, ones = bits.look_up(counts)
         prediction = _Prediction(parameters, bits, zeros - (1 - bits.value), ones - bits.value)

@@ -39,7 +39,7 @@ def encode_documents(documents: DataFrame, model: PieceModel) -> DataFrame:
     A null or empty text has just those two. Of merges with equal scores the leftmost comes first,
     and control pieces such as ``<s>`` in a text are ordinary text. Every row is kept.
     """
-    ids = per_text(_Encoder(model).encode, "binary", chunk_bytes=_CHUNK_BYTES)
+    ids = per_text(Encoder(model).encode, "binary", chunk_bytes=_CHUNK_BYTES)
     return documents.withColumn("ids", ids)
 
 
@@ -49,7 +49,7 @@ def decode_documents(encoded: DataFrame, model: PieceModel) -> DataFrame:
     Null ids and control ids spell nothing, and each byte that is not part of a character becomes
     U+FFFD. An id outside the vocabulary is an error.
     """
-    decoder = _Decoder(model)
+    decoder = Decoder(model)
 
     def decode(ids: pa.Array) -> pa.Array:
         return decoder.decode(ids)
@@ -59,7 +59,7 @@ def decode_documents(encoded: DataFrame, model: PieceModel) -> DataFrame:
 
 def round_trip(documents: DataFrame, model: PieceModel) -> DataFrame:
     """:func:`encode_documents` and then :func:`decode_documents`, in one visit to Python."""
-    encoder, decoder = _Encoder(model), _Decoder(model)
+    encoder, decoder = Encoder(model), Decoder(model)
 
     def there_and_back(texts: pa.Array) -> pa.StructArray:
         ids = encoder.encode(texts)
@@ -80,13 +80,14 @@ def piece_digests(spark: SparkSession, folder: str, tokenizers: str | None = Non
     )
 
 
-class _Encoder:
-    """Only the model is sent to a task. The automaton and the memories are made there."""
+class Encoder:
+    """Turns texts into ids. Only the model is sent to a task; the automaton is built there."""
 
     def __init__(self, model: PieceModel) -> None:
         self.model = model
 
     def encode(self, texts: pa.Array) -> pa.Array:
+        """The packed ids of each text of a chunk."""
         begin, end = _pack([self.model.begin_id]), _pack([self.model.end_id])
         lead = " " * self.model.adds_leading_space
         table, encoded = self._table, []
@@ -170,7 +171,9 @@ class _PrefixTable:
             symbols[place : place + 2] = [symbols[place] + symbols[place + 1]]
 
 
-class _Decoder:
+class Decoder:
+    """Turns ids into texts."""
+
     def __init__(self, model: PieceModel) -> None:
         self._surfaces = pa.array(model.surfaces, pa.binary())
         self._is_silent = np.array([not surface for surface in model.surfaces])
@@ -179,6 +182,7 @@ class _Decoder:
             self._has_added_space[number] = model.adds_leading_space and piece.startswith(" ")
 
     def decode(self, packed: pa.Array) -> pa.Array:
+        """The text of each value of packed ids, without the space that encoding put in front."""
         lists = id_lists(packed)
         surfaces = pa.ListArray.from_arrays(lists.offsets, self._surfaces.take(lists.values))
         spelt = pc.binary_join(surfaces, pa.scalar(b"")).to_pylist()

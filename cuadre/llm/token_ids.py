@@ -25,7 +25,7 @@ def tokenizer_file(name: str, folder: str | None = None) -> Path:
     return Path(folder, name)
 
 
-def id_lists(packed: pa.Array) -> pa.ListArray:
+def id_lists(packed: pa.Array) -> pa.Array:
     """Binary values as lists of ids; a null value has none."""
     data, lengths = utf8_bytes(packed.fill_null(b""))
     if (lengths % ID.itemsize).any():
@@ -35,4 +35,4 @@ def id_lists(packed: pa.Array) -> pa.ListArray:
 
 def unpack_ids(column: Column | str) -> Column:
     """A binary column of ids as an ``array<bigint>``."""
-    return F.arrow_udf(id_lists, "array<bigint>", F.ArrowUDFType.SCALAR)(column)
+    return F.arrow_udf(id_lists, "array<bigint>")(column)
