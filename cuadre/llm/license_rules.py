@@ -8,7 +8,7 @@ from dataclasses import dataclass, field
 
 # A sentence is legal text if it holds one of these. Every known sentence below must hold one.
 KEYWORDS = (
-    r"licen[sc]|copyright|©|rights\s+reserved|permission|redistribut|warrant|liab|public\s+domain"
+    r"licen[sc]|copyright|©|rights\s+reserved|permission|redistribut|warrant|\bliab|public\s+domain"
     r"|advertising|(?:released|distributed|available|published|provided|offered)\s+under"
 )
 
@@ -70,11 +70,11 @@ SENTENCES = {
     "COPYRIGHT": r"\bcopyright (?:c |copyright )?\d{4}",
 }
 
-# Licences as sequences of identifiers. Rules apply in this order and use up what they match, so the
-# four clauses of a licence are not also read as its first two. Names are SPDX's where it has one.
+# Licences as sequences of identifiers. Rules apply in this order and use up what they match, so a
+# grant of later versions is not also read as one of a single version. Names follow SPDX.
 RULES = (
-    ("BSD-4-Clause", "BSD_PERMISSION BSD_SOURCE BSD_BINARY BSD_ADVERTISING BSD_ENDORSEMENT"),
-    ("BSD-3-Clause", "BSD_PERMISSION BSD_SOURCE BSD_BINARY BSD_ENDORSEMENT"),
+    ("BSD-4-Clause", "BSD_PERMISSION BSD_SOURCE BSD_BINARY BSD_ADVERTISING BSD_ENDORSEMENT AS_IS"),
+    ("BSD-3-Clause", "BSD_PERMISSION BSD_SOURCE BSD_BINARY BSD_ENDORSEMENT AS_IS"),
     ("BSD-2-Clause", "BSD_PERMISSION BSD_SOURCE BSD_BINARY AS_IS"),
     ("MIT", "MIT_PERMISSION MIT_NOTICE"),
     ("ISC", "ISC_PERMISSION AS_IS"),

@@ -18,9 +18,9 @@ from cuadre.llm.license_rules import LicenseRules
 UNKNOWN = "UNKNOWN"
 ALL_RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
 
-_COMMENT_MARK = r"(?m)^[ \t]*+(?:<!--|[/*#;%>!-]++)"
+_COMMENT_MARK = r"(?m)^[ \t/*#;%<>!-]++"
 _SENTENCE_END = (
-    r"[.!?](?<!\b(?i:v|ver|no|inc|ltd|co|corp)\.)\s++|\n[ \t\r]*+\n"
+    r"[.!?](?<!\b(?i:v|ver|no|inc|ltd|co|corp)\.)\s++|[:\n][ \t\r]*+\n"
     r"|\n(?=[ \t]*+(?:Copyright|SPDX|Licen[sc]e[d:]|Released|Permission is|All rights))"
 )
 
