@@ -46,7 +46,10 @@ _CONTROL_TAG = re.compile(r"<\|(im_start|im_end)\|>")
 _LAYOUTS, _SHAPES, _ARRIVALS, _SPEAKERS = 24, 4, 4, 4096
 _FEATURE_STARTS = np.cumsum([0, _LAYOUTS, _SHAPES, _ARRIVALS, _SPEAKERS]).tolist()
 _ABSENT = _FEATURE_STARTS[-1]
-_SMOOTHING = 0.1
+_UNMARKED_LAYOUTS = _LAYOUTS // 3
+_PRIOR_COUNT = 0.01
+# The share of turns expected out of order, however tidy the labelled transcripts were.
+_DISORDER = 0.05
 
 _TURN = pa.struct(
     {"role": pa.string(), "content": pa.string(), "start": pa.int64(), "end": pa.int64()}
@@ -111,19 +114,19 @@ def fit_transcript_model(labelled: DataFrame, roles: Sequence[str] = ROLES) -> T
     states = 2 * len(roles)
     table = np.zeros((_ABSENT + 1 + states + 1, states))
     table[counts["event"].to_numpy(), counts["state"].to_numpy()] = counts["count"].to_numpy()
+    # Until examples say otherwise, a line without a marker continues its turn.
+    table[:_UNMARKED_LAYOUTS, 1::2] += 1
 
     emissions = np.zeros((_ABSENT + 1, states))
-    for low, high in pairwise(_FEATURE_STARTS):
+    for (low, high), doubt in zip(pairwise(_FEATURE_STARTS), (0, 0, _DISORDER, 0)):
         # A value that was never seen, such as a new name, speaks for no state.
         seen = low + np.flatnonzero(table[low:high].any(axis=1))
-        smoothed = table[seen] + _SMOOTHING
-        emissions[seen] = np.log(smoothed / smoothed.sum(axis=0))
-
-    before, after = np.indices((states + 1, states))
-    is_possible = (after % 2 == 0) | (after // 2 == before // 2)
-    steps = (table[_ABSENT + 1 :] + _SMOOTHING) * is_possible
-    shares = steps / steps.sum(axis=1, keepdims=True)
-    transitions = np.log(shares, out=np.full(shares.shape, -np.inf), where=is_possible)
+        emissions[seen] = _log_shares(table[seen], doubt)
+
+    transitions = np.full((states + 1, states), -np.inf)
+    for before, steps in enumerate(table[_ABSENT + 1 :]):
+        possible = [state for state in range(states) if state % 2 == 0 or state == before | 1]
+        transitions[before, possible] = _log_shares(steps[possible], _DISORDER)
     return TranscriptModel(tuple(roles), transitions, emissions)
 
 
@@ -143,6 +146,12 @@ def format_transcripts(transcripts: DataFrame, model: TranscriptModel) -> DataFr
     return with_fields(transcripts, per_text(parse, kind, "transcript"))
 
 
+def _log_shares(counts: np.ndarray, doubt: float) -> np.ndarray:
+    """Smoothed log shares along the first axis, with the share ``doubt`` spread evenly."""
+    smoothed = counts + _PRIOR_COUNT
+    return np.log((1 - doubt) * smoothed / smoothed.sum(axis=0) + doubt / max(len(counts), 1))
+
+
 def _render(turns: Iterable[tuple[str, str]]) -> dict:
     rows, parts, written = [], [], 0
     for role, raw in turns:
@@ -167,7 +176,7 @@ def _features(lines: Sequence[str]) -> np.ndarray:
     for line, marker in zip(lines, markers):
         text = line.strip()
         marking = 0 if not marker else 1 if marker.lastindex == style else 2
-        layout = marking * 8 + in_code * 4 + follows_blank * 2 + bool(markers[0])
+        layout = marking * _UNMARKED_LAYOUTS + in_code * 4 + follows_blank * 2 + bool(markers[0])
         shape = 0 if not text else 1 if text[-1] == "?" else 2 if line[0] in " \t>-" else 3
         values = [layout, shape]
         if marker:
