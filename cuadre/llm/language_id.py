@@ -64,12 +64,12 @@ class LanguageFilters:
         counts = [words.sum_per_text(row) for row in self._popcounts(words.vocabulary)]
         shares = np.stack(counts[1:], axis=1) / np.maximum(counts[0], 1)[:, None]
         rates = self.false_positive_rates
-        corrected = (shares - rates) / np.maximum(1 - rates, 1e-9)
+        corrected = np.clip((shares - rates) / np.maximum(1 - rates, 1e-9), 0, 1)
         has_letter = pc.match_substring_regex(texts, r"\pL")
         best = pa.array(self.languages).take(corrected.argmax(axis=1))
         return struct_of(
             lang_pred=pc.if_else(has_letter, best, UNDETERMINED),
-            score=pc.if_else(has_letter, corrected.max(axis=1).clip(0, 1), 0.0),
+            score=pc.if_else(has_letter, corrected.max(axis=1), 0.0),
         )
 
     def _popcounts(self, words: pa.Array) -> np.ndarray:
