@@ -40,6 +40,7 @@ _PARAMETERS = _MIXER_SIZE + 256 * _KNOTS
 _LEARNING_RATE = 0.05
 _WINDOWS_PER_STEP = 256
 _WINDOWS_AT_ONCE = 2048
+_KEYS_AT_ONCE = 1 << 18
 _TABLE_PARTS = 64
 
 
@@ -166,25 +167,30 @@ def first_parameters() -> np.ndarray:
 
 
 def _sorted_windows(texts: pa.Array) -> Iterator[np.ndarray]:
-    """Every window of a chunk above the number of its row, in sorted lots of bounded size.
-
-    A text is taken with A to Z in lower case and with one space between its words.
-    """
-    words = pc.ascii_split_whitespace(pc.ascii_trim_whitespace(pc.ascii_lower(texts)))
+    """Every window of a chunk above the number of its row, in small slices of sorted lots."""
+    data, rows = _token_bytes(texts)
     lead = _PREDICTORS - 1
-    joined = pc.binary_join(words.cast(pa.list_(pa.string())), " ")
-    data, lengths = utf8_bytes(pc.binary_join_element_wise(_END * lead, joined, _END, ""))
-    rows = np.repeat(np.arange(len(texts), dtype=np.uint16), lengths)
-    is_whole = np.ones(len(data), bool)
-    is_whole[np.cumsum(lengths)[:, None] - 1 - np.arange(lead)] = False
-    from_each_byte = np.ndarray(len(data), "<u8", np.pad(data, (0, 8)), strides=(1,))
-    for first in range(0, len(data) - lead, CHUNK_BYTES):
+    from_each_byte = np.ndarray(len(data) - lead, "<u8", np.pad(data, (0, 8)), strides=(1,))
+    is_whole = rows[:-lead] == rows[lead:]
+    for first in range(0, len(is_whole), CHUNK_BYTES):
         lot = slice(first, first + CHUNK_BYTES)
         keys = from_each_byte[lot][is_whole[lot]]
         keys <<= ROW_BITS
-        keys |= rows[lot][is_whole[lot]]
+        keys |= rows[lead:][lot][is_whole[lot]]
         keys.sort()
-        yield keys
+        yield from _in_slices(keys, _KEYS_AT_ONCE)
+
+
+def _token_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes to model, each with the number of its row.
+
+    A text is taken with A to Z in lower case and one space between its words, and is framed by ends.
+    """
+    trimmed = pc.ascii_trim_whitespace(pc.ascii_lower(texts))
+    spaced = pc.replace_substring_regex(trimmed, r"[ \t-\r]{2,}|[\t-\r]", " ")
+    framed = pc.binary_join_element_wise(_END * (_PREDICTORS - 1), spaced, _END, "")
+    data, lengths = utf8_bytes(framed)
+    return data, np.repeat(np.arange(len(texts), dtype=np.uint16), lengths)
 
 
 def _in_slices(values: np.ndarray, size: int = _WINDOWS_AT_ONCE) -> Iterator[np.ndarray]:

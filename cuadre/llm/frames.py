@@ -1,5 +1,6 @@
 """DataFrame steps that several operators share."""
 
+import gc
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
@@ -13,12 +14,12 @@ from cuadre.sources.scratch import materialize
 # The columns by which :func:`in_tiles` tells the tiles of a group apart.
 TILE = ("low_block", "high_block")
 
-_BATCH_BYTES = 2 * CHUNK_BYTES
+_BATCH_BYTES = CHUNK_BYTES * 3 // 4
 _BITMAP_WORDS = 1 << 20
 
 
 def use_small_batches(spark: SparkSession) -> None:
-    """Have a session send Python 8 MB at a time; its own limits suit rows, not whole documents."""
+    """Have a session send Python 3 MB at a time; its own limits suit rows, not whole documents."""
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", _BATCH_BYTES)
 
 
@@ -38,6 +39,13 @@ def whole_text(column: str = "text") -> Column:
     return F.make_valid_utf8(F.coalesce(column, F.lit(""))).alias(column)
 
 
+def free_memory() -> None:
+    """Give back what earlier work left behind in a Python worker, which Spark uses again."""
+    gc.collect()
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def per_text(
     compute: Callable[[pa.Array], pa.Array],
     kind: str,
@@ -46,14 +54,18 @@ def per_text(
 ) -> Column:
     """A column of type ``kind`` that is computed from the texts, a bounded chunk at a time."""
 
-    def in_chunks(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(texts[rows]) for rows in chunk_bounds(texts, chunk_bytes)])
+    def in_chunks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        free_memory()
+        for texts in batches:
+            chunks = chunk_bounds(texts, chunk_bytes)
+            yield pa.concat_arrays([compute(texts[rows]) for rows in chunks])
 
     return F.arrow_udf(in_chunks, kind)(whole_text(column))
 
 
 def text_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The rows of a partition in chunks that hold a bounded amount of ``text``."""
+    free_memory()
     for batch in batches:
         for rows in chunk_bounds(batch["text"]):
             yield batch[rows]
