@@ -42,7 +42,7 @@ _LINE_BREAK = re.compile(r"\r?\n")
 _CLOSING_TAG = re.compile(r"<\|(?:im_end|end)\|>\Z")
 _CONTROL_TAG = re.compile(r"<\|(im_start|im_end)\|>")
 
-# The values of the four features of a line. A line without a marker has only the first two.
+# The values of the four features of a line. Only a marker outside code has the last two.
 _LAYOUTS, _SHAPES, _ARRIVALS, _SPEAKERS = 24, 4, 4, 4096
 _FEATURE_STARTS = np.cumsum([0, _LAYOUTS, _SHAPES, _ARRIVALS, _SPEAKERS]).tolist()
 _ABSENT = _FEATURE_STARTS[-1]
@@ -62,19 +62,24 @@ class TranscriptModel:
     """Log probabilities by state: ``2 * r`` opens a turn of role ``r``, ``2 * r + 1`` continues it.
 
     ``transitions`` has a row per earlier state and a last one for the first line. ``emissions`` has
-    a row per value of a feature.
+    a row per value of a feature. ``names_a_role`` is true for the speakers who nearly always had
+    the same role; the order in which speakers arrive counts only for the others.
     """
 
     roles: Sequence[str]
     transitions: np.ndarray
     emissions: np.ndarray
+    names_a_role: np.ndarray
 
     def parse(self, transcript: str) -> list[tuple[str, str]]:
         """The role and content of each turn."""
         lines = _LINE_BREAK.split(transcript.strip())
         if lines == [""]:
             return []
-        states = self.likeliest_states(self.emissions[_features(lines)].sum(axis=1))
+        features = _features(lines)
+        _, _, arrivals, speakers = features.T
+        arrivals[self.names_a_role[speakers]] = _ABSENT
+        states = self.likeliest_states(self.emissions[features].sum(axis=1))
         firsts = [place for place, state in enumerate(states) if state % 2 == 0]
         turns = []
         for first, end in pairwise([*firsts, len(lines)]):
@@ -100,8 +105,8 @@ class TranscriptModel:
 def fit_transcript_model(labelled: DataFrame, roles: Sequence[str] = ROLES) -> TranscriptModel:
     """Learn from transcripts that are cut into ``segments``, an array of ``role`` and ``text``.
 
-    A segment's text is one turn as it was written, marker and all; joined by line feeds they are the
-    transcript. A null text is empty, and a segment whose role is not one of ``roles`` teaches
+    A segment's text is one turn as it was written, marker and all; joined by line feeds they are
+    the transcript. A null text is empty, and a segment whose role is not one of ``roles`` teaches
     nothing. A model that learned nothing reads every transcript as turns of the first role.
     """
     counts = (
@@ -127,16 +132,18 @@ def fit_transcript_model(labelled: DataFrame, roles: Sequence[str] = ROLES) -> T
     for before, steps in enumerate(table[_ABSENT + 1 :]):
         possible = [state for state in range(states) if state % 2 == 0 or state == before | 1]
         transitions[before, possible] = _log_shares(steps[possible], _DISORDER)
-    return TranscriptModel(tuple(roles), transitions, emissions)
+    openings = table[: _ABSENT + 1, ::2]
+    names_a_role = openings.max(axis=1) > (1 - _DISORDER) * openings.sum(axis=1)
+    return TranscriptModel(tuple(roles), transitions, emissions, names_a_role)
 
 
 def format_transcripts(transcripts: DataFrame, model: TranscriptModel) -> DataFrame:
     """Add, or replace, the ``turns`` of each whole ``transcript`` and their ``rendered`` ChatML.
 
-    A turn has a ``role``, its ``content`` without marker or outer white space, and the ``start`` and
-    ``end`` of that content in the rendered text, in code points, for masking the loss. ChatML's two
-    tags lose their bars inside a content, so no text can forge a turn. A null or blank transcript
-    has no turns. Of equally likely readings, the earlier role wins. Every row is kept.
+    A turn has a ``role``, its ``content`` without marker or outer white space, and the ``start``
+    and ``end`` of that content in the rendered text, in code points, for masking the loss. ChatML's
+    two tags lose their bars inside a content, so no text can forge a turn. A null or blank
+    transcript has no turns. Of equally likely readings, the earlier role wins. Every row is kept.
     """
 
     def parse(texts: pa.Array) -> pa.StructArray:
@@ -172,26 +179,34 @@ def _features(lines: Sequence[str]) -> np.ndarray:
     markers = [_MARKER.match(line) for line in lines]
     style = next((marker.lastindex for marker in markers if marker), None)
     arrivals: dict[str, int] = {}
-    features, in_code, follows_blank = [], False, True
-    for line, marker in zip(lines, markers):
+    features, follows_blank = [], True
+    for line, marker, in_code in zip(lines, markers, _in_code(lines)):
         text = line.strip()
         marking = 0 if not marker else 1 if marker.lastindex == style else 2
         layout = marking * _UNMARKED_LAYOUTS + in_code * 4 + follows_blank * 2 + bool(markers[0])
         shape = 0 if not text else 1 if text[-1] == "?" else 2 if line[0] in " \t>-" else 3
         values = [layout, shape]
-        if marker:
+        if marker and not in_code:
             name = marker[marker.lastindex].lower()
             arrival = arrivals.get(name, len(arrivals))
-            if marking == 1 and not in_code:
+            if marking == 1:
                 arrivals[name] = arrival
             values += [min(arrival, _ARRIVALS - 1), zlib.crc32(name.encode()) % _SPEAKERS]
         placed = [start + value for start, value in zip(_FEATURE_STARTS, values)]
         features.append(placed + [_ABSENT] * (4 - len(placed)))
-        in_code ^= text.count("```") % 2 == 1
         follows_blank = not text
     return np.array(features)
 
 
+def _in_code(lines: Sequence[str]) -> list[bool]:
+    """Which lines lie in a fenced block; a fence that is never closed opens none."""
+    fences = [place for place, line in enumerate(lines) if line.count("```") % 2]
+    inside = [False] * len(lines)
+    for opening, closing in zip(fences[::2], fences[1::2]):
+        inside[opening + 1 : closing + 1] = [True] * (closing - opening)
+    return inside
+
+
 def _count_events(
     roles: Sequence[str], batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:

@@ -37,7 +37,7 @@ def model(spark):
 
 def test_held_out_transcripts_give_back_their_turns(model):
     chats = [chat(seed) for seed in range(1000, 1200)]
-    right = [model.parse("\n".join(text for _, text in written)) == turns for turns, written in chats]
+    right = [model.parse("\n".join(text for _, text in raw)) == turns for turns, raw in chats]
     assert np.mean(right) >= 0.99
 
 
@@ -51,6 +51,11 @@ def test_a_known_marker_outweighs_the_usual_order(model):
     assert [role for role, _ in turns] == ["assistant", "user", "user", "assistant"]
 
 
+def test_a_fence_that_is_never_closed_hides_no_turn(model):
+    turns = model.parse("User: see\n```\nBot: what?")
+    assert turns == [("user", "see\n```"), ("assistant", "what?")]
+
+
 @pytest.mark.parametrize("seed", range(5))
 def test_viterbi_finds_the_likeliest_of_all_paths(model, seed):
     evidence = np.random.default_rng(seed).normal(0, 6, (5, 6))
@@ -59,7 +64,8 @@ def test_viterbi_finds_the_likeliest_of_all_paths(model, seed):
         steps = sum(model.transitions[step] for step in pairwise((-1, *path)))
         return steps + evidence[range(5), path].sum()
 
-    assert tuple(model.likeliest_states(evidence)) == max(product(range(6), repeat=5), key=likelihood)
+    paths = product(range(6), repeat=5)
+    assert tuple(model.likeliest_states(evidence)) == max(paths, key=likelihood)
 
 
 def test_rendering_is_canonical_and_cannot_be_forged(spark, model):
