@@ -17,8 +17,8 @@ _PRINTABLE_BYTES = (*range(33, 127), *range(161, 173), *range(174, 256))
 class BytePairTokenizer:
     """A tokenizer file that can be sent to tasks. Special tokens in a text are ordinary text.
 
-    Plain byte-level BPE whose ids follow the order of its merges is run by ``tiktoken``, which gives
-    the same ids several times faster. Everything else is run by ``tokenizers``.
+    Plain byte-level BPE whose ids follow the order of its merges is run by ``tiktoken``, which
+    gives the same ids several times faster. Everything else is run by ``tokenizers``.
     """
 
     def __init__(self, path: str | PathLike) -> None:
@@ -58,7 +58,9 @@ class BytePairTokenizer:
             for token, number in definition["model"]["vocab"].items()
             if token not in special
         }
-        return tiktoken.Encoding("", pat_str=_WORD_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        return tiktoken.Encoding(
+            "byte_pairs", pat_str=_WORD_PATTERN, mergeable_ranks=ranks, special_tokens={}
+        )
 
 
 def _is_plain(definition: dict) -> bool:

@@ -48,15 +48,10 @@ class Feistel:
         return F.aggregate(F.lit(rounds[::sign]), digits.cast("array<bigint>"), one_round)
 
     def permute_within(self, values: Column, spans: Sequence[range]) -> Column:
-        """Map an array of numbers to another, each staying in the one of ``spans`` that it is in."""
+        """Map an array of numbers to another, each staying within its own one of the ``spans``."""
 
         def locate(value: Column) -> Column:
-            return F.coalesce(
-                *(
-                    F.when(value.between(span[0], span[-1]), _place(value, span))
-                    for span in spans
-                )
-            )
+            return F.coalesce(*(_place(value, span) for span in spans))
 
         def permuted(places: Column) -> Column:
             digits = let(places["radix"], lambda radices: self.permute(places["digit"], radices))
@@ -66,5 +61,7 @@ class Feistel:
 
 
 def _place(value: Column, span: range) -> Column:
-    low = F.lit(span.start)
-    return F.struct((value - low).alias("digit"), low.alias("low"), F.lit(len(span)).alias("radix"))
+    """A value as a digit of a span; null if it lies outside."""
+    low, radix = F.lit(span.start).alias("low"), F.lit(len(span)).alias("radix")
+    digit = (value - span.start).alias("digit")
+    return F.when(value.between(span[0], span[-1]), F.struct(digit, low, radix))

@@ -34,7 +34,8 @@ _MEASURES = (
 class LanguageModel:
     """The byte model, all ``words`` with their counts, and the ``frequent`` ones among them.
 
-    ``tokens`` and ``distinct_tokens`` count the end too, which occurs once in each of the ``texts``.
+    ``tokens`` and ``distinct_tokens`` count the end too, which occurs once in each of the
+    ``texts``.
     """
 
     bytes: ByteModel
@@ -50,8 +51,9 @@ def fit_language_model(
 ) -> LanguageModel:
     """Learn from all of every ``text``; a null text is empty and a repeated row counts again.
 
-    The table of the byte model has ``2**table_bits`` slots of eight bytes; give it more for a corpus
-    in many scripts. ``frequent_words`` bounds the words sent to every task and changes no score.
+    The table of the byte model has ``2**table_bits`` slots of eight bytes; give it more for a
+    corpus in many scripts. ``frequent_words`` bounds the words sent to every task and changes no
+    score.
     """
     words = materialize(
         documents.select(whole_text())

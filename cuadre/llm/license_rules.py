@@ -64,7 +64,7 @@ SENTENCES = {
     "PUBLIC_DOMAIN": "(?<!not )(?:dedicated to|released into|placed in|is in) the public domain",
     "AS_IS": "provided .{0,80}as is|on an as is basis|without any warranty",
     "NO_LIABILITY": "in no event shall .{0,120}be liable",
-    "WHERE_TO_READ": "(?:obtain|have received|if) a copy of the|see the .{0,40}for (?:more|the spec)",
+    "POINTER": "(?:obtain|have received|if) a copy of the|see the .{0,40}for (?:more|the specific)",
     "DENIED": DENIAL,
     "RESERVED": "all rights reserved",
     "COPYRIGHT": r"\bcopyright (?:c |copyright )?\d{4}",

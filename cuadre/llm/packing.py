@@ -1,9 +1,9 @@
 """Documents packed into training sequences of a fixed length, without needless cuts.
 
 Only a document longer than a sequence is cut. The pieces are dealt evenly into lots, each with the
-whole corpus's mix of lengths, and every lot is packed by a task of its own (:mod:`cuadre.llm.bins`).
-Dealing is by row number, so no source or group of copies can crowd a lot. It costs about half a
-sequence per lot of several thousand.
+whole corpus's mix of lengths, and every lot is packed by a task of its own
+(:mod:`cuadre.llm.bins`). Dealing is by row number, so no source or group of copies can crowd a lot.
+It costs about half a sequence per lot of several thousand.
 """
 
 import math

@@ -42,7 +42,7 @@ _ANY_SIGN = "[0-9@=:]"
 
 @dataclass(frozen=True)
 class Format:
-    """A kind of value: the ``pattern`` of candidates, and their ``pseudonym`` or null if invalid."""
+    """A kind of value: the ``pattern`` of candidates, and the ``pseudonym`` of a valid one."""
 
     kind: str
     pattern: str
@@ -58,7 +58,8 @@ def _respell(
     symbol = f"[{''.join(span + span.upper() for span in spans)}]"
 
     def respelt(old: Column) -> Column:
-        codes = cipher.permute_within(F.transform(old, lambda one: F.ascii(F.lower(one))), alphabets)
+        points = F.transform(old, lambda character: F.ascii(F.lower(character)))
+        codes = cipher.permute_within(points, alphabets)
         return F.zip_with(old, F.transform(codes, lambda code: F.char(code)), _in_case_of)
 
     new = let(matches_of(body, symbol), respelt)

@@ -86,9 +86,9 @@ def search(
     """For each ``query_id``, the ``k`` documents that best match its whole ``text``.
 
     Rows are ``query_id``, ``rank`` from 1, ``doc_id`` and ``score``; of equal scores the smaller id
-    ranks first. Each distinct term of a query counts once. A document that shares no term is no hit,
-    so a null or empty query has no rows. Rows with the same id are one query, and rows without one
-    are none. A block of queries has about ``block_terms`` terms, which changes no result.
+    ranks first. Each distinct term of a query counts once. A document that shares no term is no
+    hit, so a null or empty query has no rows. Rows with the same id are one query, and rows without
+    one are none. A block of queries has about ``block_terms`` terms, which changes no result.
     """
     terms = per_text(_distinct_terms, "array<string>")
     asked = materialize(

@@ -48,7 +48,7 @@ ODD_ROWS = (*enumerate(ODD_TEXTS), (3, "a"), (20, "a"), (None, "no id here"))
 
 def documents(spark: SparkSession, rows: Iterable[Sequence], partitions: int = 3) -> DataFrame:
     """A table of documents from rows of id, text and, if given, language."""
-    full = [(row[0], row[1], *(row[2:] or [None]), None, row[1] and len(row[1]) or 0) for row in rows]
+    full = [(*row[:2], *(row[2:] or [None]), None, len(row[1] or "")) for row in rows]
     return literal_frame(spark, full, DOCUMENTS).repartition(partitions)
 
 

@@ -20,7 +20,7 @@ def planted(count: int) -> tuple[np.ndarray, np.ndarray]:
     """Strangers, partners around the threshold, a crowd of near copies and one of exact copies."""
     random = np.random.default_rng(count)
     strangers, labels = unit_vectors(random.normal(size=(count, 32))), np.arange(count) % 2
-    sources = np.concatenate([np.arange(count), np.zeros(count // 4, int), np.ones(count // 4, int)])
+    sources = np.append(np.arange(count), np.repeat([0, 1], count // 4))
     spread = np.repeat([0.034, 0.022, 0], [count, count // 4, count // 4])[:, None]
     moved = 3 * (strangers[sources] + spread * random.normal(size=(len(sources), 32)))
     return np.vstack([strangers, moved]).astype(np.float32), np.append(labels, labels[sources])
@@ -65,7 +65,8 @@ def test_odd_rows_and_clashing_columns(spark):
     rows = [
         *((n, vector, 1) for n, vector in enumerate(useless * 2)),
         *((20, [1.0, 0.0], 1), (20, [1.0, 0.0], 1), (21, [1e-30, 0.0], 1), (22, [1e30, 1e29], 1)),
-        *((23, [1.0, 0.0], None), (24, [1.0, 0.0], None), (25, [1.0, 0.0], 2), (26, [-1.0, 0.0], 1)),
+        *((23, [1.0, 0.0], None), (24, [1.0, 0.0], None)),
+        *((25, [1.0, 0.0], 2), (26, [-1.0, 0.0], 1)),
         *((27, [1.0, 0.0, 0.0], 1), (28, [1.0, 0.0, 0.1], 1), (29, [1.0, 0.0, 9.0], 1)),
         *((30, [5.0], 1), (None, [1.0, 0.0], 1)),
     ]

@@ -1,6 +1,7 @@
 """Languages of held-out documents, and the filters against plain sets of n-grams."""
 
 from collections import Counter
+from itertools import combinations
 
 import pyarrow as pa
 import pytest
@@ -16,12 +17,13 @@ from cuadre.llm.language_id import (
 from tests.llm.corpus import ODD_ROWS, SYLLABLES, documents, physical_plan, prose, with_clashes
 from tests.support import rows_of
 
-TRAINING = [(n, prose(n, 60 - 10 * (n % 3), lang), lang) for n, lang in enumerate([*SYLLABLES] * 20)]
+TRAINING = [(n, prose(n, 60 - n % 3 * 10, lang), lang) for n, lang in enumerate([*SYLLABLES] * 20)]
 
 
 def ngrams(text: str) -> Counter:
     padded = [f" {word} " for word in text.split()]
-    found = (word[n : n + size] for word in padded for size in (1, 2, 3, 4) for n in range(len(word) - size + 1))
+    spans = ((word, *span) for word in padded for span in combinations(range(len(word) + 1), 2))
+    found = (word[start:end] for word, start, end in spans if end - start <= 4)
     return Counter(gram for gram in found if gram != " ")
 
 

@@ -45,7 +45,7 @@ CASES = {
     GNU.format("", 3): (["GPL-3.0-or-later"], "copyleft"),
     GNU.format("Lesser ", 2.1): (["LGPL-2.1-or-later"], "weak_copyleft"),
     GNU.format("Affero ", 3): (["AGPL-3.0-or-later"], "copyleft"),
-    "It is licensed under the GNU General Public License, version 2.": (["GPL-2.0-only"], "copyleft"),
+    "Licensed under the GNU General Public License, version 2.": (["GPL-2.0-only"], "copyleft"),
     "Distributed under GPLv2+": (["GPL-2.0-or-later"], "copyleft"),
     "SPDX-License-Identifier: MIT OR Apache-2.0": (["MIT", "Apache-2.0"], "permissive"),
     "RELEASED UNDER THE MIT LICENCE. Released under the MIT license.": (["MIT"], "permissive"),
@@ -93,7 +93,7 @@ def test_a_caller_can_add_a_licence(spark):
         sentences={"TEA": "permission is granted for a cup of tea", **SENTENCES},
         rules=(("LicenseRef-Tea", "COPYRIGHT TEA"), *RULES),
     )
-    frame = documents(spark, [(1, "Copyright 2020 Someone. Permission is granted for a cup of tea!")])
+    frame = documents(spark, [(1, "Copyright 2020 Kim. Permission is granted for a cup of tea!")])
     assert rows_of(scan_licenses(frame, rules), "licenses") == [(["LicenseRef-Tea"],)]
 
 

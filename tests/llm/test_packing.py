@@ -80,7 +80,8 @@ def test_moves_and_exchanges_of_one_or_two_for_one(before, after):
 
 
 @pytest.mark.parametrize(
-    ("lengths", "closed"), [(range(200, 1400), 0.8), (range(300, 700), 0.8), (range(400, 1000), 0.4)]
+    ("lengths", "closed"),
+    [(range(200, 1400), 0.8), (range(300, 700), 0.8), (range(400, 1000), 0.4)],
 )
 def test_exchanges_close_much_of_the_gap_that_best_fit_leaves(lengths, closed):
     sizes = random.Random(0).choices(lengths, k=3000)
@@ -119,7 +120,8 @@ def test_odd_rows_come_back_whole_from_their_sequences(spark):
 
 
 def test_a_flood_of_one_row_is_dealt_over_all_lots(spark):
-    packed = pack_pieces(spark.range(4000).select(F.lit(5).alias("length")), capacity=50, lot_size=500)
+    flood = spark.range(4000).select(F.lit(5).alias("length"))
+    packed = pack_pieces(flood, capacity=50, lot_size=500)
     assert len(sequence_fills(packed, 50)) <= 400 + 8
     lots = packed.groupBy(F.shiftright("sequence_id", 32)).count()
     assert max(row["count"] for row in lots.collect()) < 600

@@ -135,12 +135,14 @@ def test_sample_documents_lose_their_personal_data_without_python(spark, sample_
 
 
 def test_odd_rows_clashing_columns_and_an_empty_table(spark):
-    floods = ["1" * 200_000, "a." * 100_000 + "@", "x@" + "y." * 100_000, "1." * 100_000, "+1 " * 9999]
+    runs = [unit * 100_000 for unit in ("1", "1.", "+1 ", "a.")]
+    floods = [*runs, f"{runs[-1]}@", f"x@{runs[-1]}"]
     rows = [*ODD_ROWS, *enumerate(floods, 30), (40, ODD_ROWS[8][1] + " 192.0.2.17")]
     frame = with_clashes(documents(spark, rows), "pii")
     result = pseudonymise(frame, KEY)
     assert sorted(result.columns) == sorted(frame.columns)
-    pairs = zip(rows_of(frame, "doc_id", "text"), rows_of(result, "doc_id", "text", "pii"), strict=True)
+    before, after = rows_of(frame, "doc_id", "text"), rows_of(result, "doc_id", "text", "pii")
+    pairs = zip(before, after, strict=True)
     assert [(new[0], new[2]) for old, new in pairs if (*old, []) != new] == [(40, ["ip_address"])]
     assert pseudonymise(documents(spark, []), KEY).isEmpty()
 

@@ -70,7 +70,7 @@ def test_pruning_skips_most_postings_and_no_hit(seed):
     scores *= random_numbers.random(scores.shape) < share[:, None]
     ids, totals = random_numbers.permutation(20_000), scores.sum(axis=0)
     best = np.lexsort((ids, -totals))
-    for bar in (Bar(0, 0), Bar(totals[best[30]], ids[best[30]]), Bar(totals[best[9]], ids[best[9]])):
+    for bar in (Bar(0, 0), *(Bar(totals[best[n]], ids[best[n]]) for n in (30, 9))):
         lists = PostingLists(ids, (scores > 0).sum(axis=1), scores.nonzero()[1], scores[scores > 0])
         found, found_scores = lists.search(np.arange(60), 10, bar)
         assert (found == ids[best[:10]]).all()
@@ -85,6 +85,8 @@ def test_odd_rows_and_clashing_columns(spark):
     assert_same_hits(hits, brute_force(named, set(named)))
 
 
-@pytest.mark.parametrize(("rows", "queries"), [([], [(1, "a")]), ([(1, None)], [(1, "a")]), ([(1, "a")], [])])
+@pytest.mark.parametrize(
+    ("rows", "queries"), [([], [(1, "a")]), ([(1, None)], [(1, "a")]), ([(1, "a")], [])]
+)
 def test_nothing_to_search_or_nothing_to_ask(spark, rows, queries):
     assert search(build_index(documents(spark, rows)), as_queries(spark, queries)).isEmpty()

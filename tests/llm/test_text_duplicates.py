@@ -54,7 +54,8 @@ def test_signatures_agree_as_often_as_the_weighted_similarity(scale, elements):
 
 
 def test_sample_classes_equal_brute_force(spark, sample_folder):
-    texts = dict(rows_of(spark.read.parquet(f"{sample_folder}/documents.parquet"), "doc_id", "text"))
+    table = spark.read.parquet(f"{sample_folder}/documents.parquet")
+    texts = dict(rows_of(table, "doc_id", "text"))
     found = rows_of(document_duplicates(spark, sample_folder))
     assert found == [(doc_id, root, doc_id == root) for doc_id, root in brute_force(texts)]
 
