@@ -11,6 +11,7 @@ from cuadre.functions.money import truncated_blocks
 
 FIRST_PERIOD = 100001
 LAST_PERIOD = 999912
+INVALID_PARTITION = "invalid"
 
 
 def period_of(moment: Column | str) -> Column:
@@ -25,7 +26,7 @@ def is_valid_period(period: Column) -> Column:
 
 def period_partition(period: Column) -> Column:
     """The partition that stores a period. Invalid ones share one, so the calendar bounds them."""
-    return F.when(is_valid_period(period), period.cast("string")).otherwise("invalid")
+    return F.when(is_valid_period(period), period.cast("string")).otherwise(INVALID_PARTITION)
 
 
 def period_year(period: Column) -> Column:

@@ -10,7 +10,10 @@ from pyspark.sql import functions as F
 from cuadre.functions.money import RATE_TYPE
 from cuadre.functions.rules import first_match
 from cuadre.operators.joins import lookup
+from cuadre.operators.ordering import numbered_report
+from cuadre.sources.scratch import literal_frame
 
+LOWEST_VALUE, HIGHEST_VALUE = -(2**63), 2**63 - 1
 # Up to this many bands become a CASE expression; a longer table is joined.
 MAX_INLINE_BANDS = 64
 _CELLS_PER_LOG_UNIT = 16
@@ -66,6 +69,29 @@ def band_status(bands: DataFrame) -> DataFrame:
     return bands.join(overlapping, "codigo", "left").select("codigo", status)
 
 
+def band_gaps(bands: DataFrame) -> DataFrame:
+    """The longest ranges of bigints that no band contains, as bands numbered from 1 upward.
+
+    A gap starts just above a band or at the lowest bigint, and ends just below one or at the
+    highest. The candidates that no band contains alternate between starts and ends.
+    """
+    sound, edge, is_end = _sound(bands), F.col("edge"), F.col("is_end")
+    extremes = [(LOWEST_VALUE, False), (HIGHEST_VALUE, True)]
+    candidates = (
+        literal_frame(bands.sparkSession, extremes, "edge bigint, is_end boolean")
+        .union(sound.select(F.try_add("hasta", F.lit(1)), F.lit(False)))
+        .union(sound.select(F.try_subtract("desde", F.lit(1)), F.lit(True)))
+        .dropna()
+    )
+    edges = candidates.subtract(band_matches(candidates, edge, bands).select(candidates.columns))
+    return (
+        numbered_report(edges, edge, is_end)
+        .groupBy(F.ceil(F.col("line_no") / 2).alias("codigo"))
+        .agg(F.min(edge).alias("desde"), F.max(edge).alias("hasta"))
+        .withColumn("porcentaje", F.lit(None).cast(RATE_TYPE))
+    )
+
+
 def _band_cases(value: Column, bands: list[Row]) -> dict[str, Column]:
     in_order = sorted(bands, key=lambda band: (band.desde, band.codigo))
     tests = [(value.between(band.desde, band.hasta), band) for band in in_order]

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cuadre.functions.aggregates import total
+from cuadre.operators.joins import lookup
 from cuadre.sources.scratch import checkpoint, materialize
 
 _RANGE = "_range"
@@ -95,10 +96,28 @@ def top_per_group(
 ) -> DataFrame:
     """The first ``limit`` rows of each group, numbered in ``place``.
 
-    Spark cuts each input partition to that many rows per group before it shuffles.
+    Up to some limit, Spark cuts each input partition to that many rows per group before it
+    shuffles. Beyond it, each group is first dealt into slices, which are cut one by one.
     """
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return frame.withColumn("place", place).where(F.col("place") <= limit)
+
+    def cut(rows: DataFrame, *groups: Column | str) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
+        return rows.withColumn("place", place).where(F.col("place") <= limit)
+
+    settings = frame.sparkSession.conf
+    if limit > int(settings.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        slices = int(settings.get("spark.sql.shuffle.partitions"))
+        frame = cut(frame, *keys, F.pmod(F.xxhash64(*frame.columns), F.lit(slices)))
+    return cut(frame, *keys)
+
+
+def case_collisions(frame: DataFrame, key: str, text: str) -> DataFrame:
+    """The keys whose texts are equal but for case: how many ``holders``, and each one's rank."""
+    texts = frame.select(key, text, F.upper(text).alias("folded"))
+    shared = texts.groupBy("folded").agg(F.count("*").alias("holders")).where("holders > 1")
+    colliding = in_ranges(lookup(texts, shared, ["folded"], [key]), "folded", key)
+    ranked = with_earlier_sums(colliding, ["folded"], [key], earlier=F.lit(1))
+    return ranked.select(key, text, "holders", (F.col("earlier") + 1).alias("holder_rank"))
 
 
 def _earlier(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:

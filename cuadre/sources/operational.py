@@ -9,11 +9,18 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
+from pyspark.sql.types import DecimalType, LongType
 
 from cuadre.operators.joins import lookup
 from cuadre.operators.ordering import numbered_report
-from cuadre.sources.schemas import BILL_KEY, CUSTOMER_NAMES, EMPLOYEE_NAMES, PERSON_NAMES, TABLES
+from cuadre.sources.schemas import (
+    BILL_KEY,
+    CUSTOMER_NAMES,
+    EMPLOYEE_NAMES,
+    PERSON_NAMES,
+    TABLES,
+    WIDE_NUMBERS,
+)
 from cuadre.sources.tables import SchemaError, Tables
 
 # Each code table's columns for the code and the name. Renaming orders may be given likewise.
@@ -51,6 +58,8 @@ OPTIONAL_COLUMNS = {
     "pago_gasto_comun": ("fecha_cancelacion", "monto_cancelado", "fecha_carga"),
 }
 
+_BIGINT_DIGITS = 18
+
 
 def operational_tables(spark: SparkSession, **given: DataFrame) -> Tables:
     """Fold one business's tables, given by name and read by JDBC or otherwise, into sources."""
@@ -98,8 +107,11 @@ def _building_people(given: dict[str, DataFrame]) -> DataFrame:
 
 
 def _converted(frame: DataFrame, table: str) -> DataFrame:
-    """The declared columns in their declared types. Fractions of a peso are rounded."""
-    present, columns = {name.lower() for name in frame.columns}, []
+    """The declared columns in their declared types. Fractions of a peso are rounded.
+
+    Card numbers stay decimals if their column has more digits than a bigint.
+    """
+    present, columns = {field.name.lower(): field.dataType for field in frame.schema}, []
     for field in TABLES[table].schema:
         if field.name in present:
             value = F.round(field.name) if field.dataType == LongType() else F.col(field.name)
@@ -107,5 +119,8 @@ def _converted(frame: DataFrame, table: str) -> DataFrame:
             value = F.lit(None)
         else:
             raise SchemaError(f"table {table} lacks column {field.name}")
-        columns.append(value.cast(field.dataType).alias(field.name))
+        stored, kind = present.get(field.name), field.dataType
+        if isinstance(stored, DecimalType) and stored.precision - stored.scale > _BIGINT_DIGITS:
+            kind = WIDE_NUMBERS.get(field.name, kind)
+        columns.append(value.cast(kind).alias(field.name))
     return frame.select(columns)

@@ -19,6 +19,9 @@ _DAY = DateType()
 _MOMENT = TimestampNTZType()
 _PERCENT = DecimalType(7, 4)
 
+# Columns that may also be stored as whole decimals of up to this many digits, and keep them all.
+WIDE_NUMBERS = {"nro_tarjeta": DecimalType(30, 0)}
+
 
 @dataclass(frozen=True)
 class TableSpec:

@@ -3,6 +3,8 @@
 Nothing is kept on an executor's own disk or memory, so losing one costs only its running tasks.
 """
 
+import atexit
+import shutil
 import tempfile
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -24,7 +26,7 @@ def shared_folder(spark: SparkSession) -> Folder:
         configured = spark.conf.get("spark.checkpoint.dir", None)
         if not configured and context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="cuadre-"))
+        context.setCheckpointDir(configured or _local_folder())
     return Folder(spark, context.getCheckpointDir())
 
 
@@ -69,3 +71,10 @@ def literal_frame(
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     columns = {name: [row[place] for row in rows] for place, name in enumerate(fields.names)}
     return spark.createDataFrame(pa.table(columns), fields)
+
+
+def _local_folder() -> str:
+    """A new folder for a local session that names none. It is removed when the process ends."""
+    folder = tempfile.mkdtemp(prefix="cuadre-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder

@@ -9,9 +9,10 @@ from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, IntegralType, LongType
+from pyspark.sql.types import DataType, DecimalType, IntegralType, LongType, StructField, StructType
 
-from cuadre.sources.schemas import TABLES
+from cuadre.functions.dates import in_span
+from cuadre.sources.schemas import TABLES, WIDE_NUMBERS
 from cuadre.sources.scratch import literal_frame
 
 # The catalog has about a hundred rows. Up to this many, it is fetched once and sent to every task.
@@ -34,6 +35,8 @@ class Tables:
     ) -> None:
         self.spark = spark
         self._folder = folder
+        self._given = set(frames)
+        self._stored = dict(frames)
         self._frames = {name: conform(frame, name) for name, frame in frames.items()}
 
     @classmethod
@@ -43,7 +46,7 @@ class Tables:
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._frames:
-            self._frames[name] = self._read(name)
+            self._frames[name] = conform(self._as_stored(name), name)
         return self._frames[name]
 
     def require(self, *names: str) -> None:
@@ -52,6 +55,36 @@ class Tables:
         with ThreadPoolExecutor() as pool:
             list(pool.map(self.__getitem__, names))
 
+    def of_years(self, name: str, moment: str, first: int, last: int | None = None) -> DataFrame:
+        """The rows of a table whose column ``moment`` lies in one year, or in a span of years.
+
+        Spark skips no Parquet file for a bound on a zoneless timestamp. So a table may hold the
+        day of ``fecha_X`` as ``dia_X`` or its YYYYMM as ``mes_X``, best as partition folders. Then
+        the other years are not read.
+        """
+        start, end = date(first, 1, 1), date((last or first) + 1, 1, 1)
+        day, month = (moment.replace("fecha", unit, 1) for unit in ("dia", "mes"))
+        rows = self._as_stored(name)
+        present = {column.lower() for column in rows.columns}
+        if day in present:
+            rows = rows.where(in_span(day, start, end))
+        if month in present:
+            rows = rows.where(F.col(month).between(start.year * 100, end.year * 100))
+        return conform(rows, name).where(in_span(moment, start, end))
+
+    def fingerprint(self, *names: str) -> str | None:
+        """A text that changes with the place, size or time of any file of these tables.
+
+        It is ``None`` if one of them was given as a frame, whose changes cannot be seen.
+        """
+        if self._given.intersection(names):
+            return None
+        paths = [self._path(name) for name in names]
+        listing = self.spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+        digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+        files, combined = listing.agg(F.count("*"), digest).first()
+        return f"{files} files, {combined}"
+
     @cached_property
     def small_catalog(self) -> DataFrame | None:
         """The table ``catalogo`` held in memory, or ``None`` if it has too many rows for that."""
@@ -63,17 +96,27 @@ class Tables:
     def replacing(self, **frames: DataFrame) -> Tables:
         """These tables, with other contents for some of them."""
         replaced = Tables(self.spark, self._folder, **frames)
+        replaced._given |= self._given
+        replaced._stored = self._stored | replaced._stored
         replaced._frames = self._frames | replaced._frames
+        if "catalogo" not in frames and "small_catalog" in vars(self):
+            replaced.small_catalog = self.small_catalog
         return replaced
 
     def as_loaded_before(self, name: str, day: date) -> Tables:
         """These tables, with one of them as it stood when ``day`` began."""
-        return self.replacing(**{name: self[name].where(F.col("fecha_carga") < F.lit(day))})
+        loaded = self._as_stored(name).where(F.col("fecha_carga") < F.lit(day))
+        return self.replacing(**{name: loaded})
+
+    def _as_stored(self, name: str) -> DataFrame:
+        if name not in self._stored:
+            self._stored[name] = self.spark.read.parquet(self._path(name))
+        return self._stored[name]
 
-    def _read(self, name: str) -> DataFrame:
+    def _path(self, name: str) -> str:
         if self._folder is None:
             raise KeyError(f"neither a frame nor a folder was given for table {name}")
-        return conform(self.spark.read.parquet(f"{self._folder}/{name}.parquet"), name)
+        return f"{self._folder}/{name}.parquet"
 
 
 Source = str | PathLike | Tables
@@ -82,18 +125,24 @@ Source = str | PathLike | Tables
 def conform(frame: DataFrame, name: str) -> DataFrame:
     """Keep the declared columns of table ``name``, failing on a missing or mistyped one."""
     stored = {field.name.lower(): field.dataType for field in frame.schema}
-    declared = TABLES[name].schema
-    for field in declared:
+    wanted = StructType()
+    for field in TABLES[name].schema:
         if field.name not in stored:
             raise SchemaError(f"table {name} lacks column {field.name}")
-        if not _is_readable_as(stored[field.name], field.dataType):
+        kind = _read_as(stored[field.name], field)
+        if kind is None:
             raise SchemaError(
                 f"table {name} has column {field.name} as {stored[field.name].simpleString()}, "
                 f"expected {field.dataType.simpleString()}"
             )
-    return frame.to(declared)
+        wanted.add(field.name, kind)
+    return frame.to(wanted)
 
 
-def _is_readable_as(stored: DataType, declared: DataType) -> bool:
+def _read_as(stored: DataType, declared: StructField) -> DataType | None:
+    kind, wide = declared.dataType, WIDE_NUMBERS.get(declared.name)
     # Partition folders give their numbers the narrowest integer type that fits.
-    return stored == declared or (declared == LongType() and isinstance(stored, IntegralType))
+    if stored == kind or (kind == LongType() and isinstance(stored, IntegralType)):
+        return kind
+    is_whole = isinstance(stored, DecimalType) and stored.scale == 0
+    return wide if wide and is_whole and stored.precision <= wide.precision else None

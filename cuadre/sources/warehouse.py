@@ -8,7 +8,8 @@ the folders of every table::
     <root>/_releases/0000000007.json
 
 Readers follow the highest release. A run that fails, is refused or is killed adds none, and so
-changes nothing. Published files are never altered or removed. One job writes at a time.
+changes nothing. Published files are never altered or removed. One job writes at a time. Views make
+the tables readable by name in plain SQL.
 """
 
 from __future__ import annotations
@@ -23,14 +24,22 @@ from os import PathLike
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cuadre.functions.money import truncated_blocks
 from cuadre.sources.folders import Folder, OwnFolder
 from cuadre.sources.scratch import literal_frame, scratch_folder
+from cuadre.sources.views import create_database, replace_view
 
 Output = str | PathLike | None
 Partition = int | str | date
 
+# So many appended folders are merged into one, so many of those again, and so on.
+FOLDERS_PER_MERGE = 16
+
+_KEY_PARTITIONS = 1024
+_DATABASE_MARK = "sql database"
 _WHOLE = "all"
 _PARTITION_COLUMN = "part"
 
@@ -45,6 +54,7 @@ class _Contents:
     schemas: dict[str, dict] = field(default_factory=dict)
     folders: dict[str, dict[str, list[str]]] = field(default_factory=dict)
     marks: dict[str, Any] = field(default_factory=dict)
+    appends: dict[str, dict[str, int]] = field(default_factory=dict)
 
 
 class Warehouse:
@@ -55,6 +65,7 @@ class Warehouse:
         self.root = scratch_folder(spark) if root is None else Folder(spark, root)
         self._releases = self.root / "_releases"
         self._known: _Contents | None = None
+        self._viewed: dict[tuple[str | None, str], list[str]] = {}
 
     def has(self, table: str) -> bool:
         """Whether the table was ever published."""
@@ -93,6 +104,25 @@ class Warehouse:
         home = self.root / table
         return sorted(f"{home.path}/{name}" for name in home.names() if name not in used)
 
+    def register_views(self, database: str | None = None) -> None:
+        """Give each table a view of what is published now: in a database, or else temporary."""
+        contents = self._latest()
+        if database:
+            create_database(self.spark, database, (self.root / "_database").path)
+        for table, schema in contents.schemas.items():
+            folders = [name for held in contents.folders[table].values() for name in held]
+            if self._viewed.get((database, table)) != folders:
+                columns = StructType.fromJson(schema)
+                replace_view(database, table, columns, self.root / table, folders)
+                self._viewed[database, table] = folders
+
+    def keep_views_in(self, database: str) -> None:
+        """Register views in a database, and have every later release of any job renew them."""
+        if self.mark(_DATABASE_MARK) != database:
+            with self.release() as release:
+                release.mark(_DATABASE_MARK, database)
+        self.register_views(database)
+
     @contextmanager
     def release(self) -> Iterator[Release]:
         """Publish all that the block writes when it ends, unless it fails or refuses."""
@@ -109,6 +139,8 @@ class Warehouse:
                 self._releases.create_text(_file(contents.number), json.dumps(asdict(contents)))
             except FileExistsError as error:
                 raise ConcurrentReleaseError(f"{self.root.path} changed; run again") from error
+            if database := contents.marks.get(_DATABASE_MARK):
+                self.register_views(database)
 
     def new_folder(self, table: str) -> OwnFolder:
         """A place for new files of a table, which no reader looks at before they are released."""
@@ -148,11 +180,25 @@ class Release:
         return self.append(table, rows)
 
     def append(self, table: str, rows: DataFrame, partition: Partition = _WHOLE) -> DataFrame:
-        """Add rows to a table, or to one of its partitions."""
-        folder, stored = self._open(table, rows)
-        rows.write.parquet(folder.path)
-        stored.setdefault(str(partition), []).append(folder.name)
-        return self.warehouse.spark.read.schema(rows.schema).parquet(folder.path)
+        """Add rows to a table, or to one of its partitions.
+
+        Now and then the latest folders are merged in the same release. So a stream's folders, and
+        the times that a row is rewritten, grow only with the logarithm of its batches.
+        """
+        name = str(partition)
+        folder = self._write(table, rows)
+        if due := self._add(table, {name: folder}):
+            merged = self._write(table, self._read(table, due).hint("rebalance"))
+            self._contents.folders[table][name].append(merged)
+        return self._read(table, [folder])
+
+    def append_partitions(self, table: str, rows: DataFrame, by: Column) -> DataFrame:
+        """:meth:`append` rows, in one pass, to the partitions that ``by`` puts them in."""
+        folders = self._write_partitions(table, rows, by)
+        if due := self._add(table, folders):
+            for name, merged in self._write_partitions(table, self._read(table, due), by).items():
+                self._contents.folders[table][name].append(merged)
+        return self._read(table, folders.values())
 
     def replace_partition(self, table: str, rows: DataFrame, partition: Partition) -> DataFrame:
         """Replace one partition, even by no rows, and leave the others as they are."""
@@ -166,15 +212,11 @@ class Release:
 
         The partitions named in ``clearing`` are replaced even if they get no row.
         """
-        folder, stored = self._open(table, rows)
-        labelled = rows.withColumn(_PARTITION_COLUMN, by)
-        labelled.write.partitionBy(_PARTITION_COLUMN).parquet(folder.path)
-        prefix = f"{_PARTITION_COLUMN}="
-        written = [name for name in folder.names() if name.startswith(prefix)]
-        for partition in clearing:
-            stored.pop(str(partition), None)
-        stored.update({name.removeprefix(prefix): [f"{folder.name}/{name}"] for name in written})
-        return _scan(folder, written, rows.schema)
+        folders = self._write_partitions(table, rows, by)
+        for partition in (*clearing, *folders):
+            self._contents.folders[table].pop(str(partition), None)
+        self._add(table, folders)
+        return self._read(table, folders.values())
 
     def mark(self, name: str, progress: Any) -> None:
         """Record a job's progress, as any JSON value, together with the tables."""
@@ -184,17 +226,58 @@ class Release:
         """Keep the published tables. What was written stays readable for inspection."""
         self.refusals.append(reason)
 
-    def _open(self, table: str, rows: DataFrame) -> tuple[OwnFolder, dict[str, list[str]]]:
+    def _write(self, table: str, rows: DataFrame) -> str:
+        folder = self._open(table, rows)
+        rows.write.parquet(folder.path)
+        return folder.name
+
+    def _write_partitions(self, table: str, rows: DataFrame, by: Column) -> dict[str, str]:
+        """Rebalancing gives a small partition one file, and splits a large one."""
+        folder, prefix = self._open(table, rows), f"{_PARTITION_COLUMN}="
+        labelled = rows.withColumn(_PARTITION_COLUMN, by).hint("rebalance", _PARTITION_COLUMN)
+        labelled.write.partitionBy(_PARTITION_COLUMN).parquet(folder.path)
+        written = (name for name in folder.names() if name.startswith(prefix))
+        return {name.removeprefix(prefix): f"{folder.name}/{name}" for name in written}
+
+    def _add(self, table: str, folders: dict[str, str]) -> list[str]:
+        """List one more folder for some partitions; take out and return those due for merging."""
+        appends, due = self._contents.appends.setdefault(table, {}), []
+        for partition, folder in folders.items():
+            held = self._contents.folders[table].setdefault(partition, [])
+            count = appends[partition] = appends.get(partition, 0) + 1 if held else 1
+            held.append(folder)
+            merging = 1
+            while count % FOLDERS_PER_MERGE == 0:
+                count, merging = count // FOLDERS_PER_MERGE, merging + FOLDERS_PER_MERGE - 1
+            if merging > 1:
+                due += held[-merging:]
+                del held[-merging:]
+        return due
+
+    def _read(self, table: str, folders: Iterable[str]) -> DataFrame:
+        schema = StructType.fromJson(self._contents.schemas[table])
+        return _scan(self.warehouse.root / table, list(folders), schema)
+
+    def _open(self, table: str, rows: DataFrame) -> OwnFolder:
         schema = self._contents.schemas.setdefault(table, rows.schema.toNullable().jsonValue())
         expected, offered = StructType.fromJson(schema).simpleString(), rows.schema.simpleString()
         if offered != expected:
             raise ValueError(f"table {table} holds {expected}, but was offered {offered}")
+        self._contents.folders.setdefault(table, {})
         self.written.append(self.warehouse.new_folder(table))
-        return self.written[-1], self._contents.folders.setdefault(table, {})
+        return self.written[-1]
+
+
+def key_block(key: str, size: int = 1_000_000) -> Column:
+    """A partition for a numeric key: blocks of ``size`` keys, dealt over 1,024 partitions at most.
+
+    A small table has few partitions, and keys that are issued in order touch only the latest.
+    """
+    return F.pmod(truncated_blocks(F.zeroifnull(key), size), F.lit(_KEY_PARTITIONS))
 
 
 def partitions_of(rows: DataFrame, by: Column) -> list[Partition]:
-    """The partitions that some rows fall in; ``by`` must have few values, as the calendar has."""
+    """The partitions that some rows fall in; ``by`` must have a bounded number of values."""
     return [partition for (partition,) in rows.select(by).distinct().collect()]
 
 

@@ -12,13 +12,14 @@ from tests.support import AS_IF_LARGE, settings, write_tables
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     session = build_session(
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
             "spark.buffer.pageSize": "1m",
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             # Clocks here skip midnight once a year, and no result may depend on that.
@@ -32,6 +33,8 @@ def spark():
 @pytest.fixture(scope="session")
 def samples() -> Path:
     """The folder that holds the sample tables in sf0.001, sf0.01 and sf0.1."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

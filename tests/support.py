@@ -1,7 +1,7 @@
 """Helpers shared by the tests: small tables, and comparison of a query with its SQL."""
 
 import math
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from decimal import Decimal
 from pathlib import Path
@@ -10,6 +10,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
 from cuadre.sources.schemas import TABLES
@@ -64,6 +65,21 @@ def write_tables(folder: Path, rows: Mapping[str, Rows]) -> Path:
     return folder
 
 
+def on_disk(tables: Tables, folder: Path, *names: str) -> Tables:
+    """Write some tables into a folder, over any that are there, and open that."""
+    folder.mkdir(exist_ok=True)
+    for name in names:
+        pq.write_table(tables[name].toArrow(), folder / f"{name}.parquet")
+    return Tables(tables.spark, folder)
+
+
+def count_scans(tables: Tables, name: str) -> tuple[Tables, Callable[[], float]]:
+    """The same tables, and a function that tells how many times over one of them has been read."""
+    read, rows = tables.spark.sparkContext.accumulator(0), tables[name].count()
+    tick = F.udf(lambda: read.add(1) or True, "boolean").asNondeterministic()
+    return tables.replacing(**{name: tables[name].where(tick())}), lambda: read.value / rows
+
+
 def run_sql(sql: str, folder: Path) -> pa.Table:
     """Run DuckDB SQL over the source tables in a folder."""
     with duckdb.connect() as database:

@@ -11,11 +11,11 @@ from pathlib import Path
 import pytest
 from pyspark.sql import DataFrameWriter
 
-import cuadre
+import cuadre.plans
 from cuadre.cli import find_commands
 from tests.support import AS_IF_LARGE, assert_matches_sql
 
-SQL_FILES = {file.stem: file for file in sorted(Path(cuadre.__file__).parent.rglob("*.sql"))}
+SQL_FILES = {file.stem: file for file in sorted(Path(cuadre.plans.__file__).parent.rglob("*.sql"))}
 QUERIES = find_commands()["query"]
 
 # The columns by which each report is delivered, ascending with nulls last.

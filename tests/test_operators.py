@@ -14,6 +14,7 @@ from cuadre.operators.joins import HotKeys, fits_broadcast, lookup, lookup_once
 from cuadre.operators.ordering import (
     in_ranges,
     numbered_report,
+    top_per_group,
     with_earlier_sums,
     with_group_total,
 )
@@ -151,3 +152,10 @@ def test_components_of_a_long_chain_a_hub_and_random_links(spark):
         members.update(dict.fromkeys(merged, merged))
     expected = sorted((node, min(group)) for node, group in members.items() if node > min(group))
     assert rows_of(connected_components(literal_frame(spark, links, "a long, b long"))) == expected
+
+
+@pytest.mark.parametrize("limit", [3, 1200])
+def test_the_top_of_each_group_below_and_above_the_limit_that_spark_cuts_to(spark, limit):
+    rows = spark.range(20_000).withColumn("group", F.col("id") % 2)
+    top = top_per_group(rows, ["group"], [F.desc("id")], limit).where("group = 1")
+    assert rows_of(top, "place", "id") == [(n + 1, 19_999 - 2 * n) for n in range(limit)]

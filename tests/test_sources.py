@@ -9,9 +9,10 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
-from cuadre.plans.cards.transactions import TRANSACTIONS, of_year
+from cuadre.plans.cards.transactions import transactions_of
 from cuadre.plans.maintenance import run_compaction
 from cuadre.plans.runs import Stopped, StoppingWarehouse
+from cuadre.sources import warehouse as warehouse_module
 from cuadre.sources.catalog import code_list
 from cuadre.sources.delimited import read_delimited, write_delimited
 from cuadre.sources.scratch import materialize, scratch_scope, shared_folder
@@ -38,7 +39,7 @@ def test_a_missing_or_mistyped_column_is_named(spark, tmp_path, columns):
 
 
 def test_year_filter_and_projection_reach_the_scan(spark, awkward, capsys):
-    of_year(Tables(spark, awkward)[TRANSACTIONS], 2025).select("nro_tarjeta").explain("formatted")
+    transactions_of(Tables(spark, awkward), 2025).select("nro_tarjeta").explain("formatted")
     plan = capsys.readouterr().out
     assert "LessThan(fecha_transaccion,2026-01-01" in plan
     assert "ReadSchema: struct<nro_tarjeta:bigint,fecha_transaccion:timestamp_ntz>" in plan
@@ -142,6 +143,44 @@ def test_compaction_gathers_scattered_partitions_and_keeps_their_rows(spark, war
     assert (ids(warehouse.read("a", [0])), ids(warehouse.read("a", [1]))) == ([0, 2, 4], [1, 3])
 
 
+def test_appends_merge_their_own_folders_in_tiers(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(warehouse_module, "FOLDERS_PER_MERGE", 2)
+    folders = []
+    for number in range(7):
+        with warehouse.release() as release:
+            rows = spark.range(2 * number, 2 * number + 2)
+            assert ids(release.append("a", rows)) == ids(rows)
+            release.append_partitions("b", rows, F.col("id") % 2)
+        folders.append({*warehouse.partitions("a").values(), *warehouse.partitions("b").values()})
+    assert folders == [{1}, {1}, {2}, {1}, {2}, {2}, {3}]
+    assert ids(warehouse.read("a")) == list(range(14))
+    assert ids(warehouse.read("b", [1])) == list(range(1, 14, 2))
+
+
+def test_a_partitioned_write_makes_one_file_per_small_partition(spark, warehouse, as_if_large):
+    with warehouse.release() as release:
+        written = release.replace_partitions("a", spark.range(0, 900, 1, 16), F.col("id") % 9)
+    assert len(written.inputFiles()) == 9
+
+
+def test_views_show_only_published_rows_also_to_a_later_session(spark, warehouse):
+    later = spark.newSession()
+    warehouse.keep_views_in("shown")
+    with Warehouse(spark, warehouse.root.path).release() as release:
+        release.replace_partitions("a", spark.range(4), F.col("id") % 2)
+        release.replace_partitions("nothing", spark.range(0), F.col("id"))
+    with warehouse.release() as release:
+        release.replace("a", spark.range(9))
+        release.refuse("does not reconcile")
+    assert rows_of(later.sql("SELECT * FROM shown.a")) == [(0,), (1,), (2,), (3,)]
+    assert ids(later.sql("SELECT * FROM shown.nothing")) == []
+
+    with warehouse.release() as release:
+        release.replace_partition("a", spark.range(7, 8), 1)
+    Warehouse(later, warehouse.root.path).register_views()
+    assert ids(later.table("shown.a")) == ids(later.table("a")) == [0, 2, 7]
+
+
 def test_rows_with_other_columns_cannot_be_appended(spark, warehouse):
     with pytest.raises(ValueError, match="was offered"), warehouse.release() as release:
         release.append("a", spark.range(1))
