@@ -1,7 +1,8 @@
 """Cut-off notices and fines for flats that paid no fee for the previous month or two.
 
-The fine is one UF for each unpaid month. Notices and fined bills are stored by period, so that a
-period can be run again without rewriting any other.
+The fine is one UF for each unpaid month. The published bills are always those of the source, with
+all fines charged so far set on them. Notices, fines and bills are stored by period, so that a run
+rewrites only its own period and those whose bills have changed.
 """
 
 from collections.abc import Sequence
@@ -14,7 +15,12 @@ from cuadre.defaults import FEE_PERIOD, UF_VALUE
 from cuadre.functions.dates import day_label
 from cuadre.functions.identifiers import run_grouped
 from cuadre.functions.money import truncated_blocks
-from cuadre.functions.periods import is_valid_period, period_partition, require_period
+from cuadre.functions.periods import (
+    INVALID_PARTITION,
+    is_valid_period,
+    period_partition,
+    require_period,
+)
 from cuadre.functions.rules import first_match
 from cuadre.functions.text import compact_name, concat_present
 from cuadre.operators.changes import keyed_update, upsert
@@ -29,6 +35,7 @@ from cuadre.sources.warehouse import Output, Release, Warehouse, partitions_of
 
 NOTICES = "gasto_comun_pago_cero"
 INVALID_BILLS = "bills_set_aside"
+CHARGED_FINES = "fee_fines_charged"
 FINE = "valor_multa_pago_cero"
 # The name under which a merge returns what it did to each notice.
 MERGE_LOG = "merge_log"
@@ -38,6 +45,7 @@ WARNING = "Se realizara el corte del combustible y agua"
 CUT_OFF_LEAD = " a contar del "
 
 _MAY_CLOSED_ON = date(2026, 6, 1)
+_SOURCE_MARK = "source bills"
 
 
 def notice_rows(tables: Tables, uf_value: int, periods: Sequence[int] | None = None) -> DataFrame:
@@ -86,7 +94,7 @@ def run_fee_period(
     with warehouse.release() as release:
         written = {NOTICES: release.replace_partition(NOTICES, rows, period)}
         if charge:
-            written[BILLS] = _charge_bills(tables[BILLS], written[NOTICES], period, release)
+            written[BILLS] = _charge_bills(tables, written[NOTICES], period, release)
     return report("fee period", release, written, period=period, notices=written[NOTICES].count())
 
 
@@ -227,18 +235,40 @@ def _name_of(role: str) -> Column:
     return compact_name(*(f"{role}.{part}" for part in PERSON_NAMES))
 
 
-def _charge_bills(bills: DataFrame, notices: DataFrame, period: int, release: Release) -> DataFrame:
-    """Store a period's bills with their fines, and take over the periods that are not stored yet.
+def _charge_bills(tables: Tables, notices: DataFrame, period: int, release: Release) -> DataFrame:
+    """Charge a period's fines, bring the stored bills up to date, and return the period's.
 
     A fine is set, never added to, and stays on its bill even if a later run withdraws the notice.
     """
-    stored = release.warehouse.partitions(BILLS)
-    partition = period_partition(F.col(PERIOD))
-    release.replace_partitions(BILLS, bills.where(~partition.isin(str(period), *stored)), partition)
-
-    current = bills.where(F.col(PERIOD) == period)
-    if str(period) in stored:
-        earlier_fines = release.warehouse.read(BILLS, [period]).select(*BILL_KEY, "multa_gc")
-        current = keyed_update(current, earlier_fines, BILL_KEY)
-    fines = notices.select(*BILL_KEY, F.col(FINE).alias("multa_gc"))
-    return release.replace_partition(BILLS, keyed_update(current, fines, BILL_KEY), period)
+    warehouse = release.warehouse
+    noticed = notices.select(*BILL_KEY, F.col(FINE).alias("multa_gc"))
+    earlier = warehouse.read_or_empty(CHARGED_FINES, noticed.schema, [period])
+    charged = release.replace_partition(CHARGED_FINES, upsert(earlier, noticed, BILL_KEY), period)
+
+    changed = _changed_partitions(tables, release) - {str(period)}
+    is_wanted = F.col(PERIOD).isin(period, *map(int, changed - {INVALID_PARTITION}))
+    if INVALID_PARTITION in changed:
+        is_wanted |= ~is_valid_period(F.col(PERIOD))
+    fines = charged.unionByName(warehouse.read_or_empty(CHARGED_FINES, noticed.schema, changed))
+    bills = keyed_update(tables[BILLS].where(is_wanted), fines, BILL_KEY)
+    partition, clearing = period_partition(F.col(PERIOD)), [period, *changed]
+    stored = release.replace_partitions(BILLS, bills, partition, clearing)
+    return stored.where(F.col(PERIOD) == period)
+
+
+def _changed_partitions(tables: Tables, release: Release) -> set[str]:
+    """The partitions whose source bills differ from the last run's, by a digest of each.
+
+    If the source's files are the same as then, no bill is read.
+    """
+    before = release.warehouse.mark(_SOURCE_MARK) or {"files": None, "digests": {}}
+    files = tables.fingerprint(BILLS)
+    if files is not None and files == before["files"]:
+        return set()
+    # A hash skips nulls, so it has to be told where they are.
+    cells = (part for name in tables[BILLS].columns for part in (name, F.isnull(name)))
+    digest = F.sum(F.xxhash64(*cells).cast("decimal(38)")).cast("string")
+    digests = dict(tables[BILLS].groupBy(period_partition(F.col(PERIOD))).agg(digest).collect())
+    release.mark(_SOURCE_MARK, {"files": files, "digests": digests})
+    vanished = release.warehouse.partitions(BILLS).keys() - digests.keys()
+    return vanished | {name for name in digests if digests[name] != before["digests"].get(name)}

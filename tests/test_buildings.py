@@ -1,8 +1,10 @@
 """Fee notices and fines, on flats and people made up for the tests."""
 
+import os
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from cuadre.plans.buildings.bills import BILLS, PERIOD
 from cuadre.plans.buildings.notices import (
@@ -15,7 +17,7 @@ from cuadre.plans.buildings.notices import (
     run_fee_period,
 )
 from cuadre.plans.runs import Stopped, StoppingWarehouse
-from tests.support import make_tables, records, rows_of
+from tests.support import make_tables, on_disk, records, rows_of
 
 FLATS = (1, 2, 3)
 ALL_PAID = [(period, flat) for period in (202603, 202604) for flat in FLATS]
@@ -61,6 +63,41 @@ def test_a_rerun_clears_its_period_of_notices_but_not_of_fines(spark, warehouse)
     assert rows_of(warehouse.read(BILLS, [202604, 202605]), "multa_gc") == [(20,)] * 6
 
 
+def test_published_bills_follow_the_source_and_keep_earlier_fines(spark, warehouse, tmp_path):
+    def source(bills):
+        tables = building(spark).replacing(**{BILLS: bills})
+        return on_disk(tables, tmp_path / "source", BILLS, "pago_gasto_comun", "persona")
+
+    period, flat = F.col(PERIOD), F.col("nro_depto")
+    bills = building(spark)[BILLS]
+    quiet, withdrawn = (bills.limit(1).withColumn(PERIOD, period - n) for n in (2, 3))
+    at_first = source(bills.union(quiet).union(withdrawn))
+    run_fee_period(at_first, warehouse, period=202604, uf_value=1)
+    quiet_files = warehouse.read(BILLS, [202602]).inputFiles()
+
+    late = bills.where((flat == 1) & (period != 202605)).withColumn("nro_depto", flat + 8)
+    corrected = bills.withColumn("monto_total_gc", F.when(flat == 2, flat * 1000))
+    tables = source(corrected.union(late).union(quiet))
+    run_fee_period(tables, warehouse, uf_value=10)
+    published = warehouse.read(BILLS)
+    assert rows_of(published.drop("multa_gc")) == rows_of(tables[BILLS].drop("multa_gc"))
+    assert [row[-1] for row in rows_of(published)] == [500, 2, 2, 2, 500, 20, 20, 20, *[500] * 4]
+    assert warehouse.read(BILLS, [202602]).inputFiles() == quiet_files
+
+
+def test_a_run_on_unchanged_files_reads_only_its_own_period(spark, warehouse, tmp_path):
+    tables = on_disk(building(spark), tmp_path, "pago_gasto_comun", "persona")
+    building(spark)[BILLS].write.partitionBy(PERIOD).parquet(f"{tmp_path}/{BILLS}.parquet")
+    run_fee_period(tables, warehouse, period=202604)
+    for file in tmp_path.glob(f"{BILLS}.parquet/*=202604/*.parquet"):
+        # Deliberately made unreadable, with the size and time that it had.
+        status = file.stat()
+        file.write_bytes(bytes(status.st_size))
+        os.utime(file, ns=(status.st_atime_ns, status.st_mtime_ns))
+    assert run_fee_period(tables, warehouse).tables[BILLS].count() == 3
+    assert warehouse.read(BILLS).count() == 9
+
+
 def test_notices_are_not_published_without_their_fines(spark, warehouse):
     with pytest.raises(Stopped):
         run_fee_period(building(spark), StoppingWarehouse(warehouse, BILLS))
