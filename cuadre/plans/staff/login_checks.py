@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from cuadre.defaults import RUN_DATE
 from cuadre.functions.money import truncated_blocks
-from cuadre.operators.joins import lookup
-from cuadre.operators.ordering import in_ranges, numbered_report, with_earlier_sums
+from cuadre.operators.ordering import case_collisions, numbered_report
 from cuadre.plans.staff.logins import FIRST_ID, ID_STEP, employees_with_status, login_rows
 from cuadre.sources.tables import Source, Tables
 
@@ -52,13 +51,5 @@ def login_collisions(
     spark: SparkSession, source: Source, *, run_date: date = RUN_DATE
 ) -> DataFrame:
     """The employees whose user names are equal but for case, ranked by id within each name."""
-    names = (
-        login_rows(Tables.open(spark, source), run_date)
-        .select("id_emp", "nombre_usuario")
-        .withColumn("folded", F.upper("nombre_usuario"))
-    )
-    shared = names.groupBy("folded").agg(F.count("*").alias("holders")).where("holders > 1")
-    colliding = in_ranges(lookup(names, shared, ["folded"], ["id_emp"]), "folded", "id_emp")
-    ranked = with_earlier_sums(colliding, ["folded"], ["id_emp"], earlier=F.lit(1))
-    holder_rank = (F.col("earlier") + 1).alias("holder_rank")
-    return ranked.select("id_emp", "nombre_usuario", "holders", holder_rank)
+    logins = login_rows(Tables.open(spark, source), run_date)
+    return case_collisions(logins, "id_emp", "nombre_usuario")

@@ -27,7 +27,7 @@ from cuadre.sources.tables import Source, Tables
 from cuadre.sources.warehouse import Output, Warehouse
 
 LOGINS = "usuario_clave"
-# The name under which a run returns the required ids that got no login.
+# All required ids that got no login in the latest run.
 MISSING_IDS = "missing_ids"
 
 # Employee ids are issued from 100 in tens, and those up to 320 must all have a login.
@@ -38,8 +38,6 @@ REQUIRED_IDS = range(FIRST_ID, 321, ID_STEP)
 SENIOR_YEARS = 10
 JUNIOR_MARK = "X"
 
-_IDS_IN_MESSAGE = 50
-
 
 def employees_with_status(tables: Tables, how: str = "inner") -> DataFrame:
     """Employees with a listed marital status: its name ``status`` and that as ``status_key``."""
@@ -96,14 +94,20 @@ def run_employee_logins(
     run_date: date = RUN_DATE,
     required_ids: range = REQUIRED_IDS,
 ) -> RunResult:
-    """Rebuild the login table, provided that every required id gets a row."""
+    """Rebuild the login table, provided that every required id gets a row.
+
+    Otherwise the table stays as it was, and the ids are published as a table of their own.
+    """
     required = tables.spark.range(required_ids.start, required_ids.stop, required_ids.step)
     with warehouse.release() as release:
         logins = release.replace(LOGINS, login_rows(tables, run_date))
         missing = required.toDF("id_emp").join(logins, "id_emp", "anti")
-        lowest = [row.id_emp for row in missing.orderBy("id_emp").take(_IDS_IN_MESSAGE)]
-        if lowest:
-            release.refuse(f"{missing.count()} required ids have no login, starting with {lowest}")
+        if absent := missing.count():
+            place = f"table {MISSING_IDS} in {warehouse.root.path}"
+            release.refuse(f"{absent} required ids have no login; {place} lists them")
+    if absent or warehouse.has(MISSING_IDS):
+        with warehouse.release() as findings:
+            missing = findings.replace(MISSING_IDS, missing)
     written = {LOGINS: logins, MISSING_IDS: missing}
     return report("employee logins", release, written, rows=logins.count())
 

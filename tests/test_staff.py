@@ -36,11 +36,22 @@ def test_user_name_and_key_follow_the_run_date(spark, warehouse):
 def test_missing_ids_are_named_and_keep_the_previous_table(spark, warehouse):
     assert run_employee_logins(staff(spark, *range(100, 330, 10)), warehouse).published
     result = run_employee_logins(staff(spark, *range(110, 320, 10)), warehouse)
-    assert "[100, 320]" in result.refusals[0]
-    assert rows_of(result.tables[MISSING_IDS]) == [(100,), (320,)]
+    assert rows_of(result.tables[MISSING_IDS]) == rows_of(warehouse.read(MISSING_IDS))
+    assert rows_of(warehouse.read(MISSING_IDS)) == [(100,), (320,)]
     assert (result.tables[LOGINS].count(), warehouse.read(LOGINS).count()) == (21, 23)
 
 
+def test_all_missing_ids_can_be_read_after_a_refusal_and_none_after_a_success(spark, warehouse):
+    result = run_employee_logins(staff(spark, 0), warehouse, required_ids=range(201))
+    assert result.refusals == (
+        f"200 required ids have no login; table missing_ids in {warehouse.root.path} lists them",
+    )
+    assert rows_of(warehouse.read(MISSING_IDS)) == [(number,) for number in range(1, 201)]
+    assert not warehouse.has(LOGINS)
+    run_employee_logins(staff(spark, 0), warehouse, required_ids=range(1))
+    assert rows_of(warehouse.read(MISSING_IDS)) == []
+
+
 def test_one_huge_id_gives_one_gap(spark):
     gaps = employee_id_gaps(spark, staff(spark, 110, 10**18 + 5))
     assert rows_of(gaps) == [(100, 100, 1, 0), (120, 10**18, 10**17 - 11, 0)]
