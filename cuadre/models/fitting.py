@@ -37,14 +37,19 @@ def fit_probability(training: DataFrame, label: str, features: Sequence[Column])
     return 1 / (1 + F.exp(-_linear(model.intercept, model.coefficients.toArray(), features)))
 
 
-def fit_expected_count(training: DataFrame, label: str, features: Sequence[Column]) -> Column:
-    """The expected value of a count by Poisson regression, in which effects multiply."""
+def fit_expected_count(
+    training: DataFrame, label: str, features: Sequence[Column], weight: Column
+) -> Column:
+    """The expected value of a count by weighted Poisson regression, in which effects multiply."""
     rows, lowest, highest = training.agg(F.count("*"), F.min(label), F.max(label)).first()
     if lowest == highest:
         return F.lit(float(lowest or 0))
-    examples = training.select(F.col(label).cast("double").alias("label"), feature_vector(features))
-    poisson = GeneralizedLinearRegression(family="poisson", regParam=1e-3 / rows, tol=1e-4)
-    model = poisson.fit(examples)
+    examples = training.select(
+        F.col(label).cast("double").alias("label"), feature_vector(features), weight.alias("weight")
+    )
+    model = GeneralizedLinearRegression(
+        family="poisson", weightCol="weight", regParam=1e-3 / rows, tol=1e-4
+    ).fit(examples)
     return F.exp(_linear(model.intercept, model.coefficients.toArray(), features))
 
 

@@ -1,21 +1,16 @@
 """The volume of cash advances to expect, for budgeting the levy before the year ends."""
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cuadre.functions.aggregates import total
-from cuadre.functions.dates import in_span
-from cuadre.functions.periods import period_of
 from cuadre.models.fitting import fit_expected_count
-from cuadre.operators.joins import aggregate_lookup
 from cuadre.plans.cards.transactions import all_advances, without_copies
 from cuadre.sources.scratch import materialize
 from cuadre.sources.tables import Source, Tables
 
-# Older days say little about today's seasons, and a mistyped year would bend the trend.
-_HISTORY = timedelta(days=5 * 365)
 _DAYS_PER_YEAR = 365.25
 
 
@@ -25,39 +20,49 @@ def advance_volume_forecast(
     *,
     first_day: date = date(2026, 10, 1),
     last_day: date = date(2026, 12, 31),
+    half_life_years: float = 1.0,
 ) -> DataFrame:
     """Forecast each day's advance volume from the days before ``first_day``, beside the actual one.
 
     The number of advances follows a trend, the month and the weekday. It is priced at the median of
     the months' mean amounts, so that a single absurd amount cannot move the forecast.
+
+    Every earlier advance counts, but a day weighs half as much with each ``half_life_years`` of
+    age. A month without any advance is taken for a gap in the records, not for a month of zeros.
     """
-    day, start = F.col("forecast_day"), first_day - _HISTORY
-    advances = all_advances(Tables.open(spark, source)).where(
-        in_span("fecha_transaccion", start, last_day + timedelta(days=1))
+    day, month = F.col("forecast_day"), F.trunc("forecast_day", "month").alias("month")
+    advances = all_advances(Tables.open(spark, source)).withColumn(
+        "forecast_day", F.to_date("fecha_transaccion")
     )
-    calendar = F.explode(F.sequence(F.lit(start), F.lit(last_day))).alias("forecast_day")
-    days = materialize(
-        aggregate_lookup(
-            spark.range(1).select(calendar),
-            without_copies(advances).withColumn("forecast_day", F.to_date("fecha_transaccion")),
-            ["forecast_day"],
-            advances=F.count("*"),
-            actual=total("monto_total_transaccion"),
-        )
+    daily = materialize(
+        without_copies(advances.where(day <= F.lit(last_day)))
+        .groupBy(day)
+        .agg(F.count("*").alias("advances"), total("monto_total_transaccion").alias("actual"))
     )
-    past = days.where(day < F.lit(first_day))
-    opening_day, usual_amount = (
-        past.where("advances > 0")
-        .groupBy(period_of(day))
+    months = (
+        daily.where(day < F.lit(first_day))
+        .groupBy(month)
         .agg(F.min(day).alias("opens"), (F.sum("actual") / F.sum("advances")).alias("mean_amount"))
-        .agg(F.min("opens"), F.median("mean_amount"))
-        .first()
     )
+    opening_day, latest_month, usual_amount = months.agg(
+        F.min("opens"), F.max("month"), F.median("mean_amount")
+    ).first()
+
+    def with_volumes(days: DataFrame) -> DataFrame:
+        return days.toDF("forecast_day").join(daily, "forecast_day", "left").fillna(0)
+
+    past = with_volumes(months.select(F.explode(F.sequence("month", F.last_day("month")))))
+    past = materialize(past.where((day >= F.lit(opening_day)) & (day < F.lit(first_day))))
+    # The trend stops where the records do, and goes on from there over the forecast days.
+    resumes = F.least(F.add_months(F.lit(latest_month), 1), F.lit(first_day))
+    origin = F.when(day < F.lit(first_day), resumes).otherwise(F.lit(first_day))
+    years = F.datediff(day, origin) / _DAYS_PER_YEAR
     features = [
-        F.datediff(day, F.lit(first_day)) / _DAYS_PER_YEAR,
-        *(F.month(day) == month for month in range(1, 13)),
+        years,
+        *(F.month(day) == number for number in range(1, 13)),
         *(F.weekday(day) == weekday for weekday in range(7)),
     ]
-    count = fit_expected_count(past.where(day >= F.lit(opening_day)), "advances", features)
+    count = fit_expected_count(past, "advances", features, F.pow(2.0, years / half_life_years))
     forecast = count * max(usual_amount or 0.0, 0.0)
-    return days.where(day >= F.lit(first_day)).select(day, "actual", forecast.alias("forecast"))
+    future = spark.range(1).select(F.explode(F.sequence(F.lit(first_day), F.lit(last_day))))
+    return with_volumes(future).select(day, "actual", forecast.alias("forecast"))

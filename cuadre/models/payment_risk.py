@@ -158,7 +158,7 @@ class _Records:
             is_own = F.col("is_training")
             seen, hits = seen - is_own.cast("int"), hits - (is_own & F.col(self._label)).cast("int")
             weight = _PERSON_PRIOR_ROWS
-        tallies = self._training.groupBy(category).agg(*self._tally)
+        tallies = materialize(self._training.groupBy(category).agg(*self._tally))
         record = _log_odds(shrunk_mean(hits, seen, self._overall, weight))
         joined = lookup(rows, tallies, [category], [self._row_key], "left")
         return joined.select(*rows.columns, record.alias(f"{category}_record"))

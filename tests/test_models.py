@@ -1,10 +1,12 @@
 """The models beat simple baselines on held-out rows, and cannot see what they predict."""
 
 import math
-from datetime import datetime
+import re
+from datetime import date, datetime
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from cuadre.models.anomalies import unusual_advance_scores
@@ -13,7 +15,7 @@ from cuadre.models.payment_risk import fee_nonpayment_model, late_payment_model,
 from cuadre.models.segments import card_customer_segments
 from cuadre.plans.cards.transactions import TRANSACTIONS
 from cuadre.sources.tables import Tables
-from tests.support import codes, make_tables, records, rows_of, sql_rows, write_tables
+from tests.support import codes, make_tables, records, rows_of, settings, sql_rows, write_tables
 
 # For each classifier: SQL for (is training, key..., label), and how far it must beat the baseline.
 CLASSIFIERS = {
@@ -142,6 +144,27 @@ def test_the_forecast_beats_the_mean_of_the_quarter_before(spark, samples):
     assert np.mean(abs(forecast - actual)) <= 0.8 * np.mean(abs(baseline - actual))
 
 
+def test_advances_from_2019_change_the_forecast_and_it_keeps_its_margin(spark, samples):
+    tables, moment = Tables(spark, samples / "sf0.1"), F.col("fecha_transaccion")
+    old = tables[TRANSACTIONS].where(F.year(moment) == 2024).withColumns(
+        {
+            "fecha_transaccion": moment - F.expr("INTERVAL 5 YEARS"),
+            "nro_transaccion": -F.col("nro_transaccion") - 1,
+        }
+    )
+    longer = tables.replacing(**{TRANSACTIONS: tables[TRANSACTIONS].union(old)})
+    quarter_before = {"first_day": date(2026, 7, 1), "last_day": date(2026, 9, 30)}
+    runs = [(tables, {}), (longer, {}), (tables, quarter_before)]
+    (_, usual), (actual, forecast), (before, _) = (
+        np.array([row[1:] for row in rows_of(advance_volume_forecast(spark, given, **days))]).T
+        for given, days in runs
+    )
+    assert not np.allclose(forecast, usual)
+    assert np.mean(abs(forecast - actual)) <= 0.8 * np.mean(abs(before.mean() - actual))
+    only_old = advance_volume_forecast(spark, tables.replacing(**{TRANSACTIONS: old}))
+    assert 0.2 < only_old.agg(F.avg("forecast")).first()[0] / actual.mean() < 5
+
+
 def test_an_advance_is_unusual_only_for_a_customer_with_other_habits(spark):
     noon, night = datetime(2026, 1, 1, 12), datetime(2026, 1, 1, 3)
     habits = {card: (noon, 20_000) for card in range(1, 20)} | {20: (night, 2_000_000)}
@@ -191,3 +214,18 @@ def test_models_without_any_data(spark, tmp_path):
     for model in (*CLASSIFIERS, card_customer_segments, unusual_advance_scores):
         assert rows_of(model(spark, empty)) == []
     assert last_column(advance_volume_forecast(spark, empty)) == [0.0] * 92
+
+
+@pytest.mark.parametrize("model", [late_payment_model, loan_default_model])
+def test_rows_are_not_shuffled_to_meet_the_tally_of_a_category(spark, samples, monkeypatch, model):
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording_write(writer, path):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording_write)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "4k"}):
+        model(spark, samples / "sf0.01")
+    joins = re.findall(r"(\w+)Join \[(?:esp_id|cod_credito|cod_tipo_cliente)", "".join(plans))
+    assert set(joins) == {"BroadcastHash"}
