@@ -8,45 +8,24 @@ from pyspark.sql import functions as F
 from cuadre.functions.aggregates import total
 from cuadre.functions.dates import in_span
 from cuadre.functions.periods import period_of
-from cuadre.operators.changes import new_rows
 from cuadre.plans.cards.transactions import TRANSACTIONS, dated, transaction_month, without_copies
 from cuadre.plans.runs import RunResult, report
+from cuadre.sources.ledgers import append_new_loads
 from cuadre.sources.schemas import TRANSACTION_KEY
 from cuadre.sources.scratch import literal_frame
 from cuadre.sources.tables import Source, Tables
-from cuadre.sources.warehouse import Output, Release, Warehouse, partitions_of
+from cuadre.sources.warehouse import Output, Warehouse
 
 LEDGER = "transaction_ledger"
 LOAD_FIGURES = ("offered", "repeated", "refused", "inserted")
 
 
-def append_unseen(release: Release, ledger: str, transactions: DataFrame) -> DataFrame:
-    """Append the transactions that a ledger lacks, each once, and return them.
-
-    The copies of a transaction share its load day. Every append is filed under its first and last
-    load day, so only the appends that can hold a copy are read, however long the ledger grows.
-    """
-    load_day = F.to_date("fecha_carga")
-    found = partitions_of(transactions, load_day)
-    if None in found:
-        raise ValueError(f"a transaction without fecha_carga cannot be filed in {ledger}")
-    days = sorted(map(str, found))
-    overlapping = []
-    for span in release.warehouse.partitions(ledger):
-        first, _, last = span.partition("..")
-        if any(first <= day <= last for day in days):
-            overlapping.append(span)
-    held = release.warehouse.read_or_empty(ledger, transactions.schema, overlapping)
-    unseen = new_rows(transactions, held.where(load_day.isin(days)), TRANSACTION_KEY)
-    return release.append(ledger, unseen, partition="..".join(days[:1] + days[-1:]))
-
-
 def run_ledger_load(tables: Tables, warehouse: Warehouse) -> RunResult:
-    """Append the transactions that the ledger lacks. Repeating a load adds nothing."""
+    """Append the transactions whose key the ledger lacks, whenever either of them was loaded."""
     extract = tables[TRANSACTIONS]
     offered, distinct = extract.agg(F.count("*"), F.count_distinct(*TRANSACTION_KEY)).first()
     with warehouse.release() as release:
-        added = append_unseen(release, LEDGER, extract)
+        added = append_new_loads(release, LEDGER, extract, TRANSACTION_KEY, any_day=True)
     inserted = added.count()
     return report(
         "ledger load",

@@ -20,16 +20,15 @@ from cuadre.operators.summaries import active_months, in_month_order, monthly_de
 from cuadre.plans.cards.transactions import (
     CARD_TABLES,
     DETAIL_ORDER,
-    TRANSACTIONS,
     advance_types,
-    all_advances,
     card_holders,
     customer_transactions,
-    of_year,
     transaction_month,
+    transactions_of,
 )
 from cuadre.plans.runs import RunResult, report
 from cuadre.sources.catalog import band_list
+from cuadre.sources.scratch import materialize
 from cuadre.sources.tables import Source, Tables
 from cuadre.sources.warehouse import Output, Warehouse
 
@@ -78,7 +77,7 @@ def as_levy_detail(advances: DataFrame, name_width: int | None = TYPE_NAME_WIDTH
 
 def levy_detail(tables: Tables, year: int) -> DataFrame:
     """The levy on each of a year's advances whose card leads to a customer."""
-    return as_levy_detail(levied_advances(tables, of_year(tables[TRANSACTIONS], year)))
+    return as_levy_detail(levied_advances(tables, transactions_of(tables, year)))
 
 
 def levy_category() -> Column:
@@ -114,8 +113,13 @@ def run_advance_levy(
     """Rebuild the levy detail and summary for the run date's year, if every advance has a levy."""
     tables.require(*CARD_TABLES)
     year = run_date.year
-    rows = levy_detail(tables, year)
-    months = active_months(of_year(all_advances(tables), year), "fecha_transaccion")
+    transactions = transactions_of(tables, year).drop("monto_transaccion", "fecha_carga")
+    # Advances without a customer still make their month active.
+    advances = materialize(
+        customer_transactions(transactions, advance_types(tables), card_holders(tables), "left")
+    )
+    rows = as_levy_detail(with_levy(advances.dropna(subset="numrun"), tables))
+    months = active_months(advances, "fecha_transaccion")
     with warehouse.release() as release:
         detail = release.replace(LEVY_DETAIL, rows)
         summary = release.replace(LEVY_SUMMARY, levy_summary(detail, months))

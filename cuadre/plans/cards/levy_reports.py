@@ -6,7 +6,14 @@ from pyspark.sql import functions as F
 from cuadre.functions.aggregates import total
 from cuadre.functions.periods import period_year
 from cuadre.functions.rules import first_match
-from cuadre.operators.bands import band_matches, band_status, with_bands
+from cuadre.operators.bands import (
+    HIGHEST_VALUE,
+    LOWEST_VALUE,
+    band_gaps,
+    band_matches,
+    band_status,
+    with_bands,
+)
 from cuadre.operators.joins import aggregate_lookup
 from cuadre.operators.ordering import numbered_report, top_per_group
 from cuadre.operators.summaries import labelled_by_month
@@ -58,6 +65,30 @@ def levy_band_usage(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def levy_band_gaps(spark: SparkSession, source: Source) -> DataFrame:
+    """The ranges of amounts that no levy band covers, each with the advances that fall in it.
+
+    One such advance of a customer stops its year's levy. An end of a range is null if it is open.
+    """
+    tables, amount = Tables.open(spark, source), F.zeroifnull("monto_total_transaccion")
+    gaps = band_gaps(levy_bands(tables))
+    stranded = with_bands(all_advances(tables), amount, gaps).where(F.col("band_count") > 0)
+    counted = aggregate_lookup(
+        gaps,
+        without_copies(stranded).withColumnRenamed("first_band", "codigo"),
+        ["codigo"],
+        advances=F.count("*"),
+        amount=F.sum(amount),
+    )
+    return counted.select(
+        F.col("codigo").cast("int").alias("gap_no"),
+        F.nullif("desde", F.lit(LOWEST_VALUE)).alias("gap_from"),
+        F.nullif("hasta", F.lit(HIGHEST_VALUE)).alias("gap_to"),
+        "advances",
+        "amount",
+    )
+
+
 def levy_history_report(spark: SparkSession, source: Source) -> DataFrame:
     """The monthly levy of all years in order, with the year to date and the year before."""
     tables = Tables.open(spark, source)

@@ -11,6 +11,7 @@ from cuadre.functions.aggregates import total
 from cuadre.functions.money import floored_blocks
 from cuadre.functions.rules import Tier, first_match, name_matches, require_tiers, tier_value
 from cuadre.functions.text import match_key
+from cuadre.operators.joins import lookup
 from cuadre.operators.ordering import in_report_order
 from cuadre.operators.summaries import active_months, in_month_order, monthly_pivot
 from cuadre.plans.cards.transactions import (
@@ -18,14 +19,14 @@ from cuadre.plans.cards.transactions import (
     DETAIL_ORDER,
     TRANSACTIONS,
     card_holders,
-    customer_transactions,
-    of_year,
     transaction_month,
     transaction_types,
+    transactions_of,
     with_holder,
 )
 from cuadre.plans.runs import RunResult, report
 from cuadre.sources.catalog import code_list
+from cuadre.sources.schemas import TRANSACTION_KEY
 from cuadre.sources.scratch import materialize
 from cuadre.sources.tables import Source, Tables
 from cuadre.sources.warehouse import Output, Warehouse
@@ -84,24 +85,28 @@ def programme_members(tables: Tables, rules: PointsRules) -> DataFrame:
     return customers.join(types, "cod_tipo_cliente")
 
 
-def points_detail(tables: Tables, year: int, rules: PointsRules) -> DataFrame:
-    """The points of each of a year's transactions whose type and customer type are listed.
+def member_transactions(tables: Tables, year: int, rules: PointsRules) -> DataFrame:
+    """Each of a year's transactions once, with its customer if that is in the programme.
 
-    Yearly spending is summed first and travels with the cards as a rate. A window per customer
+    The rows are stored, so that the source is scanned and its copies are removed only once.
+    """
+    members = programme_members(tables, rules).select("numrun", "dvrun", "earns_bonus")
+    transactions = transactions_of(tables, year).drop("monto_total_transaccion", "fecha_carga")
+    return materialize(with_holder(transactions, card_holders(tables, members), "left"))
+
+
+def points_detail(transactions: DataFrame, tables: Tables, rules: PointsRules) -> DataFrame:
+    """The points of those :func:`member_transactions` that have a customer and a listed type.
+
+    Only the rows of bonus customers are joined to their yearly spending. A window per customer
     would instead send all rows of the largest account to one task.
     """
-    transactions = of_year(tables[TRANSACTIONS], year)
-    members = programme_members(tables, rules)
-    spending = materialize(
-        with_holder(transactions, card_holders(tables, members.where("earns_bonus")))
-        .groupBy("numrun")
-        .agg(total("monto_transaccion").alias("year_total"))
-    )
-    rated = members.join(spending, "numrun", "left").select(
-        "numrun", "dvrun", rules.rate(F.col("year_total")).alias("rate")
+    bonus = transactions.where("earns_bonus")
+    spending = bonus.groupBy("numrun").agg(total("monto_transaccion").alias("year_total"))
+    priced = lookup(bonus, spending, ["numrun"], TRANSACTION_KEY).unionByName(
+        transactions.where(~F.col("earns_bonus")), allowMissingColumns=True
     )
-    holders = card_holders(tables, rated)
-    return customer_transactions(transactions, transaction_types(tables), holders).select(
+    return priced.join(transaction_types(tables), "cod_tptran_tarjeta").select(
         "numrun",
         "dvrun",
         "nro_tarjeta",
@@ -109,7 +114,7 @@ def points_detail(tables: Tables, year: int, rules: PointsRules) -> DataFrame:
         "fecha_transaccion",
         "tipo_transaccion",
         "monto_transaccion",
-        (rules.blocks() * F.col("rate")).alias("puntos_allthebest"),
+        (rules.blocks() * rules.rate(F.col("year_total"))).alias("puntos_allthebest"),
     )
 
 
@@ -132,8 +137,9 @@ def run_card_points(
     """Rebuild the points detail and summary, together, for the year before the run date."""
     tables.require(*CARD_TABLES)
     year = run_date.year - 1
-    rows = points_detail(tables, year, rules)
-    months = active_months(of_year(tables[TRANSACTIONS], year), "fecha_transaccion")
+    transactions = member_transactions(tables, year, rules)
+    rows = points_detail(transactions, tables, rules)
+    months = active_months(transactions, "fecha_transaccion")
     with warehouse.release() as release:
         detail = release.replace(POINTS_DETAIL, rows)
         summary = release.replace(POINTS_SUMMARY, points_summary(detail, months, rules))

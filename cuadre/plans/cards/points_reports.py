@@ -1,14 +1,12 @@
 """Reports on the points programme: balances, tiers, top earners and lost transactions."""
 
 from collections.abc import Sequence
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cuadre.defaults import RUN_DATE
 from cuadre.functions.aggregates import total
-from cuadre.functions.dates import in_span
 from cuadre.functions.rules import first_match, tier_number
 from cuadre.operators.joins import aggregate_lookup, lookup
 from cuadre.operators.ordering import in_ranges, top_per_group, with_earlier_sums, with_group_total
@@ -19,8 +17,8 @@ from cuadre.plans.cards.transactions import (
     TRANSACTIONS,
     card_holders,
     dated,
-    of_year,
     transaction_month,
+    transactions_of,
     with_holder,
     with_type,
 )
@@ -63,11 +61,11 @@ def points_tier_migration(
     """
     tables = Tables.open(spark, source)
     years = sorted({*to_years, *(year - 1 for year in to_years)})
-    span = in_span("fecha_transaccion", date(years[0], 1, 1), date(years[-1] + 1, 1, 1))
+    transactions = transactions_of(tables, years[0], years[-1])
     customers = programme_members(tables, rules).where("earns_bonus").select("numrun")
     spending = aggregate_lookup(
         customers,
-        with_holder(tables[TRANSACTIONS].where(span), card_holders(tables, customers)),
+        with_holder(transactions, card_holders(tables, customers)),
         ["numrun"],
         **{
             f"spent_{year}": total("monto_transaccion", where=F.year("fecha_transaccion") == year)
@@ -164,7 +162,7 @@ def customer_year_statement(
     """One line per customer with a year's loan reward, card points and levy on advances."""
     tables = Tables.open(spark, source)
     members = programme_members(tables, rules)
-    transactions = with_holder(of_year(tables[TRANSACTIONS], year), card_holders(tables))
+    transactions = with_holder(transactions_of(tables, year), card_holders(tables))
     statements = aggregate_lookup(
         with_reward(members, tables["credito_cliente"], year, loyalty),
         with_levy(with_type(transactions, tables), tables),

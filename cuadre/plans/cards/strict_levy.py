@@ -26,12 +26,11 @@ from cuadre.plans.cards.levy import (
 from cuadre.plans.cards.transactions import (
     CARD_TABLES,
     DETAIL_ORDER,
-    TRANSACTIONS,
     advance_types,
     card_holders,
     customer_transactions,
     of_types,
-    of_year,
+    transactions_of,
     without_copies,
 )
 from cuadre.plans.runs import RunResult, report
@@ -85,7 +84,7 @@ def run_strict_levy(
 ) -> RunResult:
     """Rebuild the levy detail and summary for the run date's year, if the counts reconcile."""
     tables.require(*CARD_TABLES)
-    transactions = of_year(tables[TRANSACTIONS], run_date.year)
+    transactions = transactions_of(tables, run_date.year)
     types = advance_types(tables).where(~F.col("is_purchase"))
     # Counted apart from the lookups, so that a row which they lose or double shows.
     expected = without_copies(of_types(transactions, types)).count()

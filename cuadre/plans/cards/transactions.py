@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cuadre.functions.dates import in_year
 from cuadre.functions.periods import period_of
 from cuadre.functions.rules import name_contains
 from cuadre.operators.joins import lookup, lookup_once
@@ -21,9 +20,9 @@ ADVANCE_WORD = "AVANCE"
 PURCHASE_WORD = "COMPRA"
 
 
-def of_year(transactions: DataFrame, year: int) -> DataFrame:
-    """The transactions dated in one year."""
-    return transactions.where(in_year("fecha_transaccion", year))
+def transactions_of(tables: Tables, year: int, last_year: int | None = None) -> DataFrame:
+    """The transactions dated in one year, or in a span of years."""
+    return tables.of_years(TRANSACTIONS, "fecha_transaccion", year, last_year)
 
 
 def dated(transactions: DataFrame) -> DataFrame:

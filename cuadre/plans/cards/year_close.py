@@ -30,15 +30,15 @@ def run_card_year_close(
     levy_date: date = LEVY_RUN_DATE,
     rules: PointsRules = PointsRules(),
 ) -> RunResult:
-    """Rebuild the points and levy tables, resuming a stopped run, and total what was written."""
+    """Rebuild and total the points and levy tables, resuming a stopped run on the same files."""
     points_year, levy_year = points_date.year - 1, levy_date.year
     tables.require(*CARD_TABLES)
     stages = {
         "points": partial(run_card_points, tables, warehouse, run_date=points_date, rules=rules),
         "levy": partial(run_advance_levy, tables, warehouse, run_date=levy_date),
     }
-    arguments = f"{points_date} {levy_date} {rules}"
-    levy = run_stages(warehouse, "card year close", arguments, stages)["levy"]
+    arguments, inputs = f"{points_date} {levy_date} {rules}", tables.fingerprint(*CARD_TABLES)
+    levy = run_stages(warehouse, "card year close", arguments, inputs, stages)["levy"]
 
     all_points = sum(F.col(f"total_puntos_{category}") for category in CATEGORIES)
     rows = []

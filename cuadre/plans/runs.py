@@ -54,24 +54,35 @@ def control_row(name: str, year: int, output: DataFrame, control_total: Column)
 
 
 def run_stages(
-    warehouse: Warehouse, run: str, arguments: str, stages: Mapping[str, Callable[[], RunResult]]
+    warehouse: Warehouse,
+    run: str,
+    arguments: str,
+    inputs: str | None,
+    stages: Mapping[str, Callable[[], RunResult]],
 ) -> dict[str, RunResult]:
-    """Run jobs in order, and return the results of those that had to run.
+    """Run jobs in order and return their results; one that finished earlier has no tables.
 
-    A run that stopped resumes after its last finished stage, provided that the ``arguments`` are
-    the same. A run that reached its end starts afresh. Every stage must be safe to repeat.
+    A run that stopped resumes after its last finished stage, provided that the ``arguments`` and
+    the fingerprint of the ``inputs`` are the same. Without a fingerprint, and after a run that
+    reached its end, it starts afresh. Every stage must be safe to repeat.
     """
-    progress = warehouse.mark(run)
-    finished = progress["finished"] if progress and progress["arguments"] == arguments else 0
-    results = {}
-    for place, (name, stage) in enumerate(stages.items(), start=1):
-        if place <= finished:
+    key, progress = [arguments, inputs], warehouse.mark(run)
+    can_resume = inputs is not None and progress and progress.get("key") == key
+    finished, results = dict(progress["finished"]) if can_resume else {}, {}
+    if progress and not can_resume:
+        # The first stage may publish and then stop, and must not be taken for the earlier run's.
+        with warehouse.release() as release:
+            release.mark(run, None)
+    for name, stage in stages.items():
+        if name in finished:
             logger.info("%s: stage %s finished before the stop", run, name)
+            results[name] = RunResult(name, {}, {}, tuple(finished[name]))
             continue
         results[name] = stage()
+        finished[name] = results[name].refusals
         with warehouse.release() as release:
-            is_open = place < len(stages)
-            release.mark(run, {"arguments": arguments, "finished": place} if is_open else None)
+            is_open = len(finished) < len(stages)
+            release.mark(run, {"key": key, "finished": finished} if is_open else None)
     return results
 
 

@@ -1,17 +1,22 @@
 """Points, both levies, the year-end and the ledger, on transactions made up for the tests."""
 
 from datetime import datetime
+from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from cuadre.functions.rules import Tier
 from cuadre.plans.cards.ledger import LEDGER, run_ledger_load
 from cuadre.plans.cards.levy import LEVY_DETAIL, LEVY_SUMMARY, run_advance_levy
 from cuadre.plans.cards.points import POINTS_DETAIL, POINTS_SUMMARY, PointsRules, run_card_points
+from cuadre.plans.cards.statements import STATEMENTS, run_card_statements
 from cuadre.plans.cards.strict_levy import run_strict_levy, strict_levy_checked_publish
+from cuadre.plans.cards.transactions import CARD_TABLES, TRANSACTIONS
 from cuadre.plans.cards.year_close import run_card_year_close
 from cuadre.plans.runs import CONTROL_TOTALS, Stopped, StoppingWarehouse
-from tests.support import bands, codes, make_tables, records, rows_of
+from cuadre.sources.tables import Tables
+from tests.support import bands, codes, count_scans, make_tables, on_disk, records, rows_of
 
 PURCHASE, ADVANCE, SUPER_ADVANCE = 1, 2, 3
 CARD, UNKNOWN_CARD = 1, 9
@@ -104,17 +109,33 @@ def test_a_failed_year_keeps_the_last_and_an_empty_year_clears_it(spark):
     ]
 
 
-def test_a_stopped_year_close_shows_no_half_levy_and_resumes(spark, warehouse):
+def two_years(spark, amount):
+    return pensioner(spark, *((CARD, day, ADVANCE, amount) for day in (MAY_2025, MAY_2026)))
+
+
+@pytest.mark.parametrize("from_files", [True, False])
+def test_a_year_close_restarted_on_corrected_data_starts_afresh(
+    spark, warehouse, tmp_path, from_files
+):
     def year(amount):
-        return pensioner(spark, *((CARD, day, ADVANCE, amount) for day in (MAY_2025, MAY_2026)))
+        tables = two_years(spark, amount)
+        return on_disk(tables, tmp_path, *CARD_TABLES) if from_files else tables
 
-    run_card_year_close(year(100_000), warehouse)
     with pytest.raises(Stopped):
-        run_card_year_close(year(300_000), StoppingWarehouse(warehouse, LEVY_SUMMARY))
+        run_card_year_close(year(100_000), StoppingWarehouse(warehouse, LEVY_SUMMARY))
+    totals = run_card_year_close(year(300_000), warehouse).tables[CONTROL_TOTALS]
+    assert [row[3] for row in rows_of(totals)] == [9_000, 750, 9_000, 750]
+
+
+def test_a_stopped_year_close_shows_no_half_levy_and_resumes(spark, warehouse, tmp_path):
+    run_card_year_close(two_years(spark, 100_000), warehouse)
+    tables = on_disk(two_years(spark, 300_000), tmp_path, *CARD_TABLES)
+    with pytest.raises(Stopped):
+        run_card_year_close(tables, StoppingWarehouse(warehouse, LEVY_SUMMARY))
     assert rows_of(warehouse.read(LEVY_DETAIL), "aporte_sbif") == [(2_000,)]
     points_files = warehouse.read(POINTS_DETAIL).inputFiles()
 
-    totals = run_card_year_close(year(300_000), warehouse).tables[CONTROL_TOTALS]
+    totals = run_card_year_close(Tables(spark, tmp_path), warehouse).tables[CONTROL_TOTALS]
     assert warehouse.read(POINTS_DETAIL).inputFiles() == points_files
     assert rows_of(totals) == [
         (LEVY_DETAIL, 2026, 1, 9_000, True),
@@ -139,3 +160,51 @@ def test_the_ledger_only_ever_gains_unseen_transactions(spark, warehouse):
         assert (figures["inserted"], figures["refused"]) == (inserted, 3 - inserted)
     assert rows_of(warehouse.read(LEDGER), "nro_transaccion") == [(0,), (1,), (2,)]
     assert files <= set(warehouse.read(LEDGER).inputFiles())
+
+
+def test_the_ledger_refuses_a_key_that_comes_again_with_a_later_load_time(spark, warehouse):
+    run_ledger_load(pensioner(spark, (CARD, MAY_2025, PURCHASE, 1)), warehouse)
+    figures = run_ledger_load(pensioner(spark, (CARD, MAY_2026, PURCHASE, 1)), warehouse).figures
+    assert (figures["refused"], warehouse.read(LEDGER).count()) == (1, 1)
+
+
+@pytest.mark.parametrize(
+    ("column", "layout"), [("dia_transaccion", "yyyy-MM-dd"), ("mes_transaccion", "yyyyMM")]
+)
+def test_other_years_of_a_partitioned_source_are_not_read(
+    spark, warehouse, tmp_path, column, layout
+):
+    days = [datetime(2024, 12, 31, 23), datetime(2025, 1, 1), datetime(2025, 12, 31, 23), MAY_2026]
+    source = pensioner(spark, *((CARD, day, PURCHASE, 100_000) for day in days))
+    labelled = source[TRANSACTIONS].withColumn(column, F.date_format("fecha_transaccion", layout))
+    labelled.write.partitionBy(column).parquet(f"{tmp_path}/{TRANSACTIONS}.parquet")
+    tables = on_disk(source, tmp_path, *CARD_TABLES[1:])
+    tables.require(TRANSACTIONS)
+    other_years = list(tmp_path.glob(f"*/{column}=202[46]*/*.parquet"))
+    for file in other_years:
+        file.write_text("deliberately unreadable")
+    assert len(other_years) == 2
+    assert run_card_points(tables, warehouse).figures["detail_rows"] == 2
+
+
+@pytest.mark.parametrize("job", [run_card_points, run_advance_levy])
+def test_a_card_job_on_large_tables_scans_its_source_twice(
+    spark, warehouse, awkward, as_if_large, job
+):
+    tables, scans = count_scans(Tables(spark, awkward), TRANSACTIONS)
+    job(tables, warehouse)
+    assert 1 <= scans() <= 2
+
+
+def test_card_numbers_of_thirty_digits_stay_whole_and_apart(spark, warehouse):
+    tables = pensioner(spark, (1, MAY_2025, ADVANCE, 100_000), (2, MAY_2025, PURCHASE, 200_000))
+    cards = spark.sql("VALUES (1, 100), (2, 100)").toDF("nro_tarjeta", "numrun")
+    wide = (F.lit(Decimal(10**30 - 3)) + F.col("nro_tarjeta")).cast("decimal(30,0)")
+    frames = {"tarjeta_cliente": cards, TRANSACTIONS: tables[TRANSACTIONS]}
+    tables = tables.replacing(**{k: v.withColumn("nro_tarjeta", wide) for k, v in frames.items()})
+    detail = run_card_points(tables, warehouse).tables[POINTS_DETAIL]
+    assert rows_of(detail, "nro_tarjeta") == [(10**30 - 2,), (10**30 - 1,)]
+    assert rows_of(run_card_statements(tables, warehouse, year=2025).tables[STATEMENTS]) == [
+        ("9" * 29 + "8", 202505, 100, 1, 100_000, 250, 1, 2_000),
+        ("9" * 30, 202505, 100, 1, 200_000, 500, 0, 0),
+    ]
