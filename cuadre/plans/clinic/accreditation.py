@@ -1,5 +1,6 @@
 """The clinic's yearly run: repair text, then rebuild fines and postings from the result."""
 
+from collections.abc import Callable
 from datetime import date
 from functools import partial, reduce
 
@@ -16,25 +17,35 @@ from cuadre.plans.runs import CONTROL_TOTALS, RunResult, control_row, restart_dr
 from cuadre.sources.tables import Source, Tables
 from cuadre.sources.warehouse import Output, Warehouse
 
+CLINIC_TABLES = ("catalogo", "persona", VISITS, "empleado")
 
-def run_accreditation(
-    tables: Tables, warehouse: Warehouse, *, accreditation_year: int = RUN_DATE.year
-) -> RunResult:
-    """Repair text, rebuild fines and postings, and total them; a stopped run is resumed."""
-    run_date, year = date(accreditation_year, 1, 1), accreditation_year - 1
-    tables.require("catalogo", "persona", VISITS, "empleado")
+
+def clinic_stages(
+    tables: Tables, warehouse: Warehouse, accreditation_year: int
+) -> dict[str, Callable[[], RunResult]]:
+    """The clinic's three jobs in order; the last two read the tables that the first repairs."""
+    run_date = date(accreditation_year, 1, 1)
 
     def repaired() -> Tables:
         return tables.replacing(**{name: warehouse.read(name) for name in ("catalogo", "persona")})
 
-    stages = {
+    return {
         "text repair": lambda: run_text_repair(tables, warehouse),
         "fines": lambda: run_late_payment_fines(
             repaired(), warehouse, accreditation_year=accreditation_year
         ),
         "postings": lambda: run_community_service(repaired(), warehouse, run_date=run_date),
     }
-    run_stages(warehouse, "clinic accreditation", str(accreditation_year), stages)
+
+
+def run_accreditation(
+    tables: Tables, warehouse: Warehouse, *, accreditation_year: int = RUN_DATE.year
+) -> RunResult:
+    """Repair text and rebuild fines and postings, resuming a stopped run on the same files."""
+    tables.require(*CLINIC_TABLES)
+    year, inputs = accreditation_year - 1, tables.fingerprint(*CLINIC_TABLES)
+    stages = clinic_stages(tables, warehouse, accreditation_year)
+    run_stages(warehouse, "clinic accreditation", str(accreditation_year), inputs, stages)
 
     controls = {
         TEXT_CHANGES: F.count_distinct("table_name", "row_key"),

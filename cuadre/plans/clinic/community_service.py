@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cuadre.defaults import RUN_DATE
-from cuadre.functions.dates import in_year
 from cuadre.functions.identifiers import padded_run_number, run_padded
 from cuadre.functions.rules import first_match
 from cuadre.functions.text import (
@@ -18,7 +17,7 @@ from cuadre.functions.text import (
     match_key,
     trimmed_parts_name,
 )
-from cuadre.operators.ordering import numbered_report
+from cuadre.operators.ordering import case_collisions, numbered_report
 from cuadre.plans.clinic.text_repair import corrected_list
 from cuadre.plans.clinic.visits import VISITS, without_copies
 from cuadre.plans.runs import RunResult, report
@@ -28,6 +27,8 @@ from cuadre.sources.tables import Source, Tables
 from cuadre.sources.warehouse import Output, Warehouse
 
 POSTINGS = "medico_servicio_comunidad"
+# Published with the postings, so that their report needs no source table.
+SURNAMES = "doctor_surnames"
 
 # The services that doctors are posted to.
 URGENT_CARE = "Servicio de Atención Primaria de Urgencia (SAPU)"
@@ -78,7 +79,7 @@ def posting_rows(tables: Tables, year: int, rules: ServiceRules) -> tuple[DataFr
     The highest count may belong to an unknown doctor, or to the visits that name none.
     """
     tables.require(VISITS, "empleado", "catalogo")
-    visits = without_copies(tables[VISITS].where(in_year("fecha_atencion", year)))
+    visits = without_copies(tables.of_years(VISITS, "fecha_atencion", year))
     workloads = materialize(visits.groupBy("med_run").agg(F.count("*").alias("visits")))
     highest = workloads.agg(F.max("visits")).first()[0] or 0
 
@@ -102,6 +103,22 @@ def posting_rows(tables: Tables, year: int, rules: ServiceRules) -> tuple[DataFr
     return rows, highest
 
 
+def doctor_surnames(tables: Tables) -> DataFrame:
+    """The paternal surname, ``apaterno``, of every doctor."""
+    doctors = tables["empleado"].where(F.col("uni_id").isNotNull())
+    return doctors.select("numrun_emp", empty_as_null("appaterno_emp").alias("apaterno"))
+
+
+def posting_lines(postings: DataFrame, surnames: DataFrame) -> DataFrame:
+    """Postings as numbered lines, by unit and paternal surname.
+
+    The surname is found through the number in the formatted RUN. That has only eight digits, so a
+    doctor with nine drops out of the report or shows the surname of another doctor.
+    """
+    found = postings.join(surnames, padded_run_number("run_medico") == F.col("numrun_emp"))
+    return numbered_report(found.drop("numrun_emp"), "unidad", "apaterno", "med_run")
+
+
 def run_community_service(
     tables: Tables,
     warehouse: Warehouse,
@@ -114,6 +131,7 @@ def run_community_service(
     rows, highest = posting_rows(tables, year, rules)
     with warehouse.release() as release:
         postings = release.replace(POSTINGS, rows)
+        release.replace(SURNAMES, doctor_surnames(tables))
     figures = {"year": year, "most_visits": highest, "rows": postings.count()}
     return report("community service", release, {POSTINGS: postings}, **figures)
 
@@ -147,21 +165,24 @@ def community_service_contacts(
 def community_service_report(
     spark: SparkSession, source: Source, *, run_date: date = RUN_DATE
 ) -> DataFrame:
-    """The posted doctors as numbered lines, by unit and paternal surname.
-
-    The surname is found through the number in the formatted RUN. That has only eight digits, so a
-    doctor with nine drops out of the report or shows the surname of another doctor.
-    """
+    """The doctors who would be posted, as numbered lines by unit and paternal surname."""
     tables = Tables.open(spark, source)
     postings, _ = posting_rows(tables, run_date.year - 1, ServiceRules())
-    doctors = (
-        tables["empleado"]
-        .where(F.col("uni_id").isNotNull())
-        .select("numrun_emp", empty_as_null("appaterno_emp").alias("apaterno"))
-    )
-    found = postings.join(doctors, padded_run_number("run_medico") == F.col("numrun_emp"))
-    lines = found.select("med_run", "run_medico", "unidad", "apaterno")
-    return numbered_report(lines, "unidad", "apaterno", "med_run")
+    shown = postings.select("med_run", "run_medico", "unidad")
+    return posting_lines(shown, doctor_surnames(tables))
+
+
+def mail_address_collisions(
+    spark: SparkSession,
+    source: Source,
+    *,
+    run_date: date = RUN_DATE,
+    rules: ServiceRules = ServiceRules(),
+) -> DataFrame:
+    """The posted doctors whose e-mail addresses are equal but for case, ranked by RUN in each."""
+    postings, _ = posting_rows(Tables.open(spark, source), run_date.year - 1, rules)
+    addresses = materialize(postings.select("med_run", "correo_institucional"))
+    return case_collisions(addresses, "med_run", "correo_institucional")
 
 
 def _mail_address(domain: str) -> Column:

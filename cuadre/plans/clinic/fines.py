@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cuadre.defaults import RUN_DATE
-from cuadre.functions.dates import in_year
 from cuadre.functions.money import percent_of
 from cuadre.functions.rules import first_match
 from cuadre.functions.text import cut, match_key, trimmed_parts_name
@@ -51,9 +50,12 @@ def age_bands(tables: Tables) -> DataFrame:
 
 
 def late_bills(tables: Tables, year: int, daily_rates: Mapping[str, int], how: str) -> DataFrame:
-    """Each bill due in the year and paid on a later day, joined to its patient and daily rate."""
+    """Each bill due in the year and paid on a later day, with its patient, daily rate and fine.
+
+    The best discount for the patient's age on 31 December applies, as a whole percentage.
+    """
     tables.require(VISITS, "persona", "catalogo")
-    late = tables[VISITS].where(in_year("fecha_venc_pago", year) & (payment_delay() > 0))
+    late = tables.of_years(VISITS, "fecha_venc_pago", year).where(payment_delay() > 0)
     patients = tables["persona"].withColumn("pac_run", F.col("numrun"))
     rate = first_match(((F.col("key") == name, pesos) for name, pesos in daily_rates.items()), 0)
     specialties = (
@@ -62,27 +64,25 @@ def late_bills(tables: Tables, year: int, daily_rates: Mapping[str, int], how: s
         .withColumn("daily_rate", rate)
     )
     bills = lookup_once(late, patients, ["pac_run"], ["ate_id"], how)
-    return bills.join(specialties, "esp_id", how)
+    age = year - F.year("fecha_nacimiento")
+    banded = with_bands(bills.join(specialties, "esp_id", how), age, age_bands(tables))
+    discount = F.greatest(F.round("max_percent"), F.lit(0))
+    full_fine = payment_delay().cast("bigint") * F.col("daily_rate")
+    return banded.withColumn("monto_multa", percent_of(full_fine, 100 - discount))
 
 
 def fine_rows(tables: Tables, year: int, daily_rates: Mapping[str, int]) -> DataFrame:
-    """A fine for each bill due in the year and paid on a later day. Unpaid bills get none.
-
-    The best discount for the patient's age on 31 December applies, as a whole percentage.
-    """
-    bills = late_bills(tables, year, daily_rates, "inner")
-    days = payment_delay().cast("bigint")
-    discount = F.greatest(F.round("max_percent"), F.lit(0))
-    return with_bands(bills, year - F.year("fecha_nacimiento"), age_bands(tables)).select(
+    """A fine for each bill due in the year and paid on a later day. Unpaid bills get none."""
+    return late_bills(tables, year, daily_rates, "inner").select(
         "pac_run",
         F.col("dv_run").alias("pac_dv_run"),
         cut(trimmed_parts_name(*PERSON_NAMES), NAME_WIDTH).alias("pac_nombre"),
         "ate_id",
         "fecha_venc_pago",
         "fecha_pago",
-        days.alias("dias_morosidad"),
+        payment_delay().cast("bigint").alias("dias_morosidad"),
         cut("nombre", SPECIALTY_WIDTH).alias("especialidad_atencion"),
-        percent_of(days * F.col("daily_rate"), 100 - discount).alias("monto_multa"),
+        "monto_multa",
     )
 
 
@@ -123,13 +123,14 @@ def unfined_late_bills(
     accreditation_year: int = RUN_DATE.year,
     daily_rates: Mapping[str, int] = DAILY_RATES,
 ) -> DataFrame:
-    """The bills that were paid late but get no fine or a fine of 0, with the first reason why."""
+    """The bills that were paid late but get no fine above 0, with the first reason why."""
     bills = late_bills(Tables.open(spark, source), accreditation_year - 1, daily_rates, "left")
     reason = first_match(
         [
             (F.col("numrun").isNull(), "unknown_patient"),
             (F.col("daily_rate").isNull(), "unlisted_specialty"),
             (F.col("daily_rate") == 0, "no_daily_rate"),
+            (F.col("monto_multa") <= 0, "full_discount"),
         ]
     )
     days = payment_delay().alias("days_late")

@@ -1,4 +1,4 @@
--- Bills due in 2025 and paid late that get no fine or a fine of 0.
+-- Bills due in 2025 and paid late that get no fine above 0.
 WITH specialties AS (
     SELECT k.codigo AS esp_id,
            CASE WHEN fix.codigo IS NULL THEN k.nombre ELSE fix.nombre END AS name,
@@ -16,6 +16,10 @@ SELECT DISTINCT ate_id, pac_run, esp_id,
                 'MEDICINA GENERAL', 'CIRUGIA GENERAL', 'DERMATOLOGIA', 'ORTOPEDIA Y TRAUMATOLOGIA',
                 'INMUNOLOGIA', 'OTORRINOLARINGOLOGIA', 'FISIATRIA', 'MEDICINA INTERNA',
                 'PSIQUIATRIA ADULTOS', 'CIRUGIA DIGESTIVA', 'REUMATOLOGIA') THEN 'no_daily_rate'
+            WHEN EXISTS (FROM catalogo
+                         WHERE tabla = 'porc_descto_3ra_edad' AND porcentaje >= 99.5
+                           AND 2025 - year(fecha_nacimiento) BETWEEN desde AND hasta)
+                THEN 'full_discount'
        END AS reason
 FROM atencion
 LEFT JOIN persona ON numrun = pac_run

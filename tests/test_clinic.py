@@ -5,17 +5,17 @@ from datetime import date, datetime
 import pytest
 
 from cuadre.functions.text import DAMAGE_MARK
-from cuadre.plans.clinic.accreditation import run_accreditation
+from cuadre.plans.clinic.accreditation import CLINIC_TABLES, run_accreditation
 from cuadre.plans.clinic.community_service import (
     HOSPITALS,
     POSTINGS,
     URGENT_CARE,
     run_community_service,
 )
-from cuadre.plans.clinic.fines import FINES, late_payment_fines
+from cuadre.plans.clinic.fines import FINES, late_payment_fines, unfined_late_bills
 from cuadre.plans.clinic.text_repair import TEXT_CHANGES, clinic_text_repair, run_text_repair
 from cuadre.plans.runs import CONTROL_TOTALS, Stopped, StoppingWarehouse
-from tests.support import bands, codes, make_tables, records, rows_of
+from tests.support import bands, codes, make_tables, on_disk, records, rows_of
 
 DUE = datetime(2025, 3, 1, 9)
 
@@ -57,6 +57,33 @@ def test_only_a_bill_paid_on_a_later_day_is_fined_less_the_best_discount(spark):
     assert fines(accreditation_year=2027) == []
 
 
+def test_every_late_bill_is_either_fined_or_listed_with_the_reason(spark):
+    tables = make_tables(
+        spark,
+        catalogo=codes("especialidad", "Medicina general", "Sin tarifa")
+        + bands("porc_descto_3ra_edad", (70, 79, "99.4"), (80, 89, "100"), (90, 99, "120")),
+        persona=records(
+            "numrun fecha_nacimiento", *((age, date(2025 - age, 1, 1)) for age in (30, 70, 80, 90))
+        ),
+        atencion=records(
+            "ate_id pac_run esp_id fecha_venc_pago fecha_pago",
+            *(
+                (n, *bill, DUE, datetime(2025, 3, 3))
+                for n, bill in enumerate(zip([30, 70, 80, 90, 30, 30, 1], [1, 1, 1, 1, 2, 3, 1]))
+            ),
+        ),
+    )
+    fined = late_payment_fines(spark, tables).where("monto_multa > 0")
+    assert rows_of(fined, "ate_id", "monto_multa") == [(0, 2200), (1, 22)]
+    assert rows_of(unfined_late_bills(spark, tables)) == [
+        (2, 80, 1, 2, "full_discount"),
+        (3, 90, 1, 2, "full_discount"),
+        (4, 30, 2, 2, "no_daily_rate"),
+        (5, 30, 3, 2, "unlisted_specialty"),
+        (6, 1, 1, 2, "unknown_patient"),
+    ]
+
+
 def test_doctors_tied_at_the_top_stay_and_the_others_go_by_workload(spark, warehouse):
     result = run_community_service(clinic(spark), warehouse)
     assert result.figures == {"year": 2025, "most_visits": 5, "rows": 2}
@@ -90,14 +117,15 @@ def test_a_stopped_repair_publishes_nothing(spark, warehouse):
     assert not warehouse.has("persona")
 
 
-def test_a_stopped_accreditation_keeps_its_finished_stages_and_resumes(spark, warehouse):
+def test_a_stopped_accreditation_keeps_its_finished_stages_and_resumes(spark, warehouse, tmp_path):
+    tables = on_disk(clinic(spark), tmp_path, *CLINIC_TABLES)
     with pytest.raises(Stopped):
-        run_accreditation(clinic(spark), StoppingWarehouse(warehouse, POSTINGS))
+        run_accreditation(tables, StoppingWarehouse(warehouse, POSTINGS))
     fines = warehouse.read(FINES)
     assert rows_of(fines, "pac_nombre") == [(f"Pe{DAMAGE_MARK}a  Peña ",)]
     assert not warehouse.has(POSTINGS)
 
-    totals = run_accreditation(clinic(spark), warehouse).tables[CONTROL_TOTALS]
+    totals = run_accreditation(tables, warehouse).tables[CONTROL_TOTALS]
     assert warehouse.read(FINES).inputFiles() == fines.inputFiles()
     assert rows_of(totals) == [
         (POSTINGS, 2025, 2, 7),
@@ -106,8 +134,22 @@ def test_a_stopped_accreditation_keeps_its_finished_stages_and_resumes(spark, wa
     ]
 
 
-def test_a_run_for_another_year_does_not_resume_a_stopped_one(spark, warehouse):
+def test_a_run_for_another_year_does_not_resume_a_stopped_one(spark, warehouse, tmp_path):
+    tables = on_disk(clinic(spark), tmp_path, *CLINIC_TABLES)
     with pytest.raises(Stopped):
-        run_accreditation(clinic(spark), StoppingWarehouse(warehouse, POSTINGS))
-    run_accreditation(clinic(spark), warehouse, accreditation_year=2027)
+        run_accreditation(tables, StoppingWarehouse(warehouse, POSTINGS))
+    run_accreditation(tables, warehouse, accreditation_year=2027)
     assert rows_of(warehouse.read(FINES)) == []
+
+
+def test_a_restart_on_corrected_files_equals_a_fresh_run(spark, warehouse, tmp_path):
+    tables = on_disk(clinic(spark), tmp_path, *CLINIC_TABLES)
+    with pytest.raises(Stopped):
+        run_accreditation(tables, StoppingWarehouse(warehouse, POSTINGS))
+    punctual = clinic(spark).replacing(atencion=clinic(spark)["atencion"].where("ate_id > 0"))
+    result = run_accreditation(on_disk(punctual, tmp_path, "atencion"), warehouse)
+    assert rows_of(result.tables[CONTROL_TOTALS]) == [
+        (POSTINGS, 2025, 2, 7),
+        (FINES, 2025, 0, 0),
+        (TEXT_CHANGES, 2025, 2, 2),
+    ]
