@@ -6,4 +6,6 @@ Each module offers up to three kinds of function:
 * *jobs*, named ``run_...``, publish to a :class:`~cuadre.sources.warehouse.Warehouse` and return
   a :class:`~cuadre.plans.runs.RunResult`;
 * *queries* take ``(spark, source)``, run a plan or a job and return its report as a frame.
+
+The *reports* in :mod:`cuadre.plans.published` take a warehouse and show what it holds.
 """

@@ -1,29 +1,83 @@
-"""One customer's request, as typed in at a counter, put through the same jobs as a whole batch.
+"""The loan counter: reward and deferral requests, singly or together, each with its answer.
 
-The request's number must be new. Giving the same number again does nothing, so retrying is safe.
+All changes of a call are published together. A request whose number was served before changes
+nothing and gets its first answer again, so retrying is safe.
 """
 
-from dataclasses import replace
+from dataclasses import asdict, dataclass, replace
 from datetime import date
 
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cuadre.defaults import RUN_DATE
-from cuadre.operators.ordering import in_report_order
-from cuadre.operators.summaries import near_group_max
-from cuadre.plans.loans.deferral import TAIL_NUMBERS
-from cuadre.plans.loans.deferral_book import run_deferral_book
-from cuadre.plans.loans.deferral_rules import DEFERRAL_REQUEST, LOAN, SCHEDULE, DeferralRules
-from cuadre.plans.loans.loyalty import REWARD_REQUEST, LoyaltyRules, run_loyalty_requests
-from cuadre.plans.runs import RunResult
+from cuadre.functions.rules import first_match
+from cuadre.plans.loans.deferral import APPLIED
+from cuadre.plans.loans.deferral_book import QUARANTINE, book_requests
+from cuadre.plans.loans.deferral_rules import DEFERRAL_REQUEST, DeferralRules
+from cuadre.plans.loans.loyalty import REWARD_REQUEST, REWARD_REQUESTS, LoyaltyRules, grant_rewards
+from cuadre.plans.published import tails_report
+from cuadre.plans.runs import RunResult, logger, report
 from cuadre.sources.schemas import TABLES
-from cuadre.sources.scratch import literal_frame
-from cuadre.sources.tables import Tables
-from cuadre.sources.warehouse import Warehouse
+from cuadre.sources.scratch import literal_frame, materialize
+from cuadre.sources.tables import Source, Tables
+from cuadre.sources.warehouse import Output, Warehouse, key_block, partitions_of
 
-# The name under which a deferral returns the instalments with which its loan now ends.
+# The names under which a call returns its answers, and a deferral the new end of its loan.
+ANSWERS = "answers"
 SCHEDULE_TAIL = "schedule_tail"
 
+# The codes by which tellers know three of the refusals.
+UNKNOWN_PRODUCT_CODE = -20001
+MORTGAGE_COUNT_CODE = -20002
+OTHER_COUNT_CODE = -20003
+MORTGAGE = "HIPOTECARIO"
+
+_SERVED = {"nro_cliente": "bigint", "amount": "bigint", "last_number": "bigint", "last_due": "date"}
+
+
+@dataclass(frozen=True)
+class Request:
+    """One request as it is typed in, under the column names of the table ``solicitud``."""
+
+    id_solicitud: int
+    tipo: str
+    run_ingresado: str | None = None
+    nro_cliente: int | None = None
+    nro_solic_credito: int | None = None
+    cuotas_postergar: int | None = None
+
+
+def run_loan_counter(
+    tables: Tables,
+    warehouse: Warehouse,
+    *,
+    request: Request | None = None,
+    run_date: date = RUN_DATE,
+    loyalty_rules: LoyaltyRules = LoyaltyRules(),
+    deferral_rules: DeferralRules = DeferralRules(),
+) -> RunResult:
+    """Serve one request, or else all of the table ``solicitud`` in the order of their numbers.
+
+    A refused request is logged, changes no reward or schedule and stops no other. If it is the one
+    that was given, the run is refused with its reason.
+    """
+    requests = tables["solicitud"] if request is None else _as_table(tables.spark, request)
+    with warehouse.release() as release:
+        if request is None or request.tipo == REWARD_REQUEST:
+            grant_rewards(requests, release, tables, run_date, loyalty_rules)
+        if request is None or request.tipo == DEFERRAL_REQUEST:
+            book_requests(requests, release, tables, run_date, deferral_rules)
+    answers = materialize(_answers(requests, warehouse))
+    count, refused = answers.agg(F.count("*"), F.count_if("refused")).first()
+    if request is None or not refused:
+        return report("loan counter", release, {ANSWERS: answers}, requests=count, refused=refused)
+    answer = answers.first()
+    code = f" ({answer.error_code})" if answer.error_code else ""
+    reason = f"request {request.id_solicitud} is refused: {answer.outcome}{code}"
+    logger.warning(reason)
+    return RunResult("loan counter", {"requests": 1, "refused": 1}, {ANSWERS: answers}, (reason,))
+
 
 def run_reward_request(
     tables: Tables,
@@ -34,11 +88,11 @@ def run_reward_request(
     run_date: date = RUN_DATE,
     rules: LoyaltyRules = LoyaltyRules(),
 ) -> RunResult:
-    """Add the reward of the customer with a RUN such as "12.345.678-5", or log why not."""
-    asked = _with_request(
-        tables, id_solicitud=request, tipo=REWARD_REQUEST, run_ingresado=typed_run
+    """Add the reward of the customer with a RUN such as "12.345.678-5", or say why not."""
+    asked = Request(request, REWARD_REQUEST, run_ingresado=typed_run)
+    return run_loan_counter(
+        tables, warehouse, request=asked, run_date=run_date, loyalty_rules=rules
     )
-    return run_loyalty_requests(asked, warehouse, run_date=run_date, rules=rules)
 
 
 def run_deferral_request(
@@ -52,24 +106,52 @@ def run_deferral_request(
     run_date: date = RUN_DATE,
     rules: DeferralRules = DeferralRules(),
 ) -> RunResult:
-    """Defer instalments of one loan in the stored schedule, and show how the loan now ends."""
-    asked = _with_request(
-        tables,
-        id_solicitud=request,
-        tipo=DEFERRAL_REQUEST,
-        nro_cliente=customer,
-        nro_solic_credito=loan,
-        cuotas_postergar=instalments,
+    """Defer instalments of one loan and show how it now ends, or say why not."""
+    asked = Request(request, DEFERRAL_REQUEST, None, customer, loan, instalments)
+    result = run_loan_counter(
+        tables, warehouse, request=asked, run_date=run_date, deferral_rules=rules
     )
-    result = run_deferral_book(asked, warehouse, run_date=run_date, rules=rules)
-    schedule = warehouse.read(SCHEDULE).where(F.col(LOAN) == loan)
-    highest = schedule.groupBy(LOAN).agg(F.max("nro_cuota").alias("nro_cuota"))
-    tail = near_group_max(schedule, highest, "nro_cuota", TAIL_NUMBERS)
-    listed = in_report_order(tail, "fecha_venc_cuota", "nro_cuota")
-    return replace(result, tables={**result.tables, SCHEDULE_TAIL: listed})
+    if not result.published:
+        return result
+    tail = tails_report(warehouse, loans=[loan]).drop("line_no")
+    return replace(result, tables={**result.tables, SCHEDULE_TAIL: tail})
+
+
+def loan_counter_run(
+    spark: SparkSession, source: Source, output: Output = None, *, run_date: date = RUN_DATE
+) -> DataFrame:
+    """Serve all requests with :func:`run_loan_counter`, and return the answer to each."""
+    tables, warehouse = Tables.open(spark, source), Warehouse(spark, output)
+    return run_loan_counter(tables, warehouse, run_date=run_date).tables[ANSWERS]
 
 
-def _with_request(tables: Tables, **values: object) -> Tables:
+def _as_table(spark: SparkSession, request: Request) -> DataFrame:
     schema = TABLES["solicitud"].schema
-    row = [values.get(name) for name in schema.names]
-    return tables.replacing(solicitud=literal_frame(tables.spark, [row], schema))
+    return literal_frame(spark, [list(map(asdict(request).get, schema.names))], schema)
+
+
+def _answers(requests: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """What the logs say of each request: what was stored for it, or why it was refused."""
+    served = ", ".join(f"{name} {kind}" for name, kind in _SERVED.items())
+    schema = f"id_solicitud bigint, outcome string, tipo_credito string, {served}"
+    logged = literal_frame(warehouse.spark, [], schema)
+    blocks = partitions_of(requests, key_block("id_solicitud"))
+    for log in filter(warehouse.has, (REWARD_REQUESTS, APPLIED, QUARANTINE)):
+        entries = warehouse.read(log, blocks).withColumnRenamed("monto_pesos_todosuma", "amount")
+        logged = logged.unionByName(entries, allowMissingColumns=True)
+
+    outcome = F.coalesce("outcome", F.lit("unknown_type"))
+    is_refused = ~outcome.isin("inserted", "accepted")
+    codes = [
+        (outcome == "unknown_product", UNKNOWN_PRODUCT_CODE),
+        ((outcome == "bad_count") & (F.col("tipo_credito") == MORTGAGE), MORTGAGE_COUNT_CODE),
+        (outcome == "bad_count", OTHER_COUNT_CODE),
+    ]
+    asked = requests.select("id_solicitud", "tipo").distinct()
+    return asked.join(logged, "id_solicitud", "left").select(
+        *asked.columns,
+        outcome.alias("outcome"),
+        is_refused.alias("refused"),
+        first_match(codes).alias("error_code"),
+        *(F.when(~is_refused, F.col(name)).alias(name) for name in _SERVED),
+    )

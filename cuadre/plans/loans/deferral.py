@@ -15,6 +15,7 @@ from cuadre.operators.ordering import numbered_report, top_per_group
 from cuadre.operators.summaries import near_group_max
 from cuadre.plans.loans.deferral_rules import (
     LOAN,
+    LOANS,
     SCHEDULE,
     DeferralRules,
     added_instalments,
@@ -25,16 +26,18 @@ from cuadre.plans.loans.deferral_rules import (
     judge_requests,
     last_instalments,
     loan_terms,
+    overflowed,
     with_waiver,
 )
-from cuadre.plans.runs import RunResult, report
+from cuadre.plans.runs import RunResult, logger, report
 from cuadre.sources.schemas import INSTALMENT_KEY
 from cuadre.sources.scratch import materialize
 from cuadre.sources.tables import Source, Tables
-from cuadre.sources.warehouse import Output, Warehouse
+from cuadre.sources.warehouse import Output, Release, Warehouse
 
 REJECTS = "deferral_rejects"
 APPLIED = "deferrals_applied"
+OVERFLOWS = "deferrals_overflowed"
 REQUEST_COLUMNS = ("id_solicitud", "nro_cliente", LOAN, "cuotas_postergar", "outcome")
 
 # The tail of a schedule is the instalments at most this many numbers below its highest.
@@ -43,9 +46,9 @@ TAIL_NUMBERS = 2
 
 def judged_requests(tables: Tables, rules: DeferralRules) -> DataFrame:
     """All deferral requests, judged against the source schedule."""
-    tables.require("solicitud", "credito_cliente", SCHEDULE, "catalogo")
-    terms = loan_terms(tables, last_instalments(tables[SCHEDULE]), rules)
-    return judge_requests(tables["solicitud"], terms)
+    tables.require("solicitud", LOANS, SCHEDULE, "catalogo")
+    terms = loan_terms(tables, tables[LOANS], last_instalments(tables[SCHEDULE]), rules)
+    return materialize(judge_requests(tables["solicitud"], terms))
 
 
 def first_deferrals(
@@ -53,7 +56,28 @@ def first_deferrals(
 ) -> DataFrame:
     """The deferrals of one batch: each loan's earliest accepted request."""
     earliest = top_per_group(judged.where(is_accepted()), [LOAN], ["id_solicitud"], 1)
-    return materialize(with_waiver(earliest, "id_solicitud", tables, run_date.year - 1, rules))
+    year = run_date.year - 1
+    return materialize(with_waiver(earliest, "id_solicitud", tables[LOANS], year, rules))
+
+
+def record_overflows(deferrals: DataFrame, release: Release, *, replace: bool) -> int:
+    """Count the deferrals that lost their value to an overflow, and name them in a table."""
+    rows = overflowed(deferrals)
+    count = rows.count()
+    if count:
+        place = f"table {OVERFLOWS} in {release.warehouse.root.path}"
+        logger.warning("%d deferrals outgrew a bigint and have no value; see %s", count, place)
+    if replace and release.warehouse.has(OVERFLOWS):
+        release.replace(OVERFLOWS, rows)
+    elif count:
+        release.append(OVERFLOWS, rows)
+    return count
+
+
+def tail_lines(schedule: DataFrame, highest: DataFrame, within: int = TAIL_NUMBERS) -> DataFrame:
+    """Numbered lines of the instalments ``within`` of some loans' ``highest`` numbers."""
+    tails = materialize(near_group_max(schedule, highest, "nro_cuota", within))
+    return numbered_report(tails, LOAN, "fecha_venc_cuota", "nro_cuota")
 
 
 def run_deferral_batch(
@@ -66,7 +90,7 @@ def run_deferral_batch(
     """Publish the source schedule with one deferral per loan applied, and the other requests."""
     if warehouse.has(APPLIED):
         raise ValueError(f"{warehouse.root.path} holds a deferral book, which a batch would erase")
-    judged = materialize(judged_requests(tables, rules))
+    judged = judged_requests(tables, rules)
     deferrals = first_deferrals(judged, tables, run_date, rules)
     unapplied = (
         judged.join(deferrals, "id_solicitud", "anti")
@@ -76,12 +100,14 @@ def run_deferral_batch(
     with warehouse.release() as release:
         schedule = release.replace(SCHEDULE, apply_deferrals(tables[SCHEDULE], deferrals))
         rejects = release.replace(REJECTS, unapplied)
+        overflows = record_overflows(deferrals, release, replace=True)
     return report(
         "deferral batch",
         release,
         {SCHEDULE: schedule, REJECTS: rejects},
         applied=deferrals.count(),
         not_applied=rejects.count(),
+        overflowed=overflows,
     )
 
 
@@ -107,7 +133,7 @@ def deferral_request_outcomes(
     rules: DeferralRules = DeferralRules(),
 ) -> DataFrame:
     """Give every request its surcharge or its reason for refusal, and publish the refused ones."""
-    judged = materialize(judged_requests(Tables.open(spark, source), rules))
+    judged = judged_requests(Tables.open(spark, source), rules)
     with Warehouse(spark, output).release() as release:
         release.replace(REJECTS, judged.where(~is_accepted()).select(*REQUEST_COLUMNS))
     label = F.col("product.label").alias("tipo_credito")
@@ -127,8 +153,7 @@ def schedule_tail_report(
     deferrals = first_deferrals(judged_requests(tables, rules), tables, run_date, rules)
     highest = (F.col("last_number") + F.col("cuotas_postergar")).alias("nro_cuota")
     schedule = apply_deferrals(tables[SCHEDULE], deferrals)
-    tails = near_group_max(schedule, deferrals.select(LOAN, highest), "nro_cuota", within)
-    return numbered_report(tails, LOAN, "fecha_venc_cuota", "nro_cuota")
+    return tail_lines(schedule, deferrals.select(LOAN, highest), within)
 
 
 def waiver_overwrites(
@@ -155,11 +180,21 @@ def waiver_overwrites(
 
 
 def repeated_deferrals(
-    spark: SparkSession, source: Source, *, rules: DeferralRules = DeferralRules()
+    spark: SparkSession,
+    source: Source,
+    output: Output = None,
+    *,
+    rules: DeferralRules = DeferralRules(),
 ) -> DataFrame:
-    """The instalments added if all valid requests apply in turn, so that surcharges compound."""
+    """The instalments added if all valid requests apply in turn, so that surcharges compound.
+
+    Requests whose value outgrows a bigint keep their instalments, and are named in the output.
+    """
     accepted = judged_requests(Tables.open(spark, source), rules).where(is_accepted())
-    return added_instalments(chain_deferrals(accepted))
+    deferrals = materialize(chain_deferrals(accepted))
+    with Warehouse(spark, output).release() as release:
+        record_overflows(deferrals, release, replace=True)
+    return added_instalments(deferrals)
 
 
 def deferral_offers(
@@ -171,13 +206,13 @@ def deferral_offers(
 ) -> DataFrame:
     """Quote every loan each deferral that it could take: value, surcharge, end and waiver."""
     tables = Tables.open(spark, source)
-    terms = loan_terms(tables, last_instalments(tables[SCHEDULE]), rules)
+    terms = loan_terms(tables, tables[LOANS], last_instalments(tables[SCHEDULE]), rules)
     eligible = terms.where(F.col("product").isNotNull() & F.col("last_number").isNotNull())
     counts = F.sequence(F.lit(1).cast("bigint"), "product.most")
     count, last_value = F.col("cuotas_postergar"), F.col("last_value")
     new_value = surcharged(last_value, deferral_rate())
     return (
-        with_waiver(eligible, LOAN, tables, run_date.year - 1, rules)
+        with_waiver(materialize(eligible), LOAN, tables[LOANS], run_date.year - 1, rules)
         .withColumn("cuotas_postergar", F.explode(counts))
         .select(
             LOAN,

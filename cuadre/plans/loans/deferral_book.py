@@ -3,21 +3,25 @@
 A deferral extends its loan again whenever it is repeated, so the book logs each request in the same
 release that applies it, and skips logged requests.
 
-A deferral only touches a loan's last instalment, so the schedule is stored as two partitions:
-``last``, with one row per loan, is rewritten; ``earlier``, the bulk, is only appended to.
+A deferral only touches a loan's last instalment. So the last instalments are stored apart, by block
+of loans, and only the blocks of the requested loans are rewritten. The earlier instalments, the
+bulk, are only appended to. The logs are filed by block of request numbers.
 """
 
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cuadre.defaults import RUN_DATE
 from cuadre.operators.changes import upsert
-from cuadre.plans.loans.deferral import APPLIED, REQUEST_COLUMNS
+from cuadre.operators.joins import lookup
+from cuadre.plans.loans.deferral import APPLIED, OVERFLOWS, REQUEST_COLUMNS, record_overflows
 from cuadre.plans.loans.deferral_rules import (
+    DEFERRAL_REQUEST,
     LOAN,
+    LOANS,
     SCHEDULE,
     DeferralRules,
     apply_deferrals,
@@ -26,52 +30,59 @@ from cuadre.plans.loans.deferral_rules import (
     judge_requests,
     last_instalments,
     loan_terms,
+    new_end,
     with_waiver,
 )
 from cuadre.plans.runs import RunResult, report, restart_drill
 from cuadre.sources.schemas import INSTALMENT_KEY
 from cuadre.sources.scratch import materialize
 from cuadre.sources.tables import Source, Tables
-from cuadre.sources.warehouse import Output, Release, Warehouse
+from cuadre.sources.warehouse import Output, Release, Warehouse, key_block, partitions_of
 
 QUARANTINE = "deferrals_refused"
 
-_LAST = "last"
+_LAST = "last-"
 _EARLIER = "earlier"
 
 
 def book_requests(
     requests: DataFrame, release: Release, tables: Tables, run_date: date, rules: DeferralRules
-) -> dict[str, DataFrame]:
-    """Apply the requests that the book has not seen, in order, and return the new log entries.
+) -> tuple[dict[str, DataFrame], int]:
+    """Apply the requests that the book has not seen, in order.
 
-    The first call takes over the source schedule. From then on the stored one is the book.
+    Returns the new log entries and the number of deferrals that overflowed. The first call takes
+    over the source schedule. From then on the stored one is the book.
     """
-    last = _open_book(release, tables)
-    judged = judge_requests(requests, loan_terms(tables, last, rules))
-    for log in filter(release.warehouse.has, (APPLIED, QUARANTINE)):
-        judged = judged.join(release.warehouse.read(log), "id_solicitud", "anti")
-    judged = materialize(judged)
+    warehouse, log_block = release.warehouse, key_block("id_solicitud")
+    asked = _unlogged(requests.where(F.col("tipo") == DEFERRAL_REQUEST), warehouse, log_block)
+    last = _open_book(release, tables, partitions_of(asked, _last_block()))
+    followed = materialize(last.join(asked.select(LOAN).distinct(), LOAN, "semi"))
+    customers = asked.select("nro_cliente").distinct()
+    loans = materialize(lookup(tables[LOANS], customers, ["nro_cliente"], [LOAN], "semi"))
+    judged = materialize(judge_requests(asked, _terms(tables, warehouse, loans, followed, rules)))
 
     accepted = judged.where(is_accepted())
-    waivable = with_waiver(accepted, "id_solicitud", tables, run_date.year - 1, rules)
-    followed = last.join(accepted.select(LOAN).distinct(), LOAN, "semi")
-    ends = materialize(apply_deferrals(followed, chain_deferrals(waivable)))
+    waivable = with_waiver(accepted, "id_solicitud", loans, run_date.year - 1, rules)
+    deferrals = materialize(chain_deferrals(waivable))
+    ends = materialize(apply_deferrals(followed, deferrals))
     new_last = last_instalments(ends)
-    release.replace_partition(SCHEDULE, upsert(last, new_last, [LOAN]), _LAST)
+    release.replace_partitions(SCHEDULE, upsert(last, new_last, [LOAN]), _last_block())
     release.append(SCHEDULE, ends.join(new_last, list(INSTALMENT_KEY), "anti"), _EARLIER)
 
-    refused = judged.where(~is_accepted())
-    return {
-        APPLIED: release.append(APPLIED, accepted.select(*REQUEST_COLUMNS)),
-        QUARANTINE: release.append(QUARANTINE, refused.select(*REQUEST_COLUMNS)),
+    product = F.col("product.label").alias("tipo_credito")
+    entries = {
+        APPLIED: deferrals.select(*REQUEST_COLUMNS, *new_end()),
+        QUARANTINE: judged.where(~is_accepted()).select(*REQUEST_COLUMNS, product),
     }
+    logs = {log: release.append_partitions(log, rows, log_block) for log, rows in entries.items()}
+    return logs, record_overflows(deferrals, release, replace=False)
 
 
 def deferred_loans(warehouse: Warehouse) -> DataFrame:
     """Each loan with applied requests: how many, and the instalment with which it now ends."""
     applied = warehouse.read(APPLIED).groupBy(LOAN).agg(F.count("*").alias("requests_applied"))
-    return applied.join(warehouse.read(SCHEDULE, [_LAST]), LOAN).select(
+    last = warehouse.read(SCHEDULE, warehouse.partitions(SCHEDULE).keys() - {_EARLIER})
+    return applied.join(last, LOAN).select(
         LOAN,
         "requests_applied",
         F.col("nro_cuota").alias("last_number"),
@@ -93,9 +104,9 @@ def run_deferral_book(
     if made_before is not None:
         requests = requests.where(F.col("fecha_solicitud") < F.lit(made_before))
     with warehouse.release() as release:
-        logs = book_requests(requests, release, tables, run_date, rules)
-    applied, refused = logs[APPLIED].count(), logs[QUARANTINE].count()
-    return report("deferral book", release, logs, applied=applied, refused=refused)
+        logs, overflows = book_requests(requests, release, tables, run_date, rules)
+    figures = {"applied": logs[APPLIED].count(), "refused": logs[QUARANTINE].count()}
+    return report("deferral book", release, logs, **figures, overflowed=overflows)
 
 
 def deferral_restart(
@@ -118,13 +129,38 @@ def deferral_restart(
     return loans.select(LOAN, "requests_applied", "rows_before", "rows_after", "last_number")
 
 
-def _open_book(release: Release, tables: Tables) -> DataFrame:
-    """The book's last instalments, after storing the earlier ones if the book is new."""
+def _last_block() -> Column:
+    return F.concat(F.lit(_LAST), key_block(LOAN).cast("string"))
+
+
+def _unlogged(requests: DataFrame, warehouse: Warehouse, log_block: Column) -> DataFrame:
+    """The requests that are in neither log, each once."""
+    blocks = partitions_of(requests, log_block)
+    unseen = requests.dropDuplicates(["id_solicitud"])
+    for log in filter(warehouse.has, (APPLIED, QUARANTINE)):
+        unseen = unseen.join(warehouse.read(log, blocks), "id_solicitud", "anti")
+    return materialize(unseen)
+
+
+def _terms(
+    tables: Tables, warehouse: Warehouse, loans: DataFrame, last: DataFrame, rules: DeferralRules
+) -> DataFrame:
+    """The loans' terms, mindful of the values that earlier runs lost to an overflow."""
+    terms = loan_terms(tables, loans, last, rules)
+    if not warehouse.has(OVERFLOWS):
+        return terms
+    lost = warehouse.read(OVERFLOWS).select(LOAN, F.lit(True).alias("was_lost")).distinct()
+    return terms.join(lost, LOAN, "left").withColumn("had_value", F.nvl("was_lost", "had_value"))
+
+
+def _open_book(release: Release, tables: Tables, blocks: list[str]) -> DataFrame:
+    """The last instalments to rewrite: those of some blocks, or all if the book is new."""
     warehouse = release.warehouse
-    if _LAST in warehouse.partitions(SCHEDULE):
-        return warehouse.read(SCHEDULE, [_LAST])
+    if _EARLIER in warehouse.partitions(SCHEDULE):
+        return warehouse.read(SCHEDULE, blocks)
     if warehouse.has(SCHEDULE):
         raise ValueError(f"{warehouse.root.path} holds a schedule that has no log of its requests")
     last = materialize(last_instalments(tables[SCHEDULE]))
-    release.append(SCHEDULE, tables[SCHEDULE].join(last, list(INSTALMENT_KEY), "anti"), _EARLIER)
+    earlier = tables[SCHEDULE].join(last, list(INSTALMENT_KEY), "anti")
+    release.append(SCHEDULE, earlier, _EARLIER)
     return last

@@ -3,6 +3,9 @@
 A *deferral* is a row with a loan, the number of instalments to add (``cuotas_postergar``), the
 surcharge rate ``tasa``, and the instalment that it follows (``last_number``, ``last_due``,
 ``last_value``). If it is ``waived``, that instalment is written off as paid.
+
+Surcharges compound, so a value can outgrow a bigint. It is then null from there on, and the
+deferrals concerned are named by :func:`overflowed`.
 """
 
 from dataclasses import dataclass
@@ -22,6 +25,7 @@ from cuadre.sources.catalog import code_list
 from cuadre.sources.schemas import INSTALMENT_KEY
 from cuadre.sources.tables import Tables
 
+LOANS = "credito_cliente"
 SCHEDULE = "cuota_credito_cliente"
 LOAN = "nro_solic_credito"
 
@@ -70,8 +74,10 @@ def last_instalments(schedule: DataFrame) -> DataFrame:
     return last_row_per_group(schedule, [LOAN], "nro_cuota")
 
 
-def loan_terms(tables: Tables, last: DataFrame, rules: DeferralRules) -> DataFrame:
-    """Each loan of a listed product, with its ``product`` rule and its row of ``last``, if any."""
+def loan_terms(
+    tables: Tables, loans: DataFrame, last: DataFrame, rules: DeferralRules
+) -> DataFrame:
+    """Those loans whose product is listed, with its ``product`` rule and any row of ``last``."""
     product = first_match(
         (
             name_contains("nombre", rule.word),
@@ -90,9 +96,11 @@ def loan_terms(tables: Tables, last: DataFrame, rules: DeferralRules) -> DataFra
         F.col("nro_cuota").alias("last_number"),
         F.col("fecha_venc_cuota").alias("last_due"),
         F.col("valor_cuota").alias("last_value"),
+        F.col("valor_cuota").isNotNull().alias("had_value"),
+        F.col("fecha_pago_cuota").isNull().alias("was_open"),
     )
-    loans = tables["credito_cliente"].join(products, "cod_credito")
-    return loans.select(LOAN, "nro_cliente", "cod_credito", "product").join(ends, LOAN, "left")
+    listed = loans.join(products, "cod_credito")
+    return listed.select(LOAN, "nro_cliente", "cod_credito", "product").join(ends, LOAN, "left")
 
 
 def deferral_rate() -> Column:
@@ -126,12 +134,11 @@ def is_accepted() -> Column:
 
 
 def with_waiver(
-    frame: DataFrame, row_key: str, tables: Tables, year: int, rules: DeferralRules
+    frame: DataFrame, row_key: str, loans: DataFrame, year: int, rules: DeferralRules
 ) -> DataFrame:
-    """Add ``waived``: whether the row's customer applied for enough loans in the year."""
+    """Add ``waived``: whether the row's customer applied for enough ``loans`` in the year."""
     repeat_borrowers = (
-        tables["credito_cliente"]
-        .where(in_year("fecha_solic_cred", year))
+        loans.where(in_year("fecha_solic_cred", year))
         .groupBy("nro_cliente")
         .agg((F.count("*") >= rules.waiver_loans).alias("waived"))
         .where("waived")
@@ -167,6 +174,25 @@ def chain_deferrals(deferrals: DataFrame) -> DataFrame:
     return chained.select(deferrals.columns)
 
 
+def new_end() -> list[Column]:
+    """The ``amount``, ``last_number`` and ``last_due`` with which a deferral makes its loan end."""
+    count = F.col("cuotas_postergar")
+    return [
+        surcharged(F.col("last_value"), F.col("tasa")).alias("amount"),
+        (F.col("last_number") + count).alias("last_number"),
+        shift_due_date(F.col("last_due"), count).alias("last_due"),
+    ]
+
+
+def overflowed(deferrals: DataFrame) -> DataFrame:
+    """The deferrals without a value because they or earlier ones outgrew a bigint.
+
+    Those that follow an instalment which never had a value are not among them.
+    """
+    has_none = surcharged(F.col("last_value"), F.col("tasa")).isNull()
+    return deferrals.where(F.col("had_value") & has_none).select("id_solicitud", LOAN)
+
+
 def added_instalments(deferrals: DataFrame) -> DataFrame:
     """The monthly instalments that deferrals add; those of one deferral are worth the same."""
     step = F.col("step")

@@ -12,13 +12,14 @@ from cuadre.functions.identifiers import parse_typed_run, run_by_length
 from cuadre.functions.money import truncated_blocks
 from cuadre.functions.rules import Tier, first_match, name_contains, require_tiers, tier_value
 from cuadre.functions.text import cut, upper_name
-from cuadre.operators.joins import aggregate_lookup, lookup_once
+from cuadre.operators.joins import aggregate_lookup, lookup, lookup_once
+from cuadre.plans.loans.deferral_rules import LOAN, LOANS
 from cuadre.plans.runs import RunResult, report
 from cuadre.sources.catalog import code_list
 from cuadre.sources.schemas import CUSTOMER_NAMES
 from cuadre.sources.scratch import materialize
 from cuadre.sources.tables import Source, Tables
-from cuadre.sources.warehouse import Output, Warehouse
+from cuadre.sources.warehouse import Output, Release, Warehouse, key_block, partitions_of
 
 REWARDS = "cliente_todosuma"
 REWARD_REQUESTS = "reward_requests"
@@ -107,6 +108,31 @@ def resolve_requests(requests: DataFrame, tables: Tables) -> DataFrame:
     return resolved.select(*kept, "nro_cliente", refusal.alias("refusal"))
 
 
+def grant_rewards(
+    requests: DataFrame, release: Release, tables: Tables, run_date: date, rules: LoyaltyRules
+) -> tuple[DataFrame, DataFrame]:
+    """Serve reward requests, and return the rewards added and the new entries of the log.
+
+    A customer's earliest request inserts them, unless the table holds them already. A request that
+    is in the log is not judged again, so repeating a run adds nothing to either table.
+    """
+    warehouse, block = release.warehouse, key_block("id_solicitud")
+    blocks = partitions_of(requests, block)
+    judged = warehouse.read_or_empty(REWARD_REQUESTS, REWARD_REQUESTS_SCHEMA, blocks)
+    asked = materialize(resolve_requests(requests, tables).join(judged, "id_solicitud", "anti"))
+    askers = asked.groupBy("nro_cliente").agg(F.min("id_solicitud").alias("id_solicitud"))
+    loans = lookup(tables[LOANS], askers, ["nro_cliente"], [LOAN], "semi")
+    rewards = reward_rows(tables.replacing(credito_cliente=loans), run_date.year - 1, rules)
+
+    newcomers = askers.join(warehouse.read_or_empty(REWARDS, rewards.schema), "nro_cliente", "anti")
+    added = release.append(REWARDS, rewards.join(newcomers, "nro_cliente", "semi"))
+    paid = askers.join(added, "nro_cliente").select("id_solicitud", "monto_pesos_todosuma")
+    inserted = F.col("monto_pesos_todosuma").isNotNull()
+    outcome = F.coalesce("refusal", F.when(inserted, "inserted").otherwise("already_present"))
+    outcomes = asked.join(paid, "id_solicitud", "left").withColumn("outcome", outcome)
+    return added, release.append_partitions(REWARD_REQUESTS, outcomes.select(judged.columns), block)
+
+
 def run_loyalty_rewards(
     tables: Tables,
     warehouse: Warehouse,
@@ -128,28 +154,9 @@ def run_loyalty_requests(
     run_date: date = RUN_DATE,
     rules: LoyaltyRules = LoyaltyRules(),
 ) -> RunResult:
-    """Add the customers who asked for their reward, each once, and log every request's outcome.
-
-    A customer's earliest request inserts them, unless the table holds them already. A request that
-    is in the log is not judged again, so repeating a run adds nothing to either table.
-    """
-    rewards = reward_rows(tables, run_date.year - 1, rules)
+    """Add the customers who asked for their reward, each once, and log every request's outcome."""
     with warehouse.release() as release:
-        judged = warehouse.read_or_empty(REWARD_REQUESTS, REWARD_REQUESTS_SCHEMA)
-        requests = materialize(
-            resolve_requests(tables["solicitud"], tables).join(judged, "id_solicitud", "anti")
-        )
-        newcomers = (
-            requests.groupBy("nro_cliente")
-            .agg(F.min("id_solicitud").alias("id_solicitud"))
-            .join(warehouse.read_or_empty(REWARDS, rewards.schema), "nro_cliente", "anti")
-        )
-        added = release.append(REWARDS, rewards.join(newcomers, "nro_cliente", "semi"))
-        paid = newcomers.join(added, "nro_cliente").select("id_solicitud", "monto_pesos_todosuma")
-        inserted = F.col("monto_pesos_todosuma").isNotNull()
-        outcome = F.coalesce("refusal", F.when(inserted, "inserted").otherwise("already_present"))
-        outcomes = requests.join(paid, "id_solicitud", "left").withColumn("outcome", outcome)
-        logged = release.append(REWARD_REQUESTS, outcomes.select(judged.columns))
+        added, logged = grant_rewards(tables["solicitud"], release, tables, run_date, rules)
     return report(
         "loyalty requests",
         release,

@@ -6,8 +6,21 @@ from decimal import Decimal
 import pytest
 
 from cuadre.plans.loans import request_files
-from cuadre.plans.loans.counter import SCHEDULE_TAIL, run_deferral_request, run_reward_request
-from cuadre.plans.loans.deferral import REJECTS, repeated_deferrals, run_deferral_batch
+from cuadre.plans.loans.counter import (
+    ANSWERS,
+    SCHEDULE_TAIL,
+    run_deferral_request,
+    run_loan_counter,
+    run_reward_request,
+)
+from cuadre.plans.loans.deferral import (
+    OVERFLOWS,
+    REJECTS,
+    repeated_deferrals,
+    run_deferral_batch,
+    schedule_tail_report,
+    waiver_overwrites,
+)
 from cuadre.plans.loans.deferral_book import APPLIED, QUARANTINE, run_deferral_book
 from cuadre.plans.loans.deferral_rules import SCHEDULE, DeferralRules, Product
 from cuadre.plans.loans.loyalty import (
@@ -19,8 +32,9 @@ from cuadre.plans.loans.loyalty import (
 )
 from cuadre.plans.runs import Stopped, StoppingWarehouse
 from cuadre.sources.delimited import write_delimited
+from cuadre.sources.tables import Tables
 from cuadre.sources.warehouse import Warehouse
-from tests.support import codes, make_tables, records, rows_of
+from tests.support import codes, count_scans, make_tables, records, rows_of
 
 LAST_YEAR = date(2025, 6, 1)
 
@@ -45,11 +59,12 @@ def borrowers(spark, *typed_runs):
     )
 
 
-def mortgage(spark, *counts, due=date(2026, 2, 28), loans=1):
+def mortgage(spark, *counts, due=date(2026, 2, 28), loans=1, value=100_100):
     """Customer 5 with so many loans from last year, and requests to defer loan 1."""
     return make_tables(
         spark,
         catalogo=codes("credito", "Crédito hipotecario"),
+        cliente=[],
         credito_cliente=records(
             "nro_solic_credito nro_cliente cod_credito fecha_solic_cred",
             *((n, 5, 1, LAST_YEAR) for n in range(1, loans + 1)),
@@ -57,7 +72,7 @@ def mortgage(spark, *counts, due=date(2026, 2, 28), loans=1):
         cuota_credito_cliente=records(
             "nro_solic_credito nro_cuota fecha_venc_cuota valor_cuota monto_pagado saldo_por_pagar",
             (1, 45, date(2030, 1, 1), 7, None, None),
-            (1, 48, due, 100_100, 40, 60),
+            (1, 48, due, value, 40, 60),
         ),
         solicitud=records(
             "id_solicitud fecha_solicitud tipo nro_cliente nro_solic_credito cuotas_postergar",
@@ -139,8 +154,9 @@ def test_the_book_applies_each_request_once_through_stops_and_reruns(spark, ware
         run_deferral_book(tables, StoppingWarehouse(warehouse, QUARANTINE))
     assert rows_of(warehouse.read(SCHEDULE)) == after_first_run
 
-    assert run_deferral_book(tables, warehouse).figures == {"applied": 1, "refused": 1}
-    assert run_deferral_book(tables, warehouse).figures == {"applied": 0, "refused": 0}
+    for new in (1, 0):
+        figures = run_deferral_book(tables, warehouse).figures
+        assert figures == {"applied": new, "refused": new, "overflowed": 0}
     assert rows_of(warehouse.read(APPLIED), "id_solicitud") == [(1,), (3,)]
     assert rows_of(warehouse.read(SCHEDULE), "nro_cuota", "valor_cuota", "monto_pagado") == [
         (45, 7, None),
@@ -170,6 +186,58 @@ def test_a_single_request_shows_the_new_end_of_its_loan(spark, warehouse):
     assert [(row.nro_cuota, row.valor_cuota) for row in tail] == [(48, 100_100), (49, 100_100)]
 
 
+def test_requests_served_singly_get_the_answers_and_the_schedule_of_one_batch(spark, warehouse):
+    counts, together = (2, 3, 1), Warehouse(spark)
+    tables = mortgage(spark, *counts, loans=2)
+    singly = [
+        run_deferral_request(tables, warehouse, request=n, customer=5, loan=1, instalments=count)
+        for n, count in enumerate(counts, 1)
+    ]
+    assert [one.published for one in singly] == [True, False, True]
+    assert singly[1].refusals == ("request 2 is refused: bad_count (-20002)",)
+    answers = [
+        (1, "POSTERGACION", "accepted", False, None, 5, 100_601, 50, date(2026, 4, 30)),
+        (2, "POSTERGACION", "bad_count", True, -20002, None, None, None, None),
+        (3, "POSTERGACION", "accepted", False, None, 5, 100_601, 51, date(2026, 5, 31)),
+    ]
+    assert [rows_of(one.tables[ANSWERS])[0] for one in singly] == answers
+    assert rows_of(run_loan_counter(tables, together).tables[ANSWERS]) == answers
+    assert rows_of(warehouse.read(SCHEDULE)) == rows_of(together.read(SCHEDULE))
+
+
+@pytest.mark.parametrize(
+    ("value", "named"), [(9_150_000_000_000_000_000, [(2, 1), (3, 1)]), (None, [])]
+)
+def test_overflowed_deferrals_are_counted_and_named_unlike_those_of_no_value(
+    spark, warehouse, tmp_path, value, named
+):
+    def overflows(store):
+        return rows_of(store.read_or_empty(OVERFLOWS, "id_solicitud bigint"))
+
+    tables = mortgage(spark, 2, 2, 1, value=value)
+    added = repeated_deferrals(spark, tables, tmp_path / "replay")
+    assert (added.count(), added.dropna().count()) == (5, 2 if value else 0)
+    assert overflows(Warehouse(spark, tmp_path / "replay")) == named
+
+    runs = [run_deferral_book(tables, warehouse, made_before=date(2026, 1, day)) for day in (3, 4)]
+    assert sum(run.figures["overflowed"] for run in runs) == len(named)
+    assert overflows(warehouse) == named
+
+
+def test_a_waiver_forgives_the_rest_and_erases_the_payment(spark):
+    assert rows_of(waiver_overwrites(spark, mortgage(spark, 3, 1, loans=2))) == [
+        (1, 48, 2, 100_060, None, 40)
+    ]
+    assert rows_of(waiver_overwrites(spark, mortgage(spark, 1, loans=1))) == []
+
+
+@pytest.mark.parametrize("query", [schedule_tail_report, waiver_overwrites])
+def test_a_report_on_large_tables_scans_the_schedule_twice(spark, awkward, as_if_large, query):
+    tables, scans = count_scans(Tables(spark, awkward), SCHEDULE)
+    assert query(spark, tables).collect()
+    assert 1 <= scans() <= 2
+
+
 def test_a_delivery_is_loaded_once_and_incomplete_requests_set_aside(spark, warehouse, tmp_path):
     requests, delivery = mortgage(spark, 1, None)["solicitud"], str(tmp_path / "delivery")
     write_delimited(requests.union(requests), delivery)
