@@ -1,7 +1,7 @@
 """The jobs as continuous ones, on feeds of arriving files.
 
 Each ``start_...`` function returns a running query that keeps tables of a warehouse current, and a
-reader beside it returns the result so far. No row is ever too late, so there are no watermarks.
-The keys seen are kept for as long as a stream lives: in Spark's state store for the smaller feeds,
-and in a ledger table for the card feed.
+reader beside it returns the result so far. No row is ever too late, so there are no watermarks, and
+nothing is kept in Spark's state store, which could then never forget. The keys seen are in ledger
+tables instead, and a batch reads and rewrites only the partitions that its rows fall in.
 """

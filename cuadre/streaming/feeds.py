@@ -1,38 +1,27 @@
 """Reading a feed, and publishing each of its batches exactly once."""
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from cuadre.sources.schemas import TABLES
-from cuadre.sources.scratch import materialize, scratch_scope
+from cuadre.sources.scratch import scratch_scope
 from cuadre.sources.warehouse import Release, Warehouse
 
-# State that is never evicted has to spill to disk. These apply unless the session says otherwise.
-STATE_STORE = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
 
 @dataclass(frozen=True)
 class Feed:
     """Parquet files that keep arriving in ``<folder>/<table>/``, read oldest first.
 
     A stream looks for new files every ``interval``, such as "5 minutes". Without one it works off
-    the files that are there and ends. ``state_partitions`` is fixed at a stream's first start.
+    the files that are there and ends.
     """
 
     folder: str
     files_per_batch: int | None = None
     interval: str | None = None
-    state_partitions: int | None = None
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         """One table's rows as a stream with the declared schema, copies included."""
@@ -48,52 +37,23 @@ def start_stream(
     store: Callable[[DataFrame, Release], object],
     feed: Feed,
     warehouse: Warehouse,
-    *,
-    stateful: bool = False,
 ) -> StreamingQuery:
     """Start, or resume, a stream whose batches ``store`` writes into one release each.
 
     The release also records the batch's number. If Spark replays a batch after a stop, the record
     shows whether it was published, so it is neither lost nor stored twice.
-
-    Say ``stateful`` if the rows are deduplicated or aggregated; a batch is then the changed rows.
     """
     spark, checkpoints = warehouse.spark, warehouse.root / "_streams"
     if warehouse.mark(name) is not None and not checkpoints.contains(name):
         raise RuntimeError(f"stream {name} has published batches, but its checkpoint is gone")
 
     def publish(batch: DataFrame, number: int) -> None:
-        with scratch_scope(spark):
-            if stateful:
-                # Computing a batch updates the state, so do it exactly once, even for a replay.
-                batch = materialize(batch, reader=spark)
-            published = warehouse.mark(name)
-            if published is None or number > published:
-                with warehouse.release() as release:
-                    store(batch, release)
-                    release.mark(name, number)
+        published = warehouse.mark(name)
+        if published is None or number > published:
+            with scratch_scope(spark), warehouse.release() as release:
+                store(batch, release)
+                release.mark(name, number)
 
-    settings = {key: value for key, value in STATE_STORE.items() if not spark.conf.get(key, None)}
-    if feed.state_partitions:
-        settings["spark.sql.shuffle.partitions"] = str(feed.state_partitions)
     trigger = {"processingTime": feed.interval} if feed.interval else {"availableNow": True}
-    mode = "update" if stateful else "append"
-    writer = rows.writeStream.outputMode(mode).foreachBatch(publish).trigger(**trigger)
-    with _temporary_settings(spark, settings):
-        return writer.start(checkpointLocation=(checkpoints / name).path)
-
-
-@contextmanager
-def _temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """A starting stream takes a copy of the session's settings; the session gets its own back."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+    writer = rows.writeStream.foreachBatch(publish).trigger(**trigger)
+    return writer.start(checkpointLocation=(checkpoints / name).path)

@@ -9,8 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 from cuadre.functions.aggregates import total
 from cuadre.functions.rules import first_match
 from cuadre.operators.joins import lookup
-from cuadre.plans.cards.ledger import append_unseen
 from cuadre.plans.cards.transactions import TRANSACTIONS, card_holders, with_type
+from cuadre.sources.ledgers import append_new_loads
 from cuadre.sources.schemas import TRANSACTION_KEY
 from cuadre.sources.scratch import materialize
 from cuadre.sources.tables import Tables
@@ -30,12 +30,11 @@ def start_card_stream(
 ) -> StreamingQuery:
     """Start a stream that hands every transaction to ``store`` once, however late a copy comes.
 
-    The card feed is too large to keep all its keys in the state store. The stream keeps a ledger
-    table instead, and checks each batch against only the part of it with the same load days.
+    Each batch is checked against the part of the stream's ledger that has the same load days.
     """
 
     def store_unseen(batch: DataFrame, release: Release) -> None:
-        store(append_unseen(release, f"{name}_ledger", batch), release)
+        store(append_new_loads(release, f"{name}_ledger", batch, TRANSACTION_KEY), release)
 
     return start_stream(name, transactions, store_unseen, feed, warehouse)
 

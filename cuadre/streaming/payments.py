@@ -1,54 +1,69 @@
 """Payments as they arrive: late clinic bills over four weeks, and the status of building bills."""
 
-from collections.abc import Sequence
-from functools import partial
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cuadre.functions.aggregates import total
 from cuadre.functions.periods import period_partition
 from cuadre.functions.rules import first_match
-from cuadre.operators.changes import upsert
 from cuadre.plans.buildings.bills import BILLS, PAYMENTS, PERIOD
-from cuadre.plans.clinic.visits import VISITS, of_listed_specialty, payment_delay, without_copies
+from cuadre.plans.clinic.visits import VISITS, of_listed_specialty, payment_delay
+from cuadre.sources.ledgers import append_new_ids, append_new_loads
 from cuadre.sources.schemas import BILL_KEY
+from cuadre.sources.scratch import materialize
 from cuadre.sources.tables import Tables
-from cuadre.sources.warehouse import Release, Warehouse, partitions_of
+from cuadre.sources.warehouse import Release, Warehouse, key_block, partitions_of
 from cuadre.streaming.feeds import Feed, start_stream
 
 LATE_BILLS = "late_bill_spans"
 LATE_BILLS_SCHEMA = (
     "span_start date, esp_id bigint, payments bigint, late_payments bigint, days_late bigint"
 )
+VISIT_LEDGER = "late_bill_monitor_ledger"
 BILL_STATUS = "bill_payment_status"
+AWAITING_BILL = "payments_awaiting_bill"
 BILL_STATUS_SCHEMA = (
-    "anno_mes_pcgc bigint, id_edif bigint, nro_depto bigint, payments bigint, paid_amount bigint, "
-    "last_paid_on date, status string"
+    "anno_mes_pcgc bigint, id_edif bigint, nro_depto bigint, is_billed boolean, billed bigint, "
+    "payments bigint, paid_amount bigint, last_paid_on date, status string"
 )
+PAYMENT_LEDGER = "fee_payment_match_ledger"
 
 # Spark counts windows from 1 January 1970, a Thursday.
 _TO_MONDAY = "4 days"
+_BUILDINGS_PER_BLOCK = 100_000
+_UNKNOWN_LOAD_DAY = "1970-01-01"
 
 
 def start_late_bill_monitor(tables: Tables, feed: Feed, warehouse: Warehouse) -> StreamingQuery:
     """Keep each specialty's payments, late ones and days late for the 28 days from every Monday."""
-    delay = payment_delay()
-    paid = of_listed_specialty(feed.read(tables.spark, VISITS), tables).where(delay.isNotNull())
+    delay, year = payment_delay(), F.year("span_start")
     span = F.window("fecha_pago", "28 days", "7 days", _TO_MONDAY)
-    spans = (
-        without_copies(paid)
-        .groupBy(span.alias("span_start"), "esp_id")
-        .agg(
-            F.count("*").alias("payments"),
-            F.count_if(delay > 0).alias("late_payments"),
-            total(delay, where=delay > 0).alias("days_late"),
+    figures = {
+        "payments": F.count("*"),
+        "late_payments": F.count_if(delay > 0),
+        "days_late": total(delay, where=delay > 0),
+    }
+
+    def store(batch: DataFrame, release: Release) -> None:
+        arrived = materialize(
+            append_new_ids(release, VISIT_LEDGER, batch, "ate_id")
+            .groupBy(span.alias("span_start"), "esp_id")
+            .agg(*(figure.alias(name) for name, figure in figures.items()))
+            .withColumn("span_start", F.col("span_start.start").cast("date"))
         )
-        .withColumn("span_start", F.col("span_start.start").cast("date"))
-    )
-    store = partial(_upsert_batch, LATE_BILLS, ["span_start", "esp_id"], F.year("span_start"))
-    return start_stream("late_bill_monitor", spans, store, feed, warehouse, stateful=True)
+        years = partitions_of(arrived, year)
+        spans = (
+            warehouse.read_or_empty(LATE_BILLS, LATE_BILLS_SCHEMA, years)
+            .unionByName(arrived)
+            .groupBy("span_start", "esp_id")
+            .agg(*(F.sum(name).alias(name) for name in figures))
+        )
+        release.replace_partitions(LATE_BILLS, spans, year)
+
+    paid = of_listed_specialty(feed.read(tables.spark, VISITS), tables).where(delay.isNotNull())
+    bills = paid.select("ate_id", "esp_id", "fecha_venc_pago", "fecha_pago")
+    return start_stream("late_bill_monitor", bills, store, feed, warehouse)
 
 
 def late_bill_spans(warehouse: Warehouse) -> DataFrame:
@@ -59,41 +74,56 @@ def late_bill_spans(warehouse: Warehouse) -> DataFrame:
 def start_fee_payment_match(tables: Tables, feed: Feed, warehouse: Warehouse) -> StreamingQuery:
     """Keep each building bill's payments and status, whichever of bill and payment comes first.
 
-    The two streams meet in one aggregation per bill. Unlike a join of streams, that holds a few
-    totals per bill rather than every row, and can report a bill that has no payment yet.
+    The two feeds meet in one sum per bill. Payments whose bill has not come wait in a table of
+    their own, as totals.
     """
-    bills = feed.read(tables.spark, BILLS).select(
-        *BILL_KEY, "monto_total_gc", F.lit(True).alias("is_bill")
-    )
-    payments = feed.read(tables.spark, PAYMENTS).distinct().withColumn("is_bill", F.lit(False))
+    building_block = key_block("id_edif", _BUILDINGS_PER_BLOCK)
+    block = F.concat_ws("-", period_partition(F.col(PERIOD)), building_block)
     status = first_match(
         [(F.col("payments") == 0, "unpaid"), (F.col("paid_amount") < F.col("billed"), "short")],
         "paid",
     )
-    matched = (
-        bills.unionByName(payments, allowMissingColumns=True)
-        .groupBy(*BILL_KEY)
-        .agg(
-            F.bool_or("is_bill").alias("is_billed"),
-            F.max("monto_total_gc").alias("billed"),
-            F.count_if(~F.col("is_bill")).alias("payments"),
-            total("monto_cancelado").alias("paid_amount"),
-            F.max("fecha_cancelacion").alias("last_paid_on"),
+    is_payment, is_billed = F.col("payment").isNotNull(), F.col("is_billed")
+    filed_at = F.coalesce("payment.fecha_carga", F.lit(_UNKNOWN_LOAD_DAY).cast("timestamp_ntz"))
+
+    def store(batch: DataFrame, release: Release) -> None:
+        offered = batch.where(is_payment).select("payment", filed_at.alias("fecha_carga"))
+        unseen = append_new_loads(release, PAYMENT_LEDGER, offered, ["payment"]).select("payment.*")
+        paid = unseen.select(
+            *BILL_KEY,
+            F.lit(False).alias("is_billed"),
+            F.lit(1).alias("payments"),
+            F.col("monto_cancelado").alias("paid_amount"),
+            F.col("fecha_cancelacion").alias("last_paid_on"),
+        )
+        rows = batch.where(~is_payment).unionByName(paid, allowMissingColumns=True)
+        touched = partitions_of(rows, block)
+        for table in (BILL_STATUS, AWAITING_BILL):
+            stored = warehouse.read_or_empty(table, BILL_STATUS_SCHEMA, touched)
+            rows = rows.unionByName(stored, allowMissingColumns=True)
+        current = materialize(
+            rows.groupBy(*BILL_KEY)
+            .agg(
+                F.bool_or(is_billed).alias("is_billed"),
+                F.max("billed").alias("billed"),
+                total("payments").alias("payments"),
+                total("paid_amount").alias("paid_amount"),
+                F.max("last_paid_on").alias("last_paid_on"),
+            )
+            .withColumn("status", status)
         )
-        .where("is_billed")
-        .select(*BILL_KEY, "payments", "paid_amount", "last_paid_on", status.alias("status"))
+        release.replace_partitions(BILL_STATUS, current.where(is_billed), block)
+        release.replace_partitions(AWAITING_BILL, current.where(~is_billed), block, touched)
+
+    bills = feed.read(tables.spark, BILLS).select(
+        *BILL_KEY, F.lit(True).alias("is_billed"), F.col("monto_total_gc").alias("billed")
     )
-    store = partial(_upsert_batch, BILL_STATUS, BILL_KEY, period_partition(F.col(PERIOD)))
-    return start_stream("fee_payment_match", matched, store, feed, warehouse, stateful=True)
+    # Payments have no key. As a struct, a whole row is one, and its nulls compare as equal.
+    payments = feed.read(tables.spark, PAYMENTS).select(F.struct("*").alias("payment"))
+    both = bills.unionByName(payments, allowMissingColumns=True)
+    return start_stream("fee_payment_match", both, store, feed, warehouse)
 
 
 def bill_payment_status(warehouse: Warehouse) -> DataFrame:
     """Every bill so far with its payments, as unpaid, short or paid."""
-    return warehouse.read_or_empty(BILL_STATUS, BILL_STATUS_SCHEMA)
-
-
-def _upsert_batch(
-    table: str, key: Sequence[str], by: Column, changed: DataFrame, release: Release
-) -> None:
-    stored = release.warehouse.read_or_empty(table, changed.schema, partitions_of(changed, by))
-    release.replace_partitions(table, upsert(stored, changed, key), by)
+    return warehouse.read_or_empty(BILL_STATUS, BILL_STATUS_SCHEMA).drop("is_billed", "billed")

@@ -1,6 +1,9 @@
-"""Card points and tier crossings, kept current as transactions arrive in any order."""
+"""Card points and tier crossings, kept current as transactions arrive in any order.
 
-from pyspark.sql import DataFrame
+Both are stored by year and block of customers, and a batch touches only those of its own rows.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -13,7 +16,7 @@ from cuadre.plans.cards.transactions import TRANSACTIONS, card_holders, dated, w
 from cuadre.sources.schemas import TRANSACTION_KEY
 from cuadre.sources.scratch import materialize
 from cuadre.sources.tables import Tables
-from cuadre.sources.warehouse import Release, Warehouse, partitions_of
+from cuadre.sources.warehouse import Release, Warehouse, key_block, partitions_of
 from cuadre.streaming.feeds import Feed
 from cuadre.streaming.ingest import start_card_stream
 
@@ -30,6 +33,7 @@ CROSSINGS_SCHEMA = (
 )
 
 _CUSTOMER_YEAR = ["numrun", "points_year"]
+_RUNS_PER_BLOCK = 4_000_000
 
 
 def start_card_points(
@@ -46,15 +50,16 @@ def start_card_points(
 
     def store(batch: DataFrame, release: Release) -> None:
         owned = lookup(batch, holders, ["nro_tarjeta"], TRANSACTION_KEY)
-        arrived = with_type(owned, tables).select(
+        rows = with_type(owned, tables).select(
             "numrun",
             year,
             F.col("monto_transaccion").alias("year_total"),
             F.when(F.col("type_listed"), rules.blocks()).alias("blocks"),
             "earns_bonus",
         )
-        years = partitions_of(batch, year)
-        stored = warehouse.read_or_empty(YEAR_POINTS, YEAR_POINTS_SCHEMA, years)
+        arrived = materialize(rows)
+        touched = partitions_of(arrived, _customer_block())
+        stored = warehouse.read_or_empty(YEAR_POINTS, YEAR_POINTS_SCHEMA, touched)
         current = (
             arrived.unionByName(stored.select(arrived.columns))
             .groupBy(*_CUSTOMER_YEAR)
@@ -66,7 +71,7 @@ def start_card_points(
             .withColumn("rate", rules.rate(F.col("year_total")))
             .withColumn("points", F.col("blocks") * F.col("rate"))
         )
-        release.replace_partitions(YEAR_POINTS, current, F.col("points_year"))
+        release.replace_partitions(YEAR_POINTS, current, _customer_block())
 
     transactions = dated(feed.read(tables.spark, TRANSACTIONS))
     return start_card_stream("card_points", transactions, store, feed, warehouse)
@@ -103,15 +108,14 @@ def start_tier_crossings(
     """
     bonus_customers = programme_members(tables, rules).where("earns_bonus").select("numrun")
     holders = materialize(card_holders(tables, bonus_customers))
-    thresholds, year = [tier.low for tier in rules.tiers], F.col("points_year")
+    thresholds, block = [tier.low for tier in rules.tiers], _customer_block()
 
     def store(batch: DataFrame, release: Release) -> None:
         owned = lookup(batch, holders, ["nro_tarjeta"], TRANSACTION_KEY)
-        arrived = release.append(
-            BONUS_SPENDING, owned.withColumn("points_year", F.year("fecha_transaccion"))
-        )
-        years = partitions_of(arrived, year)
-        stored = warehouse.read_or_empty(CROSSINGS, CROSSINGS_SCHEMA, years)
+        arrived = materialize(owned.withColumn("points_year", F.year("fecha_transaccion")))
+        release.append_partitions(BONUS_SPENDING, arrived, block)
+        touched = partitions_of(arrived, block)
+        stored = warehouse.read_or_empty(CROSSINGS, CROSSINGS_SCHEMA, touched)
         unsettled = materialize(
             arrived.groupBy(*_CUSTOMER_YEAR)
             .agg(F.min("fecha_transaccion").alias("earliest"))
@@ -119,13 +123,13 @@ def start_tier_crossings(
             .where("reached_at IS NULL OR earliest <= reached_at")
             .select(*_CUSTOMER_YEAR)
         )
-        earlier = warehouse.read_or_empty(BONUS_SPENDING, arrived.schema).where(year.isin(years))
+        earlier = warehouse.read_or_empty(BONUS_SPENDING, arrived.schema, touched)
         replayed = lookup(
             earlier.unionByName(arrived), unsettled, _CUSTOMER_YEAR, TRANSACTION_KEY, "semi"
         )
         kept = stored.join(unsettled, _CUSTOMER_YEAR, "anti")
         current = kept.unionByName(first_crossings(replayed, thresholds))
-        release.replace_partitions(CROSSINGS, current, year, clearing=years)
+        release.replace_partitions(CROSSINGS, current, block, clearing=touched)
 
     transactions = dated(feed.read(tables.spark, TRANSACTIONS)).select(
         *TRANSACTION_KEY, "fecha_transaccion", "monto_transaccion", "fecha_carga"
@@ -136,3 +140,7 @@ def start_tier_crossings(
 def tier_crossings(warehouse: Warehouse) -> DataFrame:
     """The crossings according to all transactions so far."""
     return warehouse.read_or_empty(CROSSINGS, CROSSINGS_SCHEMA)
+
+
+def _customer_block() -> Column:
+    return F.concat_ws("-", "points_year", key_block("numrun", _RUNS_PER_BLOCK))

@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cuadre.defaults import RUN_DATE
-from cuadre.functions.money import truncated_blocks
 from cuadre.plans.loans.deferral_book import book_requests
 from cuadre.plans.loans.deferral_rules import DeferralRules
 from cuadre.plans.loans.loyalty import REWARD_REQUEST, resolve_requests
+from cuadre.sources.ledgers import append_new_ids
 from cuadre.sources.scratch import materialize
 from cuadre.sources.tables import Tables
-from cuadre.sources.warehouse import Release, Warehouse, partitions_of
+from cuadre.sources.warehouse import Release, Warehouse, key_block, partitions_of
 from cuadre.streaming.feeds import Feed, start_stream
 
 ENROLMENTS = "loyalty_enrolments"
@@ -22,20 +22,18 @@ ENROLMENTS_SCHEMA = (
     "nro_cliente bigint, first_request bigint, enrolled_at timestamp_ntz, requests bigint"
 )
 QUARANTINE = "enrolments_set_aside"
-
-# Enrolments are stored in blocks of customer numbers, dealt over a bounded number of partitions.
-_CUSTOMERS_PER_BLOCK = 1_000_000
-_PARTITIONS = 1024
+LEDGER = "loyalty_enrolment_ledger"
 
 
 def start_loyalty_enrolment(tables: Tables, feed: Feed, warehouse: Warehouse) -> StreamingQuery:
     """Keep one row per customer who asked for the reward, dated by their earliest request."""
-    partition = F.pmod(truncated_blocks(F.col("nro_cliente"), _CUSTOMERS_PER_BLOCK), _PARTITIONS)
+    partition = key_block("nro_cliente")
     earliest = F.min(F.struct("enrolled_at", "first_request"))
     is_refused = F.col("refusal").isNotNull()
 
     def store(batch: DataFrame, release: Release) -> None:
-        resolved = materialize(resolve_requests(batch, tables))
+        unseen = append_new_ids(release, LEDGER, batch, "id_solicitud")
+        resolved = materialize(resolve_requests(unseen, tables))
         release.append(QUARANTINE, resolved.where(is_refused).drop("nro_cliente"))
         arrived = resolved.where(~is_refused).select(
             "nro_cliente", "id_solicitud", "fecha_solicitud", F.lit(1)
@@ -54,8 +52,7 @@ def start_loyalty_enrolment(tables: Tables, feed: Feed, warehouse: Warehouse) ->
         release.replace_partitions(ENROLMENTS, current, partition)
 
     requests = feed.read(tables.spark, "solicitud").where(F.col("tipo") == REWARD_REQUEST)
-    distinct = requests.dropDuplicates(["id_solicitud"])
-    return start_stream("loyalty_enrolment", distinct, store, feed, warehouse, stateful=True)
+    return start_stream("loyalty_enrolment", requests, store, feed, warehouse)
 
 
 def loyalty_enrolments(warehouse: Warehouse) -> DataFrame:
@@ -73,8 +70,8 @@ def start_deferral_requests(
 ) -> StreamingQuery:
     """Apply each arriving request to the stored schedule once; files must come in request order.
 
-    The book's own log recognises copies, so this stream has no state and can share a warehouse with
-    the batch job. Read the result with :func:`cuadre.plans.loans.deferral_book.deferred_loans`.
+    The book's own log recognises copies, so this stream can share a warehouse with the batch job.
+    Read the result with :func:`cuadre.plans.loans.deferral_book.deferred_loans`.
     """
     store = partial(book_requests, tables=tables, run_date=run_date, rules=rules)
     requests = feed.read(tables.spark, "solicitud")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cuadre.plans.buildings.bills import BILLS, PAYMENTS
 from cuadre.plans.cards.levy import advance_levy_summary
-from cuadre.plans.cards.points import PointsRules, points_detail
+from cuadre.plans.cards.points import PointsRules, member_transactions, points_detail
 from cuadre.plans.cards.transactions import TRANSACTIONS
 from cuadre.plans.loans.deferral_book import APPLIED, QUARANTINE, run_deferral_book
 from cuadre.plans.loans.deferral_rules import SCHEDULE
@@ -22,9 +22,9 @@ from cuadre.sources.schemas import TRANSACTION_KEY
 from cuadre.sources.tables import Tables
 from cuadre.sources.warehouse import Warehouse
 from cuadre.streaming import advances, ingest, payments, points, requests
-from cuadre.streaming.feeds import STATE_STORE, Feed
+from cuadre.streaming.feeds import Feed
 from tests.awkward import awkward_rows
-from tests.support import arrow_table, records, rows_of
+from tests.support import arrow_table, codes, make_tables, records, rows_of
 
 # In the awkward tables, card 0 belongs to bonus customer 0 and type 3 is a plain advance.
 ROWS = awkward_rows()
@@ -37,7 +37,7 @@ class Harness:
 
     def __init__(self, spark, awkward, folder: Path, warehouse: Warehouse) -> None:
         self.tables, self.warehouse = Tables(spark, awkward), warehouse
-        self.feed = Feed(str(folder), files_per_batch=1, state_partitions=2)
+        self.feed = Feed(str(folder), files_per_batch=1)
 
     def deliver(self, table: str, *files: list[dict]) -> None:
         folder = Path(self.feed.folder, table)
@@ -107,7 +107,8 @@ def test_points_equal_the_batch_though_a_published_batch_is_replayed(harness, mo
     monkeypatch.undo()
 
     streamed = points.customer_year_points(harness.run(points.start_card_points))
-    detail = points_detail(harness.tables, 2025, PointsRules())
+    transactions = member_transactions(harness.tables, 2025, PointsRules())
+    detail = points_detail(transactions, harness.tables, PointsRules())
     batch = detail.groupBy("numrun").agg(F.sum("puntos_allthebest").alias("points"))
     earning = streamed.where("points_year = 2025 AND points != 0")
     assert rows_of(earning, "numrun", "points") == rows_of(batch.where("points != 0"))
@@ -149,7 +150,7 @@ def test_a_late_advance_joins_two_spells_across_the_end_of_a_month(harness):
     assert rows_of(bursts) == [(0, first_at, last_at, 5, 39)]
 
 
-def test_enrolment_keeps_its_state_through_a_replayed_batch(spark, harness, monkeypatch):
+def test_enrolment_counts_each_request_once_through_a_replayed_batch(harness, monkeypatch):
     def reward_requests(*rows):
         columns = "id_solicitud fecha_solicitud run_ingresado tipo"
         return records(columns, *((n, datetime(2026, 1, d), run, "PREMIO") for n, d, run in rows))
@@ -166,8 +167,6 @@ def test_enrolment_keeps_its_state_through_a_replayed_batch(spark, harness, monk
     warehouse = harness.run(requests.start_loyalty_enrolment)
     assert rows_of(requests.loyalty_enrolments(warehouse)) == [(0, 3, datetime(2026, 1, 10), 2)]
     assert rows_of(warehouse.read(requests.QUARANTINE), "refusal") == [("invalid_run",)]
-    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
-    assert not any(spark.conf.get(key, None) for key in STATE_STORE)
 
 
 def test_streamed_deferrals_leave_the_same_book_as_one_batch(spark, harness):
@@ -225,3 +224,76 @@ def test_a_stream_that_lost_its_checkpoint_does_not_start(harness):
         release.mark("deferral_requests", 4)
     with pytest.raises(RuntimeError, match="checkpoint is gone"):
         harness.run(requests.start_deferral_requests)
+
+
+# Ten of everything, with numbers so far apart that each lies in a block of its own.
+SPREAD = [number * 9_000_000 for number in range(1, 11)]
+
+
+def spread_tables(spark) -> Tables:
+    lists = {"tipo_cliente": "Pensionado", "credito": "Consumo", "especialidad": "General"}
+    return make_tables(
+        spark,
+        catalogo=[row for name, entry in lists.items() for row in codes(name, entry)],
+        cliente=records(
+            "nro_cliente numrun dvrun cod_tipo_cliente", *((n, n, "1", 1) for n in SPREAD)
+        ),
+        tarjeta_cliente=records("nro_tarjeta numrun", *((n, n) for n in SPREAD)),
+        credito_cliente=records(
+            "nro_solic_credito nro_cliente cod_credito", *((n, n, 1) for n in SPREAD)
+        ),
+        cuota_credito_cliente=records("nro_solic_credito nro_cuota", *((n, 1) for n in SPREAD)),
+    )
+
+
+def spread_row(number: int, turn: int, kind: str | None) -> dict:
+    """The columns of every feed, for one of the spread customers in a year of their own."""
+    moment = datetime(2000 + SPREAD.index(number), 6, 1 + turn)
+    return {
+        **dict.fromkeys(("nro_tarjeta", "nro_cliente", "nro_solic_credito", "id_edif"), number),
+        **dict.fromkeys(("nro_transaccion", "id_solicitud", "ate_id", "nro_depto"), number + turn),
+        **dict.fromkeys(("fecha_transaccion", "fecha_carga", "fecha_solicitud"), moment),
+        **dict.fromkeys(("fecha_venc_pago", "fecha_pago"), moment),
+        "anno_mes_pcgc": 202601,
+        "esp_id": 1,
+        "monto_transaccion": 600_000,
+        "tipo": kind,
+        "run_ingresado": f"{number}-1",
+        "cuotas_postergar": 1,
+    }
+
+
+@pytest.mark.parametrize(
+    ("start", "fed", "kind"),
+    [
+        (points.start_card_points, [TRANSACTIONS], None),
+        (points.start_tier_crossings, [TRANSACTIONS], None),
+        (requests.start_loyalty_enrolment, ["solicitud"], "PREMIO"),
+        (requests.start_deferral_requests, ["solicitud"], "POSTERGACION"),
+        (payments.start_late_bill_monitor, ["atencion"], None),
+        (payments.start_fee_payment_match, [BILLS, PAYMENTS], None),
+    ],
+)
+def test_a_batch_of_one_row_leaves_most_stored_files_alone(
+    spark, harness, monkeypatch, start, fed, kind
+):
+    def stored_files() -> set[str]:
+        tables = filter(warehouse.has, warehouse.root.names())
+        return {file for table in tables for file in read(warehouse, table).inputFiles()}
+
+    def recording_read(*arguments):
+        touched.update(read(*arguments).inputFiles())
+        return read(*arguments)
+
+    harness.tables, warehouse = spread_tables(spark), harness.warehouse
+    for table in fed:
+        harness.deliver(table, [spread_row(number, 0, kind) for number in SPREAD])
+    harness.run(start)
+    read, touched = Warehouse.read, set()
+    history = stored_files()
+
+    monkeypatch.setattr(Warehouse, "read", recording_read)
+    harness.deliver(fed[-1], [spread_row(SPREAD[0], 1, kind)])
+    harness.run(start)
+    touched |= history - stored_files()
+    assert 0 < len(touched) <= len(history) / 5
