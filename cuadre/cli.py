@@ -1,7 +1,8 @@
-"""The command line: run a job, compute a query, start a stream or read a published table.
+"""The command line: run a job, compute a query, start a stream or read what was published.
 
 Commands and their options are read from the library's own functions, so a new job needs no entry
-here. The exit status is 0 on success, 2 for wrong arguments and 3 if a job refuses to publish.
+here. The exit status is 0 on success, 2 for wrong arguments and 3 if a job or a single request is
+refused. A job or stream that is given no date runs for today.
 """
 
 import inspect
@@ -10,6 +11,7 @@ import logging
 import pkgutil
 from argparse import SUPPRESS, ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
+from datetime import date
 from functools import partial
 from importlib import import_module
 from itertools import chain
@@ -32,7 +34,8 @@ REFUSED = 3
 _PACKAGES = ("cuadre.plans", "cuadre.models", "cuadre.streaming")
 _PURPOSES = {
     "run": "run a job that publishes tables",
-    "query": "compute a report",
+    "query": "compute a report from the source tables",
+    "report": "list published rows in order",
     "stream": "keep tables current from a feed of files",
 }
 
@@ -52,6 +55,8 @@ def find_commands() -> dict[str, dict[str, Callable]]:
                 commands["stream"][name.removeprefix("start_")] = function
             elif leading == ["spark", "source"]:
                 commands["query"][name] = function
+            elif name.endswith("_report") and leading[:1] == ["warehouse"]:
+                commands["report"][name.removesuffix("_report")] = function
     return commands
 
 
@@ -66,15 +71,18 @@ def build_parser() -> ArgumentParser:
         for name, function in sorted(functions.items()):
             purpose = inspect.getdoc(function)
             command = names.add_parser(name, help=purpose.splitlines()[0], description=purpose)
-            _add_arguments(command, function)
-            if kind == "query":
+            _add_arguments(command, function, _current_dates() if kind in ("run", "stream") else {})
+            if kind in ("query", "report"):
                 _add_delivery(command)
             if kind == "run":
                 command.add_argument("--show", action="store_true", help="print the first new rows")
     table = kinds.add_parser("table", help="read a published table")
     table.add_argument("name")
-    table.add_argument("--output", required=True, help="folder of the published tables")
-    _add_delivery(table)
+    sql = kinds.add_parser("sql", help="query the published tables by name")
+    sql.add_argument("statement")
+    for reader in (table, sql):
+        reader.add_argument("--output", required=True, help="folder of the published tables")
+        _add_delivery(reader)
     return parser
 
 
@@ -89,14 +97,24 @@ def main(arguments: Sequence[str] | None = None) -> int:
             return _announce(_call(spark, parsed), parsed.show)
         if parsed.kind == "stream":
             _call(spark, parsed).awaitTermination()
-        elif parsed.kind == "query":
-            _deliver(_call(spark, parsed), parsed)
-        else:
+        elif parsed.kind == "table":
             _deliver(Warehouse(spark, parsed.output).read(parsed.name), parsed)
+        elif parsed.kind == "sql":
+            Warehouse(spark, parsed.output).register_views()
+            _deliver(spark.sql(parsed.statement), parsed)
+        else:
+            _deliver(_call(spark, parsed), parsed)
     return 0
 
 
-def _add_arguments(command: ArgumentParser, function: Callable) -> None:
+def _current_dates() -> dict[str, Any]:
+    """What replaces the library's fixed defaults. Which fee period is being closed must be said."""
+    today = date.today()
+    days = dict.fromkeys(("run_date", "points_date", "levy_date"), today)
+    return days | {"accreditation_year": today.year, "period": inspect.Parameter.empty}
+
+
+def _add_arguments(command: ArgumentParser, function: Callable, defaults: dict[str, Any]) -> None:
     command.set_defaults(function=function)
     parameters = inspect.signature(function).parameters
     if parameters.keys() & {"source", "tables"}:
@@ -110,13 +128,14 @@ def _add_arguments(command: ArgumentParser, function: Callable) -> None:
         command.add_argument("--interval", help='keep running, and look this often: "5 minutes"')
     for name, parameter in parameters.items():
         if parameter.kind is parameter.KEYWORD_ONLY:
-            required = parameter.default is parameter.empty
+            default = defaults.get(name, parameter.default)
+            required = default is parameter.empty
             command.add_argument(
                 f"--{name.replace('_', '-')}",
                 type=partial(_option, parameter.annotation),
                 required=required,
-                default=SUPPRESS,
-                help=None if required else f"default: {parameter.default}",
+                default=defaults.get(name, SUPPRESS),
+                help=None if required else f"default: {default}",
             )
 
 

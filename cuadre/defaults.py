@@ -1,6 +1,6 @@
-"""Run parameters of the 2026 cycle, used where a caller names none.
+"""Run parameters of the 2026 cycle, used where a caller in Python names none.
 
-No job reads the clock, so the same arguments and tables always give the same result.
+The commands that publish never use these dates: they take today's, or demand the period.
 """
 
 from datetime import date

@@ -11,7 +11,7 @@ from typing import Any, get_args, get_origin, get_type_hints
 
 def parse_option(text: str, kind: Any) -> Any:
     """Read ``2026-01-15``, ``[2025, 2026]``, ``{base_rate = 300}`` or ``@rules.toml`` as a kind."""
-    if kind is str:
+    if kind in (str, str | None):
         return text
     if text.startswith("@"):
         document = Path(text[1:]).read_text(encoding="utf-8")

@@ -4,14 +4,16 @@ import json
 from collections.abc import Mapping, Sequence
 from datetime import date
 from decimal import Decimal
+from types import SimpleNamespace
 
 import pytest
 
+from cuadre import cli
 from cuadre.cli import REFUSED, main
 from cuadre.functions.rules import Tier
 from cuadre.options import parse_option
 from cuadre.plans.cards.points import PointsRules
-from cuadre.plans.loans.deferral_rules import DeferralRules, Product
+from cuadre.plans.loans.deferral_rules import SCHEDULE, DeferralRules, Product
 from cuadre.sources.tables import Tables
 
 
@@ -75,3 +77,33 @@ def test_a_stream_works_off_its_feed_and_ends(spark, awkward, tmp_path, warehous
     places = ["--source", str(awkward), "--feed", str(tmp_path), "--output", warehouse.root.path]
     assert main(["stream", "loyalty_enrolment", *places]) == 0
     assert warehouse.read("loyalty_enrolments").count() > 0
+
+
+def test_a_job_without_a_date_runs_for_today(spark, awkward, tmp_path, capsys, monkeypatch):
+    monkeypatch.setattr(cli, "date", SimpleNamespace(today=lambda: date(2031, 3, 1)))
+    places = ["--source", str(awkward), "--output", str(tmp_path)]
+    assert main(["run", "loyalty_rewards", *places]) == 0
+    assert json.loads(capsys.readouterr().out)["year"] == 2030
+    with pytest.raises(SystemExit, match="2"):
+        main(["run", "fee_period", *places])
+    assert "--period" in capsys.readouterr().err
+
+
+def test_a_refused_request_prints_its_reason_and_fails(spark, awkward, tmp_path, capsys):
+    places = ["--source", str(awkward), "--output", str(tmp_path)]
+    asked = ["--request", "1", "--typed-run", "nonsense"]
+    assert main(["run", "reward_request", *places, *asked]) == REFUSED
+    assert json.loads(capsys.readouterr().out)["refusals"] == ["request 1 is refused: invalid_run"]
+    asked = ["--request", '{id_solicitud = 2, tipo = "RECLAMO"}']
+    assert main(["run", "loan_counter", *places, *asked]) == REFUSED
+    assert "unknown_type" in capsys.readouterr().out
+
+
+def test_published_rows_are_read_by_sql_and_as_a_report(spark, awkward, warehouse, capsys):
+    with warehouse.release() as release:
+        schedule = release.replace(SCHEDULE, Tables(spark, awkward)[SCHEDULE])
+    output, loan = ["--output", warehouse.root.path], schedule.first().nro_solic_credito
+    assert main(["sql", f"SELECT count(*) AS n FROM {SCHEDULE}", *output]) == 0
+    assert f"|{schedule.count()}|" in capsys.readouterr().out
+    assert main(["report", "tails", "--loans", f"[{loan}, -77]", *output]) == 0
+    assert f"|1      |{loan} " in capsys.readouterr().out
