@@ -57,9 +57,10 @@ class LanguageFilters:
     order: int
 
     def predict(self, texts: pa.Array) -> pa.StructArray:
-        """The language and score of each text of a chunk."""
+        """The language, score and lead of each text of a chunk."""
         if not self.languages:
-            return struct_of(lang_pred=[UNDETERMINED] * len(texts), score=np.zeros(len(texts)))
+            zeros = np.zeros(len(texts))
+            return struct_of(lang_pred=[UNDETERMINED] * len(texts), score=zeros, lead=zeros)
         words = Words.made_of(texts, _WORD_CHARACTERS)
         counts = [words.sum_per_text(row) for row in self._popcounts(words.vocabulary)]
         shares = np.stack(counts[1:], axis=1) / np.maximum(counts[0], 1)[:, None]
@@ -67,9 +68,11 @@ class LanguageFilters:
         corrected = np.clip((shares - rates) / np.maximum(1 - rates, 1e-9), 0, 1)
         has_letter = pc.match_substring_regex(texts, r"\pL")
         best = pa.array(self.languages).take(corrected.argmax(axis=1))
+        *_, second, first = np.sort(np.pad(corrected, ((0, 0), (1, 0))), axis=1).T
         return struct_of(
             lang_pred=pc.if_else(has_letter, best, UNDETERMINED),
-            score=pc.if_else(has_letter, corrected.max(axis=1), 0.0),
+            score=pc.if_else(has_letter, first, 0.0),
+            lead=pc.if_else(has_letter, first - second, 0.0),
         )
 
     def _popcounts(self, words: pa.Array) -> np.ndarray:
@@ -120,29 +123,33 @@ def fit_language_filters(
 
 
 def identify_languages(documents: DataFrame, filters: LanguageFilters) -> DataFrame:
-    """Add, or replace, ``lang_pred`` and ``score``, which depend on the whole ``text`` alone.
+    """Add, or replace, ``lang_pred``, ``score`` and ``lead``, from the whole ``text`` alone.
 
-    The score, from 0 to 1, is the share of the text's n-grams that are usual in that language. A
-    tie goes to the language with more training text. A text that is null or has no letter is
-    ``und`` with score 0, and so is every text if nothing was learned. Every row is kept.
+    The score, from 0 to 1, is the share of the text's n-grams that are usual in that language, and
+    the lead is how much lower the next language scores. A tie goes to the language with more
+    training text. A text that is null or has no letter is ``und`` with score 0, and so is every
+    text if nothing was learned. Every row is kept.
     """
     return with_fields(documents, _prediction(filters))
 
 
 def keep_identified(
-    documents: DataFrame, filters: LanguageFilters, *, min_score: float = 0.5
+    documents: DataFrame, filters: LanguageFilters, *, min_score: float = 0.5, min_lead: float = 0.1
 ) -> DataFrame:
-    """Drop the rows whose text is ``und`` or scores below ``min_score``, and change no others.
+    """Drop the rows whose text is in no one learned language, and change no others.
 
+    A text goes if it is ``und``, if it scores below ``min_score``, as foreign text does, or if its
+    language leads by less than ``min_lead``, as in a text that is half one and half another.
     Filters that learned nothing cannot judge; then only the texts without a letter are dropped.
     """
     if not filters.languages:
         logging.getLogger("cuadre").warning("no language was learned, so none is checked")
         return documents.where(F.col("text").rlike(r"\p{L}"))
     found = F.col("found")
+    is_clear = (found["score"] >= min_score) & (found["lead"] >= min_lead)
     return (
         documents.select(F.struct("*").alias("row"), _prediction(filters).alias("found"))
-        .where((found["lang_pred"] != UNDETERMINED) & (found["score"] >= min_score))
+        .where((found["lang_pred"] != UNDETERMINED) & is_clear)
         .select("row.*")
     )
 
@@ -164,7 +171,7 @@ def _is_held_out() -> Column:
 
 
 def _prediction(filters: LanguageFilters) -> Column:
-    return per_text(filters.predict, "lang_pred string, score double")
+    return per_text(filters.predict, "lang_pred string, score double, lead double")
 
 
 def _slots(start: Column | np.ndarray, step: Column | np.ndarray, size: int) -> list:

@@ -52,7 +52,7 @@ def test_corrected_scores_equal_the_share_of_known_ngrams(spark, slots, toleranc
     text = f"{prose(99, 400)} {foreign}"
     share = sum(n for gram, n in ngrams(text).items() if gram in known) / ngrams(text).total()
     found = learned.predict(pa.array([text]))[0].as_py()
-    assert found == {"lang_pred": "aa", "score": pytest.approx(share, abs=tolerance)}
+    assert (found["lang_pred"], found["score"]) == ("aa", pytest.approx(share, abs=tolerance))
     assert (learned.false_positive_rates[learned.languages.index("aa")] > 0.2) == (slots == 1500)
 
 
@@ -69,7 +69,15 @@ def test_the_whole_text_decides_and_an_unknown_script_scores_nothing(filters):
     texts = [f"{prose(1, 3000, 'bb')} {prose(1, 9000, 'cc').upper()}", "漢字"]
     late, unknown = filters.predict(pa.array(texts)).to_pylist()
     assert late["lang_pred"] == "cc"
-    assert unknown == {"lang_pred": filters.languages[0], "score": 0}
+    assert unknown == {"lang_pred": filters.languages[0], "score": 0, "lead": 0}
+
+
+def test_foreign_and_evenly_mixed_texts_are_dropped_but_a_quotation_is_not(spark, filters):
+    mixed = f"{prose(1, 500, 'aa')} {prose(1, 440, 'cc')}"
+    texts = [prose(1, 50), f"{prose(1, 90)} {prose(1, 10, 'cc')}", mixed, "ελληνικό κείμενο"]
+    frame = documents(spark, enumerate(texts))
+    assert rows_of(keep_identified(frame, filters), "doc_id") == [(0,), (1,)]
+    assert keep_identified(frame, filters, min_score=0.4, min_lead=0).count() == 3
 
 
 def test_odd_rows_and_clashing_columns(spark, filters):
