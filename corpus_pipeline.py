@@ -5,6 +5,8 @@ given. Between stages the documents are written as Parquet to the shared folder
 lost executor costs only its running tasks.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cuadre.llm.frames import read_table, use_small_batches
@@ -12,7 +14,8 @@ from cuadre.llm.language_id import fit_on_training_fold, keep_identified
 from cuadre.llm.packing import packing_plan
 from cuadre.llm.pseudonyms import pseudonymised_text, session_key
 from cuadre.llm.text_duplicates import drop_near_duplicates
-from cuadre.sources.scratch import materialize
+from cuadre.session import build_session
+from cuadre.sources.scratch import scratch_folder, scratch_scope
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,8 +50,29 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents`` in a folder."""
+    """Apply all stages to the table ``documents`` in a folder.
+
+    Null, empty and unidentified texts go in the first stage and repeated rows in the second. A row
+    without an id or a language stays, other columns are carried along, and no rows give no rows.
+    """
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        output = scratch_folder(spark).path
+        with scratch_scope(spark):
+            stage(spark, docs, sf_dir).write.parquet(output)
+        docs = spark.read.parquet(output)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = ArgumentParser(description=__doc__)
+    parser.add_argument("source", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="new folder for the plan of sequences")
+    arguments, spark = parser.parse_args(), build_session()
+    with scratch_scope(spark):
+        run(spark, arguments.source).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
