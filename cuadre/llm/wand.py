@@ -17,6 +17,8 @@ from cuadre.llm.arrays import ranges, starts_of
 _BLOCK_DOCUMENTS = 16
 # A list can join a tail if it holds one document in so many. Skipping a shorter one saves little.
 _LONG_LIST = 24
+# The room for long lists. Those that find none, the shortest, always lead.
+_LONG_LIST_CELLS = 1 << 23
 # A tail whose maxima came close to the threshold would make nearly every document a pivot.
 _TAIL_SHARE = 0.7
 _PIVOTS_AT_ONCE = 64
@@ -44,10 +46,12 @@ class PostingLists:
         self._sizes, self._starts = sizes, starts_of(sizes)
         self._maxima = np.maximum.reduceat(scores, self._starts)
 
+        blocks = -(-len(doc_ids) // _BLOCK_DOCUMENTS)
+        room = _LONG_LIST_CELLS // (blocks * _BLOCK_DOCUMENTS)
         long_lists = np.flatnonzero(sizes * _LONG_LIST >= len(doc_ids))
+        long_lists = long_lists[np.argsort(-sizes[long_lists])[:room]]
         self._row = np.full(len(sizes), -1)
         self._row[long_lists] = np.arange(len(long_lists))
-        blocks = -(-len(doc_ids) // _BLOCK_DOCUMENTS)
         # Long lists are laid out by document, so that advancing one to a pivot is a lookup.
         self._by_document = np.zeros((len(long_lists), blocks * _BLOCK_DOCUMENTS), scores.dtype)
         for row, term in zip(self._by_document, long_lists):
