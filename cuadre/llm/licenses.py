@@ -35,7 +35,7 @@ def scan_licenses(documents: DataFrame, rules: LicenseRules = LicenseRules()) ->
     Every row is kept, repeated or not.
     """
 
-    def verdict(identifiers: Column, granted: Column) -> Column:
+    def terms(identifiers: Column, granted: Column) -> Column:
         is_reserved = (F.size(granted) == 0) & F.array_contains(identifiers, "RESERVED")
         listed = F.array_join(granted, " ")
         category = F.coalesce(
@@ -52,13 +52,13 @@ def scan_licenses(documents: DataFrame, rules: LicenseRules = LicenseRules()) ->
             identifiers.alias("license_sentences"),
         )
 
-    def judged(identifiers: Column) -> Column:
-        return let(_licenses(identifiers, rules), lambda granted: verdict(identifiers, granted))
+    def recognised(identifiers: Column) -> Column:
+        return let(_licenses(identifiers, rules), lambda granted: terms(identifiers, granted))
 
     sentences = _legal_sentences(F.coalesce("text", F.lit("")), rules)
     normalised = F.transform(sentences, lambda sentence: _normalised(sentence, rules))
     identifiers = F.flatten(F.transform(normalised, lambda sentence: _identifiers(sentence, rules)))
-    return with_fields(documents, let(identifiers, judged))
+    return with_fields(documents, let(identifiers, recognised))
 
 
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:

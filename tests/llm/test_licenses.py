@@ -111,6 +111,6 @@ def test_odd_rows_clashing_columns_and_an_empty_table(spark):
     late = (30, ODD_ROWS[8][1] + "\nReleased under the MIT License.")
     rows = [*ODD_ROWS, late, (31, "\n" * 50_000 + "*" * 50_000 + " " * 50_000 + "." * 50_000)]
     found = scan_licenses(with_clashes(documents(spark, rows), "licenses"))
-    verdicts = rows_of(found, "license_category", "licenses")
-    assert verdicts == [("none", [])] * (len(rows) - 1) + [("permissive", ["MIT"])]
+    terms = rows_of(found, "license_category", "licenses")
+    assert terms == [("none", [])] * (len(rows) - 1) + [("permissive", ["MIT"])]
     assert scan_licenses(documents(spark, [])).isEmpty()
