@@ -5,14 +5,14 @@ into a table of counts. A mixer adds up the six log-odds with a set of weights t
 the longest context seen and by how often it was seen. An adaptive probability map refines the sum.
 Mixer and map learn online, from the error of each prediction.
 
-A prediction depends on six bytes only, a *window*. So training starts from Spark's exact count of
-every window of the corpus, and scoring codes each distinct window of a chunk once. The model is
-frozen for scoring: a text's score does not depend on its neighbours or its partition.
+That prediction depends on six bytes only, a *window*. So training starts from Spark's exact count
+of every window of the corpus, and scoring mixes each distinct window of a chunk once. While it
+codes a text, the model goes on adapting to what followed each context earlier in that text. It
+carries nothing over to the next, so a score depends neither on neighbours nor on partitions.
 """
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from cuadre.llm.arrays import GOLDEN, mix, runs
 from cuadre.llm.frames import text_chunks, whole_text
-from cuadre.llm.texts import CHUNK_BYTES, ROW_BITS, lists_of, utf8_bytes
+from cuadre.llm.texts import CHUNK_BYTES, ROW_BITS, utf8_bytes
 from cuadre.sources.scratch import materialize
 
 _PREDICTORS = 6
@@ -41,7 +41,10 @@ _LEARNING_RATE = 0.05
 _WINDOWS_PER_STEP = 256
 _WINDOWS_AT_ONCE = 2048
 _KEYS_AT_ONCE = 1 << 18
+_WINDOWS_PER_LOT = 1 << 19
 _TABLE_PARTS = 64
+# Against a text's own past in some context, the mixed prediction counts as so many bytes.
+_CORPUS_WEIGHT = 16
 
 
 @dataclass(frozen=True)
@@ -52,15 +55,26 @@ class ByteModel:
     parameters: np.ndarray
 
     def code_lengths(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The number of bytes of each text of a chunk, and the bits that it takes to code them."""
+        """The number of bytes of each text of a chunk, and the bits that it takes to code them.
+
+        If a text has had a context ``n`` times, ``k`` of them before this byte, then the mixed
+        probability ``p`` becomes ``(k + 16 p) / (n + 16)``. This memory is cleared every 4 MB.
+        """
         lengths, bits = np.zeros(len(texts), np.int64), np.zeros(len(texts))
         for keys in _sorted_windows(texts):
-            rows = keys.astype(np.uint16)
-            keys >>= ROW_BITS
-            windows, repeats = runs(keys)
-            costs = np.concatenate([self.window_costs(some) for some in _in_slices(windows)])
-            lengths += np.bincount(rows, minlength=len(texts))
-            bits += np.bincount(rows, np.repeat(costs, repeats), len(texts))
+            for some, again, earlier in _with_repeats(keys):
+                windows, repeats = runs(some >> ROW_BITS)
+                distinct_costs = np.concatenate(list(map(self.window_costs, _in_slices(windows))))
+                costs, rows = np.repeat(distinct_costs, repeats), some.astype(np.uint16)
+                costs[again] = -np.log2(earlier / _CORPUS_WEIGHT + np.exp2(-costs[again]))
+                lengths += np.bincount(rows, minlength=len(texts))
+                bits += np.bincount(rows, costs, len(texts))
+            # Without its last byte, a window is a context.
+            keys &= (1 << 56) - 1
+            keys.sort()
+            for some, again, earlier in _with_repeats(keys):
+                rows = some[again].astype(np.uint16)
+                bits += np.bincount(rows, np.log2(earlier / _CORPUS_WEIGHT + 1), len(texts))
         return lengths, bits
 
     def window_costs(self, windows: np.ndarray) -> np.ndarray:
@@ -78,18 +92,26 @@ def fit_byte_model(documents: DataFrame, table_bits: int) -> ByteModel:
         .mapInArrow(_count_windows, "window bigint, count bigint")
         .groupBy("window")
         .agg(F.sum("count").alias("count"))
-        # An online learner needs its examples in no particular order, but in the same every time.
-        .sortWithinPartitions(F.xxhash64("window"))
     )
-    part_schema = "part bigint, counts array<float>"
-    parts = windows.mapInArrow(partial(_count_bits, 1 << table_bits), part_schema)
+    # The lots depend on the windows alone, so the model is the same on any cluster.
+    lot = F.pmod(F.xxhash64("window"), F.lit(windows.count() // _WINDOWS_PER_LOT + 1))
+    lots = windows.withColumn("lot", lot).groupBy("lot")
+
+    def count_bits(rows: pa.Table) -> pa.Table:
+        return _count_bits(rows, 1 << table_bits)
+
+    def learn(rows: pa.Table) -> pa.Table:
+        return _learn(rows, counts)
+
+    part_schema = "part bigint, counts binary"
+    parts = lots.applyInArrow(count_bits, part_schema)
     parts = parts.groupBy("part").applyInArrow(_add_parts, part_schema).toArrow()
     counts = np.zeros((1 << table_bits, 2), np.float32)
     for part, values in zip(parts["part"].to_pylist(), parts["counts"]):
-        counts.reshape(_TABLE_PARTS, -1)[part] = values.values
+        counts.reshape(_TABLE_PARTS, -1)[part] = np.frombuffer(values.as_buffer(), np.float32)
 
-    # Every partition has a learner. Their parameters are averaged by how much each was used.
-    learned = windows.mapInArrow(partial(_learn, counts), "place bigint, value float, use double")
+    # Every lot has a learner. Their parameters are averaged by how much each was used.
+    learned = lots.applyInArrow(learn, "place bigint, value float, use double")
     mean = F.sum(F.col("value") * F.col("use")) / F.sum("use")
     averaged = learned.groupBy("place").agg(mean.alias("value")).toArrow()
     parameters = first_parameters()
@@ -167,7 +189,7 @@ def first_parameters() -> np.ndarray:
 
 
 def _sorted_windows(texts: pa.Array) -> Iterator[np.ndarray]:
-    """Every window of a chunk above the number of its row, in small slices of sorted lots."""
+    """Every window of a chunk above the number of its row, in sorted lots of bounded size."""
     data, rows = _token_bytes(texts)
     lead = _PREDICTORS - 1
     from_each_byte = np.ndarray(len(data) - lead, "<u8", np.pad(data, (0, 8)), strides=(1,))
@@ -178,13 +200,23 @@ def _sorted_windows(texts: pa.Array) -> Iterator[np.ndarray]:
         keys <<= ROW_BITS
         keys |= rows[lead:][lot][is_whole[lot]]
         keys.sort()
-        yield from _in_slices(keys, _KEYS_AT_ONCE)
+        yield keys
+
+
+def _with_repeats(keys: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Slices of sorted keys, the places in each whose key came before, and how often it did."""
+    is_repeat = np.append(False, keys[1:] == keys[:-1])
+    for first in range(0, len(keys), _KEYS_AT_ONCE):
+        some = slice(first, first + _KEYS_AT_ONCE)
+        again = np.flatnonzero(is_repeat[some])
+        yield keys[some], again, first + again - np.searchsorted(keys, keys[some][again])
 
 
 def _token_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes to model, each with the number of its row.
 
-    A text is taken with A to Z in lower case and one space between its words, and is framed by ends.
+    A text is taken with A to Z in lower case and one space between its words, and is framed by
+    ends.
     """
     trimmed = pc.ascii_trim_whitespace(pc.ascii_lower(texts))
     spaced = pc.replace_substring_regex(trimmed, r"[ \t-\r]{2,}|[\t-\r]", " ")
@@ -197,49 +229,50 @@ def _in_slices(values: np.ndarray, size: int = _WINDOWS_AT_ONCE) -> Iterator[np.
     return (values[first : first + size] for first in range(0, len(values), size))
 
 
-def _weighted_bits(
-    batches: Iterable[pa.RecordBatch], table_size: int, size: int
-) -> Iterator[tuple[_Bits, np.ndarray]]:
-    """The bits of counted windows, ``size`` windows at a time, and how often each bit occurred."""
-    for batch in batches:
-        columns = (_in_slices(batch[name].to_numpy(), size) for name in ("window", "count"))
-        for windows, count in zip(*columns):
-            yield _Bits(windows.view(np.uint64), table_size), np.tile(count.astype(np.float32), 8)
+def _weighted_bits(lot: pa.Table, table_size: int, size: int) -> Iterator[tuple[_Bits, np.ndarray]]:
+    """The bits of counted windows, ``size`` windows at a time, and how often each bit occurred.
+
+    The order is scrambled, as an online learner needs it, and the same every time.
+    """
+    windows, counts = lot["window"].to_numpy().view(np.uint64), lot["count"].to_numpy()
+    for rows in _in_slices(np.argsort(mix(windows)), size):
+        yield _Bits(windows[rows], table_size), np.tile(counts[rows].astype(np.float32), 8)
 
 
 def _count_windows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in text_chunks(batches):
         for keys in _sorted_windows(chunk["text"]):
-            keys >>= ROW_BITS
-            windows, counts = runs(keys)
-            yield pa.record_batch({"window": windows.view(np.int64), "count": counts})
+            for some in _in_slices(keys, _KEYS_AT_ONCE):
+                windows, counts = runs(some >> ROW_BITS)
+                yield pa.record_batch({"window": windows.view(np.int64), "count": counts})
 
 
-def _count_bits(table_size: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_bits(lot: pa.Table, table_size: int) -> pa.Table:
     counts = np.zeros(2 * table_size, np.float32)
-    for bits, count in _weighted_bits(batches, table_size, _WINDOWS_AT_ONCE):
+    for bits, count in _weighted_bits(lot, table_size, _WINDOWS_AT_ONCE):
         for places in 2 * bits.slots + bits.value.astype(np.int64):
             np.add.at(counts, places, count)
-    for part, values in enumerate(counts.reshape(_TABLE_PARTS, -1)):
-        yield pa.record_batch({"part": [part], "counts": lists_of(values, [len(values)])})
+    return pa.Table.from_batches(
+        pa.record_batch({"part": [part], "counts": [values.tobytes()]})
+        for part, values in enumerate(counts.reshape(_TABLE_PARTS, -1))
+    )
 
 
 def _add_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     total = 0.0
-    for batch in batches:
-        values = batch["counts"].flatten().to_numpy().reshape(len(batch), -1)
-        part, total = batch["part"][:1], total + values.sum(axis=0, dtype=np.float64)
-    yield pa.record_batch({"part": part, "counts": lists_of(np.float32(total), [len(total)])})
+    for row in (row for batch in batches for row in batch.to_pylist()):
+        total += np.frombuffer(row["counts"], np.float32).astype(np.float64)
+    yield pa.record_batch({"part": [row["part"]], "counts": [np.float32(total).tobytes()]})
 
 
-def _learn(counts: np.ndarray, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _learn(lot: pa.Table, counts: np.ndarray) -> pa.Table:
     """Predict, then correct by the error, with AdaGrad steps.
 
     A bit is taken out of the counts that predict it. Otherwise the longest context would always
     seem right, and the mixer would trust it on new text too.
     """
     parameters, use, squares = first_parameters(), np.zeros(_PARAMETERS), np.ones(_PARAMETERS)
-    for bits, count in _weighted_bits(batches, len(counts), _WINDOWS_PER_STEP):
+    for bits, count in _weighted_bits(lot, len(counts), _WINDOWS_PER_STEP):
         zeros, ones = bits.look_up(counts)
         prediction = _Prediction(parameters, bits, zeros - (1 - bits.value), ones - bits.value)
         places, slopes = prediction.gradients(bits.value)
@@ -248,4 +281,4 @@ def _learn(counts: np.ndarray, batches: Iterable[pa.RecordBatch]) -> Iterator[pa
         squares += gradient**2
         parameters -= _LEARNING_RATE * gradient / np.sqrt(squares)
     used = np.flatnonzero(use)
-    yield pa.record_batch({"place": used, "value": parameters[used], "use": use[used]})
+    return pa.table({"place": used, "value": parameters[used], "use": use[used]})

@@ -3,6 +3,7 @@
 import math
 import random
 import zlib
+from collections import Counter
 from importlib.resources import files
 
 import duckdb
@@ -13,7 +14,7 @@ import pytest
 from cuadre.llm import context_mixing
 from cuadre.llm.language_model import document_likelihoods, fit_language_model, score_documents
 from tests.llm.corpus import CLASHING, ODD_ROWS, ODD_TEXTS, documents, with_clashes
-from tests.support import rows_of
+from tests.support import rows_of, settings
 
 BASELINE_SQL = files("cuadre.llm").joinpath("unigram_baseline.sql").read_text("utf-8")
 
@@ -44,7 +45,8 @@ def model(sample):
 @pytest.fixture(scope="module")
 def unseen(sample) -> list[str]:
     rows = sample.where("doc_id < 100").select("text")
-    return [text for (text,) in rows_of(rows.subtract(sample.where("doc_id >= 100").select("text")))]
+    seen = sample.where("doc_id >= 100").select("text")
+    return [text for (text,) in rows_of(rows.subtract(seen))]
 
 
 def test_the_baseline_equals_its_sql(spark, sample_folder):
@@ -64,6 +66,13 @@ def test_words_that_are_joined_score_like_words_that_are_sent_along(sample, mode
     assert np.allclose(joined, sent, rtol=1e-12)
 
 
+def test_the_model_does_not_depend_on_the_partitions(spark, sample, model):
+    with settings(spark, {"spark.sql.shuffle.partitions": "5"}):
+        again = context_mixing.fit_byte_model(sample.where("doc_id >= 100").repartition(4), 22)
+    assert np.array_equal(again.counts, model.bytes.counts)
+    assert np.array_equal(again.parameters, model.bytes.parameters)
+
+
 @pytest.mark.parametrize("context", [b" the ", b"\n\n\n\n\n", b"\xff\x00zq9"])
 def test_the_probabilities_of_all_next_bytes_add_up_to_one(model, context):
     windows = [int.from_bytes(context + bytes([byte]), "little") for byte in range(256)]
@@ -73,7 +82,8 @@ def test_the_probabilities_of_all_next_bytes_add_up_to_one(model, context):
 
 def test_learned_mixing_beats_fixed_weights_and_a_compressor_on_unseen_text(model, unseen):
     fixed = context_mixing.ByteModel(model.bytes.counts, context_mixing.first_parameters())
-    learned, unlearned = (one.code_lengths(pa.array(unseen))[1].sum() for one in (model.bytes, fixed))
+    texts = pa.array(unseen)
+    learned, unlearned = (one.code_lengths(texts)[1].sum() for one in (model.bytes, fixed))
     assert learned < 0.97 * unlearned
     assert learned < 0.85 * 8 * len(zlib.compress(" ".join(unseen).lower().encode(), 9))
 
@@ -85,12 +95,23 @@ def test_text_is_likelier_than_its_words_or_its_letters_shuffled(model, unseen):
     assert bits[0] < bits[1] < bits[2] / 2
 
 
-def test_a_score_depends_neither_on_neighbours_nor_on_where_lots_are_cut(model, unseen, monkeypatch):
-    alone = model.bytes.code_lengths(pa.array(unseen[5:6]))
-    monkeypatch.setattr(context_mixing, "CHUNK_BYTES", 97)
-    lengths, bits = model.bytes.code_lengths(pa.array(unseen[:8]))
-    assert (lengths[5], bits[5]) == (alone[0][0], pytest.approx(alone[1][0]))
-    assert lengths[5] == len(b" ".join(unseen[5].encode().split())) + 1
+def test_a_chunk_gets_the_code_lengths_of_coding_each_text_byte_by_byte(model, unseen, monkeypatch):
+    def one_by_one(text: str) -> tuple[int, float]:
+        data = b"\n" * 5 + b" ".join(text.encode().lower().split()) + b"\n"
+        windows = [data[start : start + 6] for start in range(len(data) - 5)]
+        numbers = np.array([int.from_bytes(window, "little") for window in windows], np.uint64)
+        seen, bits = Counter(), 0.0
+        for window, cost in zip(windows, model.bytes.window_costs(numbers)):
+            bits -= math.log2((seen[window] + 16 * 2**-cost) / (seen[window[:5]] + 16))
+            seen.update([window, window[:5]])
+        return len(windows), bits
+
+    texts = [*unseen[:6], unseen[0], "a line again\n" * 90, *ODD_TEXTS[1:7]]
+    monkeypatch.setattr(context_mixing, "_KEYS_AT_ONCE", 97)
+    found = np.transpose(model.bytes.code_lengths(pa.array(texts)))
+    assert np.allclose(found, [one_by_one(text) for text in texts])
+    monkeypatch.setattr(context_mixing, "CHUNK_BYTES", 1000)
+    assert (model.bytes.code_lengths(pa.array(texts))[0] == found[:, 0]).all()
 
 
 def test_odd_rows_and_clashing_columns(spark, model):
