@@ -4,10 +4,10 @@ from cuadre.plans.runs import RunResult, report
 from cuadre.sources.warehouse import Warehouse
 
 
-def run_compaction(warehouse: Warehouse, *, table: str, max_appends: int = 100) -> RunResult:
-    """Rewrite the partitions of a table that too many appends have left in small pieces.
+def run_compaction(warehouse: Warehouse, *, table: str, max_appends: int = 1) -> RunResult:
+    """Rewrite as one folder each partition of a table that has more than ``max_appends``.
 
-    Every batch of a stream adds a folder, and every reader has to list them. No row changes.
+    Appends merge their folders as they go; this is for a table that is complete. No row changes.
     """
     scattered = [name for name, count in warehouse.partitions(table).items() if count > max_appends]
     with warehouse.release() as release:
