@@ -5,13 +5,16 @@ A sequence of pieces is what merging makes of its text exactly if every two neig
 piece. It is that one, among the pieces which an Aho-Corasick automaton finds ending there, which is
 compatible with the last piece of the prefix before it. The ids are then read off backwards.
 
-No piece reaches across words, so words are encoded alone and a task remembers its recent ones.
-Nothing is shuffled.
+No piece reaches past the next space, nor joins characters of unrelated kinds such as letters and
+punctuation. So a text falls into *words* that are encoded alone, and a task remembers its recent
+ones. Nothing is shuffled.
 """
 
 import math
 import re
-from functools import cached_property, lru_cache
+from collections import Counter
+from collections.abc import Callable, Collection
+from functools import cached_property
 from itertools import pairwise
 
 import ahocorasick
@@ -21,14 +24,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cuadre.llm.arrays import component_labels
 from cuadre.llm.frames import per_text, read_table, with_fields
 from cuadre.llm.piece_model import SPACE_MARK, PieceModel, read_piece_model
 from cuadre.llm.texts import struct_of
 from cuadre.llm.token_ids import ID, id_lists, tokenizer_file
 
-_WORD = re.compile(" *[^ ]+| +")
 _STRAY_BYTE = re.compile("[\udc80-\udcff]")
-_REMEMBERED = 1 << 17
+_REMEMBERED_WORDS = 340_000
+_REMEMBERED_PAIRS = 1_000_000
 _LONGEST_REMEMBERED_WORD = 64
 _CHUNK_BYTES = 1 << 20
 
@@ -90,19 +94,30 @@ class Encoder:
         """The packed ids of each text of a chunk."""
         begin, end = _pack([self.model.begin_id]), _pack([self.model.end_id])
         lead = " " * self.model.adds_leading_space
-        table, encoded = self._table, []
+        (split, known), encoded = self._tools, []
         for text in texts.to_pylist():
-            words = _WORD.findall(lead + text.replace(SPACE_MARK, " ")) if text else []
-            ids = [
-                table.recall(word) if len(word) <= _LONGEST_REMEMBERED_WORD else table.ids(word)
-                for word in words
-            ]
-            encoded.append(b"".join([begin, *ids, end]))
+            words = split(lead + text.replace(SPACE_MARK, " ")) if text else []
+            encoded.append(b"".join([begin, *map(known.__getitem__, words), end]))
         return pa.array(encoded, pa.binary())
 
     @cached_property
-    def _table(self) -> "_PrefixTable":
-        return _PrefixTable(self.model)
+    def _tools(self) -> tuple[Callable[[str], list[str]], dict[str, bytes]]:
+        return _word_pattern(self.model.ids).findall, _Memory(_PrefixTable(self.model).ids)
+
+
+class _Memory(dict):
+    """The results of a function for recent short words. When it is full, it forgets them all."""
+
+    def __init__(self, compute: Callable[[str], object]) -> None:
+        self._compute = compute
+
+    def __missing__(self, word: str) -> object:
+        result = self._compute(word)
+        if len(word) <= _LONGEST_REMEMBERED_WORD:
+            if len(self) == _REMEMBERED_WORDS:
+                self.clear()
+            self[word] = result
+        return result
 
 
 class _PrefixTable:
@@ -110,42 +125,54 @@ class _PrefixTable:
         self._scores = model.scores
         self._byte_ids = model.byte_ids
         self._packed = {piece: _pack([number]) for piece, number in model.ids.items()}
+        self._history = _Memory(self._replay)
+        # For each piece, the pieces before it that were tested, and how that went.
+        self._answers: dict[str, dict[str, bool]] = {piece: {} for piece in model.ids}
+        self._tests = 0
         self._automaton = ahocorasick.Automaton()
-        for piece in model.ids:
-            self._automaton.add_word(piece, (len(piece), piece))
+        for piece, answers in self._answers.items():
+            self._automaton.add_word(piece, (len(piece), piece, answers))
         self._automaton.make_automaton()
-        self.recall = lru_cache(_REMEMBERED)(self.ids)
-        self._is_compatible = lru_cache(_REMEMBERED)(self._test_pair)
-        self._history = lru_cache(_REMEMBERED)(self._replay)
 
     def ids(self, word: str) -> bytes:
         """The packed ids of one word."""
-        # Where no piece ends, the character is not in the vocabulary and stands alone.
-        last, settled, is_compatible = ["", *word], -1, self._is_compatible
-        for end, (length, piece) in self._automaton.iter(word):
-            if end != settled and is_compatible(last[end + 1 - length], piece):
-                last[end + 1], settled = piece, end
-        ids, end = [], len(word)
-        while end:
-            piece = last[end]
+        # Where no piece ends, the character is not in the vocabulary and stands alone. The empty
+        # entry at index -1 is what comes before the word.
+        last, settled = [*word, ""], -1
+        for end, match in self._automaton.iter(word):
+            if end != settled:
+                length, piece, answers = match
+                answer = answers.get(last[end - length])
+                if answer or answer is None and self._test(last[end - length], piece):
+                    last[end], settled = piece, end
+        ids, end = [], len(word) - 1
+        while piece := last[end]:
             ids.append(self._packed.get(piece) or self._spell(piece))
             end -= len(piece)
-        return b"".join(reversed(ids))
+        return b"".join(ids[::-1])
+
+    def _test(self, left: str, right: str) -> bool:
+        self._tests += 1
+        if self._tests % _REMEMBERED_PAIRS == 0:
+            for answers in self._answers.values():
+                answers.clear()
+        answer = self._answers[right][left] = self._is_compatible(left, right)
+        return answer
 
     def _spell(self, character: str) -> bytes:
         return _pack([self._byte_ids[byte] for byte in character.encode()])
 
-    def _test_pair(self, left: str, right: str) -> bool:
+    def _is_compatible(self, left: str, right: str) -> bool:
         """Whether merging builds both pieces without ever joining symbols across their border.
 
         ``left`` is empty at the start of a word, and is otherwise known to be built on its own.
         """
-        right_steps = self._history(right)
+        right_steps = self._history[right]
         if right_steps[-1][0] != right:
             return False
         if not left:
             return True
-        lefts, rights = iter(self._history(left)), iter(right_steps)
+        lefts, rights = iter(self._history[left]), iter(right_steps)
         (_, before, left_score), (after, _, right_score) = next(lefts), next(rights)
         while True:
             across = self._scores.get(before + after, -math.inf)
@@ -198,5 +225,15 @@ class Decoder:
             return _STRAY_BYTE.sub("�", data.decode(errors="surrogateescape"))
 
 
+def _word_pattern(pieces: Collection[str]) -> re.Pattern:
+    """Matches spaces and then a run of characters of one kind, that is, linked through pieces."""
+    links = [pair for piece in pieces for pair in pairwise(map(ord, piece.lstrip(" ")))]
+    points, ends = np.unique(np.array(links, np.int64).reshape(-1, 2), return_inverse=True)
+    kinds = component_labels(len(points), *ends.reshape(-1, 2).T)
+    commonest_first = Counter(kinds[ends].ravel().tolist()).most_common()
+    classes = (re.escape("".join(map(chr, points[kinds == kind]))) for kind, _ in commonest_first)
+    return re.compile(" *(?:" + "".join(f"[{one}]+|" for one in classes) + "[^ ])| +")
+
+
 def _pack(ids: list[int]) -> bytes:
     return np.array(ids, ID).tobytes()
