@@ -38,7 +38,7 @@ ODD_TEXTS = (
     "a",
     "1234 !?",
     "  Two  SPACES\tand\na line ",
-    "no break é İ ß 😀 漢字 \x00 � ▁mark <s> <|endoftext|>",
+    "no\u00a0break é İ ß 😀 漢字 \x00 � ▁mark <s> <|endoftext|>",
     "z" * 30_000,
     prose(0, 40_000),
 )

@@ -5,7 +5,11 @@ import math
 import numpy as np
 import pytest
 
-from cuadre.llm.embedding_duplicates import EmbeddingRules, near_duplicate_vectors
+from cuadre.llm.embedding_duplicates import (
+    EmbeddingRules,
+    embedding_duplicates,
+    near_duplicate_vectors,
+)
 from cuadre.llm.quantiser import fit_quantiser, unit_vectors
 from cuadre.sources.scratch import literal_frame
 from tests.llm.corpus import components, with_clashes
@@ -49,6 +53,14 @@ def test_two_levels_of_lists_find_nearly_all_links_and_no_others(spark):
     assert links[expected == 1].mean() >= 0.98
 
 
+def test_sample_links_equal_brute_force(spark, sample_folder):
+    ids, vectors, labels = zip(*rows_of(spark.read.parquet(f"{sample_folder}/embeddings.parquet")))
+    units = unit_vectors(np.array(vectors))
+    links = ((units @ units.T >= 0.98) & np.equal.outer(labels, labels)).sum(axis=1) - 1
+    found = embedding_duplicates(spark, sample_folder)
+    assert rows_of(found, "vec_id", "n_links") == list(zip(ids, links))
+
+
 def test_table_distances_are_within_the_coding_error():
     points = unit_vectors(np.random.default_rng(0).normal(size=(2000, 20)))
     quantiser = fit_quantiser(points, lists=30, subspaces=6, cosine=0.98, recall=0.99)

@@ -40,7 +40,7 @@ def sequence_fills(packed, capacity: int) -> list[int]:
 
 
 @settings(max_examples=1000, deadline=None)
-@given(st.text() | st.text(" \n\t\r\x1c\x85  's=a1é", max_size=60))
+@given(st.text() | st.text(" \n\t\r\x1c\x85\u00a0\u2028's=a1é", max_size=60))
 def test_any_text_gets_the_ids_of_the_tokenizers_library(text):
     assert TOKENIZER.encode(text).tolist() == library_ids(text)
 
