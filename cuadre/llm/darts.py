@@ -20,6 +20,7 @@ from cuadre.llm.arrays import GOLDEN, mix, owners, ranges
 NO_DART = np.iinfo(np.uint64).max
 
 _REGION_BITS = 6
+_ELEMENTS_AT_ONCE = 1 << 16
 # The distribution function of the number of darts in a cell, scaled to the range of a hash.
 _POISSON = np.array(
     [int(share * 2**64) for share in accumulate(1 / math.e / math.factorial(n) for n in range(16))],
@@ -38,8 +39,10 @@ def signatures(
     for region in range(1 << _REGION_BITS):
         if not len(owner):
             break
-        item, coordinate, rank = _throw(element, weight, region, size)
-        np.minimum.at(earliest.reshape(-1), owner[item] * size + coordinate, rank)
+        for first in range(0, len(owner), _ELEMENTS_AT_ONCE):
+            some = slice(first, first + _ELEMENTS_AT_ONCE)
+            item, coordinate, rank = _throw(element[some], weight[some], region, size)
+            np.minimum.at(earliest.reshape(-1), owner[some][item] * size + coordinate, rank)
         is_open = (earliest == NO_DART).any(axis=1)[owner]
         owner, element, weight = owner[is_open], element[is_open], weight[is_open]
     return earliest
