@@ -6,6 +6,7 @@ Nothing is kept on an executor's own disk or memory, so losing one costs only it
 import atexit
 import shutil
 import tempfile
+import warnings
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -22,12 +23,16 @@ _scope: ContextVar[OwnFolder | None] = ContextVar("scratch_scope", default=None)
 def shared_folder(spark: SparkSession) -> Folder:
     """The session's checkpoint folder. Only a local session may do without the setting."""
     context = spark.sparkContext
+    is_local = context.master.partition("[")[0] == "local"
     if context.getCheckpointDir() is None:
         configured = spark.conf.get("spark.checkpoint.dir", None)
-        if not configured and context.master.partition("[")[0] != "local":
+        if not configured and not is_local:
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(configured or _local_folder())
-    return Folder(spark, context.getCheckpointDir())
+    path = context.getCheckpointDir()
+    if path.startswith("file:") and not is_local:
+        warnings.warn("spark.checkpoint.dir is a file: path; every machine must mount that folder")
+    return Folder(spark, path)
 
 
 def scratch_folder(spark: SparkSession) -> OwnFolder:

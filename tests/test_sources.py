@@ -92,6 +92,13 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
+def test_a_cluster_is_warned_of_a_folder_that_may_be_local(spark, monkeypatch):
+    shared_folder(spark)
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    with pytest.warns(UserWarning, match="every machine must mount"):
+        shared_folder(spark)
+
+
 def test_tables_of_a_release_appear_together_for_every_reader(spark, warehouse):
     reader = Warehouse(spark, warehouse.root.path)
     with warehouse.release() as release:
