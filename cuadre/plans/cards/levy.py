@@ -15,6 +15,7 @@ from cuadre.functions.money import percent_of
 from cuadre.functions.rules import name_matches
 from cuadre.functions.text import cut
 from cuadre.operators.bands import with_bands
+from cuadre.operators.joins import fits_broadcast
 from cuadre.operators.ordering import numbered_report
 from cuadre.operators.summaries import active_months, in_month_order, monthly_dense
 from cuadre.plans.cards.transactions import (
@@ -115,9 +116,11 @@ def run_advance_levy(
     year = run_date.year
     transactions = transactions_of(tables, year).drop("monto_transaccion", "fecha_carga")
     # Advances without a customer still make their month active.
-    advances = materialize(
-        customer_transactions(transactions, advance_types(tables), card_holders(tables), "left")
-    )
+    types, holders = advance_types(tables), card_holders(tables)
+    advances = customer_transactions(transactions, types, holders, "left")
+    if not fits_broadcast(transactions):
+        # Detail and months both need these rows, and only a small source is cheap to rescan.
+        advances = materialize(advances)
     rows = as_levy_detail(with_levy(advances.dropna(subset="numrun"), tables))
     months = active_months(advances, "fecha_transaccion")
     with warehouse.release() as release:
