@@ -155,8 +155,8 @@ def _verified_links(documents: DataFrame, groups: DataFrame, rules: DuplicateRul
     links = in_blocks.select("doc_id", "root")
     if crowded.where("is_loose").isEmpty():
         return links
-    texts = _without_loners(materialize(_texts_of(documents, crowded)), rules)
-    rows = materialize(crowded.drop("root").distinct().join(texts, "doc_id"))
+    texts = _with_own_share(materialize(_texts_of(documents, crowded)), rules)
+    rows = _able_to_link(crowded.drop("root").distinct().join(texts, "doc_id"), rules.threshold)
     tiles = in_tiles(rows, ["anchor"], "doc_id", F.col("is_loose"), _load(rules))
     across = tiles.groupBy("anchor", *TILE).applyInArrow(compare, schema)
     return links.union(across.select("doc_id", "root"))
@@ -174,8 +174,21 @@ def _texts_of(documents: DataFrame, wanted: DataFrame) -> DataFrame:
     return doubtful.select("doc_id", whole_text()).distinct()
 
 
-def _without_loners(texts: DataFrame, rules: DuplicateRules) -> DataFrame:
-    """Leave out texts that share too little with all others together to link with any one."""
+def _able_to_link(rows: DataFrame, threshold: float) -> DataFrame:
+    """Leave out the texts that their own part keeps below the threshold with any partner.
+
+    At best, a partner holds all that a text shares with anyone, and is the lightest of the group.
+    """
+    least, own = threshold - _ROUNDING, F.col("weight") * F.col("own_share")
+    shared = F.col("weight") - own
+    hopeful = materialize(rows.where(shared >= least * F.col("weight")))
+    lightest = materialize(hopeful.groupBy("anchor").agg(F.min("weight").alias("lightest")))
+    compared = lookup(hopeful, lightest, ["anchor"], ["doc_id"])
+    return compared.where(shared >= least * (own + F.greatest(shared, "lightest")))
+
+
+def _with_own_share(texts: DataFrame, rules: DuplicateRules) -> DataFrame:
+    """Add ``own_share``: the part of each text's weight in shingles that none of the others has."""
 
     def shares(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
@@ -185,16 +198,15 @@ def _without_loners(texts: DataFrame, rules: DuplicateRules) -> DataFrame:
             yield pa.record_batch({"key": key, "shingle": shingle.view(np.int64), "share": share})
 
     keyed = texts.withColumn("key", F.xxhash64("doc_id", "text"))
-    loners = (
+    own = (
         keyed.mapInArrow(shares, "key bigint, shingle bigint, share double")
         .groupBy("shingle")
         .agg(F.count("*").alias("texts"), F.min("key").alias("key"), F.min("share").alias("share"))
         .where(F.col("texts") == 1)
         .groupBy("key")
-        .agg(F.sum("share").alias("unshared"))
-        .where(F.col("unshared") > 1 - rules.threshold + _ROUNDING)
+        .agg(F.sum("share").alias("own_share"))
     )
-    return keyed.join(loners, "key", "anti").drop("key")
+    return keyed.join(own, "key", "left").fillna({"own_share": 0.0}).drop("key")
 
 
 def _shingles(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

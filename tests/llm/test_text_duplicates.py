@@ -78,7 +78,7 @@ def test_floods_of_near_copies_and_of_boilerplate_need_no_tiles(spark, monkeypat
         text_duplicates, "in_tiles", lambda *given: tiled.append(in_tiles(*given)) or tiled[-1]
     )
     near = [edited(prose(1, 200), n) for n in range(150)]
-    pages = [f"{prose(2, 100)} {prose(n, 40, 'bb')}" for n in range(150)]
+    pages = [f"{prose(2, 100)} {' '.join([f'own{n}'] * (14 + n % 30))}" for n in range(150)]
     frame = documents(spark, enumerate(near + pages))
     found = near_duplicate_classes(frame, DuplicateRules(block_texts=10))
     assert rows_of(found.where("kept"), "doc_id") == [(0,), *((n,) for n in range(150, 300))]
