@@ -122,7 +122,8 @@ def _candidate_groups(originals: DataFrame) -> DataFrame:
     shared = materialize(placed.groupBy("bucket").count().where(F.col("count") > 1))
     # A text is in one bucket per band, so this window is small.
     company = F.sum("count").over(Window.partitionBy("doc_id"))
-    members = lookup(placed, shared, ["bucket"], ["doc_id"]).withColumn("company", company)
+    doubtful, _ = sift(placed, shared.select("bucket"))
+    members = lookup(doubtful, shared, ["bucket"], ["doc_id"]).withColumn("company", company)
     members = materialize(members.drop("count"))
     most_central = F.max_by("doc_id", F.struct("company", "doc_id"))
     anchors = materialize(members.groupBy("bucket").agg(most_central.alias("anchor")))
