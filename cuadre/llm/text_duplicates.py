@@ -44,14 +44,16 @@ class DuplicateRules:
 
     They are if the weighted Jaccard similarity of their shingles reaches ``threshold``. Such a pair
     shares no bucket with a probability of at most ``(1 - threshold**band_size)**bands``, which is
-    1 in 17,000 by default. The two block sizes bound a task's memory.
+    1 in 17,000 by default. The last three settings change no result: they bound the texts in a
+    block, those on each side of a tile, and the shingles in either.
     """
 
     shingle_words: int = 5
     threshold: float = 0.8
     bands: int = 32
     band_size: int = 6
-    block_texts: int = 400
+    block_texts: int = 64
+    tile_texts: int = 400
     block_shingles: int = 400_000
 
 
@@ -139,7 +141,8 @@ def _verified_links(documents: DataFrame, groups: DataFrame, rules: DuplicateRul
     def compare(rows: pa.Table) -> pa.Table:
         return _compare(rules, rows)
 
-    sizes = materialize(groups.groupBy("anchor").agg(F.ceil(F.sum(_load(rules))).alias("blocks")))
+    load = _load(rules.block_texts, rules.block_shingles)
+    sizes = materialize(groups.groupBy("anchor").agg(F.ceil(F.sum(load)).alias("blocks")))
     every_block = F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)
     own_block = F.array(F.pmod(F.xxhash64("anchor", "doc_id"), "blocks"))
     blocks = F.when(F.col("doc_id") == F.col("anchor"), every_block).otherwise(own_block)
@@ -158,15 +161,16 @@ def _verified_links(documents: DataFrame, groups: DataFrame, rules: DuplicateRul
         return links
     texts = _with_own_share(materialize(_texts_of(documents, crowded)), rules)
     rows = _able_to_link(crowded.drop("root").distinct().join(texts, "doc_id"), rules.threshold)
-    tiles = in_tiles(rows, ["anchor"], "doc_id", F.col("is_loose"), _load(rules))
+    load = _load(rules.tile_texts, rules.block_shingles)
+    tiles = in_tiles(rows, ["anchor"], "doc_id", F.col("is_loose"), load)
     across = tiles.groupBy("anchor", *TILE).applyInArrow(compare, schema)
     return links.union(across.select("doc_id", "root"))
 
 
-def _load(rules: DuplicateRules) -> Column:
+def _load(texts: int, shingles: int) -> Column:
     """The share of a block that a text takes."""
-    by_weight = F.least(F.col("weight") / rules.block_shingles, F.lit(1.0))
-    return F.greatest(by_weight, F.lit(1 / rules.block_texts))
+    by_weight = F.least(F.col("weight") / shingles, F.lit(1.0))
+    return F.greatest(by_weight, F.lit(1 / texts))
 
 
 def _texts_of(documents: DataFrame, wanted: DataFrame) -> DataFrame:

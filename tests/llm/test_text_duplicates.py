@@ -68,7 +68,8 @@ def test_crowds_in_many_blocks_lose_no_link(spark, as_if_large):
     twins = [edited(text, 140, mark="twin") for text in near[:20] + padded[:20]]
     rows = near + padded + chain + twins + [original] * 100
     draw.shuffle(rows)
-    found = near_duplicate_classes(documents(spark, enumerate(rows)), DuplicateRules(block_texts=7))
+    rules = DuplicateRules(block_texts=7, tile_texts=7)
+    found = near_duplicate_classes(documents(spark, enumerate(rows)), rules)
     assert rows_of(found, "doc_id", "class_id") == brute_force(dict(enumerate(rows)))
 
 
