@@ -29,6 +29,7 @@ REPLACED = {
     "resumen_aporte_sbif": ("advance_levy_summary", "sum(aporte_total_abif)"),
 }
 CARD_KEY, CARD_ORDER = "nro_tarjeta, nro_transaccion", "fecha_transaccion, numrun, nro_transaccion"
+FINES_ORDER = "fecha_venc_pago, pac_nombre"
 
 
 def job_sql(name: str, year: int = 2026) -> str:
