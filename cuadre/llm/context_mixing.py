@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cuadre.llm.arrays import GOLDEN, mix, runs
-from cuadre.llm.frames import text_chunks, whole_text
+from cuadre.llm.frames import free_memory, text_chunks, whole_text
 from cuadre.llm.texts import CHUNK_BYTES, ROW_BITS, utf8_bytes
 from cuadre.sources.scratch import materialize
 
@@ -49,7 +49,11 @@ _CORPUS_WEIGHT = 16
 
 @dataclass(frozen=True)
 class ByteModel:
-    """The ``counts`` of zeros and ones by hashed context, and the ``parameters`` that mix them."""
+    """The ``counts`` of zeros and ones by hashed context, and the ``parameters`` that mix them.
+
+    A slot holds the upper halves of two single-precision floats. So counts are exact up to 256 and
+    within 1% at any size.
+    """
 
     counts: np.ndarray
     parameters: np.ndarray
@@ -86,7 +90,7 @@ class ByteModel:
 
 
 def fit_byte_model(documents: DataFrame, table_bits: int) -> ByteModel:
-    """Learn from every byte of every ``text``. The model takes ``8 * 2**table_bits`` bytes."""
+    """Learn from every byte of every ``text``. The model takes ``4 * 2**table_bits`` bytes."""
     windows = materialize(
         documents.select(whole_text())
         .mapInArrow(_count_windows, "window bigint, count bigint")
@@ -106,9 +110,9 @@ def fit_byte_model(documents: DataFrame, table_bits: int) -> ByteModel:
     part_schema = "part bigint, counts binary"
     parts = lots.applyInArrow(count_bits, part_schema)
     parts = parts.groupBy("part").applyInArrow(_add_parts, part_schema).toArrow()
-    counts = np.zeros((1 << table_bits, 2), np.float32)
+    counts = np.zeros(1 << table_bits, np.uint32)
     for part, values in zip(parts["part"].to_pylist(), parts["counts"]):
-        counts.reshape(_TABLE_PARTS, -1)[part] = np.frombuffer(values.as_buffer(), np.float32)
+        counts.reshape(_TABLE_PARTS, -1)[part] = np.frombuffer(values.as_buffer(), np.uint32)
 
     # Every lot has a learner. Their parameters are averaged by how much each was used.
     learned = lots.applyInArrow(learn, "place bigint, value float, use double")
@@ -140,8 +144,8 @@ class _Bits:
 
     def look_up(self, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """How many zeros and how many ones each predictor has seen in each bit's context."""
-        seen = counts.take(self.slots, axis=0)
-        return seen[..., 0].copy(), seen[..., 1].copy()
+        seen = counts.take(self.slots)
+        return (seen << 16).view(np.float32), (seen & 0xFFFF0000).view(np.float32)
 
 
 class _Prediction:
@@ -234,6 +238,7 @@ def _weighted_bits(lot: pa.Table, table_size: int, size: int) -> Iterator[tuple[
 
     The order is scrambled, as an online learner needs it, and the same every time.
     """
+    free_memory()
     windows, counts = lot["window"].to_numpy().view(np.uint64), lot["count"].to_numpy()
     for rows in _in_slices(np.argsort(mix(windows)), size):
         yield _Bits(windows[rows], table_size), np.tile(counts[rows].astype(np.float32), 8)
@@ -262,7 +267,8 @@ def _add_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     total = 0.0
     for row in (row for batch in batches for row in batch.to_pylist()):
         total += np.frombuffer(row["counts"], np.float32).astype(np.float64)
-    yield pa.record_batch({"part": [row["part"]], "counts": [np.float32(total).tobytes()]})
+    zeros, ones = (np.float32(total).view(np.uint32) >> 16).reshape(-1, 2).T
+    yield pa.record_batch({"part": [row["part"]], "counts": [(ones << 16 | zeros).tobytes()]})
 
 
 def _learn(lot: pa.Table, counts: np.ndarray) -> pa.Table:

@@ -51,7 +51,7 @@ def fit_language_model(
 ) -> LanguageModel:
     """Learn from all of every ``text``; a null text is empty and a repeated row counts again.
 
-    The table of the byte model has ``2**table_bits`` slots of eight bytes; give it more for a
+    The table of the byte model has ``2**table_bits`` slots of four bytes; give it more for a
     corpus in many scripts. ``frequent_words`` bounds the words sent to every task and changes no
     score.
     """
