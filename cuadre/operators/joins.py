@@ -161,15 +161,19 @@ class HotKeys:
         salts = F.sequence(F.lit(0).cast("bigint"), F.col("_pieces") - 1)
         return self._with_salt(dimension, F.explode(salts))
 
+    def split(self, facts: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The facts of the hot keys and all the others, without a shuffle."""
+        return self._join(facts, "semi"), self._join(facts, "anti")
+
     def _with_salt(self, frame: DataFrame, salt: Column) -> DataFrame:
+        joined = self._join(frame, "left").fillna({"_pieces": 1})
+        return joined.select(*frame.columns, salt.alias(_SALT))
+
+    def _join(self, frame: DataFrame, how: str) -> DataFrame:
         # The null key can be hot too, and an outer join has to carry its rows.
         aliases = {key: f"_hot_{key}" for key in self.on}
         same_key = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
-        return (
-            frame.join(F.broadcast(self.pieces.withColumnsRenamed(aliases)), same_key, "left")
-            .fillna({"_pieces": 1})
-            .select(*frame.columns, salt.alias(_SALT))
-        )
+        return frame.join(F.broadcast(self.pieces.withColumnsRenamed(aliases)), same_key, how)
 
 
 def _only_needed(dimension: DataFrame, few_facts: DataFrame, keys: list[str]) -> DataFrame:

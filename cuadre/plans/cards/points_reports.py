@@ -2,13 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cuadre.defaults import RUN_DATE
 from cuadre.functions.aggregates import total
 from cuadre.functions.rules import first_match, tier_number
-from cuadre.operators.joins import aggregate_lookup, lookup
+from cuadre.operators.joins import HotKeys, aggregate_lookup, lookup
 from cuadre.operators.ordering import in_ranges, top_per_group, with_earlier_sums, with_group_total
 from cuadre.operators.summaries import for_each
 from cuadre.plans.cards.levy import with_levy
@@ -25,27 +25,42 @@ from cuadre.plans.cards.transactions import (
 from cuadre.plans.loans.loyalty import LoyaltyRules, with_reward
 from cuadre.sources.catalog import code_list
 from cuadre.sources.schemas import TRANSACTION_KEY
+from cuadre.sources.scratch import materialize
 from cuadre.sources.tables import Source, Tables
 
 
 def points_running_balance(
     spark: SparkSession, source: Source, *, rules: PointsRules = PointsRules()
 ) -> DataFrame:
-    """Each transaction with its customer's balance of base points and spending in that year."""
+    """Each transaction with its customer's balance of base points and spending in that year.
+
+    Only the customers with too many transactions for one task are cut into ranges.
+    """
     tables = Tables.open(spark, source)
     order, amount = ["fecha_transaccion", *TRANSACTION_KEY], F.col("monto_transaccion")
     owned = with_holder(dated(tables[TRANSACTIONS]), card_holders(tables))
-    rows = in_ranges(owned.select("numrun", *order, amount), "numrun", *order)
-    base_points = rules.blocks() * rules.base_rate
-    rows = with_earlier_sums(rows, ["numrun"], order, opening=base_points)
-    rows = rows.withColumn("year", F.year("fecha_transaccion"))
-    return with_group_total(rows, ["numrun", "year"], "year_total", amount).select(
-        *TRANSACTION_KEY,
-        "numrun",
-        base_points.alias("base_points"),
-        (F.col("opening") + base_points).alias("balance"),
-        "year_total",
-    )
+    owned = materialize(owned.select("numrun", *order, amount))
+    base_points, year = rules.blocks() * rules.base_rate, F.year("fecha_transaccion")
+    columns = [*TRANSACTION_KEY, "numrun", base_points.alias("base_points")]
+
+    def whole(rows: DataFrame) -> DataFrame:
+        customer = Window.partitionBy("numrun")
+        so_far = customer.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+        rows = rows.withColumn("balance", F.sum(base_points).over(so_far))
+        year_total = F.zeroifnull(F.sum(amount).over(Window.partitionBy("numrun", year)))
+        return rows.select(*columns, "balance", year_total.alias("year_total"))
+
+    def by_range(rows: DataFrame) -> DataFrame:
+        rows = in_ranges(rows, "numrun", *order)
+        rows = with_earlier_sums(rows, ["numrun"], order, opening=base_points)
+        rows = rows.withColumns({"year": year, "balance": F.col("opening") + base_points})
+        rows = with_group_total(rows, ["numrun", "year"], "year_total", amount)
+        return rows.select(*columns, "balance", "year_total")
+
+    if hot := HotKeys.find(owned, ["numrun"], TRANSACTION_KEY):
+        crowded, others = hot.split(owned)
+        return by_range(crowded).union(whole(others))
+    return whole(owned)
 
 
 def points_tier_migration(

@@ -120,6 +120,14 @@ def test_running_figures_cross_the_ranges_of_a_large_group(spark, as_if_large):
     assert rows_of(figures, "k", "n", "sum", "total") == sorted(expected)
 
 
+@pytest.mark.parametrize("hot_key", [7, None])
+def test_the_facts_of_a_hot_key_are_parted_from_the_others(spark, as_if_large, hot_key):
+    facts = skewed_facts(spark, hot_key)
+    crowded, others = map(rows_of, HotKeys.find(facts, ["key"], ["id"]).split(facts))
+    assert crowded == [row for row in rows_of(facts) if row[1] == hot_key]
+    assert others == [row for row in rows_of(facts) if row[1] != hot_key]
+
+
 def test_lines_are_numbered_and_delivered_in_order_with_nulls_last(spark, as_if_large):
     values = spark.range(1_000).select(F.nullif(F.col("id") * 37 % 1_000, F.lit(0)).alias("v"))
     lines = [tuple(row) for row in numbered_report(values, "v").collect()]
