@@ -10,6 +10,7 @@ from dataclasses import dataclass, field
 KEYWORDS = (
     r"licen[sc]|copyright|©|rights\s+reserved|permission|redistribut|warrant|\bliab|public\s+domain"
     r"|advertising|(?:released|distributed|available|published|provided|offered)\s+under"
+    r"|provided\W+as\W+is\b"
 )
 
 # Applied in order to a lower-cased sentence.
@@ -22,6 +23,7 @@ REWRITES = (
     (r"\baffero (?:gnu )?(?:general public license|gpl)", "agpl"),
     (r"\b(?:lesser|library) (?:gnu )?(?:general public license|gpl)", "lgpl"),
     (r"\bgeneral public license", "gpl"),
+    (r"\bfree documentation license", "gfdl"),
     (r"\bmozilla public license", "mpl"),
     (r"\beclipse public license", "epl"),
     (r"\bapache (?:software )?license", "apache"),
@@ -31,61 +33,97 @@ REWRITES = (
     (r"\bshare ?alike", "sa"),
     (r"\bno ?deriv(?:ative)?s", "nd"),
     (r"\b([234]) clause bsd", "bsd $1 clause"),
+    (r"\b(?:zero clause bsd|bsd zero clause)", "0bsd"),
+    (r"\bboost software license", "bsl"),
+    (r"\bversion (\d(?:\.\d)?) of the (?:gnu )?([al]?gpl|gfdl|[me]pl|apache)\b", "$2 $1"),
     (r" as published by the free software foundation(?: either)?", ""),
-    (r"(?<=gpl|mpl|epl|apache) ?(?:version |v ?)?(?=\d)", " "),
-    (r"(?<=gpl|mpl|epl|apache) (\d)(?![\d.])", " $1.0"),
+    (r"(?<=gpl|gfdl|mpl|epl|bsl|apache) ?(?:version |v ?)?(?=\d)", " "),
+    (r"(?<=gpl|gfdl|mpl|epl|bsl|apache) (\d)(?![\d.])", " $1.0"),
     (r"\bor (?:at your option )?any later version", "or later"),
 )
 
 # A sentence that grants a licence by name gets the identifier GRANT:<NAME> for each name after the
-# phrase, unless it matches the denial.
+# phrase, unless it is a denial or only mentions the licence of another work.
 GRANT = (
     r"\b(?:(?:licensed|released|distributed|available|published|provided|offered|modify it) under"
-    r"|licenses this file to you under|subject to the terms of|governed by|license identifier)\b"
-    r"|^license\b"
+    r"|(?:modify this document|licenses this file to you) under"
+    r"|subject to the terms of|governed by|license identifier)\b|^license\b"
 )
 DENIAL = r"\b(?:not|never|no longer|isn t) (?:\w+ )?\w+(?:ed|able) under\b"
+MENTION = (
+    r"\b(?:(?:with|of) (?:any|other|another) (?:\w+ ){1,3}|(?:previously|formerly) )\w+ed under\b"
+)
 NAMES = (
-    r"\b(?:(?:[al]?gpl|mpl|epl|apache)(?: \d\.\d)?|bsd(?: [234] clause)?|mit|isc|zlib|cc0|unlicense"
-    r"|cc by(?: nc)?(?: sa| nd)?(?: \d\.\d)?|or later)\b"
+    r"\b(?:(?:[al]?gpl|gfdl|mpl|epl|apache)(?: \d\.\d)?|bsd(?: [234] clause)?|0bsd|bsl 1\.0|mit|isc"
+    r"|zlib|cc0|unlicense|cc by(?: nc)?(?: sa| nd)?(?: \d\.\d)?|or later)\b"
 )
 
+# The heading of a licence's own text gets the identifier TITLE:<NAME>.
+TITLE = r"^(?:gnu )?(?:[al]?gpl|gfdl|mpl|epl|apache) \d\.\d(?:$|(?: \d\d?)? [a-z]+ \d{4}\b)"
+
 # Any other sentence gets the first of these identifiers whose pattern it holds.
 SENTENCES = {
     "MIT_PERMISSION": "permission is hereby granted free of charge to any person obtaining a copy",
     "MIT_NOTICE": "copyright notice and this permission notice .{0,40}shall be included in all",
+    "BOOST_PERMISSION": "permission is hereby granted free of charge to any person or organization",
+    "BOOST_NOTICE": "copyright notices in the software and this entire statement",
+    "ZERO_CLAUSE_PERMISSION": "software for any purpose with or without fee is hereby granted$",
     "ISC_PERMISSION": "permission to use copy modify and (?:or )?distribute this software for any",
     "BSD_PERMISSION": "redistribution and use in source and binary forms with or without",
     "BSD_SOURCE": "redistributions of source code must retain the (?:above )?copyright notice",
     "BSD_BINARY": "redistributions in binary form must reproduce the (?:above )?copyright notice",
     "BSD_ADVERTISING": "all advertising materials mentioning features or use of this software",
     "BSD_ENDORSEMENT": "be used to endorse or promote products derived from this software",
+    "ZLIB_PERMISSION": "permission is granted to anyone to use this software for any purpose",
+    "APACHE_DEFINITION": "license shall mean the terms and conditions for use reproduction and",
+    "APACHE_PERMISSION": "no charge royalty free irrevocable copyright license to reproduce",
+    "APACHE_PATENTS": "irrevocable except as stated in this section patent license to make",
+    "PSF_PARTIES": "this license agreement is between the python software foundation",
+    "PSF_PERMISSION": "psf hereby grants licensee a nonexclusive royalty free",
+    "CONTRIBUTOR_PERMISSION": "contributor hereby grants (?:you|recipient) a .{0,40}royalty free",
+    "VERBATIM_COPIES": "permitted to copy and distribute verbatim copies of this license document",
     "UNLICENSE": "free and unencumbered software released into the public domain",
     "PUBLIC_DOMAIN": "(?<!not )(?:dedicated to|released into|placed in|is in) the public domain",
     "AS_IS": "provided .{0,80}as is|on an as is basis|without any warranty",
-    "NO_LIABILITY": "in no event shall .{0,120}be liable",
+    "NO_LIABILITY": "in no event (?:shall|will) .{0,120}be (?:held )?liable",
     "POINTER": "(?:obtain|have received|if) a copy of the|see the .{0,40}for (?:more|the specific)",
     "DENIED": DENIAL,
+    "MENTIONED": MENTION,
     "RESERVED": "all rights reserved",
     "COPYRIGHT": r"\bcopyright (?:c |copyright )?\d{4}",
 }
 
+# Any sentences between two clauses of a long licence; the longest licence needs under half of this.
+_BETWEEN = " (?:[^<]{1,4000}? )??"
+# A GNU licence ends with a model of a notice, which grants nothing.
+_GNU_TEXT = (
+    r"TITLE:((?:[AL]?GPL|GFDL)\S+) (?:COPYRIGHT )?VERBATIM_COPIES"
+    rf"(?:{_BETWEEN}GRANT:\1 GRANT:OR-LATER)?"
+)
+
 # Licences as sequences of identifiers. Rules apply in this order and use up what they match, so a
 # grant of later versions is not also read as one of a single version. Names follow SPDX.
 RULES = (
+    ("$1", _GNU_TEXT),
+    ("Apache-2.0", _BETWEEN.join(["APACHE_DEFINITION", "APACHE_PERMISSION", "APACHE_PATENTS"])),
+    ("$1", _BETWEEN.join([r"TITLE:([ME]PL\S+)", "CONTRIBUTOR_PERMISSION"])),
+    ("PSF-2.0", "PSF_PARTIES PSF_PERMISSION"),
     ("BSD-4-Clause", "BSD_PERMISSION BSD_SOURCE BSD_BINARY BSD_ADVERTISING BSD_ENDORSEMENT AS_IS"),
     ("BSD-3-Clause", "BSD_PERMISSION BSD_SOURCE BSD_BINARY BSD_ENDORSEMENT AS_IS"),
     ("BSD-2-Clause", "BSD_PERMISSION BSD_SOURCE BSD_BINARY AS_IS"),
     ("MIT", "MIT_PERMISSION MIT_NOTICE"),
+    ("MIT-0", "MIT_PERMISSION AS_IS"),
+    ("BSL-1.0", "BOOST_PERMISSION BOOST_NOTICE"),
     ("ISC", "ISC_PERMISSION AS_IS"),
-    ("$1-or-later", r"GRANT:([AL]?GPL-\d\.\d) GRANT:OR-LATER"),
-    ("$1-only", r"GRANT:([AL]?GPL-\d\.\d)"),
+    ("0BSD", "ZERO_CLAUSE_PERMISSION AS_IS"),
+    ("$1-or-later", r"GRANT:((?:[AL]?GPL|GFDL)-\d\.\d) GRANT:OR-LATER"),
+    ("$1-only", r"GRANT:((?:[AL]?GPL|GFDL)-\d\.\d)"),
     ("Apache$1", r"GRANT:APACHE(\S*)"),
     ("BSD-$1-Clause", r"GRANT:BSD-(\d)-CLAUSE"),
     ("CC0-1.0", "GRANT:CC0"),
-    ("Zlib", "GRANT:ZLIB"),
+    ("Zlib", "GRANT:ZLIB|AS_IS (?:NO_LIABILITY )?ZLIB_PERMISSION"),
     ("Unlicense", "(?:GRANT:)?UNLICENSE"),
-    ("$1", r"GRANT:(MIT|ISC|BSD|[AL]?GPL|[ME]PL\S*|CC-BY\S*)"),
+    ("$1", r"GRANT:(MIT|ISC|0?BSD|BSL-1\.0|[AL]?GPL|GFDL|[ME]PL\S*|CC-BY\S*)"),
     ("LicenseRef-Public-Domain", "PUBLIC_DOMAIN"),
 )
 
@@ -93,9 +131,9 @@ RULES = (
 CATEGORIES = {
     "noncommercial": "CC-BY-NC",
     "no_derivatives": "CC-BY-ND",
-    "copyleft": "A?GPL|CC-BY-SA",
+    "copyleft": "A?GPL|GFDL|CC-BY-SA",
     "weak_copyleft": "LGPL|MPL|EPL",
-    "permissive": "MIT|ISC|BSD|Apache|Zlib|CC-BY",
+    "permissive": "MIT|ISC|0?BSD|BSL|PSF|Apache|Zlib|CC-BY",
     "public_domain": "CC0|Unlicense|LicenseRef-Public-Domain",
 }
 
@@ -108,7 +146,9 @@ class LicenseRules:
     rewrites: Sequence[tuple[str, str]] = REWRITES
     grant: str = GRANT
     denial: str = DENIAL
+    mention: str = MENTION
     names: str = NAMES
+    title: str = TITLE
     sentences: Mapping[str, str] = field(default_factory=SENTENCES.copy)
     rules: Sequence[tuple[str, str]] = RULES
     categories: Mapping[str, str] = field(default_factory=CATEGORIES.copy)

@@ -2,8 +2,9 @@
 
 The method is that of German, Manabe and Inoue (2010). A text is freed of comment marks and cut into
 sentences. Those with a legal keyword are normalised and mapped to the identifiers of known licence
-sentences. Ordered rules then read the sequence of identifiers as licences. A licence with a clause
-added or out of order therefore comes out as unknown, not as the licence that it resembles.
+sentences. Ordered rules then read the sequence of identifiers as licences. A short licence with a
+clause added or out of order therefore comes out as unknown, not as the licence that it resembles.
+A long licence is known by its heading and main clauses, in order, whatever stands between them.
 """
 
 from functools import reduce
@@ -23,20 +24,23 @@ _SENTENCE_END = (
     r"[.!?](?<!\b(?i:v|ver|no|inc|ltd|co|corp)\.)\s++|[:\n][ \t\r]*+\n"
     r"|\n(?=[ \t]*+(?:Copyright|SPDX|Licen[sc]e[d:]|Released|Permission is|All rights))"
 )
+_REFINEMENTS = (r"\d", "only", "or-later")
 
 
 def scan_licenses(documents: DataFrame, rules: LicenseRules = LicenseRules()) -> DataFrame:
     """Add, or replace, three columns that say under what terms the whole ``text`` stands.
 
     ``license_sentences`` has the identifiers of its legal sentences in order. ``licenses`` has each
-    licence once, in order; reserved rights count only where no licence is granted.
+    licence once, in order, under the most exact name that the text gives it; reserved rights count
+    only where no licence or permission is granted.
     ``license_category`` is that of the most restrictive licence, ``proprietary`` for reserved
     rights, ``unknown`` for other legal text, and otherwise ``none``, as for a null or empty text.
     Every row is kept, repeated or not.
     """
 
     def terms(identifiers: Column, granted: Column) -> Column:
-        is_reserved = (F.size(granted) == 0) & F.array_contains(identifiers, "RESERVED")
+        permits = F.exists(identifiers, lambda name: name.endswith("_PERMISSION"))
+        is_reserved = (F.size(granted) == 0) & F.array_contains(identifiers, "RESERVED") & ~permits
         listed = F.array_join(granted, " ")
         category = F.coalesce(
             *(
@@ -82,17 +86,33 @@ def _normalised(sentence: Column, rules: LicenseRules) -> Column:
 def _identifiers(sentence: Column, rules: LicenseRules) -> Column:
     """A grant for each licence that a sentence grants by name, or else its one identifier."""
     after_grant = F.get(F.split(sentence, rules.grant, 2), 1)
-    grants = F.transform(
-        matches_of(after_grant, rules.names),
-        lambda name: F.concat(F.lit("GRANT:"), F.upper(F.translate(name, " ", "-"))),
-    )
     known = (F.when(sentence.rlike(pattern), name) for name, pattern in rules.sentences.items())
-    is_grant = after_grant.rlike(rules.names) & ~sentence.rlike(rules.denial)
-    return F.when(is_grant, grants).otherwise(F.array(F.coalesce(*known, F.lit(UNKNOWN))))
+    is_grant = after_grant.rlike(rules.names) & ~sentence.rlike(f"{rules.denial}|{rules.mention}")
+    return (
+        F.when(is_grant, _named("GRANT", after_grant, rules))
+        .when(sentence.rlike(rules.title), F.slice(_named("TITLE", sentence, rules), 1, 1))
+        .otherwise(F.array(F.coalesce(*known, F.lit(UNKNOWN))))
+    )
+
+
+def _named(kind: str, text: Column, rules: LicenseRules) -> Column:
+    return F.transform(
+        matches_of(text, rules.names),
+        lambda name: F.concat(F.lit(f"{kind}:"), F.upper(F.translate(name, " ", "-"))),
+    )
 
 
 def _licenses(identifiers: Column, rules: LicenseRules) -> Column:
     sequence = F.array_join(identifiers, " ")
     for name, pattern in rules.rules:
         sequence = F.regexp_replace(sequence, rf"(?<!\S)(?:{pattern})(?!\S)", f"<{name}>")
-    return F.array_distinct(F.regexp_extract_all(sequence, F.lit("<([^>]*)>"), 1))
+    return let(F.regexp_extract_all(sequence, F.lit("<([^>]*)>"), 1), _most_exact)
+
+
+def _most_exact(names: Column) -> Column:
+    """Each name once, without ``GPL`` or ``GPL-3.0`` beside ``GPL-3.0-only``."""
+
+    def vaguer(name: Column) -> Column:
+        return F.array(*(F.regexp_extract(name, f"(.*?)-{rest}", 1) for rest in _REFINEMENTS))
+
+    return F.array_except(names, F.flatten(F.transform(names, vaguer)))

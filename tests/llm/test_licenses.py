@@ -33,8 +33,41 @@ GNU = """// This program is free software: you can redistribute it and/or modify
 // it under the terms of the GNU {}General Public License as published by
 // the Free Software Foundation, either version {} of the License, or
 // (at your option) any later version."""
+# The long licences are cut down to the sentences that matter here.
+GPL_TEXT = f"""GNU GENERAL PUBLIC LICENSE
+Version 3, 29 June 2007
+
+Everyone is permitted to copy and distribute verbatim copies of this license document.
+You have permission to link or combine any covered work with a work licensed under
+version 3 of the GNU Affero General Public License.
+
+{GNU.format("", 3)}"""
+APACHE_CLAUSES = (
+    '"License" shall mean the terms and conditions for use, reproduction, and distribution.',
+    '"Licensor" shall mean the copyright owner.',
+    "A Contributor grants a no-charge, royalty-free, irrevocable copyright license to reproduce.",
+    "It grants an irrevocable (except as stated in this section) patent license to make the Work.",
+)
+ISC = """Permission to use, copy, modify, and/or distribute this software for any purpose
+with or without fee is hereby granted{}. THE SOFTWARE IS PROVIDED "AS IS"."""
+ZLIB = """This software is provided 'as-is', without any express or implied warranty. In no event
+will the authors be held liable. Permission is granted to anyone to use this software for any
+purpose, including commercial applications."""
 
 CASES = {
+    GPL_TEXT: (["GPL-3.0"], "copyleft"),
+    f"Licensed under GPLv3+.\n\n{GPL_TEXT}": (["GPL-3.0-or-later"], "copyleft"),
+    f"{GPL_TEXT} The icons are released under the MIT License.": (["GPL-3.0", "MIT"], "copyleft"),
+    " ".join(APACHE_CLAUSES): (["Apache-2.0"], "permissive"),
+    " ".join(reversed(APACHE_CLAUSES)): ([], "unknown"),
+    ISC.format(", provided that this notice appears in all copies"): (["ISC"], "permissive"),
+    ISC.format(""): (["0BSD"], "permissive"),
+    ZLIB: (["Zlib"], "permissive"),
+    "Distributed under the Boost Software License, Version 1.0.": (["BSL-1.0"], "permissive"),
+    "Released under version 2.1 of the GNU LGPL.": (["LGPL-2.1-only"], "weak_copyleft"),
+    "Licensed under the Apache License. License: Apache 2.0": (["Apache-2.0"], "permissive"),
+    "You may combine it with other software that is released under the GPL.": ([], "unknown"),
+    "All rights reserved.\n" + BSD.format("1.", "Redistribution is for schools."): ([], "unknown"),
     MIT: (["MIT"], "permissive"),
     BSD.format("1.", ""): (["BSD-2-Clause"], "permissive"),
     BSD.format("*", ENDORSEMENT): (["BSD-3-Clause"], "permissive"),
