@@ -12,7 +12,6 @@ and event logs as you treat the key.
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import date
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,13 +29,19 @@ _DIGITS = (range(48, 58),)
 _DIGITS_AND_LETTERS = (*_DIGITS, range(97, 123), range(224, 247), range(248, 255))
 _HEX_AND_LETTERS = (*_DIGITS, range(97, 103), range(103, 123))
 _OCTETS = (range(10), range(10, 100), range(100, 256))
-
-# The 73,049 days of 1900 to 2099 are two digits with these radices.
-_FIRST_DAY, _DAY_RADICES = date(1900, 1, 1), (17, 4297)
-_DATE_LAYOUTS = ("yyyy-MM-dd", "yyyy/MM/dd", "dd.MM.yyyy", "dd-MM-yyyy", "dd/MM/yyyy", "MM/dd/yyyy")
+# A further group of an IPv6 address. Public addresses start with 2 or 3.
+_HEXTET = r"(?::\p{XDigit}{1,4})"
+
+# A day and a month keep their number of digits, and a day above 12 stays above it. So a date keeps
+# its length however it is padded, and one written month first can never be read day first.
+_MONTH_OFFSET = 100
+_YEARS = range(1900, 2100)
+_DATE_SPANS = (range(1, 10), range(10, 13), range(13, 32), range(101, 110), range(110, 113), _YEARS)
+# One step in 30 lands on a day that its month lacks; this many in a row do so once in 10**35.
+_WALK_STEPS = 24
 # International calling codes have one digit, one of these two, or else three.
 _COUNTRY_CODE = r"\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
-# Every format needs one of these characters.
+# Every one of the formats below needs one of these characters.
 _ANY_SIGN = "[0-9@=:]"
 
 
@@ -128,21 +133,43 @@ def _social_security_number(cipher: Feistel, value: Column) -> Column:
 
 
 def _date(cipher: Feistel, value: Column) -> Column:
-    blocks, block_days = _DAY_RADICES
+    def rewritten(fields: Column, places: Column) -> Column:
+        month, year, day = (fields[places[part]].cast("bigint") for part in range(3))
+        old = F.array(month + _MONTH_OFFSET, year, day)
+
+        def written(new: Column) -> Column:
+            by_place = F.map_from_arrays(places, F.array(new[0] - _MONTH_OFFSET, new[1], new[2]))
+            padded = F.transform(fields, lambda one, n: F.lpad(by_place[n], F.length(one), "0"))
+            return replace_matches(value, r"\d+", padded)
+
+        is_valid = year.between(_YEARS[0], _YEARS[-1]) & _is_day(old)
+        return F.when(is_valid, let(_next_day(cipher, old), written))
+
+    def read(fields: Column) -> Column:
+        # Where month, year and day stand among the fields.
+        places = (
+            F.when(F.length(fields[0]) == 4, F.lit([1, 0, 2]))
+            .when(fields[1].cast("int") > 12, F.lit([0, 2, 1]))
+            .otherwise(F.lit([1, 2, 0]))
+        )
+        return let(places, lambda known: rewritten(fields, known))
+
+    return let(matches_of(value, r"\d+"), read)
+
+
+def _is_day(parts: Column) -> Column:
+    written = F.concat_ws("-", parts[1], parts[0] - _MONTH_OFFSET, parts[2])
+    return F.try_to_date(written).isNotNull()
 
-    def reading(layout: str) -> Column:
-        day = F.datediff(F.try_to_date(value, layout), F.lit(_FIRST_DAY))
-        found = F.struct(day.alias("day"), F.lit(layout).alias("layout"))
-        return F.when(day.between(0, blocks * block_days - 1), found)
 
-    def moved(found: Column) -> Column:
-        digits = F.array(F.floor(found["day"] / block_days), found["day"] % block_days)
-        new = cipher.permute(digits, F.lit(list(_DAY_RADICES)))
-        day = let(new, lambda pair: (pair[0] * block_days + pair[1]).cast("int"))
-        new_date = F.date_add(F.lit(_FIRST_DAY), day)
-        return F.when(found.isNotNull(), F.call_function("date_format", new_date, found["layout"]))
+def _next_day(cipher: Feistel, parts: Column) -> Column:
+    """Permute month, year and day until they are a real day again, which is cycle walking."""
 
-    return let(F.coalesce(*map(reading, _DATE_LAYOUTS)), moved)
+    def step(state: Column, number: Column) -> Column:
+        moves_on = (number == 0) | ~_is_day(state)
+        return F.when(moves_on, cipher.permute_within(state, _DATE_SPANS)).otherwise(state)
+
+    return F.aggregate(F.lit(list(range(_WALK_STEPS))), parts, step)
 
 
 def _number(pattern: str) -> str:
@@ -181,13 +208,25 @@ FORMATS = (
         partial(_respell, parts=rf"({_COUNTRY_CODE}|1(?=(?:\D*\d){{10}})|)(.*)()"),
     ),
     Format("ip_address", _number(r"\d{1,3}(?:\.\d{1,3}){3}"), _ip_address),
+    Format(
+        "ip_address",
+        _number(
+            rf"[23]\p{{XDigit}}{{3}}(?:{_HEXTET}{{7}}|{_HEXTET}{{1,5}}:{_HEXTET}{{1,5}})(?!:\w)"
+        ),
+        partial(_respell, parts="(.)(.*)()", alphabets=_HEX_AND_LETTERS),
+    ),
     Format("social_security_number", _number(r"\d{3}-\d\d-\d{4}"), _social_security_number),
     Format(
         "run",
         _number(r"[1-9]\d?(?:\.\d{3}\.\d{3}|\d{6})-[\dKk]"),
         partial(_checked, parts="(.)(.*)(.)", seal=_seal_run),
     ),
-    Format("date", _number(r"\d{4}[-/]\d\d[-/]\d\d|\d\d[-/.]\d\d[-/.]\d{4}"), _date),
+    Format(
+        "date",
+        _number(r"\d{4}(?:-\d\d?-|/\d\d?/)\d\d?|\d\d?(?:-\d\d?-|/\d\d?/|\.\d\d?\.)\d{4}")
+        + r"|(?<![\p{L}\d])\d{4}-\d\d-\d\d(?=T\d\d:)",
+        _date,
+    ),
 )
 
 
@@ -197,7 +236,7 @@ def pseudonymise(documents: DataFrame, key: str, formats: Sequence[Format] = FOR
     Every row is kept, repeated or not, and a column called ``pii`` is replaced. Texts keep their
     length. A null or empty text and candidates that fail validation stay as they are. A value keeps
     what does not identify anyone: its punctuation, a card's first digit, a phone's country code and
-    an address's top-level domain. A date with slashes is read day first where that is possible.
+    an address's top-level domain. A date that ends in its year is read day first where possible.
     """
     return with_fields(documents, _rewritten(key, formats, inverse=False))
 
@@ -210,8 +249,7 @@ def pseudonymised_text(key: str, formats: Sequence[Format] = FORMATS) -> Column:
 def restore(documents: DataFrame, key: str, formats: Sequence[Format] = FORMATS) -> DataFrame:
     """Undo :func:`pseudonymise`, given its key and formats.
 
-    Two things are not restored: a RUN's ``k`` comes back as ``K``, and a date written month first
-    comes back wrong if its pseudonym can also be read day first.
+    All comes back as it was written, except that a RUN's ``k`` becomes ``K``.
     """
     return with_fields(documents, _rewritten(key, formats, inverse=True))
 
@@ -250,5 +288,6 @@ def _rewritten(key: str, formats: Sequence[Format], inverse: bool) -> Column:
         return F.struct(new_text.otherwise(text).alias("text"), kinds.alias("pii"))
 
     nothing = F.array().cast("array<string>")
-    candidates = F.when(text.rlike(_ANY_SIGN), matches_of(text, candidate)).otherwise(nothing)
+    sign = _ANY_SIGN if set(formats) <= set(FORMATS) else ""
+    candidates = F.when(text.rlike(sign), matches_of(text, candidate)).otherwise(nothing)
     return let(F.transform(candidates, outcome), result)

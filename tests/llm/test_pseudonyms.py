@@ -2,14 +2,14 @@
 
 import re
 from datetime import date, timedelta
-from ipaddress import IPv4Address
+from ipaddress import IPv4Address, IPv6Address
 from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
 
 from cuadre.llm.feistel import Feistel
-from cuadre.llm.pseudonyms import pseudonymise, pseudonymised_documents, restore
+from cuadre.llm.pseudonyms import Format, pseudonymise, pseudonymised_documents, restore
 from cuadre.sources.scratch import literal_frame
 from tests.llm.corpus import ODD_ROWS, documents, physical_plan, with_clashes
 from tests.support import rows_of
@@ -17,7 +17,10 @@ from tests.support import rows_of
 KEY = "a key for the tests"
 VALUES = {
     "card": ["4111111111111111", "4111 1111 1111 1111", "5500-0000-0000-0004", "3400 000000 00009"],
-    "date": ["1999-12-31", "31/12/1999", "31.12.1999", "2000-02-29", "1900/01/01", "31-12-2099"],
+    "date": [
+        *("1999-12-31", "31/12/1999", "31.12.1999", "2000-02-29", "1900/01/01", "31-12-2099"),
+        *("3/7/1985", "7/23/1985", "9.11.1989", "1999-12-31T23:59:00Z"),
+    ],
     "email": ["jo.doe+42@mail.example.com", "JO.DOE+42@MAIL.EXAMPLE.COM", "zoé.ñu@example.org"],
     "iban": ["DE89370400440532013000", "GB82 WEST 1234 5698 7654 32"],
     "ip_address": ["192.0.2.17", "203.0.113.255"],
@@ -29,7 +32,8 @@ VALUES = {
 INVALID = (
     "4111111111111112, 2023-02-29, 1899-12-31, 256.1.1.1, 1.2.3.4.5, 01.2.3.4, 000-12-3456, "
     "666-12-3456, 12.345.678-9, DE00370400440532013000, version 3.11, 0.4111111111111111, a@b, "
-    "@handle, token: short, x4111111111111111, 12 345"
+    "@handle, token: short, x4111111111111111, 12 345, 13/13/1999, 0/5/1999, 1/2-1999, 2:30:45, "
+    "2001:db8:1, face::bead"
 )
 ALL = [value for values in VALUES.values() for value in values]
 
@@ -123,6 +127,39 @@ def test_only_the_right_key_restores_every_value(spark):
     assert not {text for text, _ in rewritten(spark, hidden, restore, "another key")} & set(texts)
 
 
+def test_dates_map_one_to_one_and_alike_in_every_layout(spark):
+    days = [date(2000, 1, 1) + timedelta(number) for number in range(731)]
+    layouts = ("{0}", "{0:%m/%d/%Y}", "{0.day}.{0.month}.{0.year}")
+
+    def written(dates: list[date]) -> list[str]:
+        month_first = [day for day in dates if day.day > 12]
+        pairs = zip(layouts, (dates, month_first, dates))
+        return [" ".join(map(layout.format, some)) for layout, some in pairs]
+
+    hidden = [text for text, _ in rewritten(spark, written(days))]
+    new_days = [date.fromisoformat(day) for day in hidden[0].split()]
+    assert len(set(new_days)) == len(days)
+    assert len({day.year for day in new_days}) > 180
+    assert hidden == written(new_days)
+    assert list(map(len, hidden)) == list(map(len, written(days)))
+    assert [text for text, _ in rewritten(spark, hidden, restore)] == written(days)
+
+
+def test_public_ipv6_addresses_stay_addresses_and_are_restored(spark):
+    addresses = ["2001:db8::8a2e:370:7334", "2001:0DB8:85A3:0000:0000:8A2E:0370:7334"]
+    hidden = rewritten(spark, addresses)
+    for old, (new, kinds) in zip(addresses, hidden, strict=True):
+        assert IPv6Address(new) != IPv6Address(old)
+        assert (shape(new), kinds) == (shape(old), ["ip_address"])
+    assert [text for text, _ in rewritten(spark, [new for new, _ in hidden], restore)] == addresses
+
+
+def test_a_callers_format_needs_no_digit(spark):
+    badge = Format("badge", "BADGE-[A-Z]+", lambda _, value: F.reverse(value))
+    result = pseudonymise(documents(spark, [(1, "see BADGE-XY"), (2, None)]), KEY, [badge])
+    assert rows_of(result, "text", "pii") == [("see YX-EGDAB", ["badge"]), (None, [])]
+
+
 def test_sample_documents_lose_their_personal_data_without_python(spark, sample_folder):
     result = pseudonymised_documents(spark, sample_folder)
     assert not re.search("Python|Pandas|Arrow|Exchange", physical_plan(result))
