@@ -28,18 +28,27 @@ TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 
 # The styles of speaker markers; each has the speaker's name as its only group.
 _NAME = r"([^\W\d]\w{0,23}(?: \w{1,24})?)"
+_CLOCK = r"\d\d?:\d\d(?::\d\d)?(?:\s?[AP]M)?"
 _MARKER_STYLES = (
+    rf"(?:<\|begin_of_text\|>)?<\|start_header_id\|>{_NAME}<\|end_header_id\|>$",
+    rf"(?:<bos>)?<start_of_turn>{_NAME}$",
+    r"(?:<s> ?)?\[(/?INST)\] ?",
     rf"<\|im_start\|>{_NAME}$",
     rf"<\|{_NAME}\|> ?",
     rf"#{{1,6}} {_NAME}(?:: ?|$)",
     rf"\*\*{_NAME}(?::\*\*|\*\*:) ?",
-    rf"\[\d\d?:\d\d(?::\d\d)?\] {_NAME}: ?",
+    rf"\[{_CLOCK}\] {_NAME}: ?",
+    rf"\[?{_CLOCK}\]? <{_NAME}> ?",
+    rf"\[?\d{{1,4}}[-/.]\d\d?[-/.]\d{{1,4}},? {_CLOCK}(?:\]| -) {_NAME}: ?",
     rf"\[{_NAME}\]:? ?",
     rf"{_NAME}:(?: |$)",
 )
 _MARKER = re.compile("|".join(_MARKER_STYLES))
 _LINE_BREAK = re.compile(r"\r?\n")
-_CLOSING_TAG = re.compile(r"<\|(?:im_end|end)\|>\Z")
+# A transcript that opens like this has several turns on a line, and is cut at their tags as well.
+_INLINE_TEMPLATE = re.compile(r"(?:<s> ?)?\[INST\]|<\|(?:begin_of_text|start_header_id)\|>")
+_INLINE_BREAK = re.compile(r"\r?\n|(?=\[/INST\])|</s> ?(?=<s>|\[INST\])|(?<=<\|eot_id\|>)(?=<)")
+_CLOSING_TAG = re.compile(r"(?:<\|(?:im_end|end|eot_id)\|>|<end_of_turn>)\Z")
 _CONTROL_TAG = re.compile(r"<\|(im_start|im_end)\|>")
 
 # The values of the four features of a line. Only a marker outside code has the last two.
@@ -73,7 +82,7 @@ class TranscriptModel:
 
     def parse(self, transcript: str) -> list[tuple[str, str]]:
         """The role and content of each turn."""
-        lines = _LINE_BREAK.split(transcript.strip())
+        lines = _lines(transcript.strip())
         if lines == [""]:
             return []
         features = _features(lines)
@@ -153,6 +162,12 @@ def format_transcripts(transcripts: DataFrame, model: TranscriptModel) -> DataFr
     return with_fields(transcripts, per_text(parse, kind, "transcript"))
 
 
+def _lines(transcript: str) -> list[str]:
+    if _INLINE_TEMPLATE.match(transcript):
+        return _INLINE_BREAK.split(transcript.removesuffix("</s>"))
+    return _LINE_BREAK.split(transcript)
+
+
 def _log_shares(counts: np.ndarray, doubt: float) -> np.ndarray:
     """Smoothed log shares along the first axis, with the share ``doubt`` spread evenly."""
     smoothed = counts + _PRIOR_COUNT

@@ -46,6 +46,24 @@ def test_speakers_that_were_never_seen_get_roles_from_their_order(model):
     assert turns == [("user", "hello"), ("assistant", "hi\nthere"), ("user", "bye")]
 
 
+@pytest.mark.parametrize(
+    "exchange",
+    [
+        "<s>[INST] {} [/INST] {} </s>",
+        "<start_of_turn>user\n{}<end_of_turn>\n<start_of_turn>model\n{}<end_of_turn>\n",
+        "<|start_header_id|>user<|end_header_id|>\n\n{}<|eot_id|>"
+        "<|start_header_id|>assistant<|end_header_id|>\n\n{}<|eot_id|>",
+        "[09:15] <kim> {}\n[09:16] <lee_2> {}\n",
+        "12/31/20, 9:15 PM - Kim Doe: {}\n12/31/20, 9:16 PM - Lee: {}\n",
+        "[31.12.2020, 21:15:07] Kim: {}\n[31.12.2020, 21:16:00] Lee: {}\n",
+    ],
+)
+def test_chat_templates_and_logs_are_read_without_examples_of_them(model, exchange):
+    contents = ["hello", "hi\nthere", "is it <s>late</s> yet?", "no"]
+    turns = model.parse((exchange * 2).format(*contents))
+    assert turns == list(zip(["user", "assistant"] * 2, contents))
+
+
 def test_a_known_marker_outweighs_the_usual_order(model):
     turns = model.parse("Assistant: welcome\nUser: one\nUser: two\nAssistant: both")
     assert [role for role, _ in turns] == ["assistant", "user", "user", "assistant"]
