@@ -96,10 +96,14 @@ def join_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
+def training_sequences(documents: DataFrame, tokenizers: str | None = None) -> DataFrame:
+    """Cut, pack and join: the sequences that :func:`packing_plan` describes, with their ids."""
+    return join_sequences(pack_pieces(cut_documents(documents, _standard_tokenizer(tokenizers))))
+
+
 def packing_plan(documents: DataFrame, tokenizers: str | None = None) -> DataFrame:
     """Where each piece of each document goes, with a CRC-32 in place of its ids."""
-    tokenizer = BytePairTokenizer(tokenizer_file("byte_bpe_50k.json", tokenizers))
-    pieces = cut_documents(documents, tokenizer)
+    pieces = cut_documents(documents, _standard_tokenizer(tokenizers))
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
@@ -108,6 +112,10 @@ def packed_documents(spark: SparkSession, folder: str, tokenizers: str | None =
     return packing_plan(read_table(spark, folder, "documents"), tokenizers)
 
 
+def _standard_tokenizer(folder: str | None) -> BytePairTokenizer:
+    return BytePairTokenizer(tokenizer_file("byte_bpe_50k.json", folder))
+
+
 def _pack_lot(lot: pa.Table, capacity: int) -> pa.Table:
     lengths = pc.struct_field(lot["row"], "length").to_pylist()
     waiting = defaultdict(list)
