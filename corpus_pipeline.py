@@ -6,12 +6,13 @@ lost executor costs only its running tasks.
 """
 
 from argparse import ArgumentParser
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cuadre.llm.frames import read_table, use_small_batches
 from cuadre.llm.language_id import fit_on_training_fold, keep_identified
-from cuadre.llm.packing import packing_plan
+from cuadre.llm.packing import packing_plan, training_sequences
 from cuadre.llm.pseudonyms import pseudonymised_text, session_key
 from cuadre.llm.text_duplicates import drop_near_duplicates
 from cuadre.session import build_session
@@ -55,8 +56,20 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     Null, empty and unidentified texts go in the first stage and repeated rows in the second. A row
     without an id or a language stays, other columns are carried along, and no rows give no rows.
     """
+    return _apply(spark, sf_dir, STAGES)
+
+
+def export(spark: SparkSession, source: str, output: str) -> None:
+    """Write what training needs: the cleaned ``documents`` and the ``sequences`` of their ids."""
+    with scratch_scope(spark):
+        docs = _apply(spark, source, STAGES[:-1])
+        docs.write.parquet(f"{output}/documents.parquet")
+        training_sequences(docs).write.parquet(f"{output}/sequences.parquet")
+
+
+def _apply(spark: SparkSession, sf_dir: str, stages: Sequence[tuple[str, Callable]]) -> DataFrame:
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
+    for _, stage in stages:
         output = scratch_folder(spark).path
         with scratch_scope(spark):
             stage(spark, docs, sf_dir).write.parquet(output)
@@ -68,10 +81,9 @@ def main() -> None:
     """Run the pipeline from the command line."""
     parser = ArgumentParser(description=__doc__)
     parser.add_argument("source", help="folder that holds documents.parquet")
-    parser.add_argument("output", help="new folder for the plan of sequences")
-    arguments, spark = parser.parse_args(), build_session()
-    with scratch_scope(spark):
-        run(spark, arguments.source).write.parquet(arguments.output)
+    parser.add_argument("output", help="new folder for the cleaned documents and their sequences")
+    arguments = parser.parse_args()
+    export(build_session(), arguments.source, arguments.output)
 
 
 if __name__ == "__main__":
