@@ -1,6 +1,10 @@
 """Every stage's decisions reach the packed result. The texts and the address are made up."""
 
+import numpy as np
+from tokenizers import Tokenizer
+
 import corpus_pipeline
+from cuadre.llm.token_ids import ID, tokenizer_file
 from cuadre.sources.scratch import materialize
 from tests.llm.corpus import documents, edited, prose, with_clashes
 from tests.support import rows_of
@@ -36,3 +40,22 @@ def test_each_stage_works_on_what_the_last_one_kept(spark, tmp_path):
 def test_an_empty_table(spark, tmp_path):
     documents(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
+
+
+def test_exported_sequences_hold_exactly_the_ids_of_the_cleaned_documents(spark, tmp_path):
+    rows = [(n, f"{prose(n % 8, 200 + n % 8 * 150)} {ADDRESS}", "aa") for n in range(10)]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    corpus_pipeline.export(spark, str(tmp_path), f"{tmp_path}/out")
+
+    cleaned = rows_of(spark.read.parquet(f"{tmp_path}/out/documents.parquet"), "doc_id", "text")
+    assert [doc_id for doc_id, _ in cleaned] == list(range(8))
+    assert not any(ADDRESS in text for _, text in cleaned)
+    tokenizer = Tokenizer.from_file(str(tokenizer_file("byte_bpe_50k.json")))
+    expected, found = [], []
+    for doc_id, text in cleaned:
+        ids = [*tokenizer.encode(text, add_special_tokens=False).ids, 0]
+        expected += [(doc_id, ids[max(end - 2048, 0) : end]) for end in range(len(ids), 0, -2048)]
+    sequences = spark.read.parquet(f"{tmp_path}/out/sequences.parquet")
+    for _, ids, doc_ids, offsets in rows_of(sequences):
+        found += zip(doc_ids, map(list, np.split(np.frombuffer(ids, ID), offsets[1:])))
+    assert sorted(found) == sorted(expected)
