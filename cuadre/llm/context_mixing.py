@@ -1,8 +1,8 @@
 """A model of bytes by logistic context mixing, as in the PAQ compressors (Mahoney, 2005).
 
-Each bit is predicted six times: from the earlier bits of its byte and the last 0 to 5 bytes, hashed
-into a table of counts. A mixer adds up the six log-odds with a set of weights that a gate picks by
-the longest context seen and by how often it was seen. An adaptive probability map refines the sum.
+Each bit is predicted six times: from the exact counts of what followed the earlier bits of its byte
+and the last 0 to 5 bytes. A mixer adds up the six log-odds with a set of weights that a gate picks
+by the longest context seen and by how often it was. An adaptive probability map refines the sum.
 Mixer and map learn online, from the error of each prediction.
 
 That prediction depends on six bytes only, a *window*. So training starts from Spark's exact count
@@ -11,8 +11,9 @@ codes a text, the model goes on adapting to what followed each context earlier i
 carries nothing over to the next, so a score depends neither on neighbours nor on partitions.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -20,12 +21,27 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cuadre.llm.arrays import GOLDEN, mix, runs
+from cuadre.llm.arrays import mix, runs
+from cuadre.llm.context_counts import (
+    ORDERS,
+    LookUp,
+    bit_counts,
+    count_grams,
+    frequent_contexts,
+    grams_of,
+    has_contexts,
+    table_of,
+    with_joined_counts,
+)
 from cuadre.llm.frames import free_memory, text_chunks, whole_text
-from cuadre.llm.texts import CHUNK_BYTES, ROW_BITS, utf8_bytes
+from cuadre.llm.texts import CHUNK_BYTES, ROW_BITS, lists_of, struct_of, utf8_bytes
+from cuadre.operators.joins import lookup
 from cuadre.sources.scratch import materialize
 
-_PREDICTORS = 6
+# Gives, for each text of a chunk, its bytes, its bits so far, and the windows still to be coded.
+Coder = Callable[[pa.Array], tuple[np.ndarray, np.ndarray, pa.ListArray]]
+
+_PREDICTORS = ORDERS
 # A line feed ends a text, and five of them are its first byte's context. No word holds one.
 _END = "\n"
 
@@ -42,21 +58,21 @@ _WINDOWS_PER_STEP = 256
 _WINDOWS_AT_ONCE = 2048
 _KEYS_AT_ONCE = 1 << 18
 _WINDOWS_PER_LOT = 1 << 19
-_TABLE_PARTS = 64
 # Against a text's own past in some context, the mixed prediction counts as so many bytes.
 _CORPUS_WEIGHT = 16
 
 
 @dataclass(frozen=True)
 class ByteModel:
-    """The ``counts`` of zeros and ones by hashed context, and the ``parameters`` that mix them.
+    """A table of the ``counts`` of bytes by context, and the ``parameters`` that mix them.
 
-    A slot holds the upper halves of two single-precision floats. So counts are exact up to 256 and
-    within 1% at any size.
+    If there are too many to send to every task, the table has only the frequent contexts and
+    ``stored_counts`` has them all. Such a model codes with :meth:`coder` and :meth:`rare_bits`.
     """
 
     counts: np.ndarray
     parameters: np.ndarray
+    stored_counts: DataFrame | None = None
 
     def code_lengths(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The number of bytes of each text of a chunk, and the bits that it takes to code them.
@@ -64,13 +80,47 @@ class ByteModel:
         If a text has had a context ``n`` times, ``k`` of them before this byte, then the mixed
         probability ``p`` becomes ``(k + 16 p) / (n + 16)``. This memory is cleared every 4 MB.
         """
+        return self._code(texts, leave_rare=False)[:2]
+
+    def window_costs(self, windows: np.ndarray) -> np.ndarray:
+        """The bits that the last byte of each window takes; a window is a little-endian number."""
+        if self.stored_counts is not None:
+            raise ValueError("this model keeps its rare contexts in Spark; use score_documents")
+        return _costs(self.parameters, partial(bit_counts, self.counts), windows)
+
+    def coder(self) -> Coder:
+        """:meth:`code_lengths` for tasks, which lists the windows whose counts are not at hand.
+
+        Each such ``window`` comes with the number of times that its text had it ``earlier``.
+        """
+        at_hand = ByteModel(self.counts, self.parameters)
+        return partial(at_hand._code, leave_rare=self.stored_counts is not None)
+
+    def rare_bits(self, rare: DataFrame) -> DataFrame:
+        """The ``rare_bits`` of the windows that :meth:`coder` listed, by ``number`` of text."""
+        lots = _in_lots(materialize(rare.select("window").distinct()))
+        price = partial(_price, self.parameters)
+        costs = with_joined_counts(lots, self.stored_counts, price, "window bigint, cost double")
+        adapted = -F.log2(F.col("earlier") / _CORPUS_WEIGHT + F.pow(2.0, -F.col("cost")))
+        priced = lookup(rare, materialize(costs), ["window"], ["number", "earlier"])
+        return priced.groupBy("number").agg(F.sum(adapted).alias("rare_bits"))
+
+    def _code(
+        self, texts: pa.Array, leave_rare: bool
+    ) -> tuple[np.ndarray, np.ndarray, pa.ListArray]:
         lengths, bits = np.zeros(len(texts), np.int64), np.zeros(len(texts))
+        rare = [(np.zeros(0, np.uint64), np.zeros(0, np.int32))]
         for keys in _sorted_windows(texts):
             for some, again, earlier in _with_repeats(keys):
                 windows, repeats = runs(some >> ROW_BITS)
-                distinct_costs = np.concatenate(list(map(self.window_costs, _in_slices(windows))))
-                costs, rows = np.repeat(distinct_costs, repeats), some.astype(np.uint16)
+                costs, rows = np.repeat(self.window_costs(windows), repeats), some.astype(np.uint16)
                 costs[again] = -np.log2(earlier / _CORPUS_WEIGHT + np.exp2(-costs[again]))
+                if leave_rare:
+                    is_rare = np.repeat(~has_contexts(self.counts, windows), repeats)
+                    times = np.zeros(len(some), np.int32)
+                    times[again] = earlier
+                    rare.append((some[is_rare], times[is_rare]))
+                    costs[is_rare] = 0
                 lengths += np.bincount(rows, minlength=len(texts))
                 bits += np.bincount(rows, costs, len(texts))
             # Without its last byte, a window is a context.
@@ -79,91 +129,76 @@ class ByteModel:
             for some, again, earlier in _with_repeats(keys):
                 rows = some[again].astype(np.uint16)
                 bits += np.bincount(rows, np.log2(earlier / _CORPUS_WEIGHT + 1), len(texts))
-        return lengths, bits
-
-    def window_costs(self, windows: np.ndarray) -> np.ndarray:
-        """The bits that the last byte of each window takes; a window is a little-endian number."""
-        bits = _Bits(windows, len(self.counts))
-        log_odds = _Prediction(self.parameters, bits, *bits.look_up(self.counts)).refined
-        against = log_odds * (1 - 2 * bits.value)
-        return np.log2(1 + np.exp(against)).reshape(8, -1).sum(axis=0, dtype=np.float64)
+        return lengths, bits, _by_text(*map(np.concatenate, zip(*rare)), len(texts))
 
 
 def fit_byte_model(documents: DataFrame, table_bits: int) -> ByteModel:
-    """Learn from every byte of every ``text``. The model takes ``4 * 2**table_bits`` bytes."""
+    """Learn from every byte of every ``text``, and keep the counts of every context apart.
+
+    At most ``2**table_bits`` counts, of 16 bytes each, go to every task. The others are joined.
+    """
     windows = materialize(
         documents.select(whole_text())
         .mapInArrow(_count_windows, "window bigint, count bigint")
         .groupBy("window")
         .agg(F.sum("count").alias("count"))
     )
-    # The lots depend on the windows alone, so the model is the same on any cluster.
-    lot = F.pmod(F.xxhash64("window"), F.lit(windows.count() // _WINDOWS_PER_LOT + 1))
-    lots = windows.withColumn("lot", lot).groupBy("lot")
-
-    def count_bits(rows: pa.Table) -> pa.Table:
-        return _count_bits(rows, 1 << table_bits)
+    grams = count_grams(windows)
+    fits = grams.count() <= 1 << table_bits
+    counts = table_of((grams if fits else frequent_contexts(grams, 1 << table_bits)).toArrow())
 
     def learn(rows: pa.Table) -> pa.Table:
-        return _learn(rows, counts)
-
-    part_schema = "part bigint, counts binary"
-    parts = lots.applyInArrow(count_bits, part_schema)
-    parts = parts.groupBy("part").applyInArrow(_add_parts, part_schema).toArrow()
-    counts = np.zeros(1 << table_bits, np.uint32)
-    for part, values in zip(parts["part"].to_pylist(), parts["counts"]):
-        counts.reshape(_TABLE_PARTS, -1)[part] = np.frombuffer(values.as_buffer(), np.uint32)
+        return _learn(rows, partial(bit_counts, counts))
 
     # Every lot has a learner. Their parameters are averaged by how much each was used.
-    learned = lots.applyInArrow(learn, "place bigint, value float, use double")
+    lots, schema = _in_lots(windows), "place bigint, value float, use double"
+    if fits:
+        learned = lots.groupBy("lot").applyInArrow(learn, schema)
+    else:
+        learned = with_joined_counts(lots, grams, _learn, schema)
     mean = F.sum(F.col("value") * F.col("use")) / F.sum("use")
     averaged = learned.groupBy("place").agg(mean.alias("value")).toArrow()
     parameters = first_parameters()
     parameters[averaged["place"].to_numpy()] = averaged["value"].to_numpy()
-    return ByteModel(counts, parameters)
+    return ByteModel(counts, parameters, None if fits else grams)
 
 
 class _Bits:
     """The bits of the last byte of some windows: all first bits, then all second bits, and so on.
 
-    Each has its ``value``, the ``node`` that the earlier bits of its byte spell after a leading 1,
-    and one slot of the table of counts per predictor.
+    Each has its ``value`` and the ``node`` that its byte's earlier bits spell after a leading 1.
     """
 
-    def __init__(self, windows: np.ndarray, table_size: int) -> None:
+    def __init__(self, windows: np.ndarray) -> None:
         byte = (windows >> 8 * (_PREDICTORS - 1)).view(np.int64) | 256
         shifts = np.arange(7, -1, -1)[:, None]
         nodes = byte >> shifts + 1
         self.value = (byte >> shifts & 1).astype(np.float32).ravel()
         self.node = nodes.ravel()
-        orders = np.arange(_PREDICTORS, dtype=np.uint64)[:, None]
-        history = windows & (1 << 8 * (_PREDICTORS - 1)) - 1
-        contexts = mix((history >> 8 * (_PREDICTORS - 1 - orders)) + orders * GOLDEN)
-        slots = (contexts >> 1).view(np.int64)[:, None, :] ^ nodes
-        self.slots = (slots & table_size - 1).reshape(_PREDICTORS, -1)
+        self.grams = grams_of(windows)
 
-    def look_up(self, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """How many zeros and how many ones each predictor has seen in each bit's context."""
-        seen = counts.take(self.slots)
-        return (seen << 16).view(np.float32), (seen & 0xFFFF0000).view(np.float32)
+    def seen(self, look_up: LookUp) -> tuple[np.ndarray, np.ndarray]:
+        """How often each predictor has seen each bit in its context, and how often the other."""
+        grams, repeats = runs(self.grams.ravel())
+        found = np.repeat(look_up(grams), repeats, axis=2).reshape(2, 8, _PREDICTORS, -1)
+        same, other = found.swapaxes(1, 2).reshape(2, _PREDICTORS, -1)
+        return same, other
 
 
 class _Prediction:
     """The log-odds of a one for some bits: ``mixed`` by the gated weights, and then ``refined``."""
 
     def __init__(
-        self, parameters: np.ndarray, bits: _Bits, zeros: np.ndarray, ones: np.ndarray
+        self, parameters: np.ndarray, bits: _Bits, same: np.ndarray, other: np.ndarray
     ) -> None:
-        self.inputs = np.log((ones + _PRIOR_COUNT) / (zeros + _PRIOR_COUNT))
-        totals = zeros + ones
-        evidence, depth = totals[0].copy(), np.zeros(len(bits.node), np.uint8)
-        is_known = np.ones(len(bits.node), bool)
-        for inputs, total in zip(self.inputs, totals):
-            # No context is more frequent than a shorter one, so such a slot is another context's.
-            is_known &= (total > 0) & (total <= 2 * evidence)
-            inputs *= is_known
+        self.inputs = np.log((same + _PRIOR_COUNT) / (other + _PRIOR_COUNT))
+        self.inputs *= 2 * bits.value - 1
+        totals = same + other
+        evidence, depth = totals[0], np.zeros(len(bits.node), np.uint8)
+        for total in totals:
+            is_known = total > 0
             depth += is_known
-            evidence += is_known * np.minimum(total - evidence, 0)
+            evidence = np.where(is_known, total, evidence)
         level = np.minimum(np.log(np.maximum(evidence, 1)) + 0.5, _COUNT_LEVELS - 1)
         self.gate = depth * _COUNT_LEVELS + level.astype(np.intp)
         weights = parameters[:_MIXER_SIZE].reshape(_PREDICTORS, _GATES).take(self.gate, axis=1)
@@ -192,6 +227,32 @@ def first_parameters() -> np.ndarray:
     return parameters
 
 
+def _in_lots(windows: DataFrame) -> DataFrame:
+    """Add a ``lot`` that depends on the windows alone, so a model is the same on any cluster."""
+    lots = windows.count() // _WINDOWS_PER_LOT + 1
+    return windows.withColumn("lot", F.pmod(F.xxhash64("window"), F.lit(lots)))
+
+
+def _costs(parameters: np.ndarray, look_up: LookUp, windows: np.ndarray) -> np.ndarray:
+    costs = [np.zeros(0)]
+    for bits in map(_Bits, _in_slices(windows)):
+        against = _Prediction(parameters, bits, *bits.seen(look_up)).refined * (1 - 2 * bits.value)
+        costs.append(np.log2(1 + np.exp(against)).reshape(8, -1).sum(axis=0, dtype=np.float64))
+    return np.concatenate(costs)
+
+
+def _price(parameters: np.ndarray, lot: pa.Table, look_up: LookUp) -> pa.Table:
+    windows = np.sort(lot["window"].to_numpy())
+    return pa.table({"window": windows, "cost": _costs(parameters, look_up, windows)})
+
+
+def _by_text(keys: np.ndarray, earlier: np.ndarray, texts: int) -> pa.ListArray:
+    rows = keys.astype(np.uint16)
+    order = np.argsort(rows, kind="stable")
+    listed = struct_of(window=(keys[order] >> ROW_BITS).view(np.int64), earlier=earlier[order])
+    return lists_of(listed, np.bincount(rows, minlength=texts))
+
+
 def _sorted_windows(texts: pa.Array) -> Iterator[np.ndarray]:
     """Every window of a chunk above the number of its row, in sorted lots of bounded size."""
     data, rows = _token_bytes(texts)
@@ -233,7 +294,7 @@ def _in_slices(values: np.ndarray, size: int = _WINDOWS_AT_ONCE) -> Iterator[np.
     return (values[first : first + size] for first in range(0, len(values), size))
 
 
-def _weighted_bits(lot: pa.Table, table_size: int, size: int) -> Iterator[tuple[_Bits, np.ndarray]]:
+def _weighted_bits(lot: pa.Table, size: int) -> Iterator[tuple[_Bits, np.ndarray]]:
     """The bits of counted windows, ``size`` windows at a time, and how often each bit occurred.
 
     The order is scrambled, as an online learner needs it, and the same every time.
@@ -241,7 +302,7 @@ def _weighted_bits(lot: pa.Table, table_size: int, size: int) -> Iterator[tuple[
     free_memory()
     windows, counts = lot["window"].to_numpy().view(np.uint64), lot["count"].to_numpy()
     for rows in _in_slices(np.argsort(mix(windows)), size):
-        yield _Bits(windows[rows], table_size), np.tile(counts[rows].astype(np.float32), 8)
+        yield _Bits(windows[rows]), np.tile(counts[rows].astype(np.float32), 8)
 
 
 def _count_windows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -252,35 +313,16 @@ def _count_windows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                 yield pa.record_batch({"window": windows.view(np.int64), "count": counts})
 
 
-def _count_bits(lot: pa.Table, table_size: int) -> pa.Table:
-    counts = np.zeros(2 * table_size, np.float32)
-    for bits, count in _weighted_bits(lot, table_size, _WINDOWS_AT_ONCE):
-        for places in 2 * bits.slots + bits.value.astype(np.int64):
-            np.add.at(counts, places, count)
-    return pa.Table.from_batches(
-        pa.record_batch({"part": [part], "counts": [values.tobytes()]})
-        for part, values in enumerate(counts.reshape(_TABLE_PARTS, -1))
-    )
-
-
-def _add_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = 0.0
-    for row in (row for batch in batches for row in batch.to_pylist()):
-        total += np.frombuffer(row["counts"], np.float32).astype(np.float64)
-    zeros, ones = (np.float32(total).view(np.uint32) >> 16).reshape(-1, 2).T
-    yield pa.record_batch({"part": [row["part"]], "counts": [(ones << 16 | zeros).tobytes()]})
-
-
-def _learn(lot: pa.Table, counts: np.ndarray) -> pa.Table:
+def _learn(lot: pa.Table, look_up: LookUp) -> pa.Table:
     """Predict, then correct by the error, with AdaGrad steps.
 
     A bit is taken out of the counts that predict it. Otherwise the longest context would always
     seem right, and the mixer would trust it on new text too.
     """
     parameters, use, squares = first_parameters(), np.zeros(_PARAMETERS), np.ones(_PARAMETERS)
-    for bits, count in _weighted_bits(lot, len(counts), _WINDOWS_PER_STEP):
-        zeros, ones = bits.look_up(counts)
-        prediction = _Prediction(parameters, bits, zeros - (1 - bits.value), ones - bits.value)
+    for bits, count in _weighted_bits(lot, _WINDOWS_PER_STEP):
+        same, other = bits.seen(look_up)
+        prediction = _Prediction(parameters, bits, same - 1, other)
         places, slopes = prediction.gradients(bits.value)
         gradient = np.bincount(places.ravel(), (slopes * count).ravel(), _PARAMETERS)
         use += np.bincount(places.ravel(), np.tile(count, len(places)), _PARAMETERS)

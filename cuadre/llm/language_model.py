@@ -3,6 +3,7 @@
 Both models see the same tokens: the runs of characters other than ASCII white space, with A to Z in
 lower case, and then one end. The baseline counts every word of the corpus. Its most frequent words
 go to every task and the others are looked up by a join, so no frequent word is ever a shuffle key.
+The byte model does the same with its contexts once they are too many to send.
 """
 
 import math
@@ -16,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cuadre.llm.context_mixing import ByteModel, fit_byte_model
+from cuadre.llm.context_mixing import ByteModel, Coder, fit_byte_model
 from cuadre.llm.frames import in_fold, per_text, read_table, text_chunks, whole_text
 from cuadre.llm.texts import Words, lists_of, struct_of
 from cuadre.operators.joins import lookup
@@ -26,7 +27,8 @@ _SHORT_WORD_BYTES = 64
 _SCORES = ("n_tokens", "n_known", "base_score", "score", "n_bytes", "bits_per_byte")
 _MEASURES = (
     "n_bytes bigint, bits double, words bigint, known bigint, log_counts double, "
-    "rare array<struct<word: string, repeats: bigint>>"
+    "rare array<struct<word: string, repeats: bigint>>, "
+    "rare_windows array<struct<window: bigint, earlier: int>>"
 )
 
 
@@ -51,9 +53,9 @@ def fit_language_model(
 ) -> LanguageModel:
     """Learn from all of every ``text``; a null text is empty and a repeated row counts again.
 
-    The table of the byte model has ``2**table_bits`` slots of four bytes; give it more for a
-    corpus in many scripts. ``frequent_words`` bounds the words sent to every task and changes no
-    score.
+    Both models keep every count, and so grow with the corpus. Every task is sent at most
+    ``2**table_bits`` counts of the byte model, of 16 bytes each, and ``frequent_words`` words. The
+    rest is joined, so neither bound changes a score.
     """
     words = materialize(
         documents.select(whole_text())
@@ -76,7 +78,7 @@ def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
     ``n_tokens`` under add-one smoothed word counts, and ``n_known`` of them were seen in training.
     A null text is empty: one token, the end. Every row is scored, repeated or not.
     """
-    measures = per_text(partial(_measure, model.bytes, model.frequent), _MEASURES)
+    measures = per_text(partial(_measure, model.bytes.coder(), model.frequent), _MEASURES)
     # Once written, the row numbers stay the same whatever task is run again.
     measured = materialize(
         documents.select(F.struct("*").alias("row"), measures.alias("of"))
@@ -92,18 +94,22 @@ def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
             F.sum(F.col("repeats") * F.log10(F.col("count") + 1)).alias("rare_log_counts"),
         )
     )
+    joined, bits = measured.join(looked_up, "number", "left"), F.col("bits")
+    if model.bytes.stored_counts is not None:
+        rare_bits = model.bytes.rare_bits(measured.select("number", F.inline("rare_windows")))
+        joined, bits = joined.join(rare_bits, "number", "left"), bits + F.zeroifnull("rare_bits")
     tokens = F.col("words") + 1
     log_counts = F.col("log_counts") + F.zeroifnull("rare_log_counts") + math.log10(model.texts + 1)
     scores = (
         tokens,
         F.col("known") + F.zeroifnull("rare_known") + int(model.texts > 0),
         log_counts - tokens * math.log10(model.tokens + model.distinct_tokens + 1),
-        -F.col("bits") * math.log10(2),
+        -bits * math.log10(2),
         F.col("n_bytes"),
-        F.col("bits") / F.col("n_bytes"),
+        bits / F.col("n_bytes"),
     )
     named = [score.alias(name) for name, score in zip(_SCORES, scores, strict=True)]
-    return measured.join(looked_up, "number", "left").select("row.*", *named).drop("text")
+    return joined.select("row.*", *named).drop("text")
 
 
 def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
@@ -144,9 +150,9 @@ def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"word": words.vocabulary, "count": words.totals()})
 
 
-def _measure(model: ByteModel, frequent: pa.Table, texts: pa.Array) -> pa.StructArray:
+def _measure(code: Coder, frequent: pa.Table, texts: pa.Array) -> pa.StructArray:
     """Code the texts, add up what their frequent words give, and list their other words."""
-    n_bytes, bits = model.code_lengths(texts)
+    n_bytes, bits, rare_windows = code(texts)
     words = _words(texts)
     found = pc.index_in(words.vocabulary, frequent["word"])
     counts = frequent["count"].take(found).fill_null(0).to_numpy()
@@ -160,4 +166,5 @@ def _measure(model: ByteModel, frequent: pa.Table, texts: pa.Array) -> pa.Struct
         known=words.sum_per_text((counts > 0).astype(np.int64)),
         log_counts=words.sum_per_text(np.log10(counts + 1)),
         rare=lists_of(rare, np.bincount(text[is_rare], minlength=len(texts))),
+        rare_windows=rare_windows,
     )

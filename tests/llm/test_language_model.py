@@ -66,6 +66,29 @@ def test_words_that_are_joined_score_like_words_that_are_sent_along(sample, mode
     assert np.allclose(joined, sent, rtol=1e-12)
 
 
+@pytest.mark.parametrize("table_bits", [6, 16])
+def test_contexts_that_are_joined_score_like_contexts_that_are_sent_along(
+    spark, sample, model, table_bits
+):
+    tight = fit_language_model(sample.where("doc_id >= 100"), table_bits=table_bits)
+    odd = documents(spark, enumerate([*ODD_TEXTS, "a line again\n" * 90], start=-100))
+    texts = sample.select("doc_id", "text").unionByName(odd.select("doc_id", "text"))
+    columns = "doc_id", "n_bytes", "score", "bits_per_byte"
+    joined, sent = (rows_of(score_documents(texts, one), *columns) for one in (tight, model))
+    assert np.allclose(joined, sent, rtol=1e-9)
+    assert tight.bytes.counts.shape[1] <= 2**table_bits < model.bytes.counts.shape[1]
+    assert score_documents(documents(spark, []), tight).isEmpty()
+    with pytest.raises(ValueError, match="rare contexts"):
+        tight.bytes.code_lengths(pa.array(["two words"]))
+
+
+def test_contexts_that_were_never_seen_borrow_no_counts(model):
+    # UTF-8 has no byte 255, so only the last three bytes of these contexts can be known.
+    windows = [bytes([first]) + b"\xffthe " for first in range(256)]
+    numbers = np.array([int.from_bytes(window, "little") for window in windows], np.uint64)
+    assert len(set(model.bytes.window_costs(numbers))) == 1
+
+
 def test_the_model_does_not_depend_on_the_partitions(spark, sample, model):
     with settings(spark, {"spark.sql.shuffle.partitions": "5"}):
         again = context_mixing.fit_byte_model(sample.where("doc_id >= 100").repartition(4), 22)
