@@ -79,6 +79,13 @@ def with_fields(frame: DataFrame, struct: Column) -> DataFrame:
     return frame.select(*(f"`{name}`" for name in kept), F.inline(F.array(struct)))
 
 
+def unpack_row(frame: DataFrame, *added: str) -> DataFrame:
+    """The fields of the struct ``row``, then some other columns, which replace fields so named."""
+    names = frame.schema["row"].dataType.names
+    kept = (F.col("row")[name].alias(name) for name in names if name.lower() not in added)
+    return frame.select(*kept, *added)
+
+
 def sift(frame: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Part rows, without a shuffle, into those that may have one of the keys and those that don't.
 
