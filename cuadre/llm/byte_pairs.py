@@ -12,6 +12,7 @@ from tokenizers import Tokenizer
 # How byte-level BPE splits a text into words, and the bytes that its files write as themselves.
 _WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _PRINTABLE_BYTES = (*range(33, 127), *range(161, 173), *range(174, 256))
+_OTHER_BYTES = dict(enumerate(sorted(set(range(256)) - set(_PRINTABLE_BYTES)), 256))
 
 
 class BytePairTokenizer:
@@ -34,6 +35,17 @@ class BytePairTokenizer:
                 pass
         return np.array(self._general.encode(text, add_special_tokens=False).ids, np.uint32)
 
+    def surfaces(self) -> list[bytes]:
+        """The bytes that each id of a byte-level vocabulary stands for."""
+        definition = json.loads(self._definition)
+        if (definition["decoder"] or {}).get("type") != "ByteLevel":
+            raise ValueError("only the entries of a byte-level vocabulary stand for bytes")
+        added = {token["id"]: token["content"].encode() for token in definition["added_tokens"]}
+        entries = definition["model"]["vocab"].items()
+        spelt = {number: _bytes_of(token) for token, number in entries if number not in added}
+        spelt |= added
+        return [spelt.get(number, b"") for number in range(max(spelt) + 1)]
+
     def __getstate__(self) -> dict[str, str]:
         return {"_definition": self._definition}
 
@@ -50,11 +62,9 @@ class BytePairTokenizer:
         definition = json.loads(self._definition)
         if not _is_plain(definition):
             return None
-        others = (byte for byte in range(256) if byte not in _PRINTABLE_BYTES)
-        to_byte = {256 + place: byte for place, byte in enumerate(others)}
         special = {token["content"] for token in definition["added_tokens"]}
         ranks = {
-            token.translate(to_byte).encode("latin-1"): number
+            _bytes_of(token): number
             for token, number in definition["model"]["vocab"].items()
             if token not in special
         }
@@ -63,6 +73,10 @@ class BytePairTokenizer:
         )
 
 
+def _bytes_of(token: str) -> bytes:
+    return token.translate(_OTHER_BYTES).encode("latin-1")
+
+
 def _is_plain(definition: dict) -> bool:
     model, splitter = definition["model"], definition["pre_tokenizer"] or {}
     if (
