@@ -80,8 +80,12 @@ def build_parser() -> ArgumentParser:
     table.add_argument("name")
     sql = kinds.add_parser("sql", help="query the published tables by name")
     sql.add_argument("statement")
-    for reader in (table, sql):
+    views = kinds.add_parser("views", help="print SQL that declares the tables' views")
+    views.add_argument("database")
+    unused = kinds.add_parser("unused", help="list the folders that no published table needs")
+    for reader in (table, sql, views, unused):
         reader.add_argument("--output", required=True, help="folder of the published tables")
+    for reader in (table, sql):
         _add_delivery(reader)
     return parser
 
@@ -102,6 +106,13 @@ def main(arguments: Sequence[str] | None = None) -> int:
         elif parsed.kind == "sql":
             Warehouse(spark, parsed.output).register_views()
             _deliver(spark.sql(parsed.statement), parsed)
+        elif parsed.kind == "views":
+            for statement in Warehouse(spark, parsed.output).view_statements(parsed.database):
+                print(f"{statement};")
+        elif parsed.kind == "unused":
+            warehouse = Warehouse(spark, parsed.output)
+            for folder in chain.from_iterable(map(warehouse.unused_folders, warehouse.tables())):
+                print(folder)
         else:
             _deliver(_call(spark, parsed), parsed)
     return 0
@@ -126,6 +137,9 @@ def _add_arguments(command: ArgumentParser, function: Callable, defaults: dict[s
         command.add_argument("--feed", required=True, help="folder with one subfolder per table")
         command.add_argument("--files-per-batch", type=int)
         command.add_argument("--interval", help='keep running, and look this often: "5 minutes"')
+        command.add_argument(
+            "--keep-releases", type=int, help="remove what this run replaced so many batches ago"
+        )
     for name, parameter in parameters.items():
         if parameter.kind is parameter.KEYWORD_ONLY:
             default = defaults.get(name, parameter.default)
@@ -155,7 +169,7 @@ def _call(spark: SparkSession, parsed: Namespace) -> Any:
     built = {
         "spark": lambda: spark,
         "tables": lambda: Tables(spark, parsed.source),
-        "warehouse": lambda: Warehouse(spark, parsed.output),
+        "warehouse": lambda: Warehouse(spark, parsed.output, vars(parsed).get("keep_releases")),
         "feed": lambda: Feed(parsed.feed, parsed.files_per_batch, parsed.interval),
     }
     names = inspect.signature(parsed.function).parameters

@@ -34,9 +34,14 @@ def padded_run_number(formatted: Column | str) -> Column:
     return F.translate(F.substring(formatted, 1, _PADDED_WIDTH), ".", "").try_cast("bigint")
 
 
+def bare_run(typed: Column | str) -> Column:
+    """A RUN as typed, in capitals and without dots, dashes and spaces."""
+    return F.translate(F.upper(typed), _TYPED_SEPARATORS, "")
+
+
 def parse_typed_run(typed: Column | str) -> tuple[Column, Column]:
     """The number and upper-cased check character of a RUN as typed; both null if malformed."""
-    bare = F.translate(F.upper(typed), _TYPED_SEPARATORS, "")
+    bare = bare_run(typed)
     number = F.regexp_extract(bare, _TYPED_RUN, 1).try_cast("bigint")
     return number, F.when(number.isNotNull(), F.substring(bare, -1, 1))
 

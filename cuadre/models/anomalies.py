@@ -12,7 +12,8 @@ from cuadre.functions.aggregates import total
 from cuadre.functions.rules import first_match
 from cuadre.models.fitting import shrunk_mean
 from cuadre.operators.joins import lookup
-from cuadre.plans.cards.transactions import all_advances, card_holders, with_holder
+from cuadre.plans.cards.holders import card_holders
+from cuadre.plans.cards.transactions import all_advances, with_holder
 from cuadre.sources.schemas import TRANSACTION_KEY
 from cuadre.sources.scratch import materialize
 from cuadre.sources.tables import Source, Tables

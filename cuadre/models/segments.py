@@ -5,9 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cuadre.models.fitting import feature_vector
+from cuadre.plans.cards.holders import card_holders
 from cuadre.plans.cards.transactions import (
     TRANSACTIONS,
-    card_holders,
     customer_transactions,
     transaction_types,
 )

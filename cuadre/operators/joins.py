@@ -4,17 +4,25 @@ A dimension whose files are within ``spark.sql.autoBroadcastJoinThreshold`` is b
 the facts are that small, as in a stream's batch, their keys pick the rows to shuffle out of the
 dimension. Otherwise both sides are shuffled and hot keys are salted: their facts are dealt over
 several tasks, each with its own copy of the dimension row. A sample only chooses the keys to salt,
-never the result.
+never the result. Its findings are kept, so a later job on the same files takes no sample.
+
+A dimension that is stored in buckets of its key stays where it is, and only the facts are shuffled.
 """
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from cuadre.functions.periods import month_index
+from cuadre.sources.buckets import bucket_count, read_bucketed, write_bucketed
+from cuadre.sources.profiles import remembered, source_bytes
+from cuadre.sources.scratch import materialize, scratch_folder
 
 # A key is hot once it would fill this fraction of an average task, and is cut into such pieces.
 _PIECES_PER_TASK = 4
@@ -40,6 +48,8 @@ def lookup(
         return facts.join(F.broadcast(dimension), keys, how)
     if fits_broadcast(facts):
         dimension = _only_needed(dimension, facts, keys)
+    elif bucket_count(dimension, on):
+        return _join_buckets(facts, dimension, keys[0], row_key, how, once=False)
     elif hot := HotKeys.find(facts, on, row_key):
         facts, dimension, keys = hot.salt(facts), hot.replicate(dimension), [*on, _SALT]
     return facts.join(dimension, keys, how).drop(_SALT)
@@ -61,6 +71,8 @@ def lookup_once(
         return facts.dropDuplicates(list(row_key)).join(F.broadcast(dimension), keys, how)
     if fits_broadcast(facts):
         dimension = _only_needed(dimension, facts, keys)
+    elif bucket_count(dimension, on):
+        return _join_buckets(facts, dimension, keys[0], row_key, how, once=True)
     elif hot := HotKeys.find(facts, on, row_key):
         if hot.has_hot_row:
             # No salt splits a flood of copies of one row; they collapse before the shuffle instead.
@@ -70,6 +82,18 @@ def lookup_once(
     return distinct.join(dimension, keys, how).drop(_SALT)
 
 
+def for_repeated_lookups(dimension: DataFrame, key: str) -> DataFrame:
+    """Store a dimension, which has one row per key, so that no later :func:`lookup` shuffles it."""
+    if fits_broadcast(dimension):
+        return materialize(dimension)
+    if bucket_count(dimension, [key]):
+        return dimension
+    spark = dimension.sparkSession
+    path, buckets = scratch_folder(spark).path, shuffle_partitions(spark)
+    write_bucketed(dimension.repartition(buckets, key), path, key, buckets)
+    return read_bucketed(spark, path, dimension.schema, key, buckets)
+
+
 def aggregate_lookup(
     entities: DataFrame, facts: DataFrame, on: Sequence[str], **aggregates: Column
 ) -> DataFrame:
@@ -107,7 +131,12 @@ def fits_broadcast(frame: DataFrame) -> bool:
     multiplies the sizes of joined tables, and so never lets a joined dimension through.
     """
     settings = frame.sparkSession._jsparkSession.sessionState().conf()
-    return _source_bytes(frame) <= settings.autoBroadcastJoinThreshold()
+    return source_bytes(frame) <= settings.autoBroadcastJoinThreshold()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session gives to a large join."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 @dataclass(frozen=True)
@@ -126,31 +155,18 @@ class HotKeys:
     @classmethod
     def find(cls, facts: DataFrame, on: Sequence[str], row_key: Sequence[str]) -> Self | None:
         """The hot keys according to a sample of the facts, or ``None`` if there are none."""
-        spark = facts.sparkSession
-        pieces = _PIECES_PER_TASK * int(spark.conf.get("spark.sql.shuffle.partitions"))
-        wanted = pieces * _SAMPLE_BYTES_PER_PIECE / max(_source_bytes(facts), 1)
-        counts = (
-            facts.select(*dict.fromkeys([*on, *row_key]))
-            .sample(min(1.0, max(wanted, _SMALLEST_SAMPLE)), seed=1)
-            .groupBy(*on, F.xxhash64(*row_key))
-            .agg(F.count("*").alias("_copies"))
-            .groupBy(*on)
-            .agg(F.sum("_copies").alias("_rows"), F.max("_copies").alias("_copies"))
-        )
-        piece = F.greatest(counts.agg(F.sum("_rows")).scalar() / pieces, F.lit(1))
-        hot = (
-            counts.where(F.col("_rows") > piece)
-            .select(
-                *on,
-                F.ceil(F.col("_rows") / piece).alias("_pieces"),
-                (F.col("_copies") > piece).alias("_hot_row"),
-            )
-            .toArrow()
-        )
-        if not hot.num_rows:
+        spark, keys = facts.sparkSession, facts.select(*dict.fromkeys([*on, *row_key]))
+        pieces = _PIECES_PER_TASK * shuffle_partitions(spark)
+        question = f"hot keys {list(on)} of rows {list(row_key)} in {pieces} pieces"
+        answer = remembered(keys, question, partial(_sample_hot_keys, keys, on, row_key, pieces))
+        found = json.loads(answer)
+        if not found:
             return None
-        has_hot_row = any(hot["_hot_row"].to_pylist())
-        return cls(spark.createDataFrame(hot.drop_columns("_hot_row")), on, row_key, has_hot_row)
+        schema = ArrayType(keys.select(*on, F.lit(1).cast("bigint").alias("_pieces")).schema)
+        listed = spark.range(0, 1, 1, 1).select(F.inline(F.from_json(F.lit(answer), schema)))
+        # Two keys that JSON cannot tell apart must not double the facts of one of them.
+        distinct = listed.groupBy(*on).agg(F.max("_pieces").alias("_pieces"))
+        return cls(distinct, on, row_key, any(key["_hot_row"] for key in found))
 
     def salt(self, facts: DataFrame) -> DataFrame:
         """Deal the facts of each hot key over its pieces; all others get salt 0."""
@@ -165,6 +181,11 @@ class HotKeys:
         """The facts of the hot keys and all the others, without a shuffle."""
         return self._join(facts, "semi"), self._join(facts, "anti")
 
+    def flag(self, facts: DataFrame, name: str) -> DataFrame:
+        """Add a column that is true for the facts of the hot keys."""
+        is_hot = F.col("_pieces").isNotNull().alias(name)
+        return self._join(facts, "left").select(*facts.columns, is_hot)
+
     def _with_salt(self, frame: DataFrame, salt: Column) -> DataFrame:
         joined = self._join(frame, "left").fillna({"_pieces": 1})
         return joined.select(*frame.columns, salt.alias(_SALT))
@@ -180,6 +201,54 @@ def _only_needed(dimension: DataFrame, few_facts: DataFrame, keys: list[str]) ->
     return dimension.join(F.broadcast(few_facts.select(keys)), keys, "semi")
 
 
-def _source_bytes(frame: DataFrame) -> int:
-    sources = frame._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(sources.apply(n).stats().sizeInBytes()) for n in range(sources.size()))
+def _join_buckets(
+    facts: DataFrame, dimension: DataFrame, key: str, row_key: Sequence[str], how: str, once: bool
+) -> DataFrame:
+    """Send the facts to the dimension's buckets.
+
+    A salt would move the dimension too. So the facts of hot keys go to any bucket, under a made-up
+    key, and get their few dimension rows by broadcast.
+    """
+    added = [name for name in dimension.columns if name != key]
+    own = [key, *(name for name in facts.columns if name != key)]
+    packed, found = dimension.select(key, F.struct("*").alias("_found")), F.col("_found")
+    hot = HotKeys.find(facts, [key], row_key)
+    if once and hot and hot.has_hot_row:
+        facts = facts.dropDuplicates(list(row_key))
+    flagged = hot.flag(facts, "_is_hot") if hot else facts.withColumn("_is_hot", F.lit(False))
+    made_up = F.hash(*row_key).try_cast(facts.schema[key].dataType)
+    routed = flagged.withColumn("_route", F.when(F.col("_is_hot"), made_up).otherwise(F.col(key)))
+    routed = routed.repartition(bucket_count(dimension, [key]), "_route")
+    if once:
+        routed = routed.dropDuplicates(["_route", *row_key])
+    meets = [F.col("_route") == F.col("_bucketed"), ~F.col("_is_hot")]
+    joined = routed.join(packed.withColumnRenamed(key, "_bucketed"), meets, "left")
+    if hot:
+        sent = hot.split(packed)[0].withColumnRenamed("_found", "_sent")
+        joined, found = joined.join(F.broadcast(sent), key, "left"), F.coalesce(found, "_sent")
+    if how != "left":
+        joined = joined.where(found.isNull() if how == "anti" else found.isNotNull())
+    brought = added if how in ("inner", "left") else []
+    return joined.select(*own, *(found[name].alias(name) for name in brought))
+
+
+def _sample_hot_keys(
+    keys: DataFrame, on: Sequence[str], row_key: Sequence[str], pieces: int
+) -> str:
+    """A JSON list of the keys with more than one of so many equal pieces of the rows."""
+    wanted = pieces * _SAMPLE_BYTES_PER_PIECE / max(source_bytes(keys), 1)
+    counts = (
+        keys.sample(min(1.0, max(wanted, _SMALLEST_SAMPLE)), seed=1)
+        .groupBy(*on, F.xxhash64(*row_key))
+        .agg(F.count("*").alias("_copies"))
+        .groupBy(*on)
+        .agg(F.sum("_copies").alias("_rows"), F.max("_copies").alias("_copies"))
+    )
+    piece = F.greatest(counts.agg(F.sum("_rows")).scalar() / pieces, F.lit(1))
+    described = F.struct(
+        *on,
+        F.ceil(F.col("_rows") / piece).alias("_pieces"),
+        (F.col("_copies") > piece).alias("_hot_row"),
+    )
+    hot = counts.where(F.col("_rows") > piece).select(F.to_json(described))
+    return f"[{', '.join(key for (key,) in hot.collect())}]"

@@ -46,13 +46,13 @@ def run_all_jobs(
 
     A job that refuses says why, leaves its tables as they were, at first empty, and stops no other.
     A stopped run on the same files is resumed. Every table gets a view in ``database``, by default
-    ``cuadre_`` and the name of the output folder, which all later jobs keep current.
+    ``cuadre_`` and the name of the output folder, which always shows its published rows.
     """
     run_date = run_date or date.today()
     period = fee_period or run_date.year * 100 + FEE_MONTH
     folder_name = warehouse.root.path.rpartition("/")[2]
     database = database or "cuadre_" + re.sub("[^a-z0-9]", "_", folder_name.lower())
-    tables.require(*_INPUTS)
+    tables.pin(*_INPUTS)
     warehouse.keep_views_in(database)
 
     def stage(job: Callable[..., RunResult], **options: object) -> Callable[[], RunResult]:

@@ -11,12 +11,11 @@ from pyspark.sql import functions as F
 
 from cuadre.functions.periods import is_valid_period, shift_period
 from cuadre.operators.joins import aggregate_lookup, with_missing_periods
-from cuadre.sources.schemas import BILL_KEY, FLAT_KEY
+from cuadre.sources.schemas import BILL_KEY, FLAT_KEY, PERIOD
 from cuadre.sources.tables import Tables
 
 BILLS = "gasto_comun"
 PAYMENTS = "pago_gasto_comun"
-PERIOD = "anno_mes_pcgc"
 
 # The fine rule looks back this many months.
 LOOK_BACK = 2
@@ -35,9 +34,9 @@ def with_arrears(tables: Tables, periods: Sequence[int] | None = None) -> DataFr
     """
     bills, payments = valid_bills(tables), tables[PAYMENTS]
     if periods is not None:
-        bills = bills.where(F.col(PERIOD).isin(*periods))
+        bills = tables.of_periods(BILLS, lambda one: one.isin(*periods) & is_valid_period(one))
         earliest = shift_period(F.lit(min(periods)), -LOOK_BACK)
-        payments = payments.where((F.col(PERIOD) >= earliest) & (F.col(PERIOD) < max(periods)))
+        payments = tables.of_periods(PAYMENTS, lambda one: one.between(earliest, max(periods) - 1))
     missing = with_missing_periods(bills, payments, FLAT_KEY, PERIOD, LOOK_BACK)
     return missing.withColumnRenamed("missing_periods", "unpaid_periods")
 

@@ -2,7 +2,8 @@
 
 The fine is one UF for each unpaid month. The published bills are always those of the source, with
 all fines charged so far set on them. Notices, fines and bills are stored by period, so that a run
-rewrites only its own period and those whose bills have changed.
+rewrites only its own period and those whose bills have changed. To find those, it reads only the
+source files that it has not seen. A file that lands during a run is left whole to the next.
 """
 
 from collections.abc import Sequence
@@ -28,6 +29,7 @@ from cuadre.operators.joins import fits_broadcast, lookup
 from cuadre.operators.ordering import in_report_order
 from cuadre.plans.buildings.bills import BILLS, PAYMENTS, PERIOD, with_arrears
 from cuadre.plans.runs import RunResult, report
+from cuadre.sources.digests import differing, partition_digests
 from cuadre.sources.schemas import BILL_KEY, FLAT_KEY, PERSON_NAMES
 from cuadre.sources.scratch import materialize
 from cuadre.sources.tables import Source, Tables
@@ -36,6 +38,7 @@ from cuadre.sources.warehouse import Output, Release, Warehouse, partitions_of
 NOTICES = "gasto_comun_pago_cero"
 INVALID_BILLS = "bills_set_aside"
 CHARGED_FINES = "fee_fines_charged"
+BILL_FILES = "bill_files"
 FINE = "valor_multa_pago_cero"
 # The name under which a merge returns what it did to each notice.
 MERGE_LOG = "merge_log"
@@ -45,7 +48,7 @@ WARNING = "Se realizara el corte del combustible y agua"
 CUT_OFF_LEAD = " a contar del "
 
 _MAY_CLOSED_ON = date(2026, 6, 1)
-_SOURCE_MARK = "source bills"
+_PUBLISHED_MARK = "published bills"
 
 
 def notice_rows(tables: Tables, uf_value: int, periods: Sequence[int] | None = None) -> DataFrame:
@@ -81,6 +84,12 @@ def notice_rows(tables: Tables, uf_value: int, periods: Sequence[int] | None = N
     )
 
 
+def fined_bills(bills: DataFrame) -> DataFrame:
+    """The bills that carry any fine, with the days that they cover."""
+    fined = bills.where(F.col("multa_gc") > 0)
+    return fined.select(*BILL_KEY, "fecha_desde_gc", "fecha_hasta_gc", "multa_gc")
+
+
 def run_fee_period(
     tables: Tables,
     warehouse: Warehouse,
@@ -90,12 +99,14 @@ def run_fee_period(
     charge: bool = True,
 ) -> RunResult:
     """Replace one period's notices and, with ``charge``, set the same fines on its bills."""
+    if charge:
+        tables.pin(BILLS)
     rows = notice_rows(tables, uf_value, [period])
     with warehouse.release() as release:
         written = {NOTICES: release.replace_partition(NOTICES, rows, period)}
         if charge:
             written[BILLS] = _charge_bills(tables, written[NOTICES], period, release)
-    return report("fee period", release, written, period=period, notices=written[NOTICES].count())
+    return report("fee period", release, written, period=period, notices=release.rows(NOTICES))
 
 
 def run_fee_notice_merge(
@@ -118,7 +129,7 @@ def run_fee_notice_merge(
         .select(*key, action.alias("merge_action"), FINE, "previous_fine")
     )
     written = {NOTICES: merged, MERGE_LOG: log}
-    return report("fee notice merge", release, written, notices=merged.count())
+    return report("fee notice merge", release, written, notices=release.rows(NOTICES))
 
 
 def run_fee_notice_backfill(
@@ -139,8 +150,8 @@ def run_fee_notice_backfill(
         "fee notice backfill",
         release,
         {NOTICES: notices, INVALID_BILLS: invalid},
-        notices=notices.count(),
-        set_aside=invalid.count(),
+        notices=release.rows(NOTICES),
+        set_aside=release.rows(INVALID_BILLS),
     )
 
 
@@ -169,9 +180,7 @@ def unpaid_fee_fines(
     """Run :func:`run_fee_period` and list the period's bills that carry any fine."""
     tables, warehouse = Tables.open(spark, source), Warehouse(spark, output)
     result = run_fee_period(tables, warehouse, period=period, uf_value=uf_value)
-    fined = result.tables[BILLS].where(F.col("multa_gc") > 0)
-    lines = fined.select(*BILL_KEY, "fecha_desde_gc", "fecha_hasta_gc", "multa_gc")
-    return in_report_order(lines, *FLAT_KEY)
+    return in_report_order(fined_bills(result.tables[BILLS]), *FLAT_KEY)
 
 
 def fee_period_rerun(
@@ -245,30 +254,16 @@ def _charge_bills(tables: Tables, notices: DataFrame, period: int, release: Rele
     earlier = warehouse.read_or_empty(CHARGED_FINES, noticed.schema, [period])
     charged = release.replace_partition(CHARGED_FINES, upsert(earlier, noticed, BILL_KEY), period)
 
-    changed = _changed_partitions(tables, release) - {str(period)}
-    is_wanted = F.col(PERIOD).isin(period, *map(int, changed - {INVALID_PARTITION}))
-    if INVALID_PARTITION in changed:
-        is_wanted |= ~is_valid_period(F.col(PERIOD))
-    fines = charged.unionByName(warehouse.read_or_empty(CHARGED_FINES, noticed.schema, changed))
-    bills = keyed_update(tables[BILLS].where(is_wanted), fines, BILL_KEY)
-    partition, clearing = period_partition(F.col(PERIOD)), [period, *changed]
-    stored = release.replace_partitions(BILLS, bills, partition, clearing)
-    return stored.where(F.col(PERIOD) == period)
-
+    partition = period_partition(F.col(PERIOD))
+    digests = partition_digests(tables, BILLS, partition, release, BILL_FILES)
+    changed = differing(warehouse.mark(_PUBLISHED_MARK) or {}, digests) - {str(period)}
+    release.mark(_PUBLISHED_MARK, digests)
 
-def _changed_partitions(tables: Tables, release: Release) -> set[str]:
-    """The partitions whose source bills differ from the last run's, by a digest of each.
+    def is_wanted(billed: Column) -> Column:
+        is_named = billed.isin(period, *map(int, changed - {INVALID_PARTITION}))
+        return is_named | ~is_valid_period(billed) if INVALID_PARTITION in changed else is_named
 
-    If the source's files are the same as then, no bill is read.
-    """
-    before = release.warehouse.mark(_SOURCE_MARK) or {"files": None, "digests": {}}
-    files = tables.fingerprint(BILLS)
-    if files is not None and files == before["files"]:
-        return set()
-    # A hash skips nulls, so it has to be told where they are.
-    cells = (part for name in tables[BILLS].columns for part in (name, F.isnull(name)))
-    digest = F.sum(F.xxhash64(*cells).cast("decimal(38)")).cast("string")
-    digests = dict(tables[BILLS].groupBy(period_partition(F.col(PERIOD))).agg(digest).collect())
-    release.mark(_SOURCE_MARK, {"files": files, "digests": digests})
-    vanished = release.warehouse.partitions(BILLS).keys() - digests.keys()
-    return vanished | {name for name in digests if digests[name] != before["digests"].get(name)}
+    fines = charged.unionByName(warehouse.read_or_empty(CHARGED_FINES, noticed.schema, changed))
+    bills = keyed_update(tables.of_periods(BILLS, is_wanted), fines, BILL_KEY)
+    stored = release.replace_partitions(BILLS, bills, partition, clearing=[period, *changed])
+    return stored.where(F.col(PERIOD) == period)

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from cuadre.functions.aggregates import distinct_estimate, distinct_sketch
 from cuadre.operators.joins import fits_broadcast
+from cuadre.plans.cards.holders import card_holders
 from cuadre.plans.cards.transactions import (
     TRANSACTIONS,
     all_advances,
-    card_holders,
     dated,
     transaction_month,
     with_type,

@@ -10,9 +10,9 @@ from cuadre.functions.dates import in_span
 from cuadre.functions.periods import period_of
 from cuadre.plans.cards.transactions import TRANSACTIONS, dated, transaction_month, without_copies
 from cuadre.plans.runs import RunResult, report
-from cuadre.sources.ledgers import append_new_loads
+from cuadre.sources.ledgers import KEY_BUCKETS, append_new_keys
 from cuadre.sources.schemas import TRANSACTION_KEY
-from cuadre.sources.scratch import literal_frame
+from cuadre.sources.scratch import literal_frame, materialize
 from cuadre.sources.tables import Source, Tables
 from cuadre.sources.warehouse import Output, Warehouse
 
@@ -20,13 +20,22 @@ LEDGER = "transaction_ledger"
 LOAD_FIGURES = ("offered", "repeated", "refused", "inserted")
 
 
-def run_ledger_load(tables: Tables, warehouse: Warehouse) -> RunResult:
-    """Append the transactions whose key the ledger lacks, whenever either of them was loaded."""
+def run_ledger_load(
+    tables: Tables, warehouse: Warehouse, *, buckets: int = KEY_BUCKETS
+) -> RunResult:
+    """Append the transactions whose key the ledger lacks, whenever either of them was loaded.
+
+    The ledger is never shuffled. A load opens only the ``buckets`` of its own keys, whose number
+    the first load fixes, and a small load reads only the pages that its keys would be on.
+    """
     extract = tables[TRANSACTIONS]
-    offered, distinct = extract.agg(F.count("*"), F.count_distinct(*TRANSACTION_KEY)).first()
+    offered, timed = extract.agg(F.count("*"), F.count("fecha_carga")).first()
+    if timed < offered:
+        raise ValueError(f"a row without fecha_carga cannot be filed in {LEDGER}")
+    rows = materialize(without_copies(extract))
     with warehouse.release() as release:
-        added = append_new_loads(release, LEDGER, extract, TRANSACTION_KEY, any_day=True)
-    inserted = added.count()
+        added = append_new_keys(release, LEDGER, rows, TRANSACTION_KEY, buckets)
+    distinct, inserted = rows.count(), release.rows(LEDGER)
     return report(
         "ledger load",
         release,

@@ -18,12 +18,13 @@ from cuadre.operators.bands import with_bands
 from cuadre.operators.joins import fits_broadcast
 from cuadre.operators.ordering import numbered_report
 from cuadre.operators.summaries import active_months, in_month_order, monthly_dense
+from cuadre.plans.cards.holders import card_holders
 from cuadre.plans.cards.transactions import (
     CARD_TABLES,
     DETAIL_ORDER,
     advance_types,
-    card_holders,
     customer_transactions,
+    of_types,
     transaction_month,
     transactions_of,
 )
@@ -118,26 +119,28 @@ def run_advance_levy(
     # Advances without a customer still make their month active.
     types, holders = advance_types(tables), card_holders(tables)
     advances = customer_transactions(transactions, types, holders, "left")
-    if not fits_broadcast(transactions):
+    if fits_broadcast(transactions):
+        months = active_months(of_types(transactions, types), "fecha_transaccion")
+    else:
         # Detail and months both need these rows, and only a small source is cheap to rescan.
         advances = materialize(advances)
+        months = active_months(advances, "fecha_transaccion")
     rows = as_levy_detail(with_levy(advances.dropna(subset="numrun"), tables))
-    months = active_months(advances, "fecha_transaccion")
     with warehouse.release() as release:
+        release.measure(LEVY_DETAIL, unlevied=F.count_if(F.isnull("aporte_sbif")))
         detail = release.replace(LEVY_DETAIL, rows)
         summary = release.replace(LEVY_SUMMARY, levy_summary(detail, months))
-        written, levied = detail.agg(F.count("*"), F.count("aporte_sbif")).first()
         if levy_bands(tables).isEmpty():
             release.refuse("the list of levy bands is empty")
-        if levied < written:
-            release.refuse(f"{written - levied} advances have no band or no percentage")
+        if unlevied := release.figures(LEVY_DETAIL)["unlevied"]:
+            release.refuse(f"{unlevied} advances have no band or no percentage")
     return report(
         "advance levy",
         release,
         {LEVY_DETAIL: detail, LEVY_SUMMARY: summary},
         year=year,
-        detail_rows=written,
-        summary_rows=summary.count(),
+        detail_rows=release.rows(LEVY_DETAIL),
+        summary_rows=release.rows(LEVY_SUMMARY),
     )
 
 

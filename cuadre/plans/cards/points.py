@@ -14,11 +14,11 @@ from cuadre.functions.text import match_key
 from cuadre.operators.joins import lookup
 from cuadre.operators.ordering import in_report_order
 from cuadre.operators.summaries import active_months, in_month_order, monthly_pivot
+from cuadre.plans.cards.holders import holder_rows
 from cuadre.plans.cards.transactions import (
     CARD_TABLES,
     DETAIL_ORDER,
     TRANSACTIONS,
-    card_holders,
     transaction_month,
     transaction_types,
     transactions_of,
@@ -79,10 +79,13 @@ class PointsRules:
 
 def programme_members(tables: Tables, rules: PointsRules) -> DataFrame:
     """The customers of a listed type, with its name ``tipo_cliente`` and ``earns_bonus``."""
-    types = code_list(tables, "tipo_cliente", "cod_tipo_cliente", "tipo_cliente")
-    types = types.withColumn("earns_bonus", name_matches("tipo_cliente", rules.bonus_pattern))
     customers = tables["cliente"].select("nro_cliente", "numrun", "dvrun", "cod_tipo_cliente")
-    return customers.join(types, "cod_tipo_cliente")
+    return customers.join(_member_types(tables, rules), "cod_tipo_cliente")
+
+
+def member_cards(tables: Tables, rules: PointsRules) -> DataFrame:
+    """The cards of the :func:`programme_members`, with the columns of their holders."""
+    return holder_rows(tables).join(_member_types(tables, rules), "cod_tipo_cliente")
 
 
 def member_transactions(tables: Tables, year: int, rules: PointsRules) -> DataFrame:
@@ -90,9 +93,9 @@ def member_transactions(tables: Tables, year: int, rules: PointsRules) -> DataFr
 
     The rows are stored, so that the source is scanned and its copies are removed only once.
     """
-    members = programme_members(tables, rules).select("numrun", "dvrun", "earns_bonus")
+    cards = member_cards(tables, rules).select("nro_tarjeta", "numrun", "dvrun", "earns_bonus")
     transactions = transactions_of(tables, year).drop("monto_total_transaccion", "fecha_carga")
-    return materialize(with_holder(transactions, card_holders(tables, members), "left"))
+    return materialize(with_holder(transactions, cards, "left"))
 
 
 def points_detail(transactions: DataFrame, tables: Tables, rules: PointsRules) -> DataFrame:
@@ -148,8 +151,8 @@ def run_card_points(
         release,
         {POINTS_DETAIL: detail, POINTS_SUMMARY: summary},
         year=year,
-        detail_rows=detail.count(),
-        summary_rows=summary.count(),
+        detail_rows=release.rows(POINTS_DETAIL),
+        summary_rows=release.rows(POINTS_SUMMARY),
     )
 
 
@@ -215,3 +218,8 @@ def card_points_late_refresh(
     closed = run_card_points(known_then, warehouse, run_date=run_date, rules=rules)
     refreshed = run_card_points(tables, warehouse, run_date=run_date, rules=rules)
     return points_changes(closed.tables[POINTS_DETAIL], refreshed.tables[POINTS_DETAIL])
+
+
+def _member_types(tables: Tables, rules: PointsRules) -> DataFrame:
+    types = code_list(tables, "tipo_cliente", "cod_tipo_cliente", "tipo_cliente")
+    return types.withColumn("earns_bonus", name_matches("tipo_cliente", rules.bonus_pattern))

@@ -11,11 +11,11 @@ from cuadre.functions.rules import first_match, tier_number
 from cuadre.operators.joins import HotKeys, aggregate_lookup, lookup
 from cuadre.operators.ordering import in_ranges, top_per_group, with_earlier_sums, with_group_total
 from cuadre.operators.summaries import for_each
+from cuadre.plans.cards.holders import card_holders
 from cuadre.plans.cards.levy import with_levy
-from cuadre.plans.cards.points import PointsRules, programme_members
+from cuadre.plans.cards.points import PointsRules, member_cards, programme_members
 from cuadre.plans.cards.transactions import (
     TRANSACTIONS,
-    card_holders,
     dated,
     transaction_month,
     transactions_of,
@@ -78,9 +78,10 @@ def points_tier_migration(
     years = sorted({*to_years, *(year - 1 for year in to_years)})
     transactions = transactions_of(tables, years[0], years[-1])
     customers = programme_members(tables, rules).where("earns_bonus").select("numrun")
+    cards = member_cards(tables, rules).where("earns_bonus").select("nro_tarjeta", "numrun")
     spending = aggregate_lookup(
         customers,
-        with_holder(transactions, card_holders(tables, customers)),
+        with_holder(transactions, cards),
         ["numrun"],
         **{
             f"spent_{year}": total("monto_transaccion", where=F.year("fecha_transaccion") == year)
@@ -114,7 +115,7 @@ def points_top_earners(
 ) -> DataFrame:
     """The customers of each type with most base points in each month; ties go to the lower RUN."""
     tables = Tables.open(spark, source)
-    holders = card_holders(tables, programme_members(tables, rules))
+    holders = member_cards(tables, rules).select("nro_tarjeta", "numrun", "cod_tipo_cliente")
     earners = (
         with_holder(dated(tables[TRANSACTIONS]), holders)
         .groupBy(transaction_month(), "cod_tipo_cliente", "numrun")

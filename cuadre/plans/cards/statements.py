@@ -45,5 +45,5 @@ def run_card_statements(
     rows = monthly_statements(tables, year, rules)
     with warehouse.release() as release:
         written = release.replace_partition(STATEMENTS, rows, year)
-    figures = {"year": year, "rows": written.count()}
+    figures = {"year": year, "rows": release.rows(STATEMENTS)}
     return report("card statements", release, {STATEMENTS: written}, **figures)

@@ -16,6 +16,7 @@ from cuadre.functions.aggregates import total
 from cuadre.functions.rules import first_match
 from cuadre.operators.ordering import in_report_order
 from cuadre.operators.summaries import in_month_order, monthly_sparse
+from cuadre.plans.cards.holders import card_holders
 from cuadre.plans.cards.levy import (
     LEVY_DETAIL,
     LEVY_SUMMARY,
@@ -27,7 +28,6 @@ from cuadre.plans.cards.transactions import (
     CARD_TABLES,
     DETAIL_ORDER,
     advance_types,
-    card_holders,
     customer_transactions,
     of_types,
     transactions_of,
@@ -98,7 +98,7 @@ def run_strict_levy(
         rows = as_levy_detail(assessed.where(is_processed), name_width=None)
         detail = release.replace(LEVY_DETAIL, rows)
         summary = release.replace(LEVY_SUMMARY, strict_summary(detail))
-        processed = detail.count()
+        processed = release.rows(LEVY_DETAIL)
         if processed != expected:
             faults.update(assessed.where(~is_processed).groupBy("outcome").count().collect())
             reasons = ", ".join(f"{fault}: {count}" for fault, count in faults.items())

@@ -32,7 +32,7 @@ def run_card_year_close(
 ) -> RunResult:
     """Rebuild and total the points and levy tables, resuming a stopped run on the same files."""
     points_year, levy_year = points_date.year - 1, levy_date.year
-    tables.require(*CARD_TABLES)
+    tables.pin(*CARD_TABLES)
     stages = {
         "points": partial(run_card_points, tables, warehouse, run_date=points_date, rules=rules),
         "levy": partial(run_advance_levy, tables, warehouse, run_date=levy_date),

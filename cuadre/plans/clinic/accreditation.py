@@ -42,7 +42,7 @@ def run_accreditation(
     tables: Tables, warehouse: Warehouse, *, accreditation_year: int = RUN_DATE.year
 ) -> RunResult:
     """Repair text and rebuild fines and postings, resuming a stopped run on the same files."""
-    tables.require(*CLINIC_TABLES)
+    tables.pin(*CLINIC_TABLES)
     year, inputs = accreditation_year - 1, tables.fingerprint(*CLINIC_TABLES)
     stages = clinic_stages(tables, warehouse, accreditation_year)
     run_stages(warehouse, "clinic accreditation", str(accreditation_year), inputs, stages)

@@ -132,7 +132,7 @@ def run_community_service(
     with warehouse.release() as release:
         postings = release.replace(POSTINGS, rows)
         release.replace(SURNAMES, doctor_surnames(tables))
-    figures = {"year": year, "most_visits": highest, "rows": postings.count()}
+    figures = {"year": year, "most_visits": highest, "rows": release.rows(POSTINGS)}
     return report("community service", release, {POSTINGS: postings}, **figures)
 
 

@@ -97,7 +97,8 @@ def run_late_payment_fines(
     year = accreditation_year - 1
     with warehouse.release() as release:
         fines = release.replace(FINES, fine_rows(tables, year, daily_rates))
-    return report("late-payment fines", release, {FINES: fines}, year=year, rows=fines.count())
+    figures = {"year": year, "rows": release.rows(FINES)}
+    return report("late-payment fines", release, {FINES: fines}, **figures)
 
 
 def late_payment_fines(

@@ -91,7 +91,7 @@ def run_text_repair(
     }
     with warehouse.release() as release:
         written = {name: release.replace(name, rows) for name, rows in outputs.items()}
-    return report("text repair", release, written, changed_cells=written[TEXT_CHANGES].count())
+    return report("text repair", release, written, changed_cells=release.rows(TEXT_CHANGES))
 
 
 def clinic_text_repair(

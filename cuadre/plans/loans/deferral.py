@@ -106,7 +106,7 @@ def run_deferral_batch(
         release,
         {SCHEDULE: schedule, REJECTS: rejects},
         applied=deferrals.count(),
-        not_applied=rejects.count(),
+        not_applied=release.rows(REJECTS),
         overflowed=overflows,
     )
 

@@ -105,7 +105,7 @@ def run_deferral_book(
         requests = requests.where(F.col("fecha_solicitud") < F.lit(made_before))
     with warehouse.release() as release:
         logs, overflows = book_requests(requests, release, tables, run_date, rules)
-    figures = {"applied": logs[APPLIED].count(), "refused": logs[QUARANTINE].count()}
+    figures = {"applied": release.rows(APPLIED), "refused": release.rows(QUARANTINE)}
     return report("deferral book", release, logs, **figures, overflowed=overflows)
 
 

@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cuadre.defaults import RUN_DATE
@@ -16,6 +16,7 @@ from cuadre.operators.joins import aggregate_lookup, lookup, lookup_once
 from cuadre.plans.loans.deferral_rules import LOAN, LOANS
 from cuadre.plans.runs import RunResult, report
 from cuadre.sources.catalog import code_list
+from cuadre.sources.ledgers import stored_keys
 from cuadre.sources.schemas import CUSTOMER_NAMES
 from cuadre.sources.scratch import materialize
 from cuadre.sources.tables import Source, Tables
@@ -55,6 +56,16 @@ class LoyaltyRules:
         require_tiers(self.tiers, open_below=True)
 
 
+def reward_block() -> Column:
+    """The partition of the reward table that holds a customer."""
+    return key_block("nro_cliente")
+
+
+def rewarded(warehouse: Warehouse, customers: DataFrame) -> DataFrame:
+    """The numbers of those customers whom the reward table holds, and perhaps of a few others."""
+    return stored_keys(warehouse, REWARDS, customers, ["nro_cliente"], reward_block())
+
+
 def listed_customers(tables: Tables) -> DataFrame:
     """The customers whose type is listed, with its name as ``tipo_cliente``."""
     types = code_list(tables, "tipo_cliente", "cod_tipo_cliente", "tipo_cliente")
@@ -124,8 +135,10 @@ def grant_rewards(
     loans = lookup(tables[LOANS], askers, ["nro_cliente"], [LOAN], "semi")
     rewards = reward_rows(tables.replacing(credito_cliente=loans), run_date.year - 1, rules)
 
-    newcomers = askers.join(warehouse.read_or_empty(REWARDS, rewards.schema), "nro_cliente", "anti")
-    added = release.append(REWARDS, rewards.join(newcomers, "nro_cliente", "semi"))
+    newcomers = askers.join(rewarded(warehouse, asked), "nro_cliente", "anti")
+    granted = rewards.join(newcomers, "nro_cliente", "semi")
+    release.keep_sorted(REWARDS, ["nro_cliente"])
+    added = release.append_partitions(REWARDS, granted, reward_block())
     paid = askers.join(added, "nro_cliente").select("id_solicitud", "monto_pesos_todosuma")
     inserted = F.col("monto_pesos_todosuma").isNotNull()
     outcome = F.coalesce("refusal", F.when(inserted, "inserted").otherwise("already_present"))
@@ -143,8 +156,10 @@ def run_loyalty_rewards(
     """Rebuild the reward table for all customers, from the year before the run date."""
     year = run_date.year - 1
     with warehouse.release() as release:
-        rewards = release.replace(REWARDS, reward_rows(tables, year, rules))
-    return report("loyalty rewards", release, {REWARDS: rewards}, year=year, rows=rewards.count())
+        release.keep_sorted(REWARDS, ["nro_cliente"])
+        rewards = release.replace(REWARDS, reward_rows(tables, year, rules), reward_block())
+    figures = {"year": year, "rows": release.rows(REWARDS)}
+    return report("loyalty rewards", release, {REWARDS: rewards}, **figures)
 
 
 def run_loyalty_requests(
@@ -161,8 +176,8 @@ def run_loyalty_requests(
         "loyalty requests",
         release,
         {REWARDS: added, REWARD_REQUESTS: logged},
-        requests=logged.count(),
-        inserted=added.count(),
+        requests=release.rows(REWARD_REQUESTS),
+        inserted=release.rows(REWARDS),
     )
 
 

@@ -44,6 +44,6 @@ def run_request_load(warehouse: Warehouse, *, delivery: str) -> RunResult:
         "request load",
         release,
         {**written, RECEIPT: receipt},
-        loaded=written[REQUESTS].count(),
-        set_aside=written[QUARANTINE].count(),
+        loaded=release.rows(REQUESTS),
+        set_aside=release.rows(QUARANTINE),
     )

@@ -10,10 +10,13 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cuadre.functions.aggregates import total
+from cuadre.functions.periods import label_period
 from cuadre.operators.joins import lookup
 from cuadre.operators.ordering import numbered_report
-from cuadre.plans.buildings.notices import FINE, NOTICES, run_fee_period
-from cuadre.plans.cards.levy import LEVY_DETAIL, run_advance_levy
+from cuadre.plans.buildings.bills import BILLS
+from cuadre.plans.buildings.notices import FINE, NOTICES, fined_bills, run_fee_period
+from cuadre.plans.cards.levy import LEVY_DETAIL, LEVY_SUMMARY, run_advance_levy
 from cuadre.plans.cards.points import POINTS_DETAIL, run_card_points
 from cuadre.plans.cards.transactions import DETAIL_ORDER
 from cuadre.plans.clinic.community_service import (
@@ -25,13 +28,25 @@ from cuadre.plans.clinic.community_service import (
 from cuadre.plans.clinic.fines import FINES, run_late_payment_fines
 from cuadre.plans.loans.deferral import TAIL_NUMBERS, run_deferral_batch, tail_lines
 from cuadre.plans.loans.deferral_rules import DEFERRAL_REQUEST, LOAN, SCHEDULE
+from cuadre.plans.loans.loyalty import REWARDS
+from cuadre.plans.staff.logins import LOGINS
 from cuadre.sources.folders import Folder
-from cuadre.sources.schemas import BILL_KEY, INSTALMENT_KEY, TRANSACTION_KEY
+from cuadre.sources.schemas import BILL_KEY, INSTALMENT_KEY, PERIOD, TRANSACTION_KEY
 from cuadre.sources.scratch import literal_frame, scratch_folder
 from cuadre.sources.tables import Source, Tables
 from cuadre.sources.warehouse import Output, Warehouse
 
 
+def rewards_report(warehouse: Warehouse) -> DataFrame:
+    """The published rewards, the highest customer number first."""
+    return numbered_report(warehouse.read(REWARDS), F.bitwise_not("nro_cliente"))
+
+
+def logins_report(warehouse: Warehouse) -> DataFrame:
+    """The published user names and initial keys, by employee."""
+    return numbered_report(warehouse.read(LOGINS), "id_emp")
+
+
 def points_report(warehouse: Warehouse) -> DataFrame:
     """The published points, by date, customer and transaction."""
     return numbered_report(warehouse.read(POINTS_DETAIL), *DETAIL_ORDER)
@@ -42,6 +57,12 @@ def levy_report(warehouse: Warehouse) -> DataFrame:
     return numbered_report(warehouse.read(LEVY_DETAIL), *DETAIL_ORDER)
 
 
+def levy_summary_report(warehouse: Warehouse) -> DataFrame:
+    """The published levy summary, by month in calendar order and by category."""
+    summary = warehouse.read(LEVY_SUMMARY)
+    return numbered_report(summary, label_period("mes_anno"), "tipo_transaccion")
+
+
 def fines_report(warehouse: Warehouse) -> DataFrame:
     """The published late-payment fines, by due date and patient."""
     return numbered_report(warehouse.read(FINES), "fecha_venc_pago", "pac_nombre", "ate_id")
@@ -52,6 +73,22 @@ def notices_report(warehouse: Warehouse, *, periods: Sequence[int] | None = None
     return numbered_report(warehouse.read(NOTICES, periods), "nombre_edif", "nro_depto", *BILL_KEY)
 
 
+def fined_bills_report(warehouse: Warehouse, *, periods: Sequence[int] | None = None) -> DataFrame:
+    """The published bills with a fine, of some periods or all, by period, building and flat."""
+    return numbered_report(fined_bills(warehouse.read(BILLS, periods)), *BILL_KEY)
+
+
+def billed_periods_report(warehouse: Warehouse) -> DataFrame:
+    """The number, amount and fines of each period's published bills, to hold against the source."""
+    totals = (
+        F.count("*").alias("bills"),
+        total("monto_total_gc").alias("amount"),
+        F.count_if(F.col("multa_gc") > 0).alias("fined_bills"),
+        total("multa_gc").alias("fines"),
+    )
+    return warehouse.read(BILLS).groupBy(PERIOD).agg(*totals).orderBy(PERIOD)
+
+
 def postings_report(warehouse: Warehouse) -> DataFrame:
     """The published postings, by unit and paternal surname."""
     return posting_lines(warehouse.read(POSTINGS), warehouse.read(SURNAMES))

@@ -3,9 +3,11 @@
 import logging
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cuadre.sources.folders import OwnFolder
 from cuadre.sources.warehouse import Release, Warehouse
@@ -15,6 +17,10 @@ logger = logging.getLogger("cuadre")
 # The name under which a run in stages returns one :func:`control_row` per output.
 CONTROL_TOTALS = "control_totals"
 
+# Two moments at which a drill can stop a job that has written all its files.
+BEFORE_RELEASE = "just before the release"
+AFTER_RELEASE = "just after the release"
+
 
 @dataclass(frozen=True)
 class RunResult:
@@ -91,16 +97,25 @@ class Stopped(Exception):
 
 
 class StoppingWarehouse(Warehouse):
-    """The same tables, but the job is stopped when it is about to write one of them."""
+    """The same tables, but the job is stopped at a ``moment``.
+
+    That is the name of a table that it is about to write, or either side of its release.
+    """
 
-    def __init__(self, warehouse: Warehouse, table: str) -> None:
+    def __init__(self, warehouse: Warehouse, moment: str) -> None:
         super().__init__(warehouse.spark, warehouse.root.path)
-        self._stop_at = table
+        self._stop_at = moment
 
-    def new_folder(self, table: str) -> OwnFolder:
+    def new_folder(self, table: str, schema: StructType) -> OwnFolder:
         if table == self._stop_at:
             raise Stopped(f"stopped before writing {table}")
-        return super().new_folder(table)
+        return super().new_folder(table, schema)
+
+    def _publish(self, contents: Any) -> None:
+        if self._stop_at != BEFORE_RELEASE:
+            super()._publish(contents)
+        if self._stop_at in (BEFORE_RELEASE, AFTER_RELEASE):
+            raise Stopped(f"stopped {self._stop_at}")
 
     def _discard(self, release: Release) -> None:
         """Like a killed job, a stopped one leaves its files behind."""

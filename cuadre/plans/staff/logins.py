@@ -109,7 +109,7 @@ def run_employee_logins(
         with warehouse.release() as findings:
             missing = findings.replace(MISSING_IDS, missing)
     written = {LOGINS: logins, MISSING_IDS: missing}
-    return report("employee logins", release, written, rows=logins.count())
+    return report("employee logins", release, written, rows=release.rows(LOGINS))
 
 
 def employee_logins(

@@ -4,6 +4,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+from cuadre.sources.warehouse import restore_databases
+
 SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -19,6 +21,11 @@ SETTINGS = {
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session; the master and the cluster's size come from ``spark-submit``."""
+    """Start or reuse a session; the master and the cluster's size come from ``spark-submit``.
+
+    It can read, by name, the published tables of all databases that earlier sessions have kept.
+    """
     options = {**SETTINGS, **(settings or {})}
-    return SparkSession.builder.appName("cuadre").config(map=options).getOrCreate()
+    spark = SparkSession.builder.appName("cuadre").config(map=options).getOrCreate()
+    restore_databases(spark)
+    return spark

@@ -22,6 +22,15 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{name}")
 
+    @property
+    def uri(self) -> str:
+        """The path in full, as a process with another working folder would need it."""
+        return self._files.makeQualified(self._location).toString()
+
+    def is_folder(self) -> bool:
+        """Whether the path exists and is not a file."""
+        return self._files.isDirectory(self._location)
+
     def contains(self, name: str) -> bool:
         """Whether a file or folder of this name is inside."""
         return self._files.exists(self._entry(name))
@@ -32,6 +41,10 @@ class Folder:
             return []
         return [status.getPath().getName() for status in self._files.listStatus(self._location)]
 
+    def visible_names(self) -> list[str]:
+        """The names that Spark's readers do not pass over."""
+        return [name for name in self.names() if not name.startswith(("_", "."))]
+
     def read_text(self, name: str) -> str:
         """The contents of a small text file."""
         with closing(self._files.open(self._entry(name))) as stream:
@@ -52,10 +65,10 @@ class Folder:
 class OwnFolder(Folder):
     """A new folder with a name that nobody else has. Only such a folder can be removed."""
 
-    def __init__(self, parent: Folder) -> None:
-        self.name = uuid4().hex
+    def __init__(self, parent: Folder, prefix: str = "") -> None:
+        self.name = prefix + uuid4().hex
         super().__init__(parent.spark, f"{parent.path}/{self.name}")
 
-    def remove(self) -> None:
-        """Remove the folder and what this run wrote into it."""
-        self._files.delete(self._location, True)
+    def remove(self, name: str | None = None) -> None:
+        """Remove the folder and what this run wrote into it, or only one of the things inside."""
+        self._files.delete(self._entry(name) if name else self._location, True)

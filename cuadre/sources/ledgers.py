@@ -1,16 +1,53 @@
 """Stored tables that remember which rows were seen, so that a copy counts once however late it is.
 
 Copies collapse inside each task before any shuffle, and only the partitions of a ledger that can
-hold a copy are read. Both functions append the unseen rows, each once, and return them.
+hold a copy are read. Each ``append`` function appends the unseen rows, once, and returns them.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cuadre.operators.changes import new_rows
-from cuadre.sources.warehouse import Release, key_block, partitions_of
+from cuadre.operators.sieves import possible_matches
+from cuadre.sources.warehouse import Release, Warehouse, key_block, partitions_of
+
+# A ledger that is searched by key alone is filed in so many buckets, unless its first load says.
+KEY_BUCKETS = 16
+
+
+def stored_keys(
+    warehouse: Warehouse, table: str, wanted: DataFrame, key: Sequence[str], by: Column
+) -> DataFrame:
+    """A table's keys that are ``wanted``, and perhaps a few more; ``by`` numbers its partitions.
+
+    Only the partitions of the wanted keys are opened, and their other keys never leave the scan.
+    """
+    if not warehouse.has(table):
+        return wanted.select(*key).limit(0)
+    if not all(map(str.isdigit, warehouse.partitions(table))):
+        raise ValueError(f"table {table} in {warehouse.root.path} is not filed by its key")
+    held = warehouse.read(table, partitions_of(wanted, by)).select(*key)
+    return possible_matches(held, wanted, key)
+
+
+def append_new_keys(
+    release: Release, ledger: str, rows: DataFrame, key: Sequence[str], buckets: int = KEY_BUCKETS
+) -> DataFrame:
+    """For stored rows with distinct keys, whose copies may be anywhere in the ledger.
+
+    It is filed by a hash of the whole key, so no account crowds a bucket, and each file is sorted.
+    The first load fixes the number of ``buckets``.
+    """
+    mark = f"{ledger} buckets"
+    buckets = release.warehouse.mark(mark) or buckets
+    release.mark(mark, buckets)
+    release.keep_sorted(ledger, key)
+    bucket = F.pmod(F.xxhash64(*key), F.lit(buckets))
+    held = stored_keys(release.warehouse, ledger, rows, key, bucket)
+    unseen = rows.join(held, list(key), "anti").select(rows.columns)
+    return release.append_partitions(ledger, unseen, bucket)
 
 
 def append_new_ids(release: Release, ledger: str, rows: DataFrame, key: str) -> DataFrame:
@@ -21,23 +58,19 @@ def append_new_ids(release: Release, ledger: str, rows: DataFrame, key: str) ->
 
 
 def append_new_loads(
-    release: Release, ledger: str, rows: DataFrame, key: Sequence[str], *, any_day: bool = False
+    release: Release, ledger: str, rows: DataFrame, key: Sequence[str]
 ) -> DataFrame:
     """For rows with a load time, ``fecha_carga``. Each append is filed by its first and last day.
 
     The copies in one feed share their load time, so only appends with the same days are searched.
-    With ``any_day``, a key is looked for among all stored keys.
     """
     load_day, warehouse = F.to_date("fecha_carga"), release.warehouse
     found = partitions_of(rows, load_day)
     if None in found:
         raise ValueError(f"a row without fecha_carga cannot be filed in {ledger}")
     days = sorted(map(str, found))
-    if any_day:
-        held = warehouse.read_or_empty(ledger, rows.schema)
-    else:
-        spans = [span for span in warehouse.partitions(ledger) if _holds_any(span, days)]
-        held = warehouse.read_or_empty(ledger, rows.schema, spans).where(load_day.isin(days))
+    spans = [span for span in warehouse.partitions(ledger) if _holds_any(span, days)]
+    held = warehouse.read_or_empty(ledger, rows.schema, spans).where(load_day.isin(days))
     return release.append(ledger, new_rows(rows, held, key), "..".join(days[:1] + days[-1:]))
 
 

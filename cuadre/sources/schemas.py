@@ -42,7 +42,16 @@ def _columns(**types: DataType) -> StructType:
 TRANSACTION_KEY = ("nro_tarjeta", "nro_transaccion")
 INSTALMENT_KEY = ("nro_solic_credito", "nro_cuota")
 FLAT_KEY = ("id_edif", "nro_depto")
-BILL_KEY = ("anno_mes_pcgc", *FLAT_KEY)
+PERIOD = "anno_mes_pcgc"
+BILL_KEY = (PERIOD, *FLAT_KEY)
+
+# The tables that can be stored by month, each with the date or period that divides it.
+MONTHLY = {
+    "transaccion_tarjeta_cliente": "fecha_transaccion",
+    "atencion": "fecha_atencion",
+    "gasto_comun": PERIOD,
+    "pago_gasto_comun": PERIOD,
+}
 
 # First name, middle name, paternal and maternal surname in each register of people.
 CUSTOMER_NAMES = ("pnombre", "snombre", "appaterno", "apmaterno")

@@ -40,6 +40,12 @@ def scratch_folder(spark: SparkSession) -> OwnFolder:
     return OwnFolder(_scope.get() or shared_folder(spark))
 
 
+def is_scratch(spark: SparkSession, *paths: str) -> bool:
+    """Whether any of some paths lies in this application's own part of the shared folder."""
+    own = spark.sparkContext.getCheckpointDir()
+    return own is not None and any(own.rpartition("/")[2] in path for path in paths)
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the intermediate tables made inside the block when it ends."""

@@ -2,22 +2,29 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from functools import cached_property
 from os import PathLike
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType, IntegralType, LongType, StructField, StructType
 
 from cuadre.functions.dates import in_span
-from cuadre.sources.schemas import TABLES, WIDE_NUMBERS
+from cuadre.sources.folders import Folder
+from cuadre.sources.layout import partition_name
+from cuadre.sources.listings import Listing, Location
+from cuadre.sources.schemas import MONTHLY, PERIOD, TABLES, WIDE_NUMBERS
 from cuadre.sources.scratch import literal_frame
+from cuadre.sources.warehouse import Release, Warehouse
 
 # The catalog has about a hundred rows. Up to this many, it is fetched once and sent to every task.
 MAX_SMALL_CATALOG_ROWS = 10_000
 
+_EXTRACTS_MARK = "extracts"
+
 
 class SchemaError(ValueError):
     """A source table lacks a declared column or stores it with another type."""
@@ -28,6 +35,8 @@ class Tables:
 
     A table is read from ``<folder>/<name>.parquet``, a file or a folder of files, unless a frame
     is given for it. Frames let the tables come from anywhere else, such as a catalog or JDBC.
+
+    The folder may also be a *store*, which has some tables by month and knows where the others are.
     """
 
     def __init__(
@@ -37,6 +46,7 @@ class Tables:
         self._folder = folder
         self._given = set(frames)
         self._stored = dict(frames)
+        self._listings: dict[str, Listing] = {}
         self._frames = {name: conform(frame, name) for name, frame in frames.items()}
 
     @classmethod
@@ -63,7 +73,7 @@ class Tables:
         the other years are not read.
         """
         start, end = date(first, 1, 1), date((last or first) + 1, 1, 1)
-        day, month = (moment.replace("fecha", unit, 1) for unit in ("dia", "mes"))
+        day, month = moment.replace("fecha", "dia", 1), _month_column(moment)
         rows = self._as_stored(name)
         present = {column.lower() for column in rows.columns}
         if day in present:
@@ -72,18 +82,55 @@ class Tables:
             rows = rows.where(F.col(month).between(start.year * 100, end.year * 100))
         return conform(rows, name).where(in_span(moment, start, end))
 
+    def of_periods(self, name: str, is_wanted: Callable[[Column], Column]) -> DataFrame:
+        """The bills or payments of some periods. A store reads no other month.
+
+        There, all periods that are not valid count as period 0.
+        """
+        rows, month = self._as_stored(name), _month_column(PERIOD)
+        if month in rows.columns:
+            rows = rows.where(is_wanted(F.col(month)))
+        return conform(rows, name).where(is_wanted(F.col(PERIOD)))
+
+    def pin(self, *names: str) -> None:
+        """List the files of some tables now, once for both their rows and their fingerprint.
+
+        Call it before taking any rows of them. Files that land later are left to other ``Tables``.
+        """
+        with ThreadPoolExecutor() as pool:
+            list(pool.map(self.listing, names))
+
+    def listing(self, name: str) -> Listing | None:
+        """The files that a table is pinned to; ``None`` if it was given as a frame."""
+        if name in self._given:
+            return None
+        if name not in self._listings:
+            listing = Listing.of(self._locate(name))
+            self._stored[name] = self._with_month(name, listing.read())
+            self._frames[name] = conform(self._stored[name], name)
+            self._listings[name] = listing
+        return self._listings[name]
+
     def fingerprint(self, *names: str) -> str | None:
-        """A text that changes with the place, size or time of any file of these tables.
+        """A text that stands for the very files that these tables are pinned to.
 
         It is ``None`` if one of them was given as a frame, whose changes cannot be seen.
         """
         if self._given.intersection(names):
             return None
-        paths = [self._path(name) for name in names]
-        listing = self.spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
-        digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
-        files, combined = listing.agg(F.count("*"), digest).first()
-        return f"{files} files, {combined}"
+        self.pin(*names)
+        return " ".join(self._listings[name].fingerprint for name in names)
+
+    @cached_property
+    def store(self) -> Warehouse | None:
+        """The store that the folder is, if it is one."""
+        warehouse = None if self._folder is None else Warehouse(self.spark, self._folder)
+        return warehouse if warehouse and warehouse.mark(_EXTRACTS_MARK) else None
+
+    def note_as_extracts(self, release: Release) -> None:
+        """Make a warehouse a store, whose other tables are read from where these are."""
+        folder = self._extracts()
+        release.mark(_EXTRACTS_MARK, {"folder": folder and Folder(self.spark, folder).uri})
 
     @cached_property
     def small_catalog(self) -> DataFrame | None:
@@ -99,6 +146,7 @@ class Tables:
         replaced._given |= self._given
         replaced._stored = self._stored | replaced._stored
         replaced._frames = self._frames | replaced._frames
+        replaced._listings = dict(self._listings)
         if "catalogo" not in frames and "small_catalog" in vars(self):
             replaced.small_catalog = self.small_catalog
         return replaced
@@ -110,18 +158,38 @@ class Tables:
 
     def _as_stored(self, name: str) -> DataFrame:
         if name not in self._stored:
-            self._stored[name] = self.spark.read.parquet(self._path(name))
+            self._stored[name] = self._with_month(name, self._locate(name).read())
         return self._stored[name]
 
-    def _path(self, name: str) -> str:
-        if self._folder is None:
+    def _is_monthly(self, name: str) -> bool:
+        return self.store is not None and self.store.has(monthly_table(name))
+
+    def _with_month(self, name: str, rows: DataFrame) -> DataFrame:
+        if not self._is_monthly(name):
+            return rows
+        return rows.withColumn(_month_column(MONTHLY[name]), partition_name().try_cast("int"))
+
+    def _locate(self, name: str) -> Location:
+        if self._is_monthly(name):
+            base, months = self.store.locate(monthly_table(name))
+            return Location(self.spark, months, base)
+        if self._extracts() is None:
             raise KeyError(f"neither a frame nor a folder was given for table {name}")
-        return f"{self._folder}/{name}.parquet"
+        place = Folder(self.spark, f"{self._extracts()}/{name}.parquet")
+        return Location(self.spark, [place.path], place.path if place.is_folder() else None)
+
+    def _extracts(self) -> str | PathLike | None:
+        return self.store.mark(_EXTRACTS_MARK)["folder"] if self.store else self._folder
 
 
 Source = str | PathLike | Tables
 
 
+def monthly_table(name: str) -> str:
+    """The name under which a store has a source table, apart from any job's table of its name."""
+    return f"source_{name}"
+
+
 def conform(frame: DataFrame, name: str) -> DataFrame:
     """Keep the declared columns of table ``name``, failing on a missing or mistyped one."""
     stored = {field.name.lower(): field.dataType for field in frame.schema}
@@ -139,6 +207,11 @@ def conform(frame: DataFrame, name: str) -> DataFrame:
     return frame.to(wanted)
 
 
+def _month_column(divider: str) -> str:
+    """``mes_X`` for the date ``fecha_X`` and for the period ``anno_mes_X``."""
+    return divider.replace("fecha", "mes", 1).removeprefix("anno_")
+
+
 def _read_as(stored: DataType, declared: StructField) -> DataType | None:
     kind, wide = declared.dataType, WIDE_NUMBERS.get(declared.name)
     # Partition folders give their numbers the narrowest integer type that fits.

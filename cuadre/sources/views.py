@@ -1,37 +1,83 @@
-"""SQL views of Parquet folders.
+"""SQL views that look up a table's current release each time they are read.
 
-A view in a database is seen by every session that shares the catalog, and outlives the application
-if the catalog is a metastore. A temporary view needs no catalog and belongs to its session.
-"""
+Such a view scans all versions of the table, but skips the folders that the highest release does not
+list. Its text never has to change with the rows. So the one file that publishes a release also
+switches all the views, and no stop can leave one behind.
 
-from collections.abc import Sequence
+A metastore keeps views for later sessions. Without one, a small note in ``spark.sql.warehouse.dir``
+says which folder each database shows, and a new session declares the views again.
+"""
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from cuadre.sources.folders import Folder
+from cuadre.sources.layout import PART, RELEASES, VERSION, columns_folder, release_file
+
+
+def database_statement(database: str, root: Folder) -> str:
+    """SQL that makes sure of a database."""
+    location = text_literal(f"{root.uri}/_database")
+    return f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION {location}"
 
 
-def create_database(spark: SparkSession, database: str, location: str) -> None:
-    """Make sure that a database exists."""
-    path = location.replace("\\", "\\\\").replace("'", "\\'")
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION '{path}'")
+def view_statement(database: str, table: str, schema: StructType, root: Folder, since: int) -> str:
+    """SQL that declares the view of a table, which holds for all releases from ``since`` on.
 
+    The releases are listed before the table's files, so the files of the release found are there.
+    If the table is ever published with other columns, the view fails until it is declared again.
+    """
+    columns = columns_folder(schema)
+    listed = text_literal(f"folders struct<{quoted(table)}: map<string, array<string>>>")
+    outdated = text_literal(f"the columns of {table} have changed; declare its view again")
+    return f"""CREATE OR REPLACE VIEW {quoted(database)}.{quoted(table)} AS
+WITH latest AS (
+    SELECT from_json(max_by(value, _metadata.file_name), {listed}) AS contents
+    FROM text.{quoted(f"{root.uri}/{RELEASES}")}
+    WHERE _metadata.file_name >= '{release_file(since)}'
+), published AS (
+    SELECT transform(flatten(map_values(contents.folders.{quoted(table)})),
+        folder -> if(startswith(folder, '{columns}/'), folder, raise_error({outdated}))) AS folders
+    FROM latest
+)
+SELECT {", ".join(map(quoted, schema.names))}
+FROM parquet.{quoted(f"{root.uri}/{table}/{columns}")}
+WHERE array_contains((SELECT folders FROM published),
+    concat('{columns}/{VERSION}=', {VERSION}, '/{PART}=', {PART}))"""
 
-def replace_view(
-    database: str | None, name: str, schema: StructType, home: Folder, folders: Sequence[str]
-) -> None:
-    """Point a view at exactly these folders inside ``home``; without any, it has no rows."""
-    if folders:
-        rows = "SELECT * FROM parquet." + quoted(f"{home.path}/{{{','.join(folders)}}}")
-    else:
-        types = {quoted(field.name): field.dataType.simpleString() for field in schema}
-        nulls = (f"CAST(NULL AS {kind}) AS {column}" for column, kind in types.items())
-        rows = f"SELECT {', '.join(nulls)} WHERE false"
-    view = f"VIEW {quoted(database)}." if database else "TEMPORARY VIEW "
-    home.spark.sql(f"CREATE OR REPLACE {view}{quoted(name)} AS {rows}")
+
+def note_database(database: str, root: Folder) -> None:
+    """Tell later sessions with the same SQL warehouse which folder a database shows."""
+    notes = _notes(root.spark) / database
+    if _latest_note(notes) != root.uri:
+        notes.create_text(str(len(_numbers(notes))), root.uri)
+
+
+def noted_databases(spark: SparkSession) -> dict[str, str]:
+    """The folder that each database was last noted to show."""
+    notes = _notes(spark)
+    roots = {database: _latest_note(notes / database) for database in notes.names()}
+    return {database: root for database, root in roots.items() if root}
 
 
 def quoted(name: str) -> str:
     """A name as an SQL identifier."""
     return "`" + name.replace("`", "``") + "`"
+
+
+def text_literal(text: str) -> str:
+    """A text as an SQL literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _notes(spark: SparkSession) -> Folder:
+    return Folder(spark, spark.conf.get("spark.sql.warehouse.dir")) / "_cuadre_databases"
+
+
+def _numbers(notes: Folder) -> list[int]:
+    return [int(name) for name in notes.names() if name.isdigit()]
+
+
+def _latest_note(notes: Folder) -> str | None:
+    numbers = _numbers(notes)
+    return notes.read_text(str(max(numbers))) if numbers else None

@@ -2,35 +2,34 @@
 
 Overwriting a Parquet folder destroys the old table before the new one is complete, and cannot cover
 two tables. So a job writes into new folders and then adds one small file, a *release*, that lists
-the folders of every table::
+the folders of every table (:mod:`cuadre.sources.layout`).
 
-    <root>/<table>/<unique name>/[part=<partition>/]*.parquet
-    <root>/_releases/0000000007.json
-
-Readers follow the highest release. A run that fails, is refused or is killed adds none, and so
-changes nothing. Published files are never altered or removed. One job writes at a time. Views make
-the tables readable by name in plain SQL.
+Readers follow the highest release, and so do the tables' SQL views. A run that fails, is refused or
+is killed adds none, and so changes nothing. Published files are never altered. One job writes at a
+time.
 """
 
 from __future__ import annotations
 
 import copy
 import json
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from datetime import date
 from os import PathLike
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cuadre.functions.money import truncated_blocks
+from cuadre.sources import layout, views
+from cuadre.sources.buckets import read_bucketed, write_bucketed
 from cuadre.sources.folders import Folder, OwnFolder
-from cuadre.sources.scratch import literal_frame, scratch_folder
-from cuadre.sources.views import create_database, replace_view
+from cuadre.sources.retention import Retention, Version
+from cuadre.sources.scratch import is_scratch, literal_frame, scratch_folder
 
 Output = str | PathLike | None
 Partition = int | str | date
@@ -41,7 +40,6 @@ FOLDERS_PER_MERGE = 16
 _KEY_PARTITIONS = 1024
 _DATABASE_MARK = "sql database"
 _WHOLE = "all"
-_PARTITION_COLUMN = "part"
 
 
 class ConcurrentReleaseError(RuntimeError):
@@ -55,17 +53,39 @@ class _Contents:
     folders: dict[str, dict[str, list[str]]] = field(default_factory=dict)
     marks: dict[str, Any] = field(default_factory=dict)
     appends: dict[str, dict[str, int]] = field(default_factory=dict)
+    sort_keys: dict[str, list[str]] = field(default_factory=dict)
+    buckets: dict[str, tuple[str, int]] = field(default_factory=dict)
+    # A folder with an empty file, from which SQL learns the columns of a table without partitions.
+    blanks: dict[str, str] = field(default_factory=dict)
+
+    def schema(self, table: str) -> StructType:
+        return StructType.fromJson(self.schemas[table])
+
+    def listed(self, table: str) -> set[str]:
+        held = {folder for some in self.folders.get(table, {}).values() for folder in some}
+        return held | {self.blanks[table]} if table in self.blanks else held
 
 
 class Warehouse:
-    """The published tables under one folder; without a folder, under a new scratch folder."""
+    """The published tables under one folder; without a folder, under a new scratch folder.
+
+    With ``keep_releases``, the folders written through this object are removed once so many
+    releases have done without them. A frame read from an older release then fails.
+    """
 
-    def __init__(self, spark: SparkSession, root: Output = None) -> None:
+    def __init__(
+        self, spark: SparkSession, root: Output = None, keep_releases: int | None = None
+    ) -> None:
         self.spark = spark
         self.root = scratch_folder(spark) if root is None else Folder(spark, root)
-        self._releases = self.root / "_releases"
+        self._releases = self.root / layout.RELEASES
+        self._retention = None if keep_releases is None else Retention(keep_releases)
         self._known: _Contents | None = None
-        self._viewed: dict[tuple[str | None, str], list[str]] = {}
+        self._viewed: dict[tuple[str, str], dict] = {}
+
+    def tables(self) -> list[str]:
+        """The names of the published tables."""
+        return list(self._latest().schemas)
 
     def has(self, table: str) -> bool:
         """Whether the table was ever published."""
@@ -77,13 +97,16 @@ class Warehouse:
 
     def read(self, table: str, partitions: Iterable[Partition] | None = None) -> DataFrame:
         """The table, or some partitions of it, as published now. Later releases don't alter it."""
-        contents = self._latest()
+        contents, home = self._latest(), self.root / table
         if table not in contents.schemas:
             raise KeyError(f"table {table} is not published in {self.root.path}")
-        stored = contents.folders[table]
+        stored, schema = contents.folders[table], contents.schema(table)
         names = stored if partitions is None else set(map(str, partitions))
         folders = [folder for name in names for folder in stored.get(name, [])]
-        return _scan(self.root / table, folders, StructType.fromJson(contents.schemas[table]))
+        if folders and table in contents.buckets:
+            path = f"{home.uri}/{folders[0]}"
+            return read_bucketed(self.spark, path, schema, *contents.buckets[table])
+        return _scan(home, folders, schema)
 
     def read_or_empty(
         self, table: str, schema: StructType | str, partitions: Iterable[Partition] | None = None
@@ -93,31 +116,53 @@ class Warehouse:
             return self.read(table, partitions)
         return literal_frame(self.spark, [], schema)
 
+    def locate(self, table: str) -> tuple[str, list[str]]:
+        """The folder of a table's versions, and those folders in it that are published now."""
+        contents, home = self._latest(), f"{self.root.path}/{table}"
+        folders = [f"{home}/{folder}" for folder in sorted(contents.listed(table))]
+        return f"{home}/{layout.columns_folder(contents.schema(table))}", folders
+
     def mark(self, name: str) -> Any:
         """The progress that a job recorded under this name, or ``None``."""
         return self._latest().marks.get(name)
 
     def unused_folders(self, table: str) -> list[str]:
-        """Superseded and abandoned folders of a table, for a retention policy to expire."""
-        partitions = self._latest().folders.get(table, {}).values()
-        used = {folder.partition("/")[0] for folders in partitions for folder in folders}
-        home = self.root / table
-        return sorted(f"{home.path}/{name}" for name in home.names() if name not in used)
+        """Superseded and abandoned folders of a table, for a retention policy to expire.
 
-    def register_views(self, database: str | None = None) -> None:
-        """Give each table a view of what is published now: in a database, or else temporary."""
+        Ask while no job is writing, since a job's new folders look abandoned until it publishes.
+        """
+        listed, home = self._latest().listed(table), self.root / table
+        above = {folder.rsplit("/", cuts)[0] for folder in listed for cuts in (1, 2)}
+
+        def unused(folder: str) -> Iterator[str]:
+            if folder in above - listed:
+                for name in (home / folder).visible_names():
+                    yield from unused(f"{folder}/{name}")
+            elif folder not in listed:
+                yield f"{home.path}/{folder}"
+
+        return sorted(path for name in home.visible_names() for path in unused(name))
+
+    def view_statements(self, database: str) -> list[str]:
+        """SQL by which any Spark session can read the tables, now and later, by their names."""
         contents = self._latest()
+        return [
+            views.database_statement(database, self.root),
+            *(self._view_statement(database, table, contents) for table in contents.schemas),
+        ]
+
+    def register_views(self, database: str | None = None) -> None:
+        """Give each table a view: a lasting one in a database, or a temporary one as it is now."""
         if database:
-            create_database(self.spark, database, (self.root / "_database").path)
-        for table, schema in contents.schemas.items():
-            folders = [name for held in contents.folders[table].values() for name in held]
-            if self._viewed.get((database, table)) != folders:
-                columns = StructType.fromJson(schema)
-                replace_view(database, table, columns, self.root / table, folders)
-                self._viewed[database, table] = folders
+            self._declare_views(database, self._latest(), self.tables())
+        else:
+            for table in self.tables():
+                self.read(table).createOrReplaceTempView(views.quoted(table))
 
     def keep_views_in(self, database: str) -> None:
-        """Register views in a database, and have every later release of any job renew them."""
+        """Register views in a database, also for later jobs' tables and for later sessions."""
+        if not is_scratch(self.spark, self.root.path):
+            views.note_database(database, self.root)
         if self.mark(_DATABASE_MARK) != database:
             with self.release() as release:
                 release.mark(_DATABASE_MARK, database)
@@ -126,42 +171,67 @@ class Warehouse:
     @contextmanager
     def release(self) -> Iterator[Release]:
         """Publish all that the block writes when it ends, unless it fails or refuses."""
-        contents = copy.deepcopy(self._latest())
+        before = self._latest()
+        contents = copy.deepcopy(before)
         release = Release(self, contents)
         try:
             yield release
         except Exception:
             self._discard(release)
             raise
+        if self._retention:
+            self._retention.watch(release.written)
         if not release.refusals:
-            contents.number += 1
-            try:
-                self._releases.create_text(_file(contents.number), json.dumps(asdict(contents)))
-            except FileExistsError as error:
-                raise ConcurrentReleaseError(f"{self.root.path} changed; run again") from error
             if database := contents.marks.get(_DATABASE_MARK):
+                # A new table's view shows no rows until the release, and all from then on.
+                self._declare_views(database, contents, contents.schemas.keys() - before.schemas)
+            self._publish(contents)
+            if database:
                 self.register_views(database)
+            if self._retention:
+                self._retention.expire(contents.number, contents.listed)
 
-    def new_folder(self, table: str) -> OwnFolder:
+    def new_folder(self, table: str, schema: StructType) -> OwnFolder:
         """A place for new files of a table, which no reader looks at before they are released."""
-        return OwnFolder(self.root / table)
+        return OwnFolder(self.root / table / layout.columns_folder(schema), layout.VERSION_PREFIX)
+
+    def _publish(self, contents: _Contents) -> None:
+        contents.number += 1
+        name = layout.release_file(contents.number)
+        try:
+            self._releases.create_text(name, json.dumps(asdict(contents)))
+        except FileExistsError as error:
+            raise ConcurrentReleaseError(f"{self.root.path} changed; run again") from error
 
     def _discard(self, release: Release) -> None:
-        for folder in release.written:
-            folder.remove()
+        for version in release.written:
+            version.folder.remove()
+
+    def _declare_views(self, database: str, contents: _Contents, tables: Iterable[str]) -> None:
+        if not any(database == viewed for viewed, _ in self._viewed):
+            self.spark.sql(views.database_statement(database, self.root))
+        for table in tables:
+            if self._viewed.get((database, table)) != contents.schemas[table]:
+                self.spark.sql(self._view_statement(database, table, contents))
+                self._viewed[database, table] = contents.schemas[table]
+
+    def _view_statement(self, database: str, table: str, contents: _Contents) -> str:
+        schema = contents.schema(table)
+        return views.view_statement(database, table, schema, self.root, contents.number)
 
     def _latest(self) -> _Contents:
+        known = self._known or _Contents()
         if self._known is None:
-            self._known = _Contents()
             stems = (name.removesuffix(".json") for name in self._releases.names())
             number = max((int(stem) for stem in stems if stem.isdigit()), default=0)
         else:
-            number = self._known.number
-            while self._releases.contains(_file(number + 1)):
+            number = known.number
+            while self._releases.contains(layout.release_file(number + 1)):
                 number += 1
-        if number != self._known.number:
-            self._known = _Contents(**json.loads(self._releases.read_text(_file(number))))
-        return self._known
+        if number != known.number:
+            known = _Contents(**json.loads(self._releases.read_text(layout.release_file(number))))
+        self._known = known
+        return known
 
 
 class Release:
@@ -170,14 +240,26 @@ class Release:
     def __init__(self, warehouse: Warehouse, contents: _Contents) -> None:
         self.warehouse = warehouse
         self.refusals: list[str] = []
-        self.written: list[OwnFolder] = []
+        self.written: list[Version] = []
         self._contents = contents
-
-    def replace(self, table: str, rows: DataFrame) -> DataFrame:
-        """Replace the whole table."""
-        self._contents.schemas.pop(table, None)
-        self._contents.folders.pop(table, None)
-        return self.append(table, rows)
+        self._measures: dict[str, dict[str, Column]] = {}
+        self._observations: dict[str, Observation] = {}
+
+    def replace(self, table: str, rows: DataFrame, by: Column | None = None) -> DataFrame:
+        """Replace the whole table; with ``by``, in the partitions that it puts the rows in."""
+        self._forget(table)
+        return self.append(table, rows) if by is None else self.append_partitions(table, rows, by)
+
+    def replace_in_buckets(self, table: str, rows: DataFrame, key: str, buckets: int) -> DataFrame:
+        """Replace a dimension, which has one row per key, so that joins need not shuffle it."""
+        self._forget(table)
+        version = self._open(table, rows)
+        folder = self._list_part(version, _WHOLE)
+        path = f"{self.warehouse.root.uri}/{table}/{folder}"
+        write_bucketed(self._observed(table, rows.repartition(buckets, key)), path, key, buckets)
+        self._add(table, {_WHOLE: folder})
+        self._contents.buckets[table] = key, buckets
+        return self._read(table, [folder])
 
     def append(self, table: str, rows: DataFrame, partition: Partition = _WHOLE) -> DataFrame:
         """Add rows to a table, or to one of its partitions.
@@ -186,18 +268,19 @@ class Release:
         the times that a row is rewritten, grow only with the logarithm of its batches.
         """
         name = str(partition)
-        folder = self._write(table, rows)
+        folder = self._write(table, self._observed(table, rows), name)
         if due := self._add(table, {name: folder}):
-            merged = self._write(table, self._read(table, due).hint("rebalance"))
+            merged = self._write(table, self._read(table, due).hint("rebalance"), name)
             self._contents.folders[table][name].append(merged)
         return self._read(table, [folder])
 
     def append_partitions(self, table: str, rows: DataFrame, by: Column) -> DataFrame:
         """:meth:`append` rows, in one pass, to the partitions that ``by`` puts them in."""
-        folders = self._write_partitions(table, rows, by)
+        folders = self._write_partitions(table, self._observed(table, _labelled(rows, by)))
         if due := self._add(table, folders):
-            for name, merged in self._write_partitions(table, self._read(table, due), by).items():
-                self._contents.folders[table][name].append(merged)
+            merged = self._write_partitions(table, _labelled(self._read(table, due), by))
+            for name, folder in merged.items():
+                self._contents.folders[table][name].append(folder)
         return self._read(table, folders.values())
 
     def replace_partition(self, table: str, rows: DataFrame, partition: Partition) -> DataFrame:
@@ -212,12 +295,28 @@ class Release:
 
         The partitions named in ``clearing`` are replaced even if they get no row.
         """
-        folders = self._write_partitions(table, rows, by)
+        folders = self._write_partitions(table, self._observed(table, _labelled(rows, by)))
         for partition in (*clearing, *folders):
             self._contents.folders[table].pop(str(partition), None)
         self._add(table, folders)
         return self._read(table, folders.values())
 
+    def keep_sorted(self, table: str, key: Sequence[str]) -> None:
+        """Sort every file of a table from now on, so that a search for a key skips most pages."""
+        self._contents.sort_keys[table] = list(key)
+
+    def measure(self, table: str, **aggregates: Column) -> None:
+        """Have the next write of a table take some :meth:`figures` beside its number of rows."""
+        self._measures[table] = aggregates
+
+    def figures(self, table: str) -> dict[str, Any]:
+        """The ``rows`` and measures of a table's last write, taken as it went and by no new job."""
+        return self._observations[table].get
+
+    def rows(self, table: str) -> int:
+        """How many rows a table's last write had."""
+        return self.figures(table)["rows"]
+
     def mark(self, name: str, progress: Any) -> None:
         """Record a job's progress, as any JSON value, together with the tables."""
         self._contents.marks[name] = progress
@@ -226,18 +325,39 @@ class Release:
         """Keep the published tables. What was written stays readable for inspection."""
         self.refusals.append(reason)
 
-    def _write(self, table: str, rows: DataFrame) -> str:
-        folder = self._open(table, rows)
-        rows.write.parquet(folder.path)
-        return folder.name
-
-    def _write_partitions(self, table: str, rows: DataFrame, by: Column) -> dict[str, str]:
-        """Rebalancing gives a small partition one file, and splits a large one."""
-        folder, prefix = self._open(table, rows), f"{_PARTITION_COLUMN}="
-        labelled = rows.withColumn(_PARTITION_COLUMN, by).hint("rebalance", _PARTITION_COLUMN)
-        labelled.write.partitionBy(_PARTITION_COLUMN).parquet(folder.path)
-        written = (name for name in folder.names() if name.startswith(prefix))
-        return {name.removeprefix(prefix): f"{folder.name}/{name}" for name in written}
+    def _forget(self, table: str) -> None:
+        contents = self._contents
+        for facts in (contents.schemas, contents.folders, contents.buckets, contents.blanks):
+            facts.pop(table, None)
+
+    def _observed(self, table: str, rows: DataFrame) -> DataFrame:
+        """No shuffle may follow: only in the last stage does a task that runs again count once."""
+        measures = {"rows": F.count("*"), **self._measures.pop(table, {})}
+        observation = self._observations[table] = Observation()
+        return rows.observe(observation, *(one.alias(name) for name, one in measures.items()))
+
+    def _write(self, table: str, rows: DataFrame, partition: str) -> str:
+        folder = self._list_part(self._open(table, rows), partition)
+        if key := self._contents.sort_keys.get(table):
+            rows = rows.sortWithinPartitions(*key)
+        rows.write.parquet(f"{self.warehouse.root.path}/{table}/{folder}")
+        return folder
+
+    def _write_partitions(self, table: str, labelled: DataFrame) -> dict[str, str]:
+        version = self._open(table, labelled.drop(layout.PART))
+        if key := self._contents.sort_keys.get(table):
+            labelled = labelled.sortWithinPartitions(layout.PART, *key)
+        labelled.write.partitionBy(layout.PART).parquet(version.folder.path)
+        names = [name.removeprefix(layout.PART_PREFIX) for name in version.folder.visible_names()]
+        if not names and table not in self._contents.blanks:
+            self._contents.blanks[table] = self._write(table, self._read(table, []), "")
+        return {name: self._list_part(version, name) for name in names}
+
+    def _list_part(self, version: Version, partition: str) -> str:
+        columns = layout.columns_folder(self._contents.schema(version.table))
+        folder = f"{columns}/{version.folder.name}/{layout.part_folder(partition)}"
+        version.parts.add(folder)
+        return folder
 
     def _add(self, table: str, folders: dict[str, str]) -> list[str]:
         """List one more folder for some partitions; take out and return those due for merging."""
@@ -255,19 +375,30 @@ class Release:
         return due
 
     def _read(self, table: str, folders: Iterable[str]) -> DataFrame:
-        schema = StructType.fromJson(self._contents.schemas[table])
-        return _scan(self.warehouse.root / table, list(folders), schema)
+        return _scan(self.warehouse.root / table, list(folders), self._contents.schema(table))
 
-    def _open(self, table: str, rows: DataFrame) -> OwnFolder:
-        schema = self._contents.schemas.setdefault(table, rows.schema.toNullable().jsonValue())
-        expected, offered = StructType.fromJson(schema).simpleString(), rows.schema.simpleString()
-        if offered != expected:
+    def _open(self, table: str, rows: DataFrame) -> Version:
+        self._contents.schemas.setdefault(table, rows.schema.toNullable().jsonValue())
+        schema, offered = self._contents.schema(table), rows.schema.simpleString()
+        if offered != (expected := schema.simpleString()):
             raise ValueError(f"table {table} holds {expected}, but was offered {offered}")
+        if table in self._contents.buckets:
+            raise ValueError(f"table {table} is in buckets, and can only be replaced whole")
+        _refuse_reserved(rows)
         self._contents.folders.setdefault(table, {})
-        self.written.append(self.warehouse.new_folder(table))
+        self.written.append(Version(table, self.warehouse.new_folder(table, schema)))
         return self.written[-1]
 
 
+def restore_databases(spark: SparkSession) -> None:
+    """Declare the views that earlier sessions kept and that this session's catalog lacks."""
+    for database, root in views.noted_databases(spark).items():
+        warehouse = Warehouse(spark, root)
+        if warehouse.mark(_DATABASE_MARK) == database:
+            if not spark.catalog.databaseExists(views.quoted(database)):
+                warehouse.register_views(database)
+
+
 def key_block(key: str, size: int = 1_000_000) -> Column:
     """A partition for a numeric key: blocks of ``size`` keys, dealt over 1,024 partitions at most.
 
@@ -281,8 +412,15 @@ def partitions_of(rows: DataFrame, by: Column) -> list[Partition]:
     return [partition for (partition,) in rows.select(by).distinct().collect()]
 
 
-def _file(number: int) -> str:
-    return f"{number:010d}.json"
+def _labelled(rows: DataFrame, by: Column) -> DataFrame:
+    """Rebalancing gives a small partition one file, and splits a large one."""
+    _refuse_reserved(rows)
+    return rows.withColumn(layout.PART, layout.part_value(by)).hint("rebalance", layout.PART)
+
+
+def _refuse_reserved(rows: DataFrame) -> None:
+    if taken := {layout.PART, layout.VERSION} & {name.lower() for name in rows.columns}:
+        raise ValueError(f"a published table cannot have a column called {min(taken)}")
 
 
 def _scan(home: Folder, folders: list[str], schema: StructType) -> DataFrame:

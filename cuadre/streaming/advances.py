@@ -9,18 +9,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cuadre.functions.aggregates import total
 from cuadre.functions.periods import period_label, period_of
-from cuadre.operators.joins import lookup
+from cuadre.operators.joins import for_repeated_lookups, lookup
+from cuadre.plans.cards.holders import card_holders
 from cuadre.plans.cards.levy import as_levy_detail, levy_category, with_levy
 from cuadre.plans.cards.transactions import (
     TRANSACTIONS,
     advance_types,
-    card_holders,
     dated,
     of_types,
     transaction_month,
 )
 from cuadre.sources.schemas import TRANSACTION_KEY
-from cuadre.sources.scratch import materialize
 from cuadre.sources.tables import Tables
 from cuadre.sources.warehouse import Release, Warehouse, partitions_of
 from cuadre.streaming.feeds import Feed
@@ -46,7 +45,7 @@ BURST_ADVANCES = 3
 
 def start_advance_levy(tables: Tables, feed: Feed, warehouse: Warehouse) -> StreamingQuery:
     """Levy each advance by first-match rules or set it aside, and add it to the monthly summary."""
-    holders = materialize(card_holders(tables))
+    holders = for_repeated_lookups(card_holders(tables), "nro_tarjeta")
     is_levied = F.col("aporte_sbif").isNotNull()
     figures = {
         "levied": F.count_if(is_levied),

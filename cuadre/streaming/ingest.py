@@ -8,11 +8,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cuadre.functions.aggregates import total
 from cuadre.functions.rules import first_match
-from cuadre.operators.joins import lookup
-from cuadre.plans.cards.transactions import TRANSACTIONS, card_holders, with_type
+from cuadre.operators.joins import for_repeated_lookups, lookup
+from cuadre.plans.cards.holders import card_holders
+from cuadre.plans.cards.transactions import TRANSACTIONS, with_type
 from cuadre.sources.ledgers import append_new_loads
 from cuadre.sources.schemas import TRANSACTION_KEY
-from cuadre.sources.scratch import materialize
 from cuadre.sources.tables import Tables
 from cuadre.sources.warehouse import Release, Warehouse
 from cuadre.streaming.feeds import Feed, start_stream
@@ -41,7 +41,7 @@ def start_card_stream(
 
 def start_transaction_ingest(tables: Tables, feed: Feed, warehouse: Warehouse) -> StreamingQuery:
     """Store each transaction once: with its customer if it is usable, else with its fault."""
-    holders = materialize(card_holders(tables).select("nro_tarjeta", "numrun"))
+    holders = for_repeated_lookups(card_holders(tables).drop("dvrun"), "nro_tarjeta")
     faults = [
         (F.col("fecha_transaccion").isNull(), "no_date"),
         (F.col("numrun").isNull(), "no_customer"),

@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cuadre.functions.aggregates import total
-from cuadre.operators.joins import lookup
+from cuadre.operators.joins import for_repeated_lookups, lookup
 from cuadre.operators.ordering import in_ranges, top_per_group, with_earlier_sums
 from cuadre.operators.summaries import for_each
-from cuadre.plans.cards.points import PointsRules, programme_members
-from cuadre.plans.cards.transactions import TRANSACTIONS, card_holders, dated, with_type
+from cuadre.plans.cards.points import PointsRules, member_cards
+from cuadre.plans.cards.transactions import TRANSACTIONS, dated, with_type
 from cuadre.sources.schemas import TRANSACTION_KEY
 from cuadre.sources.scratch import materialize
 from cuadre.sources.tables import Tables
@@ -44,8 +44,8 @@ def start_card_points(
     Spending and blocks are plain sums, and the points follow from the two. So a change of tier
     reprices the whole year without reading any earlier transaction.
     """
-    members = programme_members(tables, rules).select("numrun", "earns_bonus")
-    holders = materialize(card_holders(tables, members))
+    cards = member_cards(tables, rules).select("nro_tarjeta", "numrun", "earns_bonus")
+    holders = for_repeated_lookups(cards, "nro_tarjeta")
     year = F.year("fecha_transaccion").alias("points_year")
 
     def store(batch: DataFrame, release: Release) -> None:
@@ -106,8 +106,8 @@ def start_tier_crossings(
     A late transaction can move or undo a crossing, so the years of the customers in a batch are
     replayed. Those that had reached the top tier before their new transactions are spared that.
     """
-    bonus_customers = programme_members(tables, rules).where("earns_bonus").select("numrun")
-    holders = materialize(card_holders(tables, bonus_customers))
+    cards = member_cards(tables, rules).where("earns_bonus").select("nro_tarjeta", "numrun")
+    holders = for_repeated_lookups(cards, "nro_tarjeta")
     thresholds, block = [tier.low for tier in rules.tiers], _customer_block()
 
     def store(batch: DataFrame, release: Release) -> None:

@@ -1,10 +1,13 @@
 """Helpers shared by the tests: small tables, and comparison of a query with its SQL."""
 
 import math
-from collections.abc import Callable, Iterator, Mapping, Sequence
+import os
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from decimal import Decimal
 from pathlib import Path
+from urllib.parse import unquote, urlparse
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -80,6 +83,48 @@ def count_scans(tables: Tables, name: str) -> tuple[Tables, Callable[[], float]]
     return tables.replacing(**{name: tables[name].where(tick())}), lambda: read.value / rows
 
 
+def local_path(uri: str) -> Path:
+    """A local file that Spark has named."""
+    return Path(unquote(urlparse(uri).path))
+
+
+@contextmanager
+def unreadable(files: Iterable[Path]) -> Iterator[None]:
+    """Deliberately fill files with zeros inside a block. They keep their size and time."""
+    saved = {file: (file.read_bytes(), file.stat()) for file in files}
+
+    def fill(contents: Callable[[bytes], bytes]) -> None:
+        for file, (data, status) in saved.items():
+            file.write_bytes(contents(data))
+            os.utime(file, ns=(status.st_atime_ns, status.st_mtime_ns))
+
+    assert saved
+    fill(lambda data: bytes(len(data)))
+    yield
+    fill(bytes)
+
+
+@contextmanager
+def spark_jobs(spark: SparkSession) -> Iterator[list[int]]:
+    """A list that, when the block ends, has the ids of the Spark jobs started in it."""
+    context, group, ids = spark.sparkContext, uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield ids
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    ids += context.statusTracker().getJobIdsForGroup(group)
+
+
+def shuffled_rows(spark: SparkSession, jobs: Iterable[int]) -> int:
+    """How many rows some jobs have written to shuffles."""
+    context = spark.sparkContext
+    stages = {stage for job in jobs for stage in context.statusTracker().getJobInfo(job).stageIds}
+    finished = map(context._jsc.sc().statusStore().lastStageAttempt, stages)
+    return sum(stage.shuffleWriteRecords() for stage in finished)
+
+
 def run_sql(sql: str, folder: Path) -> pa.Table:
     """Run DuckDB SQL over the source tables in a folder."""
     with duckdb.connect() as database:

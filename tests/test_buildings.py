@@ -3,11 +3,13 @@
 import os
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from cuadre.plans.buildings.bills import BILLS, PERIOD
+from cuadre.plans.buildings.bills import BILLS, PAYMENTS, PERIOD
 from cuadre.plans.buildings.notices import (
+    BILL_FILES,
     FINE,
     INVALID_BILLS,
     NOTICES,
@@ -16,8 +18,10 @@ from cuadre.plans.buildings.notices import (
     run_fee_notice_merge,
     run_fee_period,
 )
+from cuadre.plans.published import billed_periods_report, fined_bills_report
 from cuadre.plans.runs import Stopped, StoppingWarehouse
-from tests.support import make_tables, on_disk, records, rows_of
+from cuadre.sources.tables import Tables
+from tests.support import arrow_table, make_tables, on_disk, records, rows_of, unreadable
 
 FLATS = (1, 2, 3)
 ALL_PAID = [(period, flat) for period in (202603, 202604) for flat in FLATS]
@@ -98,6 +102,66 @@ def test_a_run_on_unchanged_files_reads_only_its_own_period(spark, warehouse, tm
     assert warehouse.read(BILLS).count() == 9
 
 
+def deliver(folder, name: str, period: int, flats=FLATS) -> None:
+    """Write some flats' bills of one period as one more file of the source, or over an old one."""
+    file = folder / f"{BILLS}.parquet" / f"{name}.parquet"
+    file.parent.mkdir(exist_ok=True)
+    columns = "anno_mes_pcgc id_edif nro_depto numrun_adm numrun_rpgc"
+    rows = records(columns, *((period, 1, flat, 1_234_567, 1_234_567) for flat in flats))
+    pq.write_table(arrow_table(BILLS, rows), file)
+
+
+@pytest.mark.parametrize("moment", [NOTICES, BILL_FILES, BILLS])
+def test_a_file_that_lands_mid_run_is_published_by_the_next_run(
+    spark, warehouse, tmp_path, monkeypatch, moment
+):
+    def landing(table, schema):
+        if table == moment:
+            deliver(tmp_path, "late [1] 100%", 202603)
+        return new_folder(table, schema)
+
+    on_disk(building(spark), tmp_path, PAYMENTS, "persona")
+    deliver(tmp_path, "may", 202605)
+    new_folder = warehouse.new_folder
+    with monkeypatch.context() as patch:
+        patch.setattr(warehouse, "new_folder", landing)
+        run_fee_period(Tables(spark, tmp_path), warehouse, uf_value=10)
+    assert rows_of(billed_periods_report(warehouse)) == [(202605, 3, 0, 3, 60)]
+
+    run_fee_period(Tables(spark, tmp_path), warehouse, uf_value=10)
+    periods = rows_of(billed_periods_report(warehouse))
+    assert periods == [(202603, 3, 0, 0, 0), (202605, 3, 0, 3, 60)]
+
+
+def test_only_new_files_are_digested_and_only_changed_periods_rewritten(spark, warehouse, tmp_path):
+    on_disk(building(spark), tmp_path, PAYMENTS, "persona")
+    source = f"{tmp_path}/{BILLS}.parquet"
+    bills = building(spark)[BILLS]
+    bills.write.partitionBy(PERIOD).parquet(source)
+    run_fee_period(Tables(spark, tmp_path), warehouse, uf_value=10)
+    before = set(warehouse.read(BILLS).inputFiles())
+
+    with unreadable(tmp_path.glob(f"{BILLS}.parquet/*/*.parquet")):
+        march = bills.where(F.col(PERIOD) == 202604).withColumn(PERIOD, F.lit(202603))
+        march.write.mode("append").partitionBy(PERIOD).parquet(source)
+        run_fee_period(Tables(spark, tmp_path), warehouse, period=202603, uf_value=1)
+    assert before < set(warehouse.read(BILLS).inputFiles())
+    lines = fined_bills_report(warehouse, periods=[202603, 202605]).collect()
+    assert [(row.line_no, row.multa_gc) for row in lines] == [*enumerate([2] * 3 + [20] * 3, 1)]
+
+
+def test_bills_that_only_move_between_files_are_not_rewritten(spark, warehouse, tmp_path):
+    on_disk(building(spark), tmp_path, PAYMENTS, "persona")
+    for name, period in {"a": 202601, "b": 202602}.items():
+        deliver(tmp_path, name, period)
+    run_fee_period(Tables(spark, tmp_path), warehouse)
+    january = warehouse.read(BILLS, [202601]).inputFiles()
+    for name, flats in {"a": FLATS[:1], "b": FLATS[1:]}.items():
+        deliver(tmp_path, name, 202601, flats)
+    run_fee_period(Tables(spark, tmp_path), warehouse)
+    assert warehouse.read(BILLS).inputFiles() == january
+
+
 def test_notices_are_not_published_without_their_fines(spark, warehouse):
     with pytest.raises(Stopped):
         run_fee_period(building(spark), StoppingWarehouse(warehouse, BILLS))
