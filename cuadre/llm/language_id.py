@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cuadre.llm.arrays import mix, run_sums
+from cuadre.llm.arrays import mix, owners, ranges, run_sums
 from cuadre.llm.frames import in_fold, per_text, read_table, text_chunks, whole_text, with_fields
 from cuadre.llm.texts import Words, struct_of
 from cuadre.sources.scratch import literal_frame, materialize
@@ -28,6 +28,10 @@ _WORD_CHARACTERS = r"\pL\pM"
 _HASHES = 3
 _LANE_BITS = 64
 _WORDS_AT_ONCE = 8192
+# A text is judged in segments of so many words. One is foreign if another language leads by this.
+_SEGMENT_WORDS = 8
+_FOREIGN_LEAD = 0.15
+_VERDICT = "lang_pred string, score double, lead double"
 
 
 @dataclass(frozen=True)
@@ -63,17 +67,41 @@ class LanguageFilters:
             return struct_of(lang_pred=[UNDETERMINED] * len(texts), score=zeros, lead=zeros)
         words = Words.made_of(texts, _WORD_CHARACTERS)
         counts = [words.sum_per_text(row) for row in self._popcounts(words.vocabulary)]
+        return struct_of(**self._verdicts(texts, self._scores(counts)))
+
+    def judge(self, texts: pa.Array) -> pa.StructArray:
+        """:meth:`predict`, and the share of each text in segments that are clearly ``foreign``.
+
+        Two labels for one language score alike in every segment, so they make none foreign.
+        """
+        words = Words.made_of(texts, _WORD_CHARACTERS)
+        per_text = -(-words.per_text // _SEGMENT_WORDS)
+        text = owners(per_text)
+        left = words.per_text[text] - ranges(0, per_text) * _SEGMENT_WORDS
+        lengths, popcounts = np.minimum(left, _SEGMENT_WORDS), self._popcounts(words.vocabulary)
+        in_segments = [run_sums(row[words.entry], lengths) for row in popcounts]
+        in_texts = [run_sums(row, per_text) for row in in_segments]
+        local, scores = self._scores(in_segments), self._scores(in_texts)
+        own = local[np.arange(len(text)), scores.argmax(axis=1)[text]]
+        is_foreign = local.max(axis=1) >= own + _FOREIGN_LEAD
+        foreign = run_sums(in_segments[0] * is_foreign, per_text) / np.maximum(in_texts[0], 1)
+        return struct_of(**self._verdicts(texts, scores), foreign=foreign)
+
+    def _scores(self, counts: list[np.ndarray]) -> np.ndarray:
+        """Each language's share of the n-grams, corrected for its false positives."""
         shares = np.stack(counts[1:], axis=1) / np.maximum(counts[0], 1)[:, None]
         rates = self.false_positive_rates
-        corrected = np.clip((shares - rates) / np.maximum(1 - rates, 1e-9), 0, 1)
+        return np.clip((shares - rates) / np.maximum(1 - rates, 1e-9), 0, 1)
+
+    def _verdicts(self, texts: pa.Array, scores: np.ndarray) -> dict[str, pa.Array]:
         has_letter = pc.match_substring_regex(texts, r"\pL")
-        best = pa.array(self.languages).take(corrected.argmax(axis=1))
-        *_, second, first = np.sort(np.pad(corrected, ((0, 0), (1, 0))), axis=1).T
-        return struct_of(
-            lang_pred=pc.if_else(has_letter, best, UNDETERMINED),
-            score=pc.if_else(has_letter, first, 0.0),
-            lead=pc.if_else(has_letter, first - second, 0.0),
-        )
+        best = pa.array(self.languages).take(scores.argmax(axis=1))
+        *_, second, first = np.sort(np.pad(scores, ((0, 0), (1, 0))), axis=1).T
+        return {
+            "lang_pred": pc.if_else(has_letter, best, UNDETERMINED),
+            "score": pc.if_else(has_letter, first, 0.0),
+            "lead": pc.if_else(has_letter, first - second, 0.0),
+        }
 
     def _popcounts(self, words: pa.Array) -> np.ndarray:
         """A column per word: its number of n-grams, then how many of them each language has."""
@@ -128,30 +156,41 @@ def identify_languages(documents: DataFrame, filters: LanguageFilters) -> DataFr
     The score, from 0 to 1, is the share of the text's n-grams that are usual in that language, and
     the lead is how much lower the next language scores. A tie goes to the language with more
     training text. A text that is null or has no letter is ``und`` with score 0, and so is every
-    text if nothing was learned. Every row is kept.
+    text if nothing was learned. Every row is kept, and no rows give no rows.
     """
-    return with_fields(documents, _prediction(filters))
+    return with_fields(documents, per_text(filters.predict, _VERDICT))
 
 
-def keep_identified(
-    documents: DataFrame, filters: LanguageFilters, *, min_score: float = 0.5, min_lead: float = 0.1
+def judge_languages(
+    documents: DataFrame,
+    filters: LanguageFilters,
+    *,
+    min_score: float = 0.5,
+    max_foreign: float = 0.35,
 ) -> DataFrame:
-    """Drop the rows whose text is in no one learned language, and change no others.
+    """Each ``row`` as a struct, and the ``reason`` why its text is in no one learned language.
 
-    A text goes if it is ``und``, if it scores below ``min_score``, as foreign text does, or if its
-    language leads by less than ``min_lead``, as in a text that is half one and half another.
-    Filters that learned nothing cannot judge; then only the texts without a letter are dropped.
+    That is ``no_letters``, as in a null or empty text; ``unknown_language`` below ``min_score``;
+    ``mixed_languages`` if more than ``max_foreign`` of it is clearly in another language; or else
+    null. Filters that learned nothing can give only the first.
     """
+    row = F.struct("*").alias("row")
     if not filters.languages:
         logging.getLogger("cuadre").warning("no language was learned, so none is checked")
-        return documents.where(F.col("text").rlike(r"\p{L}"))
-    found = F.col("found")
-    is_clear = (found["score"] >= min_score) & (found["lead"] >= min_lead)
-    return (
-        documents.select(F.struct("*").alias("row"), _prediction(filters).alias("found"))
-        .where((found["lang_pred"] != UNDETERMINED) & is_clear)
-        .select("row.*")
+        reason = F.when(~whole_text().rlike(r"\p{L}"), "no_letters")
+        return documents.select(row, reason.alias("reason"))
+    found = per_text(filters.judge, f"{_VERDICT}, foreign double").alias("found")
+    reason = (
+        F.when(F.col("found.lang_pred") == UNDETERMINED, "no_letters")
+        .when(F.col("found.score") < min_score, "unknown_language")
+        .when(F.col("found.foreign") > max_foreign, "mixed_languages")
     )
+    return documents.select(row, found).select("row", reason.alias("reason"))
+
+
+def keep_identified(documents: DataFrame, filters: LanguageFilters, **limits: float) -> DataFrame:
+    """Drop the rows against which :func:`judge_languages` has a reason, and change no others."""
+    return judge_languages(documents, filters, **limits).where(F.isnull("reason")).select("row.*")
 
 
 def fit_on_training_fold(documents: DataFrame) -> LanguageFilters:
@@ -170,10 +209,6 @@ def _is_held_out() -> Column:
     return in_fold("doc_id", 4, 2)
 
 
-def _prediction(filters: LanguageFilters) -> Column:
-    return per_text(filters.predict, "lang_pred string, score double, lead double")
-
-
 def _slots(start: Column | np.ndarray, step: Column | np.ndarray, size: int) -> list:
     """The slots of n-grams, by double hashing on the two halves of their hash."""
     return [(start + number * step) % size for number in range(_HASHES)]

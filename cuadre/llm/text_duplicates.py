@@ -65,7 +65,7 @@ def near_duplicate_classes(
     Words are lower-cased and parted by white space, and texts of any length count whole. A text
     with fewer words than a shingle is one shingle. A null or empty text links with nothing. Rows
     with the same id, ``n_rows`` in number, are one document with the links of all their texts. Rows
-    without an id take no part, and other columns are ignored.
+    without an id take no part, other columns are ignored, and no rows give no rows.
     """
     named = documents.select("doc_id", "text").where(F.col("doc_id").isNotNull())
     sketch = per_text(partial(_sketch, rules), _SKETCH, chunk_bytes=_SKETCH_CHUNK_BYTES)
@@ -99,6 +99,13 @@ def drop_near_duplicates(
     Of rows with the same id, the one whose text sorts last stays. Rows without an id all stay. Rows
     that the sieve of dropped ids clears are not shuffled.
     """
+    return split_near_duplicates(documents, rules)[0]
+
+
+def split_near_duplicates(
+    documents: DataFrame, rules: DuplicateRules = DuplicateRules()
+) -> tuple[DataFrame, DataFrame]:
+    """What :func:`drop_near_duplicates` keeps, and the classes of the ids that lose any row."""
     classes = near_duplicate_classes(documents, rules)
     affected = materialize(classes.where(~F.col("kept") | (F.col("n_rows") > 1)))
     has_id = F.col("doc_id").isNotNull()
@@ -110,7 +117,7 @@ def drop_near_duplicates(
         .where(F.col("place") == 1)
         .join(affected.where(~F.col("kept")), "doc_id", "anti")
     )
-    return clear.union(cleared.select("row.*")).union(documents.where(~has_id))
+    return clear.union(cleared.select("row.*")).union(documents.where(~has_id)), affected
 
 
 def document_duplicates(spark: SparkSession, folder: str) -> DataFrame:

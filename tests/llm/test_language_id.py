@@ -12,6 +12,7 @@ from cuadre.llm.language_id import (
     document_languages,
     fit_language_filters,
     identify_languages,
+    judge_languages,
     keep_identified,
 )
 from tests.llm.corpus import ODD_ROWS, SYLLABLES, documents, physical_plan, prose, with_clashes
@@ -77,7 +78,23 @@ def test_foreign_and_evenly_mixed_texts_are_dropped_but_a_quotation_is_not(spark
     texts = [prose(1, 50), f"{prose(1, 90)} {prose(1, 10, 'cc')}", mixed, "ελληνικό κείμενο"]
     frame = documents(spark, enumerate(texts))
     assert rows_of(keep_identified(frame, filters), "doc_id") == [(0,), (1,)]
-    assert keep_identified(frame, filters, min_score=0.4, min_lead=0).count() == 3
+    assert keep_identified(frame, filters, min_score=0.4, max_foreign=1).count() == 3
+
+
+@pytest.mark.parametrize("relabelled", [1, 8, 124])
+def test_a_second_label_for_a_language_costs_it_no_texts(spark, sample_folder, relabelled):
+    table = spark.read.parquet(f"{sample_folder}/documents.parquet")
+    rows = sorted(rows_of(table, "doc_id", "text", "lang"), key=lambda row: -len(row[1]))
+    english, french = ([row for row in rows if row[2] == lang] for lang in ("en", "fr"))
+    strays = set(english[10:][:relabelled])
+    noisy = [(*row[:2], "en-GB") if row in strays else row for row in rows]
+    learned = fit_language_filters(documents(spark, noisy))
+    pairs = zip(english[20:40], french[10:30])
+    halves = [(None, f"{one[1][:900]} {other[1][:900]}", "both") for one, other in pairs]
+    judged = judge_languages(documents(spark, english + halves), learned)
+    reasons = Counter(rows_of(judged, "row.lang", "reason"))
+    assert reasons["en", None] >= 0.99 * len(english)
+    assert reasons["both", "mixed_languages"] >= 0.9 * len(halves)
 
 
 def test_odd_rows_and_clashing_columns(spark, filters):
