@@ -2,42 +2,81 @@
 
 Each stage takes what the one before it kept, and all but the last return the columns that they were
 given. Between stages the documents are written as Parquet to the shared folder and read again, so a
-lost executor costs only its running tasks.
+lost executor costs only its running tasks. Every stage takes texts of any length whole, carries
+other columns along whatever their names, and gives no rows for no rows.
 """
 
+import logging
 from argparse import ArgumentParser
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cuadre.llm.frames import read_table, use_small_batches
-from cuadre.llm.language_id import fit_on_training_fold, keep_identified
+from cuadre.llm.language_id import fit_on_training_fold, judge_languages
 from cuadre.llm.packing import packing_plan, training_sequences
-from cuadre.llm.pseudonyms import pseudonymised_text, session_key
-from cuadre.llm.text_duplicates import drop_near_duplicates
+from cuadre.llm.pseudonyms import KEY_SETTING, pseudonymised_text, session_key
+from cuadre.llm.text_duplicates import split_near_duplicates
 from cuadre.session import build_session
-from cuadre.sources.scratch import scratch_folder, scratch_scope
+from cuadre.sources.scratch import materialize, scratch_folder, scratch_scope
 
+# Takes the ``doc_id``, the ``reason`` and, for a copy, the ``kept_id`` of all that a stage drops.
+DropLog = Callable[[DataFrame], None]
 
-def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that are in none of the corpus's languages."""
-    use_small_batches(spark)
-    return keep_identified(docs, fit_on_training_fold(docs))
 
+def identify_language(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, log: DropLog | None = None
+) -> DataFrame:
+    """Drop the documents that are in none of the corpus's languages, or in several.
 
-def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of copies and near copies."""
+    Null and empty texts go. Repeated rows are judged alike, and a tie between labels drops nothing.
+    Without any ``lang`` to learn from, only texts without a letter go.
+    """
     use_small_batches(spark)
-    return drop_near_duplicates(docs)
+    has_labels = "lang" in map(str.lower, docs.columns)
+    labelled = docs if has_labels else docs.withColumn("lang", F.lit(None).cast("string"))
+    judged = judge_languages(docs, fit_on_training_fold(labelled))
+    if log:
+        judged = materialize(judged)
+        log(judged.dropna(subset="reason").select("row.doc_id", "reason", F.lit(None)))
+    return judged.where(F.isnull("reason")).select("row.*")
 
 
-def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put pseudonyms in the texts, which keep their length."""
-    return docs.withColumn("text", pseudonymised_text(session_key(spark)))
+def remove_near_duplicates(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, log: DropLog | None = None
+) -> DataFrame:
+    """Keep the document with the smallest id of each group of copies and near copies.
 
-
-def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise the documents and give each piece its place in a sequence."""
+    One row of a repeated id stays. Null and empty texts and rows without an id are in no group.
+    """
+    use_small_batches(spark)
+    kept, classes = split_near_duplicates(docs)
+    if log:
+        reason = F.when(F.col("kept"), "repeated_id").otherwise("near_duplicate")
+        log(classes.select("doc_id", reason, "class_id"))
+    return kept
+
+
+def replace_personal_data(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, log: DropLog | None = None
+) -> DataFrame:
+    """Put pseudonyms in the texts, and keep ``n_chars`` true. Every row stays, and null is null."""
+    hidden = docs.withColumn("text", pseudonymised_text(session_key(spark)))
+    if "n_chars" not in docs.columns:
+        return hidden
+    length = F.length("text").cast(docs.schema["n_chars"].dataType)
+    return hidden.withColumn("n_chars", F.coalesce(length, "n_chars"))
+
+
+def pack_sequences(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, log: DropLog | None = None
+) -> DataFrame:
+    """Tokenise every row and give each piece its place in a sequence.
+
+    A null or empty text is the end id alone. Pieces of one length take their places as they came.
+    """
     use_small_batches(spark)
     return packing_plan(docs)
 
@@ -55,28 +94,40 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     Null, empty and unidentified texts go in the first stage and repeated rows in the second. A row
     without an id or a language stays, other columns are carried along, and no rows give no rows.
+    What was dropped and why is counted in the log, which also names the table that lists it.
     """
-    return _apply(spark, sf_dir, STAGES)
+    return _apply(spark, sf_dir, STAGES, scratch_folder(spark).path)
 
 
 def export(spark: SparkSession, source: str, output: str) -> None:
-    """Write what training needs: the cleaned ``documents`` and the ``sequences`` of their ids."""
+    """Write the cleaned ``documents``, the ``sequences`` of their ids, and what was ``dropped``."""
+    if not spark.conf.get(KEY_SETTING, None):
+        raise ValueError(f"set {KEY_SETTING}, or anyone could undo the pseudonyms")
     with scratch_scope(spark):
-        docs = _apply(spark, source, STAGES[:-1])
+        docs = _apply(spark, source, STAGES[:-1], f"{output}/dropped.parquet")
         docs.write.parquet(f"{output}/documents.parquet")
         training_sequences(docs).write.parquet(f"{output}/sequences.parquet")
 
 
-def _apply(spark: SparkSession, sf_dir: str, stages: Sequence[tuple[str, Callable]]) -> DataFrame:
+def _apply(
+    spark: SparkSession, sf_dir: str, stages: Sequence[tuple[str, Callable]], dropped: str
+) -> DataFrame:
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in stages:
-        output = scratch_folder(spark).path
+    for name, stage in stages:
+        output, log = scratch_folder(spark).path, partial(_store, f"{dropped}/stage={name}")
         with scratch_scope(spark):
-            stage(spark, docs, sf_dir).write.parquet(output)
+            stage(spark, docs, sf_dir, log).write.parquet(output)
         docs = spark.read.parquet(output)
     return docs
 
 
+def _store(path: str, dropped: DataFrame) -> None:
+    rows = dropped.toDF("doc_id", "reason", "kept_id")
+    rows.withColumn("kept_id", F.col("kept_id").cast(rows.schema[0].dataType)).write.parquet(path)
+    if counts := dict(rows.sparkSession.read.parquet(path).groupBy("reason").count().collect()):
+        logging.getLogger("cuadre").warning("dropped %s; see %s", counts, path)
+
+
 def main() -> None:
     """Run the pipeline from the command line."""
     parser = ArgumentParser(description=__doc__)
