@@ -1,9 +1,11 @@
 """Every stage's decisions reach the packed result. The texts and the address are made up."""
 
 import numpy as np
+import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from cuadre.llm.pseudonyms import KEY_SETTING
 from cuadre.llm.token_ids import ID, tokenizer_file
 from cuadre.sources.scratch import materialize
 from tests.llm.corpus import documents, edited, prose, with_clashes
@@ -44,8 +46,19 @@ def test_an_empty_table(spark, tmp_path):
 
 def test_exported_sequences_hold_exactly_the_ids_of_the_cleaned_documents(spark, tmp_path):
     rows = [(n, f"{prose(n % 8, 200 + n % 8 * 150)} {ADDRESS}", "aa") for n in range(10)]
-    documents(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
-    corpus_pipeline.export(spark, str(tmp_path), f"{tmp_path}/out")
+    unlabelled = documents(spark, [*rows, rows[5], (10, "123")]).drop("lang")
+    unlabelled.write.parquet(f"{tmp_path}/documents.parquet")
+    with pytest.raises(ValueError, match="anyone could undo"):
+        corpus_pipeline.export(spark, str(tmp_path), f"{tmp_path}/out")
+    keyed = spark.newSession()
+    keyed.conf.set(KEY_SETTING, "a key made up for the test")
+    corpus_pipeline.export(keyed, str(tmp_path), f"{tmp_path}/out")
+    assert rows_of(spark.read.parquet(f"{tmp_path}/out/dropped.parquet")) == [
+        (5, "repeated_id", 5, "near_duplicates"),
+        (8, "near_duplicate", 0, "near_duplicates"),
+        (9, "near_duplicate", 1, "near_duplicates"),
+        (10, "no_letters", None, "language_id"),
+    ]
 
     cleaned = rows_of(spark.read.parquet(f"{tmp_path}/out/documents.parquet"), "doc_id", "text")
     assert [doc_id for doc_id, _ in cleaned] == list(range(8))
