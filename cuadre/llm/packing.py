@@ -3,15 +3,15 @@
 Only a document longer than a sequence is cut. The pieces are dealt evenly into lots, each with the
 whole corpus's mix of lengths, and every lot is packed by a task of its own
 (:mod:`cuadre.llm.bins`). Dealing is by row number, so no source or group of copies can crowd a lot.
-It costs about half a sequence per lot of several thousand.
+Each lot's emptiest sequence is given up, and the pieces of all those are packed together again.
 """
 
 import math
 from collections import defaultdict
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +27,7 @@ _PIECE = pa.struct(
     {"piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids": pa.binary()}
 )
 _PIECES = "array<struct<piece: int, start: bigint, length: bigint, ids: binary>>"
+_PLACES = "number bigint, length bigint, sequence_id bigint, offset bigint, is_spare boolean"
 
 
 def cut_documents(
@@ -62,7 +63,7 @@ def pack_pieces(
 
     Other columns are carried along, but these two are replaced. A task holds about ``lot_size``
     rows. Rows of equal length take their places in the order in which they were read. A length that
-    is null, below 1 or above the capacity raises ``ValueError``.
+    is null, below 1 or above the capacity raises ``ValueError``. No rows give no rows.
     """
     row = F.struct("*").dropFields("sequence_id", "offset").alias("row")
     # Once written, the row numbers stay the same whatever task is run again.
@@ -72,13 +73,8 @@ def pack_pieces(
     if fitting < rows:
         raise ValueError(f"{rows - fitting} pieces have no length from 1 to {capacity}")
 
-    def pack(lot: pa.Table) -> pa.Table:
-        return _pack_lot(lot, capacity)
-
-    lot = F.pmod(F.xxhash64("number"), F.lit(max(math.ceil(rows / lot_size), 1)))
-    schema = numbered.selectExpr("row", "0L as sequence_id", "0L as offset").schema
-    packed = numbered.withColumn("lot", lot).groupBy("lot").applyInArrow(pack, schema)
-    return packed.select("row.*", "sequence_id", "offset")
+    places = _places(numbered.select("number", "row.length"), rows, capacity, lot_size)
+    return numbered.join(places, "number").select("row.*", "sequence_id", "offset")
 
 
 def join_sequences(packed: DataFrame) -> DataFrame:
@@ -116,17 +112,38 @@ def _standard_tokenizer(folder: str | None) -> BytePairTokenizer:
     return BytePairTokenizer(tokenizer_file("byte_bpe_50k.json", folder))
 
 
+def _places(pieces: DataFrame, count: int, capacity: int, lot_size: int) -> DataFrame:
+    """Pack lots, then their emptiest sequences in fewer lots, for as long as those get fewer."""
+
+    def pack(lot: pa.Table) -> pa.Table:
+        return _pack_lot(lot, capacity)
+
+    settled, first_lot, lots = [], 0, max(math.ceil(count / lot_size), 1)
+    while True:
+        lot = first_lot + F.pmod(F.xxhash64("number"), F.lit(lots))
+        dealt = pieces.select("number", F.col("length").cast("bigint"), lot.alias("lot"))
+        placed = materialize(dealt.groupBy("lot").applyInArrow(pack, _PLACES))
+        pieces = placed.where("is_spare")
+        fewer = math.ceil(pieces.count() / lot_size) if lots > 1 else lots
+        if fewer >= lots:
+            return reduce(DataFrame.union, settled, placed)
+        settled.append(placed.where(~F.col("is_spare")))
+        first_lot, lots = first_lot + lots, fewer
+
+
 def _pack_lot(lot: pa.Table, capacity: int) -> pa.Table:
-    lengths = pc.struct_field(lot["row"], "length").to_pylist()
+    lengths = lot["length"].to_pylist()
     waiting = defaultdict(list)
     for row in np.argsort(-lot["number"].to_numpy()).tolist():
         waiting[lengths[row]].append(row)
     sequence_ids, offsets = np.zeros((2, len(lot)), np.int64)
     first_id = lot["lot"][0].as_py() << 32
-    for sequence_id, sequence in enumerate(bins.pack(lengths, capacity), first_id):
+    emptiest_first = sorted(bins.pack(lengths, capacity), key=sum)
+    for sequence_id, sequence in enumerate(emptiest_first, first_id):
         offset = 0
         for length in sequence:
             row = waiting[length].pop()
             sequence_ids[row], offsets[row] = sequence_id, offset
             offset += length
-    return pa.table({"row": lot["row"], "sequence_id": sequence_ids, "offset": offsets})
+    places = {"sequence_id": sequence_ids, "offset": offsets, "is_spare": sequence_ids == first_id}
+    return pa.table({"number": lot["number"], "length": lot["length"], **places})

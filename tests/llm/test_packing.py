@@ -122,11 +122,24 @@ def test_odd_rows_come_back_whole_from_their_sequences(spark):
 def test_a_flood_of_one_row_is_dealt_over_all_lots(spark):
     flood = spark.range(4000).select(F.lit(5).alias("length"))
     packed = pack_pieces(flood, capacity=50, lot_size=500)
-    assert len(sequence_fills(packed, 50)) <= 400 + 8
+    assert len(sequence_fills(packed, 50)) == 400
     lots = packed.groupBy(F.shiftright("sequence_id", 32)).count()
     assert max(row["count"] for row in lots.collect()) < 600
 
 
+def test_small_inputs_need_at_most_one_bin_more_than_an_exhaustive_search():
+    def fewest(sizes: list[int], fills: tuple[int, ...] = ()) -> int:
+        if not sizes:
+            return len(fills)
+        grown = ((*fills[:n], one + sizes[0], *fills[n + 1 :]) for n, one in enumerate((*fills, 0)))
+        return min(fewest(sizes[1:], one) for one in grown if max(one) <= 30)
+
+    inputs = [random.Random(seed).choices(range(5, 20), k=8) for seed in range(200)]
+    gaps = Counter(len(bins.pack(sizes, 30)) - fewest(sizes) for sizes in inputs)
+    assert set(gaps) <= {0, 1}
+    assert gaps[0] >= 0.97 * len(inputs)
+
+
 @pytest.mark.parametrize("length", [None, 0, 2049])
 def test_a_piece_that_cannot_be_packed_is_refused(spark, length):
     with pytest.raises(ValueError, match="1 pieces have no length"):
