@@ -13,7 +13,7 @@ carries nothing over to the next, so a score depends neither on neighbours nor o
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -58,6 +58,8 @@ _WINDOWS_PER_STEP = 256
 _WINDOWS_AT_ONCE = 2048
 _KEYS_AT_ONCE = 1 << 18
 _WINDOWS_PER_LOT = 1 << 19
+# Without its last byte, a window is a context.
+_CONTEXT_AND_ROW = (1 << 56) - 1
 # Against a text's own past in some context, the mixed prediction counts as so many bytes.
 _CORPUS_WEIGHT = 16
 
@@ -67,7 +69,7 @@ class ByteModel:
     """A table of the ``counts`` of bytes by context, and the ``parameters`` that mix them.
 
     If there are too many to send to every task, the table has only the frequent contexts and
-    ``stored_counts`` has them all. Such a model codes with :meth:`coder` and :meth:`rare_bits`.
+    ``stored_counts`` has them all. Such a model codes with :meth:`coder` and :func:`rare_bits`.
     """
 
     counts: np.ndarray
@@ -78,7 +80,7 @@ class ByteModel:
         """The number of bytes of each text of a chunk, and the bits that it takes to code them.
 
         If a text has had a context ``n`` times, ``k`` of them before this byte, then the mixed
-        probability ``p`` becomes ``(k + 16 p) / (n + 16)``. This memory is cleared every 4 MB.
+        probability ``p`` becomes ``(k + 16 p) / (n + 16)``. That holds in a text of any length.
         """
         return self._code(texts, leave_rare=False)[:2]
 
@@ -96,15 +98,6 @@ class ByteModel:
         at_hand = ByteModel(self.counts, self.parameters)
         return partial(at_hand._code, leave_rare=self.stored_counts is not None)
 
-    def rare_bits(self, rare: DataFrame) -> DataFrame:
-        """The ``rare_bits`` of the windows that :meth:`coder` listed, by ``number`` of text."""
-        lots = _in_lots(materialize(rare.select("window").distinct()))
-        price = partial(_price, self.parameters)
-        costs = with_joined_counts(lots, self.stored_counts, price, "window bigint, cost double")
-        adapted = -F.log2(F.col("earlier") / _CORPUS_WEIGHT + F.pow(2.0, -F.col("cost")))
-        priced = lookup(rare, materialize(costs), ["window"], ["number", "earlier"])
-        return priced.groupBy("number").agg(F.sum(adapted).alias("rare_bits"))
-
     def _code(
         self, texts: pa.Array, leave_rare: bool
     ) -> tuple[np.ndarray, np.ndarray, pa.ListArray]:
@@ -123,8 +116,7 @@ class ByteModel:
                     costs[is_rare] = 0
                 lengths += np.bincount(rows, minlength=len(texts))
                 bits += np.bincount(rows, costs, len(texts))
-            # Without its last byte, a window is a context.
-            keys &= (1 << 56) - 1
+            keys &= _CONTEXT_AND_ROW
             keys.sort()
             for some, again, earlier in _with_repeats(keys):
                 rows = some[again].astype(np.uint16)
@@ -163,6 +155,16 @@ def fit_byte_model(documents: DataFrame, table_bits: int) -> ByteModel:
     return ByteModel(counts, parameters, None if fits else grams)
 
 
+def rare_bits(model: ByteModel, rare: DataFrame) -> DataFrame:
+    """The ``rare_bits`` of the windows that a model's coder listed, by ``number`` of text."""
+    lots = _in_lots(materialize(rare.select("window").distinct()))
+    price = partial(_price, model.parameters)
+    costs = with_joined_counts(lots, model.stored_counts, price, "window bigint, cost double")
+    adapted = -F.log2(F.col("earlier") / _CORPUS_WEIGHT + F.pow(2.0, -F.col("cost")))
+    priced = lookup(rare, materialize(costs), ["window"], ["number", "earlier"])
+    return priced.groupBy("number").agg(F.sum(adapted).alias("rare_bits"))
+
+
 class _Bits:
     """The bits of the last byte of some windows: all first bits, then all second bits, and so on.
 
@@ -254,16 +256,26 @@ def _by_text(keys: np.ndarray, earlier: np.ndarray, texts: int) -> pa.ListArray:
 
 
 def _sorted_windows(texts: pa.Array) -> Iterator[np.ndarray]:
-    """Every window of a chunk above the number of its row, in sorted lots of bounded size."""
+    """Every window of a chunk above the number of its row, in sorted lots.
+
+    Only a very long text makes several. They are parted by context, so each has a context's whole
+    past.
+    """
     data, rows = _token_bytes(texts)
     lead = _PREDICTORS - 1
     from_each_byte = np.ndarray(len(data) - lead, "<u8", np.pad(data, (0, 8)), strides=(1,))
     is_whole = rows[:-lead] == rows[lead:]
-    for first in range(0, len(is_whole), CHUNK_BYTES):
-        lot = slice(first, first + CHUNK_BYTES)
-        keys = from_each_byte[lot][is_whole[lot]]
+    firsts = range(0, len(is_whole), CHUNK_BYTES)
+
+    def keys_from(first: int, lot: int) -> np.ndarray:
+        some = slice(first, first + CHUNK_BYTES)
+        keys = from_each_byte[some][is_whole[some]]
         keys <<= ROW_BITS
-        keys |= rows[lead:][lot][is_whole[lot]]
+        keys |= rows[lead:][some][is_whole[some]]
+        return keys if len(firsts) == 1 else keys[mix(keys & _CONTEXT_AND_ROW) % len(firsts) == lot]
+
+    for lot in range(len(firsts)):
+        keys = reduce(np.append, (keys_from(first, lot) for first in firsts))
         keys.sort()
         yield keys
 

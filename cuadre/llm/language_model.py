@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cuadre.llm.context_mixing import ByteModel, Coder, fit_byte_model
+from cuadre.llm.context_mixing import ByteModel, Coder, fit_byte_model, rare_bits
 from cuadre.llm.frames import in_fold, per_text, read_table, text_chunks, whole_text
 from cuadre.llm.texts import Words, lists_of, struct_of
 from cuadre.operators.joins import lookup
@@ -77,6 +77,9 @@ def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
     ``bits_per_byte`` says the same per byte. ``base_score`` is the log10 probability of the
     ``n_tokens`` under add-one smoothed word counts, and ``n_known`` of them were seen in training.
     A null text is empty: one token, the end. Every row is scored, repeated or not.
+
+    A text that the model learned from is scored with its own counts, and so comes out likelier than
+    a new one, most of all in a small corpus. Compare scores only within either kind.
     """
     measures = per_text(partial(_measure, model.bytes.coder(), model.frequent), _MEASURES)
     # Once written, the row numbers stay the same whatever task is run again.
@@ -96,8 +99,8 @@ def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
     )
     joined, bits = measured.join(looked_up, "number", "left"), F.col("bits")
     if model.bytes.stored_counts is not None:
-        rare_bits = model.bytes.rare_bits(measured.select("number", F.inline("rare_windows")))
-        joined, bits = joined.join(rare_bits, "number", "left"), bits + F.zeroifnull("rare_bits")
+        priced = rare_bits(model.bytes, measured.select("number", F.inline("rare_windows")))
+        joined, bits = joined.join(priced, "number", "left"), bits + F.zeroifnull("rare_bits")
     tokens = F.col("words") + 1
     log_counts = F.col("log_counts") + F.zeroifnull("rare_log_counts") + math.log10(model.texts + 1)
     scores = (

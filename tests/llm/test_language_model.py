@@ -134,7 +134,30 @@ def test_a_chunk_gets_the_code_lengths_of_coding_each_text_byte_by_byte(model, u
     found = np.transpose(model.bytes.code_lengths(pa.array(texts)))
     assert np.allclose(found, [one_by_one(text) for text in texts])
     monkeypatch.setattr(context_mixing, "CHUNK_BYTES", 1000)
-    assert (model.bytes.code_lengths(pa.array(texts))[0] == found[:, 0]).all()
+    assert np.allclose(np.transpose(model.bytes.code_lengths(pa.array(texts))), found, rtol=1e-9)
+
+
+@pytest.mark.parametrize("window", [b" the e", b"\n\n\n\n\na", b"zq9er ", b"tion \xc3"])
+def test_a_window_costs_what_mixing_its_bits_one_by_one_gives(model, window):
+    counts = dict(model.bytes.counts.T.tolist())
+    weights, knots = np.split(model.bytes.parameters, [6 * 56])
+    cost, node = 0.0, 1
+    for shift in range(7, -1, -1):
+        inputs, known = [], []
+        for order in range(6):
+            context = (order << 40 | int.from_bytes(window[5 - order : 5], "little")) << 8
+            seen = [0, 0]
+            for byte in range(node << shift + 1, node + 1 << shift + 1):
+                seen[byte >> shift & 1] += counts.get(context | byte - 256, 0)
+            inputs.append(math.log((seen[1] + 0.2) / (seen[0] + 0.2)))
+            known += [sum(seen)] * any(seen)
+        gate = 8 * len(known) + min(round(math.log(known[-1] if known else 1)), 7)
+        mixed = np.clip(weights[gate::56] @ inputs, -16, 16)
+        refined = mixed + np.interp(mixed, range(-16, 20, 2), knots[18 * node :][:18])
+        bit = window[5] >> shift & 1
+        cost, node = cost + math.log2(1 + math.exp(refined * (1 - 2 * bit))), 2 * node + bit
+    number = np.array([int.from_bytes(window, "little")], np.uint64)
+    assert model.bytes.window_costs(number)[0] == pytest.approx(cost, abs=1e-4)
 
 
 def test_odd_rows_and_clashing_columns(spark, model):
