@@ -1,49 +1,34 @@
 """Raw chat transcripts parsed into turns by a hidden Markov model, and rendered as ChatML.
 
 A line's hidden state is a role and whether the line opens a turn or continues one. What is seen of
-a line is its speaker marker, if it seems to have one, and its layout. So ``Note:`` inside an answer
-or ``User:`` inside a code block need not open a turn, and a speaker called by name, or not at all,
-gets a role from the order of turns. Spark counts the model's probabilities over all labelled
-transcripts, and Viterbi's algorithm finds the likeliest states of each new one.
+a line is its layout, its shape and the role that its marker points to (:mod:`cuadre.llm.speakers`).
+So ``Note:`` inside an answer or ``User:`` inside a code block need not open a turn, and a speaker
+called by name, or not at all, gets a role from the order of turns. Spark counts the model's
+probabilities over all labelled transcripts, and Viterbi's algorithm finds the likeliest states of
+each new one.
 """
 
 import re
-import zlib
 from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
+from itertools import accumulate, pairwise
+from operator import eq, itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from cuadre.llm.frames import per_text, with_fields
+from cuadre.llm.speakers import Layout, Names, Transcript, find_markers, usual_names
+from cuadre.sources.scratch import materialize
 
-ROLES = ("user", "assistant", "system")
+ROLES = ("user", "assistant", "system", "tool")
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 
-# The styles of speaker markers; each has the speaker's name as its only group.
-_NAME = r"([^\W\d]\w{0,23}(?: \w{1,24})?)"
-_CLOCK = r"\d\d?:\d\d(?::\d\d)?(?:\s?[AP]M)?"
-_MARKER_STYLES = (
-    rf"(?:<\|begin_of_text\|>)?<\|start_header_id\|>{_NAME}<\|end_header_id\|>$",
-    rf"(?:<bos>)?<start_of_turn>{_NAME}$",
-    r"(?:<s> ?)?\[(/?INST)\] ?",
-    rf"<\|im_start\|>{_NAME}$",
-    rf"<\|{_NAME}\|> ?",
-    rf"#{{1,6}} {_NAME}(?:: ?|$)",
-    rf"\*\*{_NAME}(?::\*\*|\*\*:) ?",
-    rf"\[{_CLOCK}\] {_NAME}: ?",
-    rf"\[?{_CLOCK}\]? <{_NAME}> ?",
-    rf"\[?\d{{1,4}}[-/.]\d\d?[-/.]\d{{1,4}},? {_CLOCK}(?:\]| -) {_NAME}: ?",
-    rf"\[{_NAME}\]:? ?",
-    rf"{_NAME}:(?: |$)",
-)
-_MARKER = re.compile("|".join(_MARKER_STYLES))
 _LINE_BREAK = re.compile(r"\r?\n")
 # A transcript that opens like this has several turns on a line, and is cut at their tags as well.
 _INLINE_TEMPLATE = re.compile(r"(?:<s> ?)?\[INST\]|<\|(?:begin_of_text|start_header_id)\|>")
@@ -51,12 +36,11 @@ _INLINE_BREAK = re.compile(r"\r?\n|(?=\[/INST\])|</s> ?(?=<s>|\[INST\])|(?<=<\|e
 _CLOSING_TAG = re.compile(r"(?:<\|(?:im_end|end|eot_id)\|>|<end_of_turn>)\Z")
 _CONTROL_TAG = re.compile(r"<\|(im_start|im_end)\|>")
 
-# The values of the four features of a line. Only a marker outside code has the last two.
-_LAYOUTS, _SHAPES, _ARRIVALS, _SPEAKERS = 24, 4, 4, 4096
-_FEATURE_STARTS = np.cumsum([0, _LAYOUTS, _SHAPES, _ARRIVALS, _SPEAKERS]).tolist()
-_ABSENT = _FEATURE_STARTS[-1]
-_UNMARKED_LAYOUTS = _LAYOUTS // 3
-_PRIOR_COUNT = 0.01
+_SHAPES = 3
+# A name is learned if it has this share of all markers, which bounds the names of a model.
+_NAME_SHARE = 1e-4
+# What counts before any example: 1 for what is expected, and this for what is not.
+_UNEXPECTED = 1e-3
 # The share of turns expected out of order, however tidy the labelled transcripts were.
 _DISORDER = 0.05
 
@@ -71,29 +55,27 @@ class TranscriptModel:
     """Log probabilities by state: ``2 * r`` opens a turn of role ``r``, ``2 * r + 1`` continues it.
 
     ``transitions`` has a row per earlier state and a last one for the first line. ``emissions`` has
-    a row per value of a feature. ``names_a_role`` is true for the speakers who nearly always had
-    the same role; the order in which speakers arrive counts only for the others.
+    a row per value of a feature. ``names`` are those that nearly always had one role, or none.
     """
 
     roles: Sequence[str]
+    names: Names
     transitions: np.ndarray
     emissions: np.ndarray
-    names_a_role: np.ndarray
 
-    def parse(self, transcript: str) -> list[tuple[str, str]]:
-        """The role and content of each turn."""
-        lines = _lines(transcript.strip())
+    def parse(self, text: str) -> list[tuple[str, str]]:
+        """The role and content of each turn. Nothing but a speaker's marker is left out."""
+        lines = _lines(text.strip())
         if lines == [""]:
             return []
-        features = _features(lines)
-        _, _, arrivals, speakers = features.T
-        arrivals[self.names_a_role[speakers]] = _ABSENT
-        states = self.likeliest_states(self.emissions[features].sum(axis=1))
+        transcript = Transcript(lines, self.names)
+        seen = (_features(transcript, cast, self.roles) for cast in transcript.casts)
+        _, states = max(map(self._read, seen), key=itemgetter(0))
         firsts = [place for place, state in enumerate(states) if state % 2 == 0]
         turns = []
         for first, end in pairwise([*firsts, len(lines)]):
-            marker = _MARKER.match(lines[first])
-            content = "\n".join(lines[first:end])[marker.end() if marker else 0 :].strip()
+            speaker = transcript.speakers[first]
+            content = "\n".join(lines[first:end])[speaker.end if speaker else 0 :].strip()
             turns.append((self.roles[states[first] // 2], _CLOSING_TAG.sub("", content).strip()))
         return turns
 
@@ -110,40 +92,35 @@ class TranscriptModel:
             states.append(int(choices[states[-1]]))
         return states[::-1]
 
+    def _read(self, features: np.ndarray) -> tuple[float, list[int]]:
+        """The log probability of the likeliest path, and that path."""
+        evidence = self.emissions[features].sum(axis=1)
+        states = self.likeliest_states(evidence)
+        steps = self.transitions[[-1, *states[:-1]], states]
+        return steps.sum() + evidence[np.arange(len(states)), states].sum(), states
+
 
 def fit_transcript_model(labelled: DataFrame, roles: Sequence[str] = ROLES) -> TranscriptModel:
     """Learn from transcripts that are cut into ``segments``, an array of ``role`` and ``text``.
 
     A segment's text is one turn as it was written, marker and all; joined by line feeds they are
     the transcript. A null text is empty, and a segment whose role is not one of ``roles`` teaches
-    nothing. A model that learned nothing reads every transcript as turns of the first role.
+    nothing. A model that learned from no rows goes by the markers alone.
     """
+    segments = labelled.select("segments")
+    names = usual_names(roles) | _learn_names(segments, roles)
+    schema = "event bigint, state bigint, count bigint"
     counts = (
-        labelled.select("segments")
-        .mapInArrow(partial(_count_events, roles), "event bigint, state bigint, count bigint")
+        segments.mapInArrow(partial(_count_events, roles, names), schema)
         .groupBy("event", "state")
         .agg(F.sum("count").alias("count"))
         .toArrow()
     )
-    states = 2 * len(roles)
-    table = np.zeros((_ABSENT + 1 + states + 1, states))
+    starts = _event_starts(roles)
+    table = np.zeros((starts[-1], 2 * len(roles)))
     table[counts["event"].to_numpy(), counts["state"].to_numpy()] = counts["count"].to_numpy()
-    # Until examples say otherwise, a line without a marker continues its turn.
-    table[:_UNMARKED_LAYOUTS, 1::2] += 1
-
-    emissions = np.zeros((_ABSENT + 1, states))
-    for (low, high), doubt in zip(pairwise(_FEATURE_STARTS), (0, 0, _DISORDER, 0)):
-        # A value that was never seen, such as a new name, speaks for no state.
-        seen = low + np.flatnonzero(table[low:high].any(axis=1))
-        emissions[seen] = _log_shares(table[seen], doubt)
-
-    transitions = np.full((states + 1, states), -np.inf)
-    for before, steps in enumerate(table[_ABSENT + 1 :]):
-        possible = [state for state in range(states) if state % 2 == 0 or state == before | 1]
-        transitions[before, possible] = _log_shares(steps[possible], _DISORDER)
-    openings = table[: _ABSENT + 1, ::2]
-    names_a_role = openings.max(axis=1) > (1 - _DISORDER) * openings.sum(axis=1)
-    return TranscriptModel(tuple(roles), transitions, emissions, names_a_role)
+    *features, steps = np.split(table, starts[1:-1])
+    return TranscriptModel(tuple(roles), names, _transitions(steps), _emissions(*features))
 
 
 def format_transcripts(transcripts: DataFrame, model: TranscriptModel) -> DataFrame:
@@ -152,7 +129,8 @@ def format_transcripts(transcripts: DataFrame, model: TranscriptModel) -> DataFr
     A turn has a ``role``, its ``content`` without marker or outer white space, and the ``start``
     and ``end`` of that content in the rendered text, in code points, for masking the loss. ChatML's
     two tags lose their bars inside a content, so no text can forge a turn. A null or blank
-    transcript has no turns. Of equally likely readings, the earlier role wins. Every row is kept.
+    transcript has no turns. Of equally likely readings, the earlier role wins. Every row is kept,
+    and no rows give no rows.
     """
 
     def parse(texts: pa.Array) -> pa.StructArray:
@@ -162,16 +140,69 @@ def format_transcripts(transcripts: DataFrame, model: TranscriptModel) -> DataFr
     return with_fields(transcripts, per_text(parse, kind, "transcript"))
 
 
+def format_with_holdout(labelled: DataFrame, held_out: Column) -> DataFrame:
+    """Learn from the ``segments`` of the rows that are not held out, and format all transcripts.
+
+    The rows also gain ``held_out``, and ``roles_recovered`` if their turns have the labelled roles.
+    """
+    model = fit_transcript_model(labelled.where(~held_out))
+    is_recovered = F.col("turns.role").eqNullSafe(F.col("segments.role"))
+    formatted = format_transcripts(labelled, model)
+    return formatted.withColumns({"held_out": held_out, "roles_recovered": is_recovered})
+
+
 def _lines(transcript: str) -> list[str]:
     if _INLINE_TEMPLATE.match(transcript):
         return _INLINE_BREAK.split(transcript.removesuffix("</s>"))
     return _LINE_BREAK.split(transcript)
 
 
-def _log_shares(counts: np.ndarray, doubt: float) -> np.ndarray:
-    """Smoothed log shares along the first axis, with the share ``doubt`` spread evenly."""
-    smoothed = counts + _PRIOR_COUNT
-    return np.log((1 - doubt) * smoothed / smoothed.sum(axis=0) + doubt / max(len(counts), 1))
+def _learn_names(segments: DataFrame, roles: Sequence[str]) -> Names:
+    """The common names that nearly always open a turn of one role, or nearly never any."""
+    uses = materialize(
+        segments.mapInArrow(partial(_count_names, roles), "name string, role string, count bigint")
+        .groupBy("name", "role")
+        .agg(F.sum("count").alias("count"))
+        .groupBy("name")
+        .agg(F.max(F.struct("count", "role")).alias("usual"), F.sum("count").alias("uses"))
+    )
+    is_common = F.col("uses") > 1 + uses.agg(F.sum("uses")).scalar() * _NAME_SHARE
+    is_steady = F.col("usual.count") > (1 - _DISORDER) * F.col("uses")
+    return dict(uses.where(is_common & is_steady).select("name", "usual.role").collect())
+
+
+def _shares(counts: np.ndarray) -> np.ndarray:
+    return counts / counts.sum(axis=0)
+
+
+def _emissions(layouts: np.ndarray, shapes: np.ndarray, pointers: np.ndarray) -> np.ndarray:
+    """All roles lay out and continue their turns alike, so a rare role gains or loses no lines."""
+    roles = layouts.shape[1] // 2
+
+    def pooled(counts: np.ndarray) -> np.ndarray:
+        return np.tile(counts.reshape(len(counts), roles, 2).sum(axis=1), roles)
+
+    opens = np.arange(2 * roles) % 2 == 0
+    is_expected = (np.arange(len(Layout)) == Layout.SPEAKER)[:, None] == opens
+    by_pointer = np.ones(pointers.shape)
+    by_pointer[:-1, opens] = _shares(pointers[:-1, opens] + np.eye(roles) + _UNEXPECTED)
+    by_layout = _shares(pooled(layouts) + is_expected + _UNEXPECTED)
+    usual_shapes = _shares(pooled(shapes) + 1)
+    by_shape = (_shares(shapes * opens + usual_shapes) + usual_shapes) / 2
+    return np.log(np.vstack([by_layout, by_shape, by_pointer]))
+
+
+def _transitions(steps: np.ndarray) -> np.ndarray:
+    """Whether a turn goes on does not depend on its role; who speaks next depends on that alone."""
+    roles, inner = steps.shape[1] // 2, steps[:-1]
+    goes_on = (inner[:, 1::2].sum() + 1) / (inner.sum() + 2)
+    changes = np.vstack([inner[::2, ::2] + inner[1::2, ::2], steps[-1, ::2]]) + _UNEXPECTED
+    next_role = (1 - _DISORDER) * _shares(changes.T).T + _DISORDER / roles
+    transitions, states = np.full(steps.shape, -np.inf), np.arange(2 * roles)
+    transitions[:-1, ::2] = np.log((1 - goes_on) * next_role[states // 2])
+    transitions[states, states | 1] = np.log(goes_on)
+    transitions[-1, ::2] = np.log(next_role[-1])
+    return transitions
 
 
 def _render(turns: Iterable[tuple[str, str]]) -> dict:
@@ -185,55 +216,49 @@ def _render(turns: Iterable[tuple[str, str]]) -> dict:
     return {"turns": rows, "rendered": "".join(parts)}
 
 
-def _features(lines: Sequence[str]) -> np.ndarray:
-    """For each line, its layout, its shape, when its speaker first spoke and who that is.
+def _event_starts(roles: Sequence[str]) -> list[int]:
+    """Where the numbers of layouts, shapes, roles pointed to and earlier states begin, and end."""
+    return list(accumulate([0, len(Layout), _SHAPES, len(roles) + 1, 2 * len(roles) + 1]))
 
-    The layout says whether the line has no marker, one in the transcript's first style or another;
-    whether it is in a code block; whether it follows a blank; and whether the first line has one.
-    """
-    markers = [_MARKER.match(line) for line in lines]
-    style = next((marker.lastindex for marker in markers if marker), None)
-    arrivals: dict[str, int] = {}
-    features, follows_blank = [], True
-    for line, marker, in_code in zip(lines, markers, _in_code(lines)):
-        text = line.strip()
-        marking = 0 if not marker else 1 if marker.lastindex == style else 2
-        layout = marking * _UNMARKED_LAYOUTS + in_code * 4 + follows_blank * 2 + bool(markers[0])
-        shape = 0 if not text else 1 if text[-1] == "?" else 2 if line[0] in " \t>-" else 3
-        values = [layout, shape]
-        if marker and not in_code:
-            name = marker[marker.lastindex].lower()
-            arrival = arrivals.get(name, len(arrivals))
-            if marking == 1:
-                arrivals[name] = arrival
-            values += [min(arrival, _ARRIVALS - 1), zlib.crc32(name.encode()) % _SPEAKERS]
-        placed = [start + value for start, value in zip(_FEATURE_STARTS, values)]
-        features.append(placed + [_ABSENT] * (4 - len(placed)))
-        follows_blank = not text
-    return np.array(features)
-
-
-def _in_code(lines: Sequence[str]) -> list[bool]:
-    """Which lines lie in a fenced block; a fence that is never closed opens none."""
-    fences = [place for place, line in enumerate(lines) if line.count("```") % 2]
-    inside = [False] * len(lines)
-    for opening, closing in zip(fences[::2], fences[1::2]):
-        inside[opening + 1 : closing + 1] = [True] * (closing - opening)
-    return inside
 
+def _features(transcript: Transcript, cast: Sequence, roles: Sequence[str]) -> np.ndarray:
+    """For each line, its layout, whether it asks or is set off, and the role that it points to."""
+    shapes = [1 if line.endswith("?") else 2 * (line[:1] in " \t>-") for line in transcript.lines]
+    pointers = [roles.index(role) if role in roles else len(roles) for role in cast]
+    return np.transpose([transcript.layouts, shapes, pointers]) + _event_starts(roles)[:3]
 
-def _count_events(
+
+def _count_names(
     roles: Sequence[str], batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Count each state's feature values and, numbered after those, the states before it."""
+    schema = pa.schema({"name": pa.string(), "role": pa.string(), "count": pa.int64()})
+    for batch in batches:
+        counts: Counter[tuple[str, str | None]] = Counter()
+        for segments in filter(None, batch["segments"].to_pylist()):
+            lines, states = _labelled_lines(segments, roles)
+            for marker, state in zip(find_markers(lines), states):
+                if marker and not marker.is_phrase and state is not None:
+                    counts[marker.name, None if state % 2 else roles[state // 2]] += 1
+        rows = [dict(zip(schema.names, (*key, count))) for key, count in counts.items()]
+        yield pa.RecordBatch.from_pylist(rows, schema)
+
+
+def _count_events(
+    roles: Sequence[str], names: Names, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Count each state's feature values, under the truest cast, and the states before it."""
+    first_step = _event_starts(roles)[3]
     for batch in batches:
         counts: Counter[tuple[int, int]] = Counter()
         for segments in filter(None, batch["segments"].to_pylist()):
             lines, states = _labelled_lines(segments, roles)
-            earlier = [2 * len(roles), *states]
-            for features, before, state in zip(_features(lines).tolist(), earlier, states):
+            transcript = Transcript(lines, names)
+            truth = [None if state is None else roles[state // 2] for state in states]
+            cast = max(transcript.casts, key=lambda one: sum(map(eq, one, truth)))
+            features, earlier = _features(transcript, cast, roles), [2 * len(roles), *states]
+            for values, before, state in zip(features.tolist(), earlier, states):
                 if state is not None:
-                    events = features if before is None else [*features, _ABSENT + 1 + before]
+                    events = values if before is None else [*values, first_step + before]
                     counts.update((event, state) for event in events)
         rows = np.array([(*key, count) for key, count in counts.items()], np.int64).reshape(-1, 3)
         yield pa.record_batch(list(rows.T), names=["event", "state", "count"])

@@ -5,8 +5,14 @@ from itertools import pairwise, product
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from cuadre.llm.transcripts import fit_transcript_model, format_transcripts
+from cuadre.llm.transcripts import (
+    ROLES,
+    fit_transcript_model,
+    format_transcripts,
+    format_with_holdout,
+)
 from cuadre.sources.scratch import literal_frame
 from tests.llm.corpus import ODD_ROWS, prose, with_clashes
 
@@ -30,7 +36,7 @@ def chat(seed: int) -> tuple[list[tuple[str, str]], list[tuple[str, str]]]:
 
 @pytest.fixture(scope="module")
 def model(spark):
-    odd = [None, [], [None, (None, "x"), ("tool", "Tool: y"), ("user", None)]]
+    odd = [None, [], [None, (None, "x"), ("critic", "Critic: y"), ("user", None)]]
     rows = [(segments,) for segments in (*(chat(seed)[1] for seed in range(400)), *odd)]
     return fit_transcript_model(with_clashes(spark.createDataFrame(rows, LABELLED)).coalesce(3))
 
@@ -76,13 +82,13 @@ def test_a_fence_that_is_never_closed_hides_no_turn(model):
 
 @pytest.mark.parametrize("seed", range(5))
 def test_viterbi_finds_the_likeliest_of_all_paths(model, seed):
-    evidence = np.random.default_rng(seed).normal(0, 6, (5, 6))
+    evidence = np.random.default_rng(seed).normal(0, 6, (5, 2 * len(ROLES)))
 
     def likelihood(path):
         steps = sum(model.transitions[step] for step in pairwise((-1, *path)))
         return steps + evidence[range(5), path].sum()
 
-    paths = product(range(6), repeat=5)
+    paths = product(range(2 * len(ROLES)), repeat=5)
     assert tuple(model.likeliest_states(evidence)) == max(paths, key=likelihood)
 
 
@@ -105,6 +111,51 @@ def test_odd_rows_clashing_columns_and_an_empty_table(spark, model):
     assert format_transcripts(frame.limit(0), model).isEmpty()
 
 
-def test_a_model_of_nothing_reads_turns_of_the_first_role(spark):
+def test_a_model_of_nothing_goes_by_the_markers(spark):
     model = fit_transcript_model(literal_frame(spark, [], LABELLED))
-    assert {role for role, _ in model.parse("A: one\nB: two")} == {"user"}
+    assert model.parse("A: one\n\nmore\nB: two") == [("user", "one\n\nmore"), ("assistant", "two")]
+    assert model.parse("Tool: one\nSystem: two") == [("tool", "one"), ("system", "two")]
+
+
+@pytest.mark.parametrize("style", [*STYLES, "<|im_start|>{}\n{}<|im_end|>"])
+@pytest.mark.parametrize(
+    "turns",
+    [
+        [("user", "fix this\nError: file not found")],
+        [("user", "fix this\nKeyFault: no such key\nModel: the large one"), ("assistant", "done")],
+        [("user", "which?"), ("assistant", "This.\n\nPros: fast\n\nCons: costly\n\nSo: buy it")],
+        [("user", "how?"), ("assistant", "So.\n\n### Step 1\n\nMix.\n\n### Baking\n\n[hot] oven")],
+        [("user", "sum?"), ("assistant", "add()"), ("tool", "4\n" * 99 + "4"), ("assistant", "4")],
+        [("system", "a rule\n\n" * 99 + "end"), ("user", "hi\n\nagain"), ("assistant", "Bot: no")],
+    ],
+)
+def test_lines_that_only_look_like_markers_keep_their_words_and_turn(model, style, turns):
+    assert model.parse("\n".join(style.format(*turn) for turn in turns)) == turns
+
+
+def test_long_names_and_a_named_partner_of_a_role(model):
+    for one, other in [("Ana María de la Cruz", "x" * 40), ("User", "Dr. Lee")]:
+        turns = model.parse(f"{one}: a\n{other}: b\nHere is the list: c\n{one}: d\n{other}: e")
+        assert turns == [*zip(["user", "assistant"] * 2, ["a", "b\nHere is the list: c", "d", "e"])]
+
+
+def test_styles_names_and_decoys_that_training_never_saw(model):
+    draw, right = random.Random(0), []
+    styles = ["**{}:** {}\n", "[10:02] {}: {}", "## {}\n{}\n", "<start_of_turn>{}\n{}<end_of_turn>"]
+    casts = [("Host", "Kim", "Lee"), ("Setup", "Client", "Adviser"), ("system", "user", "model")]
+    decoys = ["\nVerdict: fine", "\n\n**Risks:** few", "\n\n## Outlook\nbright", *[""] * 9]
+    for _ in range(400):
+        style, names = draw.choice(styles), dict(zip(NAMES[0], draw.choice(casts)))
+        roles = ["system"] * draw.randint(0, 1) + ["user", "assistant"] * draw.randint(1, 4)
+        turns = [(role, prose(draw.getrandbits(30), 6) + draw.choice(decoys)) for role in roles]
+        parsed = model.parse("\n".join(style.format(names[role], text) for role, text in turns))
+        right.append(parsed == turns)
+    assert np.mean(right) >= 0.93
+
+
+def test_held_out_rows_are_formatted_but_teach_nothing(spark):
+    rows = [(n, [("assistant", "Zed: a"), ("user", "Yan: b")], "Zed: a\nYan: b") for n in range(3)]
+    frame = spark.createDataFrame(rows, f"id int, {LABELLED}, transcript string")
+    for first_held_out in (0, 2):
+        found = format_with_holdout(frame, F.col("id") >= first_held_out).collect()
+        assert [row.roles_recovered for row in found] == [first_held_out > 0] * 3
