@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from cuadre.llm.expressions import let
 
 _ROUNDS = 10
+_PLACE = "struct<digit: int, radix: int, start: int, step: int>"
 
 
 @dataclass(frozen=True)
@@ -48,20 +49,30 @@ class Feistel:
         return F.aggregate(F.lit(rounds[::sign]), digits.cast("array<bigint>"), one_round)
 
     def permute_within(self, values: Column, spans: Sequence[range]) -> Column:
-        """Map an array of numbers to another, each staying within its own one of the ``spans``."""
+        """Map an array of numbers to another, each staying within its own one of the ``spans``.
+
+        The spans ascend, and a number that is in none stays as it is.
+        """
+        starts, steps, sizes = map(_numbers, zip(*((s.start, s.step, len(s)) for s in spans)))
+
+        def place(value: Column, span: Column) -> Column:
+            start, step, size = (F.get(numbers, span) for numbers in (starts, steps, sizes))
+            is_inside = ((value - start) % step == 0) & (value < start + step * size)
+            inside = F.struct((value - start) / step, size, start, step).cast(_PLACE)
+            alone = F.struct(F.lit(0), F.lit(1), value, F.lit(1)).cast(_PLACE)
+            return F.when(is_inside, inside).otherwise(alone)
 
         def locate(value: Column) -> Column:
-            return F.coalesce(*(_place(value, span) for span in spans))
+            begun = F.size(F.filter(starts, lambda start: start <= value))
+            return let(begun - 1, lambda span: place(value, span))
 
         def permuted(places: Column) -> Column:
             digits = let(places["radix"], lambda radices: self.permute(places["digit"], radices))
-            return F.zip_with(digits, places["low"], lambda digit, low: digit + low)
+            return F.zip_with(digits, places, lambda digit, of: of["start"] + digit * of["step"])
 
         return let(F.transform(values, locate), permuted)
 
 
-def _place(value: Column, span: range) -> Column:
-    """A value as a digit of a span; null if it lies outside."""
-    low, radix = F.lit(span.start).alias("low"), F.lit(len(span)).alias("radix")
-    digit = (value - span.start).alias("digit")
-    return F.when(value.between(span[0], span[-1]), F.struct(digit, low, radix))
+def _numbers(values: Sequence[int]) -> Column:
+    """A constant array, which as one text takes a single call to the JVM however long it is."""
+    return F.split(F.lit(",".join(map(str, values))), ",").cast("array<int>")

@@ -2,7 +2,7 @@
 
 A pattern finds candidates, and a check digit, the calendar or the numbering plan validates them.
 What identifies a person in a valid value goes through a keyed Feistel permutation, and check digits
-are worked out anew. So a pseudonym is a valid value of the same kind and length, equal values get
+are worked out anew. So a pseudonym is a valid value of the same kind and layout, equal values get
 equal pseudonyms in every document, and no table of values is kept or shuffled.
 
 Whoever has the key can undo this, and a secret derived from it appears in query plans. Treat plans
@@ -17,6 +17,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cuadre.llm.alphabets import DIGITS, digits_and_letters
 from cuadre.llm.expressions import let, matches_of, replace_matches
 from cuadre.llm.feistel import Feistel
 from cuadre.llm.frames import read_table, with_fields
@@ -25,8 +26,7 @@ KEY_SETTING = "spark.cuadre.pseudonyms.secret"
 _TRIAL_KEY = "public key for trial runs"
 
 # Code points that a character may move among; upper-case letters follow their lower case.
-_DIGITS = (range(48, 58),)
-_DIGITS_AND_LETTERS = (*_DIGITS, range(97, 123), range(224, 247), range(248, 255))
+_DIGITS = (DIGITS,)
 _HEX_AND_LETTERS = (*_DIGITS, range(97, 103), range(103, 123))
 _OCTETS = (range(10), range(10, 100), range(100, 256))
 # A further group of an IPv6 address. Public addresses start with 2 or 3.
@@ -41,8 +41,43 @@ _DATE_SPANS = (range(1, 10), range(10, 13), range(13, 32), range(101, 110), rang
 _WALK_STEPS = 24
 # International calling codes have one digit, one of these two, or else three.
 _COUNTRY_CODE = r"\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
-# Every one of the formats below needs one of these characters.
-_ANY_SIGN = "[0-9@=:]"
+# The calling codes of large countries whose national numbers have a fixed number of digits.
+_NATIONAL_DIGITS = {8: "45|47|65", 9: "27|31|33|34|41|48|56|61|351", 10: "1|7|44|52|57|90|91"}
+_PHONE_DIGIT = r"(?:[ .()-]{0,2}\d)"
+# The countries whose IBANs have each length.
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK|FI|FO|GL|NL",
+    19: "MK|SI",
+    20: "AT|BA|EE|KZ|LT|LU|XK",
+    21: "CH|HR|LI|LV",
+    22: "BG|BH|CR|DE|GB|GE|IE|ME|RS|VA",
+    23: "AE|GI|IL|IQ|TL",
+    24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    25: "PT|ST",
+    26: "IS|TR",
+    27: "FR|GR|IT|MC|MR|SM",
+    28: "AL|AZ|BY|CY|DO|GT|HU|LB|PL|SV",
+    29: "BR|EG|PS|QA|UA",
+    30: "JO|KW|MU",
+    31: "MT|SC",
+    32: "LC",
+}
+_MONTHS = (
+    *("January", "February", "March", "April", "May", "June"),
+    *("July", "August", "September", "October", "November", "December"),
+)
+_MONTH = "(?:" + "|".join(f"{name[:3]}(?:{name[3:]})?" for name in _MONTHS) + ")"
+_DAY = r"\d\d?(?:st|nd|rd|th)?"
+# A space, a no-break space or a narrow one.
+_SPACE = r"[ \u00a0\u202f]"
+# Thai, kana, Han and Hangul, which run up to an address in another script without a space.
+_UNSPACED = r"\u0e01-\u0e4e\u3041-\u30ff\u3400-\u9fff\uac00-\ud7af"
+_LETTER = rf"[\p{{L}}\p{{M}}&&[^{_UNSPACED}]]"
+_MAILBOX = rf"[\d._%+\-{_LETTER}]"
+# Every one of the formats below needs one of these.
+_ANY_SIGN = "[0-9@=:]|Bearer"
 
 
 @dataclass(frozen=True)
@@ -59,20 +94,29 @@ def _respell(
 ) -> Column:
     """Permute the characters in the middle one of three ``parts``, keeping their case."""
     head, body, tail = (F.regexp_extract(value, f"(?s)^{parts}$", group) for group in (1, 2, 3))
-    spans = (f"{chr(span[0])}-{chr(span[-1])}" for span in alphabets)
-    symbol = f"[{''.join(span + span.upper() for span in spans)}]"
+    symbol = r"\d" if alphabets == _DIGITS else r"[\p{L}\d]"
 
     def respelt(old: Column) -> Column:
-        points = F.transform(old, lambda character: F.ascii(F.lower(character)))
-        codes = cipher.permute_within(points, alphabets)
-        return F.zip_with(old, F.transform(codes, lambda code: F.char(code)), _in_case_of)
+        points = F.transform(old, lambda one: F.ascii(_in_case_of(one, one, F.lower)))
+        new = F.transform(cipher.permute_within(points, alphabets), _character)
+        return F.zip_with(old, new, lambda before, after: _in_case_of(before, after, F.upper))
 
     new = let(matches_of(body, symbol), respelt)
     return F.concat(head, replace_matches(body, symbol, new), tail)
 
 
-def _in_case_of(old: Column, new: Column) -> Column:
-    return F.when(old == F.lower(old), new).otherwise(F.upper(new))
+def _in_case_of(old: Column, new: Column, change: Callable[[Column], Column]) -> Column:
+    """Change the case of a character if an old one is the capital of just one small letter."""
+    is_capital = (old != F.lower(old)) & (old == F.upper(F.lower(old)))
+    return F.when(is_capital, change(new)).otherwise(new)
+
+
+def _character(point: Column) -> Column:
+    return F.decode(F.unhex(F.format_string("%08x", point)), "UTF-32")
+
+
+def _email(cipher: Feistel, value: Column) -> Column:
+    return _respell(cipher, value, parts=r"()(.*)(\.[^.]+)", alphabets=digits_and_letters())
 
 
 def _checked(
@@ -96,6 +140,33 @@ def _seal_card(value: Column) -> Column:
     return F.concat(body, F.pmod(-_sum_from_right(body, luhn), 10).cast("string"))
 
 
+def _cards(cipher: Feistel, value: Column) -> Column:
+    """A card number, or a longer run of groups of four digits, any four of which may be one.
+
+    Those that start as most cards do are tried first, and otherwise the leftmost.
+    """
+    width = F.least(F.length(value), F.lit(len("0000 0000 0000 0000")))
+    starts = F.sequence(F.lit(1), F.length(value) - width + 1, F.lit(len("0000 ")))
+    usual = F.filter(starts, lambda start: F.substring(value, start, 1).between("3", "6"))
+
+    def attempt(state: Column, start: Column) -> Column:
+        text, untried = state[0], state[1]
+        window = F.substring(untried, start, width)
+        card = _checked(cipher, window, parts="(.)(.*)(.)", seal=_seal_card)
+
+        def replaced(new: Column) -> Column:
+            blanked = F.overlay(untried, F.repeat(F.lit("x"), width), start)
+            changed = F.array(F.overlay(text, new, start), blanked)
+            return F.when(new.isNotNull(), changed).otherwise(state)
+
+        return let(F.when(~window.contains("x"), card), replaced)
+
+    def outcome(state: Column) -> Column:
+        return F.when(state[1] != value, state[0])
+
+    return F.aggregate(F.array_union(usual, starts), F.array(value, value), attempt, outcome)
+
+
 def _seal_run(value: Column) -> Column:
     body = F.left(value, F.length(value) - 1)
     check = F.pmod(-_sum_from_right(body, lambda digit, place: digit * (place % 6 + 2)), 11)
@@ -157,6 +228,29 @@ def _date(cipher: Feistel, value: Column) -> Column:
     return let(matches_of(value, r"\d+"), read)
 
 
+def _named_date(cipher: Feistel, value: Column) -> Column:
+    """The day that the same date in digits becomes, with its month's name in full or in short."""
+    parts = r"\d{4}", "[A-Z][a-z]+", rf"\b{_DAY}\b"
+    year, name, day = (F.regexp_extract(value, part, 0) for part in parts)
+    month = F.array_position(F.lit([one[:3] for one in _MONTHS]), F.substring(name, 1, 3))
+
+    def written(new: Column) -> Column:
+        full, number = F.lit(list(_MONTHS))[new[1] - 1], new[2].cast("string")
+        is_full = name.isin(*_MONTHS)
+        suffix = F.when(~new[2].between(11, 13), F.get(F.lit(["st", "nd", "rd"]), new[2] % 10 - 1))
+        ordinal = F.when(day.rlike("[a-z]"), F.coalesce(suffix, F.lit("th")))
+        new_day = F.concat_ws("", F.when(day.startswith("0"), "0"), number, ordinal)
+        new_name = F.when(is_full, full).otherwise(F.substring(full, 1, 3))
+        rewritten = value
+        for part, replacement in zip(parts, (new[0].cast("string"), new_name, new_day)):
+            rewritten = F.regexp_replace(rewritten, F.lit(part), replacement)
+        return rewritten
+
+    in_digits = F.concat_ws("-", year, month, F.regexp_extract(day, r"\d+", 0))
+    moved = let(in_digits, lambda old: _date(cipher, old))
+    return let(F.split(moved, "-").cast("array<int>"), written)
+
+
 def _is_day(parts: Column) -> Column:
     written = F.concat_ws("-", parts[1], parts[0] - _MONTH_OFFSET, parts[2])
     return F.try_to_date(written).isNotNull()
@@ -181,29 +275,43 @@ def _number(pattern: str) -> str:
 FORMATS = (
     Format(
         "email",
-        r"(?<![\p{L}\d._%+-])[\p{L}\d._%+-]++@(?:[\p{L}\d-]{1,63}+\.){1,126}\p{L}{2,63}",
-        partial(_respell, parts=r"()(.*)(\.[^.]+)", alphabets=_DIGITS_AND_LETTERS),
+        rf"(?:(?<!{_MAILBOX}){_MAILBOX}++|(?<![{_UNSPACED}])[{_UNSPACED}]++)"
+        rf"@(?:[\p{{L}}\p{{M}}\d-]{{1,63}}+\.){{1,126}}(?:{_LETTER}{{2,63}}|[{_UNSPACED}]{{2,63}})",
+        _email,
     ),
     Format(
         "secret",
-        r"""(?i:token|secret|password|(?:api|access)[_-]?key)["']? *+[=:] *+["']?[\w+/-]{16,}+""",
-        partial(_respell, parts="([^=:]*)(.*)()", alphabets=_HEX_AND_LETTERS),
+        r"""(?:(?i:token|secret|password|(?:api|access)[_-]?key)["']? *+[=:] *+["']?|Bearer )"""
+        r"[\w+/-]{16,}+(?:\.[\w+/-]++)*+",
+        partial(_respell, parts="([^=: ]*)(.*)()", alphabets=_HEX_AND_LETTERS),
     ),
     Format(
         "iban",
-        _number(r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2}(?: \d{4}){0,5}(?: \d{1,3})?)"),
+        _number(
+            r"(?=[A-Z]{2}\d\d)(?:[A-Z\d]{15,34}|"
+            + "|".join(
+                rf"(?:{countries})\d\d(?:{_SPACE}?[A-Z\d]){{{length - 4}}}"
+                for length, countries in _IBAN_COUNTRIES.items()
+            )
+            + r"|.{4}(?: [A-Z\d]{4}){2}(?: \d{4}){0,5}(?: \d{1,3})?)"
+        ),
         partial(_checked, parts="(.{4})(.*)()", seal=_seal_iban),
     ),
     Format(
         "card",
-        _number(r"\d{13,19}|\d{4}(?: \d{4}){3}|\d{4}(?:-\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5}"),
-        partial(_checked, parts="(.)(.*)(.)", seal=_seal_card),
+        _number(
+            r"\d{13,19}|\d{4}(?:(?:-\d{4}\b){3,}+|(?:\.\d{4}){3}|[ -]\d{6}[ -]\d{4,5}"
+            rf"|(?:{_SPACE}\d{{4}}){{3}}(?:{_SPACE}\d{{4}}\b(?![-/.:]\d| \d{{6}}))*+)"
+        ),
+        _cards,
     ),
     Format(
         "phone",
         _number(
             r"(?:\+?1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"
-            r"|\+[1-9](?:[ .()-]{0,2}\d){7,14}"
+            + "".join(rf"|\+(?:{of}){_PHONE_DIGIT}{{{n}}}" for n, of in _NATIONAL_DIGITS.items())
+            # Elsewhere, a short group after a long one is taken to begin something else.
+            + rf"|\+[1-9]{_PHONE_DIGIT}{{7}}(?:(?!(?<=\d{{4}}) \d\d?\b){_PHONE_DIGIT}){{0,7}}"
         ),
         partial(_respell, parts=rf"({_COUNTRY_CODE}|1(?=(?:\D*\d){{10}})|)(.*)()"),
     ),
@@ -227,16 +335,18 @@ FORMATS = (
         + r"|(?<![\p{L}\d])\d{4}-\d\d-\d\d(?=T\d\d:)",
         _date,
     ),
+    Format("date", _number(rf"(?:{_DAY} (?:of )?{_MONTH}|{_MONTH} {_DAY}),? \d{{4}}"), _named_date),
 )
 
 
 def pseudonymise(documents: DataFrame, key: str, formats: Sequence[Format] = FORMATS) -> DataFrame:
     """Replace the personal data in the whole ``text``, and list its kinds in order in ``pii``.
 
-    Every row is kept, repeated or not, and a column called ``pii`` is replaced. Texts keep their
-    length. A null or empty text and candidates that fail validation stay as they are. A value keeps
-    what does not identify anyone: its punctuation, a card's first digit, a phone's country code and
-    an address's top-level domain. A date that ends in its year is read day first where possible.
+    Every row is kept, repeated or not, no rows give no rows, and a column called ``pii`` is
+    replaced. A null or empty text and candidates that fail validation stay as they are. Texts keep
+    their length, but for the names of months. A value keeps what does not identify anyone: its
+    punctuation, its script, a card's first digit, a phone's country code and an address's top-level
+    domain. A date that ends in its year is read day first where possible.
     """
     return with_fields(documents, _rewritten(key, formats, inverse=False))
 
@@ -249,7 +359,9 @@ def pseudonymised_text(key: str, formats: Sequence[Format] = FORMATS) -> Column:
 def restore(documents: DataFrame, key: str, formats: Sequence[Format] = FORMATS) -> DataFrame:
     """Undo :func:`pseudonymise`, given its key and formats.
 
-    All comes back as it was written, except that a RUN's ``k`` becomes ``K``.
+    All comes back as it was written, except that a RUN's ``k`` becomes ``K``, and that a month's
+    short name is spelt out if it had become May. A card amid other groups of four digits is not
+    found again if its pseudonym happens to form a valid card with them.
     """
     return with_fields(documents, _rewritten(key, formats, inverse=True))
 

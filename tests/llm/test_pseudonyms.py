@@ -2,6 +2,7 @@
 
 import re
 from datetime import date, timedelta
+from hashlib import sha256
 from ipaddress import IPv4Address, IPv6Address
 from itertools import product
 
@@ -45,7 +46,7 @@ def digits(value: str) -> list[int]:
 def shape(value: str) -> str:
     """The classes of a value's characters; the K that can end a RUN is a check digit."""
     return "".join(
-        "9" if one.isdigit() else "A" if one.isupper() else "a" if one.islower() else one
+        "9" if one.isdigit() else "A" if one.isupper() else "a" if one.isalpha() else one
         for one in re.sub("-K$", "-0", value)
     )
 
@@ -154,6 +155,55 @@ def test_public_ipv6_addresses_stay_addresses_and_are_restored(spark):
     assert [text for text, _ in rewritten(spark, [new for new, _ in hidden], restore)] == addresses
 
 
+def plain_feistel(purpose: str, old: list[int], radices: list[int]) -> list[int]:
+    def digest(*parts: object) -> str:
+        return sha256(":".join(map(str, parts)).encode()).hexdigest()
+
+    new = list(old)
+    for number in range(10):
+        seed = digest(digest(purpose, KEY), number, radices, new[1 - number % 2 :: 2])
+        for place in range(number % 2, len(new), 2):
+            new[place] = (new[place] + int(digest(seed, place)[:15], 16)) % radices[place]
+    return new
+
+
+def test_a_plain_network_gives_the_same_pseudonyms(found):
+    card, phone = VALUES["card"][1], VALUES["phone"][1]
+    assert digits(found[card][0])[1:-1] == plain_feistel("card", digits(card)[1:-1], [10] * 14)
+    assert digits(found[phone][0]) == plain_feistel("phone", digits(phone), [10] * 10)
+    octets = plain_feistel("ip_address", [92, 0, 2, 7], [156, 10, 10, 90])
+    expected = [octet + low for octet, low in zip(octets, [100, 0, 0, 10])]
+    assert found["192.0.2.17"][0] == ".".join(map(str, expected))
+
+
+def test_other_scripts_and_layouts_are_replaced_whatever_stands_beside_them(spark):
+    settings = {
+        "Иван.Петров@почта.рф": "пишите {}, пожалуйста",
+        "张伟@例子.中国": "邮箱：{}。",
+        "jo@example.com": "请联系{}获取",
+        "Łukasz.Straße@δοκιμή.example": "<{}>",
+        "4111 1111 1111 1111": "order 2024 {} 2025 1",
+        "5500.0000.0000.0004": "({})",
+        "5500\u00a00000\u00a00000\u00a00004": "{}.",
+        "FR14 2004 1010 0505 0001 3M02 606": "{} 2024",
+        "+44 20 7946 0958": "{} 12 people",
+        "+49 30 2312 5123": "{} 12 people",
+        "token: abcdefghij0123456789.payloadpayload.signaturesignature": "{}. Next",
+        "12 March 1985": "born on {}, at noon",
+        "March 22nd, 1985": "{} 12",
+    }
+    texts = [*settings, *(around.format(value) for value, around in settings.items())]
+    *hidden, in_digits = [text for text, _ in rewritten(spark, [*texts, "1985-03-12"])]
+    new = dict(zip(settings, hidden))
+    assert hidden[len(new) :] == [around.format(new[value]) for value, around in settings.items()]
+    assert [text for text, _ in rewritten(spark, hidden, restore)] == texts
+    assert all(shape(new[value]) == shape(value) for value in settings if "March" not in value)
+    clear = "Иван|Петров|почта|张伟|例子|jo@|ukasz|δοκιμ|1111|0000|0505|7946|2312|payload|signat|1985"
+    assert not re.search(clear, " ".join(hidden))
+    assert re.fullmatch(r"[\u0400-\u04ff.@]+", new["Иван.Петров@почта.рф"])
+    assert new["12 March 1985"] == f"{date.fromisoformat(in_digits):%d %B %Y}"
+
+
 def test_a_callers_format_needs_no_digit(spark):
     badge = Format("badge", "BADGE-[A-Z]+", lambda _, value: F.reverse(value))
     result = pseudonymise(documents(spark, [(1, "see BADGE-XY"), (2, None)]), KEY, [badge])
