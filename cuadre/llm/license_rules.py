@@ -13,6 +13,19 @@ KEYWORDS = (
     r"|provided\W+as\W+is\b"
 )
 
+# In a text with any legal sentence, a sentence that holds one of these is a RESTRICTION.
+RESTRICTIONS = (
+    r"\b(?:use|(?:re)?distribution|copying|(?:re)?sale|selling|modification)\b[^.]{0,80}"
+    r"\b(?:is|are)\s+(?:strictly\s+)?(?:prohibited|forbidden|not\s+permitted)"
+    r"|\b(?:may|shall|must)\s+not\s+(?:sell|be\s+sold|be\s+used\s+(?:for|by))\b"
+    r"|\b(?:personal|academic|research|educational|evaluation)\s+(?:use|purposes)\s+only"
+    r"|\bnon\W?commercial\s+(?:use|purpose)|\b(?:no|not\s+for)\s+commercial\b"
+    r"|\bunder\s+(?:a|the)\s+(?:proprietary|commercial)\b|commons\s+clause|\bnot\s+evil\b"
+)
+
+# The German word that is spelt like the MIT licence, but not in capitals.
+LOOKALIKES = r"\b[Mm]it(?= (?!(?i:li[cz]en|or |and ))\p{L})"
+
 # Applied in order to a lower-cased sentence.
 REWRITES = (
     ("©", " copyright "),
@@ -43,7 +56,9 @@ REWRITES = (
 )
 
 # A sentence that grants a licence by name gets the identifier GRANT:<NAME> for each name after the
-# phrase, unless it is a denial or only mentions the licence of another work.
+# phrase, unless it is a denial or only mentions the licence of another work. Only FILLER may stand
+# before the first name. A RIDER right after the names, such as an unknown term of an SPDX
+# expression, is a RESTRICTION.
 GRANT = (
     r"\b(?:(?:licensed|released|distributed|available|published|provided|offered|modify it) under"
     r"|(?:modify this document|licenses this file to you) under"
@@ -57,19 +72,38 @@ NAMES = (
     r"\b(?:(?:[al]?gpl|gfdl|mpl|epl|apache)(?: \d\.\d)?|bsd(?: [234] clause)?|0bsd|bsl 1\.0|mit|isc"
     r"|zlib|cc0|unlicense|cc by(?: nc)?(?: sa| nd)?(?: \d\.\d)?|or later)\b"
 )
+FILLER = (
+    r"(?:the|an?|terms|and conditions|of|either|both|gnu|dual|standard|permissive|open source|new"
+    r"|modified|revised|simplified|style|licenses?|international|universal|only|version|v?[\d.]+"
+    r"|with (?:the )?\w+ exception)\b"
+)
+RIDER = (
+    r"^(?:with|plus|except|but|subject to|provided|no|non|not)\b"
+    r"|^(?:and|or)(?: \w+){1,4} (?:\d\.\d|license|clause|terms|agreement)\b|^(?:and|or) \w+$"
+    r"|^(?:and|or) licenseref\b"
+)
 
 # The heading of a licence's own text gets the identifier TITLE:<NAME>.
 TITLE = r"^(?:gnu )?(?:[al]?gpl|gfdl|mpl|epl|apache) \d\.\d(?:$|(?: \d\d?)? [a-z]+ \d{4}\b)"
 
+# The rest of a sentence that permits something, if it takes none of that back.
+_UNQUALIFIED = r"(?!.*\b(?:except|excluding|only|unless|not)\b)"
+
 # Any other sentence gets the first of these identifiers whose pattern it holds.
 SENTENCES = {
-    "MIT_PERMISSION": "permission is hereby granted free of charge to any person obtaining a copy",
+    "MIT_PERMISSION": (
+        "permission is hereby granted free of charge to any person obtaining a copy" + _UNQUALIFIED
+    ),
     "MIT_NOTICE": "copyright notice and this permission notice .{0,40}shall be included in all",
     "BOOST_PERMISSION": "permission is hereby granted free of charge to any person or organization",
     "BOOST_NOTICE": "copyright notices in the software and this entire statement",
     "ZERO_CLAUSE_PERMISSION": "software for any purpose with or without fee is hereby granted$",
-    "ISC_PERMISSION": "permission to use copy modify and (?:or )?distribute this software for any",
-    "BSD_PERMISSION": "redistribution and use in source and binary forms with or without",
+    "ISC_PERMISSION": (
+        "permission to use copy modify and (?:or )?distribute this software for any" + _UNQUALIFIED
+    ),
+    "BSD_PERMISSION": (
+        "redistribution and use in source and binary forms with or without" + _UNQUALIFIED
+    ),
     "BSD_SOURCE": "redistributions of source code must retain the (?:above )?copyright notice",
     "BSD_BINARY": "redistributions in binary form must reproduce the (?:above )?copyright notice",
     "BSD_ADVERTISING": "all advertising materials mentioning features or use of this software",
@@ -93,27 +127,37 @@ SENTENCES = {
     "COPYRIGHT": r"\bcopyright (?:c |copyright )?\d{4}",
 }
 
-# Any sentences between two clauses of a long licence; the longest licence needs under half of this.
-_BETWEEN = " (?:[^<]{1,4000}? )??"
+
+def _up_to(clause: str, opening: str) -> str:
+    """Any number of sentences and then a clause, unless the licence opens anew before it."""
+    return rf"(?: (?!{clause}|{opening})[^<\s]++)*+ {clause}"
+
+
 # A GNU licence ends with a model of a notice, which grants nothing.
+_GNU_NOTICE = _up_to(r"GRANT:\1 GRANT:OR-LATER", "VERBATIM_COPIES")
 _GNU_TEXT = (
-    r"TITLE:((?:[AL]?GPL|GFDL)\S+) (?:COPYRIGHT )?VERBATIM_COPIES"
-    rf"(?:{_BETWEEN}GRANT:\1 GRANT:OR-LATER)?"
+    rf"TITLE:((?:[AL]?GPL|GFDL)\S+)(?: COPYRIGHT| OTHER)*+ VERBATIM_COPIES(?:{_GNU_NOTICE})?"
 )
+_APACHE_TEXT = "APACHE_DEFINITION" + "".join(
+    _up_to(clause, "APACHE_DEFINITION") for clause in ("APACHE_PERMISSION", "APACHE_PATENTS")
+)
+
+# The name for terms that no known licence has.
+UNKNOWN_TERMS = "LicenseRef-Unknown-Terms"
 
 # Licences as sequences of identifiers. Rules apply in this order and use up what they match, so a
 # grant of later versions is not also read as one of a single version. Names follow SPDX.
 RULES = (
     ("$1", _GNU_TEXT),
-    ("Apache-2.0", _BETWEEN.join(["APACHE_DEFINITION", "APACHE_PERMISSION", "APACHE_PATENTS"])),
-    ("$1", _BETWEEN.join([r"TITLE:([ME]PL\S+)", "CONTRIBUTOR_PERMISSION"])),
+    ("Apache-2.0", _APACHE_TEXT),
+    ("$1", r"TITLE:([ME]PL\S++)" + _up_to("CONTRIBUTOR_PERMISSION", "TITLE:[ME]PL")),
     ("PSF-2.0", "PSF_PARTIES PSF_PERMISSION"),
     ("BSD-4-Clause", "BSD_PERMISSION BSD_SOURCE BSD_BINARY BSD_ADVERTISING BSD_ENDORSEMENT AS_IS"),
     ("BSD-3-Clause", "BSD_PERMISSION BSD_SOURCE BSD_BINARY BSD_ENDORSEMENT AS_IS"),
     ("BSD-2-Clause", "BSD_PERMISSION BSD_SOURCE BSD_BINARY AS_IS"),
-    ("MIT", "MIT_PERMISSION MIT_NOTICE"),
+    ("MIT", "MIT_PERMISSION MIT_NOTICE(?: AS_IS|$)"),
     ("MIT-0", "MIT_PERMISSION AS_IS"),
-    ("BSL-1.0", "BOOST_PERMISSION BOOST_NOTICE"),
+    ("BSL-1.0", "BOOST_PERMISSION BOOST_NOTICE(?: AS_IS|$)"),
     ("ISC", "ISC_PERMISSION AS_IS"),
     ("0BSD", "ZERO_CLAUSE_PERMISSION AS_IS"),
     ("$1-or-later", r"GRANT:((?:[AL]?GPL|GFDL)-\d\.\d) GRANT:OR-LATER"),
@@ -125,12 +169,14 @@ RULES = (
     ("Unlicense", "(?:GRANT:)?UNLICENSE"),
     ("$1", r"GRANT:(MIT|ISC|0?BSD|BSL-1\.0|[AL]?GPL|GFDL|[ME]PL\S*|CC-BY\S*)"),
     ("LicenseRef-Public-Domain", "PUBLIC_DOMAIN"),
+    (UNKNOWN_TERMS, "RESTRICTION"),
 )
 
 # What licences allow, from the most restrictive on, by the beginning of their names.
 CATEGORIES = {
     "noncommercial": "CC-BY-NC",
     "no_derivatives": "CC-BY-ND",
+    "unknown": UNKNOWN_TERMS,
     "copyleft": "A?GPL|GFDL|CC-BY-SA",
     "weak_copyleft": "LGPL|MPL|EPL",
     "permissive": "MIT|ISC|0?BSD|BSL|PSF|Apache|Zlib|CC-BY",
@@ -143,11 +189,15 @@ class LicenseRules:
     """The tables of this module, any of which a caller can replace."""
 
     keywords: str = KEYWORDS
+    restrictions: str = RESTRICTIONS
+    lookalikes: str = LOOKALIKES
     rewrites: Sequence[tuple[str, str]] = REWRITES
     grant: str = GRANT
     denial: str = DENIAL
     mention: str = MENTION
     names: str = NAMES
+    filler: str = FILLER
+    rider: str = RIDER
     title: str = TITLE
     sentences: Mapping[str, str] = field(default_factory=SENTENCES.copy)
     rules: Sequence[tuple[str, str]] = RULES

@@ -2,9 +2,10 @@
 
 The method is that of German, Manabe and Inoue (2010). A text is freed of comment marks and cut into
 sentences. Those with a legal keyword are normalised and mapped to the identifiers of known licence
-sentences. Ordered rules then read the sequence of identifiers as licences. A short licence with a
-clause added or out of order therefore comes out as unknown, not as the licence that it resembles.
-A long licence is known by its heading and main clauses, in order, whatever stands between them.
+sentences, and the others hold their places. Ordered rules then read the sequence of identifiers as
+licences. A short licence with any sentence added or out of order therefore comes out as unknown,
+not as the licence that it resembles. A long licence is known by its heading and main clauses, in
+order, whatever stands between them. A restriction beside a licence makes its category unknown too.
 """
 
 from functools import reduce
@@ -14,9 +15,12 @@ from pyspark.sql import functions as F
 
 from cuadre.llm.expressions import let, matches_of
 from cuadre.llm.frames import read_table, with_fields
-from cuadre.llm.license_rules import LicenseRules
+from cuadre.llm.license_rules import UNKNOWN_TERMS, LicenseRules
 
+# The identifiers of a legal sentence that is not known, of one that restricts, and of any other.
 UNKNOWN = "UNKNOWN"
+RESTRICTION = "RESTRICTION"
+OTHER = "OTHER"
 ALL_RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
 
 _COMMENT_MARK = r"(?m)^[ \t/*#;%<>!-]++"
@@ -24,6 +28,8 @@ _SENTENCE_END = (
     r"[.!?](?<!\b(?i:v|ver|no|inc|ltd|co|corp)\.)\s++|[:\n][ \t\r]*+\n"
     r"|\n(?=[ \t]*+(?:Copyright|SPDX|Licen[sc]e[d:]|Released|Permission is|All rights))"
 )
+# The number or letter of a clause is no sentence.
+_ANY_WORD = r"©|\p{L}{2}"
 _REFINEMENTS = (r"\d", "only", "or-later")
 
 
@@ -32,10 +38,10 @@ def scan_licenses(documents: DataFrame, rules: LicenseRules = LicenseRules()) ->
 
     ``license_sentences`` has the identifiers of its legal sentences in order. ``licenses`` has each
     licence once, in order, under the most exact name that the text gives it; reserved rights count
-    only where no licence or permission is granted.
+    only where no licence or permission is granted, and unknown terms only beside a licence.
     ``license_category`` is that of the most restrictive licence, ``proprietary`` for reserved
     rights, ``unknown`` for other legal text, and otherwise ``none``, as for a null or empty text.
-    Every row is kept, repeated or not.
+    Every row is kept, repeated or not, and no rows give no rows.
     """
 
     def terms(identifiers: Column, granted: Column) -> Column:
@@ -57,12 +63,17 @@ def scan_licenses(documents: DataFrame, rules: LicenseRules = LicenseRules()) ->
         )
 
     def recognised(identifiers: Column) -> Column:
-        return let(_licenses(identifiers, rules), lambda granted: terms(identifiers, granted))
+        legal = F.array_remove(identifiers, OTHER)
+        return let(_licenses(identifiers, rules), lambda granted: terms(legal, granted))
 
-    sentences = _legal_sentences(F.coalesce("text", F.lit("")), rules)
-    normalised = F.transform(sentences, lambda sentence: _normalised(sentence, rules))
-    identifiers = F.flatten(F.transform(normalised, lambda sentence: _identifiers(sentence, rules)))
-    return with_fields(documents, let(identifiers, recognised))
+    def identified(text: Column) -> Column:
+        sentences = F.filter(F.split(text, _SENTENCE_END), lambda one: one.rlike(_ANY_WORD))
+        identifiers = F.transform(sentences, lambda sentence: _identifiers(sentence, rules))
+        is_legal = text.rlike(f"(?i){rules.keywords}")
+        return F.when(is_legal, F.flatten(identifiers)).otherwise(F.array())
+
+    bare = F.regexp_replace(F.coalesce("text", F.lit("")), _COMMENT_MARK, "")
+    return with_fields(documents, let(let(bare, identified), recognised))
 
 
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,25 +82,34 @@ def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     return scan_licenses(documents).drop("text")
 
 
-def _legal_sentences(text: Column, rules: LicenseRules) -> Column:
-    sentences = F.split(F.regexp_replace(text, _COMMENT_MARK, ""), _SENTENCE_END)
-    return F.filter(sentences, lambda sentence: sentence.rlike(f"(?i){rules.keywords}"))
+def _identifiers(sentence: Column, rules: LicenseRules) -> Column:
+    legal = let(_normalised(sentence, rules), lambda plain: _legal_identifiers(plain, rules))
+    own = F.when(sentence.rlike(f"(?i){rules.keywords}"), legal).otherwise(F.lit([OTHER]))
+    return F.concat(_restriction_if(sentence.rlike(f"(?i){rules.restrictions}")), own)
+
+
+def _restriction_if(condition: Column) -> Column:
+    return F.when(condition, F.lit([RESTRICTION])).otherwise(F.array())
 
 
 def _normalised(sentence: Column, rules: LicenseRules) -> Column:
     def rewrite(text: Column, rule: tuple[str, str]) -> Column:
         return F.regexp_replace(text, *rule)
 
-    return F.trim(reduce(rewrite, rules.rewrites, F.lower(sentence)))
+    lowered = F.lower(F.regexp_replace(sentence, rules.lookalikes, "with"))
+    return F.trim(reduce(rewrite, rules.rewrites, lowered))
 
 
-def _identifiers(sentence: Column, rules: LicenseRules) -> Column:
+def _legal_identifiers(sentence: Column, rules: LicenseRules) -> Column:
     """A grant for each licence that a sentence grants by name, or else its one identifier."""
     after_grant = F.get(F.split(sentence, rules.grant, 2), 1)
     known = (F.when(sentence.rlike(pattern), name) for name, pattern in rules.sentences.items())
-    is_grant = after_grant.rlike(rules.names) & ~sentence.rlike(f"{rules.denial}|{rules.mention}")
+    name = rf"(?: {rules.filler})*+ {rules.names}"
+    is_grant = after_grant.rlike(f"^{name}") & ~sentence.rlike(f"{rules.denial}|{rules.mention}")
+    names = rf"^(?:(?: and| or)??(?: under)?{name})++(?: {rules.filler})*+ ?"
+    rider = _restriction_if(F.regexp_replace(after_grant, names, "").rlike(rules.rider))
     return (
-        F.when(is_grant, _named("GRANT", after_grant, rules))
+        F.when(is_grant, F.concat(_named("GRANT", after_grant, rules), rider))
         .when(sentence.rlike(rules.title), F.slice(_named("TITLE", sentence, rules), 1, 1))
         .otherwise(F.array(F.coalesce(*known, F.lit(UNKNOWN))))
     )
@@ -115,4 +135,5 @@ def _most_exact(names: Column) -> Column:
     def vaguer(name: Column) -> Column:
         return F.array(*(F.regexp_extract(name, f"(.*?)-{rest}", 1) for rest in _REFINEMENTS))
 
-    return F.array_except(names, F.flatten(F.transform(names, vaguer)))
+    exact = F.array_except(names, F.flatten(F.transform(names, vaguer)))
+    return F.when(F.exists(names, lambda name: name != UNKNOWN_TERMS), exact).otherwise(F.array())

@@ -1,10 +1,11 @@
 """Licence notices of works and owners that are made up for the tests."""
 
+import random
 import re
 
 import pytest
 
-from cuadre.llm.license_rules import RULES, SENTENCES, LicenseRules
+from cuadre.llm.license_rules import RULES, SENTENCES, UNKNOWN_TERMS, LicenseRules
 from cuadre.llm.licenses import ALL_RIGHTS_RESERVED, document_licenses, scan_licenses
 from tests.llm.corpus import ODD_ROWS, documents, physical_plan, with_clashes
 from tests.support import rows_of
@@ -96,6 +97,22 @@ CASES = {
     "© 2021 Example Ltd. All rights\nreserved.": ([ALL_RIGHTS_RESERVED], "proprietary"),
     "This file is not licensed under the MIT License.": ([], "unknown"),
     "They studied at MIT and lost their driving licence.": ([], "unknown"),
+    MIT.replace("THE SOFTWARE IS", "The Software shall be used for Good. It IS"): ([], "unknown"),
+    MIT.replace("without restriction", "except for gain"): ([ALL_RIGHTS_RESERVED], "proprietary"),
+    f"{MIT}\nRedistribution for money is forbidden.": (["MIT", UNKNOWN_TERMS], "unknown"),
+    BSD.format("1.", "Commercial use of this software is prohibited."): ([], "unknown"),
+    BSD.format("1.", "Ask the authors first."): ([], "unknown"),
+    "Licensed under the Apache License, Version 2.0 with the Commons Clause": (
+        [UNKNOWN_TERMS, "Apache-2.0"],
+        "unknown",
+    ),
+    "SPDX-License-Identifier: MIT AND SSPL-1.0\nimport os": (["MIT", UNKNOWN_TERMS], "unknown"),
+    "SPDX-License-Identifier: (Apache-2.0 WITH LLVM-exception)": (["Apache-2.0"], "permissive"),
+    "Released under the MIT license and kept up by Kim.": (["MIT"], "permissive"),
+    "Licensed under a proprietary agreement, not the MIT License": ([], "unknown"),
+    "License: nur mit Genehmigung": ([], "unknown"),
+    "License: mit Genehmigung": ([], "unknown"),
+    (" A licensee agrees. And so on. " * 5000).join(APACHE_CLAUSES): (["Apache-2.0"], "permissive"),
     "Er kommt mit der Bahn. A reliable Apache helicopter.": ([], "none"),
 }
 SAMPLE_NOTICES = {
@@ -121,6 +138,34 @@ def test_the_sentences_behind_a_licence_are_listed_in_order(scanned):
     assert scanned[MIT].license_sentences == ["RESERVED", "MIT_PERMISSION", "MIT_NOTICE", "AS_IS"]
 
 
+def test_edited_licences_are_read_as_a_plain_matcher_reads_them(spark):
+    permission, source, binary, as_is = clauses = (
+        "Redistribution and use in source and binary forms, with or without changes, are allowed.",
+        "Redistributions of source code must retain the above copyright notice.",
+        "Redistributions in binary form must reproduce the above copyright notice.",
+        "It is provided as is.",
+    )
+    whole = {
+        "BSD-2-Clause": clauses,
+        "BSD-3-Clause": (permission, source, binary, ENDORSEMENT, as_is),
+        "BSD-4-Clause": (permission, source, binary, ADVERTISING, ENDORSEMENT, as_is),
+    }
+    strays = [*whole["BSD-4-Clause"], "Be kind.", "No warranty holds on Sundays."]
+    draw, texts, expected = random.Random(0), [], []
+    for _ in range(300):
+        sentences = [one for name in draw.choices([*whole], k=2) for one in whole[name]]
+        for _ in range(draw.randint(0, 3)):
+            moved = sentences.pop(draw.randrange(len(sentences))) if draw.random() < 0.6 else None
+            if draw.random() < 0.7:
+                sentences.insert(draw.randint(0, len(sentences)), moved or draw.choice(strays))
+        tails = [tuple(sentences[start:]) for start in range(len(sentences))]
+        found = (name for tail in tails for name, own in whole.items() if tail[: len(own)] == own)
+        texts.append(" ".join(sentences))
+        expected.append(list(dict.fromkeys(found)))
+    scan = scan_licenses(documents(spark, enumerate(texts)))
+    assert rows_of(scan, "doc_id", "licenses") == list(enumerate(expected))
+
+
 def test_a_caller_can_add_a_licence(spark):
     rules = LicenseRules(
         sentences={"TEA": "permission is granted for a cup of tea", **SENTENCES},
