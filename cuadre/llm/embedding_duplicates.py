@@ -60,7 +60,7 @@ def near_duplicate_vectors(
     ``component_id``; that one is ``kept``. A row with a null label links with nothing. Nor does a
     vector that is null, empty or zero or has a null or non-finite component, and vectors of
     different lengths never link. Of rows with the same id, the greatest label and vector count.
-    Rows without an id take no part, and other columns are ignored.
+    Rows without an id take no part, other columns are ignored, and no rows give no rows.
     """
     digests = [F.xxhash64("label", "embedding"), F.hash("label", "embedding")]
     rows = materialize(

@@ -63,7 +63,7 @@ def build_index(documents: DataFrame, *, shard_postings: int = 3_000_000) -> Sea
 
     A null or empty text counts as a document that nothing finds. A repeated row is indexed again.
     Rows without a ``doc_id`` take no part, and other columns are ignored. ``shard_postings`` bounds
-    a task's memory and changes no result.
+    a task's memory and changes no result. No rows give an index in which nothing is found.
     """
     named = documents.where(F.col("doc_id").isNotNull())
     named = named.select(F.col("doc_id").cast("bigint"), whole_text())

@@ -41,7 +41,8 @@ def encode_documents(documents: DataFrame, model: PieceModel) -> DataFrame:
     """Add, or replace, ``ids``: the packed ids of the whole ``text`` between begin and end ids.
 
     A null or empty text has just those two. Of merges with equal scores the leftmost comes first,
-    and control pieces such as ``<s>`` in a text are ordinary text. Every row is kept.
+    and control pieces such as ``<s>`` in a text are ordinary text. Every row is kept, and no rows
+    give no rows.
     """
     ids = per_text(Encoder(model).encode, "binary", chunk_bytes=_CHUNK_BYTES)
     return documents.withColumn("ids", ids)
