@@ -30,7 +30,6 @@ from cuadre.llm.frames import free_memory, read_table, whole_text
 from cuadre.llm.piece_model import read_piece_model
 from cuadre.llm.texts import chunk_bounds, lists_of, struct_of
 from cuadre.llm.token_ids import tokenizer_file
-from cuadre.operators.joins import lookup
 from cuadre.sources.scratch import materialize
 
 PAIR = ("id_a", "id_b")
@@ -68,10 +67,13 @@ class LinkIndex:
         ``values`` has ``id_a``, ``id_b`` and a column for each sum. Other pairs and nulls add 0.
         """
         names = [name for name in values.columns if name not in PAIR]
-        listed = F.array(*(F.zeroifnull(name).cast("bigint") for name in names)).alias("values")
-        valued = lookup(self.postings, values.select(*PAIR, listed), PAIR, ["block"])
+        listed = F.array(*(F.zeroifnull(F.sum(name)).cast("bigint") for name in names))
+        linked = values.join(self.pairs.select(*PAIR), list(PAIR), "semi")
+        # The vocabularies bound these rows. A shuffle instead would scatter each block's postings.
+        by_pair = F.broadcast(linked.groupBy(*PAIR).agg(listed.alias("values")))
         sums = (
-            valued.select("block", "planes", "values")
+            self.postings.join(by_pair, list(PAIR))
+            .select("block", "planes", "values")
             .mapInArrow(_spread, "number bigint, sums array<bigint>")
             .groupBy("number")
             .agg(F.array(*(F.sum(F.col("sums")[n]) for n in range(len(names)))).alias("sums"))

@@ -130,6 +130,7 @@ def test_postings_of_many_blocks_count_documents_and_links(spark, as_if_large):
     expected = sorted((*pair, having[pair], count) for pair, count in counts.items())
     assert rows_of(index.pairs.drop("is_best")) == expected
     assert Counter(rows_of(index.scores(), *SCORES)) == plain_scores(rows)
+    assert "BroadcastHashJoin [id_a" in physical_plan(index.scores())
 
     ((commonest, _),) = counts.most_common(1)
     expected = [(n, one[commonest]) for n, one in enumerate(links) if one[commonest]]
