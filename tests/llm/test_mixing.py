@@ -98,7 +98,7 @@ def test_a_budget_beyond_all_caps_takes_every_wanted_document_in_every_epoch(spa
 
 
 def test_cyclic_weights_go_by_code_point_with_null_last(spark):
-    names = ["", "Z", "a", "￿", "😀", None]
+    names = ["", "Z", "a", "\uffff", "😀", None]
     frame = literal_frame(spark, [(name,) for name in names[::-1] * 2], "source string")
     assert rows_of(cyclic_weights(frame, (1, 2, 3, 4))) == list(zip(names, (1, 2, 3, 4, 1, 2)))
 
