@@ -18,8 +18,6 @@ from cuadre.sources.warehouse import Release, partitions_of
 # The number of rows and the sum of their hashes, by the name of the partition.
 Digests = Mapping[str, list[int]]
 
-_SHARES = "file bigint, partition string, rows bigint, hashes decimal(38,0)"
-
 
 def partition_digests(tables: Tables, name: str, by: Column, release: Release, log: str) -> Digests:
     """The digests of the rows that ``tables[name]`` has, in the partitions that ``by`` makes.
@@ -33,8 +31,11 @@ def partition_digests(tables: Tables, name: str, by: Column, release: Release, l
     known = release.warehouse.mark(log)
     if known and known["files"] == listing.fingerprint:
         return known["digests"]
-    stored = release.warehouse.read(log) if known else None
-    digests = _added_up(release.replace(log, _current_shares(listing, name, by, stored)))
+    if known:
+        shares = _updated(release.warehouse.read(log), listing, name, by)
+    else:
+        shares = _shares(tables[name], file_stamp(), by)
+    digests = _added_up(release.replace(log, shares))
     release.mark(log, {"files": listing.fingerprint, "digests": digests})
     return digests
 
@@ -44,9 +45,8 @@ def differing(before: Digests, now: Digests) -> set[str]:
     return {name for name in {*before, *now} if before.get(name) != now.get(name)}
 
 
-def _current_shares(listing: Listing, name: str, by: Column, stored: DataFrame | None) -> DataFrame:
-    if stored is None:
-        return _shares(conform(listing.read(), name), file_stamp(), by)
+def _updated(stored: DataFrame, listing: Listing, name: str, by: Column) -> DataFrame:
+    """The stored shares without those of files that are gone, and with those of new ones."""
     digested = set(partitions_of(stored, F.col("file")))
     gone = [(stamp,) for stamp in digested - listing.files.keys()]
     kept = stored.join(literal_frame(stored.sparkSession, gone, "file bigint"), "file", "anti")
