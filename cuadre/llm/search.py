@@ -1,30 +1,34 @@
 """Exact BM25 top-k search over a sharded inverted index.
 
-Each task indexes its own documents into shards of bounded size, so no posting is shuffled and a
-frequent word is spread over all shards. Lengths and document frequencies are summed over the whole
-corpus, so scores from different shards compare and merging their best hits is exact.
-
-Queries go to the shards in blocks of bounded size. The shards are searched in waves, each eight
-times the last, and a query's k-th hit so far is the threshold that the next wave starts with. That
-lets WAND prune from the first document, and keeps the hits that leave the tasks in proportion to
-the queries rather than to queries times shards.
+Each task indexes its own documents into shards of bounded size, so a frequent word is spread over
+all shards. Lengths and document frequencies are summed over the whole corpus, so scores from
+different shards compare and merging their best hits is exact.
+
+Queries are packed into blocks of bounded size, one to a row. A *tile* is a band of blocks and a
+stripe of shards: its task holds the blocks while the shards stream past. All tiles run at once, and
+neither queries nor thresholds pass through the driver.
+
+The shards are searched in waves, each eight times the last, and a query's k-th hit so far is the
+threshold that the next wave starts with. That lets WAND prune from the first document, and keeps
+the hits that leave the tasks in proportion to the queries rather than to queries times shards.
 """
 
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cuadre.llm.arrays import mix
-from cuadre.llm.frames import per_text, read_table, text_chunks, whole_text
+from cuadre.llm.arrays import mix, runs
+from cuadre.llm.frames import free_memory, per_text, read_table, text_chunks, whole_text
 from cuadre.llm.texts import ROW_BITS, Words, lists_of
 from cuadre.llm.wand import Bar, PostingLists
+from cuadre.operators.joins import shuffle_partitions
 from cuadre.operators.ordering import top_per_group
 from cuadre.sources.scratch import literal_frame, materialize
 
@@ -32,6 +36,10 @@ _SHARD = (
     "draw double, doc_ids array<bigint>, lengths array<bigint>, terms array<string>, "
     "sizes array<int>, documents binary, frequencies binary"
 )
+_BLOCK = (
+    "number bigint, query_ids array<bigint>, sizes array<bigint>, places array<int>, "
+    "terms array<string>, frequencies array<bigint>"
+)
 _HITS = "query_id bigint, doc_id bigint, score double"
 _TERM_CHARACTERS = r"\pL\pM\pN"
 # A term's score is rounded up to a multiple of this, so that equal texts tie exactly.
@@ -67,7 +75,10 @@ def build_index(documents: DataFrame, *, shard_postings: int = 3_000_000) -> Sea
     """
     named = documents.where(F.col("doc_id").isNotNull())
     named = named.select(F.col("doc_id").cast("bigint"), whole_text())
-    shards = materialize(named.mapInArrow(partial(_index_partition, shard_postings), _SHARD))
+    shards = named.mapInArrow(partial(_index_partition, shard_postings), _SHARD)
+    # Neighbouring tasks and a task's own shards take turns, so that stripes come out even.
+    turn = F.spark_partition_id() + F.monotonically_increasing_id() % (1 << 32)
+    shards = materialize(shards.withColumn("turn", turn))
     terms = shards.select(F.inline(F.arrays_zip("terms", "sizes"))).toDF("term", "size")
     terms = materialize(terms.groupBy("term").agg(F.sum("size").alias("frequency")))
     lengths = shards.select(F.explode("lengths").alias("length"))
@@ -82,13 +93,15 @@ def search(
     k: int = 10,
     weights: Bm25 = Bm25(),
     block_terms: int = 1_000_000,
+    band_blocks: int = 16,
 ) -> DataFrame:
     """For each ``query_id``, the ``k`` documents that best match its whole ``text``.
 
     Rows are ``query_id``, ``rank`` from 1, ``doc_id`` and ``score``; of equal scores the smaller id
     ranks first. Each distinct term of a query counts once. A document that shares no term is no
     hit, so a null or empty query has no rows. Rows with the same id are one query, and rows without
-    one are none. A block of queries has about ``block_terms`` terms, which changes no result.
+    one are none. A task holds ``band_blocks`` blocks of about ``block_terms`` terms each, and the
+    index is shuffled once for each such band. Neither number changes a result.
     """
     terms = per_text(_distinct_terms, "array<string>")
     asked = materialize(
@@ -97,11 +110,26 @@ def search(
         .distinct()
     )
     blocks = max(math.ceil(asked.count() / block_terms), 1)
-    block = F.pmod(F.xxhash64("query_id"), F.lit(blocks))
-    hits = (_search_block(index, asked.where(block == n), k, weights) for n in range(blocks))
+    number = F.pmod(F.xxhash64("query_id"), F.lit(blocks)).alias("number")
+    packed = materialize(_query_blocks(asked.select("*", number), index.terms))
+    search_tile = _Searcher(weights, index.documents, index.mean_length, k).search_tile
+
+    best, searched = literal_frame(queries.sparkSession, [], f"{_HITS}, place int"), 0.0
+    for wave in range(int(math.log(max(index.shard_count, 1), _WAVE_GROWTH)), -1, -1):
+        share = _WAVE_GROWTH**-wave
+        last_hits = best.where(F.col("place") == k).groupBy(number)
+        bars = last_hits.agg(F.collect_list(F.struct("query_id", "score", "doc_id")).alias("bars"))
+        tiles = _in_tiles(
+            packed.join(bars, "number", "left"),
+            index.shards.where((F.col("draw") >= searched) & (F.col("draw") < share)),
+            bands=math.ceil(blocks / band_blocks),
+            shard_count=math.ceil((share - searched) * index.shard_count),
+        )
+        hits = tiles.mapInArrow(search_tile, _HITS).union(best.drop("place"))
+        best = materialize(top_per_group(hits, ["query_id"], [F.desc("score"), "doc_id"], k))
+        searched = share
     score = (F.col("score") * _SCORE_STEP).alias("score")
-    rank = F.col("place").alias("rank")
-    return reduce(DataFrame.union, hits).select("query_id", rank, "doc_id", score)
+    return best.select("query_id", F.col("place").alias("rank"), "doc_id", score)
 
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -174,38 +202,105 @@ def _index_partition(limit: int, batches: Iterable[pa.RecordBatch]) -> Iterator[
         yield shard.finish()
 
 
-@dataclass(frozen=True)
+def _query_blocks(asked: DataFrame, terms: DataFrame) -> DataFrame:
+    """One row for each ``number`` of block. A block asks once for each term, so none is hot."""
+    known = asked.select("number", "term").distinct().join(terms, "term")
+    known = known.select(F.col("number").alias("block"), F.col("term").alias("known"), "frequency")
+    return asked.groupBy("number").cogroup(known.groupBy("block")).applyInArrow(_pack_block, _BLOCK)
+
+
+def _pack_block(asked: pa.Table, known: pa.Table) -> pa.Table:
+    """Queries as runs of ``places`` in the block's ``terms``, the most frequent first in both."""
+    known = known.sort_by([("frequency", "descending"), ("known", "ascending")])
+    terms = known["known"].combine_chunks()
+    pairs = pa.table({"query_id": asked["query_id"], "place": pc.index_in(asked["term"], terms)})
+    pairs = pairs.drop_null().sort_by([("query_id", "ascending"), ("place", "ascending")])
+    query_ids, sizes = runs(pairs["query_id"].to_numpy())
+    lists = {
+        "query_ids": query_ids,
+        "sizes": sizes,
+        "places": pairs["place"].to_numpy(),
+        "terms": terms,
+        "frequencies": known["frequency"].to_numpy(),
+    }
+    listed = {name: lists_of(values, [len(values)]) for name, values in lists.items()}
+    return pa.table({"number": asked["number"][:1], **listed})
+
+
+def _in_tiles(blocks: DataFrame, shards: DataFrame, bands: int, shard_count: int) -> DataFrame:
+    """A partition for each tile, with rows that hold a ``block`` and then those with a ``shard``.
+
+    There are only as many stripes as keep the cluster busy, since each needs a copy of the queries.
+    """
+    stripes = max(min(math.ceil(shuffle_partitions(shards.sparkSession) / bands), shard_count), 1)
+
+    def each_of(count: int, name: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(count - 1))).alias(name)
+
+    band = (F.col("number") % bands).alias("band")
+    stripe = (F.col("turn") % stripes).alias("stripe")
+    asking = blocks.select(F.struct("*").alias("block"), band, each_of(stripes, "stripe"))
+    answering = shards.select(F.struct("*").alias("shard"), stripe, each_of(bands, "band"))
+    return (
+        asking.unionByName(answering, allowMissingColumns=True)
+        .repartitionById(bands * stripes, (F.col("band") * stripes + F.col("stripe")).cast("int"))
+        .sortWithinPartitions(F.isnull("block"))
+        .select("block", "shard")
+    )
+
+
 class _QueryBlock:
-    """Queries as lists of places in ``terms``, which are ordered by rising ``rarity``."""
+    """A block's row inside a task: its ``queries`` by id, and each one's bar so far."""
+
+    def __init__(self, row: pa.StructScalar, documents: int) -> None:
+        sizes, places, frequency = (
+            row[name].values.to_numpy() for name in ("sizes", "places", "frequencies")
+        )
+        self.terms = row["terms"].values
+        self.rarity = np.log1p((documents - frequency + 0.5) / (frequency + 0.5))
+        self.queries = dict(zip(row["query_ids"].as_py(), np.split(places, np.cumsum(sizes))))
+        self.bars = dict.fromkeys(self.queries, Bar(0, 0))
+        for hit in row["bars"].as_py() or ():
+            self.bars[hit["query_id"]] = Bar(hit["score"], hit["doc_id"])
+
+
+@dataclass(frozen=True)
+class _Searcher:
+    """What all tiles of a search have in common."""
 
-    query_ids: list[int]
-    queries: pa.ListArray
-    terms: pa.Array
-    rarity: np.ndarray
     weights: Bm25
+    documents: int
     mean_length: float
     k: int
 
-    def search(
-        self, bars: dict[int, Bar], batches: Iterable[pa.RecordBatch]
-    ) -> Iterator[pa.RecordBatch]:
-        """The hits in some shards that reach each query's bar, which rises on the way."""
-        queries = np.split(self.queries.values.to_numpy(), self.queries.offsets.to_numpy()[1:-1])
-        for shard in (row for batch in batches for row in batch.to_struct_array()):
-            places = pc.index_in(self.terms, shard["terms"].values).fill_null(-1).to_numpy()
-            if (places < 0).all():
-                continue
-            lists, hits = self._scored_lists(shard, places), []
-            for query_id, query in zip(self.query_ids, queries):
-                terms = places[query]
-                ids, scores = lists.search(terms[terms >= 0], self.k, bars.get(query_id, Bar(0, 0)))
-                hits.append((np.full(len(ids), query_id), ids, scores))
-                if len(ids) == self.k:
-                    bars[query_id] = Bar(scores[-1], ids[-1])
-            columns = [np.concatenate(column) for column in zip(*hits)]
-            yield pa.record_batch(columns, names=["query_id", "doc_id", "score"])
-
-    def _scored_lists(self, shard: pa.StructScalar, places: np.ndarray) -> PostingLists:
+    def search_tile(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The hits in a tile's shards that reach each query's bar, which rises on the way."""
+        free_memory()
+        blocks = []
+        for row in (row for batch in batches for row in batch.to_struct_array()):
+            if row["block"].is_valid:
+                blocks.append(_QueryBlock(row["block"], self.documents))
+            else:
+                for block in blocks:
+                    yield from self._hits(block, row["shard"])
+
+    def _hits(self, block: _QueryBlock, shard: pa.StructScalar) -> Iterator[pa.RecordBatch]:
+        places = pc.index_in(block.terms, shard["terms"].values).fill_null(-1).to_numpy()
+        if (places < 0).all():
+            return
+        lists, hits = self._scored_lists(shard, places, block.rarity), []
+        for query_id, query in block.queries.items():
+            terms = places[query]
+            ids, scores = lists.search(terms[terms >= 0], self.k, block.bars[query_id])
+            hits.append((np.full(len(ids), query_id), ids, scores))
+            if len(ids) == self.k:
+                block.bars[query_id] = Bar(scores[-1], ids[-1])
+        columns = [np.concatenate(column) for column in zip(*hits)]
+        yield pa.record_batch(columns, names=["query_id", "doc_id", "score"])
+
+    def _scored_lists(
+        self, shard: pa.StructScalar, places: np.ndarray, rarity: np.ndarray
+    ) -> PostingLists:
         doc_ids, lengths, sizes = (
             shard[name].values.to_numpy() for name in ("doc_ids", "lengths", "sizes")
         )
@@ -213,40 +308,9 @@ class _QueryBlock:
         frequencies = np.frombuffer(shard["frequencies"].as_buffer(), "<u4")
         k1, b = self.weights.k1, self.weights.b
         ceilings = np.zeros(len(sizes))
-        ceilings[places[places >= 0]] = self.rarity[places >= 0] * (k1 + 1) / _SCORE_STEP
+        ceilings[places[places >= 0]] = rarity[places >= 0] * (k1 + 1) / _SCORE_STEP
         scores = (k1 * (1 - b + b * lengths / self.mean_length))[documents]
         scores += frequencies
         np.divide(frequencies, scores, out=scores)
         scores *= np.repeat(ceilings, sizes)
         return PostingLists(doc_ids, sizes.astype(np.int64), documents, np.ceil(scores, out=scores))
-
-
-def _search_block(index: SearchIndex, asked: DataFrame, k: int, weights: Bm25) -> DataFrame:
-    known = index.terms.join(asked.select("term").distinct(), "term").toArrow()
-    known = known.sort_by([("frequency", "descending"), ("term", "ascending")])
-    terms, frequency = known["term"].combine_chunks(), known["frequency"].to_numpy()
-    pairs = asked.toArrow()
-    pairs = pa.table({"query_id": pairs["query_id"], "term": pc.index_in(pairs["term"], terms)})
-    in_order = pairs.drop_null().sort_by("term").group_by("query_id", use_threads=False)
-    queries = in_order.aggregate([("term", "list")])
-    block = _QueryBlock(
-        queries["query_id"].to_pylist(),
-        queries["term_list"].combine_chunks(),
-        terms,
-        np.log1p((index.documents - frequency + 0.5) / (frequency + 0.5)),
-        weights,
-        index.mean_length,
-        k,
-    )
-
-    best = literal_frame(asked.sparkSession, [], f"{_HITS}, place int")
-    searched = 0.0
-    for wave in range(int(math.log(max(index.shard_count, 1), _WAVE_GROWTH)), -1, -1):
-        last = best.where(F.col("place") == k).collect()
-        bars = {hit.query_id: Bar(hit.score, hit.doc_id) for hit in last}
-        share = _WAVE_GROWTH**-wave
-        shards = index.shards.where((F.col("draw") >= searched) & (F.col("draw") < share))
-        hits = shards.mapInArrow(partial(block.search, bars), _HITS).union(best.drop("place"))
-        best = materialize(top_per_group(hits, ["query_id"], [F.desc("score"), "doc_id"], k))
-        searched = share
-    return best

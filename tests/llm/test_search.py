@@ -50,17 +50,29 @@ def test_sample_hits_equal_brute_force(spark, sample_folder):
     assert_same_hits(similar_documents(spark, sample_folder), expected)
 
 
-def test_shards_waves_and_query_blocks_merge_exactly_through_ties(spark):
+@pytest.mark.parametrize("band_blocks", [1, 2, 16])
+def test_shards_waves_and_query_blocks_merge_exactly_through_ties(spark, band_blocks):
     draw = random.Random(0)
     texts = [prose(n, draw.randint(1, 80)) for n in range(600)] + [prose(7, 30)] * 300
     rows = list(enumerate(draw.sample(texts, len(texts))))
     queries = [*rows[::40], (1000, "KA lo"), (1001, prose(7, 30)), (1002, "nothing known")]
     index = build_index(documents(spark, rows, partitions=20))
     assert index.shard_count == 20
-    hits = search(index, as_queries(spark, queries), k=5, weights=Bm25(2, 0.5), block_terms=400)
+    asked, weights = as_queries(spark, queries), Bm25(2, 0.5)
+    hits = search(index, asked, k=5, weights=weights, block_terms=400, band_blocks=band_blocks)
     assert_same_hits(hits, brute_force(rows, queries, k=5, k1=2, b=0.5))
 
 
+def test_neither_queries_nor_thresholds_are_collected(spark, monkeypatch):
+    rows = [(n, prose(n, 20)) for n in range(90)]
+    index, asked = build_index(documents(spark, rows, partitions=9)), as_queries(spark, rows)
+    with monkeypatch.context() as patched:
+        for name in ("collect", "toArrow", "toPandas", "toLocalIterator"):
+            patched.setattr(type(asked), name, None)
+        hits = search(index, asked, k=3, block_terms=30)
+    assert_same_hits(hits, brute_force(rows, rows, k=3))
+
+
 @pytest.mark.parametrize("seed", range(5))
 def test_pruning_skips_most_postings_and_no_hit(seed):
     random_numbers = np.random.default_rng(seed)
