@@ -1,40 +1,103 @@
-"""Exact counts of the bytes that follow every context of 0 to 5 bytes.
+"""Hashed counts of the bits that follow every context of 0 to 5 bytes.
 
 A *window* is six bytes as a little-endian number. It ends in six *grams*, each of which packs the
-length of a context, its bytes and the byte after it into one number. Nothing is hashed, so no two
-contexts share a count. Spark holds the count of every gram. In a task, a *table* is an array of two
-rows: the sorted grams of some contexts, and their counts.
+length of a context, its bytes and the byte after it into one number. Spark holds the count of every
+gram. A task holds them in a hash table with check bits, whose size follows from their number.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cuadre.llm.arrays import ranges
+from cuadre.llm.arrays import owners, ranges
+from cuadre.llm.texts import as_binary, utf8_bytes
 from cuadre.sources.scratch import materialize
 
 ORDERS = 6
-# Gives the :func:`bit_counts` of some grams.
+# Gives the :meth:`ContextTable.bit_counts` of some grams.
 LookUp = Callable[[np.ndarray], np.ndarray]
 
 _HISTORY_BITS = 8 * (ORDERS - 1)
 _HISTORY = (1 << _HISTORY_BITS) - 1
-# How many leading bits two bytes share, by their exclusive or.
-_SHARED_BITS = np.array([8 - difference.bit_length() for difference in range(256)])
+_HASH_BITS = _HISTORY_BITS + 3
+_CHECK_BITS = 24
+# An odd number near 2**43 divided by the golden ratio.
+_MULTIPLIER = int(2**_HASH_BITS * (5**0.5 - 1) / 2) | 1
+# How many leading bits two bytes share, by their exclusive or. The last is for a failed check.
+_SHARED_BITS = np.array([*(8 - difference.bit_length() for difference in range(256)), 9])
 _GRAMS_PER_PART = 1 << 19
 _GRAMS_AT_ONCE = 4096
-_PACKED = pa.binary(2 * 8 * 4)
+
+
+@dataclass(frozen=True)
+class ContextTable:
+    """The ``counts`` of some contexts' next bytes, in buckets that begin at ``starts``.
+
+    A context's hash picks its bucket, where each of the ``tags`` is 24 check bits and a byte. One
+    probe so serves all eight bits of a byte. The hash is one to one, and there are always enough
+    buckets for bucket and check to hold all of it, so no context gets the counts of another.
+    """
+
+    starts: np.ndarray
+    tags: np.ndarray
+    counts: np.ndarray
+
+    @classmethod
+    def of(cls, grams: np.ndarray, counts: np.ndarray) -> "ContextTable":
+        """A table with at least as many buckets as it has grams."""
+        bucket_bits = max((len(grams) - 1).bit_length(), _HASH_BITS - _CHECK_BITS)
+        buckets, tags = _hashed(grams, bucket_bits)
+        order = np.argsort(buckets << 32 | tags)
+        starts = np.zeros((1 << bucket_bits) + 1, np.int32)
+        np.cumsum(np.bincount(buckets, minlength=1 << bucket_bits), out=starts[1:])
+        return cls(starts, tags[order], counts[order].astype(np.float32))
+
+    def __len__(self) -> int:
+        return len(self.tags)
+
+    def has_contexts(self, grams: np.ndarray) -> np.ndarray:
+        """Whether the table holds the context of each gram."""
+        askers, _, difference = self._probe(grams)
+        return np.bincount(askers[difference < 256], minlength=len(grams)) > 0
+
+    def bit_counts(self, grams: np.ndarray) -> np.ndarray:
+        """How often the context and earlier bits of each gram went on like it, and how often not.
+
+        The axes are these two answers, the eight bits of a gram's last byte, and the grams.
+        """
+        askers, entries, difference = self._probe(grams)
+        places = (_SHARED_BITS * len(grams)).take(np.minimum(difference, 256)) + askers
+        by_shared_bits = np.bincount(places, self.counts[entries], 10 * len(grams)).reshape(10, -1)
+        found = np.empty((2, 8, len(grams)), np.float32)
+        found[1] = by_shared_bits[:8]
+        for shared in range(7, 0, -1):
+            by_shared_bits[shared] += by_shared_bits[shared + 1]
+        found[0] = by_shared_bits[1:9]
+        return found
+
+    def _probe(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each gram's place beside every entry of its bucket, and how their tags differ."""
+        buckets, tags = _hashed(grams, len(self.starts).bit_length() - 1)
+        starts = self.starts[buckets].astype(np.intp)
+        lengths = self.starts[buckets + 1] - starts
+        askers, entries = owners(lengths), ranges(starts, lengths)
+        return askers, entries, self.tags[entries] ^ tags[askers]
 
 
 def grams_of(windows: np.ndarray) -> np.ndarray:
     """The grams that some windows end in, with one row for each length of context."""
-    signed, orders = windows.view(np.int64), np.arange(ORDERS)[:, None]
-    contexts = orders << _HISTORY_BITS | (signed & _HISTORY) >> _HISTORY_BITS - 8 * orders
-    return contexts << 8 | signed >> _HISTORY_BITS
+    return _grams(windows, np.arange(ORDERS)[:, None])
+
+
+def longest_grams(windows: np.ndarray) -> np.ndarray:
+    """The last row of :func:`grams_of`. Its contexts are the rarest."""
+    return _grams(windows, ORDERS - 1)
 
 
 def count_grams(windows: DataFrame) -> DataFrame:
@@ -58,61 +121,41 @@ def frequent_contexts(grams: DataFrame, limit: int) -> DataFrame:
     return contexts.where(F.col("magnitude") >= lowest).select(F.inline("grams"))
 
 
-def table_of(grams: pa.Table) -> np.ndarray:
+def table_of(grams: pa.Table) -> ContextTable:
     """The table of some rows of ``gram`` and ``count``."""
-    order = np.argsort(grams["gram"].to_numpy())
-    return np.stack([grams[name].to_numpy()[order] for name in ("gram", "count")])
-
-
-def has_contexts(table: np.ndarray, windows: np.ndarray) -> np.ndarray:
-    """Whether a table of frequent contexts has all six of each window; the longest is rarest."""
-    first = ((ORDERS - 1) << _HISTORY_BITS | windows.view(np.int64) & _HISTORY) << 8
-    return np.searchsorted(table[0], first) < np.searchsorted(table[0], first + 256)
-
-
-def bit_counts(table: np.ndarray, grams: np.ndarray) -> np.ndarray:
-    """How often the context and earlier bits of each gram went on like it, and how often not.
-
-    The axes are these two answers, the eight bits of a gram's last byte, and the grams.
-    """
-    known, counts = table
-    starts = np.searchsorted(known, grams & ~255)
-    lengths = np.searchsorted(known, grams | 255, "right") - starts
-    siblings = ranges(starts, lengths)
-    places = (_SHARED_BITS * len(grams))[known[siblings] ^ np.repeat(grams, lengths)]
-    places += np.repeat(np.arange(len(grams)), lengths)
-    by_shared_bits = np.bincount(places, counts[siblings], 9 * len(grams)).reshape(9, -1)
-    found = np.empty((2, 8, len(grams)), np.float32)
-    found[1] = by_shared_bits[:8]
-    for shared in range(7, 0, -1):
-        by_shared_bits[shared] += by_shared_bits[shared + 1]
-    found[0] = by_shared_bits[1:]
-    return found
+    return ContextTable.of(grams["gram"].to_numpy(), grams["count"].to_numpy())
 
 
 def with_joined_counts(
-    lots: DataFrame, grams: DataFrame, work: Callable[[pa.Table, LookUp], pa.Table], schema: str
+    lots: DataFrame,
+    grams: DataFrame,
+    at_hand: ContextTable,
+    work: Callable[[pa.Table, LookUp], pa.Table],
+    schema: str,
 ) -> DataFrame:
     """Run ``work`` on each ``lot`` of windows, with a look-up of the grams that they end in.
 
     The grams stay in Spark, dealt by context into parts of bounded size. A lot asks once for each
-    gram that it needs, so what a task holds does not grow with the model.
+    gram whose context is not ``at_hand``, so what a task holds does not grow with the model.
     """
 
     def with_answers(windows: pa.Table, answers: pa.Table) -> pa.Table:
-        asked = answers["gram"].to_numpy()
-        order = np.argsort(asked)
-        ordered, packed = asked[order], answers["bits"].cast(_PACKED).combine_chunks()
-        values = np.frombuffer(packed.buffers()[1], np.float32, 16 * len(asked)).reshape(-1, 2, 8)
+        order = np.argsort(answers["gram"].to_numpy())
+        answered = np.append(answers["gram"].to_numpy()[order], np.iinfo(np.int64).max)
+        values = utf8_bytes(answers["bits"].combine_chunks())[0].view(np.float32).reshape(-1, 2, 8)
 
         def look_up(some: np.ndarray) -> np.ndarray:
-            return values[order[np.searchsorted(ordered, some)]].transpose(1, 2, 0)
+            found, places = at_hand.bit_counts(some), np.searchsorted(answered, some)
+            is_answered = answered[places] == some
+            found[:, :, is_answered] = values[order[places[is_answered]]].transpose(1, 2, 0)
+            return found
 
         return work(windows, look_up)
 
     parts = (grams.count() + ORDERS * lots.count()) // _GRAMS_PER_PART + 1
     part = F.pmod(F.xxhash64(_context()), F.lit(parts))
-    questions = lots.select("lot", _each_gram()).distinct().withColumn("part", part)
+    lacking = lots.mapInArrow(partial(_lacking_grams, at_hand), "lot bigint, gram bigint")
+    questions = lacking.distinct().withColumn("part", part)
     answered = (
         questions.groupBy("part")
         .cogroup(grams.withColumn("part", part).groupBy("part"))
@@ -121,6 +164,18 @@ def with_joined_counts(
     return lots.groupBy("lot").cogroup(answered.groupBy("lot")).applyInArrow(with_answers, schema)
 
 
+def _grams(windows: np.ndarray, orders: np.ndarray | int) -> np.ndarray:
+    signed = windows.view(np.int64)
+    contexts = orders << _HISTORY_BITS | (signed & _HISTORY) >> _HISTORY_BITS - 8 * orders
+    return contexts << 8 | signed >> _HISTORY_BITS
+
+
+def _hashed(grams: np.ndarray, bucket_bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """The bucket and the tag of each gram."""
+    digest = (grams >> 8) * _MULTIPLIER & (1 << _HASH_BITS) - 1
+    return digest >> _HASH_BITS - bucket_bits, (digest << 8 | grams & 255).astype(np.uint32)
+
+
 def _each_gram() -> Column:
     """:func:`grams_of` the column ``window``, one ``gram`` to a row."""
     history, byte = F.col("window").bitwiseAND(_HISTORY), F.shiftright("window", _HISTORY_BITS)
@@ -135,11 +190,24 @@ def _context() -> Column:
     return F.shiftright("gram", 8)
 
 
+def _lacking_grams(
+    at_hand: ContextTable, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """From the longest context down, since a table that has one has all shorter ones too."""
+    for batch in batches:
+        lots, windows = batch["lot"].to_numpy(), batch["window"].to_numpy()
+        for order in reversed(range(ORDERS)):
+            is_lacking = ~at_hand.has_contexts(_grams(windows, order))
+            lots, windows = lots[is_lacking], windows[is_lacking]
+            yield pa.record_batch({"lot": lots, "gram": _grams(windows, order)})
+
+
 def _answer(questions: pa.Table, grams: pa.Table) -> pa.Table:
+    """The counts that were asked for. A context that was never seen needs no answer."""
     table, asked = table_of(grams), questions["gram"].to_numpy()
     values = np.empty((len(asked), 2, 8), np.float32)
     for first in range(0, len(asked), _GRAMS_AT_ONCE):
         some = slice(first, first + _GRAMS_AT_ONCE)
-        values[some] = bit_counts(table, asked[some]).transpose(2, 0, 1)
-    packed = pa.Array.from_buffers(_PACKED, len(asked), [None, pa.py_buffer(values.ravel())])
-    return questions.select(["lot", "gram"]).append_column("bits", packed.cast(pa.binary()))
+        values[some] = table.bit_counts(asked[some]).transpose(2, 0, 1)
+    answers = questions.select(["lot", "gram"]).append_column("bits", as_binary(values))
+    return answers.filter(values.any(axis=(1, 2)))

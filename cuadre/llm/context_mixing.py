@@ -1,50 +1,44 @@
 """A model of bytes by logistic context mixing, as in the PAQ compressors (Mahoney, 2005).
 
-Each bit is predicted six times: from the exact counts of what followed the earlier bits of its byte
-and the last 0 to 5 bytes. A mixer adds up the six log-odds with a set of weights that a gate picks
-by the longest context seen and by how often it was. An adaptive probability map refines the sum.
-Mixer and map learn online, from the error of each prediction.
+Each bit is predicted six times: from the hashed counts of what followed the earlier bits of its
+byte and the last 0 to 5 bytes. A mixer adds up the six log-odds with a set of weights that a gate
+picks by the longest context seen and by how often it was. An adaptive probability map refines the
+sum. Mixer and map learn online, from the error of each prediction.
 
 That prediction depends on six bytes only, a *window*. So training starts from Spark's exact count
-of every window of the corpus, and scoring mixes each distinct window of a chunk once. While it
-codes a text, the model goes on adapting to what followed each context earlier in that text. It
-carries nothing over to the next, so a score depends neither on neighbours nor on partitions.
+of every window of the corpus, and scoring mixes each distinct window of a chunk once. A second
+mixer then combines it with the text's own history, and goes on learning while the text is coded
+(:mod:`cuadre.llm.text_history`).
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cuadre.llm.arrays import mix, runs
+from cuadre.llm.arrays import mix, owners, runs
 from cuadre.llm.context_counts import (
     ORDERS,
+    ContextTable,
     LookUp,
-    bit_counts,
     count_grams,
     frequent_contexts,
     grams_of,
-    has_contexts,
+    longest_grams,
     table_of,
     with_joined_counts,
 )
 from cuadre.llm.frames import free_memory, text_chunks, whole_text
-from cuadre.llm.texts import CHUNK_BYTES, ROW_BITS, lists_of, struct_of, utf8_bytes
+from cuadre.llm.text_history import ODDS_UNIT, TextWindows, adaptive_bits, byte_costs
+from cuadre.llm.texts import ROW_BITS, as_binary, utf8_bytes
 from cuadre.operators.joins import lookup
 from cuadre.sources.scratch import materialize
 
-# Gives, for each text of a chunk, its bytes, its bits so far, and the windows still to be coded.
-Coder = Callable[[pa.Array], tuple[np.ndarray, np.ndarray, pa.ListArray]]
-
 _PREDICTORS = ORDERS
-# A line feed ends a text, and five of them are its first byte's context. No word holds one.
-_END = "\n"
-
 _COUNT_LEVELS = 8
 _GATES = (_PREDICTORS + 1) * _COUNT_LEVELS
 _PRIOR_COUNT = np.float32(0.2)
@@ -56,12 +50,10 @@ _PARAMETERS = _MIXER_SIZE + 256 * _KNOTS
 _LEARNING_RATE = 0.05
 _WINDOWS_PER_STEP = 256
 _WINDOWS_AT_ONCE = 2048
-_KEYS_AT_ONCE = 1 << 18
+_KEYS_AT_ONCE = 1 << 20
 _WINDOWS_PER_LOT = 1 << 19
-# Without its last byte, a window is a context.
-_CONTEXT_AND_ROW = (1 << 56) - 1
-# Against a text's own past in some context, the mixed prediction counts as so many bytes.
-_CORPUS_WEIGHT = 16
+# How the odds of a rare window travel to the texts that have it.
+_PRICED = np.dtype([("window", "<i8"), ("odds", "<i2", 8)])
 
 
 @dataclass(frozen=True)
@@ -69,65 +61,45 @@ class ByteModel:
     """A table of the ``counts`` of bytes by context, and the ``parameters`` that mix them.
 
     If there are too many to send to every task, the table has only the frequent contexts and
-    ``stored_counts`` has them all. Such a model codes with :meth:`coder` and :func:`rare_bits`.
+    ``stored_counts`` has them all. Such a model codes the texts of :func:`with_rare_odds`, with the
+    part of it that is :meth:`at_hand`.
     """
 
-    counts: np.ndarray
+    counts: ContextTable
     parameters: np.ndarray
     stored_counts: DataFrame | None = None
 
-    def code_lengths(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The number of bytes of each text of a chunk, and the bits that it takes to code them.
-
-        If a text has had a context ``n`` times, ``k`` of them before this byte, then the mixed
-        probability ``p`` becomes ``(k + 16 p) / (n + 16)``. That holds in a text of any length.
-        """
-        return self._code(texts, leave_rare=False)[:2]
+    def code_lengths(
+        self, texts: pa.Array, rare_odds: pa.ListArray | None = None
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The number of bytes of each text of a chunk, and the bits that it takes to code them."""
+        chunk = TextWindows(texts)
+        windows, _ = runs(np.sort(np.concatenate([some for some, _ in chunk.counted()])))
+        odds = self.window_odds(windows)
+        if rare_odds is not None:
+            priced = utf8_bytes(rare_odds.flatten())[0].view(_PRICED)
+            odds[np.searchsorted(windows, priced["window"])] = priced["odds"]
+        return chunk.lengths, adaptive_bits(chunk, windows, odds)
+
+    def window_odds(self, windows: np.ndarray) -> np.ndarray:
+        """The log-odds that the corpus gives to the eight bits of each window's last byte."""
+        if self.stored_counts is not None:
+            raise ValueError("this model keeps its rare contexts in Spark; use score_documents")
+        return _odds(self.parameters, self.counts.bit_counts, windows)
 
     def window_costs(self, windows: np.ndarray) -> np.ndarray:
         """The bits that the last byte of each window takes; a window is a little-endian number."""
-        if self.stored_counts is not None:
-            raise ValueError("this model keeps its rare contexts in Spark; use score_documents")
-        return _costs(self.parameters, partial(bit_counts, self.counts), windows)
-
-    def coder(self) -> Coder:
-        """:meth:`code_lengths` for tasks, which lists the windows whose counts are not at hand.
-
-        Each such ``window`` comes with the number of times that its text had it ``earlier``.
-        """
-        at_hand = ByteModel(self.counts, self.parameters)
-        return partial(at_hand._code, leave_rare=self.stored_counts is not None)
-
-    def _code(
-        self, texts: pa.Array, leave_rare: bool
-    ) -> tuple[np.ndarray, np.ndarray, pa.ListArray]:
-        lengths, bits = np.zeros(len(texts), np.int64), np.zeros(len(texts))
-        rare = [(np.zeros(0, np.uint64), np.zeros(0, np.int32))]
-        for keys in _sorted_windows(texts):
-            for some, again, earlier in _with_repeats(keys):
-                windows, repeats = runs(some >> ROW_BITS)
-                costs, rows = np.repeat(self.window_costs(windows), repeats), some.astype(np.uint16)
-                costs[again] = -np.log2(earlier / _CORPUS_WEIGHT + np.exp2(-costs[again]))
-                if leave_rare:
-                    is_rare = np.repeat(~has_contexts(self.counts, windows), repeats)
-                    times = np.zeros(len(some), np.int32)
-                    times[again] = earlier
-                    rare.append((some[is_rare], times[is_rare]))
-                    costs[is_rare] = 0
-                lengths += np.bincount(rows, minlength=len(texts))
-                bits += np.bincount(rows, costs, len(texts))
-            keys &= _CONTEXT_AND_ROW
-            keys.sort()
-            for some, again, earlier in _with_repeats(keys):
-                rows = some[again].astype(np.uint16)
-                bits += np.bincount(rows, np.log2(earlier / _CORPUS_WEIGHT + 1), len(texts))
-        return lengths, bits, _by_text(*map(np.concatenate, zip(*rare)), len(texts))
+        return byte_costs(self.window_odds(windows))
+
+    def at_hand(self) -> "ByteModel":
+        """The part of the model that every task is sent."""
+        return ByteModel(self.counts, self.parameters)
 
 
 def fit_byte_model(documents: DataFrame, table_bits: int) -> ByteModel:
     """Learn from every byte of every ``text``, and keep the counts of every context apart.
 
-    At most ``2**table_bits`` counts, of 16 bytes each, go to every task. The others are joined.
+    At most ``2**table_bits`` counts, of 12 bytes each, go to every task. The others are joined.
     """
     windows = materialize(
         documents.select(whole_text())
@@ -140,14 +112,14 @@ def fit_byte_model(documents: DataFrame, table_bits: int) -> ByteModel:
     counts = table_of((grams if fits else frequent_contexts(grams, 1 << table_bits)).toArrow())
 
     def learn(rows: pa.Table) -> pa.Table:
-        return _learn(rows, partial(bit_counts, counts))
+        return _learn(rows, counts.bit_counts)
 
     # Every lot has a learner. Their parameters are averaged by how much each was used.
     lots, schema = _in_lots(windows), "place bigint, value float, use double"
     if fits:
         learned = lots.groupBy("lot").applyInArrow(learn, schema)
     else:
-        learned = with_joined_counts(lots, grams, _learn, schema)
+        learned = with_joined_counts(lots, grams, counts, _learn, schema)
     mean = F.sum(F.col("value") * F.col("use")) / F.sum("use")
     averaged = learned.groupBy("place").agg(mean.alias("value")).toArrow()
     parameters = first_parameters()
@@ -155,14 +127,25 @@ def fit_byte_model(documents: DataFrame, table_bits: int) -> ByteModel:
     return ByteModel(counts, parameters, None if fits else grams)
 
 
-def rare_bits(model: ByteModel, rare: DataFrame) -> DataFrame:
-    """The ``rare_bits`` of the windows that a model's coder listed, by ``number`` of text."""
-    lots = _in_lots(materialize(rare.select("window").distinct()))
-    price = partial(_price, model.parameters)
-    costs = with_joined_counts(lots, model.stored_counts, price, "window bigint, cost double")
-    adapted = -F.log2(F.col("earlier") / _CORPUS_WEIGHT + F.pow(2.0, -F.col("cost")))
-    priced = lookup(rare, materialize(costs), ["window"], ["number", "earlier"])
-    return priced.groupBy("number").agg(F.sum(adapted).alias("rare_bits"))
+def with_rare_odds(texts: DataFrame, model: ByteModel) -> DataFrame:
+    """Give each ``text`` the ``rare_odds`` of its windows whose counts the tasks are not sent.
+
+    A text asks once for a window however often it has it, and a window is mixed once for all texts.
+    """
+    if model.stored_counts is None:
+        return texts.withColumn("rare_odds", F.array().cast("array<binary>"))
+    # Once written, the row numbers stay the same whatever task is run again.
+    numbered = materialize(texts.withColumn("number", F.monotonically_increasing_id()))
+    find = partial(_rare_windows, model.counts)
+    asked = materialize(
+        numbered.select("number", "text").mapInArrow(find, "number bigint, window bigint")
+    )
+    lots = _in_lots(materialize(asked.select("window").distinct()))
+    price, schema = partial(_price, model.parameters), "window bigint, priced binary"
+    priced = materialize(with_joined_counts(lots, model.stored_counts, model.counts, price, schema))
+    answers = lookup(asked, priced, ["window"], ["number"]).groupBy("number")
+    listed = answers.agg(F.collect_list("priced").alias("rare_odds"))
+    return numbered.join(listed.hint("merge"), "number", "left").drop("number")
 
 
 class _Bits:
@@ -235,71 +218,30 @@ def _in_lots(windows: DataFrame) -> DataFrame:
     return windows.withColumn("lot", F.pmod(F.xxhash64("window"), F.lit(lots)))
 
 
-def _costs(parameters: np.ndarray, look_up: LookUp, windows: np.ndarray) -> np.ndarray:
-    costs = [np.zeros(0)]
-    for bits in map(_Bits, _in_slices(windows)):
-        against = _Prediction(parameters, bits, *bits.seen(look_up)).refined * (1 - 2 * bits.value)
-        costs.append(np.log2(1 + np.exp(against)).reshape(8, -1).sum(axis=0, dtype=np.float64))
-    return np.concatenate(costs)
+def _odds(parameters: np.ndarray, look_up: LookUp, windows: np.ndarray) -> np.ndarray:
+    odds, highest = np.empty((len(windows), 8), np.int16), np.iinfo(np.int16).max
+    for bits, some in zip(map(_Bits, _in_slices(windows)), _in_slices(odds)):
+        for_it = _Prediction(parameters, bits, *bits.seen(look_up)).refined * (2 * bits.value - 1)
+        some[:] = np.rint(for_it / ODDS_UNIT).clip(-highest, highest).reshape(8, -1).T
+    return odds
 
 
 def _price(parameters: np.ndarray, lot: pa.Table, look_up: LookUp) -> pa.Table:
-    windows = np.sort(lot["window"].to_numpy())
-    return pa.table({"window": windows, "cost": _costs(parameters, look_up, windows)})
-
-
-def _by_text(keys: np.ndarray, earlier: np.ndarray, texts: int) -> pa.ListArray:
-    rows = keys.astype(np.uint16)
-    order = np.argsort(rows, kind="stable")
-    listed = struct_of(window=(keys[order] >> ROW_BITS).view(np.int64), earlier=earlier[order])
-    return lists_of(listed, np.bincount(rows, minlength=texts))
+    windows, priced = np.sort(lot["window"].to_numpy()), np.empty(len(lot), _PRICED)
+    priced["window"], priced["odds"] = windows, _odds(parameters, look_up, windows)
+    return pa.table({"window": windows, "priced": as_binary(priced)})
 
 
-def _sorted_windows(texts: pa.Array) -> Iterator[np.ndarray]:
-    """Every window of a chunk above the number of its row, in sorted lots.
-
-    Only a very long text makes several. They are parted by context, so each has a context's whole
-    past.
-    """
-    data, rows = _token_bytes(texts)
-    lead = _PREDICTORS - 1
-    from_each_byte = np.ndarray(len(data) - lead, "<u8", np.pad(data, (0, 8)), strides=(1,))
-    is_whole = rows[:-lead] == rows[lead:]
-    firsts = range(0, len(is_whole), CHUNK_BYTES)
-
-    def keys_from(first: int, lot: int) -> np.ndarray:
-        some = slice(first, first + CHUNK_BYTES)
-        keys = from_each_byte[some][is_whole[some]]
-        keys <<= ROW_BITS
-        keys |= rows[lead:][some][is_whole[some]]
-        return keys if len(firsts) == 1 else keys[mix(keys & _CONTEXT_AND_ROW) % len(firsts) == lot]
-
-    for lot in range(len(firsts)):
-        keys = reduce(np.append, (keys_from(first, lot) for first in firsts))
-        keys.sort()
-        yield keys
-
-
-def _with_repeats(keys: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Slices of sorted keys, the places in each whose key came before, and how often it did."""
-    is_repeat = np.append(False, keys[1:] == keys[:-1])
-    for first in range(0, len(keys), _KEYS_AT_ONCE):
-        some = slice(first, first + _KEYS_AT_ONCE)
-        again = np.flatnonzero(is_repeat[some])
-        yield keys[some], again, first + again - np.searchsorted(keys, keys[some][again])
-
-
-def _token_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes to model, each with the number of its row.
-
-    A text is taken with A to Z in lower case and one space between its words, and is framed by
-    ends.
-    """
-    trimmed = pc.ascii_trim_whitespace(pc.ascii_lower(texts))
-    spaced = pc.replace_substring_regex(trimmed, r"[ \t-\r]{2,}|[\t-\r]", " ")
-    framed = pc.binary_join_element_wise(_END * (_PREDICTORS - 1), spaced, _END, "")
-    data, lengths = utf8_bytes(framed)
-    return data, np.repeat(np.arange(len(texts), dtype=np.uint16), lengths)
+def _rare_windows(
+    at_hand: ContextTable, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for chunk in text_chunks(batches):
+        for rows, taken, windows in TextWindows(chunk["text"]).slices(_KEYS_AT_ONCE):
+            keys, _ = runs(np.sort((windows << ROW_BITS | owners(taken)).view(np.uint64)))
+            distinct, texts = runs(keys >> ROW_BITS)
+            keys = keys[np.repeat(~at_hand.has_contexts(longest_grams(distinct)), texts)]
+            numbers = chunk["number"][rows].take(keys.astype(np.uint16))
+            yield pa.record_batch({"number": numbers, "window": (keys >> ROW_BITS).view(np.int64)})
 
 
 def _in_slices(values: np.ndarray, size: int = _WINDOWS_AT_ONCE) -> Iterator[np.ndarray]:
@@ -319,10 +261,8 @@ def _weighted_bits(lot: pa.Table, size: int) -> Iterator[tuple[_Bits, np.ndarray
 
 def _count_windows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in text_chunks(batches):
-        for keys in _sorted_windows(chunk["text"]):
-            for some in _in_slices(keys, _KEYS_AT_ONCE):
-                windows, counts = runs(some >> ROW_BITS)
-                yield pa.record_batch({"window": windows.view(np.int64), "count": counts})
+        for windows, counts in TextWindows(chunk["text"]).counted():
+            yield pa.record_batch({"window": windows, "count": counts})
 
 
 def _learn(lot: pa.Table, look_up: LookUp) -> pa.Table:

@@ -9,7 +9,6 @@ The byte model does the same with its contexts once they are too many to send.
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,9 +16,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cuadre.llm.context_mixing import ByteModel, Coder, fit_byte_model, rare_bits
-from cuadre.llm.frames import in_fold, per_text, read_table, text_chunks, whole_text
-from cuadre.llm.texts import Words, lists_of, struct_of
+from cuadre.llm.context_mixing import ByteModel, fit_byte_model, with_rare_odds
+from cuadre.llm.frames import free_memory, in_fold, read_table, text_chunks, whole_text
+from cuadre.llm.texts import Words, chunk_bounds, lists_of, struct_of
 from cuadre.operators.joins import lookup
 from cuadre.sources.scratch import materialize
 
@@ -27,8 +26,7 @@ _SHORT_WORD_BYTES = 64
 _SCORES = ("n_tokens", "n_known", "base_score", "score", "n_bytes", "bits_per_byte")
 _MEASURES = (
     "n_bytes bigint, bits double, words bigint, known bigint, log_counts double, "
-    "rare array<struct<word: string, repeats: bigint>>, "
-    "rare_windows array<struct<window: bigint, earlier: int>>"
+    "rare array<struct<word: string, repeats: bigint>>"
 )
 
 
@@ -54,7 +52,7 @@ def fit_language_model(
     """Learn from all of every ``text``; a null text is empty and a repeated row counts again.
 
     Both models keep every count, and so grow with the corpus. Every task is sent at most
-    ``2**table_bits`` counts of the byte model, of 16 bytes each, and ``frequent_words`` words. The
+    ``2**table_bits`` counts of the byte model, of 12 bytes each, and ``frequent_words`` words. The
     rest is joined, so neither bound changes a score.
     """
     words = materialize(
@@ -81,11 +79,12 @@ def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
     A text that the model learned from is scored with its own counts, and so comes out likelier than
     a new one, most of all in a small corpus. Compare scores only within either kind.
     """
-    measures = per_text(partial(_measure, model.bytes.coder(), model.frequent), _MEASURES)
+    rows = documents.select(F.struct("*").alias("row"), whole_text())
+    rows = with_rare_odds(rows.select(_without_text("row"), "text"), model.bytes)
     # Once written, the row numbers stay the same whatever task is run again.
     measured = materialize(
-        documents.select(F.struct("*").alias("row"), measures.alias("of"))
-        .select(_without_text("row"), "of.*")
+        rows.select("row", _measures(model.bytes.at_hand(), model.frequent).alias("of"))
+        .select("row", "of.*")
         .withColumn("number", F.monotonically_increasing_id())
     )
     rare = measured.select("number", F.inline("rare"))
@@ -98,9 +97,6 @@ def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
         )
     )
     joined, bits = measured.join(looked_up, "number", "left"), F.col("bits")
-    if model.bytes.stored_counts is not None:
-        priced = rare_bits(model.bytes, measured.select("number", F.inline("rare_windows")))
-        joined, bits = joined.join(priced, "number", "left"), bits + F.zeroifnull("rare_bits")
     tokens = F.col("words") + 1
     log_counts = F.col("log_counts") + F.zeroifnull("rare_log_counts") + math.log10(model.texts + 1)
     scores = (
@@ -153,9 +149,23 @@ def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"word": words.vocabulary, "count": words.totals()})
 
 
-def _measure(code: Coder, frequent: pa.Table, texts: pa.Array) -> pa.StructArray:
+def _measures(model: ByteModel, frequent: pa.Table) -> Column:
+    """:func:`_measure` each ``text`` with its ``rare_odds``, a bounded chunk at a time."""
+
+    def in_chunks(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        free_memory()
+        for texts, rare_odds in batches:
+            chunks = ((texts[rows], rare_odds[rows]) for rows in chunk_bounds(texts))
+            yield pa.concat_arrays([_measure(model, frequent, *chunk) for chunk in chunks])
+
+    return F.arrow_udf(in_chunks, _MEASURES)("text", "rare_odds")
+
+
+def _measure(
+    model: ByteModel, frequent: pa.Table, texts: pa.Array, rare_odds: pa.ListArray
+) -> pa.StructArray:
     """Code the texts, add up what their frequent words give, and list their other words."""
-    n_bytes, bits, rare_windows = code(texts)
+    n_bytes, bits = model.code_lengths(texts, rare_odds)
     words = _words(texts)
     found = pc.index_in(words.vocabulary, frequent["word"])
     counts = frequent["count"].take(found).fill_null(0).to_numpy()
@@ -169,5 +179,4 @@ def _measure(code: Coder, frequent: pa.Table, texts: pa.Array) -> pa.StructArray
         known=words.sum_per_text((counts > 0).astype(np.int64)),
         log_counts=words.sum_per_text(np.log10(counts + 1)),
         rare=lists_of(rare, np.bincount(text[is_rare], minlength=len(texts))),
-        rare_windows=rare_windows,
     )

@@ -1,5 +1,6 @@
 """Arrow batches of texts, cut into chunks of bounded size and into words."""
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -35,6 +36,13 @@ def utf8_bytes(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]], np.diff(bounds)
 
 
+def as_binary(records: np.ndarray) -> pa.Array:
+    """The bytes of each row of an array."""
+    kind = pa.binary(records.itemsize * math.prod(records.shape[1:]))
+    data = pa.py_buffer(records.ravel().view(np.uint8))
+    return pa.Array.from_buffers(kind, len(records), [None, data]).cast(pa.binary())
+
+
 def hash_strings(strings: pa.Array) -> np.ndarray:
     """A 64-bit hash of each string that is the same in every process."""
     data, lengths = utf8_bytes(strings)

@@ -3,10 +3,18 @@
 import random
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 
 from cuadre.llm import context_counts
-from cuadre.llm.context_counts import bit_counts, count_grams, grams_of, table_of
+from cuadre.llm.context_counts import (
+    ContextTable,
+    count_grams,
+    frequent_contexts,
+    grams_of,
+    longest_grams,
+    table_of,
+)
 
 
 def events(window: bytes, flip: int = 0) -> list[tuple[bytes, int]]:
@@ -35,11 +43,25 @@ def test_bit_counts_equal_counting_one_by_one(spark, monkeypatch):
     counted = spark.createDataFrame(list(zip(numbers[::2], counts)), "window bigint, count bigint")
     grams = count_grams(counted)
     table = table_of(grams.toArrow())
-    sent = listed(pa.table({"window": numbers}), lambda some: bit_counts(table, some))
+    sent = listed(pa.table({"window": numbers}), table.bit_counts)
     assert dict(zip(numbers, sent["found"].to_pylist())) == expected
 
     monkeypatch.setattr(context_counts, "_GRAMS_PER_PART", 16)
     lots = spark.createDataFrame([(n, n % 3) for n in numbers], "window bigint, lot bigint")
     schema = "window bigint, found array<float>"
-    joined = context_counts.with_joined_counts(lots, grams, listed, schema)
-    assert dict(joined.collect()) == expected
+    for limit in (0, 300):
+        at_hand = table_of(frequent_contexts(grams, limit).toArrow())
+        joined = context_counts.with_joined_counts(lots, grams, at_hand, listed, schema)
+        assert dict(joined.collect()) == expected
+
+
+def test_a_table_grows_with_its_grams_and_its_checks_let_no_stranger_in():
+    contexts = np.random.default_rng(0).choice(1 << 40, 1_400_000, replace=False)
+    stored, strangers = np.split(longest_grams(contexts), 2)
+    counts = np.arange(1, len(stored) + 1)
+    table = ContextTable.of(stored, counts)
+    assert 0.5 < len(table) / len(table.starts) <= 1
+    assert table.has_contexts(stored).all()
+    assert not table.has_contexts(strangers).any()
+    same, other = table.bit_counts(stored[:50_000])
+    assert (same == counts[:50_000]).all() and not other.any()

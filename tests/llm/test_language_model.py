@@ -3,7 +3,6 @@
 import math
 import random
 import zlib
-from collections import Counter
 from importlib.resources import files
 
 import duckdb
@@ -11,9 +10,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from cuadre.llm import context_mixing
+from cuadre.llm import context_mixing, text_history
 from cuadre.llm.language_model import document_likelihoods, fit_language_model, score_documents
 from tests.llm.corpus import CLASHING, ODD_ROWS, ODD_TEXTS, documents, with_clashes
+from tests.llm.plain_mixer import PlainMixer
 from tests.support import rows_of, settings
 
 BASELINE_SQL = files("cuadre.llm").joinpath("unigram_baseline.sql").read_text("utf-8")
@@ -49,6 +49,12 @@ def unseen(sample) -> list[str]:
     return [text for (text,) in rows_of(rows.subtract(seen))]
 
 
+@pytest.fixture(scope="module")
+def plain(sample, model) -> PlainMixer:
+    texts = [text for (text,) in rows_of(sample.where("doc_id >= 100"), "text")]
+    return PlainMixer(texts, model.bytes.parameters)
+
+
 def test_the_baseline_equals_its_sql(spark, sample_folder):
     assert_baseline_matches_sql(spark, sample_folder)
 
@@ -76,7 +82,7 @@ def test_contexts_that_are_joined_score_like_contexts_that_are_sent_along(
     columns = "doc_id", "n_bytes", "score", "bits_per_byte"
     joined, sent = (rows_of(score_documents(texts, one), *columns) for one in (tight, model))
     assert np.allclose(joined, sent, rtol=1e-9)
-    assert tight.bytes.counts.shape[1] <= 2**table_bits < model.bytes.counts.shape[1]
+    assert len(tight.bytes.counts) <= 2**table_bits < len(model.bytes.counts)
     assert score_documents(documents(spark, []), tight).isEmpty()
     with pytest.raises(ValueError, match="rare contexts"):
         tight.bytes.code_lengths(pa.array(["two words"]))
@@ -92,7 +98,7 @@ def test_contexts_that_were_never_seen_borrow_no_counts(model):
 def test_the_model_does_not_depend_on_the_partitions(spark, sample, model):
     with settings(spark, {"spark.sql.shuffle.partitions": "5"}):
         again = context_mixing.fit_byte_model(sample.where("doc_id >= 100").repartition(4), 22)
-    assert np.array_equal(again.counts, model.bytes.counts)
+    np.testing.assert_equal(vars(again.counts), vars(model.bytes.counts))
     assert np.array_equal(again.parameters, model.bytes.parameters)
 
 
@@ -118,48 +124,36 @@ def test_text_is_likelier_than_its_words_or_its_letters_shuffled(model, unseen):
     assert bits[0] < bits[1] < bits[2] / 2
 
 
-def test_a_chunk_gets_the_code_lengths_of_coding_each_text_byte_by_byte(model, unseen, monkeypatch):
-    def one_by_one(text: str) -> tuple[int, float]:
-        data = b"\n" * 5 + b" ".join(text.encode().lower().split()) + b"\n"
-        windows = [data[start : start + 6] for start in range(len(data) - 5)]
-        numbers = np.array([int.from_bytes(window, "little") for window in windows], np.uint64)
-        seen, bits = Counter(), 0.0
-        for window, cost in zip(windows, model.bytes.window_costs(numbers)):
-            bits -= math.log2((seen[window] + 16 * 2**-cost) / (seen[window[:5]] + 16))
-            seen.update([window, window[:5]])
-        return len(windows), bits
-
-    texts = [*unseen[:6], unseen[0], "a line again\n" * 90, *ODD_TEXTS[1:7]]
-    monkeypatch.setattr(context_mixing, "_KEYS_AT_ONCE", 97)
+def test_a_chunk_gets_the_code_lengths_of_coding_each_text_bit_by_bit(
+    model, plain, unseen, monkeypatch
+):
+    texts = [*unseen[:6], unseen[0], "a line again\n" * 90, "a" * 3000, *ODD_TEXTS[1:7]]
     found = np.transpose(model.bytes.code_lengths(pa.array(texts)))
-    assert np.allclose(found, [one_by_one(text) for text in texts])
-    monkeypatch.setattr(context_mixing, "CHUNK_BYTES", 1000)
-    assert np.allclose(np.transpose(model.bytes.code_lengths(pa.array(texts))), found, rtol=1e-9)
+    assert np.allclose(found, [plain.code_length(text) for text in texts])
+    monkeypatch.setattr(text_history, "CHUNK_BYTES", 1000)
+    for steps in (1, 3):
+        monkeypatch.setattr(text_history, "_STEPS_AT_ONCE", steps)
+        in_slices = np.transpose(model.bytes.code_lengths(pa.array(texts)))
+        assert np.allclose(in_slices, found, rtol=1e-9)
 
 
 @pytest.mark.parametrize("window", [b" the e", b"\n\n\n\n\na", b"zq9er ", b"tion \xc3"])
-def test_a_window_costs_what_mixing_its_bits_one_by_one_gives(model, window):
-    counts = dict(model.bytes.counts.T.tolist())
-    weights, knots = np.split(model.bytes.parameters, [6 * 56])
-    cost, node = 0.0, 1
-    for shift in range(7, -1, -1):
-        inputs, known = [], []
-        for order in range(6):
-            context = (order << 40 | int.from_bytes(window[5 - order : 5], "little")) << 8
-            seen = [0, 0]
-            for byte in range(node << shift + 1, node + 1 << shift + 1):
-                seen[byte >> shift & 1] += counts.get(context | byte - 256, 0)
-            inputs.append(math.log((seen[1] + 0.2) / (seen[0] + 0.2)))
-            known += [sum(seen)] * any(seen)
-        gate = 8 * len(known) + min(round(math.log(known[-1] if known else 1)), 7)
-        mixed = np.clip(weights[gate::56] @ inputs, -16, 16)
-        refined = mixed + np.interp(mixed, range(-16, 20, 2), knots[18 * node :][:18])
-        bit = window[5] >> shift & 1
-        cost, node = cost + math.log2(1 + math.exp(refined * (1 - 2 * bit))), 2 * node + bit
+def test_a_window_costs_what_mixing_its_bits_one_by_one_gives(model, plain, window):
+    cost = sum(math.log2(1 + math.exp(-odds)) for odds in plain.corpus_odds(window))
     number = np.array([int.from_bytes(window, "little")], np.uint64)
     assert model.bytes.window_costs(number)[0] == pytest.approx(cost, abs=1e-4)
 
 
+def test_learning_online_shortens_a_text_unlike_the_corpus(model, monkeypatch):
+    draw = random.Random(0)
+    words = ["".join(draw.choices("qxzjkvw", k=7)) for _ in range(300)]
+    texts = pa.array([" ".join(draw.choices(words, k=3000))])
+    _, learning = model.bytes.code_lengths(texts)
+    monkeypatch.setattr(text_history, "_FIRST_CURVATURE", math.inf)
+    _, frozen = model.bytes.code_lengths(texts)
+    assert learning[0] < 0.9 * frozen[0]
+
+
 def test_odd_rows_and_clashing_columns(spark, model):
     scored = score_documents(with_clashes(documents(spark, ODD_ROWS), "score"), model)
     assert scored.columns.count("score") == 1

@@ -8,11 +8,13 @@ from pyspark import cloudpickle
 
 from cuadre.llm import (
     alignment,
+    context_counts,
     context_mixing,
     language_id,
     link_index,
     packing,
     prefix_trie,
+    search,
     transcripts,
     trie_shards,
 )
@@ -29,6 +31,8 @@ class WithoutLibrary(pickle.Unpickler):
     [
         *(alignment.Aligner, link_index._index_blocks, link_index._spread),
         *(context_mixing.ByteModel, context_mixing._learn, context_mixing._price),
+        *(context_mixing._rare_windows, context_counts._lacking_grams, context_counts._answer),
+        *(search._pack_block, search._Searcher),
         *(language_id.LanguageFilters, packing._pack_lot),
         *(prefix_trie._digest_runs, trie_shards.shard_nodes),
         *(transcripts.TranscriptModel, transcripts._count_events, transcripts._count_names),
