@@ -1,9 +1,8 @@
 """Near-duplicate embeddings, by an inverted file with product quantisation and an exact rerank.
 
-Identical vectors are reduced to one that stands for all. Every vector is coded in its nearest list
-and visits the other lists it probes. In a list, table lookups give the distance from each visitor
-to the codes of each resident. Only pairs that are within the linking distance plus the resident's
-coding error get their exact cosine, so the codes lose no link; only too few probes could.
+Identical vectors are reduced to one that stands for all. The inverted lists then tell, from codes
+alone, which vectors may have a link and where (:mod:`cuadre.llm.inverted_lists`). Only those are
+fetched in full and get their exact cosines, so most vectors are never shuffled.
 
 A list that is too large for one task is cut into tiles. A tile returns a count of links and one
 link per vector, never the pairs. Counting the links within a crowd of different vectors that are
@@ -11,27 +10,24 @@ all alike still takes time in the square of its size, spread over its tiles.
 """
 
 import math
-from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cuadre.llm.arrays import component_labels
-from cuadre.llm.frames import TILE, in_tiles, read_table
-from cuadre.llm.quantiser import Quantiser, fit_quantiser, unit_vectors
-from cuadre.llm.texts import lists_of
+from cuadre.llm.frames import TILE, in_tiles, read_table, sift
+from cuadre.llm.inverted_lists import candidates, unit_matrix
+from cuadre.llm.quantiser import Quantiser, fit_quantiser
 from cuadre.operators.components import connected_components
 from cuadre.operators.joins import lookup
 from cuadre.sources.scratch import materialize
 
 _FINGERPRINT = ["high_digest", "low_digest"]
-# Covers the single-precision rounding of a squared distance from the tables.
-_ROUNDING = 1e-4
+# A coded vector takes about a quarter of the room of a full one.
+_CODED_PER_FULL = 4
 
 
 @dataclass(frozen=True)
@@ -63,20 +59,18 @@ def near_duplicate_vectors(
     Rows without an id take no part, other columns are ignored, and no rows give no rows.
     """
     digests = [F.xxhash64("label", "embedding"), F.hash("label", "embedding")]
-    rows = materialize(
-        embeddings.where(F.col("vec_id").isNotNull())
-        .groupBy("vec_id")
-        .agg(F.max(F.struct("label", "embedding")).alias("row"))
-        .select("vec_id", "row.*")
-        .withColumns({**dict(zip(_FINGERPRINT, digests)), "can_link": _can_link()})
+    vectors = _one_per_id(embeddings).withColumns(
+        {**dict(zip(_FINGERPRINT, digests)), "can_link": _can_link(), "length": F.size("embedding")}
     )
+    rows = materialize(vectors.drop("embedding"))
     usable = rows.where("can_link")
     originals = materialize(
-        usable.groupBy("label", "embedding", *_FINGERPRINT)
-        .agg(F.min("vec_id").alias("original"), F.count("*").alias("copies"))
-        .withColumn("length", F.size("embedding"))
+        usable.groupBy("label", "length", *_FINGERPRINT).agg(
+            F.min("vec_id").alias("original"), F.count("*").alias("copies")
+        )
     )
-    found = materialize(_search(originals.drop(*_FINGERPRINT), rules))
+    vectors = vectors.where("can_link").withColumnRenamed("vec_id", "original")
+    found = materialize(_search(vectors, originals, rules))
     roots = connected_components(found.select("original", "root")).toDF("original", "root")
     links = found.groupBy("original").agg(F.sum("links").alias("links"))
     outcomes = materialize(
@@ -104,40 +98,50 @@ def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicate_vectors(read_table(spark, folder, "embeddings"))
 
 
+def _one_per_id(embeddings: DataFrame) -> DataFrame:
+    """Only the vectors of repeated ids, and a few others, are shuffled for this."""
+    named = embeddings.select("vec_id", "label", "embedding").where(F.col("vec_id").isNotNull())
+    repeated = materialize(named.groupBy("vec_id").count().where(F.col("count") > 1))
+    if repeated.isEmpty():
+        return named
+    doubtful, clear = sift(named, repeated.select("vec_id"))
+    greatest = doubtful.groupBy("vec_id").agg(F.max(F.struct("label", "embedding")).alias("row"))
+    return clear.union(greatest.select("vec_id", "row.*"))
+
+
 def _can_link() -> Column:
     is_finite = F.forall("embedding", lambda value: F.abs(value) < float("inf"))
     has_direction = F.exists("embedding", lambda value: value != 0)
     return F.col("label").isNotNull() & is_finite & has_direction
 
 
-def _search(originals: DataFrame, rules: EmbeddingRules) -> DataFrame:
+def _search(vectors: DataFrame, originals: DataFrame, rules: EmbeddingRules) -> DataFrame:
     """For each tile and each ``original`` linked in it, its ``links`` and ``root`` there."""
-    quantiser = _fit(originals, rules)
+    described = ["label", "length", "embedding"]
+    doubtful, clear = sift(vectors, originals.where(F.col("copies") > 1).select("high_digest"))
+    reduced = doubtful.groupBy(*described).agg(F.min("original").alias("original"))
+    distinct = clear.select(*described, "original").union(reduced)
+    quantiser = _fit(distinct, originals, rules)
     if quantiser is None:
         no_links = F.lit(0).cast("bigint").alias("links")
         return originals.select("original", no_links, F.col("original").alias("root"))
-    coded_schema = originals.selectExpr(
-        "*",
-        "cast(null as array<bigint>) as lists",
-        "cast(null as array<tinyint>) as codes",
-        "cast(null as float) as error",
-    ).schema
-    index = materialize(originals.mapInArrow(partial(_encode, quantiser), coded_schema))
-    # Two vectors meet in the later of their two lists only, so that each pair counts once.
-    home = F.col("lists")[0]
-    visits = index.withColumn("list", F.explode("lists")).where(F.col("list") >= home)
-    visits = visits.withColumn("is_home", F.col("list") == home).drop("lists")
-
-    def compare(tile: pa.Table) -> pa.Table:
-        return _compare(quantiser, rules.threshold, tile)
+    block_size = _CODED_PER_FULL * rules.block_size
+    wanted = materialize(candidates(distinct, quantiser, rules.threshold, block_size))
+    fetched, _ = sift(vectors.select(*described, "original"), wanted.select("original"))
+    visits = materialize(
+        wanted.join(originals.select("original", "copies"), "original").join(fetched, "original")
+    )
+
+    def rerank(tile: pa.Table) -> pa.Table:
+        return _rerank(rules.threshold, tile)
 
     group, id_type = ["label", "length", "list"], dict(originals.dtypes)["original"]
     tiles = in_tiles(visits, group, "original", F.col("is_home"), F.lit(1 / rules.block_size))
     schema = f"original {id_type}, links bigint, root {id_type}"
-    return tiles.groupBy(*group, *TILE).applyInArrow(compare, schema)
+    return tiles.groupBy(*group, *TILE).applyInArrow(rerank, schema)
 
 
-def _fit(originals: DataFrame, rules: EmbeddingRules) -> Quantiser | None:
+def _fit(vectors: DataFrame, originals: DataFrame, rules: EmbeddingRules) -> Quantiser | None:
     """A quantiser that suits the largest label, or ``None`` if there are no vectors."""
     sizes = originals.groupBy("label", "length").count().groupBy("length")
     sizes = sizes.agg(F.max("count").alias("largest"), F.sum("count").alias("total"))
@@ -146,55 +150,24 @@ def _fit(originals: DataFrame, rules: EmbeddingRules) -> Quantiser | None:
         return None
     draw = F.pmod(F.xxhash64("original"), F.lit(usual.total))
     sample = (
-        originals.where((F.col("length") == usual.length) & (draw < 2 * rules.training_vectors))
+        vectors.where((F.col("length") == usual.length) & (draw < 2 * rules.training_vectors))
         .orderBy(draw, "original")
         .limit(rules.training_vectors)
         .select("embedding")
         .toArrow()
     )
     lists = math.ceil(usual.largest / rules.list_size)
-    return fit_quantiser(_matrix(sample), lists, rules.subspaces, rules.threshold, rules.recall)
-
+    return fit_quantiser(unit_matrix(sample), lists, rules.subspaces, rules.threshold, rules.recall)
 
-def _matrix(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
-    """The embeddings of some rows, all of one length, as unit vectors."""
-    return unit_vectors(pc.list_flatten(rows["embedding"]).to_numpy().reshape(len(rows), -1))
 
-
-def _encode(quantiser: Quantiser, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def as_lists(matrix: np.ndarray) -> pa.ListArray:
-        return lists_of(matrix.ravel(), np.full(len(matrix), matrix.shape[1]))
-
-    for batch in batches:
-        for length in pc.unique(batch["length"]):
-            rows = batch.filter(pc.equal(batch["length"], length))
-            points = quantiser.project(_matrix(rows))
-            lists = quantiser.nearest_lists(points)
-            codes, errors = quantiser.encode(points - quantiser.centroids(lists[:, 0]))
-            yield (
-                rows.append_column("lists", as_lists(lists))
-                .append_column("codes", as_lists(codes.view(np.int8)))
-                .append_column("error", pa.array(errors, pa.float32()))
-            )
-
-
-def _compare(quantiser: Quantiser, threshold: float, tile: pa.Table) -> pa.Table:
+def _rerank(threshold: float, tile: pa.Table) -> pa.Table:
     tile = tile.sort_by("original")
     ids, copies, block = (tile[name].to_numpy() for name in ("original", "copies", "block"))
     hosts, guests = (np.flatnonzero(block == tile[name][0].as_py()) for name in TILE)
-    vectors = _matrix(tile)
-
-    codes = pc.list_flatten(tile["codes"]).to_numpy().view(np.uint8).reshape(len(tile), -1)
-    residuals = quantiser.project(vectors[guests]) - quantiser.centroids(tile["list"][0].as_py())
-    distances = quantiser.table_distances(codes[hosts], residuals)
-    reach = math.sqrt(2 - 2 * threshold) + tile["error"].to_numpy()[hosts, None]
-    is_near = distances <= reach**2 + _ROUNDING
+    vectors = unit_matrix(tile)
+    is_link = vectors[hosts] @ vectors[guests].T >= threshold
     if tile["low_block"][0] == tile["high_block"][0]:
-        is_near = np.triu(is_near, 1)
-
-    rows, columns = np.flatnonzero(is_near.any(axis=1)), np.flatnonzero(is_near.any(axis=0))
-    hosts, guests = hosts[rows], guests[columns]
-    is_link = is_near[np.ix_(rows, columns)] & (vectors[hosts] @ vectors[guests].T >= threshold)
+        is_link = np.triu(is_link, 1)
     links = np.zeros(len(tile), np.int64)
     links[hosts] += is_link @ copies[guests]
     links[guests] += copies[hosts] @ is_link

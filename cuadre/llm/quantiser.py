@@ -50,7 +50,7 @@ class Quantiser:
         """Squared distances from coded vectors (rows) to exact residuals (columns), by lookup."""
         distances = np.zeros((len(codes), len(residuals)), np.float32)
         for code, (part, book) in zip(codes.T, self._by_subspace(residuals)):
-            distances += _squared_distances(book, part)[code]
+            distances += squared_distances(book, part)[code]
         return distances
 
     def _by_subspace(self, residuals: np.ndarray) -> zip:
@@ -60,7 +60,7 @@ class Quantiser:
         lists, residuals = np.zeros((len(points), 1), np.int64), points[:, None, :]
         row = np.arange(len(points))[:, None]
         for level in self.levels:
-            distances = _squared_distances(residuals, level).reshape(len(points), -1)
+            distances = squared_distances(residuals, level).reshape(len(points), -1)
             best = np.argsort(distances, axis=1, kind="stable")[:, : self.probes]
             beam, choice = np.divmod(best, len(level))
             lists = lists[row, beam] * len(level) + choice
@@ -98,6 +98,11 @@ def unit_vectors(vectors: np.ndarray) -> np.ndarray:
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
 
+def squared_distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """From each point (rows) to each of the others (columns)."""
+    return (points**2).sum(axis=-1)[..., None] - 2 * points @ others.T + (others**2).sum(axis=-1)
+
+
 def _thinned(points: np.ndarray, cosine: float) -> np.ndarray:
     """Drop points within twice the linking angle of an earlier one.
 
@@ -133,13 +138,9 @@ def _k_means(points: np.ndarray, count: int, random: np.random.Generator) -> np.
 
 
 def _nearest(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
-    distances = (_squared_distances(some, centroids) for some in _in_slices(points))
+    distances = (squared_distances(some, centroids) for some in _in_slices(points))
     return np.concatenate([some.argmin(axis=1) for some in distances])
 
 
-def _squared_distances(points: np.ndarray, others: np.ndarray) -> np.ndarray:
-    return (points**2).sum(axis=-1)[..., None] - 2 * points @ others.T + (others**2).sum(axis=-1)
-
-
 def _in_slices(points: np.ndarray) -> list[np.ndarray]:
     return np.array_split(points, math.ceil(len(points) / _ROWS_AT_ONCE))

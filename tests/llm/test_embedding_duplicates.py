@@ -10,6 +10,7 @@ from cuadre.llm.embedding_duplicates import (
     embedding_duplicates,
     near_duplicate_vectors,
 )
+from cuadre.llm.inverted_lists import candidates
 from cuadre.llm.quantiser import fit_quantiser, unit_vectors
 from cuadre.sources.scratch import literal_frame
 from tests.llm.corpus import components, with_clashes
@@ -53,6 +54,27 @@ def test_two_levels_of_lists_find_nearly_all_links_and_no_others(spark):
     assert links[expected == 1].mean() >= 0.98
 
 
+@pytest.mark.parametrize("block_size", [30, 4096])
+def test_codes_lose_no_link_of_the_probed_lists_and_fetch_no_stranger(spark, block_size):
+    linked, _ = planted(2400)
+    strangers = np.random.default_rng(1).normal(size=(1500, 32)).astype(np.float32)
+    vectors = np.vstack([linked, strangers])
+    units = unit_vectors(vectors)
+    quantiser = fit_quantiser(units[::4], lists=100, subspaces=4, cosine=0.98, recall=0.99)
+    probed = quantiser.nearest_lists(quantiser.project(units))
+    expected = set()
+    for guest, host in zip(*np.nonzero(units @ units.T - np.eye(len(units)) >= 0.98)):
+        if probed[guest, 0] <= (home := probed[host, 0]) and home in probed[guest].tolist():
+            expected |= {(host, home, True), (guest, home, probed[guest, 0] == home)}
+
+    rows = [(n, 0, 32, vector) for n, vector in enumerate(vectors.tolist())]
+    schema = "original bigint, label int, length int, embedding array<float>"
+    found = rows_of(candidates(literal_frame(spark, rows, schema), quantiser, 0.98, block_size))
+    assert len(quantiser.levels) == 2
+    assert expected <= set(found)
+    assert max(found)[0] < len(linked)
+
+
 def test_sample_links_equal_brute_force(spark, sample_folder):
     ids, vectors, labels = zip(*rows_of(spark.read.parquet(f"{sample_folder}/embeddings.parquet")))
     units = unit_vectors(np.array(vectors))
