@@ -1,10 +1,11 @@
 """The last stage of context mixing, which learns from each text while it codes it.
 
-A bit whose context has come earlier in the same text has a second predictor beside the corpus: what
-followed there. A gate on that history picks the weights that mix the two. Every text starts from
-the same weights and corrects them by its errors after each step of 512 bytes, with diagonal online
-Newton steps (Hazan, Agarwal and Kale, 2007). Many texts take their steps side by side, but they
-share nothing, so a score depends neither on neighbours nor on partitions.
+Where a context has come earlier in the same text, a *match* predicts the bits of the byte that
+followed it last, until one of them is wrong. A gate on the context's last three bytes picks the
+weights that mix it with the corpus's prediction. Every text starts from the same weights and
+corrects them by its errors after each step of 512 bytes, with diagonal online Newton steps (Hazan,
+Agarwal and Kale, 2007). Many texts take their steps side by side, but they share nothing, so a
+score depends neither on neighbours nor on partitions.
 """
 
 from collections.abc import Iterator
@@ -13,8 +14,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from cuadre.llm.arrays import owners, ranges, run_sums, runs, starts_of
-from cuadre.llm.context_counts import ORDERS, ContextTable, longest_grams
+from cuadre.llm.arrays import owners, ranges, runs, starts_of
+from cuadre.llm.context_counts import ORDERS, longest_grams
 from cuadre.llm.texts import CHUNK_BYTES, ROW_BITS, chunk_bounds, utf8_bytes
 
 # Log-odds are passed on as 16-bit multiples of this.
@@ -28,13 +29,25 @@ _PLACE = (1 << _PLACE_BITS) - 1
 
 _STEP_BYTES = 512
 _STEPS_AT_ONCE = 256
+# A history is a context's last three bytes, each after a leading 1; the latest is lowest.
+_RECENT = 3
+_TAG_BITS = 9
+_TAG = (1 << _TAG_BITS) - 1
+_HISTORY = (1 << _RECENT * _TAG_BITS) - 1
+_GATES = _RECENT * _RECENT
+# By the exclusive or of a byte and its match: 1 for each bit until they part, -1 there, then 0.
+_AGREEMENT = np.array(
+    [[{0: 1, 1: -1}.get(apart >> shift, 0) for shift in range(7, -1, -1)] for apart in range(256)],
+    np.int16,
+)
 # Against a text's own past in some context, the corpus's prediction counts as so many bits.
 _CORPUS_WEIGHT = 16
-# A gate says which of these lengths a history has reached, and whether it holds both values.
-_HISTORY_LEVELS = (2, 4, 16)
-_GATES = 2 * (len(_HISTORY_LEVELS) + 1)
+# A match adds nothing to a corpus that gives its bit these log-odds already.
+_SURE = round(4 / ODDS_UNIT)
+# Of the corpus's log-odds, of what the history adds to them, and of the match as such.
+_FIRST_WEIGHTS = np.float32([[1], [1], [0]])
 _FIRST_CURVATURE = 32.0
-_MAX_WEIGHT = 2
+_MAX_WEIGHT = 8
 _MAX_LOG_ODDS = 32
 
 
@@ -90,89 +103,82 @@ def adaptive_bits(texts: TextWindows, windows: np.ndarray, odds: np.ndarray) ->
     for rows, taken, some in texts.slices(_STEPS_AT_ONCE * _STEP_BYTES):
         grams = longest_grams(some)
         places = np.sort(grams >> 8 << _PLACE_BITS | np.arange(len(some))) & _PLACE
-        grams, text = grams[places], owners(taken)[places]
-        entries = np.searchsorted(known, grams)
+        grams, text = grams.take(places), owners(taken).take(places)
+        distinct, repeats = runs(grams)
+        entries = np.repeat(np.searchsorted(known, distinct), repeats)
 
-        learner = learner or _Learner(len(taken))
-        again, seen = learner.histories(grams, text)
+        waiting[rows] -= taken
+        learner, goes_on = learner or _Learner(len(taken)), waiting[rows].any()
+        histories = learner.histories(grams, text, goes_on)
+        again = np.flatnonzero(histories > 0)
         steps = ((places[again] - starts_of(taken)[text[again]]) // _STEP_BYTES).astype(np.uint16)
         in_time = np.argsort(steps, kind="stable")
-        again, seen = again[in_time], seen.take(in_time, axis=0)
-        saved = learner.code(text[again], steps[in_time], odds.take(entries[again], axis=0), seen)
-        bits[rows] += np.bincount(text, costs[entries]) - saved
-        waiting[rows] -= taken
-        if waiting[rows].any():
-            learner.remember(grams)
-        else:
-            learner = None
+        again = again[in_time]
+        corpus = odds.take(entries[again], axis=0)
+        saved = learner.code(text[again], steps[in_time], grams[again], histories[again], corpus)
+        bits[rows] += np.bincount(text, costs.take(entries)) - saved
+        learner = learner if goes_on else None
     return bits
 
 
 class _Learner:
-    """The weights of some texts, and what a long one has had in its earlier slices."""
+    """The weights of some texts, and the histories that a long one has from its earlier slices."""
 
     def __init__(self, texts: int) -> None:
         self._texts = texts
-        self._weights = np.ones((2, texts * _GATES), np.float32)
+        self._weights = np.tile(_FIRST_WEIGHTS, texts * _GATES)
         self._curvature = np.full(self._weights.shape, _FIRST_CURVATURE)
-        self._past: list[tuple[np.ndarray, np.ndarray, ContextTable]] = []
-
-    def remember(self, grams: np.ndarray) -> None:
-        """Count a slice's grams. Tables of similar size are merged, so there are never many."""
-        grams, counts = runs(np.sort(grams))
-        while self._past and len(self._past[-1][0]) <= 8 * len(grams):
-            grams, counts = map(np.append, self._past.pop()[:2], (grams, counts))
-            order = np.argsort(grams, kind="stable")
-            grams, repeats = runs(grams[order])
-            counts = run_sums(counts[order], repeats)
-        self._past.append((grams, counts, ContextTable.of(grams, counts)))
-
-    def histories(self, grams: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The grams, given by context and then by place, whose text has had their context before.
-
-        For each, how many of those times were followed by its first 0, 1 and up to all 8 bits.
-        """
-        _, lengths = runs(grams >> 8 << ROW_BITS | text)
-        earlier = ranges(0, lengths)
-        is_again = (earlier > 0) | bool(self._past)
-        again = np.flatnonzero(is_again)
-        seen = np.repeat(earlier[again].astype(np.float32), 9).reshape(-1, 9)
-
-        # Only where a context has been followed by different bytes do the nine counts differ.
-        changes = run_sums((earlier > 0) & (grams != np.roll(grams, 1)), lengths)
-        is_varied = np.repeat(changes, lengths)
-        varied = np.flatnonzero(is_varied)
-        ranks = _prefix_ranks(owners(lengths[changes]) << 8 | grams[varied] & 255)
-        seen[np.flatnonzero(is_varied[again])] = ranks.compress(is_again[varied], axis=1).T
-        if self._past:
-            distinct, which = np.unique(grams, return_inverse=True)
-            same, other = sum(table.bit_counts(distinct) for *_, table in self._past)
-            seen += np.column_stack([same[0] + other[0], *same])[which]
-        return again, seen
+        self._contexts, self._past = np.array([np.iinfo(np.int64).max]), np.zeros(1, np.int32)
+
+    def histories(self, grams: np.ndarray, text: np.ndarray, goes_on: bool) -> np.ndarray:
+        """The history before each gram, or 0. They are given by context and then by place."""
+        keys, lengths = runs(grams >> 8 << ROW_BITS | text)
+        tags = (grams & 255 | 256).astype(np.int32)
+        filled = np.minimum(ranges(0, lengths).astype(np.int32), _RECENT) * _TAG_BITS
+        histories = sum(np.roll(tags, back + 1) << back * _TAG_BITS for back in range(_RECENT))
+        histories &= (1 << filled) - 1
+        if goes_on or len(self._past) > 1:
+            slots, lasts = self._slots(keys >> ROW_BITS), np.cumsum(lengths) - 1
+            histories |= np.repeat(self._past[slots], lengths) << filled & _HISTORY
+            self._past[slots] = (histories[lasts] << _TAG_BITS | tags[lasts]) & _HISTORY
+        return histories
 
     def code(
-        self, text: np.ndarray, steps: np.ndarray, odds: np.ndarray, seen: np.ndarray
+        self,
+        text: np.ndarray,
+        steps: np.ndarray,
+        grams: np.ndarray,
+        histories: np.ndarray,
+        odds: np.ndarray,
     ) -> np.ndarray:
         """Predict and then correct, step by step. Returns the bits that each text saves by it."""
-        with_history = np.flatnonzero(seen[:, :8] > 0)
-        byte = with_history >> 3
-        total, same = (seen.ravel()[after:].take(with_history + byte) for after in (0, 1))
-        other, corpus = total - same, odds.take(with_history) * ODDS_UNIT
-        against = np.exp(-corpus)
-        prior = _CORPUS_WEIGHT / (1 + against)
-        inputs = np.stack([corpus, np.log((same + prior) / (other + prior * against)) - corpus])
-
-        gate = 2 * sum((total >= level).view(np.uint8) for level in _HISTORY_LEVELS)
-        gate += (same > 0) & (other > 0)
-        text, ends = text.take(byte), np.searchsorted(byte, np.cumsum(runs(steps)[1]))
-        places, mixed = text * _GATES + gate, np.empty(len(text), np.float32)
+        recent = [histories >> back * _TAG_BITS & _TAG for back in range(_RECENT)]
+        times = sum((tag == recent[0]).view(np.uint8) for tag in recent)
+        gate = _RECENT * sum((tag == 0).view(np.uint8) for tag in recent) + times - 1
+        agreement = _AGREEMENT.take((grams ^ histories) & 255, axis=0)
+        matched = np.flatnonzero((agreement != 0) & (agreement * odds < _SURE))
+
+        byte, sign = matched >> 3, agreement.take(matched).astype(np.float32)
+        corpus = odds.take(matched) * ODDS_UNIT
+        added = np.log(1 + times.take(byte) * (1 + np.exp(-sign * corpus)) / _CORPUS_WEIGHT)
+        inputs, places = np.stack([corpus, sign * added, sign]), (text * _GATES + gate).take(byte)
+        ends, against = np.searchsorted(byte, np.cumsum(runs(steps)[1])), np.empty_like(corpus)
         for step in map(slice, [0, *ends], ends):
-            mixed[step] = self._step(places[step], inputs[:, step])
-        return np.bincount(text, np.log2((1 + against) / (1 + mixed)), self._texts)
+            against[step] = self._step(places[step], inputs[:, step])
+        saved = np.log2((1 + np.exp(-corpus)) / (1 + against))
+        return np.bincount(text.take(byte), saved, self._texts)
+
+    def _slots(self, contexts: np.ndarray) -> np.ndarray:
+        """Where the histories of some sorted contexts are kept; new ones get an empty history."""
+        slots = np.searchsorted(self._contexts, contexts)
+        is_new = self._contexts[slots] != contexts
+        self._contexts = np.insert(self._contexts, slots[is_new], contexts[is_new])
+        self._past = np.insert(self._past, slots[is_new], 0)
+        return slots + starts_of(is_new)
 
     def _step(self, places: np.ndarray, inputs: np.ndarray) -> np.ndarray:
         """The mixed odds against some bits, from which the weights then learn."""
-        mixed = np.add(*(self._weights.take(places, axis=1) * inputs))
+        mixed = sum(self._weights.take(places, axis=1) * inputs)
         against = np.exp(-mixed.clip(-_MAX_LOG_ODDS, _MAX_LOG_ODDS))
         all_slopes = (inputs * (against / (1 + against))).astype(np.float64)
         for weights, curvature, slopes in zip(self._weights, self._curvature, all_slopes):
@@ -180,14 +186,3 @@ class _Learner:
             weights += np.bincount(places, slopes, len(weights)) / curvature
         self._weights.clip(0, _MAX_WEIGHT, out=self._weights)
         return against
-
-
-def _prefix_ranks(keys: np.ndarray) -> np.ndarray:
-    """How many earlier keys equal each but for its last 8 bits, its last 7, and so on to none."""
-    ranks, places = np.empty((9, len(keys)), np.float32), np.arange(len(keys))
-    for shared, rank in enumerate(ranks):
-        ordered = np.sort(keys >> 8 - shared << _PLACE_BITS | places)
-        prefixes = ordered >> _PLACE_BITS
-        firsts = np.maximum.accumulate(places * (prefixes != np.roll(prefixes, 1)))
-        rank[ordered & _PLACE] = (places - firsts).astype(np.float32)
-    return ranks

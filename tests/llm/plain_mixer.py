@@ -51,23 +51,25 @@ class PlainMixer:
 
     def code_length(self, text: str) -> tuple[int, float]:
         """The bytes of a text, and their bits when its own history is mixed in online."""
-        windows, bits, history, slopes = windows_of(text), 0.0, Counter(), Counter()
-        weights, curvature = defaultdict(lambda: 1.0), defaultdict(lambda: 32.0)
+        windows, bits, followers, slopes = windows_of(text), 0.0, defaultdict(list), Counter()
+        weights, curvature = defaultdict(lambda: np.array([1.0, 1, 0])), defaultdict(lambda: 32.0)
         for place, window in enumerate(windows):
             if place % 512 == 0:
-                for key, slope in slopes.items():
-                    weights[key] = min(max(weights[key] + slope / curvature[key], 0), 2)
+                for gate, slope in slopes.items():
+                    weights[gate] = np.clip(weights[gate] + slope / curvature[gate], 0, 8)
                 slopes.clear()
-            for prefix, odds in zip(prefixes_of(window[5]), self.corpus_odds(window)):
-                same, other = history[window[:5], prefix], history[window[:5], prefix ^ 1]
-                history[window[:5], prefix] += 1
-                if same or other:
-                    own = (same + 16 / (1 + math.exp(-odds))) / (other + 16 / (1 + math.exp(odds)))
-                    gate = sum(same + other >= level for level in (2, 4, 16)), same * other > 0
-                    inputs = {(gate, "corpus"): odds, (gate, "own"): math.log(own) - odds}
-                    odds = min(max(sum(weights[key] * inputs[key] for key in inputs), -32), 32)
-                    for key, value in inputs.items():
-                        slopes[key] += value / (1 + math.exp(odds))
-                        curvature[key] += (value / (1 + math.exp(odds))) ** 2
+            recent = followers[window[:5]][-3:]
+            followers[window[:5]].append(window[5])
+            matches = prefixes_of(recent[-1]) if recent else [0] * 8
+            for real, match, odds in zip(prefixes_of(window[5]), matches, self.corpus_odds(window)):
+                sign = 1 if match == real else -1
+                if match >> 1 == real >> 1 and sign * odds < 4:
+                    gate = len(recent), recent.count(recent[-1])
+                    chance = 1 / (1 + math.exp(-sign * odds))
+                    with_history = sign * math.log((gate[1] + 16 * chance) / (16 - 16 * chance))
+                    inputs = np.array([odds, with_history - odds, sign])
+                    odds = min(max(weights[gate] @ inputs, -32), 32)
+                    slopes[gate] += inputs / (1 + math.exp(odds))
+                    curvature[gate] += (inputs / (1 + math.exp(odds))) ** 2
                 bits += math.log2(1 + math.exp(-odds))
         return len(windows), bits

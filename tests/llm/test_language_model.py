@@ -109,6 +109,15 @@ def test_the_probabilities_of_all_next_bytes_add_up_to_one(model, context):
     assert np.exp2(-costs).sum() == pytest.approx(1, abs=1e-4)
 
 
+def test_the_probabilities_add_up_to_one_under_a_match_too(model):
+    windows = np.array([int.from_bytes(b" the " + bytes([n]), "little") for n in range(256)])
+    odds, each = model.bytes.window_odds(windows), np.arange(256)
+    history = np.full(256, 256 + ord("q"), np.int32)
+    saved = text_history._Learner(256).code(each, np.zeros(256), each, history, odds)
+    assert saved[ord("q")] > 1
+    assert np.exp2(saved - model.bytes.window_costs(windows)).sum() == pytest.approx(1, abs=1e-4)
+
+
 def test_learned_mixing_beats_fixed_weights_and_a_compressor_on_unseen_text(model, unseen):
     fixed = context_mixing.ByteModel(model.bytes.counts, context_mixing.first_parameters())
     texts = pa.array(unseen)
