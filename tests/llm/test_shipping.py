@@ -23,6 +23,9 @@ from cuadre.llm import (
 class WithoutLibrary(pickle.Unpickler):
     def find_class(self, module: str, name: str):
         assert not module.startswith("cuadre"), f"{module}.{name} would have to be installed"
+        if name == "_class_setstate":
+            # In this process it would replace the methods of the real class, for all later tests.
+            return lambda shipped, state: shipped
         return super().find_class(module, name)
 
 
