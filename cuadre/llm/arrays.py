@@ -49,6 +49,25 @@ def run_sums(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return sums
 
 
+class SortedIndex:
+    """Finds values in a sorted array of distinct 64-bit integers, mostly by a single probe."""
+
+    def __init__(self, ordered: np.ndarray) -> None:
+        self._ordered, self._bits = ordered, len(ordered).bit_length() + 2
+        self._places = np.zeros(1 << self._bits, np.int32)
+        self._places[self._slots(ordered)] = np.arange(len(ordered))
+
+    def places_of(self, values: np.ndarray) -> np.ndarray:
+        """Where some values stand; all of them must be there."""
+        places = self._places.take(self._slots(values)).astype(np.intp)
+        displaced = np.flatnonzero(self._ordered.take(places) != values)
+        places[displaced] = np.searchsorted(self._ordered, values[displaced])
+        return places
+
+    def _slots(self, values: np.ndarray) -> np.ndarray:
+        return (values.view(np.uint64) * GOLDEN >> 64 - self._bits).view(np.int64)
+
+
 def component_labels(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """For nodes numbered below ``size``, the lowest node that the given links lead to."""
     labels = np.arange(size)

@@ -6,13 +6,13 @@ picks by the longest context seen and by how often it was. An adaptive probabili
 sum. Mixer and map learn online, from the error of each prediction.
 
 That prediction depends on six bytes only, a *window*. So training starts from Spark's exact count
-of every window of the corpus, and scoring mixes each distinct window of a chunk once. A second
-mixer then combines it with the text's own history, and goes on learning while the text is coded
-(:mod:`cuadre.llm.text_history`).
+of every window of the corpus. A frequent window is mixed once for all texts, and any other once in
+each chunk. A second mixer then combines it with the text's own history, and goes on learning while
+the text is coded (:mod:`cuadre.llm.text_history`).
 """
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 from functools import partial
 
 import numpy as np
@@ -32,7 +32,7 @@ from cuadre.llm.context_counts import (
     table_of,
     with_joined_counts,
 )
-from cuadre.llm.frames import free_memory, text_chunks, whole_text
+from cuadre.llm.frames import free_memory, most_frequent, text_chunks, whole_text
 from cuadre.llm.text_history import ODDS_UNIT, TextWindows, adaptive_bits, byte_costs
 from cuadre.llm.texts import ROW_BITS, as_binary, utf8_bytes
 from cuadre.operators.joins import lookup
@@ -52,7 +52,7 @@ _WINDOWS_PER_STEP = 256
 _WINDOWS_AT_ONCE = 2048
 _KEYS_AT_ONCE = 1 << 20
 _WINDOWS_PER_LOT = 1 << 19
-# How the odds of a rare window travel to the texts that have it.
+# How the odds of a window travel to the texts that have it.
 _PRICED = np.dtype([("window", "<i8"), ("odds", "<i2", 8)])
 
 
@@ -62,12 +62,14 @@ class ByteModel:
 
     If there are too many to send to every task, the table has only the frequent contexts and
     ``stored_counts`` has them all. Such a model codes the texts of :func:`with_rare_odds`, with the
-    part of it that is :meth:`at_hand`.
+    part of it that is :meth:`at_hand`. The odds of the most frequent windows are ``priced`` in
+    advance, in the order of the windows, which saves time and changes no result.
     """
 
     counts: ContextTable
     parameters: np.ndarray
     stored_counts: DataFrame | None = None
+    priced: np.ndarray = field(default_factory=partial(np.empty, 0, _PRICED))
 
     def code_lengths(
         self, texts: pa.Array, rare_odds: pa.ListArray | None = None
@@ -85,7 +87,12 @@ class ByteModel:
         """The log-odds that the corpus gives to the eight bits of each window's last byte."""
         if self.stored_counts is not None:
             raise ValueError("this model keeps its rare contexts in Spark; use score_documents")
-        return _odds(self.parameters, self.counts.bit_counts, windows)
+        signed, known = windows.view(np.int64), np.append(self.priced["window"], -1)
+        places, odds = np.searchsorted(known[:-1], signed), np.empty((len(windows), 8), np.int16)
+        is_priced = known[places] == signed
+        odds[is_priced] = self.priced.take(places[is_priced])["odds"]
+        odds[~is_priced] = _odds(self.parameters, self.counts.bit_counts, windows[~is_priced])
+        return odds
 
     def window_costs(self, windows: np.ndarray) -> np.ndarray:
         """The bits that the last byte of each window takes; a window is a little-endian number."""
@@ -93,13 +100,14 @@ class ByteModel:
 
     def at_hand(self) -> "ByteModel":
         """The part of the model that every task is sent."""
-        return ByteModel(self.counts, self.parameters)
+        return replace(self, stored_counts=None)
 
 
 def fit_byte_model(documents: DataFrame, table_bits: int) -> ByteModel:
     """Learn from every byte of every ``text``, and keep the counts of every context apart.
 
-    At most ``2**table_bits`` counts, of 12 bytes each, go to every task. The others are joined.
+    At most ``2**table_bits`` counts, of 12 bytes each, go to every task, and the odds of a quarter
+    as many windows, of 24 bytes each. The other counts are joined.
     """
     windows = materialize(
         documents.select(whole_text())
@@ -124,7 +132,8 @@ def fit_byte_model(documents: DataFrame, table_bits: int) -> ByteModel:
     averaged = learned.groupBy("place").agg(mean.alias("value")).toArrow()
     parameters = first_parameters()
     parameters[averaged["place"].to_numpy()] = averaged["value"].to_numpy()
-    return ByteModel(counts, parameters, None if fits else grams)
+    priced = _priced(most_frequent(windows, (1 << table_bits) // 4), counts, parameters)
+    return ByteModel(counts, parameters, None if fits else grams, priced)
 
 
 def with_rare_odds(texts: DataFrame, model: ByteModel) -> DataFrame:
@@ -232,6 +241,18 @@ def _price(parameters: np.ndarray, lot: pa.Table, look_up: LookUp) -> pa.Table:
     return pa.table({"window": windows, "priced": as_binary(priced)})
 
 
+def _priced(windows: DataFrame, counts: ContextTable, parameters: np.ndarray) -> np.ndarray:
+    """A bounded number of windows in order, each with the odds that the given counts lead to."""
+
+    def price(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from _price(parameters, pa.table(batch), counts.bit_counts).to_batches()
+
+    rows = windows.select("window").mapInArrow(price, "window bigint, priced binary")
+    priced = utf8_bytes(rows.select("priced").toArrow()["priced"].combine_chunks())[0].view(_PRICED)
+    return priced.take(np.argsort(priced["window"]))
+
+
 def _rare_windows(
     at_hand: ContextTable, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:

@@ -1,6 +1,7 @@
 """DataFrame steps that several operators share."""
 
 import gc
+import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
@@ -86,6 +87,17 @@ def unpack_row(frame: DataFrame, *added: str) -> DataFrame:
     return frame.select(*kept, *added)
 
 
+def most_frequent(counted: DataFrame, limit: int) -> DataFrame:
+    """At most ``limit`` rows: all those whose ``count`` reaches some power of two."""
+    magnitude = F.floor(F.log2("count"))
+    lowest, taken = math.inf, 0
+    for power, size in sorted(counted.groupBy(magnitude).count().collect(), reverse=True):
+        taken += size
+        if taken <= limit:
+            lowest = power
+    return counted.where(magnitude >= lowest)
+
+
 def sift(frame: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Part rows, without a shuffle, into those that may have one of the keys and those that don't.
 

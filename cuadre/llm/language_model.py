@@ -17,7 +17,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cuadre.llm.context_mixing import ByteModel, fit_byte_model, with_rare_odds
-from cuadre.llm.frames import free_memory, in_fold, read_table, text_chunks, whole_text
+from cuadre.llm.frames import (
+    free_memory,
+    in_fold,
+    most_frequent,
+    read_table,
+    text_chunks,
+    whole_text,
+)
 from cuadre.llm.texts import Words, chunk_bounds, lists_of, struct_of
 from cuadre.operators.joins import lookup
 from cuadre.sources.scratch import materialize
@@ -52,8 +59,8 @@ def fit_language_model(
     """Learn from all of every ``text``; a null text is empty and a repeated row counts again.
 
     Both models keep every count, and so grow with the corpus. Every task is sent at most
-    ``2**table_bits`` counts of the byte model, of 12 bytes each, and ``frequent_words`` words. The
-    rest is joined, so neither bound changes a score.
+    ``18 * 2**table_bits`` bytes of the byte model, and ``frequent_words`` words. The rest is
+    joined, so neither bound changes a score.
     """
     words = materialize(
         documents.select(whole_text())
@@ -63,7 +70,8 @@ def fit_language_model(
     )
     texts = documents.count()
     total, distinct = words.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
-    frequent = _most_frequent(words, frequent_words)
+    short = words.where(F.octet_length("word") <= _SHORT_WORD_BYTES)
+    frequent = most_frequent(short, frequent_words).toArrow().combine_chunks()
     model = fit_byte_model(documents, table_bits)
     return LanguageModel(model, words, frequent, texts, total + texts, distinct + (texts > 0))
 
@@ -127,18 +135,6 @@ def _without_text(row: str) -> Column:
     return F.col(row).dropFields(*_SCORES).withField("text", F.lit(0)).alias(row)
 
 
-def _most_frequent(words: DataFrame, limit: int) -> pa.Table:
-    """At most ``limit`` short words: all those whose count reaches some power of two."""
-    short = words.where(F.octet_length("word") <= _SHORT_WORD_BYTES)
-    magnitude = F.floor(F.log2("count"))
-    lowest, taken = math.inf, 0
-    for power, size in sorted(short.groupBy(magnitude).count().collect(), reverse=True):
-        taken += size
-        if taken <= limit:
-            lowest = power
-    return short.where(magnitude >= lowest).toArrow().combine_chunks()
-
-
 def _words(texts: pa.Array) -> Words:
     return Words.of(pc.ascii_split_whitespace(pc.ascii_lower(texts)))
 

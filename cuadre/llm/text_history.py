@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from cuadre.llm.arrays import owners, ranges, runs, starts_of
+from cuadre.llm.arrays import SortedIndex, owners, ranges, runs, starts_of
 from cuadre.llm.context_counts import ORDERS, longest_grams
 from cuadre.llm.texts import CHUNK_BYTES, ROW_BITS, chunk_bounds, utf8_bytes
 
@@ -97,7 +97,7 @@ def byte_costs(odds: np.ndarray) -> np.ndarray:
 def adaptive_bits(texts: TextWindows, windows: np.ndarray, odds: np.ndarray) -> np.ndarray:
     """The bits of each text, given the corpus's ``odds`` for all their distinct ``windows``."""
     order = np.argsort(longest_grams(windows))
-    known, odds = longest_grams(windows[order]), odds.take(order, axis=0)
+    known, odds = SortedIndex(longest_grams(windows[order])), odds.take(order, axis=0)
     costs, bits, waiting = byte_costs(odds), np.zeros(len(texts.lengths)), texts.lengths.copy()
     learner = None
     for rows, taken, some in texts.slices(_STEPS_AT_ONCE * _STEP_BYTES):
@@ -105,7 +105,7 @@ def adaptive_bits(texts: TextWindows, windows: np.ndarray, odds: np.ndarray) ->
         places = np.sort(grams >> 8 << _PLACE_BITS | np.arange(len(some))) & _PLACE
         grams, text = grams.take(places), owners(taken).take(places)
         distinct, repeats = runs(grams)
-        entries = np.repeat(np.searchsorted(known, distinct), repeats)
+        entries = np.repeat(known.places_of(distinct), repeats)
 
         waiting[rows] -= taken
         learner, goes_on = learner or _Learner(len(taken)), waiting[rows].any()

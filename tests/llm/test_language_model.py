@@ -83,11 +83,20 @@ def test_contexts_that_are_joined_score_like_contexts_that_are_sent_along(
     joined, sent = (rows_of(score_documents(texts, one), *columns) for one in (tight, model))
     assert np.allclose(joined, sent, rtol=1e-9)
     assert len(tight.bytes.counts) <= 2**table_bits < len(model.bytes.counts)
+    assert len(tight.bytes.priced) <= 2**table_bits / 4
     assert score_documents(documents(spark, []), tight).isEmpty()
     with pytest.raises(ValueError, match="rare contexts"):
         tight.bytes.code_lengths(pa.array(["two words"]))
 
 
+def test_windows_priced_in_advance_have_the_odds_of_mixing_them_afresh(model, unseen):
+    priced, texts = model.bytes.priced, pa.array(unseen)
+    afresh = context_mixing.ByteModel(model.bytes.counts, model.bytes.parameters)
+    assert len(priced) > 0
+    assert np.array_equal(priced["odds"], afresh.window_odds(priced["window"].copy()))
+    np.testing.assert_equal(model.bytes.code_lengths(texts), afresh.code_lengths(texts))
+
+
 def test_contexts_that_were_never_seen_borrow_no_counts(model):
     # UTF-8 has no byte 255, so only the last three bytes of these contexts can be known.
     windows = [bytes([first]) + b"\xffthe " for first in range(256)]
