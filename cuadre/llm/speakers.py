@@ -26,6 +26,8 @@ HEADINGS = (
 )
 # A name's role, or ``None`` if it names no speaker.
 Names = Mapping[str, str | None]
+# How often a transcript has a marker of each style and name, in the order of their first use.
+Census = Mapping[tuple[int, str], int]
 
 _NAME = r"([^\W\d][\w.'-]*+(?: [\w.'-]++)*+)"
 _CLOCK = r"\d\d?:\d\d(?::\d\d)?(?:\s?[AP]M)?"
@@ -73,13 +75,21 @@ class Marker(NamedTuple):
     is_phrase: bool
 
 
+class Edges(NamedTuple):
+    """What lies around some lines that are only a part of their transcript."""
+
+    after_text: bool = False
+    fence_open: bool = False
+    fence_follows: bool = False
+
+
 def usual_names(roles: Sequence[str]) -> dict[str, str | None]:
     """What is known of names before anything is learned."""
     named = {name: role for role in roles for name in ROLE_NAMES.get(role, [role])}
     return named | dict.fromkeys(HEADINGS)
 
 
-def find_markers(lines: Sequence[str]) -> list[Marker | None]:
+def find_markers(lines: Sequence[str], edges: Edges = Edges()) -> list[Marker | None]:
     """The marker of each line outside fenced code."""
 
     def marker_of(line: str) -> Marker | None:
@@ -90,21 +100,40 @@ def find_markers(lines: Sequence[str]) -> list[Marker | None]:
             return Marker(found.lastindex - 1, name, found.end(), is_phrase)
         return None
 
-    return [None if in_code else marker_of(line) for line, in_code in zip(lines, _in_code(lines))]
+    fenced = _in_code(lines, edges)
+    return [None if in_code else marker_of(line) for line, in_code in zip(lines, fenced)]
+
+
+def take_census(markers: Sequence[Marker | None], names: Names) -> Census:
+    """Count the markers that could be a speaker's."""
+    able = (one for one in markers if one and not one.is_phrase and names.get(one.name, True))
+    return Counter((one.style, one.name) for one in able)
+
+
+def is_fence(line: str) -> bool:
+    """Whether a line opens or closes a block of code."""
+    return line.count("```") % 2 == 1
 
 
 class Transcript:
     """The ``lines`` of a transcript, their ``layouts``, and the ``speakers`` of some of them.
 
     Speakers whose names say no role fill those that are left. Each of the ``casts`` is one way to
-    do that, and gives the role that each line then points to, if any.
+    do that, and gives the role that each line then points to, if any. A part of a transcript is
+    seen as within the whole, given its ``edges`` and the whole's ``census``.
     """
 
-    def __init__(self, lines: Sequence[str], names: Names) -> None:
-        markers = find_markers(lines)
-        able = [one for one in markers if one and not one.is_phrase and names.get(one.name, True)]
-        style = _style(able, names)
-        turns = Counter(one.name for one in able if one.style == style)
+    def __init__(
+        self,
+        lines: Sequence[str],
+        names: Names,
+        edges: Edges = Edges(),
+        census: Census | None = None,
+    ) -> None:
+        markers = find_markers(lines, edges)
+        census = take_census(markers, names) if census is None else census
+        style = _style(census, names)
+        turns = Counter({name: uses for (its, name), uses in census.items() if its == style})
         roles = _named_roles(turns, names)
         vacant = [role for role in _PARTIES if role not in roles.values()]
         strangers, parties = _strangers(turns, roles, len(vacant), style < len(_CHAT_STYLES))
@@ -122,8 +151,8 @@ class Transcript:
                 return Layout.PLAIN
             return Layout.PARAGRAPH if speaking else Layout.PARAGRAPH_WITHOUT_SPEAKERS
 
-        self.lines = lines
-        self.layouts = list(map(layout, lines, ["", *lines], markers, _in_code(lines)))
+        self.lines, earlier = lines, ["text" * edges.after_text, *lines]
+        self.layouts = list(map(layout, lines, earlier, markers, _in_code(lines, edges)))
         self.speakers = [
             one if kind == Layout.SPEAKER else None for one, kind in zip(markers, self.layouts)
         ]
@@ -131,11 +160,14 @@ class Transcript:
         self.casts = [[one and cast.get(one.name) for one in self.speakers] for cast in casts]
 
 
-def _style(markers: Sequence[Marker], names: Names) -> int:
+def _style(census: Census, names: Names) -> int:
     """That of the first marker if this is surely a speaker's, or else the commonest."""
-    if markers and (markers[0].name in names or markers[0].style < len(_CHAT_STYLES)):
-        return markers[0].style
-    counts = Counter(marker.style for marker in markers)
+    first_style, first_name = next(iter(census), (0, ""))
+    if first_name in names or first_style < len(_CHAT_STYLES):
+        return first_style
+    counts: Counter[int] = Counter()
+    for (style, _), uses in census.items():
+        counts[style] += uses
     return max(counts, key=counts.get, default=0)
 
 
@@ -168,10 +200,11 @@ def _strangers(
     return [*prologue, *parties, *sure], parties
 
 
-def _in_code(lines: Sequence[str]) -> list[bool]:
+def _in_code(lines: Sequence[str], edges: Edges) -> list[bool]:
     """Which lines lie in a fenced block; a fence that is never closed opens none."""
-    fences = [place for place, line in enumerate(lines) if line.count("```") % 2]
-    inside = [False] * len(lines)
+    is_border = [edges.fence_open, *map(is_fence, lines), edges.fence_follows]
+    fences = [place for place, is_one in enumerate(is_border) if is_one]
+    inside = [False] * len(is_border)
     for opening, closing in zip(fences[::2], fences[1::2]):
         inside[opening + 1 : closing + 1] = [True] * (closing - opening)
-    return inside
+    return inside[1:-1]

@@ -10,7 +10,7 @@ each new one.
 
 import re
 from collections import Counter
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import accumulate, pairwise
@@ -47,7 +47,7 @@ _DISORDER = 0.05
 _TURN = pa.struct(
     {"role": pa.string(), "content": pa.string(), "start": pa.int64(), "end": pa.int64()}
 )
-_PARSED = pa.struct({"turns": pa.list_(_TURN), "rendered": pa.string()})
+PARSED = pa.struct({"turns": pa.list_(_TURN), "rendered": pa.string()})
 
 
 @dataclass(frozen=True)
@@ -65,36 +65,44 @@ class TranscriptModel:
 
     def parse(self, text: str) -> list[tuple[str, str]]:
         """The role and content of each turn. Nothing but a speaker's marker is left out."""
-        lines = _lines(text.strip())
+        is_inline = opens_inline(text)
+        lines = split_lines(without_end(text.lstrip(), is_inline), is_inline)
         if lines == [""]:
             return []
         transcript = Transcript(lines, self.names)
+        _, states = max(map(self._read, self.evidence(transcript)), key=itemgetter(0))
+        return [(role, trimmed(raw)) for role, raw in self.raw_turns(transcript, states)]
+
+    def evidence(self, transcript: Transcript) -> list[np.ndarray]:
+        """For each cast, the log probability of each line (rows) in each state (columns)."""
         seen = (_features(transcript, cast, self.roles) for cast in transcript.casts)
-        _, states = max(map(self._read, seen), key=itemgetter(0))
-        firsts = [place for place, state in enumerate(states) if state % 2 == 0]
-        turns = []
-        for first, end in pairwise([*firsts, len(lines)]):
-            speaker = transcript.speakers[first]
-            content = "\n".join(lines[first:end])[speaker.end if speaker else 0 :].strip()
-            turns.append((self.roles[states[first] // 2], _CLOSING_TAG.sub("", content).strip()))
+        return [self.emissions[features].sum(axis=1) for features in seen]
+
+    def raw_turns(self, transcript: Transcript, states: Sequence[int]) -> list[tuple[str, str]]:
+        """The role of each turn that these states open, and all its text after the marker."""
+        firsts, turns = [place for place, state in enumerate(states) if state % 2 == 0], []
+        for first, end in pairwise([*firsts, len(states)]):
+            speaker, text = transcript.speakers[first], "\n".join(transcript.lines[first:end])
+            turns.append((self.roles[states[first] // 2], text[speaker.end if speaker else 0 :]))
         return turns
 
-    def likeliest_states(self, evidence: np.ndarray) -> list[int]:
-        """Viterbi's path, given the log probability of each line (rows) in each state (columns)."""
-        best = self.transitions[-1] + evidence[0]
+    def likeliest_states(
+        self, evidence: np.ndarray, before: int = -1, last: int | None = None
+    ) -> list[int]:
+        """Viterbi's path, if need be from the state ``before`` and to a given ``last`` one."""
+        best = self.transitions[before] + evidence[0]
         came_from = np.zeros(evidence.shape, np.int16)
         for line in range(1, len(evidence)):
             paths = best[:, None] + self.transitions[:-1]
             came_from[line] = paths.argmax(axis=0)
             best = paths.max(axis=0) + evidence[line]
-        states = [int(best.argmax())]
+        states = [int(best.argmax()) if last is None else last]
         for choices in came_from[:0:-1]:
             states.append(int(choices[states[-1]]))
         return states[::-1]
 
-    def _read(self, features: np.ndarray) -> tuple[float, list[int]]:
+    def _read(self, evidence: np.ndarray) -> tuple[float, list[int]]:
         """The log probability of the likeliest path, and that path."""
-        evidence = self.emissions[features].sum(axis=1)
         states = self.likeliest_states(evidence)
         steps = self.transitions[[-1, *states[:-1]], states]
         return steps.sum() + evidence[np.arange(len(states)), states].sum(), states
@@ -134,27 +142,45 @@ def format_transcripts(transcripts: DataFrame, model: TranscriptModel) -> DataFr
     """
 
     def parse(texts: pa.Array) -> pa.StructArray:
-        return pa.array([_render(model.parse(text)) for text in texts.to_pylist()], _PARSED)
+        return pa.array([render(model.parse(text)) for text in texts.to_pylist()], PARSED)
 
-    kind = from_arrow_type(_PARSED).simpleString()
+    kind = from_arrow_type(PARSED).simpleString()
     return with_fields(transcripts, per_text(parse, kind, "transcript"))
 
 
-def format_with_holdout(labelled: DataFrame, held_out: Column) -> DataFrame:
+def format_with_holdout(
+    labelled: DataFrame,
+    held_out: Column,
+    formatter: Callable[[DataFrame, TranscriptModel], DataFrame] = format_transcripts,
+) -> DataFrame:
     """Learn from the ``segments`` of the rows that are not held out, and format all transcripts.
 
     The rows also gain ``held_out``, and ``roles_recovered`` if their turns have the labelled roles.
     """
     model = fit_transcript_model(labelled.where(~held_out))
     is_recovered = F.col("turns.role").eqNullSafe(F.col("segments.role"))
-    formatted = format_transcripts(labelled, model)
+    formatted = formatter(labelled, model)
     return formatted.withColumns({"held_out": held_out, "roles_recovered": is_recovered})
 
 
-def _lines(transcript: str) -> list[str]:
-    if _INLINE_TEMPLATE.match(transcript):
-        return _INLINE_BREAK.split(transcript.removesuffix("</s>"))
-    return _LINE_BREAK.split(transcript)
+def opens_inline(transcript: str) -> bool:
+    """Whether a transcript is in a template that has several turns on a line."""
+    return bool(_INLINE_TEMPLATE.match(transcript.lstrip()))
+
+
+def without_end(text: str, is_inline: bool) -> str:
+    """The last text of a transcript, without the white space and the tag that end it."""
+    return text.rstrip().removesuffix("</s>" * is_inline)
+
+
+def split_lines(text: str, is_inline: bool) -> list[str]:
+    """The stretches of a text that each get a state."""
+    return (_INLINE_BREAK if is_inline else _LINE_BREAK).split(text)
+
+
+def trimmed(raw: str) -> str:
+    """The content of a turn, without outer white space or closing tag."""
+    return _CLOSING_TAG.sub("", raw.strip()).strip()
 
 
 def _learn_names(segments: DataFrame, roles: Sequence[str]) -> Names:
@@ -205,7 +231,8 @@ def _transitions(steps: np.ndarray) -> np.ndarray:
     return transitions
 
 
-def _render(turns: Iterable[tuple[str, str]]) -> dict:
+def render(turns: Iterable[tuple[str, str]]) -> dict:
+    """The ChatML of some turns, and where each one's content lies in it."""
     rows, parts, written = [], [], 0
     for role, raw in turns:
         head, content = f"{TURN_START}{role}\n", _CONTROL_TAG.sub(r"<\1>", raw)

@@ -7,11 +7,13 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from cuadre.llm.transcript_pages import format_pages
 from cuadre.llm.transcripts import (
     ROLES,
     fit_transcript_model,
     format_transcripts,
     format_with_holdout,
+    render,
 )
 from cuadre.sources.scratch import literal_frame
 from tests.llm.corpus import ODD_ROWS, prose, with_clashes
@@ -159,3 +161,35 @@ def test_held_out_rows_are_formatted_but_teach_nothing(spark):
     for first_held_out in (0, 2):
         found = format_with_holdout(frame, F.col("id") >= first_held_out).collect()
         assert [row.roles_recovered for row in found] == [first_held_out > 0] * 3
+
+
+def test_pages_cut_at_any_line_are_read_like_their_whole_transcript(spark, model, as_if_large):
+    texts = [
+        *("\n".join(text for _, text in chat(seed)[1]) for seed in range(2000, 2040)),
+        "Host: rules\n" + "Kim: a\nNote: b\nLee: c\n```\nKim: d\n\nx\n```\n\ne\n" * 300,
+        "\n \n\n\n\n  User: see\r\n```\r\nx\r\ny\r\nz\r\nBot: what?\r\n\n\n\n\n \n",
+        "<s>[INST] a\nb\nc [/INST] d\ne\nf </s>" * 9,
+        "no marker\n" * 30,
+        "\n" * 12,
+    ]
+    draw, rows = random.Random(0), [(None, 0, "User: a"), (None, 0, "User: a"), (-1, None, None)]
+    for number, text in enumerate(texts):
+        lines, start = text.split("\n"), 0
+        while start < len(lines):
+            size = draw.randint(1, 4)
+            rows.append((number, start or None, "\n".join(lines[start : start + size]) or None))
+            start += size
+    draw.shuffle(rows)
+    frame = literal_frame(spark, rows, "conv_id bigint, page bigint, transcript string")
+    frame = with_clashes(frame, "turns", "digest")
+    formatted = format_pages(frame, model)
+    found = sorted(formatted.collect(), key=lambda row: row.page or 0)
+    assert formatted.columns == format_transcripts(frame, model).columns
+    assert len(found) == len(rows)
+    for number, text in enumerate(texts):
+        pages = [row.rendered for row in found if row.conv_id == number]
+        assert "".join(pages) == render(model.parse(text))["rendered"]
+    assert [len(row.turns) for row in found if row.conv_id is None] == [1, 1]
+    for row in found:
+        assert all(row.rendered[turn.start : turn.end] == turn.content for turn in row.turns)
+    assert format_pages(frame.limit(0), model).isEmpty()
