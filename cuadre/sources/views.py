@@ -46,6 +46,15 @@ WHERE array_contains((SELECT folders FROM published),
     concat('{columns}/{VERSION}=', {VERSION}, '/{PART}=', {PART}))"""
 
 
+def is_declared(database: str, table: str, schema: StructType, root: Folder) -> bool:
+    """Whether the catalog has a view of a table with these very columns. No file is listed."""
+    name = f"{quoted(database)}.{quoted(table)}"
+    if not root.spark.catalog.tableExists(name):
+        return False
+    (statement,) = root.spark.sql(f"SHOW CREATE TABLE {name}").first()
+    return quoted(f"{root.uri}/{table}/{columns_folder(schema)}") in statement
+
+
 def note_database(database: str, root: Folder) -> None:
     """Tell later sessions with the same SQL warehouse which folder a database shows."""
     notes = _notes(root.spark) / database

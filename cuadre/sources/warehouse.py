@@ -159,6 +159,19 @@ class Warehouse:
             for table in self.tables():
                 self.read(table).createOrReplaceTempView(views.quoted(table))
 
+    def mend_views(self, database: str) -> list[str]:
+        """Declare the views that a database lacks or has with former columns, and name them."""
+        contents = self._latest()
+        due = [
+            table
+            for table in contents.schemas
+            if not views.is_declared(database, table, contents.schema(table), self.root)
+        ]
+        if due:
+            self._viewed.clear()
+            self._declare_views(database, contents, due)
+        return due
+
     def keep_views_in(self, database: str) -> None:
         """Register views in a database, also for later jobs' tables and for later sessions."""
         if not is_scratch(self.spark, self.root.path):
@@ -391,12 +404,14 @@ class Release:
 
 
 def restore_databases(spark: SparkSession) -> None:
-    """Declare the views that earlier sessions kept and that this session's catalog lacks."""
+    """Declare the views that earlier sessions kept, unless the catalog has them up to date.
+
+    A metastore has an outdated one if a job changed a table's columns and stopped just then.
+    """
     for database, root in views.noted_databases(spark).items():
         warehouse = Warehouse(spark, root)
         if warehouse.mark(_DATABASE_MARK) == database:
-            if not spark.catalog.databaseExists(views.quoted(database)):
-                warehouse.register_views(database)
+            warehouse.mend_views(database)
 
 
 def key_block(key: str, size: int = 1_000_000) -> Column:

@@ -14,7 +14,7 @@ import cuadre
 from cuadre.cli import main
 from cuadre.plans.runs import AFTER_RELEASE, BEFORE_RELEASE, Stopped, StoppingWarehouse
 from cuadre.sources.views import noted_databases
-from cuadre.sources.warehouse import Warehouse
+from cuadre.sources.warehouse import Warehouse, restore_databases
 from tests.support import local_path, rows_of, unreadable
 
 LATER_PROCESS = """
@@ -122,3 +122,18 @@ def test_a_database_is_noted_with_its_latest_folder_unless_that_is_scratch(spark
 def test_the_columns_that_views_filter_on_are_reserved(spark, warehouse, column):
     with pytest.raises(ValueError, match="cannot have a column"), warehouse.release() as release:
         release.replace("a", spark.range(1).toDF(column))
+
+
+def test_a_later_session_mends_a_view_whose_columns_changed_as_the_job_stopped(spark, warehouse):
+    with warehouse.release() as release:
+        release.replace("changing", spark.range(2))
+        release.replace("steady", spark.range(1))
+    warehouse.keep_views_in("reshaped")
+    with pytest.raises(Stopped), StoppingWarehouse(warehouse, AFTER_RELEASE).release() as release:
+        release.replace("changing", spark.range(1).selectExpr("'new' AS name"))
+    later = spark.newSession()
+    restore_databases(later)
+    assert rows_of(later.table("reshaped.changing")) == [("new",)]
+    later.sql("DROP VIEW reshaped.steady")
+    assert warehouse.mend_views("reshaped") == ["steady"]
+    assert rows_of(later.table("reshaped.steady")) == [(0,)]
