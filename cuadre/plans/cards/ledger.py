@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cuadre.functions.aggregates import total
@@ -10,7 +10,7 @@ from cuadre.functions.dates import in_span
 from cuadre.functions.periods import period_of
 from cuadre.plans.cards.transactions import TRANSACTIONS, dated, transaction_month, without_copies
 from cuadre.plans.runs import RunResult, report
-from cuadre.sources.ledgers import KEY_BUCKETS, append_new_keys
+from cuadre.sources.ledgers import KEY_BUCKETS, append_new_keys, refile_keys
 from cuadre.sources.schemas import TRANSACTION_KEY
 from cuadre.sources.scratch import literal_frame, materialize
 from cuadre.sources.tables import Source, Tables
@@ -19,6 +19,11 @@ from cuadre.sources.warehouse import Output, Warehouse
 LEDGER = "transaction_ledger"
 LOAD_FIGURES = ("offered", "repeated", "refused", "inserted")
 
+_REFILED_ON = date(2026, 1, 1)
+_LOAD_COLUMNS = ", ".join(
+    f"{name} bigint" for name in (*LOAD_FIGURES, "ledger_rows", "ledger_amount")
+)
+
 
 def run_ledger_load(
     tables: Tables, warehouse: Warehouse, *, buckets: int = KEY_BUCKETS
@@ -26,16 +31,22 @@ def run_ledger_load(
     """Append the transactions whose key the ledger lacks, whenever either of them was loaded.
 
     The ledger is never shuffled. A load opens only the ``buckets`` of its own keys, whose number
-    the first load fixes, and a small load reads only the pages that its keys would be on.
+    the first load sets, and a small load reads only the pages that its keys would be on. The
+    extract is read once, and counted as its copies are removed.
     """
-    extract = tables[TRANSACTIONS]
-    offered, timed = extract.agg(F.count("*"), F.count("fecha_carga")).first()
-    if timed < offered:
+    extract, seen = tables[TRANSACTIONS], Observation()
+    values = (F.first(name).alias(name) for name in extract.columns if name not in TRANSACTION_KEY)
+    counted = extract.groupBy(*TRANSACTION_KEY).agg(
+        *values, F.count("*").alias("copies"), F.count("fecha_carga").alias("timed")
+    )
+    figures = F.count("*").alias("keys"), *(total(name).alias(name) for name in ("copies", "timed"))
+    rows = materialize(counted.observe(seen, *figures).select(extract.columns))
+    offered, distinct = seen.get["copies"], seen.get["keys"]
+    if seen.get["timed"] < offered:
         raise ValueError(f"a row without fecha_carga cannot be filed in {LEDGER}")
-    rows = materialize(without_copies(extract))
     with warehouse.release() as release:
         added = append_new_keys(release, LEDGER, rows, TRANSACTION_KEY, buckets)
-    distinct, inserted = rows.count(), release.rows(LEDGER)
+    inserted = release.rows(LEDGER)
     return report(
         "ledger load",
         release,
@@ -47,6 +58,17 @@ def run_ledger_load(
     )
 
 
+def run_ledger_refile(warehouse: Warehouse, *, buckets: int) -> RunResult:
+    """Deal the ledger into another number of ``buckets``, when it has outgrown those it has.
+
+    Rows and number change in one release, so after a stop a load still looks in the right buckets.
+    """
+    with warehouse.release() as release:
+        refiled = refile_keys(release, LEDGER, TRANSACTION_KEY, buckets)
+    rows = release.rows(LEDGER)
+    return report("ledger refile", release, {LEDGER: refiled}, buckets=buckets, rows=rows)
+
+
 def transaction_ledger_append(
     spark: SparkSession, source: Source, output: Output = None
 ) -> DataFrame:
@@ -61,11 +83,27 @@ def transaction_ledger_append(
     for (year,) in sorted(years):
         window = in_span("fecha_carga", date(year - 1, 12, 1), date(year + 1, 1, 1))
         extract = tables.replacing(**{TRANSACTIONS: transactions.where(window)})
-        figures = run_ledger_load(extract, warehouse).figures
-        stored = warehouse.read(LEDGER).agg(F.count("*"), total("monto_transaccion")).first()
-        rows.append((year, *(figures[name] for name in LOAD_FIGURES), *stored))
-    counts = ", ".join(f"{name} bigint" for name in (*LOAD_FIGURES, "ledger_rows", "ledger_amount"))
-    return literal_frame(spark, rows, f"load_year int, {counts}")
+        rows.append((year, *_accounted_load(extract, warehouse)))
+    return literal_frame(spark, rows, f"load_year int, {_LOAD_COLUMNS}")
+
+
+def transaction_ledger_refile(
+    spark: SparkSession,
+    source: Source,
+    output: Output = None,
+    *,
+    refiled_on: date = _REFILED_ON,
+    buckets: int = 2 * KEY_BUCKETS,
+) -> DataFrame:
+    """Fill the ledger up to a day, refile it, and offer it everything; account for both loads.
+
+    The second load must refuse exactly the keys that the first one inserted.
+    """
+    tables, warehouse = Tables.open(spark, source), Warehouse(spark, output)
+    before = _accounted_load(tables.as_loaded_before(TRANSACTIONS, refiled_on), warehouse)
+    run_ledger_refile(warehouse, buckets=buckets)
+    loads = [("before", *before), ("after", *_accounted_load(tables, warehouse))]
+    return literal_frame(spark, loads, f"stage string, {_LOAD_COLUMNS}")
 
 
 def late_arrival_profile(spark: SparkSession, source: Source) -> DataFrame:
@@ -96,3 +134,10 @@ def late_arrival_profile(spark: SparkSession, source: Source) -> DataFrame:
             F.min(F.when(F.col("covers"), F.col("delay"))).alias("p99_delay"),
         )
     )
+
+
+def _accounted_load(extract: Tables, warehouse: Warehouse) -> tuple[int, ...]:
+    """The figures of a load, then the rows and the amount that the ledger has after it."""
+    figures = run_ledger_load(extract, warehouse).figures
+    stored = warehouse.read(LEDGER).agg(F.count("*"), total("monto_transaccion")).first()
+    return *(figures[name] for name in LOAD_FIGURES), *stored

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cuadre.operators.changes import new_rows
 from cuadre.plans.loans.deferral_rules import DEFERRAL_REQUEST, LOAN
 from cuadre.plans.loans.loyalty import REWARD_REQUEST
 from cuadre.plans.runs import RunResult, report
 from cuadre.sources.delimited import read_delimited
+from cuadre.sources.ledgers import append_new_ids
 from cuadre.sources.scratch import materialize
 from cuadre.sources.warehouse import Warehouse
 
@@ -31,15 +31,17 @@ def sort_requests(records: DataFrame) -> DataFrame:
 
 
 def run_request_load(warehouse: Warehouse, *, delivery: str) -> RunResult:
-    """Store a delivery's complete requests and quarantine the others. Reloading adds nothing."""
+    """Store a delivery's complete requests and quarantine the others. Reloading adds nothing.
+
+    Only the blocks of the delivered ids are searched, and the stored requests are not shuffled.
+    """
     records = read_delimited(warehouse.spark, delivery, REQUESTS)
     receipt = materialize(sort_requests(records))
     written = {}
     with warehouse.release() as release:
         for table, status in [(REQUESTS, "loaded"), (QUARANTINE, "set_aside")]:
             offered = receipt.where(F.col("status") == status).select(records.columns)
-            stored = warehouse.read_or_empty(table, records.schema)
-            written[table] = release.append(table, new_rows(offered, stored, ["id_solicitud"]))
+            written[table] = append_new_ids(release, table, offered, "id_solicitud")
     return report(
         "request load",
         release,

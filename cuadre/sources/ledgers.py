@@ -26,7 +26,7 @@ def stored_keys(
     """
     if not warehouse.has(table):
         return wanted.select(*key).limit(0)
-    if not all(map(str.isdigit, warehouse.partitions(table))):
+    if not _is_filed(warehouse, table):
         raise ValueError(f"table {table} in {warehouse.root.path} is not filed by its key")
     held = warehouse.read(table, partitions_of(wanted, by)).select(*key)
     return possible_matches(held, wanted, key)
@@ -38,22 +38,32 @@ def append_new_keys(
     """For stored rows with distinct keys, whose copies may be anywhere in the ledger.
 
     It is filed by a hash of the whole key, so no account crowds a bucket, and each file is sorted.
-    The first load fixes the number of ``buckets``.
+    The first load sets the number of ``buckets``, and only :func:`refile_keys` changes it.
     """
-    mark = f"{ledger} buckets"
-    buckets = release.warehouse.mark(mark) or buckets
-    release.mark(mark, buckets)
-    release.keep_sorted(ledger, key)
-    bucket = F.pmod(F.xxhash64(*key), F.lit(buckets))
+    buckets = release.warehouse.mark(_buckets_mark(ledger)) or buckets
+    bucket = _file_by_hash(release, ledger, key, buckets)
     held = stored_keys(release.warehouse, ledger, rows, key, bucket)
     unseen = rows.join(held, list(key), "anti").select(rows.columns)
     return release.append_partitions(ledger, unseen, bucket)
 
 
+def refile_keys(release: Release, ledger: str, key: Sequence[str], buckets: int) -> DataFrame:
+    """Deal a whole ledger, however it is filed now, into ``buckets`` for all later loads."""
+    bucket = _file_by_hash(release, ledger, key, buckets)
+    return release.replace(ledger, release.warehouse.read(ledger), bucket)
+
+
 def append_new_ids(release: Release, ledger: str, rows: DataFrame, key: str) -> DataFrame:
-    """For rows with one numeric key. The ledger is filed by blocks of it."""
-    block = key_block(key)
-    held = release.warehouse.read_or_empty(ledger, rows.schema, partitions_of(rows, block))
+    """For rows with one numeric key. The ledger is filed by blocks of it, in sorted files.
+
+    A ledger that was written without blocks is searched whole this once, and is filed as it goes.
+    """
+    block, warehouse = key_block(key), release.warehouse
+    release.keep_sorted(ledger, [key])
+    if _is_filed(warehouse, ledger):
+        held = stored_keys(warehouse, ledger, rows, [key], block)
+    else:
+        held = release.replace(ledger, warehouse.read(ledger), block)
     return release.append_partitions(ledger, new_rows(rows, held, [key]), block)
 
 
@@ -74,6 +84,23 @@ def append_new_loads(
     return release.append(ledger, new_rows(rows, held, key), "..".join(days[:1] + days[-1:]))
 
 
+def _is_filed(warehouse: Warehouse, table: str) -> bool:
+    return all(map(str.isdigit, warehouse.partitions(table)))
+
+
+def _buckets_mark(ledger: str) -> str:
+    return f"{ledger} buckets"
+
+
+def _file_by_hash(release: Release, ledger: str, key: Sequence[str], buckets: int) -> Column:
+    """Record how a ledger is filed, in the same release as its rows, and give a row's bucket."""
+    if buckets < 1:
+        raise ValueError(f"a ledger needs at least one bucket, not {buckets}")
+    release.mark(_buckets_mark(ledger), buckets)
+    release.keep_sorted(ledger, key)
+    return F.pmod(F.xxhash64(*key), F.lit(buckets))
+
+
 def _holds_any(span: str, days: Sequence[str]) -> bool:
     first, _, last = span.partition("..")
     return any(first <= day <= last for day in days)

@@ -5,11 +5,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from cuadre.operators.sieves import MAX_PUSHED_KEYS, possible_matches
-from cuadre.plans.cards.ledger import LEDGER, run_ledger_load
+from cuadre.plans.cards.ledger import LEDGER, run_ledger_load, run_ledger_refile
 from cuadre.plans.cards.transactions import TRANSACTIONS
 from cuadre.plans.maintenance import run_compaction
+from cuadre.plans.runs import AFTER_RELEASE, BEFORE_RELEASE, Stopped, StoppingWarehouse
 from cuadre.sources import warehouse as warehouse_module
-from cuadre.sources.ledgers import KEY_BUCKETS
+from cuadre.sources.ledgers import KEY_BUCKETS, append_new_ids
 from cuadre.sources.schemas import TABLES, TRANSACTION_KEY
 from cuadre.sources.scratch import materialize
 from cuadre.sources.tables import Tables
@@ -88,3 +89,45 @@ def test_a_table_that_is_not_filed_by_key_is_not_searched(spark, warehouse):
         release.replace(LEDGER, spark.range(1))
     with pytest.raises(ValueError, match="not filed by its key"):
         load(spark, warehouse, range(1))
+
+
+def test_old_keys_are_refused_wherever_a_refile_stops(spark, warehouse):
+    load(spark, warehouse, range(100), buckets=2)
+    for moment, buckets, held in [(BEFORE_RELEASE, 2, 100), (AFTER_RELEASE, 5, 101)]:
+        with pytest.raises(Stopped):
+            run_ledger_refile(StoppingWarehouse(warehouse, moment), buckets=5)
+        assert load(spark, warehouse, range(held - 1, held + 1)) == (1, 1)
+        assert len(warehouse.partitions(LEDGER)) == buckets
+    assert rows_of(warehouse.read(LEDGER), "nro_transaccion") == [*zip(range(102))]
+    assert all(keys == sorted(keys) for keys in map(keys_in, warehouse.read(LEDGER).inputFiles()))
+    with pytest.raises(ValueError, match="at least one bucket"):
+        run_ledger_refile(warehouse, buckets=0)
+
+
+def test_an_empty_ledger_is_loaded_and_refiled(spark, warehouse):
+    assert load(spark, warehouse, range(0)) == (0, 0)
+    assert run_ledger_refile(warehouse, buckets=3).figures == {"buckets": 3, "rows": 0}
+
+
+def append_ids(warehouse, *bounds: int) -> int:
+    with warehouse.release() as release:
+        append_new_ids(release, "ids", warehouse.spark.range(*bounds, numPartitions=2), "id")
+    return release.rows("ids")
+
+
+def test_new_ids_are_told_without_other_blocks_and_without_shuffling_their_own(
+    spark, warehouse, as_if_large
+):
+    assert append_ids(warehouse, 0, 2_000_000, 50) == HISTORY
+    with unreadable(map(local_path, warehouse.read("ids", [1]).inputFiles())):
+        with spark_jobs(spark) as jobs:
+            assert append_ids(warehouse, 49, 52) == 2
+    assert shuffled_rows(spark, jobs) < 30
+
+
+def test_ids_that_were_stored_without_blocks_are_filed_by_the_next_load(spark, warehouse):
+    with warehouse.release() as release:
+        release.replace("ids", spark.range(3))
+    assert append_ids(warehouse, 2, 5) == 2
+    assert list(warehouse.partitions("ids")) == ["0"]
+    assert rows_of(warehouse.read("ids")) == [*zip(range(5))]
