@@ -15,6 +15,7 @@ from cuadre.llm import (
     packing,
     prefix_trie,
     search,
+    transcript_pages,
     transcripts,
     trie_shards,
 )
@@ -39,6 +40,8 @@ class WithoutLibrary(pickle.Unpickler):
         *(language_id.LanguageFilters, packing._pack_lot),
         *(prefix_trie._digest_runs, trie_shards.shard_nodes),
         *(transcripts.TranscriptModel, transcripts._count_events, transcripts._count_names),
+        *(transcript_pages._outline, transcript_pages._census, transcript_pages._matrices),
+        *(transcript_pages._borders, transcript_pages._cut, transcript_pages._rendered),
     ],
 )
 def test_a_task_carries_all_its_code(shipped):
