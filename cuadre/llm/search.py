@@ -5,8 +5,9 @@ all shards. Lengths and document frequencies are summed over the whole corpus, s
 different shards compare and merging their best hits is exact.
 
 Queries are packed into blocks of bounded size, one to a row. A *tile* is a band of blocks and a
-stripe of shards: its task holds the blocks while the shards stream past. All tiles run at once, and
-neither queries nor thresholds pass through the driver.
+stripe of shards, both bounded: its task holds the blocks while the shards stream past. All tiles
+run at once, and neither queries nor thresholds pass through the driver. Blocks and shards are rows
+of many megabytes, so they are stored, read and copied one at a time.
 
 The shards are searched in waves, each eight times the last, and a query's k-th hit so far is the
 threshold that the next wave starts with. That lets WAND prune from the first document, and keeps
@@ -21,15 +22,15 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cuadre.llm.arrays import mix, runs
 from cuadre.llm.frames import free_memory, per_text, read_table, text_chunks, whole_text
 from cuadre.llm.texts import ROW_BITS, Words, lists_of
 from cuadre.llm.wand import Bar, PostingLists
-from cuadre.operators.joins import shuffle_partitions
 from cuadre.operators.ordering import top_per_group
+from cuadre.sources.profiles import source_bytes
 from cuadre.sources.scratch import literal_frame, materialize
 
 _SHARD = (
@@ -45,6 +46,9 @@ _TERM_CHARACTERS = r"\pL\pM\pN"
 # A term's score is rounded up to a multiple of this, so that equal texts tie exactly.
 _SCORE_STEP = 2.0**-30
 _WAVE_GROWTH = 8
+# A stripe has up to about so much of the stored index, which is roughly the size of a full band.
+_STRIPE_BYTES = 128 << 20
+_TILES_PER_CORE = 2
 
 
 @dataclass(frozen=True)
@@ -78,7 +82,7 @@ def build_index(documents: DataFrame, *, shard_postings: int = 3_000_000) -> Sea
     shards = named.mapInArrow(partial(_index_partition, shard_postings), _SHARD)
     # Neighbouring tasks and a task's own shards take turns, so that stripes come out even.
     turn = F.spark_partition_id() + F.monotonically_increasing_id() % (1 << 32)
-    shards = materialize(shards.withColumn("turn", turn))
+    shards = materialize(shards.withColumn("turn", turn), large_rows=True)
     terms = shards.select(F.inline(F.arrays_zip("terms", "sizes"))).toDF("term", "size")
     terms = materialize(terms.groupBy("term").agg(F.sum("size").alias("frequency")))
     lengths = shards.select(F.explode("lengths").alias("length"))
@@ -111,7 +115,8 @@ def search(
     )
     blocks = max(math.ceil(asked.count() / block_terms), 1)
     number = F.pmod(F.xxhash64("query_id"), F.lit(blocks)).alias("number")
-    packed = materialize(_query_blocks(asked.select("*", number), index.terms))
+    packed = materialize(_query_blocks(asked.select("*", number), index.terms), large_rows=True)
+    bands = math.ceil(blocks / band_blocks)
     search_tile = _Searcher(weights, index.documents, index.mean_length, k).search_tile
 
     best, searched = literal_frame(queries.sparkSession, [], f"{_HITS}, place int"), 0.0
@@ -122,8 +127,8 @@ def search(
         tiles = _in_tiles(
             packed.join(bars, "number", "left"),
             index.shards.where((F.col("draw") >= searched) & (F.col("draw") < share)),
-            bands=math.ceil(blocks / band_blocks),
-            shard_count=math.ceil((share - searched) * index.shard_count),
+            bands,
+            _stripe_count(index, share - searched, bands),
         )
         hits = tiles.mapInArrow(search_tile, _HITS).union(best.drop("place"))
         best = materialize(top_per_group(hits, ["query_id"], [F.desc("score"), "doc_id"], k))
@@ -227,20 +232,37 @@ def _pack_block(asked: pa.Table, known: pa.Table) -> pa.Table:
     return pa.table({"number": asked["number"][:1], **listed})
 
 
-def _in_tiles(blocks: DataFrame, shards: DataFrame, bands: int, shard_count: int) -> DataFrame:
-    """A partition for each tile, with rows that hold a ``block`` and then those with a ``shard``.
+def _stripe_count(index: SearchIndex, share: float, bands: int) -> int:
+    """The stripes for a share of the index: as few as bound a tile and keep the cluster busy.
 
-    There are only as many stripes as keep the cluster busy, since each needs a copy of the queries.
+    Each stripe costs a copy of all queries.
     """
-    stripes = max(min(math.ceil(shuffle_partitions(shards.sparkSession) / bands), shard_count), 1)
+    busy = _TILES_PER_CORE * index.shards.sparkSession.sparkContext.defaultParallelism / bands
+    bounded = share * source_bytes(index.shards) / _STRIPE_BYTES
+    return max(math.ceil(min(max(busy, bounded), share * index.shard_count)), 1)
 
-    def each_of(count: int, name: str) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(count - 1))).alias(name)
 
+def _copies(rows: DataFrame, count: int, name: str) -> DataFrame:
+    """Each row ``count`` times, numbered in a new column.
+
+    ``explode`` would hold all copies of a row in memory before it passed on the first.
+    """
+
+    def one_by_one(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for copy in range(count):
+                yield batch.append_column(name, pa.array(np.full(len(batch), copy, np.int32)))
+
+    first = rows.withColumn(name, F.lit(0))
+    return first if count == 1 else rows.mapInArrow(one_by_one, first.schema)
+
+
+def _in_tiles(blocks: DataFrame, shards: DataFrame, bands: int, stripes: int) -> DataFrame:
+    """A partition for each tile, with rows that hold a ``block``, then those with a ``shard``."""
     band = (F.col("number") % bands).alias("band")
     stripe = (F.col("turn") % stripes).alias("stripe")
-    asking = blocks.select(F.struct("*").alias("block"), band, each_of(stripes, "stripe"))
-    answering = shards.select(F.struct("*").alias("shard"), stripe, each_of(bands, "band"))
+    asking = _copies(blocks.select(F.struct("*").alias("block"), band), stripes, "stripe")
+    answering = _copies(shards.select(F.struct("*").alias("shard"), stripe), bands, "band")
     return (
         asking.unionByName(answering, allowMissingColumns=True)
         .repartitionById(bands * stripes, (F.col("band") * stripes + F.col("stripe")).cast("int"))

@@ -58,14 +58,19 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
-def materialize(frame: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+def materialize(
+    frame: DataFrame, reader: SparkSession | None = None, *, large_rows: bool = False
+) -> DataFrame:
     """Compute a frame once into a Parquet table and read it back, optionally in another session.
 
     Later plans start from the table: they know its true size and read only the columns they use.
+    Parquet is written and read many rows at a time, so ``large_rows``, of megabytes each, get a
+    file each.
     """
     spark = reader or frame.sparkSession
     path = scratch_folder(spark).path
-    frame.write.parquet(path)
+    writer = frame.write.option("maxRecordsPerFile", 1) if large_rows else frame.write
+    writer.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 

@@ -5,13 +5,15 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 import regex
 
+from cuadre.llm import search as search_module
 from cuadre.llm.search import Bm25, build_index, search, similar_documents
 from cuadre.llm.wand import Bar, PostingLists
 from tests.llm.corpus import ODD_ROWS, documents, prose, with_clashes
-from tests.support import rows_of
+from tests.support import local_path, rows_of, settings
 
 
 def terms(text: str | None) -> Counter:
@@ -63,6 +65,35 @@ def test_shards_waves_and_query_blocks_merge_exactly_through_ties(spark, band_bl
     assert_same_hits(hits, brute_force(rows, queries, k=5, k1=2, b=0.5))
 
 
+def test_shards_are_stored_one_to_a_file(spark):
+    rows = [(n, prose(n, 20)) for n in range(40)]
+    with settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": "1000"}):
+        index = build_index(documents(spark, rows, partitions=1), shard_postings=1)
+    stored = [pq.read_metadata(local_path(file)).num_rows for file in index.shards.inputFiles()]
+    assert index.shard_count > 1
+    assert stored == [1] * index.shard_count
+
+
+@pytest.mark.parametrize(("stripe_bytes", "stripes"), [(1 << 30, 1), (1, 7)])
+def test_queries_are_copied_one_by_one_and_as_often_as_the_index_size_needs(
+    spark, monkeypatch, capsys, stripe_bytes, stripes
+):
+    def watched(*arguments):
+        tiles.append(in_tiles(*arguments))
+        return tiles[-1]
+
+    tiles, in_tiles = [], search_module._in_tiles
+    monkeypatch.setattr(search_module, "_in_tiles", watched)
+    monkeypatch.setattr(search_module, "_TILES_PER_CORE", 0)
+    monkeypatch.setattr(search_module, "_STRIPE_BYTES", stripe_bytes)
+    rows = [(n, prose(n, 20)) for n in range(70)]
+    hits = search(build_index(documents(spark, rows, partitions=7)), as_queries(spark, rows[:5]))
+    assert_same_hits(hits, brute_force(rows, rows[:5]))
+    assert tiles[-1].where("block IS NOT NULL").count() == stripes
+    tiles[-1].explain()
+    assert "explode" not in capsys.readouterr().out
+
+
 def test_neither_queries_nor_thresholds_are_collected(spark, monkeypatch):
     rows = [(n, prose(n, 20)) for n in range(90)]
     index, asked = build_index(documents(spark, rows, partitions=9)), as_queries(spark, rows)
