@@ -7,9 +7,13 @@ several tasks, each with its own copy of the dimension row. A sample only choose
 never the result. Its findings are kept, so a later job on the same files takes no sample.
 
 A dimension that is stored in buckets of its key stays where it is, and only the facts are shuffled.
+
+Removing copies keeps every key of a task in memory, at many times its size in a file or a shuffle.
+So large facts get a number of tasks that follows their size, whatever the session's settings are.
 """
 
 import json
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -24,6 +28,9 @@ from cuadre.sources.buckets import bucket_count, read_bucketed, write_bucketed
 from cuadre.sources.profiles import remembered, source_bytes
 from cuadre.sources.scratch import materialize, scratch_folder
 
+# A task that holds its rows in memory gets those of about so many bytes of files.
+TASK_BYTES = 8 << 20
+
 # A key is hot once it would fill this fraction of an average task, and is cut into such pieces.
 _PIECES_PER_TASK = 4
 _SAMPLE_BYTES_PER_PIECE = 16 * 1024
@@ -66,9 +73,9 @@ def lookup_once(
 
     Copies share their key and their salt, so one shuffle both removes them and feeds the join.
     """
-    keys = list(on)
+    keys, tasks = list(on), task_count(facts)
     if fits_broadcast(dimension):
-        return facts.dropDuplicates(list(row_key)).join(F.broadcast(dimension), keys, how)
+        return one_per_key(facts, row_key).join(F.broadcast(dimension), keys, how)
     if fits_broadcast(facts):
         dimension = _only_needed(dimension, facts, keys)
     elif bucket_count(dimension, on):
@@ -76,10 +83,36 @@ def lookup_once(
     elif hot := HotKeys.find(facts, on, row_key):
         if hot.has_hot_row:
             # No salt splits a flood of copies of one row; they collapse before the shuffle instead.
-            facts = facts.dropDuplicates(list(row_key))
+            facts = one_per_key(facts, row_key)
         facts, dimension, keys = hot.salt(facts), hot.replicate(dimension), [*on, _SALT]
-    distinct = facts.repartition(*keys).dropDuplicates([*keys, *row_key])
-    return distinct.join(dimension, keys, how).drop(_SALT)
+    dealt = facts.repartition(tasks, *keys) if tasks else facts.repartition(*keys)
+    return dealt.dropDuplicates([*keys, *row_key]).join(dimension, keys, how).drop(_SALT)
+
+
+def one_per_key(
+    rows: DataFrame, key: Sequence[str], summed: Sequence[str] = (), tasks: int | None = None
+) -> DataFrame:
+    """Merge the rows of each key: the ``summed`` columns add up, and one row gives the others.
+
+    It is meant for keys that are nearly as many as the rows. Merging those before the shuffle would
+    hold a whole scan task in memory to save little, so of a large frame only the hot keys are
+    merged there. ``tasks`` is by default the :func:`task_count` of the rows.
+    """
+
+    def merged(some: DataFrame) -> DataFrame:
+        if not summed:
+            return some.dropDuplicates(list(key))
+        names = (name for name in some.columns if name not in key)
+        values = ((F.sum if name in summed else F.first)(name).alias(name) for name in names)
+        return some.groupBy(*key).agg(*values).select(some.columns)
+
+    tasks = tasks or task_count(rows)
+    if not tasks:
+        return merged(rows)
+    if hot := HotKeys.find(rows, key, key):
+        crowded, others = hot.split(rows)
+        rows = merged(crowded).union(others)
+    return merged(rows.repartition(tasks, *key))
 
 
 def for_repeated_lookups(dimension: DataFrame, key: str) -> DataFrame:
@@ -139,12 +172,24 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def task_count(frame: DataFrame) -> int | None:
+    """The tasks that give each ``TASK_BYTES`` of all that a frame is made from.
+
+    It is ``None`` if Spark starts as many by itself, or does not know the size.
+    """
+    spark, size = frame.sparkSession, source_bytes(frame)
+    if size >= spark._jsparkSession.sessionState().conf().defaultSizeInBytes():
+        return None
+    tasks, cores = math.ceil(size / TASK_BYTES), spark.sparkContext.defaultParallelism
+    return tasks if tasks > min(cores, shuffle_partitions(spark)) else None
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """The join keys too frequent for one task, each with the number of ``_pieces`` to cut it into.
 
-    There are at most four per shuffle partition however many facts there are, so they can always be
-    broadcast. ``has_hot_row`` says that the copies of a single row are too many for one task.
+    There are at most four for each task of the join, so they can be broadcast. ``has_hot_row`` says
+    that the copies of a single row are too many for one task.
     """
 
     pieces: DataFrame
@@ -156,7 +201,7 @@ class HotKeys:
     def find(cls, facts: DataFrame, on: Sequence[str], row_key: Sequence[str]) -> Self | None:
         """The hot keys according to a sample of the facts, or ``None`` if there are none."""
         spark, keys = facts.sparkSession, facts.select(*dict.fromkeys([*on, *row_key]))
-        pieces = _PIECES_PER_TASK * shuffle_partitions(spark)
+        pieces = _PIECES_PER_TASK * max(shuffle_partitions(spark), task_count(facts) or 0)
         question = f"hot keys {list(on)} of rows {list(row_key)} in {pieces} pieces"
         answer = remembered(keys, question, partial(_sample_hot_keys, keys, on, row_key, pieces))
         found = json.loads(answer)
@@ -214,7 +259,7 @@ def _join_buckets(
     packed, found = dimension.select(key, F.struct("*").alias("_found")), F.col("_found")
     hot = HotKeys.find(facts, [key], row_key)
     if once and hot and hot.has_hot_row:
-        facts = facts.dropDuplicates(list(row_key))
+        facts = one_per_key(facts, row_key)
     flagged = hot.flag(facts, "_is_hot") if hot else facts.withColumn("_is_hot", F.lit(False))
     made_up = F.hash(*row_key).try_cast(facts.schema[key].dataType)
     routed = flagged.withColumn("_route", F.when(F.col("_is_hot"), made_up).otherwise(F.col(key)))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cuadre.functions.periods import period_of
 from cuadre.functions.rules import name_contains
-from cuadre.operators.joins import lookup_once
+from cuadre.operators.joins import lookup_once, one_per_key
 from cuadre.sources.catalog import code_list
 from cuadre.sources.schemas import TRANSACTION_KEY
 from cuadre.sources.tables import Tables
@@ -32,7 +32,7 @@ def dated(transactions: DataFrame) -> DataFrame:
 
 def without_copies(transactions: DataFrame) -> DataFrame:
     """Each transaction once, however often it was delivered."""
-    return transactions.dropDuplicates(list(TRANSACTION_KEY))
+    return one_per_key(transactions, TRANSACTION_KEY)
 
 
 def transaction_month() -> Column:

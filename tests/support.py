@@ -125,6 +125,15 @@ def shuffled_rows(spark: SparkSession, jobs: Iterable[int]) -> int:
     return sum(stage.shuffleWriteRecords() for stage in finished)
 
 
+def fullest_task_rows(spark: SparkSession, jobs: Iterable[int]) -> int:
+    """The most rows that one task of some jobs has read from shuffles."""
+    context = spark.sparkContext
+    stages = {stage for job in jobs for stage in context.statusTracker().getJobInfo(job).stageIds}
+    listed = (context._jsc.sc().statusStore().taskList(stage, 0, 10_000) for stage in stages)
+    metrics = (tasks.apply(n).taskMetrics() for tasks in listed for n in range(tasks.size()))
+    return max(one.get().shuffleReadMetrics().recordsRead() for one in metrics if one.isDefined())
+
+
 def run_sql(sql: str, folder: Path) -> pa.Table:
     """Run DuckDB SQL over the source tables in a folder."""
     with duckdb.connect() as database:
