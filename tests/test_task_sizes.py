@@ -11,6 +11,7 @@ from cuadre.plans.cards.holders import card_holders
 from cuadre.plans.cards.transactions import TRANSACTIONS, with_holder
 from cuadre.sources.tables import Tables
 from tests.support import (
+    assert_matches_sql,
     codes,
     fullest_task_rows,
     records,
@@ -19,6 +20,7 @@ from tests.support import (
     spark_jobs,
     write_tables,
 )
+from tests.test_expected_results import QUERIES, SQL_FILES
 
 ROWS, CARDS, TASKS = 12_000, 400, 24
 
@@ -84,3 +86,13 @@ def test_a_flood_of_one_key_is_merged_before_the_shuffle(spark, outgrown):
 
 def test_rows_of_unknown_size_are_left_to_the_session(spark):
     assert joins.task_count(spark.sparkContext.parallelize([(1,)]).toDF("id int")) is None
+
+
+def assert_right_in_small_tasks(spark, folder, query: str) -> None:
+    with spark_jobs(spark) as jobs:
+        assert_matches_sql(QUERIES[query](spark, folder), SQL_FILES[query].read_text(), folder)
+    assert fullest_task_rows(spark, jobs) < ROWS / 8
+
+
+def test_counts_are_reconciled_in_small_tasks(spark, outgrown):
+    assert_right_in_small_tasks(spark, outgrown, "points_count_reconciliation")
