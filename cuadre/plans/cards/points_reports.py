@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cuadre.defaults import RUN_DATE
 from cuadre.functions.aggregates import total
 from cuadre.functions.rules import first_match, tier_number
-from cuadre.operators.joins import HotKeys, aggregate_lookup, lookup
+from cuadre.operators.joins import HotKeys, aggregate_lookup, lookup, one_per_key, task_count
 from cuadre.operators.ordering import in_ranges, top_per_group, with_earlier_sums, with_group_total
 from cuadre.operators.summaries import for_each
 from cuadre.plans.cards.holders import card_holders
@@ -116,16 +116,18 @@ def points_top_earners(
     """The customers of each type with most base points in each month; ties go to the lower RUN."""
     tables = Tables.open(spark, source)
     holders = member_cards(tables, rules).select("nro_tarjeta", "numrun", "cod_tipo_cliente")
-    earners = (
-        with_holder(dated(tables[TRANSACTIONS]), holders)
-        .groupBy(transaction_month(), "cod_tipo_cliente", "numrun")
-        .agg(
-            F.sum(rules.blocks() * rules.base_rate).alias("base_points"),
-            F.count("*").alias("transactions"),
-        )
-        .where(F.col("base_points") > 0)
+    transactions = dated(tables[TRANSACTIONS])
+    earned = with_holder(transactions, holders).select(
+        transaction_month(),
+        "cod_tipo_cliente",
+        "numrun",
+        (rules.blocks() * rules.base_rate).alias("base_points"),
+        F.lit(1).cast("bigint").alias("transactions"),
     )
-    group = ["year_month", "cod_tipo_cliente"]
+    group, sums = ["year_month", "cod_tipo_cliente"], ["base_points", "transactions"]
+    # These few columns pack so tightly that the size of their files would give too few tasks.
+    monthly = one_per_key(materialize(earned), [*group, "numrun"], sums, task_count(transactions))
+    earners = monthly.where(F.col("base_points") > 0)
     best = top_per_group(earners, group, [F.desc("base_points"), "numrun"], places)
     return best.select(*group, "place", "numrun", "base_points", "transactions")
 

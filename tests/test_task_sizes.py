@@ -18,6 +18,7 @@ from tests.support import (
     rows_of,
     settings,
     spark_jobs,
+    sql_rows,
     write_tables,
 )
 from tests.test_expected_results import QUERIES, SQL_FILES
@@ -31,7 +32,8 @@ def card_tables(tmp_path_factory):
 
     def transaction(n: int) -> tuple:
         moment = datetime(2025, 1, 1) + timedelta(minutes=40 * n)
-        return n // 5 % CARDS if n % 5 else 7, n, moment, 1 + n % 2, 100_000 + 37 * n, moment
+        card = (n - n // 5) % CARDS if n % 5 else 7
+        return card, n, moment, 1 + n % 2, 100_000 + 37 * n, moment
 
     folder = tmp_path_factory.mktemp("cards")
     rows = {
@@ -96,3 +98,11 @@ def assert_right_in_small_tasks(spark, folder, query: str) -> None:
 
 def test_counts_are_reconciled_in_small_tasks(spark, outgrown):
     assert_right_in_small_tasks(spark, outgrown, "points_count_reconciliation")
+
+
+def test_top_earners_are_summed_in_small_tasks(spark, outgrown):
+    with spark_jobs(spark) as jobs:
+        winners = rows_of(QUERIES["points_top_earners"](spark, outgrown, places=2))
+    ranking = sql_rows(SQL_FILES["points_top_earners"].read_text(), outgrown)
+    assert winners == [row for row in ranking if row[2] <= 2]
+    assert fullest_task_rows(spark, jobs) < ROWS / 8
