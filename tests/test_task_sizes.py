@@ -106,3 +106,7 @@ def test_top_earners_are_summed_in_small_tasks(spark, outgrown):
     ranking = sql_rows(SQL_FILES["points_top_earners"].read_text(), outgrown)
     assert winners == [row for row in ranking if row[2] <= 2]
     assert fullest_task_rows(spark, jobs) < ROWS / 8
+
+
+def test_tier_moves_are_counted_in_small_tasks(spark, outgrown):
+    assert_right_in_small_tasks(spark, outgrown, "points_tier_migration")
