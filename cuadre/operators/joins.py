@@ -184,6 +184,12 @@ def task_count(frame: DataFrame) -> int | None:
     return tasks if tasks > min(cores, shuffle_partitions(spark)) else None
 
 
+def spread(frame: DataFrame, *keys: str) -> DataFrame:
+    """Deal a large frame by some keys into its :func:`task_count`, for a window or join on them."""
+    tasks = task_count(frame)
+    return frame.repartition(tasks, *keys) if tasks else frame
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """The join keys too frequent for one task, each with the number of ``_pieces`` to cut it into.

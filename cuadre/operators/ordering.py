@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cuadre.functions.aggregates import total
-from cuadre.operators.joins import lookup
+from cuadre.operators.joins import lookup, spread, task_count
 from cuadre.sources.scratch import checkpoint, materialize
 
 _RANGE = "_range"
@@ -40,7 +40,9 @@ def numbered_report(frame: DataFrame, *keys: Column | str) -> DataFrame:
 
 def in_ranges(frame: DataFrame, *order: str) -> DataFrame:
     """Cut rows into ranges along a sort order, for the running and group sums below."""
-    return materialize(frame.repartitionByRange(*order).withColumn(_RANGE, F.spark_partition_id()))
+    tasks = task_count(frame)
+    ranged = frame.repartitionByRange(tasks, *order) if tasks else frame.repartitionByRange(*order)
+    return materialize(ranged.withColumn(_RANGE, F.spark_partition_id()))
 
 
 def with_earlier_sums(
@@ -64,7 +66,7 @@ def with_earlier_sums(
         .where(F.col("_earlier_ranges") > 0)
     )
     earlier_rows = _earlier(piece, order)
-    return ranged.join(F.broadcast(carried), piece, "left").select(
+    return spread(ranged, *piece).join(F.broadcast(carried), piece, "left").select(
         *ranged.columns,
         *(
             _add(F.sum(value).over(earlier_rows), F.col(f"_carried_{name}")).alias(name)
@@ -87,7 +89,7 @@ def with_group_total(ranged: DataFrame, keys: Sequence[str], name: str, value: C
         .where(F.col("_elsewhere") != 0)
     )
     whole = _add(F.sum(value).over(Window.partitionBy(*piece)), F.col("_elsewhere"))
-    joined = ranged.join(F.broadcast(elsewhere), piece, "left")
+    joined = spread(ranged, *piece).join(F.broadcast(elsewhere), piece, "left")
     return joined.select(*ranged.columns, whole.alias(name))
 
 

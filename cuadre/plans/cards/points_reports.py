@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 from cuadre.defaults import RUN_DATE
 from cuadre.functions.aggregates import total
 from cuadre.functions.rules import first_match, tier_number
-from cuadre.operators.joins import HotKeys, aggregate_lookup, lookup, one_per_key, task_count
+from cuadre.operators.joins import (
+    HotKeys,
+    aggregate_lookup,
+    lookup,
+    one_per_key,
+    spread,
+    task_count,
+)
 from cuadre.operators.ordering import in_ranges, top_per_group, with_earlier_sums, with_group_total
 from cuadre.operators.summaries import for_each
 from cuadre.plans.cards.holders import card_holders
@@ -46,7 +53,7 @@ def points_running_balance(
     def whole(rows: DataFrame) -> DataFrame:
         customer = Window.partitionBy("numrun")
         so_far = customer.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-        rows = rows.withColumn("balance", F.sum(base_points).over(so_far))
+        rows = spread(rows, "numrun").withColumn("balance", F.sum(base_points).over(so_far))
         year_total = F.zeroifnull(F.sum(amount).over(Window.partitionBy("numrun", year)))
         return rows.select(*columns, "balance", year_total.alias("year_total"))
 

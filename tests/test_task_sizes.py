@@ -110,3 +110,7 @@ def test_top_earners_are_summed_in_small_tasks(spark, outgrown):
 
 def test_tier_moves_are_counted_in_small_tasks(spark, outgrown):
     assert_right_in_small_tasks(spark, outgrown, "points_tier_migration")
+
+
+def test_balances_are_run_up_in_small_tasks(spark, outgrown):
+    assert_right_in_small_tasks(spark, outgrown, "points_running_balance")
