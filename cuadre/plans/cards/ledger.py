@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cuadre.functions.aggregates import total
 from cuadre.functions.dates import in_span
 from cuadre.functions.periods import period_of
+from cuadre.operators.joins import one_per_key
 from cuadre.plans.cards.transactions import TRANSACTIONS, dated, transaction_month, without_copies
 from cuadre.plans.runs import RunResult, report
 from cuadre.sources.ledgers import KEY_BUCKETS, append_new_keys, refile_keys
@@ -32,14 +33,13 @@ def run_ledger_load(
 
     The ledger is never shuffled. A load opens only the ``buckets`` of its own keys, whose number
     the first load sets, and a small load reads only the pages that its keys would be on. The
-    extract is read once, and counted as its copies are removed.
+    extract is read once, and counted as its copies are removed; of a large one, the keys are also
+    sampled for floods of copies.
     """
     extract, seen = tables[TRANSACTIONS], Observation()
-    values = (F.first(name).alias(name) for name in extract.columns if name not in TRANSACTION_KEY)
-    counted = extract.groupBy(*TRANSACTION_KEY).agg(
-        *values, F.count("*").alias("copies"), F.count("fecha_carga").alias("timed")
-    )
-    figures = F.count("*").alias("keys"), *(total(name).alias(name) for name in ("copies", "timed"))
+    counts = {"copies": F.lit(1), "timed": F.isnotnull("fecha_carga").cast("int")}
+    counted = one_per_key(extract.withColumns(counts), TRANSACTION_KEY, list(counts))
+    figures = F.count("*").alias("keys"), *(total(name).alias(name) for name in counts)
     rows = materialize(counted.observe(seen, *figures).select(extract.columns))
     offered, distinct = seen.get["copies"], seen.get["keys"]
     if seen.get["timed"] < offered:

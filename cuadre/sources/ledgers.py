@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cuadre.operators.changes import new_rows
+from cuadre.operators.joins import task_count
 from cuadre.operators.sieves import possible_matches
 from cuadre.sources.warehouse import Release, Warehouse, key_block, partitions_of
 
@@ -43,6 +44,9 @@ def append_new_keys(
     buckets = release.warehouse.mark(_buckets_mark(ledger)) or buckets
     bucket = _file_by_hash(release, ledger, key, buckets)
     held = stored_keys(release.warehouse, ledger, rows, key, bucket)
+    if tasks := task_count(rows):
+        # Spark runs an anti join ahead of a repartition of its left side, so the right one sets it.
+        held = held.repartition(tasks, *key)
     unseen = rows.join(held, list(key), "anti").select(rows.columns)
     return release.append_partitions(ledger, unseen, bucket)
 

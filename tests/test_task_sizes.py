@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from cuadre.models.segments import card_habits
-from cuadre.operators import joins
+from cuadre.operators import joins, sieves
 from cuadre.plans.cards.holders import card_holders
+from cuadre.plans.cards.ledger import LEDGER, run_ledger_load
 from cuadre.plans.cards.transactions import TRANSACTIONS, with_holder
 from cuadre.sources.tables import Tables
 from tests.support import (
@@ -114,3 +115,16 @@ def test_tier_moves_are_counted_in_small_tasks(spark, outgrown):
 
 def test_balances_are_run_up_in_small_tasks(spark, outgrown):
     assert_right_in_small_tasks(spark, outgrown, "points_running_balance")
+
+
+def test_a_ledger_is_loaded_in_small_tasks(spark, outgrown, warehouse, monkeypatch):
+    tables = Tables(spark, outgrown)
+    earlier = tables.replacing(**{TRANSACTIONS: tables[TRANSACTIONS].where("nro_transaccion < 99")})
+    run_ledger_load(earlier, warehouse)
+    monkeypatch.setattr(sieves, "MAX_FILTER_WORDS", 128)
+    small_files = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k"}
+    with settings(spark, small_files), spark_jobs(spark) as jobs:
+        figures = run_ledger_load(tables, warehouse).figures
+    assert figures == {"offered": ROWS + 240, "repeated": 240, "refused": 99, "inserted": ROWS - 99}
+    assert rows_of(warehouse.read(LEDGER), "nro_transaccion") == [*zip(range(ROWS))]
+    assert fullest_task_rows(spark, jobs) < ROWS / 8
