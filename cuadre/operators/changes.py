@@ -5,10 +5,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cuadre.operators.joins import one_per_key
+
 
 def new_rows(offered: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows to append so that every offered key is stored exactly once."""
-    unseen = offered.dropDuplicates(list(key)).join(stored.select(*key), list(key), "anti")
+    unseen = one_per_key(offered, key).join(stored.select(*key), list(key), "anti")
     return unseen.select(offered.columns)
 
 

@@ -35,6 +35,8 @@ TASK_BYTES = 8 << 20
 _PIECES_PER_TASK = 4
 _SAMPLE_BYTES_PER_PIECE = 16 * 1024
 _SMALLEST_SAMPLE = 1e-4
+# A bucket may take the facts of so many tasks, to spare the dimension a shuffle.
+_TASKS_PER_BUCKET = 2
 _SALT = "_salt"
 
 
@@ -258,22 +260,27 @@ def _join_buckets(
     """Send the facts to the dimension's buckets.
 
     A salt would move the dimension too. So the facts of hot keys go to any bucket, under a made-up
-    key, and get their few dimension rows by broadcast.
+    key, and get their few dimension rows by broadcast. Facts that would overfill the buckets get
+    more tasks, and only then is the dimension moved.
     """
     added = [name for name in dimension.columns if name != key]
     own = [key, *(name for name in facts.columns if name != key)]
     packed, found = dimension.select(key, F.struct("*").alias("_found")), F.col("_found")
     hot = HotKeys.find(facts, [key], row_key)
+    tasks, needed = bucket_count(dimension, [key]), task_count(facts) or 0
+    bucketed = packed.withColumnRenamed(key, "_bucketed")
+    if needed > _TASKS_PER_BUCKET * tasks:
+        tasks, bucketed = needed, bucketed.repartition(needed, "_bucketed")
     if once and hot and hot.has_hot_row:
         facts = one_per_key(facts, row_key)
     flagged = hot.flag(facts, "_is_hot") if hot else facts.withColumn("_is_hot", F.lit(False))
     made_up = F.hash(*row_key).try_cast(facts.schema[key].dataType)
     routed = flagged.withColumn("_route", F.when(F.col("_is_hot"), made_up).otherwise(F.col(key)))
-    routed = routed.repartition(bucket_count(dimension, [key]), "_route")
+    routed = routed.repartition(tasks, "_route")
     if once:
         routed = routed.dropDuplicates(["_route", *row_key])
     meets = [F.col("_route") == F.col("_bucketed"), ~F.col("_is_hot")]
-    joined = routed.join(packed.withColumnRenamed(key, "_bucketed"), meets, "left")
+    joined = routed.join(bucketed, meets, "left")
     if hot:
         sent = hot.split(packed)[0].withColumnRenamed("_found", "_sent")
         joined, found = joined.join(F.broadcast(sent), key, "left"), F.coalesce(found, "_sent")

@@ -1,6 +1,6 @@
 """Stored tables that remember which rows were seen, so that a copy counts once however late it is.
 
-Copies collapse inside each task before any shuffle, and only the partitions of a ledger that can
+A flood of copies collapses before any shuffle, and only the partitions of a ledger that can
 hold a copy are read. Each ``append`` function appends the unseen rows, once, and returns them.
 """
 

@@ -1,5 +1,6 @@
 """Tasks stay small however few the session would start. All rows are made up for the tests."""
 
+import shutil
 from datetime import datetime, timedelta
 
 import pytest
@@ -11,6 +12,8 @@ from cuadre.plans.cards.holders import card_holders
 from cuadre.plans.cards.ledger import LEDGER, run_ledger_load
 from cuadre.plans.cards.transactions import TRANSACTIONS, with_holder
 from cuadre.sources.tables import Tables
+from cuadre.streaming.feeds import Feed
+from cuadre.streaming.points import customer_year_points, start_card_points
 from tests.support import (
     assert_matches_sql,
     codes,
@@ -128,3 +131,21 @@ def test_a_ledger_is_loaded_in_small_tasks(spark, outgrown, warehouse, monkeypat
     assert figures == {"offered": ROWS + 240, "repeated": 240, "refused": 99, "inserted": ROWS - 99}
     assert rows_of(warehouse.read(LEDGER), "nro_transaccion") == [*zip(range(ROWS))]
     assert fullest_task_rows(spark, jobs) < ROWS / 8
+
+
+def fullest_task_of_stream(spark, folder, start, warehouse, feed) -> int:
+    """Deliver all transactions as one batch."""
+    (feed / TRANSACTIONS).mkdir()
+    shutil.copy(folder / f"{TRANSACTIONS}.parquet", feed / TRANSACTIONS)
+    stream = start(Tables(spark, folder), Feed(str(feed)), warehouse)
+    stream.awaitTermination()
+    context = spark.sparkContext
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    return fullest_task_rows(spark, context.statusTracker().getJobIdsForGroup(stream.runId))
+
+
+def test_a_large_batch_earns_its_points_in_small_tasks(spark, outgrown, warehouse, tmp_path):
+    fullest = fullest_task_of_stream(spark, outgrown, start_card_points, warehouse, tmp_path)
+    totals = rows_of(customer_year_points(warehouse).agg(F.count("*"), F.sum("year_total")))
+    assert totals == [(CARDS, sum(100_000 + 37 * n for n in range(ROWS)))]
+    assert fullest < ROWS / 8
