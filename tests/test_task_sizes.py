@@ -13,6 +13,7 @@ from cuadre.plans.cards.ledger import LEDGER, run_ledger_load
 from cuadre.plans.cards.transactions import TRANSACTIONS, with_holder
 from cuadre.sources.tables import Tables
 from cuadre.streaming.feeds import Feed
+from cuadre.streaming.ingest import CLEAN, start_transaction_ingest
 from cuadre.streaming.points import customer_year_points, start_card_points
 from tests.support import (
     assert_matches_sql,
@@ -149,3 +150,9 @@ def test_a_large_batch_earns_its_points_in_small_tasks(spark, outgrown, warehous
     totals = rows_of(customer_year_points(warehouse).agg(F.count("*"), F.sum("year_total")))
     assert totals == [(CARDS, sum(100_000 + 37 * n for n in range(ROWS)))]
     assert fullest < ROWS / 8
+
+
+def test_a_large_batch_is_ingested_in_small_tasks(spark, outgrown, warehouse, tmp_path):
+    fullest = fullest_task_of_stream(spark, outgrown, start_transaction_ingest, warehouse, tmp_path)
+    assert rows_of(warehouse.read(CLEAN), "nro_transaccion") == [*zip(range(ROWS))]
+    assert fullest < ROWS / 8
