@@ -46,21 +46,28 @@ def lookup(
     on: Sequence[str],
     row_key: Sequence[str],
     how: str = "inner",
+    *,
+    whole_tables: bool = False,
 ) -> DataFrame:
     """Join facts to a dimension; ``how`` is inner, left, semi or anti.
 
     ``row_key`` names columns that tell the facts apart. The salt is their hash, so a task that is
     run again deals its rows the same way.
+
+    ``whole_tables`` says that both sides keep all rows of their files, so two large ones are always
+    shuffled. Otherwise Spark may take a few columns of a wide table for small, and broadcast them.
     """
     keys = list(on)
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), keys, how)
     if fits_broadcast(facts):
-        dimension = _only_needed(dimension, facts, keys)
-    elif bucket_count(dimension, on):
+        return facts.join(_only_needed(dimension, facts, keys), keys, how)
+    if bucket_count(dimension, on):
         return _join_buckets(facts, dimension, keys[0], row_key, how, once=False)
-    elif hot := HotKeys.find(facts, on, row_key):
+    if hot := HotKeys.find(facts, on, row_key):
         facts, dimension, keys = hot.salt(facts), hot.replicate(dimension), [*on, _SALT]
+    if whole_tables:
+        dimension = dimension.hint("merge")
     return facts.join(dimension, keys, how).drop(_SALT)
 
 

@@ -85,4 +85,5 @@ def stored_holder_spending(
 
 def _joined(tables: Tables) -> DataFrame:
     customers = tables["cliente"].select("numrun", "dvrun", "nro_cliente", "cod_tipo_cliente")
-    return lookup(tables["tarjeta_cliente"], customers, ["numrun"], ["nro_tarjeta"])
+    cards = tables["tarjeta_cliente"]
+    return lookup(cards, customers, ["numrun"], ["nro_tarjeta"], whole_tables=True)

@@ -67,6 +67,28 @@ def test_card_jobs_give_the_same_rows_from_stored_holders(spark, awkward, wareho
     assert not [table for table in spark.catalog.listTables() if "buckets" in table.name]
 
 
+@pytest.mark.parametrize("unowned", [0, 2_000])
+def test_holders_are_joined_without_sending_all_customers_to_every_task(
+    spark, tmp_path, capsys, unowned
+):
+    owned = [(n, n // 2) for n in range(6_000)]
+    cards = [*owned, *((-1 - n, None) for n in range(unowned))]
+    rows = {
+        "cliente": records("nro_cliente numrun", *((n, n) for n in range(6_000))),
+        "tarjeta_cliente": records("nro_tarjeta numrun", *cards),
+    }
+    folder = write_tables(tmp_path, rows)
+    # Both tables are too large to broadcast, but Spark takes the customers' key alone for small.
+    threshold = min((folder / f"{name}.parquet").stat().st_size for name in rows) // 2
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": str(threshold)}):
+        holders = card_holders(Tables(spark, folder)).select("nro_tarjeta", "numrun")
+        assert rows_of(holders) == owned
+        holders.explain()
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin [numrun" not in plan
+    assert "SortMergeJoin [numrun" in plan
+
+
 def test_holders_of_other_files_are_not_used(spark, warehouse, tmp_path, caplog):
     def deliver(*cards):
         customers = records("nro_cliente numrun", (1, 100))
